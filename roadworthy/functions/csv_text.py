@@ -33,7 +33,7 @@ NULL_MARKS = (
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:{_QUOTED}|(?!")){_UNQUOTED}'
-_LINE = rf"\G(?:\A\uFEFF)?+((?>{_FIELD})(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_LINE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+((?>{_FIELD})(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_PART = r'\A"([^"]*+(?:""[^"]*+)*+)"'
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -43,14 +43,12 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 
 
 def csv_lines(text: str) -> str:
-    """The file's records as raw text, empty lines included.
-
-    The array ends with an empty text, unless the file ends inside quotes: see ``ends_inside_quotes``.
-    """
+    """The file's records as raw text, followed by empty texts if the end of the file was reached."""
     return f"regexp_extract_all({text}, {literal(_LINE)}, 1)"
 
 
 def ends_inside_quotes(lines: str) -> str:
+    """Whether ``csv_lines`` stopped early, which it does only at a quote that is never closed."""
     return f"(try_element_at({lines}, -1) IS DISTINCT FROM '')"
 
 

@@ -1,9 +1,13 @@
 """Dates written as text, and UTC periods that do not depend on the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
 
 from roadworthy.functions.sql import literal
 
+HOUR_SECONDS = 3600
+DAY_SECONDS = 24 * HOUR_SECONDS
+
 _YEAR = "((?!0000)[0-9]{4})"
 _REGISTRY_DATE = rf"\A(?: (?=[0-9]-))?([0-9]{{1,2}})(-)([0-9]{{1,2}})-{_YEAR}\z"
 _DAY_FIRST = rf"\A *([0-9]{{1,2}})([-/])([0-9]{{1,2}})\2{_YEAR} *\z"
@@ -39,7 +43,7 @@ def time_slot(timestamp: str, seconds: int) -> str:
 
 
 def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(CAST({time_slot(timestamp, 24 * 3600)} AS int))"
+    return f"date_from_unix_date(CAST({time_slot(timestamp, DAY_SECONDS)} AS int))"
 
 
 def utc_week(timestamp: str) -> str:
@@ -63,6 +67,11 @@ def months_up_to(day: date, count: int) -> list[date]:
     return [month_start(day, offset) for offset in range(1 - count, 1)]
 
 
+def weeks_around(weeks: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """These weeks, each with so many weeks before and after it."""
+    return {week + timedelta(weeks=offset) for week in weeks for offset in range(-before, after + 1)}
+
+
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time(), UTC)

@@ -4,8 +4,8 @@ This is Python because Spark has nothing for HTML: ``xpath`` rejects unclosed ta
 alone can neither match nested elements nor decode character references.
 """
 
+import html
 import re
-from html import unescape
 from typing import NamedTuple
 
 from roadworthy.functions.csv_text import NULL_MARKS
@@ -42,7 +42,7 @@ def read_page(page: str | None) -> PageAnswer:
     content = _container_content(page or "")
     if content is None:
         return PageAnswer("no_container")
-    decoded = unescape(content)
+    decoded = _decoded(content)
     if LOADING_TEXT in decoded and LOADING_TEXT in _direct_texts(content):
         return PageAnswer("loading")
     if NO_RECORD_TEXT in decoded:
@@ -74,7 +74,7 @@ def _container_content(page: str) -> str | None:
 def _element_id(attributes: str) -> str | None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == "id":
-            return unescape("".join(spellings))
+            return _decoded("".join(spellings))
     return None
 
 
@@ -93,7 +93,7 @@ def _direct_texts(content: str) -> list[str]:
             open_elements.insert(0, name)
     if not open_elements:
         texts.append(content[cursor:])
-    return [unescape(text) for text in texts]
+    return [_decoded(text) for text in texts]
 
 
 def _first_table(content: str) -> list[list[str]]:
@@ -124,7 +124,15 @@ def _first_table(content: str) -> list[list[str]]:
 
 
 def _cell_text(markup: str) -> str:
-    return " ".join(unescape(_TAG.sub("", markup) if "<" in markup else markup).split())
+    return " ".join(_decoded(_TAG.sub("", markup) if "<" in markup else markup).split())
+
+
+def _decoded(text: str) -> str:
+    """The text with its character references decoded, unless one has more digits than Python will convert."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return text
 
 
 def _cell_value(row: list[str], place: int | None) -> str | None:

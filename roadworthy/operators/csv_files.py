@@ -100,10 +100,13 @@ def infer_columns(parsed: DataFrame) -> DataFrame:
 
 
 def format_csv_files(rows: DataFrame, files: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """One ``csv_text`` with a header per value of ``files``, which the caller must choose so as to bound its size."""
+    """One ``csv_text`` with a header per value of ``files``, which the caller chooses so as to bound its size.
+
+    Records are sorted by ``order``. A row in which that is null is no record; it only makes its file exist.
+    """
     header = ", ".join(csv_text.csv_field(literal(column)) for column in columns)
     record = ", ".join(csv_text.csv_field(f"CAST({quoted(column)} AS string)") for column in columns)
-    lines = derive(rows, _line=rf"concat_ws(',', {record}) || '\n'")
+    lines = derive(rows, _line=rf"IF({order} IS NULL, '', concat_ws(',', {record}) || '\n')")
     body = f"array_join(sort_array(collect_list(struct({order}, _line)))._line, '')"
     return aggregate(lines, files, csv_text=rf"concat_ws(',', {header}) || '\n' || {body}")
 

@@ -25,10 +25,11 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
     Catalyst pushes a filter through a projection by copying the projected expression into it, which would
     parse a document once per mention, or encrypt it twice with different IVs. It never looks into a
-    generator, so the values are produced by one that yields a single row.
+    generator, so the values are passed through one that yields a single row.
     """
     fields = ", ".join(f"{literal(name)}, {expression}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    computed = rows.selectExpr("*", f"named_struct({fields}) AS _once")
+    return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")
 
 
 def derive_in_python(rows: DataFrame, name: str, function: Callable, argument: str, result_type: pa.DataType) -> DataFrame:
@@ -44,6 +45,13 @@ def derive_in_python(rows: DataFrame, name: str, function: Callable, argument: s
     return rows.withColumn(name, call_on_batch.asNondeterministic()(argument))
 
 
+def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, cast to its types."""
+    return rows.selectExpr(
+        *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    )
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **expressions: str) -> DataFrame:
     """Group by ``keys`` and compute aggregates, given as SQL expressions."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()))
@@ -86,6 +94,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, which is how a deployment says how large its data is."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share a scan with few splits among all cores, ahead of costly per-row work.
 

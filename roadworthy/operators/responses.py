@@ -12,58 +12,40 @@ An answer's ``outcome`` is the first that applies of:
     The licence list is not a list of objects.
 ``ok``
     The answer lists licences.
+
+Member names are case-sensitive, and of repeated members the last counts.
 """
 
 from pyspark.sql import DataFrame
 
+from roadworthy.functions import json_answers
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.functions.sql import literal, literals, names
+from roadworthy.functions.sql import names
 from roadworthy.operators.frames import derive, derive_once, latest
 
-LICENCE_FIELDS = ("licence_type", "licence_status", "expiry")
-LICENCES_TYPE = f"array<struct<{', '.join(f'{field}: string' for field in LICENCE_FIELDS)}>>"
 RESPONSE_ORDER = ("fetched_at", "response_id")
 FAILED = "outcome IN ('error', 'bad_list')"
 
-# The members of a licence in the registry's JSON, in the order of LICENCE_FIELDS.
-_LICENCE_MEMBERS = ("type", "status", "expiryDate")
-
-# How to_json writes the values that count as a zero status code, and those that count as an empty list.
-_ZERO = ("0", "0.0", "-0.0", "false")
-_EMPTY = (*_ZERO, "null", "[]", "{}", '""')
-
-# Most answers are routine: compact, members in the usual order, no escapes, extra members only plain texts.
-# One regular expression proves such a body well-formed and ok, several times faster than parsing it.
-_CHARACTERS = r'[^"\\\x00-\x1f]*+'
-_EXTRA_MEMBERS = rf'(?:,"(?!(?:status|statusCode|vlInfos|type|expiryDate)")\w++":"{_CHARACTERS}")*+'
-_ROUTINE_LICENCE = r"\{" + ",".join(f'"{name}":"{_CHARACTERS}"' for name in _LICENCE_MEMBERS) + _EXTRA_MEMBERS + r"\}"
-_ROUTINE_BODY = (
-    rf'\A\{{"status":\{{"statusCode":[1-9]{_EXTRA_MEMBERS}\}},'
-    rf'"vlInfos":\[{_ROUTINE_LICENCE}(?:,{_ROUTINE_LICENCE})*+\]{_EXTRA_MEMBERS}\}}\z'
-)
-
-_LIST_ITEMS = (
-    "try_variant_get(_document, '$[0].vlInfos', "
-    f"'array<struct<{', '.join(f'{name}: variant' for name in _LICENCE_MEMBERS)}>>')"
-)
+_READING_STEPS = {
+    "_routine": json_answers.is_routine("body"),
+    "_envelope": f"IF(_routine, NULL, {json_answers.parse_envelope('body')})",
+    "_items": json_answers.parse_list("_envelope"),
+}
+_OUTCOME = f"IF(_routine, 'ok', {json_answers.parsed_outcome('body', '_envelope', '_items')})"
+_LICENCES = f"IF(_routine, {json_answers.routine_licences('body')}, {json_answers.parsed_licences('_items')})"
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each row's ``body``. No body makes this fail."""
-    return _classified(responses).drop("_routine", "_document")
+    return derive_once(_read(responses), outcome=_OUTCOME).drop(*_READING_STEPS)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` and, where it is ok, ``licences``. A member that is absent or not a text is null."""
-    routine = ", ".join(f"""regexp_extract_all(body, '"{name}":"([^"]*+)', 1)""" for name in _LICENCE_MEMBERS)
-    general = ", ".join(
-        f"IF(schema_of_variant(item.{name}) = 'STRING', CAST(item.{name} AS string), NULL)"
-        for name in _LICENCE_MEMBERS
+    parsed = derive_once(_read(responses), outcome=_OUTCOME, _licences=_LICENCES)
+    return parsed.selectExpr(
+        f"* EXCEPT (_licences, {names(_READING_STEPS)})", "IF(outcome = 'ok', _licences, NULL) AS licences"
     )
-    licences = f"""CASE
-        WHEN _routine THEN CAST(arrays_zip({routine}) AS {LICENCES_TYPE})
-        WHEN outcome = 'ok' THEN CAST(transform({_LIST_ITEMS}, item -> struct({general})) AS {LICENCES_TYPE}) END"""
-    return derive_once(_classified(responses), licences=licences).drop("_routine", "_document")
 
 
 def latest_responses(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -97,29 +79,5 @@ def flatten_licences(answers: DataFrame) -> DataFrame:
     return listed.selectExpr("* EXCEPT (_place, _licence)", "_place + 1 AS licence_no", "_licence.*")
 
 
-def _classified(responses: DataFrame) -> DataFrame:
-    # Of repeated members the last one counts; by default Spark would reject the whole body.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. The body is therefore parsed as the first item
-    # of a list whose second item, the body's own hash, is reached only if nothing else stands in between.
-    marked = derive(responses, _routine=f"body RLIKE {literal(_ROUTINE_BODY)}")
-    parsed = derive(marked, _document="IF(_routine, NULL, try_parse_json(concat('[', body, ',', xxhash64(body), ']')))")
-    outcome = f"""CASE
-        WHEN _routine THEN 'ok'
-        WHEN try_variant_get(_document, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(body)
-            OR NOT {_is_object("")}
-            OR {_member(".status")} IS NOT NULL AND NOT {_is_object(".status")} THEN 'error'
-        WHEN to_json({_member(".status.statusCode")}) IN ({literals(_ZERO)}) THEN 'no_record'
-        WHEN coalesce(to_json({_member(".vlInfos")}), 'null') IN ({literals(_EMPTY)}) THEN 'no_licences'
-        WHEN forall({_LIST_ITEMS}, item -> item IS NOT NULL) THEN 'ok'
-        ELSE 'bad_list' END"""
-    return derive_once(parsed, outcome=outcome)
-
-
-def _member(path: str) -> str:
-    return f"try_variant_get(_document, '$[0]{path}')"
-
-
-def _is_object(path: str) -> str:
-    """Only an object can be cast to a struct, whichever fields that has."""
-    return f"(try_variant_get(_document, '$[0]{path}', 'struct<>') IS NOT NULL)"
+def _read(responses: DataFrame) -> DataFrame:
+    return responses.selectExpr("*", *(f"{expression} AS {name}" for name, expression in _READING_STEPS.items()))

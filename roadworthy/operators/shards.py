@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from roadworthy.functions.sql import literals
-from roadworthy.operators.frames import derive
+from roadworthy.operators.frames import derive, shuffle_partitions
 
 SHARD_COUNT = 40
 
@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     Quantiles cut the ids into ranges of about equal size, wherever their gaps lie. Each range is numbered
     by itself, starting from the exact number of rows in the ranges before it.
     """
-    ranges = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(2, shuffle_partitions(rows))
     cuts = rows.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.1 / ranges)
     splits = [-inf, *sorted(set(cuts or [0.0])), inf]
     ranged = Bucketizer(splits=splits, inputCol="row_id", outputCol="_range").transform(rows)
@@ -50,9 +50,13 @@ class ShardPlan:
     """Where each shard begins. With it, a row's shard follows from its ``row_id`` alone, with no shuffle."""
 
     shard_count: int
-    shard_size: int
+    row_count: int
     first_row_ids: tuple[int, ...]
 
+    @property
+    def shard_size(self) -> int:
+        return shard_size(self.row_count, self.shard_count)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``shard``."""
         ends = [f"WHEN row_id < {first} THEN {shard}" for shard, first in enumerate(self.first_row_ids[1:])]
@@ -72,6 +76,5 @@ class ShardPlan:
 def plan_shards(roster: DataFrame, shard_count: int = SHARD_COUNT) -> ShardPlan:
     """Find the shards' boundaries from the ``row_id`` column alone, collecting one id per shard."""
     numbered, total = number_rows(roster.select("row_id"))
-    size = shard_size(total, shard_count)
-    firsts = numbered.where(f"row_position % {size} = 0").collect()
-    return ShardPlan(shard_count, size, tuple(sorted(row.row_id for row in firsts)))
+    firsts = numbered.where(f"row_position % {shard_size(total, shard_count)} = 0").collect()
+    return ShardPlan(shard_count, total, tuple(sorted(row.row_id for row in firsts)))

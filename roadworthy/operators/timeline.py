@@ -8,15 +8,14 @@ calendar, and carries values from slice to slice. The results equal those of the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from roadworthy.functions.dates import time_slot
+from roadworthy.functions.dates import DAY_SECONDS, time_slot
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import derive
-
-SLICE_SECONDS = 600
+from roadworthy.operators.frames import derive, shuffle_partitions
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -119,13 +118,16 @@ def along_timeline(
     keys: Sequence[str],
     order: Sequence[str],
     /,
-    slice_seconds: int = SLICE_SECONDS,
+    slice_seconds: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure.
 
     ``order`` starts with a timestamp, in which null comes first, and must order a key's rows without ties.
+    By default a day has as many slices as a shuffle has partitions, so that even a key whose events all fall
+    on one day is shared among all tasks.
     """
+    slice_seconds = slice_seconds or ceil(DAY_SECONDS / shuffle_partitions(events))
     in_slice = f"PARTITION BY {names([*keys, '_slice'])} ORDER BY {names(order)}"
     at_ends = f"PARTITION BY {names([*keys, '_inner_slice'])} ORDER BY {names(order)}"
     carried = {name: f"_carried_{name}" for name in measures}

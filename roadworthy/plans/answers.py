@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
+from roadworthy.functions.json_answers import LICENCE_FIELDS
 from roadworthy.operators.frames import aggregate, balanced_join, derive, latest
 from roadworthy.operators.pages import PAGE_ORDER
 from roadworthy.operators.responses import (
-    LICENCE_FIELDS,
     classify_responses,
     flatten_licences,
     latest_answers,

@@ -18,7 +18,7 @@ from roadworthy.sources.archive import (
     find_shards,
     read_archive,
 )
-from roadworthy.sources.report import write_report
+from roadworthy.sources.report import collate
 from roadworthy.sources.tables import read_table
 from roadworthy.sources.workspace import job_folder
 
@@ -42,7 +42,7 @@ def collate_report(
     if shards.isEmpty():
         raise FileNotFoundError(f"No result shards in {shard_folder or data_dir}")
     folder = job_folder(spark, folder, "collate_report")
-    report = write_report(shards, folder, run_date, configured_key(spark), SHARD_COLUMNS)
+    report = collate(shards, folder, run_date, configured_key(spark), SHARD_COLUMNS)
     return report.select("file_path", "record_no", *SHARD_COLUMNS, "report_date")
 
 

@@ -14,7 +14,7 @@ from roadworthy.operators.csv_files import (
     parse_sealed_csv_files,
     require_integers,
 )
-from roadworthy.operators.frames import cached, derive
+from roadworthy.operators.frames import cached, cast_columns, derive
 from roadworthy.operators.pages import latest_page_answers
 from roadworthy.operators.responses import latest_answers
 from roadworthy.operators.sampling import first_rows
@@ -24,8 +24,8 @@ from roadworthy.operators.verdict import check
 from roadworthy.plans.roster import extract_roster
 from roadworthy.policy import PORTAL, STANDARD, TRIAL, Policy
 from roadworthy.settings import RUN_DATE, configured_key
-from roadworthy.sources.archive import IS_ROSTER, find_shards, read_archive
-from roadworthy.sources.files import ROWS_PER_SEALED_FILE, write_csv
+from roadworthy.sources.archive import IS_ROSTER, read_archive
+from roadworthy.sources.files import ROWS_PER_SEALED_FILE, PlainCsv
 from roadworthy.sources.report import write_report
 from roadworthy.sources.shard_store import ShardStore
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
@@ -118,22 +118,23 @@ def resumable_check(
 ) -> DataFrame:
     """Run the check a few shards at a time, so that after a stop only the unfinished shards are done again.
 
-    Start it again on the same folder, with the same roster: it learns from the stored markers which shards
-    are finished, leaves those alone and replaces whatever the others hold. ``shards`` limits an attempt to
-    some of them. Returns all stored rows with the ``attempt`` that wrote them.
+    Started again on the same folder, it learns from the stored markers which shards are finished, leaves those
+    alone and replaces whatever the others hold. If the roster has since grown or shrunk, it starts over.
+    ``shards`` limits an attempt to some of them. Returns all stored rows with the ``attempt`` that wrote them.
     """
     store = _shard_store(spark, folder, "resumable_check", run_date)
-    pending = sorted(set(range(shard_count) if shards is None else shards) - store.finished_shards())
-    if pending:
-        attempt = store.begin_attempt()
-        roster = read_table(spark, data_dir, "drivers")
-        plan = plan_shards(roster, shard_count)
-        rows = plan.select(roster, pending)
-        checked = check(rows, latest_answers(read_table(spark, data_dir, "registry_responses"), wanted=rows))
-        with cached(checked.selectExpr(*RESULT_COLUMNS, f"{attempt} AS attempt")) as result:
+    roster = read_table(spark, data_dir, "drivers")
+    plan = plan_shards(roster, shard_count)
+    finished = store.finished_shards(plan)
+    if pending := sorted(set(range(shard_count) if shards is None else shards) - finished):
+        attempt = store.begin_attempt(plan)
+        responses = read_table(spark, data_dir, "registry_responses")
+        with cached(latest_answers(responses, wanted=plan.select(roster, pending))) as answers:
             for group in batched(pending, shards_per_commit):
-                store.write(plan.select(result, group), plan, keep_other_shards=True)
-                store.mark_finished(group)
+                result = check(plan.select(roster, group), answers).selectExpr(*RESULT_COLUMNS, f"{attempt} AS attempt")
+                store.write(result, plan, group, keep_others=bool(finished))
+                store.mark_finished(plan, group)
+                finished.update(group)
     return store.read(StructType.fromDDL(_PROGRESS_SCHEMA))
 
 
@@ -147,8 +148,9 @@ def monthly_run(
 ) -> DataFrame:
     """The whole month's work: seal a roster snapshot, check it into sealed shards and collate the report.
 
-    Each stage reads what the one before it stored, and only the report is stored in plaintext. Running it
-    again for the same date replaces all three. Returns the report.
+    Each stage reads what the one before it stored, and only the report is stored in plaintext. A file that
+    does not open fails the run rather than thinning the report. Running again for the same date replaces all
+    three outputs. Returns the report.
     """
     folder = job_folder(spark, folder, "monthly_run")
     store = _shard_store(spark, folder, "monthly_run", run_date)
@@ -157,11 +159,7 @@ def monthly_run(
         plan = plan_shards(snapshot, shard_count)
         result = check(snapshot, answers).select(*RESULT_COLUMNS)
         store.write(result, plan)
-    types = dict(plan.label(result).dtypes)
-    report = write_report(
-        find_shards(spark, store.path), folder, run_date, configured_key(spark), list(types), show_origin=False
-    )
-    return report.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()), "report_date")
+    return write_report(store.read(plan.label(result).schema), folder, run_date)
 
 
 def compliance_check_sample(
@@ -176,7 +174,7 @@ def compliance_check_sample(
     sample = first_rows(read_table(spark, data_dir, "drivers"), sample_rows)
     answers = latest_answers(read_table(spark, data_dir, "registry_responses"), wanted=sample)
     result = checkpointed(check(sample, answers, TRIAL).select(*RESULT_COLUMNS).withColumnRenamed("remarks", "remark"))
-    write_csv(result, f"{folder}/checked_sample")
+    PlainCsv(spark, folder, "checked_sample").write(result)
     return result
 
 

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import time_slot, utc_date, utc_month
+from roadworthy.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot, utc_date, utc_month
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, birth_is_valid
 from roadworthy.functions.json_paths import skeleton, typed_paths
 from roadworthy.functions.sql import literals, names
@@ -15,8 +15,6 @@ from roadworthy.policy import STANDARD, VALID
 from roadworthy.sources.tables import read_table
 from roadworthy.sources.workspace import checkpointed, job_folder, store_table
 
-_HOUR = 3600
-
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -31,20 +29,20 @@ def registry_outages(spark: SparkSession, data_dir: str, *, min_lookups: int = 3
     """
     outcomes = distinct_outcomes(spark, data_dir, "fetched_at", *IDENTITY)
     lookups = checkpointed(
-        outcomes.selectExpr(*IDENTITY, "fetched_at", f"{time_slot('fetched_at', _HOUR)} AS hour", "outcome = 'error' AS error")
+        outcomes.selectExpr(*IDENTITY, "fetched_at", f"{time_slot('fetched_at', HOUR_SECONDS)} AS hour", "outcome = 'error' AS error")
     )
     hours = aggregate(lookups, ["hour"], lookups="count(*)", errors="count_if(error)")
-    bad_hours = derive(hours, began_at=f"timestamp_seconds(hour * {_HOUR})").where(
+    bad_hours = derive(hours, began_at=f"timestamp_seconds(hour * {HOUR_SECONDS})").where(
         f"lookups >= {min_lookups} AND 2 * errors > lookups"
     )
     # Adjacent hours are the same distance from their number among the bad hours.
-    numbered = along_timeline(bad_hours, [], ["began_at"], slice_seconds=30 * 24 * _HOUR, number=RunningCount())
+    numbered = along_timeline(bad_hours, [], ["began_at"], slice_seconds=30 * DAY_SECONDS, number=RunningCount())
     outage_hours = checkpointed(derive(numbered, outage="hour - number"))
     outages = aggregate(
         outage_hours,
         ["outage"],
         started_at="min(began_at)",
-        ended_at=f"timestamp_seconds((max(hour) + 1) * {_HOUR})",
+        ended_at=f"timestamp_seconds((max(hour) + 1) * {HOUR_SECONDS})",
         lookups="sum(lookups)",
         errors="sum(errors)",
     )

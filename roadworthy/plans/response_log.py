@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import midnight, month_start
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, identity_is_valid
 from roadworthy.functions.sql import literal, names
-from roadworthy.operators.frames import aggregate, balanced_join, derive, no_rows
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, no_rows
 from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, classify_responses, latest_and_last_good
 from roadworthy.plans.inputs import whole_log
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.registry import Pace, Transport, configured_transport, look_up
 from roadworthy.sources.tables import SCHEMAS, read_table
-from roadworthy.sources.workspace import checkpointed, find_paths, job_folder
+from roadworthy.sources.workspace import checkpointed, find_paths, job_folder, store_table
 
 
 def fetch_registry_responses(
@@ -36,26 +36,18 @@ def fetch_registry_responses(
     """
     folder = job_folder(spark, folder, "fetch_registry_responses")
     transport = transport or configured_transport(spark)
-
-    def log() -> DataFrame:
-        if find_paths(spark, folder, "registry_responses.parquet"):
-            return read_table(spark, folder, "registry_responses")
-        return no_rows(spark, SCHEMAS["registry_responses"])
-
-    done = log().where(f"fetched_at >= {literal(midnight(fresh_from))}" if fresh_from else "true")
+    logged = _fetched_log(spark, folder)
+    done = logged.where(f"fetched_at >= {literal(midnight(fresh_from))}") if fresh_from else logged
     wanted = read_table(spark, data_dir, "drivers").where(identity_is_valid()).select(*IDENTITY).distinct()
-    pending = checkpointed(wanted.join(done.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti"))
-    groups = ceil(pending.count() / lookups_per_commit)
+    with cached(wanted.join(done.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")) as pending:
+        groups = ceil(pending.count() / lookups_per_commit)
+        # Stored in group order, so that reading one group skips the others.
+        grouped = derive(pending, group=f"pmod(xxhash64({names(IDENTITY)}), {max(groups, 1)})")
+        queue = store_table(grouped.orderBy("group"), folder, "fetch_queue")
     for group in range(groups):
-        [last_id] = log().selectExpr("coalesce(max(response_id), 0)").first()
-        lookups = look_up(pending.where(f"pmod(xxhash64({names(IDENTITY)}), {groups}) = {group}"), transport, pace)
-        entries = derive(
-            lookups,
-            response_id=f"{last_id + 1} + monotonically_increasing_id()",
-            stored_at="timestampadd(MILLISECOND, latency_ms, fetched_at)",
-        )
-        entries.select(*done.columns).write.mode("append").parquet(f"{folder}/registry_responses.parquet")
-    return log()
+        lookups = look_up(queue.where(f"group = {group}"), transport, pace)
+        lookups.write.mode("append").parquet(f"{folder}/registry_responses.parquet")
+    return _fetched_log(spark, folder)
 
 
 def refetch_queue(spark: SparkSession, data_dir: str, *, fresh_from: date = month_start(RUN_DATE)) -> DataFrame:
@@ -108,3 +100,9 @@ def compact_response_log(
     table = KeyedTable(spark, job_folder(spark, folder, "compact_response_log"), "compacted_log", ["response_id"])
     table.replace(retained.select(*columns, "kept_as"))
     return table.read()
+
+
+def _fetched_log(spark: SparkSession, folder: str) -> DataFrame:
+    if find_paths(spark, folder, "registry_responses.parquet"):
+        return read_table(spark, folder, "registry_responses")
+    return no_rows(spark, SCHEMAS["registry_responses"])

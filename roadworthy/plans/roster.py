@@ -12,7 +12,7 @@ from roadworthy.operators.frames import aggregate, derive, union_by_name
 from roadworthy.operators.shards import SHARD_COUNT, with_shards
 from roadworthy.policy import Remark
 from roadworthy.settings import configured_key
-from roadworthy.sources.files import read_csv, read_sealed_csv, write_csv, write_sealed_csv
+from roadworthy.sources.files import PlainCsv, SealedCsv
 from roadworthy.sources.registry import request_forms
 from roadworthy.sources.saved_queries import (
     JOINERS_BY_TYPE,
@@ -46,12 +46,13 @@ def extract_roster(spark: SparkSession, data_dir: str, *, folder: str | None = N
     """
     folder = job_folder(spark, folder, "extract_roster")
     roster = run_saved_query(spark, data_dir, WHOLE_ROSTER)
-    if not encrypt:
-        write_csv(roster, f"{folder}/roster")
-        return read_csv(spark, f"{folder}/roster", roster.schema)
-    key = configured_key(spark)
-    write_sealed_csv(roster, f"{folder}/sealed_roster", key, rows_each=roster.count())
-    return read_sealed_csv(spark, f"{folder}/sealed_roster", key, roster.schema)
+    if encrypt:
+        snapshot = SealedCsv(spark, folder, "sealed_roster", configured_key(spark))
+        snapshot.write(roster, roster.count())
+    else:
+        snapshot = PlainCsv(spark, folder, "roster")
+        snapshot.write(roster)
+    return snapshot.read(roster.schema)
 
 
 def snapshot_roster(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

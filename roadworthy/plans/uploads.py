@@ -41,7 +41,7 @@ def csv_scan_typed(
     """
     folder = job_folder(spark, folder, "csv_scan_typed")
     if csv_folder:
-        return load_rosters(read_files(spark, csv_folder, r"\.csv\z").drop("modified_at"), "content", folder)
+        return load_rosters(read_files(spark, csv_folder, r"\.csv\z"), "content", folder)
     records = load_rosters(_all_uploads(spark, data_dir), "csv_text", folder)
     return records.select("file_id", "record_no", "channel", *ROSTER_COLUMNS)
 

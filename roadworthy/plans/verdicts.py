@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
+from roadworthy.functions.json_answers import LICENCE_FIELDS
 from roadworthy.functions.sql import literal, literals, names, text_array
 from roadworthy.operators.frames import aggregate, balanced_join, derive
 from roadworthy.operators.pages import latest_page_answers
 from roadworthy.operators.responses import (
-    LICENCE_FIELDS,
     RESPONSE_ORDER,
     flatten_licences,
     latest_and_last_good,

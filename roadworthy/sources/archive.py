@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.sql import literal
 from roadworthy.operators.frames import spread
-from roadworthy.sources.files import read_sealed_files
+from roadworthy.sources.files import as_tokens, read_files
 from roadworthy.sources.shard_store import STORED_SHARD_PATH
 from roadworthy.sources.tables import ROSTER_COLUMNS, read_table
 
@@ -31,4 +31,4 @@ def read_archive(spark: SparkSession, data_dir: str, condition: str = "true") ->
 
 def find_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The sealed shards in a folder tree: those named as in the archive and those that a check stored."""
-    return read_sealed_files(spark, folder, f"{_ARCHIVED_SHARD_PATH}|{STORED_SHARD_PATH}")
+    return as_tokens(read_files(spark, folder, f"{_ARCHIVED_SHARD_PATH}|{STORED_SHARD_PATH}"))

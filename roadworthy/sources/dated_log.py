@@ -1,6 +1,5 @@
 """An append-only Parquet table for streams, laid out as ``<date column>=<date>/batch=<number>``."""
 
-import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 from math import ceil
@@ -45,9 +44,14 @@ class DatedLog:
 
     def read_dates(self, dates: Iterable[date], before_batch: int) -> DataFrame:
         """The rows of these dates that earlier batches stored."""
-        pattern = f"{self._date_column}={{{','.join(map(str, dates))}}}/batch=*"
+        pattern = f"{self._date_column}={{{','.join(map(str, self.dates().intersection(dates)))}}}/batch=*"
         folders = find_paths(self._spark, self._path, pattern)
-        return self._read([folder for folder in folders if int(re.search(r"\d+$", folder)[0]) < before_batch])
+        return self._read([folder for folder in folders if int(folder.rpartition("=")[2]) < before_batch])
+
+    def dates(self) -> set[date]:
+        """The dates that have rows."""
+        folders = find_paths(self._spark, self._path, f"{self._date_column}=*")
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from roadworthy.functions.csv_text import null_if_marked
-from roadworthy.functions.sql import literal, quoted
+from roadworthy.functions.sql import literal, literals, quoted
 from roadworthy.operators.csv_files import csv_records, format_csv_files, parse_sealed_csv_files
-from roadworthy.operators.frames import derive
+from roadworthy.operators.frames import cast_columns, derive, union_by_name
 from roadworthy.operators.sealing import Key, seal
 from roadworthy.sources.workspace import glob_escaped, qualified
 
 # A token is sealed and opened in one piece, so a large table is stored as many files of about this many rows.
 ROWS_PER_SEALED_FILE = 50_000
+_FEWEST_ROWS_PER_SEALED_FILE = 1_000
 _SEALED_FILES_PER_TASK = 16
 
 # Files with quoted line breaks cannot be split, so their size sets the parallelism of whoever reads them.
@@ -24,71 +26,104 @@ _ROWS_PER_PLAIN_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empty: bool = False) -> DataFrame:
     """One row per file, at any depth, whose path matches a regular expression. Other files are not opened.
 
-    The columns are ``file_path``, relative to the folder, ``modified_at`` and the bytes as ``content``. As
-    everywhere in Spark, files of no length and names that start with a dot or an underscore are not listed.
+    The columns are ``file_path``, relative to the folder, and the bytes as ``content``. As everywhere in Spark,
+    names that start with a dot or an underscore are hidden.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(folder))
-    return files.where(f"_metadata.file_path RLIKE {literal(path_pattern)}").selectExpr(
-        f"substr(path, {len(qualified(spark, folder)) + 2}) AS file_path", "modificationTime AS modified_at", "content"
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(folder))
+    root = qualified(spark, folder)
+    files = scan.where(f"_metadata.file_path RLIKE {literal(path_pattern)}").selectExpr(
+        f"substr(path, {len(root) + 2}) AS file_path", "content"
     )
+    if skip_empty:
+        return files
+    # Spark lists a file of no length but yields no row for it, which would hide a failed upload.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    path = "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B'))"
+    expected = listed.where(f"uri RLIKE {literal(path_pattern)}").selectExpr(f"substr({path}, {len(root) + 2}) AS file_path")
+    return files.unionByName(derive(expected.join(files, "file_path", "left_anti"), content="X''"))
 
 
-def read_sealed_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
-    """``read_files`` for files that hold one ``token`` each, with or without a final line break."""
-    files = read_files(spark, folder, path_pattern)
-    return files.selectExpr("file_path", "modified_at", r"trim(TRAILING '\r\n' FROM CAST(content AS string)) AS token")
+def as_tokens(files: DataFrame) -> DataFrame:
+    """Files that hold one ``token`` each, with or without a final line break."""
+    return files.selectExpr("file_path", r"trim(TRAILING '\r\n' FROM CAST(content AS string)) AS token")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write plain CSV with a header, replacing an earlier version."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PLAIN_FILE).csv(path)
+class PlainCsv:
+    """A table kept as CSV files with a header, under its own name in a job's folder."""
 
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._spark = spark
+        self._path = f"{folder}/{name}"
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. Null marks are null; another header or a bad value fails the job."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = [field.name for field in schema if field.dataType == StringType()]
-    return derive(reader.csv(glob_escaped(path)), **{name: null_if_marked(quoted(name)) for name in texts})
+    def write(self, rows: DataFrame) -> None:
+        """Store the rows in place of an earlier version."""
+        rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PLAIN_FILE).csv(self._path)
 
+    def read(self, schema: StructType) -> DataFrame:
+        """The stored rows. Null marks are null; another header or a bad value fails the job."""
+        reader = self._spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        rows = reader.schema(schema).csv(glob_escaped(self._path))
+        return derive(rows, **{name: null_if_marked(quoted(name)) for name, kind in rows.dtypes if kind == "string"})
 
-def write_sealed_csv(
-    rows: DataFrame, path: str, key: Key, *, rows_each: int, partition_by: Sequence[str] = (), partitions: int = 1,
-    keep_other_partitions: bool = False,
-) -> None:
-    """Write CSV files that each have a header and are sealed as one token, replacing an earlier version.
 
-    Encryption happens before anything is written. ``rows_each`` is the number of rows in the largest of the
-    ``partitions``, and decides over how many files a partition's rows are spread by their ``row_id``.
-    """
-    parts = max(1, ceil(rows_each / ROWS_PER_SEALED_FILE))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, parts * partitions // _SEALED_FILES_PER_TASK)
-    file_key = [*partition_by, "_part"]
-    placed = derive(rows, _part=f"pmod(xxhash64(row_id), {parts})").repartition(tasks, *file_key)
-    files = seal(format_csv_files(placed, file_key, "row_id", rows.columns), "csv_text", key)
-    writer = files.select(*partition_by, "token").write.partitionBy(*partition_by).mode("overwrite")
-    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic" if keep_other_partitions else "static")
-    writer.text(path)
-
-
-def read_sealed_csv(
-    spark: SparkSession, path: str, key: Key, schema: StructType, *, keep_null_marks: bool = False
-) -> DataFrame:
-    """Read what ``write_sealed_csv`` wrote, by column name. A file that does not open fails the job.
-
-    With ``keep_null_marks`` every value comes back exactly as it was written, empty texts included.
+class SealedCsv:
+    """A table kept as CSV files that each have a header and are sealed as one token.
+
+    Rows are encrypted before anything is written, so no plaintext ever reaches the folder.
     """
-    files = parse_sealed_csv_files(read_sealed_files(spark, path, r"/part-[^/]*\z"), key)
-    trusted = derive(files, problem="IF(problem IS NULL, problem, raise_error(file_path || ': ' || problem))")
-    records = csv_records(trusted.drop("file_path", "modified_at"), schema.names, keep_null_marks=keep_null_marks)
-    return records.selectExpr(
-        *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, key: Key) -> None:
+        self._spark = spark
+        self._path = f"{folder}/{name}"
+        self._key = key
+
+    def write(self, rows: DataFrame, row_count: int) -> None:
+        """Store about ``row_count`` rows, in enough files for every core, in place of an earlier version."""
+        cores = self._spark.sparkContext.defaultParallelism
+        files = max(ceil(row_count / ROWS_PER_SEALED_FILE), min(cores, row_count // _FEWEST_ROWS_PER_SEALED_FILE), 1)
+        self._writer(rows, "NULL AS row_id", f"pmod(xxhash64(row_id), {files})", files).text(self._path)
+
+    def write_partitions(
+        self, rows: DataFrame, column: str, numbers: Sequence[int], rows_each: int, *, keep_others: bool
+    ) -> None:
+        """Store a folder for each of these values of ``column``, of which none has more than ``rows_each`` rows.
+
+        With ``keep_others``, stored partitions with other numbers stay as they are.
+        """
+        files_each = max(ceil(rows_each / ROWS_PER_SEALED_FILE), 1)
+        file_number = f"{column} * {files_each}L + pmod(xxhash64(row_id), {files_each})"
+        blanks = f"explode(array({literals(numbers)})) AS {column}"
+        writer = self._writer(rows, blanks, file_number, files_each * len(numbers), column).partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").text(self._path)
+
+    def read(self, schema: StructType, *, keep_null_marks: bool = False) -> DataFrame:
+        """The stored rows, by column name. A file that does not open fails the job.
+
+        With ``keep_null_marks`` every value comes back exactly as it was written, empty texts included.
+        """
+        files = read_files(self._spark, self._path, r"/part-[^/]*\z", skip_empty=True)
+        trusted = parse_sealed_csv_files(as_tokens(files), self._key).selectExpr(
+            "header", "records", "IF(problem IS NULL, problem, raise_error(file_path || ': ' || problem)) AS problem"
+        )
+        return cast_columns(csv_records(trusted, schema.names, keep_null_marks=keep_null_marks), schema)
+
+    def _writer(self, rows: DataFrame, blanks: str, file_number: str, files: int, *kept: str) -> DataFrameWriter:
+        """``blanks`` selects rows without a ``row_id``, which give even an empty folder a file with a header."""
+        padded = union_by_name([rows, self._spark.sql(f"SELECT {blanks}")])
+        tasks = max(min(files, self._spark.sparkContext.defaultParallelism), files // _SEALED_FILES_PER_TASK)
+        # Files are dealt out to the tasks in turn. Hashing so few keys would leave some tasks with several.
+        numbered = derive(padded, _file=file_number, _task=f"CAST(({file_number}) % {tasks} AS int)")
+        dealt = numbered.repartitionById(tasks, "_task")
+        texts = format_csv_files(dealt, ["_task", "_file", *kept], "row_id", rows.columns)
+        tokens = seal(texts, "csv_text", self._key).select(*kept, "token")
+        return tokens.write.mode("overwrite").option("maxRecordsPerFile", 1)

@@ -11,11 +11,13 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadworthy.settings import setting
+from roadworthy.sources.tables import SCHEMAS
 
 # The registry's request form: its field names and what fills them. Type 1 means an identity number.
 REQUEST_FIELDS = {"dateOfBirth": "birth", "identificationNumber": "nric", "identificationType": "1"}
@@ -23,16 +25,8 @@ REQUEST_FIELDS = {"dateOfBirth": "birth", "identificationNumber": "nric", "ident
 # Sends one request form and returns the HTTP status and the body. It raises OSError if nothing comes back.
 Transport = Callable[[Mapping[str, object]], tuple[int, str]]
 
-_LOOKUP_SCHEMA = pa.schema(
-    {
-        "nric": pa.string(),
-        "birth": pa.string(),
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "http_status": pa.int32(),
-        "latency_ms": pa.int32(),
-        "body": pa.string(),
-    }
-)
+# A response's id is the microsecond at which it arrived, followed by the worker's number.
+MAX_WORKERS = 1000
 
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,6 +59,12 @@ class Pace:
     attempts: int = 3
     backoff_seconds: float = 1
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.workers <= MAX_WORKERS:
+            raise ValueError(f"There must be 1 to {MAX_WORKERS} workers")
+        if self.attempts < 1 or self.requests_per_second <= 0:
+            raise ValueError("Attempts and requests per second must be positive")
+
 
 def configured_transport(spark: SparkSession) -> HttpTransport:
     """The transport for the setting ``registry.url``, with the headers that the deployment has set."""
@@ -79,15 +79,20 @@ def request_forms(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def look_up(identities: DataFrame, transport: Transport, pace: Pace) -> DataFrame:
-    """One row per request sent, failed ones included. Every evaluation of the result asks again."""
+    """One row of the response log per request sent, failed ones included. Every evaluation asks again."""
+    schema = StructType.fromDDL(SCHEMAS["registry_responses"])
 
     def send_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker, arrival = TaskContext.get().partitionId(), 0
         for batch in batches:
-            lookups = [lookup for form in batch.to_pylist() for lookup in _attempts(form, transport, pace)]
-            yield pa.RecordBatch.from_pylist(lookups, _LOOKUP_SCHEMA)
+            lookups = []
+            for form in batch.to_pylist():
+                for lookup in _attempts(form, transport, pace):
+                    arrival = max(arrival + 1, time.time_ns() // 1000)
+                    lookups.append({"response_id": arrival * MAX_WORKERS + worker, **lookup})
+            yield pa.RecordBatch.from_pylist(lookups, to_arrow_schema(schema))
 
-    forms = request_forms(identities).repartition(pace.workers, *REQUEST_FIELDS)
-    return forms.mapInArrow(send_all, from_arrow_schema(_LOOKUP_SCHEMA))
+    return request_forms(identities).repartition(pace.workers, *REQUEST_FIELDS).mapInArrow(send_all, schema)
 
 
 def _attempts(form: Mapping[str, object], transport: Transport, pace: Pace) -> Iterator[dict[str, object]]:
@@ -105,6 +110,7 @@ def _attempts(form: Mapping[str, object], transport: Transport, pace: Pace) -> I
             "nric": form["identificationNumber"],
             "birth": form["dateOfBirth"],
             "fetched_at": fetched_at,
+            "stored_at": datetime.now(UTC),
             "http_status": status,
             "latency_ms": round(elapsed * 1000),
             "body": body,

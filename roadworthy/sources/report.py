@@ -8,36 +8,36 @@ from pyspark.sql import DataFrame
 from roadworthy.operators.csv_files import ACCEPTED, REJECTED, csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import cached, collect_bounded, derive
 from roadworthy.operators.sealing import Key
-from roadworthy.sources.files import read_csv, write_csv
+from roadworthy.sources.files import PlainCsv
 from roadworthy.sources.workspace import quarantine
 
 MAX_REPORT_COLUMNS = 10_000
-_ORIGIN_COLUMNS = ("file_path", "record_no")
 
 
-def write_report(
-    shards: DataFrame, folder: str, run_date: date, key: Key, columns: Sequence[str], *, show_origin: bool = True
-) -> DataFrame:
-    """Merge sealed shards into the report of the run date, replacing an earlier one, and read it back as text.
+def write_report(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Store the rows as the report of the run date, in place of an earlier one, and read it back."""
+    label = f"{run_date:%Y_%m_%d}"
+    report = PlainCsv(rows.sparkSession, folder, f"report/report_date={label}")
+    report.write(rows)
+    return derive(report.read(rows.schema), report_date=f"'{label}'")
+
 
-    The report has the given columns, then any others that a shard has. With ``show_origin`` each record is
-    preceded by its ``file_path`` and ``record_no``. Shards that do not open or cannot be read are quarantined.
+def collate(shards: DataFrame, folder: str, run_date: date, key: Key, columns: Sequence[str]) -> DataFrame:
+    """Merge sealed shards of any layout into a report, quarantining those that do not open or cannot be read.
+
+    Each record has its ``file_path`` and ``record_no``, the given columns, and any others that a shard has.
     """
-    label = f"{run_date:%Y_%m_%d}"
-    path = f"{folder}/report/report_date={label}"
     with cached(parse_sealed_csv_files(shards.select("file_path", "token"), key)) as files:
         found = files.where(ACCEPTED).selectExpr("explode(header) AS heading").distinct()
         headings = {row.heading for row in collect_bounded(found, MAX_REPORT_COLUMNS, "report columns")}
         records = csv_records(files, _column_names([*columns, *sorted(headings.difference(columns))]))
-        report = records if show_origin else records.drop(*_ORIGIN_COLUMNS)
         quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
-        write_csv(report, path)
-    return derive(read_csv(shards.sparkSession, path, report.schema), report_date=f"'{label}'")
+        return write_report(records, folder, run_date)
 
 
 def _column_names(headings: Sequence[str]) -> dict[str, str]:
     """Append underscores to headings that Spark, which ignores case, could not tell from an earlier one."""
-    taken = {"", *_ORIGIN_COLUMNS}
+    taken = {"", "file_path", "record_no"}
     names = {}
     for heading in headings:
         name = heading

@@ -1,15 +1,17 @@
 """Where a check keeps its results: ``shards/month=Jun/shard=7/``, each shard a folder of sealed CSV files."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadworthy.operators.sealing import Key
 from roadworthy.operators.shards import ShardPlan
-from roadworthy.sources.files import read_sealed_csv, write_sealed_csv
+from roadworthy.sources.files import SealedCsv
 from roadworthy.sources.workspace import find_paths, write_marker
 
 STORED_SHARD_PATH = r"/month=\w+/shard=[0-9]+/part-[^/]*\z"
@@ -26,45 +28,43 @@ class ShardStore:
         self.path = f"{folder}/shards/month={self.month_label}"
         self._spark = spark
         self._key = key
-        # Markers carry the run date, so that last year's shards of the same month do not look finished.
-        self._finished_marker = f"_FINISHED_{run_date}"
-        self._attempt_marker = f"_ATTEMPT_{run_date}_"
-
-    def write(self, rows: DataFrame, plan: ShardPlan, *, keep_other_shards: bool = False) -> None:
-        """Store the rows in their shards, replacing the whole month or only the shards that they fall in."""
-        write_sealed_csv(
-            plan.label(rows),
-            self.path,
-            self._key,
-            rows_each=plan.shard_size,
-            partition_by=["shard"],
-            partitions=plan.shard_count,
-            keep_other_partitions=keep_other_shards,
-        )
+        self._month = SealedCsv(spark, f"{folder}/shards", f"month={self.month_label}", key)
+        self._attempts = f"{folder}/shards/_attempts"
+        self._run_date = run_date
+
+    def write(
+        self, rows: DataFrame, plan: ShardPlan, shards: Sequence[int] | None = None, *, keep_others: bool = False
+    ) -> None:
+        """Store the rows of all shards, or of some, in place of the whole month or, with ``keep_others``, of those."""
+        numbers = range(plan.shard_count) if shards is None else shards
+        self._month.write_partitions(plan.label(rows), "shard", numbers, plan.shard_size, keep_others=keep_others)
 
     def write_shard(self, rows: DataFrame, plan: ShardPlan, shard: int) -> None:
-        """Replace one shard, even if it now has no rows. Different shards can be written at the same time."""
-        write_sealed_csv(plan.label(rows), self._shard_path(shard), self._key, rows_each=plan.shard_size)
+        """Replace one shard. Different shards can be written at the same time."""
+        self._shard(shard).write(plan.label(rows), plan.shard_size)
 
     def read(self, schema: StructType, shard: int | None = None) -> DataFrame:
         """The stored rows of one shard or of all, exactly as they were written."""
-        path = self.path if shard is None else self._shard_path(shard)
-        return read_sealed_csv(self._spark, path, self._key, schema, keep_null_marks=True)
+        return (self._month if shard is None else self._shard(shard)).read(schema, keep_null_marks=True)
 
-    def mark_finished(self, shards: Iterable[int]) -> None:
+    def mark_finished(self, plan: ShardPlan, shards: Iterable[int]) -> None:
         """Record that these shards are complete. Replacing a shard takes its marker with it."""
         for shard in shards:
-            write_marker(self._spark, f"{self._shard_path(shard)}/{self._finished_marker}")
+            write_marker(self._spark, f"{self.path}/shard={shard}/_FINISHED_{self._run_id(plan)}")
 
-    def finished_shards(self) -> set[int]:
-        markers = find_paths(self._spark, self.path, f"shard=*/{self._finished_marker}")
+    def finished_shards(self, plan: ShardPlan) -> set[int]:
+        markers = find_paths(self._spark, self.path, f"shard=*/_FINISHED_{self._run_id(plan)}")
         return {int(re.search(r"shard=(\d+)/[^/]*$", marker)[1]) for marker in markers}
 
-    def begin_attempt(self) -> int:
+    def begin_attempt(self, plan: ShardPlan) -> int:
         """Record that another attempt at this run has begun, and return its number, from 1."""
-        attempt = len(find_paths(self._spark, self.path, f"{self._attempt_marker}*")) + 1
-        write_marker(self._spark, f"{self.path}/{self._attempt_marker}{attempt}")
+        attempt = len(find_paths(self._spark, self._attempts, f"{self._run_id(plan)}_*")) + 1
+        write_marker(self._spark, f"{self._attempts}/{self._run_id(plan)}_{attempt}")
         return attempt
 
-    def _shard_path(self, shard: int) -> str:
-        return f"{self.path}/shard={shard}"
+    def _run_id(self, plan: ShardPlan) -> str:
+        """Shards of another date, or of a roster that was cut differently, must not pass for this run's."""
+        return f"{self._run_date}_{sha256(repr(astuple(plan)).encode()).hexdigest()[:12]}"
+
+    def _shard(self, shard: int) -> SealedCsv:
+        return SealedCsv(self._spark, self.path, f"shard={shard}", self._key)

@@ -1,11 +1,13 @@
 """Raises an alert when a licence that was valid at the previous lookup no longer is."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import utc_month
+from roadworthy.functions.dates import utc_week
 from roadworthy.functions.identity import IDENTITY
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, spread
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, spread
 from roadworthy.operators.responses import RESPONSE_ORDER
 from roadworthy.operators.standings import observed_standings, standing_changes
 from roadworthy.operators.timeline import Previous, along_timeline
@@ -17,8 +19,9 @@ from roadworthy.sources.workspace import job_folder
 from roadworthy.streaming.runner import Schedule, run_stream
 
 _ALERT_KEY = ["response_id", "licence_type"]
-_OBSERVATION_SCHEMA = (
-    "nric string, birth string, fetched_at timestamp, response_id bigint, standings map<string, string>, fetch_month date"
+_OBSERVATION = (*IDENTITY, *RESPONSE_ORDER, "standings")
+_SUPERSEDED_SCHEMA = (
+    "nric string, birth string, fetched_at timestamp, response_id bigint, standings map<string, string>, until_week date"
 )
 
 
@@ -31,27 +34,58 @@ def stream_licence_alerts(
     that the following answer raised.
     """
     folder = job_folder(spark, folder, "stream_licence_alerts")
-    log = DatedLog(spark, folder, "observations", _OBSERVATION_SCHEMA, "fetch_month")
+    history = _Observations(spark, folder)
     alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY)
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        observed = observed_standings(spread(responses, "response_id"))
-        with cached(derive(observed, fetch_month=utc_month("fetched_at"))) as new:
+        if history.has_batch(batch):
+            return
+        with (
+            cached(observed_standings(spread(responses, "response_id"))) as new,
+            cached(history.pairs_around(new, batch)) as pairs,
+        ):
+            raised, withdrawn = _lost_licences(pairs), None
             if alerts.exists:
-                timeline = new.unionByName(_around(new, log.read())).dropDuplicates(["response_id"])
-                with cached(_with_previous(timeline)) as pairs:
-                    raised = _lost_licences(pairs)
-                    reviewed = alerts.read().join(pairs, "response_id", "left_semi")
-                    alerts.merge(raised, deletes=reviewed.join(raised, _ALERT_KEY, "left_anti"), version=batch)
-            else:
-                alerts.replace(_lost_licences(_with_previous(new)), version=batch)
-            log.append(new, batch, log.rows_per_date(new), "response_id")
-
-    run_stream(stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch), folder, store_batch, schedule)
+                withdrawn = alerts.read().join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")
+            alerts.merge(raised, deletes=withdrawn, version=batch)
+            history.remember(new, pairs, batch)
+
+    log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
+    run_stream(log, folder, store_batch, schedule)
     return alerts.read()
 
 
-def _around(new: DataFrame, stored: DataFrame) -> DataFrame:
+class _Observations:
+    """Past observations, stored so that a batch finds the neighbours of its own without reading them all.
+
+    Each person's latest is in one table. Every other is filed under the week of the observation that followed
+    it, so whatever stood at some time is either the latest or filed under that time's week or a later one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._latest = KeyedTable(spark, folder, "latest_observations", IDENTITY)
+        self._superseded = DatedLog(spark, folder, "superseded_observations", _SUPERSEDED_SCHEMA, "until_week")
+
+    def pairs_around(self, new: DataFrame, batch: int) -> DataFrame:
+        """The observations whose ``previous`` one may be new or which are new themselves, with that previous one."""
+        if self._latest.exists:
+            [first_week] = new.selectExpr(f"min({utc_week('fetched_at')})").first()
+            weeks = [week for week in self._superseded.dates() if week >= (first_week or date.max)]
+            stored = self._latest.read().unionByName(self._superseded.read_dates(weeks, batch).drop("until_week"))
+            new = new.unionByName(_neighbours(new, stored)).dropDuplicates(["response_id"])
+        previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
+        return along_timeline(new, IDENTITY, RESPONSE_ORDER, previous=previous).where("previous IS NOT NULL")
+
+    def remember(self, new: DataFrame, pairs: DataFrame, batch: int) -> None:
+        superseded = pairs.selectExpr(*IDENTITY, "previous.*", f"{utc_week('fetched_at')} AS until_week")
+        self._superseded.append(superseded, batch, self._superseded.rows_per_date(superseded), "response_id")
+        self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
+
+    def has_batch(self, batch: int) -> bool:
+        return self._latest.version >= batch
+
+
+def _neighbours(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored observations in the period that a person's new ones span, and the nearest on either side."""
     place = f"struct({names(RESPONSE_ORDER)})"
     spans = aggregate(new, IDENTITY, first_new=f"min({place})", last_new=f"max({place})")
@@ -60,19 +94,13 @@ def _around(new: DataFrame, stored: DataFrame) -> DataFrame:
         earlier=f"{place} < first_new",
         inside=f"IF({place} BETWEEN first_new AND last_new, response_id, NULL)",
     )
-    row = f"struct({names(stored.columns)})"
+    row = f"struct({names(_OBSERVATION)})"
     nearest = f"IF(earlier, max_by({row}, {place}), min_by({row}, {place}))"
     return aggregate(sides, [*IDENTITY, "earlier", "inside"], nearest=nearest).select("nearest.*")
 
 
-def _with_previous(observations: DataFrame) -> DataFrame:
-    """Every observation but each person's first, with the standings and the time of the one before it."""
-    paired = along_timeline(
-        observations, IDENTITY, RESPONSE_ORDER, previous_standings=Previous("standings"), previous_at=Previous("fetched_at")
-    )
-    return paired.where("previous_at IS NOT NULL")
-
-
 def _lost_licences(pairs: DataFrame) -> DataFrame:
-    lost = standing_changes(pairs).where(f"previous_standing = '{VALID}'")
-    return lost.selectExpr(*_ALERT_KEY, *IDENTITY, "standing", "previous_at AS last_valid_at", "fetched_at AS detected_at")
+    changes = standing_changes(derive(pairs, previous_standings="previous.standings"))
+    return changes.where(f"previous_standing = '{VALID}'").selectExpr(
+        *_ALERT_KEY, *IDENTITY, "standing", "previous.fetched_at AS last_valid_at", "fetched_at AS detected_at"
+    )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import time_slot, utc_week
+from roadworthy.functions.dates import time_slot, utc_week, weeks_around
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.sql import names
 from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, spread
@@ -17,6 +17,18 @@ from roadworthy.streaming.runner import Schedule, run_stream
 
 BURST_GAP_SECONDS = 600
 
+_BURST_KEY = [*IDENTITY, "started_at"]
+_LOOKUP_SCHEMA = (
+    "response_id bigint, nric string, birth string, fetched_at timestamp, latency_ms int, outcome string, week date"
+)
+_WINDOW_SUMS = {
+    "lookups": "count(*)",
+    "errors": "count_if(outcome = 'error')",
+    "no_records": "count_if(outcome = 'no_record')",
+    "timed_lookups": "count(latency_ms)",
+    "total_latency_ms": "sum(latency_ms)",
+}
+
 
 def stream_lookup_health(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, schedule: Schedule = Schedule()
@@ -28,25 +40,18 @@ def stream_lookup_health(
     folder = job_folder(spark, folder, "stream_lookup_health")
     windows = KeyedTable(spark, folder, "health_windows", ["window_start"])
 
-    def add_lookups(lookups: DataFrame, batch: int) -> None:
-        sums = {
-            "lookups": "count(*)",
-            "errors": "count_if(outcome = 'error')",
-            "no_records": "count_if(outcome = 'no_record')",
-            "timed_lookups": "count(latency_ms)",
-            "total_latency_ms": "sum(latency_ms)",
-        }
-        windowed = derive(lookups, window_start="window(fetched_at, '1 hour', '15 minutes').start")
-        added = aggregate(windowed, ["window_start"], max_latency_ms="max(latency_ms)", **sums)
+    def add_lookups(new: DataFrame, earlier: DataFrame, batch: int) -> None:
+        windowed = derive(new, window_start="window(fetched_at, '1 hour', '15 minutes').start")
+        added = aggregate(windowed, ["window_start"], max_latency_ms="max(latency_ms)", **_WINDOW_SUMS)
         totals = aggregate(
             windows.with_stored(added),
             ["window_start"],
             max_latency_ms="max(max_latency_ms)",
-            **{name: f"sum({name})" for name in sums},
+            **{name: f"sum({name})" for name in _WINDOW_SUMS},
         )
         windows.merge(totals, version=batch)
 
-    _for_each_new_lookup(spark, data_dir, folder, schedule, add_lookups)
+    _for_each_batch_of_lookups(spark, data_dir, folder, schedule, add_lookups)
     return windows.read().selectExpr(
         "window_start",
         "lookups",
@@ -61,52 +66,58 @@ def stream_lookup_health(
 def stream_retry_bursts(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Group lookups of one person that are at most ten minutes apart into bursts, to show retry storms.
+    """Keep the table ``bursts``: two or more lookups of one person, each at most ten minutes after the last.
 
-    The table ``bursts`` keeps single lookups too, since a late response may extend one or join two. Returns the
-    bursts of at least two lookups.
+    Bursts show retry storms and wasted requests. A late response may start or extend one, or join two.
     """
     folder = job_folder(spark, folder, "stream_retry_bursts")
-    key = [*IDENTITY, "started_at"]
-    bursts = KeyedTable(spark, folder, "bursts", key)
+    bursts = KeyedTable(spark, folder, "bursts", _BURST_KEY)
 
-    def add_lookups(lookups: DataFrame, batch: int) -> None:
-        pieces = _burst_pieces(lookups)
+    def add_lookups(new: DataFrame, earlier: DataFrame, batch: int) -> None:
+        pieces = _burst_pieces(new)
         if not bursts.exists:
             bursts.replace(_joined_up(pieces), version=batch)
             return
         reopened = _within_reach(bursts.read(), pieces)
-        with cached(_joined_up(pieces.unionByName(reopened))) as joined:
-            bursts.merge(joined, deletes=reopened.join(joined, key, "left_anti"), version=batch)
+        known = _with_lone_lookups(reopened, _within_reach(_burst_pieces(earlier), pieces))
+        with cached(_joined_up(pieces.unionByName(known))) as joined:
+            bursts.merge(joined, deletes=reopened.join(joined, _BURST_KEY, "left_anti"), version=batch)
 
-    _for_each_new_lookup(spark, data_dir, folder, schedule, add_lookups)
-    return bursts.read().where("lookups > 1").selectExpr(
-        *key, "last.fetched_at AS ended_at", "lookups", "errors", "last.outcome AS last_outcome"
+    _for_each_batch_of_lookups(spark, data_dir, folder, schedule, add_lookups)
+    return bursts.read().selectExpr(
+        *_BURST_KEY, "last.fetched_at AS ended_at", "lookups", "errors", "last.outcome AS last_outcome"
     )
 
 
-def _for_each_new_lookup(
-    spark: SparkSession, data_dir: str, folder: str, schedule: Schedule, add_lookups: Callable[[DataFrame, int], None]
+def _for_each_batch_of_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    schedule: Schedule,
+    add_lookups: Callable[[DataFrame, DataFrame, int], None],
 ) -> None:
-    """Stream the log, passing on each response, with its outcome, only in the first batch that has it."""
-    seen = DatedLog(spark, folder, "seen_responses", "response_id bigint, fetch_week date", "fetch_week")
+    """Stream the log, passing on each batch's new lookups and the earlier ones of the weeks around them.
+
+    Copies of a response share their week, so that is where a batch looks for them.
+    """
+    seen = DatedLog(spark, folder, "seen_lookups", _LOOKUP_SCHEMA, "week")
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        classified = classify_responses(spread(responses, "response_id")).selectExpr(
-            "response_id", *IDENTITY, "fetched_at", "latency_ms", "outcome", f"{utc_week('fetched_at')} AS fetch_week"
-        )
-        with cached(classified.distinct()) as lookups:
+        classified = derive(classify_responses(spread(responses, "response_id")), week=utc_week("fetched_at"))
+        with cached(classified.select(*seen.columns).distinct()) as lookups:
             weeks = seen.rows_per_date(lookups)
-            add_lookups(lookups.join(seen.read_dates(weeks, batch), "response_id", "left_anti"), batch)
-            seen.append(lookups, batch, weeks, "response_id")
+            new = lookups.join(seen.read_dates(weeks, batch), "response_id", "left_anti")
+            add_lookups(new, seen.read_dates(weeks_around(weeks, before=1, after=1), batch), batch)
+            seen.append(new, batch, weeks, "response_id")
 
-    run_stream(stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch), folder, store_batch, schedule)
+    log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
+    run_stream(log, folder, store_batch, schedule)
 
 
 def _burst_pieces(lookups: DataFrame) -> DataFrame:
     """Sum up each person's lookups per clock slot as long as the gap, within which all belong to one burst.
 
-    However often an identity is asked for, it has at most one piece per slot.
+    However often an identity is asked for, it has at most one piece per slot, which bounds the windows below.
     """
     slotted = derive(lookups.where(HAS_IDENTITY), slot=time_slot("fetched_at", BURST_GAP_SECONDS))
     return aggregate(
@@ -119,25 +130,34 @@ def _burst_pieces(lookups: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def _within_reach(bursts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The stored bursts that lie within a gap of the period that a person's new pieces span."""
+def _within_reach(old: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The old bursts or pieces that lie within a gap of the period that a person's new pieces span."""
     spans = aggregate(pieces, IDENTITY, new_from="min(started_at)", new_until="max(last.fetched_at)")
     near = f"NOT {_is_gap('last.fetched_at', 'new_from')} AND NOT {_is_gap('new_until', 'started_at')}"
-    return balanced_join(bursts, spans, IDENTITY).where(near).select(*pieces.columns)
+    return balanced_join(old, spans, IDENTITY).where(near).select(*pieces.columns)
+
+
+def _with_lone_lookups(bursts: DataFrame, old_pieces: DataFrame) -> DataFrame:
+    """The stored bursts, and the old pieces that none of them has counted."""
+    both = derive(bursts, stored="true").unionByName(derive(old_pieces, stored="false"))
+    in_order = f"PARTITION BY {names(IDENTITY)} ORDER BY started_at, stored DESC"
+    marked = derive(both, counted_until=f"max(IF(stored, last.fetched_at, NULL)) OVER ({in_order})")
+    return marked.where("stored OR counted_until IS NULL OR counted_until < started_at").select(*bursts.columns)
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
-    """Merge each person's pieces, which may overlap, wherever no gap separates them."""
+    """Merge each person's pieces, which may overlap, into bursts wherever no gap separates them."""
     in_order = f"PARTITION BY {names(IDENTITY)} ORDER BY started_at, last ROWS BETWEEN UNBOUNDED PRECEDING AND"
     marked = derive(pieces, follows_gap=_is_gap(f"max(last.fetched_at) OVER ({in_order} 1 PRECEDING)", "started_at"))
-    return aggregate(
-        derive(marked, burst=f"count_if(follows_gap) OVER ({in_order} CURRENT ROW)"),
-        [*IDENTITY, "burst"],
+    runs = aggregate(
+        derive(marked, run=f"count_if(follows_gap) OVER ({in_order} CURRENT ROW)"),
+        [*IDENTITY, "run"],
         started_at="min(started_at)",
         last="max(last)",
         lookups="sum(lookups)",
         errors="sum(errors)",
-    ).drop("burst")
+    )
+    return runs.where("lookups > 1").drop("run")
 
 
 def _is_gap(earlier: str, later: str) -> str:

@@ -1,11 +1,10 @@
 """Keeps verdicts current as the registry's answers and the roster's changes stream in."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import utc_week
+from roadworthy.functions.dates import utc_date, utc_week, weeks_around
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, identity_is_valid
 from roadworthy.functions.sql import names
 from roadworthy.operators.frames import balanced_join, cached, derive, no_rows, spread, union_by_name
@@ -25,7 +24,7 @@ from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_TYPES, SCHEMAS, re
 from roadworthy.sources.workspace import job_folder
 from roadworthy.streaming.runner import Schedule, run_stream
 
-VERIFICATION_PERIOD = timedelta(hours=24)
+VERIFICATION_PERIOD = timedelta(days=1)
 
 _VERDICT_COLUMNS = ("row_id", "driver_id", "response_id", "fetched_at AS checked_at", "expiry", "remarks")
 _CHANGE_SCHEMA = "change_id bigint, driver_id bigint, changed_at timestamp, week date, " + ", ".join(
@@ -78,12 +77,12 @@ def stream_change_verification(
             new_responses = dated.where("response_id IS NOT NULL").select(*response_log.columns)
             change_weeks, response_weeks = change_log.rows_per_date(new_changes), response_log.rows_per_date(new_responses)
 
-            answered_weeks = _with_neighbours(response_weeks, -1)
+            answered_weeks = weeks_around(response_weeks, before=1)
             answered = balanced_join(
                 change_log.read_dates(answered_weeks, batch), new_responses.select(*IDENTITY).distinct(), IDENTITY, "left_semi"
             )
             changes = new_changes.unionByName(answered).distinct()
-            earlier_responses = response_log.read_dates(_with_neighbours([*change_weeks, *answered_weeks], 1), batch)
+            earlier_responses = response_log.read_dates(weeks_around([*change_weeks, *answered_weeks], after=1), batch)
             results.merge(verify_changes(changes, new_responses.unionByName(earlier_responses)), version=batch)
 
             change_log.append(new_changes, batch, change_weeks, "change_id")
@@ -107,7 +106,9 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     Changes and responses are put on one timeline, on which a change takes the next response. A range join
     would pair every change of a placeholder identity with every response of that day.
     """
-    wanted = balanced_join(responses, changes.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+    first_day = utc_date("changed_at")
+    due = changes.selectExpr(*IDENTITY, f"explode(sequence({first_day}, {first_day} + {VERIFICATION_PERIOD.days})) AS day")
+    wanted = balanced_join(derive(responses, day=utc_date("fetched_at")), due.distinct(), due.columns, "left_semi")
     answers = parse_responses(wanted).where(f"NOT {FAILED}").selectExpr(
         *IDENTITY, "fetched_at AS at", "response_id", f"struct({names(RESPONSE_ORDER)}, outcome, licences) AS answer"
     )
@@ -127,8 +128,3 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
         "expiry",
         f"IF(identity_valid AND response_id IS NULL, '{Remark.NOT_VERIFIED}', remarks) AS remarks",
     )
-
-
-def _with_neighbours(weeks: Iterable[date], direction: int) -> set[date]:
-    """The weeks and the one before or after each, into which the verification period may reach."""
-    return {week + timedelta(weeks=offset) for week in weeks for offset in (0, direction)}
