@@ -76,7 +76,9 @@ JOBS = {
         identities.barred_link_distance,
         uploads.csv_scan_typed,
         uploads.csv_scan_inferred,
+        uploads.csv_load_inferred,
         uploads.latest_snapshot_scan,
+        uploads.depot_check,
         uploads.roster_snapshot_diff,
         encryption.encrypt_records,
         encryption.encrypt_files,

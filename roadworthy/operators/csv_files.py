@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 
 from roadworthy.functions import csv_text
 from roadworthy.functions.sql import literal, quoted
-from roadworthy.operators.frames import aggregate, derive, derive_once
+from roadworthy.operators.frames import aggregate, collect_bounded, derive, derive_once
 from roadworthy.operators.sealing import Key, try_unseal
 
 ACCEPTED = "problem IS NULL"
 REJECTED = "problem IS NOT NULL"
+MAX_COLUMNS = 10_000
+
+_PARSED_COLUMNS = ("header", "records", "problem")
+_COMMON_TYPES = {("integer",): "bigint", ("float",): "double", ("float", "integer"): "double", ("boolean",): "boolean"}
 
 
 def parse_csv_files(files: DataFrame, content: str) -> DataFrame:
@@ -70,7 +74,7 @@ def csv_records(
     records gives one row whose ``record_no`` is null.
     """
     headings = columns if isinstance(columns, Mapping) else {column: column for column in columns}
-    file_columns = [quoted(column) for column in parsed.columns if column not in ("header", "records", "problem")]
+    file_columns = [quoted(column) for column in parsed.columns if column not in _PARSED_COLUMNS]
     placed = derive(parsed.where(ACCEPTED), _places=f"array({', '.join(map(_place, headings))})")
     exploded = placed.selectExpr(
         *file_columns, "_places", f"posexplode{'_outer' if keep_empty_files else ''}(records) AS (_index, _record)"
@@ -99,6 +103,34 @@ def infer_columns(parsed: DataFrame) -> DataFrame:
     return parsed.where(ACCEPTED).selectExpr("* EXCEPT (header, records, problem)", f"inline({described})")
 
 
+def all_columns(parsed: DataFrame, first: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each heading in ``first`` and then for every other that an accepted file has.
+
+    Underscores are appended to a name that is empty or that Spark, which ignores case, could take for another.
+    """
+    places = parsed.where(ACCEPTED).selectExpr("posexplode(header) AS (place, heading)")
+    found = collect_bounded(aggregate(places, ["heading"], place="avg(place)"), MAX_COLUMNS, "different headings")
+    taken = {"", "record_no", *parsed.columns} - set(_PARSED_COLUMNS)
+    columns = {}
+    for heading in dict.fromkeys([*first, *(row.heading for row in sorted(found, key=lambda row: row[::-1]))]):
+        name = heading
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[heading] = name
+    return columns
+
+
+def inferred_records(parsed: DataFrame) -> DataFrame:
+    """The accepted files' records under all their columns, each of the narrowest type that fits it in every file."""
+    columns = all_columns(parsed)
+    seen = infer_columns(parsed).where("inferred_type <> 'empty'")
+    types = {}
+    for heading, kinds in aggregate(seen, ["column_name"], kinds="sort_array(collect_set(inferred_type))").collect():
+        types[columns[heading]] = _COMMON_TYPES.get(tuple(kinds), "string")
+    return derive(csv_records(parsed, columns), **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()})
+
+
 def format_csv_files(rows: DataFrame, files: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """One ``csv_text`` with a header per value of ``files``, which the caller chooses so as to bound its size.
 

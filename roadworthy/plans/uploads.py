@@ -1,69 +1,87 @@
-"""Jobs on the roster snapshots that depots post to their channels as CSV files."""
+"""Jobs on the roster snapshots that depots post to their channels as CSV files.
+
+Each reads the table of uploads or, given a ``csv_folder``, the files in that landing folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadworthy.functions.csv_text import whole_number
 from roadworthy.functions.sql import names
 from roadworthy.operators.csv_files import (
     ACCEPTED,
     REJECTED,
     csv_records,
     infer_columns,
+    inferred_records,
     parse_csv_files,
-    require_integers,
 )
-from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, spread
+from roadworthy.operators.frames import aggregate, balanced_join, derive, latest
+from roadworthy.operators.responses import latest_answers
 from roadworthy.operators.timeline import Next, Previous, along_timeline
-from roadworthy.sources.files import read_files
+from roadworthy.operators.verdict import check
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
+from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters, read_uploads
 from roadworthy.sources.workspace import checkpointed, job_folder, quarantine
 
-UPLOAD_ORDER = ("uploaded_at", "file_id")
-
-
-def parse_rosters(files: DataFrame, content: str = "csv_text") -> DataFrame:
-    """Parse roster files. A bad car type rejects its file, since reading it as null would hide a bus."""
-    return require_integers(parse_csv_files(files, content), ["car_type"])
-
-
-def load_rosters(files: DataFrame, content: str, folder: str) -> DataFrame:
-    """The records of the accepted roster files. The others are quarantined with the reason."""
-    parsed = checkpointed(parse_rosters(files, content))
-    quarantine(parsed.where(REJECTED).drop("header", "records"), folder)
-    return csv_records(parsed, ROSTER_COLUMNS, integers=["car_type"])
-
 
 def csv_scan_typed(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Load every uploaded roster under the roster's columns, as text but for the integer ``car_type``.
 
-    With ``csv_folder``, the ``.csv`` files under that folder are loaded instead and told apart by ``file_path``.
+    Files that cannot be read, or that have a bad car type, are quarantined with the reason.
     """
-    folder = job_folder(spark, folder, "csv_scan_typed")
-    if csv_folder:
-        return load_rosters(read_files(spark, csv_folder, r"\.csv\z"), "content", folder)
-    records = load_rosters(_all_uploads(spark, data_dir), "csv_text", folder)
+    parsed = checkpointed(parse_rosters(read_uploads(spark, data_dir, csv_folder)))
+    quarantine(parsed.where(REJECTED).drop("header", "records"), job_folder(spark, folder, "csv_scan_typed"))
+    records = csv_records(parsed, ROSTER_COLUMNS, integers=["car_type"])
     return records.select("file_id", "record_no", "channel", *ROSTER_COLUMNS)
 
 
-def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """Infer the type of every column of every readable upload, to show how the depots' files drift."""
-    return infer_columns(parse_csv_files(_all_uploads(spark, data_dir).select("file_id", "csv_text"), "csv_text"))
+    files = read_uploads(spark, data_dir, csv_folder).select("file_id", "csv_text")
+    return infer_columns(parse_csv_files(files, "csv_text"))
+
 
+def csv_load_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
+    """Load every readable upload with no declared schema: all columns that any file has, under inferred types.
 
-def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    This is the way to the columns that depots add of their own accord.
+    """
+    files = read_uploads(spark, data_dir, csv_folder).select("file_id", "csv_text")
+    return inferred_records(checkpointed(parse_csv_files(files, "csv_text")))
+
+
+def latest_snapshot_scan(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """Load the newest upload of each channel. If that is rejected, no older one stands in for it."""
-    newest = latest(read_table(spark, data_dir, "roster_files").drop("file_name"), ["channel"], UPLOAD_ORDER)
+    newest = latest(read_uploads(spark, data_dir, csv_folder), ["channel"], UPLOAD_ORDER)
     records = csv_records(parse_rosters(newest), ROSTER_COLUMNS, integers=["car_type"])
     return records.select("channel", "record_no", "file_id", "uploaded_at", *ROSTER_COLUMNS)
 
 
-def roster_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def depot_check(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
+    """Check the people whom each depot says it has on the road, and compare them with the central roster.
+
+    The monthly check sees only the central roster. ``on_roster`` tells whether it has covered a record: ``same``
+    if the account has a row with these very details, ``differs`` if only with others, else ``unknown``.
+    """
+    details = f"struct({names(CHECKED_COLUMNS)}) AS details"
+    records = latest_snapshot_scan(spark, data_dir, csv_folder=csv_folder)
+    checked = check(records, latest_answers(read_table(spark, data_dir, "registry_responses")))
+    rows = checked.selectExpr("*", f"{whole_number('driver_id')} AS account", details)
+    central = read_table(spark, data_dir, "drivers").selectExpr("driver_id AS account", details)
+    for match, keys in {"known": ["account"], "same": ["account", "details"]}.items():
+        rows = balanced_join(rows, derive(central.select(*keys).distinct(), **{match: "true"}), keys, "left")
+    on_roster = "CASE WHEN same THEN 'same' WHEN known THEN 'differs' ELSE 'unknown' END"
+    return rows.selectExpr("channel", "record_no", "file_id", "driver_id", "expiry", "remarks", f"{on_roster} AS on_roster")
+
+
+def roster_snapshot_diff(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """List the accounts added, removed or changed between each accepted upload and its channel's previous one.
 
     An account's last record in a file counts, and only the columns that a verdict depends on are compared.
     """
-    accepted = parse_rosters(_all_uploads(spark, data_dir).drop("file_name")).where(ACCEPTED)
+    accepted = parse_rosters(read_uploads(spark, data_dir, csv_folder)).where(ACCEPTED)
     files = along_timeline(accepted, ["channel"], UPLOAD_ORDER, earlier=Previous("file_id"), later=Next("file_id"))
     records = csv_records(files, ["driver_id", *CHECKED_COLUMNS], integers=["car_type"])
     # A record is the new side of its own file's comparison and the old side of the next file's.
@@ -88,7 +106,3 @@ def roster_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS difference",
         f"IF(difference = 'changed', concat_ws(',', {differing}), NULL) AS changed_fields",
     ).where("changed_fields IS DISTINCT FROM ''")
-
-
-def _all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "roster_files"), "file_id")

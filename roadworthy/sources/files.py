@@ -36,13 +36,13 @@ _DIALECT = {
 def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empty: bool = False) -> DataFrame:
     """One row per file, at any depth, whose path matches a regular expression. Other files are not opened.
 
-    The columns are ``file_path``, relative to the folder, and the bytes as ``content``. As everywhere in Spark,
-    names that start with a dot or an underscore are hidden.
+    The columns are ``file_path``, relative to the folder, ``modified_at`` and the bytes as ``content``. As
+    everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(folder))
     root = qualified(spark, folder)
     files = scan.where(f"_metadata.file_path RLIKE {literal(path_pattern)}").selectExpr(
-        f"substr(path, {len(root) + 2}) AS file_path", "content"
+        f"substr(path, {len(root) + 2}) AS file_path", "modificationTime AS modified_at", "content"
     )
     if skip_empty:
         return files
@@ -50,7 +50,7 @@ def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empt
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     path = "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B'))"
     expected = listed.where(f"uri RLIKE {literal(path_pattern)}").selectExpr(f"substr({path}, {len(root) + 2}) AS file_path")
-    return files.unionByName(derive(expected.join(files, "file_path", "left_anti"), content="X''"))
+    return union_by_name([files, derive(expected.join(files, "file_path", "left_anti"), content="X''")])
 
 
 def as_tokens(files: DataFrame) -> DataFrame:

@@ -5,14 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from roadworthy.operators.csv_files import ACCEPTED, REJECTED, csv_records, parse_sealed_csv_files
-from roadworthy.operators.frames import cached, collect_bounded, derive
+from roadworthy.operators.csv_files import REJECTED, all_columns, csv_records, parse_sealed_csv_files
+from roadworthy.operators.frames import cached, derive
 from roadworthy.operators.sealing import Key
 from roadworthy.sources.files import PlainCsv
 from roadworthy.sources.workspace import quarantine
 
-MAX_REPORT_COLUMNS = 10_000
-
 
 def write_report(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
     """Store the rows as the report of the run date, in place of an earlier one, and read it back."""
@@ -28,21 +26,6 @@ def collate(shards: DataFrame, folder: str, run_date: date, key: Key, columns: S
     Each record has its ``file_path`` and ``record_no``, the given columns, and any others that a shard has.
     """
     with cached(parse_sealed_csv_files(shards.select("file_path", "token"), key)) as files:
-        found = files.where(ACCEPTED).selectExpr("explode(header) AS heading").distinct()
-        headings = {row.heading for row in collect_bounded(found, MAX_REPORT_COLUMNS, "report columns")}
-        records = csv_records(files, _column_names([*columns, *sorted(headings.difference(columns))]))
+        records = csv_records(files, all_columns(files, first=columns))
         quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
         return write_report(records, folder, run_date)
-
-
-def _column_names(headings: Sequence[str]) -> dict[str, str]:
-    """Append underscores to headings that Spark, which ignores case, could not tell from an earlier one."""
-    taken = {"", "file_path", "record_no"}
-    names = {}
-    for heading in headings:
-        name = heading
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[heading] = name
-    return names

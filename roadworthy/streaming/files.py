@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.operators.csv_files import ACCEPTED, REJECTED, csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, spread
 from roadworthy.operators.shards import SHARD_COUNT
-from roadworthy.plans.uploads import UPLOAD_ORDER, parse_rosters
 from roadworthy.settings import configured_key
 from roadworthy.sources.archive import IS_SHARD, RUN_NAME, SHARD_COLUMNS, SHARD_NUMBER
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import CHECKED_COLUMNS, stream_table
+from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters
 from roadworthy.sources.workspace import job_folder, write_table
 from roadworthy.streaming.runner import Schedule, run_stream
 

@@ -452,6 +452,24 @@ class BruteForce(Tables):
         newest = [files[-1] for files in grouped(self.uploads(), "channel").values()]
         return [file | record for file in newest for record in file["rows"] or ()]
 
+    def csv_load_inferred(self):
+        readers = {}
+        for name, columns in grouped(self.csv_scan_inferred(), "column_name").items():
+            kinds = set(values(columns, "inferred_type")) - {"empty"}
+            readers[name] = int if kinds == {"integer"} else float if kinds <= {"integer", "float"} else str
+            if kinds == {"boolean"}:
+                readers[name] = lambda text: text.lower() == "true"
+        for file in self.uploads():
+            for record in formats.named_records(file["csv_text"], readers) or ():
+                yield file | record | {name or "_": record[name] and read(record[name]) for name, read in readers.items()}
+
+    def depot_check(self):
+        central = grouped(self.table("drivers"), lambda row: str(row["driver_id"]))
+        for record in self.latest_snapshot_scan():
+            rows = central.get(record["driver_id"], [])
+            same = any(all(row[name] == record[name] for name in CHECKED) for row in rows)
+            yield self.check(record) | {"on_roster": "same" if same else "differs" if rows else "unknown"}
+
     def roster_snapshot_diff(self):
         for earlier, later in (pair for files in self.accepted_uploads() for pair in pairwise(files)):
             old, new = ({row["driver_id"]: row for row in file["rows"]} for file in (earlier, later))

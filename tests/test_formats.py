@@ -3,6 +3,7 @@
 All texts here are made up, and many are corrupted on purpose.
 """
 
+import os
 from datetime import date
 from random import Random
 
@@ -19,7 +20,7 @@ from roadworthy.functions.sql import literal
 from roadworthy.operators.csv_files import parse_csv_files
 from roadworthy.operators.responses import parse_responses
 from roadworthy.operators.sealing import Key
-from roadworthy.plans.uploads import csv_scan_typed
+from roadworthy.plans.uploads import csv_scan_typed, latest_snapshot_scan
 from roadworthy.sources.files import PlainCsv, SealedCsv
 from tests.support import formats
 from tests.support.awkward import NAMES, ODD_BODIES, ODD_DATES, ODD_PAGES
@@ -147,18 +148,27 @@ def test_a_folder_of_rosters_is_read_by_header_and_bad_files_are_quarantined(spa
         (landing / name).parent.mkdir(parents=True, exist_ok=True)
         (landing / name).write_bytes(content)
     records = csv_scan_typed(spark, "unused", csv_folder=str(landing), folder=tmp_path)
-    assert sorted(records.select("file_path", "record_no", "nric", "car_type").collect()) == [
+    assert sorted(records.select("file_id", "record_no", "nric", "car_type").collect()) == [
         ("a.csv", 1, "S1", 3001),
         ("a.csv", 2, None, None),
         ("depot+1/b%20.csv", 1, "N.A.", 7),
     ]
-    assert {row["file_path"]: row["problem"] for row in read_rows(tmp_path / "quarantine")} == {
+    assert {row["file_id"]: row["problem"] for row in read_rows(tmp_path / "quarantine")} == {
         "fraction.csv": "car_type is not an integer",
         "latin.csv": "not UTF-8",
         "depot+1/empty é.csv": "no header",
     }
 
 
+def test_the_newest_file_of_each_channel_in_a_landing_folder_is_loaded(spark, tmp_path):
+    for name, modified in {"north/b.csv": 100, "north/june/a.csv": 200, "south/c.csv": 50}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"driver_id\n{modified}\n")
+        os.utime(tmp_path / name, (modified, modified))
+    newest = latest_snapshot_scan(spark, "unused", csv_folder=str(tmp_path))
+    assert dict(newest.select("channel", "driver_id").collect()) == {"north": "200", "south": "50"}
+
+
 def test_cells_and_rows_need_no_end_tags():
     page = '<div id="license-results"><table><tr><th>Status<th>VL Type<tr><td>Valid<td>A &amp; B<tr><td><td> C&nbsp; D'
     assert read_page(page) == ("ok", [("A & B", "Valid", None), ("C D", None, None)], ["expiry"])
