@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from roadworthy.functions.sql import literal, names, quoted
 
+# Up to this many splits, a key with a third of the rows is no more for one task than a split already was.
+_FEW_SPLITS = 3
+
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
@@ -100,12 +103,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan with few splits among all cores, ahead of costly per-row work.
+    """Share a scan of very few splits among all cores, by these keys, ahead of costly per-row work.
 
-    A large table has more splits than there are cores and is returned as it is, without a shuffle.
+    Any larger table is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2) else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.operators.csv_files import ACCEPTED, csv_records, parse_sealed_csv_files
+from roadworthy.operators.csv_files import csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import aggregate, derive
 from roadworthy.operators.shards import SHARD_COUNT
 from roadworthy.policy import Remark

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.sql import mapped
 from roadworthy.operators.frames import aggregate, derive
-from roadworthy.operators.responses import latest_answers
 from roadworthy.operators.sampling import draw_sample
 from roadworthy.operators.verdict import PASSED, VERDICT, check
-from roadworthy.plans.inputs import checked_roster
+from roadworthy.plans.inputs import checked_roster, registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.tables import CHECKED_COLUMNS, read_table
@@ -29,7 +28,7 @@ def sampled_compliance_estimate(
 ) -> DataFrame:
     """Estimate the roster's pass, mismatch and failure rates by checking only a random share of its rows."""
     sample = draw_sample(read_table(spark, data_dir, "drivers").select("row_id", *CHECKED_COLUMNS), one_in, seed)
-    checked = check(sample, latest_answers(read_table(spark, data_dir, "registry_responses"), wanted=sample))
+    checked = check(sample, registry_answers(spark, data_dir, wanted=sample))
     categories = [*_CATEGORIES.values(), _OTHER_CATEGORY]
     shares = aggregate(
         derive(checked, category=f"coalesce({mapped(VERDICT, _CATEGORIES)}, '{_OTHER_CATEGORY}')"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import midnight
 from roadworthy.functions.identity import IDENTITY
 from roadworthy.functions.sql import literal, names
-from roadworthy.operators.frames import balanced_join, derive, latest, union_by_name
+from roadworthy.operators.frames import balanced_join, latest, union_by_name
 from roadworthy.operators.responses import RESPONSE_ORDER, latest_answers
 from roadworthy.operators.timeline import Next, Previous, RunningCount, along_timeline
 from roadworthy.operators.verdict import check

@@ -14,13 +14,12 @@ from roadworthy.operators.csv_files import (
     parse_sealed_csv_files,
     require_integers,
 )
-from roadworthy.operators.frames import cached, cast_columns, derive
-from roadworthy.operators.pages import latest_page_answers
-from roadworthy.operators.responses import latest_answers
+from roadworthy.operators.frames import cached, derive
 from roadworthy.operators.sampling import first_rows
 from roadworthy.operators.sealing import seal
 from roadworthy.operators.shards import SHARD_COUNT, plan_shards
 from roadworthy.operators.verdict import check
+from roadworthy.plans.inputs import portal_answers, registry_answers
 from roadworthy.plans.roster import extract_roster
 from roadworthy.policy import PORTAL, STANDARD, TRIAL, Policy
 from roadworthy.settings import RUN_DATE, configured_key
@@ -55,7 +54,7 @@ def compliance_check(
     fails, null if it passes. A failed or malformed lookup marks only its own row, as ``Error``.
     """
     roster = read_table(spark, data_dir, "drivers")
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
+    answers = registry_answers(spark, data_dir)
     result = check(roster, answers, policy).select(*RESULT_COLUMNS)
     store = _shard_store(spark, folder, "compliance_check", run_date)
     store.write(result, plan_shards(roster, shard_count))
@@ -77,7 +76,7 @@ def compliance_check_html(
     own row.
     """
     roster = read_table(spark, data_dir, "drivers")
-    answers = latest_page_answers(read_table(spark, data_dir, "portal_pages"))
+    answers = portal_answers(spark, data_dir)
     result = derive(check(roster, answers, policy), source=f"'{PORTAL_SOURCE}'").select(*PORTAL_RESULT_COLUMNS)
     store = _shard_store(spark, folder, "compliance_check_html", run_date)
     store.write(result, plan_shards(roster, shard_count))
@@ -97,7 +96,7 @@ def compliance_check_shard(
     roster = read_table(spark, data_dir, "drivers")
     plan = plan_shards(roster, shard_count)
     rows = plan.select(roster, [shard])
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"), wanted=rows)
+    answers = registry_answers(spark, data_dir, wanted=rows)
     result = check(rows, answers).select(*RESULT_COLUMNS)
     store = _shard_store(spark, folder, "compliance_check_shard", run_date)
     store.write_shard(result, plan, shard)
@@ -128,8 +127,7 @@ def resumable_check(
     finished = store.finished_shards(plan)
     if pending := sorted(set(range(shard_count) if shards is None else shards) - finished):
         attempt = store.begin_attempt(plan)
-        responses = read_table(spark, data_dir, "registry_responses")
-        with cached(latest_answers(responses, wanted=plan.select(roster, pending))) as answers:
+        with cached(registry_answers(spark, data_dir, wanted=plan.select(roster, pending))) as answers:
             for group in batched(pending, shards_per_commit):
                 result = check(plan.select(roster, group), answers).selectExpr(*RESULT_COLUMNS, f"{attempt} AS attempt")
                 store.write(result, plan, group, keep_others=bool(finished))
@@ -154,7 +152,7 @@ def monthly_run(
     """
     folder = job_folder(spark, folder, "monthly_run")
     store = _shard_store(spark, folder, "monthly_run", run_date)
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
+    answers = registry_answers(spark, data_dir)
     with cached(extract_roster(spark, data_dir, folder=folder, encrypt=True)) as snapshot:
         plan = plan_shards(snapshot, shard_count)
         result = check(snapshot, answers).select(*RESULT_COLUMNS)
@@ -172,7 +170,7 @@ def compliance_check_sample(
     folder = job_folder(spark, folder, "compliance_check_sample")
     extract_roster(spark, data_dir, folder=folder)
     sample = first_rows(read_table(spark, data_dir, "drivers"), sample_rows)
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"), wanted=sample)
+    answers = registry_answers(spark, data_dir, wanted=sample)
     result = checkpointed(check(sample, answers, TRIAL).select(*RESULT_COLUMNS).withColumnRenamed("remarks", "remark"))
     PlainCsv(spark, folder, "checked_sample").write(result)
     return result
@@ -187,7 +185,7 @@ def compliance_check_sealed(spark: SparkSession, data_dir: str, *, folder: str |
     folder = job_folder(spark, folder, "compliance_check_sealed")
     key = configured_key(spark)
     columns = [*ROSTER_COLUMNS, "expiry", "remarks"]
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
+    answers = registry_answers(spark, data_dir)
     files = parse_sealed_csv_files(read_archive(spark, data_dir, IS_ROSTER).drop("modified_at"), key)
     with cached(require_integers(files, ["car_type"])) as rosters:
         checked = check(csv_records(rosters, ROSTER_COLUMNS, integers=["car_type"]), answers)

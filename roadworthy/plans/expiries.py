@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import readable_date
 from roadworthy.functions.sql import literal
 from roadworthy.operators.frames import aggregate, derive, derive_once
-from roadworthy.operators.responses import latest_answers
 from roadworthy.operators.verdict import LATEST_VALID_DATE, check, is_licensed
-from roadworthy.plans.inputs import checked_roster
+from roadworthy.plans.inputs import checked_roster, registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.keyed_table import KeyedTable
@@ -71,7 +70,7 @@ def expiry_writeback(spark: SparkSession, data_dir: str, *, folder: str | None =
     folder = job_folder(spark, folder, "expiry_writeback")
     roster = KeyedTable(spark, folder, "corrected_roster", ["row_id"])
     roster.replace(read_table(spark, data_dir, "drivers"), version=0)
-    checked = check(roster.read(), latest_answers(read_table(spark, data_dir, "registry_responses")))
+    checked = check(roster.read(), registry_answers(spark, data_dir))
     wrong = checked.where(f"{_MISMATCHED} AND expiry IS NOT NULL")
     righted = wrong.selectExpr(
         "* EXCEPT (vl_expiry_date)", "expiry AS vl_expiry_date", "vl_expiry_date AS previous_expiry_date"

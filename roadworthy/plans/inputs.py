@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadworthy.functions.identity import IDENTITY
 from roadworthy.operators.frames import spread
-from roadworthy.operators.pages import parse_pages
+from roadworthy.operators.pages import latest_page_answers, parse_pages
 from roadworthy.operators.responses import classify_responses, latest_answers
 from roadworthy.operators.verdict import check
 from roadworthy.sources.tables import read_table
 
 
+def registry_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Each identity's latest JSON answer, optionally only for the identities in ``wanted``."""
+    return latest_answers(spread(read_table(spark, data_dir, "registry_responses"), *IDENTITY), wanted)
+
+
+def portal_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer on each identity's latest saved page."""
+    return latest_page_answers(spread(read_table(spark, data_dir, "portal_pages"), *IDENTITY))
+
+
 def checked_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row with its latest JSON answer and its verdict under the standard policy."""
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
-    return check(read_table(spark, data_dir, "drivers"), answers)
+    return check(read_table(spark, data_dir, "drivers"), registry_answers(spark, data_dir))
 
 
 def whole_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from roadworthy.operators.csv_files import (
     parse_csv_files,
 )
 from roadworthy.operators.frames import aggregate, balanced_join, derive, latest
-from roadworthy.operators.responses import latest_answers
 from roadworthy.operators.timeline import Next, Previous, along_timeline
 from roadworthy.operators.verdict import check
+from roadworthy.plans.inputs import registry_answers
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
 from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters, read_uploads
 from roadworthy.sources.workspace import checkpointed, job_folder, quarantine
@@ -67,7 +67,7 @@ def depot_check(spark: SparkSession, data_dir: str, *, csv_folder: str | None =
     """
     details = f"struct({names(CHECKED_COLUMNS)}) AS details"
     records = latest_snapshot_scan(spark, data_dir, csv_folder=csv_folder)
-    checked = check(records, latest_answers(read_table(spark, data_dir, "registry_responses")))
+    checked = check(records, registry_answers(spark, data_dir))
     rows = checked.selectExpr("*", f"{whole_number('driver_id')} AS account", details)
     central = read_table(spark, data_dir, "drivers").selectExpr("driver_id AS account", details)
     for match, keys in {"known": ["account"], "same": ["account", "details"]}.items():

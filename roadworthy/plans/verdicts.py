@@ -6,14 +6,7 @@ from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.json_answers import LICENCE_FIELDS
 from roadworthy.functions.sql import literal, literals, names, text_array
 from roadworthy.operators.frames import aggregate, balanced_join, derive
-from roadworthy.operators.pages import latest_page_answers
-from roadworthy.operators.responses import (
-    RESPONSE_ORDER,
-    flatten_licences,
-    latest_and_last_good,
-    latest_answers,
-    parse_responses,
-)
+from roadworthy.operators.responses import RESPONSE_ORDER, flatten_licences, latest_and_last_good, parse_responses
 from roadworthy.operators.verdict import (
     VERDICT,
     attach_answers,
@@ -23,7 +16,7 @@ from roadworthy.operators.verdict import (
     lookup_failed,
     qualifying_types,
 )
-from roadworthy.plans.inputs import checked_roster, whole_log
+from roadworthy.plans.inputs import checked_roster, portal_answers, registry_answers, whole_log
 from roadworthy.policy import ADVERSE_STATUSES, BUS_CAR_TYPE, PORTAL, STANDARD, UNRECONCILED, Policy, Remark
 from roadworthy.sources.tables import read_table
 
@@ -33,7 +26,7 @@ SERVICES = {"taxi": ("TAXI", None), "car": ("PRIVATE_HIRE", None), "bus": ("PRIV
 
 def eligible_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences, of any status, that qualify each valid roster row for its driver type and car type."""
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
+    answers = registry_answers(spark, data_dir)
     licences = flatten_licences(attach_answers(read_table(spark, data_dir, "drivers"), answers))
     eligible = licences.where(f"array_contains({qualifying_types(STANDARD)}, licence_type)")
     return eligible.select("row_id", "licence_no", *LICENCE_FIELDS)
@@ -55,7 +48,7 @@ def drivers_without_eligible_licence(spark: SparkSession, data_dir: str) -> Data
 def licence_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of everyone in the response log, on the roster or not, whether they may drive a taxi, car or bus."""
     services = ", ".join(literals([service, *vehicle]) for service, vehicle in SERVICES.items())
-    asked = latest_answers(read_table(spark, data_dir, "registry_responses")).selectExpr(
+    asked = registry_answers(spark, data_dir).selectExpr(
         "*", "true AS identity_valid", f"stack({len(SERVICES)}, {services}) AS (service, type, car_type)"
     )
     return judge(asked, UNRECONCILED).select(*IDENTITY, "service", "response_id", "remarks", "expiry")
@@ -107,9 +100,9 @@ def policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the roster rows on which the JSON check and the portal check disagree, and how."""
-    answers = latest_answers(read_table(spark, data_dir, "registry_responses"))
+    answers = registry_answers(spark, data_dir)
     rows = _with_result(read_table(spark, data_dir, "drivers"), "api", answers)
-    rows = _with_result(rows, "html", latest_page_answers(read_table(spark, data_dir, "portal_pages")), PORTAL)
+    rows = _with_result(rows, "html", portal_answers(spark, data_dir), PORTAL)
     kind = f"""CASE
         WHEN {lookup_failed("api.remarks")} OR {lookup_failed("html.remarks")} THEN 'lookup_failed'
         WHEN {is_licensed("api.remarks")} <> {is_licensed("html.remarks")} THEN 'licensed_on_one_side'
@@ -129,7 +122,7 @@ def compliance_check_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     answers = parse_responses(latest_and_last_good(whole_log(spark, data_dir).select(*IDENTITY, *RESPONSE_ORDER, "body")))
     rows = _with_result(read_table(spark, data_dir, "drivers"), "api", answers.where("kept_as = 'latest'"))
-    rows = _with_result(rows, "portal", latest_page_answers(read_table(spark, data_dir, "portal_pages")), PORTAL)
+    rows = _with_result(rows, "portal", portal_answers(spark, data_dir), PORTAL)
     rows = _with_result(rows, "earlier_api", answers.where("kept_as = 'last_good'"))
     evidence = f"""CASE
         WHEN api.remarks = '{Remark.INVALID_IDENTITY}' THEN 'none'
@@ -149,8 +142,8 @@ def hidden_adverse_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     The check lets these through, because one valid licence outweighs the rest.
     """
     # A body can hold such a status only by spelling it out or through an escape, so others are not parsed.
-    may_hold_one = literal("|".join([*ADVERSE_STATUSES, r"\\u"]))
-    candidates = read_table(spark, data_dir, "registry_responses").where(f"{HAS_IDENTITY} AND body RLIKE {may_hold_one}")
+    may_hold_one = " OR ".join(f"contains(body, {literal(text)})" for text in (*ADVERSE_STATUSES, "\\u"))
+    candidates = read_table(spark, data_dir, "registry_responses").where(HAS_IDENTITY).where(may_hold_one)
     statuses = text_array(ADVERSE_STATUSES)
     ranked = derive(flatten_licences(parse_responses(candidates)), severity=f"array_position({statuses}, licence_status)")
     sightings = aggregate(

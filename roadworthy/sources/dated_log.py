@@ -1,60 +1,59 @@
 """An append-only Parquet table for streams, laid out as ``<date column>=<date>/batch=<number>``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.operators.frames import no_rows
 from roadworthy.sources.workspace import find_paths, glob_escaped
 
-_ROWS_PER_TASK = 1_000_000
-
 
 class DatedLog:
-    """A batch that is written again replaces its own folders, and a reader lists only the dates it asks for."""
+    """A batch that is written again replaces its own folders, and a reader opens only the dates it asks for.
+
+    ``dated_by`` is the expression that gives a row its date. The schema's last column holds that date.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, date_column: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, dated_by: str) -> None:
         self._spark = spark
-        self._folder = folder
-        self._name = name
         self._path = f"{folder}/{name}"
         self._empty = no_rows(spark, schema)
-        self._date_column = date_column
-        self.columns = self._empty.columns
-
-    def rows_per_date(self, rows: DataFrame) -> dict[date, int]:
-        """The dates that these rows fall on, whose number the calendar bounds, with their row counts."""
-        return dict(rows.groupBy(self._date_column).count().collect())
-
-    def append(self, rows: DataFrame, batch: int, rows_per_date: Mapping[date, int], unique_column: str) -> None:
-        """Store a batch. A busy date is split among tasks by ``unique_column``, and quiet ones get one file each."""
-        if not rows_per_date:
-            return
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(min(len(rows_per_date), cores), ceil(sum(rows_per_date.values()) / _ROWS_PER_TASK))
-        arranged = rows.repartitionByRange(tasks, self._date_column, unique_column)
-        writer = arranged.selectExpr(*self.columns, f"{batch} AS batch").write.mode("overwrite")
-        writer.partitionBy(self._date_column, "batch").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        *self.columns, self._date_column = self._empty.columns
+        self._dated_by = dated_by
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch. Rebalancing gives a quiet date one file and splits a busy one among tasks."""
+        dated = rows.selectExpr(*self.columns, f"{self._dated_by} AS {self._date_column}", f"{batch} AS batch")
+        writer = dated.hint("rebalance", self._date_column).write.partitionBy(self._date_column, "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+
+    def stored_dates(self, batch: int | None = None) -> set[date]:
+        """The dates that have rows, from any batch or from one."""
+        pattern = f"{self._date_column}=*" + ("" if batch is None else f"/batch={batch}")
+        folders = find_paths(self._spark, self._path, pattern)
+        return {date.fromisoformat(folder.rpartition(f"{self._date_column}=")[2][:10]) for folder in folders}
+
+    def dates_shared_with(self, rows: DataFrame) -> set[date]:
+        """The stored dates on which some of these rows fall. The calendar bounds what is collected."""
+        stored = self.stored_dates()
+        return stored and stored.intersection(day for [day] in rows.selectExpr(self._dated_by).distinct().collect())
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._read(find_paths(self._spark, self._folder, self._name))
+        return self._read([self._path] if find_paths(self._spark, self._path, "") else [])
+
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._read(find_paths(self._spark, self._path, f"{self._date_column}=*/batch={batch}"))
 
     def read_dates(self, dates: Iterable[date], before_batch: int) -> DataFrame:
         """The rows of these dates that earlier batches stored."""
-        pattern = f"{self._date_column}={{{','.join(map(str, self.dates().intersection(dates)))}}}/batch=*"
+        pattern = f"{self._date_column}={{{','.join(map(str, dates))}}}/batch=*"
         folders = find_paths(self._spark, self._path, pattern)
         return self._read([folder for folder in folders if int(folder.rpartition("=")[2]) < before_batch])
 
-    def dates(self) -> set[date]:
-        """The dates that have rows."""
-        folders = find_paths(self._spark, self._path, f"{self._date_column}=*")
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
-
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._path)
-        return reader.parquet(*map(glob_escaped, folders)).select(*self.columns)
+        return reader.parquet(*map(glob_escaped, folders)).drop("batch")

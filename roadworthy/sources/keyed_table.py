@@ -6,6 +6,7 @@ table until then. A merge writes just the changed rows, and now and then the who
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,8 @@ class KeyedTable:
     """A stored table with one row per non-null key and one writer at a time.
 
     Writes may name their version, such as the number of a load or stream batch. A version that has already
-    been written is skipped, which makes it safe to repeat a load after a stop.
+    been written is skipped, which makes it safe to repeat a load after a stop. An object sees the table as it
+    first found it, and its own writes since.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str]) -> None:
@@ -34,7 +36,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The last complete version, or -1 if nothing has been written."""
-        return max(self._markers(), default=-1)
+        return max(self._markers, default=-1)
 
     @property
     def exists(self) -> bool:
@@ -80,7 +82,7 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use. They are left for the storage's retention rules."""
         oldest_in_use = self._versions_in_use()[0]
-        return [self._folder(version) for version in sorted(self._markers()) if version < oldest_in_use]
+        return [self._folder(version) for version in sorted(self._markers) if version < oldest_in_use]
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
@@ -92,7 +94,9 @@ class KeyedTable:
         if version > written:
             rows.write.mode("overwrite").parquet(self._folder(version))
             write_marker(self._spark, f"{self._folder(version)}/{marker}")
+            self._markers[version] = marker
 
+    @cached_property
     def _markers(self) -> dict[int, str]:
         paths = find_paths(self._spark, self._path, f"table_version=*/{{{_WHOLE},{_CHANGES}}}")
         matches = (re.search(r"=(\d+)/(\w+)$", path) for path in paths)
@@ -100,7 +104,7 @@ class KeyedTable:
 
     def _versions_in_use(self, as_of: int | None = None) -> list[int]:
         """The last whole version, followed by the merges since."""
-        markers = {version: kind for version, kind in self._markers().items() if as_of is None or version <= as_of}
+        markers = {version: kind for version, kind in self._markers.items() if as_of is None or version <= as_of}
         if not markers:
             raise FileNotFoundError(f"No table has been written to {self._path}")
         last_whole = max(version for version, marker in markers.items() if marker == _WHOLE)

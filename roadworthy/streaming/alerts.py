@@ -20,9 +20,8 @@ from roadworthy.streaming.runner import Schedule, run_stream
 
 _ALERT_KEY = ["response_id", "licence_type"]
 _OBSERVATION = (*IDENTITY, *RESPONSE_ORDER, "standings")
-_SUPERSEDED_SCHEMA = (
-    "nric string, birth string, fetched_at timestamp, response_id bigint, standings map<string, string>, until_week date"
-)
+_ANSWER_SCHEMA = "fetched_at timestamp, response_id bigint, standings map<string, string>"
+_PAIR_SCHEMA = f"nric string, birth string, {_ANSWER_SCHEMA}, previous struct<{_ANSWER_SCHEMA}>, week date"
 
 
 def stream_licence_alerts(
@@ -34,55 +33,51 @@ def stream_licence_alerts(
     that the following answer raised.
     """
     folder = job_folder(spark, folder, "stream_licence_alerts")
-    history = _Observations(spark, folder)
+    timelines = _Timelines(spark, folder)
     alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY)
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        if history.has_batch(batch):
-            return
-        with (
-            cached(observed_standings(spread(responses, "response_id"))) as new,
-            cached(history.pairs_around(new, batch)) as pairs,
-        ):
-            raised, withdrawn = _lost_licences(pairs), None
-            if alerts.exists:
-                withdrawn = alerts.read().join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")
-            alerts.merge(raised, deletes=withdrawn, version=batch)
-            history.remember(new, pairs, batch)
+        pairs = timelines.insert(observed_standings(spread(responses, "response_id")), batch)
+        raised, withdrawn = _lost_licences(pairs), None
+        if alerts.exists:
+            withdrawn = alerts.read().join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")
+        alerts.merge(raised, deletes=withdrawn, version=batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     run_stream(log, folder, store_batch, schedule)
     return alerts.read()
 
 
-class _Observations:
-    """Past observations, stored so that a batch finds the neighbours of its own without reading them all.
+class _Timelines:
+    """Everyone's observations, stored so that a batch finds the neighbours of its own without reading them all.
 
-    Each person's latest is in one table. Every other is filed under the week of the observation that followed
-    it, so whatever stood at some time is either the latest or filed under that time's week or a later one.
+    One table has each person's latest. The other has every pair of consecutive ones, filed under the later
+    one's week. Whatever stood at some time is thus either the latest, or the earlier half of a pair that is
+    filed under that time's week or a later one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._latest = KeyedTable(spark, folder, "latest_observations", IDENTITY)
-        self._superseded = DatedLog(spark, folder, "superseded_observations", _SUPERSEDED_SCHEMA, "until_week")
-
-    def pairs_around(self, new: DataFrame, batch: int) -> DataFrame:
-        """The observations whose ``previous`` one may be new or which are new themselves, with that previous one."""
-        if self._latest.exists:
-            [first_week] = new.selectExpr(f"min({utc_week('fetched_at')})").first()
-            weeks = [week for week in self._superseded.dates() if week >= (first_week or date.max)]
-            stored = self._latest.read().unionByName(self._superseded.read_dates(weeks, batch).drop("until_week"))
-            new = new.unionByName(_neighbours(new, stored)).dropDuplicates(["response_id"])
-        previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
-        return along_timeline(new, IDENTITY, RESPONSE_ORDER, previous=previous).where("previous IS NOT NULL")
-
-    def remember(self, new: DataFrame, pairs: DataFrame, batch: int) -> None:
-        superseded = pairs.selectExpr(*IDENTITY, "previous.*", f"{utc_week('fetched_at')} AS until_week")
-        self._superseded.append(superseded, batch, self._superseded.rows_per_date(superseded), "response_id")
-        self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
-
-    def has_batch(self, batch: int) -> bool:
-        return self._latest.version >= batch
+        self._pairs = DatedLog(spark, folder, "observation_pairs", _PAIR_SCHEMA, utc_week("fetched_at"))
+
+    def insert(self, observations: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return its observations and those that follow them, each with its ``previous``."""
+        if self._latest.version < batch:
+            with cached(observations) as new:
+                previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
+                timeline = along_timeline(self._with_neighbours(new, batch), IDENTITY, RESPONSE_ORDER, previous=previous)
+                self._pairs.append(timeline.where("previous IS NOT NULL"), batch)
+                self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
+        return self._pairs.read_batch(batch)
+
+    def _with_neighbours(self, new: DataFrame, batch: int) -> DataFrame:
+        if not self._latest.exists:
+            return new
+        [first_week] = new.selectExpr(f"min({utc_week('fetched_at')})").first()
+        weeks = [week for week in self._pairs.stored_dates() if week >= (first_week or date.max)]
+        superseded = self._pairs.read_dates(weeks, batch).select(*IDENTITY, "previous.*")
+        neighbours = _neighbours(new, self._latest.read().unionByName(superseded))
+        return new.unionByName(neighbours).dropDuplicates(["response_id"])
 
 
 def _neighbours(new: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from roadworthy.sources.workspace import job_folder
 from roadworthy.streaming.runner import Schedule, run_stream
 
 _LOOKUP = "response_id bigint, nric string, birth string, fetched_at timestamp"
-_LANDED_SCHEMA = f"{_LOOKUP}, fetch_date date, outcome string, licences int, valid_licences int, late boolean"
-_QUARANTINE_SCHEMA = f"{_LOOKUP}, fetch_month date, outcome string, body string"
+_LANDED_SCHEMA = f"{_LOOKUP}, outcome string, licences int, valid_licences int, late boolean, fetch_date date"
+_QUARANTINE_SCHEMA = f"{_LOOKUP}, outcome string, body string, fetch_month date"
 
 
 def stream_response_ingest(
@@ -26,18 +26,20 @@ def stream_response_ingest(
     ``late`` marks the answers that were logged more than an hour after they were fetched.
     """
     folder = job_folder(spark, folder, "stream_response_ingest")
-    landed = DatedLog(spark, folder, "landed", _LANDED_SCHEMA, "fetch_date")
-    quarantine = DatedLog(spark, folder, "quarantine", _QUARANTINE_SCHEMA, "fetch_month")
+    landed = DatedLog(spark, folder, "landed", _LANDED_SCHEMA, utc_date("fetched_at"))
+    quarantine = DatedLog(spark, folder, "quarantine", _QUARANTINE_SCHEMA, utc_month("fetched_at"))
 
     def store_batch(responses: DataFrame, batch: int) -> None:
         with cached(_summaries(responses)) as summaries:
             for log, rows in ((landed, summaries.where(f"NOT {FAILED}")), (quarantine, summaries.where(FAILED))):
-                dates = log.rows_per_date(rows)
-                fresh = rows.join(log.read_dates(dates, batch), "response_id", "left_anti")
-                log.append(fresh, batch, dates, "response_id")
+                earlier = log.read_dates(log.dates_shared_with(rows), batch)
+                log.append(rows.join(earlier, "response_id", "left_anti"), batch)
 
-    run_stream(stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch), folder, store_batch, schedule)
-    return landed.read()
+    arrivals = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
+    run_stream(arrivals, folder, store_batch, schedule)
+    return landed.read().select(
+        "response_id", *IDENTITY, "fetched_at", "fetch_date", "outcome", "licences", "valid_licences", "late"
+    )
 
 
 def _summaries(responses: DataFrame) -> DataFrame:
@@ -45,8 +47,6 @@ def _summaries(responses: DataFrame) -> DataFrame:
         "response_id",
         *IDENTITY,
         "fetched_at",
-        f"{utc_date('fetched_at')} AS fetch_date",
-        f"{utc_month('fetched_at')} AS fetch_month",
         "outcome",
         "coalesce(array_size(licences), 0) AS licences",
         f"coalesce(array_size(filter(licences.licence_status, status -> status = '{VALID}')), 0) AS valid_licences",

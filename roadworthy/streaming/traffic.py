@@ -100,15 +100,14 @@ def _for_each_batch_of_lookups(
 
     Copies of a response share their week, so that is where a batch looks for them.
     """
-    seen = DatedLog(spark, folder, "seen_lookups", _LOOKUP_SCHEMA, "week")
+    seen = DatedLog(spark, folder, "seen_lookups", _LOOKUP_SCHEMA, utc_week("fetched_at"))
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        classified = derive(classify_responses(spread(responses, "response_id")), week=utc_week("fetched_at"))
-        with cached(classified.select(*seen.columns).distinct()) as lookups:
-            weeks = seen.rows_per_date(lookups)
-            new = lookups.join(seen.read_dates(weeks, batch), "response_id", "left_anti")
-            add_lookups(new, seen.read_dates(weeks_around(weeks, before=1, after=1), batch), batch)
-            seen.append(new, batch, weeks, "response_id")
+        lookups = classify_responses(spread(responses, "response_id")).select(*seen.columns).distinct()
+        possible_copies = seen.read_dates(seen.dates_shared_with(responses), batch)
+        seen.append(lookups.join(possible_copies, "response_id", "left_anti"), batch)
+        nearby_weeks = weeks_around(seen.stored_dates(batch), before=1, after=1)
+        add_lookups(seen.read_batch(batch), seen.read_dates(nearby_weeks, batch), batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     run_stream(log, folder, store_batch, schedule)

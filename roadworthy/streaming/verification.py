@@ -7,30 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import utc_date, utc_week, weeks_around
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, identity_is_valid
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import balanced_join, cached, derive, no_rows, spread, union_by_name
-from roadworthy.operators.responses import (
-    FAILED,
-    RESPONSE_ORDER,
-    latest_answers,
-    latest_responses,
-    parse_responses,
-)
+from roadworthy.operators.frames import balanced_join, cached, derive, union_by_name
+from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, latest_responses, parse_responses
 from roadworthy.operators.timeline import NextKnown, along_timeline
 from roadworthy.operators.verdict import check, judge
 from roadworthy.policy import Remark
 from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
-from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_TYPES, SCHEMAS, read_table, stream_table
+from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_TYPES, read_table, stream_table
 from roadworthy.sources.workspace import job_folder
 from roadworthy.streaming.runner import Schedule, run_stream
 
 VERIFICATION_PERIOD = timedelta(days=1)
 
 _VERDICT_COLUMNS = ("row_id", "driver_id", "response_id", "fetched_at AS checked_at", "expiry", "remarks")
-_CHANGE_SCHEMA = "change_id bigint, driver_id bigint, changed_at timestamp, week date, " + ", ".join(
-    f"{column} {ROSTER_TYPES[column]}" for column in CHECKED_COLUMNS
-)
-_RESPONSE_SCHEMA = "response_id bigint, nric string, birth string, fetched_at timestamp, week date, body string"
+_CHECKED_SCHEMA = ", ".join(f"{column} {ROSTER_TYPES[column]}" for column in CHECKED_COLUMNS)
+_CHANGE_SCHEMA = f"change_id bigint, driver_id bigint, changed_at timestamp, {_CHECKED_SCHEMA}, week date"
+_RESPONSE_SCHEMA = "response_id bigint, nric string, birth string, fetched_at timestamp, body string, week date"
 
 
 def stream_compliance_check(
@@ -67,26 +60,21 @@ def stream_change_verification(
     are logged by week; a batch looks again only at the changes that its rows could affect.
     """
     folder = job_folder(spark, folder, "stream_change_verification")
-    change_log = DatedLog(spark, folder, "changes", _CHANGE_SCHEMA, "week")
-    response_log = DatedLog(spark, folder, "responses", _RESPONSE_SCHEMA, "week")
+    change_log = DatedLog(spark, folder, "changes", _CHANGE_SCHEMA, utc_week("changed_at"))
+    response_log = DatedLog(spark, folder, "responses", _RESPONSE_SCHEMA, utc_week("fetched_at"))
     results = KeyedTable(spark, folder, "verifications", ["change_id"])
 
     def store_batch(events: DataFrame, batch: int) -> None:
-        with cached(derive(events, week=utc_week("coalesce(changed_at, fetched_at)"))) as dated:
-            new_changes = dated.where("change_id IS NOT NULL").select(*change_log.columns)
-            new_responses = dated.where("response_id IS NOT NULL").select(*response_log.columns)
-            change_weeks, response_weeks = change_log.rows_per_date(new_changes), response_log.rows_per_date(new_responses)
-
-            answered_weeks = weeks_around(response_weeks, before=1)
-            answered = balanced_join(
-                change_log.read_dates(answered_weeks, batch), new_responses.select(*IDENTITY).distinct(), IDENTITY, "left_semi"
-            )
-            changes = new_changes.unionByName(answered).distinct()
-            earlier_responses = response_log.read_dates(weeks_around([*change_weeks, *answered_weeks], after=1), batch)
-            results.merge(verify_changes(changes, new_responses.unionByName(earlier_responses)), version=batch)
-
-            change_log.append(new_changes, batch, change_weeks, "change_id")
-            response_log.append(new_responses, batch, response_weeks, "response_id")
+        change_log.append(events.where("change_id IS NOT NULL"), batch)
+        response_log.append(events.where("response_id IS NOT NULL"), batch)
+
+        # The verification period reaches at most into the next week.
+        answered_weeks = weeks_around(response_log.stored_dates(batch), before=1) & change_log.stored_dates()
+        asked = response_log.read_batch(batch).select(*IDENTITY).distinct()
+        reopened = balanced_join(change_log.read_dates(answered_weeks, batch), asked, IDENTITY, "left_semi")
+        due = change_log.read_batch(batch).unionByName(reopened).distinct()
+        weeks = weeks_around(change_log.stored_dates(batch) | answered_weeks, after=1)
+        results.merge(verify_changes(due, response_log.read_dates(weeks, batch + 1)), version=batch)
 
     changes = stream_table(spark, data_dir, "roster_changes", schedule.files_per_batch)
     responses = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
