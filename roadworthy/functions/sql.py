@@ -5,6 +5,11 @@ from datetime import UTC, date, datetime, timedelta
 
 Value = str | int | date | datetime | None
 
+# Window frames.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 # "$" is escaped because Spark substitutes "${name}" before it parses, even inside quotes.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

@@ -65,20 +65,20 @@ def csv_records(
     *,
     integers: Sequence[str] = (),
     keep_null_marks: bool = False,
-    keep_empty_files: bool = False,
+    header_rows: bool = False,
 ) -> DataFrame:
     """One row per record of the accepted files, with ``record_no``, from 1, and the named columns.
 
     Columns are found by header name, the first of a repeated name; a mapping gives them other names in the
-    result. Absent columns, missing fields and null marks are null. With ``keep_empty_files``, a file without
-    records gives one row whose ``record_no`` is null.
+    result. Absent columns, missing fields and null marks are null. With ``header_rows``, every file also gives
+    one row of nulls, ``record_no`` included, so that even a file without records is seen.
     """
     headings = columns if isinstance(columns, Mapping) else {column: column for column in columns}
     file_columns = [quoted(column) for column in parsed.columns if column not in _PARSED_COLUMNS]
     placed = derive(parsed.where(ACCEPTED), _places=f"array({', '.join(map(_place, headings))})")
-    exploded = placed.selectExpr(
-        *file_columns, "_places", f"posexplode{'_outer' if keep_empty_files else ''}(records) AS (_index, _record)"
-    )
+    listed = "concat(array(NULL), records)" if header_rows else "records"
+    record_no = "nullif(_index + 0L, 0)" if header_rows else "_index + 1L"
+    exploded = placed.selectExpr(*file_columns, "_places", f"posexplode({listed}) AS (_index, _record)")
     values = []
     for number, (heading, name) in enumerate(headings.items()):
         value = f"get(_record, _places[{number}])"
@@ -87,7 +87,7 @@ def csv_records(
         elif not keep_null_marks:
             value = csv_text.null_if_marked(value)
         values.append(f"{value} AS {quoted(name)}")
-    return exploded.selectExpr(*file_columns, "_index + 1L AS record_no", *values)
+    return exploded.selectExpr(*file_columns, f"{record_no} AS record_no", *values)
 
 
 def infer_columns(parsed: DataFrame) -> DataFrame:
@@ -125,10 +125,10 @@ def inferred_records(parsed: DataFrame) -> DataFrame:
     """The accepted files' records under all their columns, each of the narrowest type that fits it in every file."""
     columns = all_columns(parsed)
     seen = infer_columns(parsed).where("inferred_type <> 'empty'")
-    types = {}
+    casts = {}
     for heading, kinds in aggregate(seen, ["column_name"], kinds="sort_array(collect_set(inferred_type))").collect():
-        types[columns[heading]] = _COMMON_TYPES.get(tuple(kinds), "string")
-    return derive(csv_records(parsed, columns), **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()})
+        casts[columns[heading]] = f"CAST({quoted(columns[heading])} AS {_COMMON_TYPES.get(tuple(kinds), 'string')})"
+    return derive(csv_records(parsed, columns), **casts)
 
 
 def format_csv_files(rows: DataFrame, files: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add new columns whose expressions run exactly once per row.
+    """Add or replace columns whose expressions run exactly once per row.
 
     Catalyst pushes a filter through a projection by copying the projected expression into it, which would
     parse a document once per mention, or encrypt it twice with different IVs. It never looks into a
@@ -32,10 +32,13 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """
     fields = ", ".join(f"{literal(name)}, {expression}" for name, expression in expressions.items())
     computed = rows.selectExpr("*", f"named_struct({fields}) AS _once")
-    return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")
+    replaced = [name for name in expressions if name in rows.columns]
+    return computed.selectExpr(f"* EXCEPT ({names(['_once', *replaced])})", "inline(array(_once))")
 
 
-def derive_in_python(rows: DataFrame, name: str, function: Callable, argument: str, result_type: pa.DataType) -> DataFrame:
+def derive_in_python(
+    rows: DataFrame, name: str, function: Callable, argument: str, result_type: pa.DataType
+) -> DataFrame:
     """Add a column by calling a plain Python function on another, with values passed in Arrow batches."""
     # The function's module travels with the tasks, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -25,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own, other = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS node)" for end in ("node", "neighbour"))
         leaders = aggregate(remaining, ["node"], component=f"min(least({own}, {other})).node")
         contractions.append(leaders)
+        # Each pass renames one end of every edge and turns the edge around.
         for _ in range(2):
-            remaining = balanced_join(remaining, leaders, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
+            relabelled = balanced_join(remaining, leaders, ["node"])
+            remaining = relabelled.selectExpr("neighbour AS node", "component AS neighbour")
         remaining = checkpointed(remaining.where("node <> neighbour").distinct())
         if remaining.isEmpty():
             break

@@ -47,7 +47,9 @@ class Key:
         return base64.urlsafe_b64encode(self.material).decode()
 
 
-def seal(rows: DataFrame, content: str, key: Key, *, into: str = "token", seconds: str = "unix_timestamp()") -> DataFrame:
+def seal(
+    rows: DataFrame, content: str, key: Key, *, into: str = "token", seconds: str = "unix_timestamp()"
+) -> DataFrame:
     """Add a token that holds the ``content`` expression, text or bytes, under a fresh IV. Null stays null."""
     signed = derive_once(
         _with_keys(rows, [key]),

@@ -27,6 +27,8 @@ def standing_changes(observations: DataFrame) -> DataFrame:
     The two maps are replaced with ``licence_type``, ``previous_standing`` and ``standing``.
     """
     compared = f"""map_values(map_zip_with(coalesce(previous_standings, map()), standings, (listed, was, now) -> struct(
-        listed AS licence_type, coalesce(was, '{ABSENT}') AS previous_standing, coalesce(now, '{ABSENT}') AS standing)))"""
+        listed AS licence_type,
+        coalesce(was, '{ABSENT}') AS previous_standing,
+        coalesce(now, '{ABSENT}') AS standing)))"""
     changed = f"filter({compared}, change -> change.previous_standing <> change.standing)"
     return observations.selectExpr("* EXCEPT (standings, previous_standings)", f"inline({changed})")

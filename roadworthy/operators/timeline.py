@@ -14,13 +14,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from roadworthy.functions.dates import DAY_SECONDS, time_slot
-from roadworthy.functions.sql import names
+from roadworthy.functions.sql import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, names
 from roadworthy.operators.frames import derive, shuffle_partitions
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 class Measure(Protocol):
     """A window function in three steps. ``_first`` and ``_last`` mark the rows at a slice's ends."""
@@ -80,7 +76,7 @@ class NextKnown:
         return f"lead(IF(_first, coalesce({self.value}, {local}), NULL)) IGNORE NULLS OVER ({window})"
 
     def combined(self, local: str, carried: str, window: str) -> str:
-        return f"coalesce({local}, first_value({carried}) OVER ({window} {_SO_FAR}))"
+        return f"coalesce({local}, first_value({carried}) OVER ({window} {ROWS_SO_FAR}))"
 
 
 @dataclass(frozen=True)
@@ -90,13 +86,13 @@ class RunningCount:
     condition: str = "true"
 
     def within_slice(self, window: str) -> str:
-        return f"count_if({self.condition}) OVER ({window} {_SO_FAR})"
+        return f"count_if({self.condition}) OVER ({window} {ROWS_SO_FAR})"
 
     def across_slices(self, local: str, window: str) -> str:
-        return f"coalesce(sum(IF(_last, {local}, 0)) OVER ({window} {_BEFORE}), 0)"
+        return f"coalesce(sum(IF(_last, {local}, 0)) OVER ({window} {EARLIER_ROWS}), 0)"
 
     def combined(self, local: str, carried: str, window: str) -> str:
-        return f"{local} + first_value({carried}) OVER ({window} {_SO_FAR})"
+        return f"{local} + first_value({carried}) OVER ({window} {ROWS_SO_FAR})"
 
 
 @dataclass(frozen=True)
@@ -104,13 +100,13 @@ class TotalCount:
     """The number of all the key's rows."""
 
     def within_slice(self, window: str) -> str:
-        return f"count(*) OVER ({window} {_SO_FAR})"
+        return f"count(*) OVER ({window} {ROWS_SO_FAR})"
 
     def across_slices(self, local: str, window: str) -> str:
-        return f"sum(IF(_last, {local}, 0)) OVER ({window} {_ALL})"
+        return f"sum(IF(_last, {local}, 0)) OVER ({window} {ALL_ROWS})"
 
     def combined(self, local: str, carried: str, window: str) -> str:
-        return f"first_value({carried}) OVER ({window} {_SO_FAR})"
+        return f"first_value({carried}) OVER ({window} {ROWS_SO_FAR})"
 
 
 def along_timeline(

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from roadworthy.operators.frames import balanced_join
 
 
-def one_typo_apart(typed: DataFrame, intended: DataFrame, text: str, candidate: str, within: Sequence[str]) -> DataFrame:
+def one_typo_apart(
+    typed: DataFrame, intended: DataFrame, text: str, candidate: str, within: Sequence[str]
+) -> DataFrame:
     """Pair ``typed[text]`` with each other ``intended[candidate]`` that agrees with it in the ``within`` columns
     and differs by one inserted, deleted or replaced character or one swap of neighbours. Each pair comes once.
 

@@ -70,7 +70,9 @@ def attach_answers(roster: DataFrame, answers: DataFrame, policy: Policy = STAND
     return balanced_join(validated, answers, IDENTITY, "left", only_where="identity_valid")
 
 
-def judge(rows: DataFrame, policy: Policy = STANDARD, *, types: str | None = None, ranking: str | None = None) -> DataFrame:
+def judge(
+    rows: DataFrame, policy: Policy = STANDARD, *, types: str | None = None, ranking: str | None = None
+) -> DataFrame:
     """Add ``expiry`` and ``remarks`` to rows that carry their answer, and the ``valid_expiries`` behind them.
 
     One valid, eligible licence outweighs any other. The expiry is the greatest as text, which is not the

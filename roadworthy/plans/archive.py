@@ -55,36 +55,25 @@ def archive_reconciliation(spark: SparkSession, data_dir: str, *, shard_count: i
     described = files.selectExpr(
         f"{RUN_NAME} AS run_name", f"{IS_SHARD} AS is_shard", f"{SHARD_NUMBER} AS shard", "header", "records", "problem"
     )
-    # A file is counted at its first row, which for a file without records is its only one.
-    records = derive(
-        csv_records(described, _RECORD_KEY, keep_empty_files=True), opens_shard="is_shard AND coalesce(record_no, 1) = 1"
-    )
+    rows = csv_records(described, _RECORD_KEY, header_rows=True)
     tallies = aggregate(
-        records,
-        ["run_name", *_RECORD_KEY],
+        derive(rows, shard=f"IF(record_no IS NULL AND is_shard AND shard < {shard_count}, shard, NULL)"),
+        ["run_name", "shard", *_RECORD_KEY],
         in_roster="count(record_no) FILTER (WHERE NOT is_shard)",
         in_shards="count(record_no) FILTER (WHERE is_shard)",
-        shard_files="count_if(opens_shard)",
-        shards=f"collect_set(shard) FILTER (WHERE opens_shard AND shard < {shard_count})",
+        shard_files="count_if(is_shard AND record_no IS NULL)",
     )
-    totals = {
-        "shard_files": "sum(shard_files)",
+    counts = {
         "roster_records": "sum(in_roster)",
         "shard_records": "sum(in_shards)",
         "lost_records": "sum(greatest(in_roster - in_shards, 0))",
         "extra_records": "sum(greatest(in_shards - in_roster, 0))",
     }
-    audits = aggregate(
-        tallies.selectExpr("*", "posexplode_outer(shards) AS (repeat, shard)"),
-        ["run_name"],
-        shards="collect_set(shard)",
-        **{name: f"{total} FILTER (WHERE coalesce(repeat, 0) = 0)" for name, total in totals.items()},
-    )
+    audits = aggregate(tallies, ["run_name"], shard_files="sum(shard_files)", shards="collect_set(shard)", **counts)
     runs = read_table(spark, data_dir, "sealed_files").selectExpr(f"{RUN_NAME} AS run_name").distinct()
     missing = f"sort_array(array_except(sequence(0, {shard_count - 1}), coalesce(shards, array())))"
-    return runs.join(audits, "run_name", "left").fillna(0).selectExpr(
-        "run_name", "shard_files", f"{missing} AS missing_shards", *list(totals)[1:]
-    )
+    every_run = runs.join(audits, "run_name", "left").fillna(0)
+    return every_run.selectExpr("run_name", "shard_files", f"{missing} AS missing_shards", *counts)
 
 
 def archive_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,10 @@ def starting_accounts(roster: DataFrame) -> DataFrame:
     """Each account's last roster row, as the state that comes before any change."""
     accounts = latest(roster.where("driver_id IS NOT NULL"), ["driver_id"], ["row_id"])
     return accounts.selectExpr(
-        *ROSTER_COLUMNS, "CAST(NULL AS timestamp) AS changed_at", "CAST(NULL AS bigint) AS change_id", "false AS deleted"
+        *ROSTER_COLUMNS,
+        "CAST(NULL AS timestamp) AS changed_at",
+        "CAST(NULL AS bigint) AS change_id",
+        "false AS deleted",
     )
 
 
@@ -70,7 +73,12 @@ def roster_history(spark: SparkSession, data_dir: str, *, folder: str | None = N
         valid_to=Next("changed_at"),
     )
     history = versions.where("state IS NOT NULL").selectExpr(
-        "driver_id", "CAST(version_no AS int) AS version_no", "state.*", "change_id", "changed_at AS valid_from", "valid_to"
+        "driver_id",
+        "CAST(version_no AS int) AS version_no",
+        "state.*",
+        "change_id",
+        "changed_at AS valid_from",
+        "valid_to",
     )
     return store_table(history, job_folder(spark, folder, "roster_history"), "account_history")
 
@@ -104,7 +112,8 @@ class VerdictTable:
             answered = balanced_join(self._verdicts.read(), asked_again, IDENTITY, "left_semi")
             states = self._verdicts.with_stored(states).unionByName(answered.select(*self._STATE))
         touched = latest(states, ["driver_id"], CHANGE_ORDER)
-        self._verdicts.merge(check(touched, self._answers.read()).select(*self._STATE, "expiry", "remarks"), version=number)
+        rechecked = check(touched, self._answers.read())
+        self._verdicts.merge(rechecked.select(*self._STATE, "expiry", "remarks"), version=number)
 
     def read(self, after_load: int | None = None) -> DataFrame:
         """The existing accounts' verdicts, now or as an earlier load left them."""
@@ -126,7 +135,10 @@ def incremental_recheck(
     table.load(2, changed_accounts(changes.where(f"NOT {early}")), responses.where(f"NOT {early}"))
 
     before = table.read(after_load=1).selectExpr("driver_id", "struct(expiry, remarks) AS previous")
-    effect = "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous = struct(expiry, remarks) THEN 'kept' ELSE 'updated' END"
+    effect = """CASE
+        WHEN previous IS NULL THEN 'inserted'
+        WHEN previous = struct(expiry, remarks) THEN 'kept'
+        ELSE 'updated' END"""
     return table.read().join(before, "driver_id", "left").selectExpr(
         "driver_id",
         "expiry",

@@ -188,10 +188,11 @@ def compliance_check_sealed(spark: SparkSession, data_dir: str, *, folder: str |
     answers = registry_answers(spark, data_dir)
     files = parse_sealed_csv_files(read_archive(spark, data_dir, IS_ROSTER).drop("modified_at"), key)
     with cached(require_integers(files, ["car_type"])) as rosters:
-        checked = check(csv_records(rosters, ROSTER_COLUMNS, integers=["car_type"]), answers)
-        parted = derive(checked, records_before=f"record_no - 1 - (record_no - 1) % {ROWS_PER_SEALED_FILE}")
-        results = seal(format_csv_files(parted, ["file_path", "records_before"], "record_no", columns), "csv_text", key)
-        stored = store_table(results.drop("csv_text"), folder, "sealed_results")
+        checked = check(csv_records(rosters, ROSTER_COLUMNS, integers=["car_type"], header_rows=True), answers)
+        before_part = f"coalesce((record_no - 1) DIV {ROWS_PER_SEALED_FILE}, 0) * {ROWS_PER_SEALED_FILE}"
+        parted = derive(checked, records_before=before_part)
+        parts = format_csv_files(parted, ["file_path", "records_before"], "record_no", columns)
+        stored = store_table(seal(parts, "csv_text", key).drop("csv_text"), folder, "sealed_results")
         quarantine(rosters.where(REJECTED).select("file_path", "problem"), folder)
     records = csv_records(parse_sealed_csv_files(stored, key), columns, integers=["car_type"], keep_null_marks=True)
     return records.selectExpr(

@@ -59,8 +59,10 @@ def rotate_file_key(spark: SparkSession, data_dir: str, *, folder: str | None =
     folder = job_folder(spark, folder, "rotate_file_key")
     keys = {generation: configured_key(spark, generation) for generation in ("current", "old", "next")}
     opened = unseal_with_any(read_archive(spark, data_dir), keys)
-    resealed = seal(opened, "IF(opened_with <> 'next', content, NULL)", keys["next"], into="fresh", seconds="sealed_seconds")
-    with cached(resealed.selectExpr("file_path", "modified_at", "coalesce(fresh, token) AS token", "opened_with")) as files:
+    outdated = "IF(opened_with <> 'next', content, NULL)"
+    resealed = seal(opened, outdated, keys["next"], into="fresh", seconds="sealed_seconds")
+    outcomes = resealed.selectExpr("file_path", "modified_at", "coalesce(fresh, token) AS token", "opened_with")
+    with cached(outcomes) as files:
         rotated = store_table(files.where("opened_with IS NOT NULL"), folder, "rotated_archive")
         unopened = store_table(files.where("opened_with IS NULL"), folder, "quarantine")
     proven = unseal(rotated, keys["next"]).selectExpr(

@@ -40,7 +40,11 @@ def expiry_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN {readable_date("expiry")} = registry_expiry THEN 'format_only'
         ELSE 'text_order' END"""
     return _with_dates(checked_roster(spark, data_dir).where(_MISMATCHED)).selectExpr(
-        "row_id", "vl_expiry_date", "expiry", f"{cause} AS cause", "datediff(registry_expiry, roster_expiry) AS days_apart"
+        "row_id",
+        "vl_expiry_date",
+        "expiry",
+        f"{cause} AS cause",
+        "datediff(registry_expiry, roster_expiry) AS days_apart",
     )
 
 
@@ -51,14 +55,16 @@ def renewal_watchlist(
 
     An account with several rows is listed by the one that runs out first.
     """
-    dated = derive(_with_dates(checked_roster(spark, data_dir)), days_left=f"datediff(registry_expiry, {literal(run_date)})")
+    checked = _with_dates(checked_roster(spark, data_dir))
+    dated = derive(checked, days_left=f"datediff(registry_expiry, {literal(run_date)})")
     soonest = aggregate(
         dated.where(f"driver_id IS NOT NULL AND days_left <= {horizon_days}"),
         ["driver_id"],
         due="min_by(struct(row_id, driver_name, phone, registry_expiry, days_left), struct(days_left, row_id))",
     )
     band = f"greatest(1, ceil(due.days_left / {_DAYS_PER_URGENCY})) * {_DAYS_PER_URGENCY}"
-    return soonest.selectExpr("driver_id", "due.*", f"IF(due.days_left < 0, 'overdue', 'within_' || ({band})) AS urgency")
+    urgency = f"IF(due.days_left < 0, 'overdue', concat('within_', {band}))"
+    return soonest.selectExpr("driver_id", "due.*", f"{urgency} AS urgency")
 
 
 def expiry_writeback(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

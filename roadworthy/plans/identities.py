@@ -74,7 +74,8 @@ def near_identity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = derive(other_birth, candidate_nric="nric", differs_in="'birth'").unionByName(
         derive(other_number, candidate_birth="birth", differs_in="'nric'")
     )
-    return balanced_join(unknown_rows, matches, IDENTITY).select("row_id", "candidate_nric", "candidate_birth", "differs_in")
+    suggestions = balanced_join(unknown_rows, matches, IDENTITY)
+    return suggestions.select("row_id", "candidate_nric", "candidate_birth", "differs_in")
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(links.selectExpr("driver_id AS node", "first_holder AS neighbour"))
     members = checkpointed(components.withColumnRenamed("node", "driver_id"))
     groups = aggregate(members, ["component"], group_id="min(driver_id)", group_size="count(*)")
-    accounts = roster.select("driver_id").distinct().join(balanced_join(members, groups, ["component"]), "driver_id", "left")
+    linked = balanced_join(members, groups, ["component"])
+    accounts = roster.select("driver_id").distinct().join(linked, "driver_id", "left")
     return accounts.selectExpr(
         "driver_id", "coalesce(group_id, driver_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
@@ -98,10 +100,12 @@ def barred_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Links are those of ``linked_accounts``. Accounts with no path to a barred one are left out.
     """
-    barred = checked_roster(spark, data_dir).where(f"driver_id IS NOT NULL AND remarks IN ({literals(BARRING_STATUSES)})")
+    accounts = checked_roster(spark, data_dir).where("driver_id IS NOT NULL")
+    barred = accounts.where(f"remarks IN ({literals(BARRING_STATUSES)})")
     sources = barred.selectExpr(f"{_ACCOUNT_NODE} AS node", "driver_id AS source").distinct()
     # A shared detail is a node of its own, so one link is two edges and a crowd sharing a phone needs no pairs.
-    edges = _shared_details(read_table(spark, data_dir, "drivers")).selectExpr(f"{_ACCOUNT_NODE} AS node", "detail AS neighbour")
+    shared = _shared_details(read_table(spark, data_dir, "drivers"))
+    edges = shared.selectExpr(f"{_ACCOUNT_NODE} AS node", "detail AS neighbour")
     return nearest_sources(edges, sources).where("startswith(node, 'account:')").selectExpr(
         "CAST(substring_index(node, ':', -1) AS bigint) AS driver_id",
         "CAST(distance DIV 2 AS int) AS hops",

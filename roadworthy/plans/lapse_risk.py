@@ -74,7 +74,8 @@ def lapse_examples(verdicts: DataFrame) -> DataFrame:
         lapsed=f"lead(verdict) OVER ({BY_ROW_AND_MONTH}) IN ({literals(LAPSED_VERDICTS)})",
     )
     facts = ", ".join(f"IF({condition}, 1D, 0D)" for condition in FEATURES.values())
-    return followed.where(f"verdict = '{LICENSED}'").selectExpr("row_id", "check_month", f"array({facts}) AS facts", "lapsed")
+    licensed = followed.where(f"verdict = '{LICENSED}'")
+    return licensed.selectExpr("row_id", "check_month", f"array({facts}) AS facts", "lapsed")
 
 
 def train_lapse_model(examples: DataFrame) -> LogisticRegressionModel:

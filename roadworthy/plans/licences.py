@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import readable_date, utc_date
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.functions.sql import names
+from roadworthy.functions.sql import EARLIER_ROWS, names
 from roadworthy.operators.frames import aggregate, derive, derive_once
 from roadworthy.operators.responses import RESPONSE_ORDER, flatten_licences, parse_responses
 from roadworthy.operators.standings import observed_standings, standing_changes
@@ -56,7 +56,7 @@ def licence_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     # however often the person was looked up.
     sightings = aggregate(valid, [*_LICENCE, "expiry"], seen=f"min(struct({names(RESPONSE_ORDER)}))")
     terms = derive_once(sightings, new_expiry=readable_date("expiry")).where("new_expiry IS NOT NULL")
-    earlier = f"PARTITION BY {names(_LICENCE)} ORDER BY seen, new_expiry DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {names(_LICENCE)} ORDER BY seen, new_expiry DESC {EARLIER_ROWS}"
     renewals = derive(terms, old_expiry=f"max(new_expiry) OVER ({earlier})").where("new_expiry > old_expiry")
     return renewals.selectExpr(
         "seen.response_id",

@@ -7,7 +7,7 @@ from roadworthy.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot, utc
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, birth_is_valid
 from roadworthy.functions.json_paths import skeleton, typed_paths
 from roadworthy.functions.sql import literals, names
-from roadworthy.operators.frames import aggregate, balanced_join, derive, derive_in_python, union_by_name
+from roadworthy.operators.frames import aggregate, balanced_join, derive, derive_in_python
 from roadworthy.operators.responses import flatten_licences, parse_responses
 from roadworthy.operators.timeline import RunningCount, along_timeline
 from roadworthy.plans.inputs import distinct_outcomes, parsed_pages, whole_log
@@ -28,9 +28,8 @@ def registry_outages(spark: SparkSession, data_dir: str, *, min_lookups: int = 3
     An outage is a run of adjacent UTC hours that each have at least ``min_lookups`` responses, most of them errors.
     """
     outcomes = distinct_outcomes(spark, data_dir, "fetched_at", *IDENTITY)
-    lookups = checkpointed(
-        outcomes.selectExpr(*IDENTITY, "fetched_at", f"{time_slot('fetched_at', HOUR_SECONDS)} AS hour", "outcome = 'error' AS error")
-    )
+    hourly = derive(outcomes, hour=time_slot("fetched_at", HOUR_SECONDS), error="outcome = 'error'")
+    lookups = checkpointed(hourly.drop("response_id", "outcome"))
     hours = aggregate(lookups, ["hour"], lookups="count(*)", errors="count_if(error)")
     bad_hours = derive(hours, began_at=f"timestamp_seconds(hour * {HOUR_SECONDS})").where(
         f"lookups >= {min_lookups} AND 2 * errors > lookups"
@@ -75,18 +74,19 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     paths_type = pa.list_(pa.struct({"member_path": pa.string(), "json_type": pa.string()}))
     members = derive_in_python(skeletons, "paths", typed_paths, "skeleton", paths_type).selectExpr("*", "inline(paths)")
     return aggregate(
-        members, ["fetch_month", "member_path", "json_type"], responses="sum(responses)", first_seen_at="min(first_seen_at)"
+        members,
+        ["fetch_month", "member_path", "json_type"],
+        responses="sum(responses)",
+        first_seen_at="min(first_seen_at)",
     )
 
 
 def unknown_registry_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence types, statuses and expiries, from either source, that the check's rules do not know."""
     columns = (*IDENTITY, "fetched_at", "licences")
-    answers = union_by_name(
-        [
-            parse_responses(whole_log(spark, data_dir)).selectExpr("'api' AS origin", "response_id AS answer_id", *columns),
-            parsed_pages(spark, data_dir).selectExpr("'portal' AS origin", "capture_id AS answer_id", *columns),
-        ]
+    responses, pages = parse_responses(whole_log(spark, data_dir)), parsed_pages(spark, data_dir)
+    answers = responses.selectExpr("'api' AS origin", "response_id AS answer_id", *columns).unionByName(
+        pages.selectExpr("'portal' AS origin", "capture_id AS answer_id", *columns)
     )
     is_known = {
         "licence_type": f"licence_type IN ({literals(STANDARD.licence_types)})",
@@ -142,4 +142,5 @@ def frequent_lookup_identities(spark: SparkSession, data_dir: str, *, one_in: in
     """
     lookups = read_table(spark, data_dir, "registry_responses").where(HAS_IDENTITY)
     counts = aggregate(lookups, IDENTITY, log_rows="count(*)")
-    return counts.withColumn("total_rows", lookups.selectExpr("count(*)").scalar()).where(f"log_rows * {one_in} >= total_rows")
+    with_total = counts.withColumn("total_rows", lookups.selectExpr("count(*)").scalar())
+    return with_total.where(f"log_rows * {one_in} >= total_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import midnight, month_start, months_up_to, utc_month
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.functions.sql import literal, literals
+from roadworthy.functions.sql import EARLIER_ROWS, literal, literals
 from roadworthy.operators.frames import aggregate, collect_bounded, derive, latest
 from roadworthy.operators.responses import RESPONSE_ORDER, parse_responses
 from roadworthy.operators.verdict import attach_answers, judge
@@ -60,8 +60,10 @@ def monthly_verdict_backfill(
     The table ``monthly_verdicts`` is laid out by month, and only the months asked for are replaced.
     """
     path = f"{job_folder(spark, folder, 'monthly_verdict_backfill')}/monthly_verdicts"
-    verdicts = _history(spark, data_dir, run_date, months).select("row_id", "check_month", "response_id", "verdict", "expiry")
-    verdicts.write.partitionBy("check_month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    history = _history(spark, data_dir, run_date, months)
+    verdicts = history.select("row_id", "check_month", "response_id", "verdict", "expiry")
+    writer = verdicts.write.partitionBy("check_month")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     stored = spark.read.schema(verdicts.schema).parquet(glob_escaped(path)).select(*verdicts.columns)
     return stored.where(f"check_month IN ({literals(months_up_to(run_date, months))})")
 
@@ -84,7 +86,7 @@ def noncompliance_streaks(
     unchecked = literals([Remark.ERROR, Remark.INVALID_IDENTITY])
     checked = _history(spark, data_dir, run_date, months).where(f"verdict NOT IN ({unchecked})")
     # A stretch and the licensed month that ends it have the same number of licensed months before them.
-    before = f"{BY_ROW_AND_MONTH} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"{BY_ROW_AND_MONTH} {EARLIER_ROWS}"
     numbered = derive(checked, streak=f"count_if(verdict = '{LICENSED}') OVER ({before})")
     failed = f"FILTER (WHERE verdict <> '{LICENSED}')"
     streaks = aggregate(

@@ -39,7 +39,9 @@ ROUTINE_EXTRACTS = tuple(
 _PROFILED_FIELDS = ["nric", "birth", "vl_expiry_date"]
 
 
-def extract_roster(spark: SparkSession, data_dir: str, *, folder: str | None = None, encrypt: bool = False) -> DataFrame:
+def extract_roster(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, encrypt: bool = False
+) -> DataFrame:
     """Store the whole roster as CSV, plain or sealed, in place of the last snapshot, and read it back.
 
     A snapshot fixes the roster for the length of a run. Empty texts and null marks come back null.
@@ -58,10 +60,9 @@ def extract_roster(spark: SparkSession, data_dir: str, *, folder: str | None = N
 def snapshot_roster(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store both a plain and a sealed snapshot of the roster, and return the rows of each by ``copy_kind``."""
     folder = job_folder(spark, folder, "snapshot_roster")
-    return union_by_name(
-        extract_roster(spark, data_dir, folder=folder, encrypt=kind == "sealed").selectExpr(f"'{kind}' AS copy_kind", "*")
-        for kind in ("plain", "sealed")
-    )
+    plain = extract_roster(spark, data_dir, folder=folder)
+    sealed = extract_roster(spark, data_dir, folder=folder, encrypt=True)
+    return plain.selectExpr("'plain' AS copy_kind", "*").unionByName(sealed.selectExpr("'sealed' AS copy_kind", "*"))
 
 
 def parameterized_extract(
@@ -89,7 +90,9 @@ def parameterized_extract(
     )
     store_table(spark.createDataFrame(statuses), folder, "extract_status")
     completed = [
-        rows.selectExpr(f"{literal(extract.name)} AS extract_name", "*") for extract, rows, error in results if not error
+        rows.selectExpr(f"{literal(extract.name)} AS extract_name", "*")
+        for extract, rows, error in results
+        if not error
     ]
     if not completed:
         raise RuntimeError(f"No extract completed; see {folder}/extract_status")

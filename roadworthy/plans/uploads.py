@@ -15,13 +15,13 @@ from roadworthy.operators.csv_files import (
     inferred_records,
     parse_csv_files,
 )
-from roadworthy.operators.frames import aggregate, balanced_join, derive, latest
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
 from roadworthy.operators.timeline import Next, Previous, along_timeline
 from roadworthy.operators.verdict import check
 from roadworthy.plans.inputs import registry_answers
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
 from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters, read_uploads
-from roadworthy.sources.workspace import checkpointed, job_folder, quarantine
+from roadworthy.sources.workspace import checkpointed, job_folder, quarantine, store_table
 
 
 def csv_scan_typed(
@@ -29,12 +29,15 @@ def csv_scan_typed(
 ) -> DataFrame:
     """Load every uploaded roster under the roster's columns, as text but for the integer ``car_type``.
 
-    Files that cannot be read, or that have a bad car type, are quarantined with the reason.
+    The records go to the table ``uploaded_rosters``. Files that cannot be read, or that have a bad car type, are
+    quarantined with the reason.
     """
-    parsed = checkpointed(parse_rosters(read_uploads(spark, data_dir, csv_folder)))
-    quarantine(parsed.where(REJECTED).drop("header", "records"), job_folder(spark, folder, "csv_scan_typed"))
-    records = csv_records(parsed, ROSTER_COLUMNS, integers=["car_type"])
-    return records.select("file_id", "record_no", "channel", *ROSTER_COLUMNS)
+    folder = job_folder(spark, folder, "csv_scan_typed")
+    with cached(parse_rosters(read_uploads(spark, data_dir, csv_folder))) as files:
+        quarantine(files.where(REJECTED).drop("header", "records"), folder)
+        records = csv_records(files, ROSTER_COLUMNS, integers=["car_type"])
+        loaded = records.select("file_id", "record_no", "channel", *ROSTER_COLUMNS)
+        return store_table(loaded, folder, "uploaded_rosters")
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
@@ -73,7 +76,9 @@ def depot_check(spark: SparkSession, data_dir: str, *, csv_folder: str | None =
     for match, keys in {"known": ["account"], "same": ["account", "details"]}.items():
         rows = balanced_join(rows, derive(central.select(*keys).distinct(), **{match: "true"}), keys, "left")
     on_roster = "CASE WHEN same THEN 'same' WHEN known THEN 'differs' ELSE 'unknown' END"
-    return rows.selectExpr("channel", "record_no", "file_id", "driver_id", "expiry", "remarks", f"{on_roster} AS on_roster")
+    return rows.selectExpr(
+        "channel", "record_no", "file_id", "driver_id", "expiry", "remarks", f"{on_roster} AS on_roster"
+    )
 
 
 def roster_snapshot_diff(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:

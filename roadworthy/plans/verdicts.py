@@ -82,7 +82,8 @@ def policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ["policy_name"],
         ranking="sort_array(collect_set(struct(status_rank, licence_status))).licence_status",
     )
-    standard = checked_roster(spark, data_dir).withColumn("policies", rules.selectExpr("collect_set(policy_name)").scalar())
+    policies = rules.selectExpr("collect_set(policy_name)").scalar()
+    standard = checked_roster(spark, data_dir).withColumn("policies", policies)
     cases = (
         standard.selectExpr(
             "* EXCEPT (policies, valid_expiries, expiry, remarks)",
@@ -120,7 +121,8 @@ def compliance_check_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``evidence`` and ``evidence_at`` tell what each verdict rests on and how old that is.
     """
-    answers = parse_responses(latest_and_last_good(whole_log(spark, data_dir).select(*IDENTITY, *RESPONSE_ORDER, "body")))
+    responses = whole_log(spark, data_dir).select(*IDENTITY, *RESPONSE_ORDER, "body")
+    answers = parse_responses(latest_and_last_good(responses))
     rows = _with_result(read_table(spark, data_dir, "drivers"), "api", answers.where("kept_as = 'latest'"))
     rows = _with_result(rows, "portal", portal_answers(spark, data_dir), PORTAL)
     rows = _with_result(rows, "earlier_api", answers.where("kept_as = 'last_good'"))
@@ -132,7 +134,11 @@ def compliance_check_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'none' END"""
     used = "CASE evidence WHEN 'portal' THEN portal WHEN 'earlier_api' THEN earlier_api ELSE api END"
     return derive(derive(rows, evidence=evidence), used=used).selectExpr(
-        "row_id", "used.expiry", "used.remarks", "evidence", "IF(evidence = 'none', NULL, used.fetched_at) AS evidence_at"
+        "row_id",
+        "used.expiry",
+        "used.remarks",
+        "evidence",
+        "IF(evidence = 'none', NULL, used.fetched_at) AS evidence_at",
     )
 
 
@@ -145,7 +151,8 @@ def hidden_adverse_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     may_hold_one = " OR ".join(f"contains(body, {literal(text)})" for text in (*ADVERSE_STATUSES, "\\u"))
     candidates = read_table(spark, data_dir, "registry_responses").where(HAS_IDENTITY).where(may_hold_one)
     statuses = text_array(ADVERSE_STATUSES)
-    ranked = derive(flatten_licences(parse_responses(candidates)), severity=f"array_position({statuses}, licence_status)")
+    licences = flatten_licences(parse_responses(candidates))
+    ranked = derive(licences, severity=f"array_position({statuses}, licence_status)")
     sightings = aggregate(
         ranked.where("severity > 0"),
         IDENTITY,

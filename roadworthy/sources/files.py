@@ -49,7 +49,8 @@ def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empt
     # Spark lists a file of no length but yields no row for it, which would hide a failed upload.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     path = "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B'))"
-    expected = listed.where(f"uri RLIKE {literal(path_pattern)}").selectExpr(f"substr({path}, {len(root) + 2}) AS file_path")
+    matching = listed.where(f"uri RLIKE {literal(path_pattern)}")
+    expected = matching.selectExpr(f"substr({path}, {len(root) + 2}) AS file_path")
     return union_by_name([files, derive(expected.join(files, "file_path", "left_anti"), content="X''")])
 
 

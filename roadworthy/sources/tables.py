@@ -40,11 +40,13 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{glob_escaped(data_dir)}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that it has and gains, under its declared schema."""
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = f"{glob_escaped(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default a file is ignored if it arrives with a time more than a week before that of the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

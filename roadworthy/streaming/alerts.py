@@ -65,7 +65,8 @@ class _Timelines:
         if self._latest.version < batch:
             with cached(observations) as new:
                 previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
-                timeline = along_timeline(self._with_neighbours(new, batch), IDENTITY, RESPONSE_ORDER, previous=previous)
+                events = self._with_neighbours(new, batch)
+                timeline = along_timeline(events, IDENTITY, RESPONSE_ORDER, previous=previous)
                 self._pairs.append(timeline.where("previous IS NOT NULL"), batch)
                 self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
         return self._pairs.read_batch(batch)

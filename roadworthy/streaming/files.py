@@ -44,7 +44,8 @@ def stream_shard_collation(
         with cached(derive(opened, run_name=RUN_NAME, shard=f"IF({ACCEPTED}, {SHARD_NUMBER}, NULL)")) as files:
             write_table(csv_records(files, SHARD_COLUMNS), folder, f"report/batch={batch}")
             write_table(files.where(REJECTED).select("file_path", "problem"), folder, f"quarantine/batch={batch}")
-            landed = aggregate(files, ["run_name"], done_at=per_shard("min(IF(shard = {shard}, modified_at, NULL))"), **counts)
+            first_good = per_shard("min(IF(shard = {shard}, modified_at, NULL))")
+            landed = aggregate(files, ["run_name"], done_at=first_good, **counts)
             totals = aggregate(
                 progress.with_stored(landed),
                 ["run_name"],
@@ -81,7 +82,10 @@ def stream_roster_uploads(
             records = csv_records(files.drop("file_name"), ["driver_id", *CHECKED_COLUMNS], integers=["car_type"])
             sightings = derive(records.where("driver_id IS NOT NULL"), first_seen_at="uploaded_at")
             accounts = latest(
-                rosters.with_stored(sightings), account, [*UPLOAD_ORDER, "record_no"], first_seen_at="min(first_seen_at)"
+                rosters.with_stored(sightings),
+                account,
+                [*UPLOAD_ORDER, "record_no"],
+                first_seen_at="min(first_seen_at)",
             )
             rosters.merge(accounts, version=batch)
             accepted = files.where(ACCEPTED).select("channel", *UPLOAD_ORDER)

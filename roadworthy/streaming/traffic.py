@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import time_slot, utc_week, weeks_around
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.functions.sql import names
+from roadworthy.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, names
 from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, spread
 from roadworthy.operators.responses import classify_responses
 from roadworthy.sources.dated_log import DatedLog
@@ -146,10 +146,11 @@ def _with_lone_lookups(bursts: DataFrame, old_pieces: DataFrame) -> DataFrame:
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
     """Merge each person's pieces, which may overlap, into bursts wherever no gap separates them."""
-    in_order = f"PARTITION BY {names(IDENTITY)} ORDER BY started_at, last ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    marked = derive(pieces, follows_gap=_is_gap(f"max(last.fetched_at) OVER ({in_order} 1 PRECEDING)", "started_at"))
+    in_order = f"PARTITION BY {names(IDENTITY)} ORDER BY started_at, last"
+    covered_until = f"max(last.fetched_at) OVER ({in_order} {EARLIER_ROWS})"
+    marked = derive(pieces, follows_gap=_is_gap(covered_until, "started_at"))
     runs = aggregate(
-        derive(marked, run=f"count_if(follows_gap) OVER ({in_order} CURRENT ROW)"),
+        derive(marked, run=f"count_if(follows_gap) OVER ({in_order} {ROWS_SO_FAR})"),
         [*IDENTITY, "run"],
         started_at="min(started_at)",
         last="max(last)",

@@ -95,7 +95,8 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     would pair every change of a placeholder identity with every response of that day.
     """
     first_day = utc_date("changed_at")
-    due = changes.selectExpr(*IDENTITY, f"explode(sequence({first_day}, {first_day} + {VERIFICATION_PERIOD.days})) AS day")
+    days = f"sequence({first_day}, {first_day} + {VERIFICATION_PERIOD.days})"
+    due = changes.selectExpr(*IDENTITY, f"explode({days}) AS day")
     wanted = balanced_join(derive(responses, day=utc_date("fetched_at")), due.distinct(), due.columns, "left_semi")
     answers = parse_responses(wanted).where(f"NOT {FAILED}").selectExpr(
         *IDENTITY, "fetched_at AS at", "response_id", f"struct({names(RESPONSE_ORDER)}, outcome, licences) AS answer"
@@ -105,9 +106,8 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     matched = along_timeline(events, IDENTITY, ["at", "response_id", "change_id"], next=NextKnown("answer"))
     wait = "(unix_micros(next.fetched_at) - unix_micros(changed_at))"
     validated = derive(matched.where("change_id IS NOT NULL").drop("response_id"), identity_valid=identity_is_valid())
-    in_time = derive(
-        validated, next=f"IF(identity_valid AND {wait} <= {VERIFICATION_PERIOD // timedelta(microseconds=1)}, next, NULL)"
-    )
+    longest_wait = VERIFICATION_PERIOD // timedelta(microseconds=1)
+    in_time = derive(validated, next=f"IF(identity_valid AND {wait} <= {longest_wait}, next, NULL)")
     return judge(in_time.selectExpr("*", "next.*")).selectExpr(
         "change_id",
         "driver_id",

@@ -1,13 +1,15 @@
 import base64
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
+from roadworthy.catalogue import JOBS
 from roadworthy.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.brute_force import BruteForce
 from tests.support.fernet import KEYS
-from tests.support.tables import shared_tables, write_tables
+from tests.support.tables import rows_of, shared_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are many and small, which favours a JVM that compiles quickly.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
             # Far from UTC and not on the hour, to show that no result depends on the session's time zone.
@@ -45,3 +50,21 @@ def datasets(tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward(datasets):
     return datasets("awkward")
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, datasets):
+    """Gives the columns and rows that a job returns on a dataset with its default options.
+
+    The jobs that the selected tests name are run side by side, since each is too small to keep the cores busy.
+    """
+
+    def run(job, data_dir):
+        frame = JOBS[job](spark, data_dir)
+        return frame.columns, rows_of(frame)
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    wanted = sorted({(case["job"], case["dataset"]) for case in cases})
+    with ThreadPoolExecutor(4) as pool:
+        runs = {(job, dataset): pool.submit(run, job, datasets(dataset).data_dir) for job, dataset in wanted}
+    return lambda job, dataset: runs[job, dataset].result()

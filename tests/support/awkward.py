@@ -15,9 +15,15 @@ from tests.support.tables import ROSTER
 PLACEHOLDER = ("S0000000A", "01-01-1990")
 ODD_NRICS = [None, "", "NA", "s0000001a", " S0000002-A\t", "S0000003A\n", "S0000003A\r", "S٠٠٠٠٠٠١A", "S000001A"]
 ODD_NRICS += ["S00000011A", "S0000010A", "0S000001A", "S000000🚕A", "S0000001", "M0000001A", "S" * 300]
-ODD_DATES = [None, "", "N.A.", "1-2-1980", " 1-02-1980", " 01-02-1980", "01-02-1980 ", "1/2/1980", "1980-2-1", "1-2/1980"]
-ODD_DATES += ["31-02-1980", "29-02-1900", "10-10-1582", "01-01-0000", "0001-1-1", "01-02-80", "01-02-1980\n", "00-01-1980"]
-EXPIRIES = ["31-01-2027", "01-12-2030", "2027-01-31", "31/1/2027", "29-06-2026", "30-06-2026", "30-07-2026", "31-07-2026"]
+ODD_DATES = [
+    None, "", "N.A.", "1-2-1980", " 1-02-1980", " 01-02-1980", "01-02-1980 ", "1/2/1980", "1980-2-1", "1-2/1980"
+]
+ODD_DATES += [
+    "31-02-1980", "29-02-1900", "10-10-1582", "01-01-0000", "0001-1-1", "01-02-80", "01-02-1980\n", "00-01-1980"
+]
+EXPIRIES = [
+    "31-01-2027", "01-12-2030", "2027-01-31", "31/1/2027", "29-06-2026", "30-06-2026", "30-07-2026", "31-07-2026"
+]
 EXPIRIES += ["29-08-2026", "28-09-2026", "29-09-2026"]
 NAMES = [None, "", " ", "NA", "null", " padded ", 'Al "Ace", Jr', '"', '""', "back\\slash\\", '\\"', "two\nlines", "#1"]
 NAMES += ["cr\rhere", "crlf\r\nhere", "\n", "\r", "Zoë 🚕", "\N{BYTE ORDER MARK}x", "nul\0", "tab\t", "x" * 5000, "${x}"]
@@ -29,13 +35,30 @@ _GOOD = f'{{"status":{{"statusCode":1}},"vlInfos":[{_ONE}]}}'
 ODD_BODIES = [
     *[None, "", " ", "null", "[]", "{}", "7", '"{}"', "<html>502</html>", f"[{_GOOD}]", _GOOD[:-1], f" \t{_GOOD}\r\n"],
     *[_GOOD + tail for tail in ("x", "]", ",1", ",1]", "{}", "}", "\0", "\N{NO-BREAK SPACE}")],
-    *["\N{BYTE ORDER MARK}" + _GOOD, "{'vlInfos':[]}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', r'{"a":"\q"}'],
+    *[
+        "\N{BYTE ORDER MARK}" + _GOOD,
+        "{'vlInfos':[]}",
+        '{"a":NaN}',
+        '{"a":01}',
+        '{"a":1,}',
+        '{"a":"\t"}',
+        r'{"a":"\q"}',
+    ],
     *[f'{{"status":{status},"vlInfos":[{_ONE}]}}' for status in ("null", "0", '"{}"', "[]", "{}", '{"StatusCode":0}')],
     *[_GOOD.replace(":1}", f":{code}}}") for code in ("0", "-0", "0.00", "-0e3", "false", '"0"', "null", "[0]", "0.5")],
-    *[f'{{"vlInfos":{items}}}' for items in ("null", "false", "0", "0.0", '""', "{}", "[ ]", "true", "1", '"[]"', _ONE)],
+    *[
+        f'{{"vlInfos":{items}}}'
+        for items in ("null", "false", "0", "0.0", '""', "{}", "[ ]", "true", "1", '"[]"', _ONE)
+    ],
     *[f'{{"vlInfos":[{_ONE},{item}]}}' for item in ("null", "1", '"{}"', "[]", "{}", '{"Type":"x","status":"Valid"}')],
-    *[_GOOD.replace('"31-01-2027"', value) for value in ("20270131", "true", "null", '["x"]', '{"a":1,"a":2}', r'"a\"b"')],
-    *[_GOOD[:-1] + f",{member}}}" for member in ('"vlInfos":""', '"vlInfos":[]', '"status":"x"', '"type":"x"', '"":{"":[[1]]}')],
+    *[
+        _GOOD.replace('"31-01-2027"', value)
+        for value in ("20270131", "true", "null", '["x"]', '{"a":1,"a":2}', r'"a\"b"')
+    ],
+    *[
+        _GOOD[:-1] + f",{member}}}"
+        for member in ('"vlInfos":""', '"vlInfos":[]', '"status":"x"', '"type":"x"', '"":{"":[[1]]}')
+    ],
     _GOOD.replace('"Valid"', '"Valid","status":"Revoked"'),
     _GOOD.replace('2027"', '2027","status":"Suspended"'),
     _GOOD.replace(":1}", ':1,"statusCode":0}'),
@@ -46,7 +69,9 @@ ODD_BODIES = [
 _HEAD = "<tr><th>VL Type</th><th>Status</th><th>Expiry Date</th></tr>"
 _ROW = f"<tr><td>{TDVL}</td><td>Valid</td><td>31-01-2027</td></tr>"
 _TABLE = f"<table>{_HEAD}{_ROW}</table>"
-_CONTENTS = ["", "Loading...", " Loading...", "<p>Loading...</p>", f"<br>Loading&#46;..{_TABLE}", "<div></div>Loading..."]
+_CONTENTS = [
+    "", "Loading...", " Loading...", "<p>Loading...</p>", f"<br>Loading&#46;..{_TABLE}", "<div></div>Loading..."
+]
 _CONTENTS += ["<p>No record Found.</p>", "No record found", "<table></table>", f"<table></table>{_TABLE}{_TABLE}"]
 _CONTENTS += [f"<table>{_HEAD}</table>", f"<div><div></div></div><div>{_TABLE}</div>", f"<!-- </div> -->{_TABLE}"]
 _CONTENTS += [f"<table>{_HEAD}<tr></tr><tr><td>{TDVL}</td></tr></table>", _TABLE.replace("Valid", _TABLE)]
@@ -58,9 +83,13 @@ ODD_PAGES = [
     f"<script>x = '<div id=\"license-results\">Loading...</div>'</script><div id = \"license-results\">{_TABLE}</div>",
 ]
 
-ODD_CSV = [None, "", "\n\r\n", "\N{BYTE ORDER MARK}", "driver_id", 'driver_id\n"open', 'driver_id\n"a""', "a,b\n1,2,3", ",\n,"]
+ODD_CSV = [
+    None, "", "\n\r\n", "\N{BYTE ORDER MARK}", "driver_id", 'driver_id\n"open', 'driver_id\n"a""', "a,b\n1,2,3", ",\n,"
+]
 ODD_CSV += ['driver_id\n""\n \n\n7', "driver_id,driver_id,nric\n1,2", 'driver_id,nric\n1,a"b\n2,"c"d"e\n3,x\ry\r']
-ODD_CSV += [f"driver_id,car_type\n1,{value}\n" for value in ("3001.5", "bus", " +3001.00 ", "3e3", 2**63, -(2**63), " ")]
+ODD_CSV += [
+    f"driver_id,car_type\n1,{value}\n" for value in ("3001.5", "bus", " +3001.00 ", "3e3", 2**63, -(2**63), " ")
+]
 ODD_CSV += ["a,b,c,d,e,f,NA\n 1 ,.5,TRUE, true,9223372036854775808,1e5\n-2,3.,false,true,1,inf\n"]
 
 
@@ -87,7 +116,9 @@ class _Maker(Random):
             "roster_changes": self.with_copies(self.changes()),
             "roster_files": [self.upload(number) for number in range(60)],
             "sealed_files": list(self.archive()),
-            "eligibility_rules": [dict(zip(("policy_name", "driver_type", "car_type", "licence_type"), rule)) for rule in rules],
+            "eligibility_rules": [
+                dict(zip(("policy_name", "driver_type", "car_type", "licence_type"), rule)) for rule in rules
+            ],
             "status_ranks": [dict(zip(("policy_name", "licence_status", "status_rank"), rank)) for rank in ranks],
         }
 
@@ -105,7 +136,9 @@ class _Maker(Random):
 
     def instant(self):
         """A time close to the boundary of a month, a week, an hour or a burst."""
-        day = self.choice([(2025, 12, 31), (2026, 2, 1), (2026, 4, 1), (2026, 5, 31), (2026, 6, 1), (2026, 6, 14), (2026, 6, 15)])
+        day = self.choice(
+            [(2025, 12, 31), (2026, 2, 1), (2026, 4, 1), (2026, 5, 31), (2026, 6, 1), (2026, 6, 14), (2026, 6, 15)]
+        )
         minutes = self.choice([-10, 0, 0, 3, 5, 10, 20, 31, 60, 65, 120, 180])
         offset = timedelta(minutes=minutes, microseconds=self.mostly(0, [-1, 1], 0.3))
         return datetime(*self.mostly(day, [(2026, 7, 1)], 0.02), tzinfo=UTC) + offset
@@ -115,18 +148,26 @@ class _Maker(Random):
             "driver_id": self.mostly(self.randrange(400), [None, -1, 7, 7]),
             "driver_name": self.choice(NAMES),
             **self.identity(),
-            "type": self.mostly(self.choice(["TAXI", "PRIVATE_HIRE", "HOURLY_RENTAL"]), [None, "taxi", "DELIVERY", "TAXI' OR '1'='1"]),
+            "type": self.mostly(
+                self.choice(["TAXI", "PRIVATE_HIRE", "HOURLY_RENTAL"]), [None, "taxi", "DELIVERY", "TAXI' OR '1'='1"]
+            ),
             "car_type": self.choice([None, 1001, 1001, 3001]),
             "vl_expiry_date": self.mostly(self.choice(EXPIRIES[:4]), ODD_DATES),
             "phone": self.mostly(None, ["", "S0000001A", *map(str, range(80))], 0.3),
-            "joined_on": self.choice([None, date(1999, 12, 31), date(2020, 1, 1), date(2026, 1, 31), date(2026, 3, 1), date(2026, 7, 1)]),
+            "joined_on": self.choice(
+                [None, date(1999, 12, 31), date(2020, 1, 1), date(2026, 1, 31), date(2026, 3, 1), date(2026, 7, 1)]
+            ),
         }
 
     def licences(self):
         expiries = [*EXPIRIES, *EXPIRIES[:2] * 4]
         count = self.mostly(self.randint(1, 5), [0, 60], 0.04)
         return [
-            (self.choice(LICENCE_TYPES), self.choice(STATUSES), self.mostly(self.choice(expiries), [*ODD_DATES, "🚕", "ｚ"], 0.2))
+            (
+                self.choice(LICENCE_TYPES),
+                self.choice(STATUSES),
+                self.mostly(self.choice(expiries), [*ODD_DATES, "🚕", "ｚ"], 0.2),
+            )
             for _ in range(count)
         ]
 
@@ -184,11 +225,18 @@ class _Maker(Random):
             return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') or self.random() < 0.1 else text
 
         columns = self.sample(columns, len(columns) - self.mostly(0, [1], 0.2))
-        lines = [",".join(map(field, line)) for line in [columns, *([row.get(name) for name in columns] for row in rows)]]
-        return self.mostly("", ["\N{BYTE ORDER MARK}"]) + self.choice(["\n", "\r\n", "\n\n"]).join(lines) + self.choice(["", "\n"])
+        lines = [
+            ",".join(map(field, line)) for line in [columns, *([row.get(name) for name in columns] for row in rows)]
+        ]
+        return self.mostly(
+            "", ["\N{BYTE ORDER MARK}"]
+        ) + self.choice(["\n", "\r\n", "\n\n"]).join(lines) + self.choice(["", "\n"])
 
     def upload(self, number):
-        stable = [{"driver_id": account, "nric": f"S{account:07}A", "car_type": self.choice([3001, "3001.0"])} for account in range(6)]
+        stable = [
+            {"driver_id": account, "nric": f"S{account:07}A", "car_type": self.choice([3001, "3001.0"])}
+            for account in range(6)
+        ]
         rows = [self.mostly(row, [self.account() | {"driver_id": row["driver_id"]}], 0.3) for row in stable]
         text = self.csv_text(self.choices([*rows, self.account()], k=self.randrange(9)), [*ROSTER, "notes"])
         return {
@@ -219,10 +267,21 @@ class _Maker(Random):
         tokens = [make_token(content, KEYS["old"]), make_token(content, KEYS["next"]), make_token(content, bytes(32))]
         tokens += ["", "====", content.decode(), good[:-4], good + "\n", good.rstrip("="), "h" + good[1:], good[:76]]
         tokens += [good[:50] + ("A" if good[50] != "A" else "B") + good[51:], make_token(b"x" * 16, pad=False)]
-        tokens += [make_token(b"nric\n\xff"), make_token(b"nric\n\xed\xa0\x80"), *(make_token(text.encode()) for text in ODD_CSV[1:])]
+        tokens += [
+            make_token(b"nric\n\xff"),
+            make_token(b"nric\n\xed\xa0\x80"),
+            *(make_token(text.encode()) for text in ODD_CSV[1:]),
+        ]
         for number, token in enumerate(tokens):
             yield file(f"damaged/licence_check_Apr_{number}.csv", token)
             yield file(f"damaged/{number}/drivers.csv", token)
-        strays = ["licence_check.csv", "drivers.csv", "odd/licence_check_99999999999999999999.csv", "odd/licence_check_x.csv"]
-        strays += ["stray/licence_check_1.csv.bak", "stray/LICENCE_CHECK_1.CSV", "stray/licence_check/1.csv", "stray/old_drivers.csv"]
+        strays = [
+            "licence_check.csv", "drivers.csv", "odd/licence_check_99999999999999999999.csv", "odd/licence_check_x.csv"
+        ]
+        strays += [
+            "stray/licence_check_1.csv.bak",
+            "stray/LICENCE_CHECK_1.CSV",
+            "stray/licence_check/1.csv",
+            "stray/old_drivers.csv",
+        ]
         yield from (file(path, good) for path in strays)

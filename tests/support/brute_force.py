@@ -269,11 +269,15 @@ class BruteForce(Tables):
         api, portal = self.timelines("responses", "ok"), self.timelines("pages", "ok")
         for identity in api.keys() & portal.keys():
             left, right = (
-                Counter(licence._make(text or None for text in licence) for licence in side[identity][-1]["answer"].licences)
+                Counter(
+                    licence._make(text or None for text in licence) for licence in side[identity][-1]["answer"].licences
+                )
                 for side in (api, portal)
             )
             for licence in (left - right) + (right - left):
-                yield api[identity][0] | licence._asdict() | {"api_count": left[licence], "portal_count": right[licence]}
+                yield api[identity][0] | licence._asdict() | {
+                    "api_count": left[licence], "portal_count": right[licence]
+                }
 
     def refetch_queue(self):
         for rows in grouped(filter(is_valid, self.table("drivers")), who).values():
@@ -313,7 +317,9 @@ class BruteForce(Tables):
 
     def licence_verdict(self):
         for responses in self.timelines().values():
-            for service, kind, car in [("taxi", "TAXI", None), ("car", "PRIVATE_HIRE", None), ("bus", "PRIVATE_HIRE", 3001)]:
+            for service, kind, car in [
+                ("taxi", "TAXI", None), ("car", "PRIVATE_HIRE", None), ("bus", "PRIVATE_HIRE", 3001)
+            ]:
                 row = responses[-1] | {"service": service, "type": kind, "car_type": car}
                 yield self.check(row, validate=False, reconcile=False)
 
@@ -335,7 +341,9 @@ class BruteForce(Tables):
 
             def types(row):
                 by_class = grouped((rule for rule in rules if rule["driver_type"] == row["type"]), "car_type")
-                return values(by_class.get(row["car_type"], by_class.get(None, [])), "licence_type") if by_class else None
+                return values(
+                    by_class.get(row["car_type"], by_class.get(None, [])), "licence_type"
+                ) if by_class else None
 
             ranks = [rank for rank in self.table("status_ranks") if rank["policy_name"] == policy]
             ranking = values(sorted(ranks, key=itemgetter("status_rank", "licence_status")), "licence_status")
@@ -461,7 +469,9 @@ class BruteForce(Tables):
                 readers[name] = lambda text: text.lower() == "true"
         for file in self.uploads():
             for record in formats.named_records(file["csv_text"], readers) or ():
-                yield file | record | {name or "_": record[name] and read(record[name]) for name, read in readers.items()}
+                yield file | record | {
+                    name or "_": record[name] and read(record[name]) for name, read in readers.items()
+                }
 
     def depot_check(self):
         central = grouped(self.table("drivers"), lambda row: str(row["driver_id"]))
@@ -536,7 +546,9 @@ class BruteForce(Tables):
                 if (row["joined_on"] or date.min) < following:
                     response = known.get(who(row), NO_RESPONSE) if is_valid(row) else NO_RESPONSE
                     result = verdict(row, response["answer"], reconcile=False)
-                    rows.append(response | row | result | {"check_month": month, "verdict": result["remarks"] or "Licensed"})
+                    rows.append(
+                        response | row | result | {"check_month": month, "verdict": result["remarks"] or "Licensed"}
+                    )
         return rows
 
     def _moves(self):
@@ -570,15 +582,21 @@ class BruteForce(Tables):
         verdicts = set(values(rows, "verdict"))
         expected = Counter(row["verdict"] for row in rows if row["check_month"] == date(2026, 6, 1))
         for ahead in range(13):
-            yield from ({"months_ahead": ahead, "verdict": name, "expected_rows": float(expected[name])} for name in verdicts)
+            yield from (
+                {"months_ahead": ahead, "verdict": name, "expected_rows": float(expected[name])} for name in verdicts
+            )
             expected = {
-                new: sum(expected[old] * (moves[old, new] / starts[old] if starts[old] else old == new) for old in verdicts)
+                new: sum(
+                    expected[old] * (moves[old, new] / starts[old] if starts[old] else old == new) for old in verdicts
+                )
                 for new in verdicts
             }
 
     def _licence_timelines(self):
         for responses in self.timelines("responses", "ok").values():
-            for licence_type in {licence.licence_type for row in responses for licence in row["answer"].licences} - {None}:
+            for licence_type in {
+                licence.licence_type for row in responses for licence in row["answer"].licences
+            } - {None}:
                 rows = [row | {"licence_type": licence_type} for row in responses]
                 yield [row | {"standing": standing(row["answer"], licence_type)} for row in rows]
 
@@ -617,7 +635,9 @@ class BruteForce(Tables):
             effective = [next(alike) for _, alike in groupby(events, state)]
             periods = [pair for pair in pairwise([*effective, {"changed_at": None}]) if state(pair[0])]
             for number, (event, following) in enumerate(periods, 1):
-                yield event | {"version_no": number, "valid_from": event["changed_at"], "valid_to": following["changed_at"]}
+                yield event | {
+                    "version_no": number, "valid_from": event["changed_at"], "valid_to": following["changed_at"]
+                }
 
     def incremental_recheck(self):
         def early(row):
@@ -680,7 +700,9 @@ class BruteForce(Tables):
     def registry_outages(self):
         hours = grouped(self.responses(), lambda row: row["fetched_at"].replace(minute=0, second=0, microsecond=0))
         bad = {
-            hour for hour, rows in hours.items() if len(rows) >= 3 and values(rows, "outcome").count("error") > len(rows) / 2
+            hour
+            for hour, rows in hours.items()
+            if len(rows) >= 3 and values(rows, "outcome").count("error") > len(rows) / 2
         }
         last_good = {who(row): row["fetched_at"] for row in self.responses() if row["outcome"] != "error"}
         for start in (hour for hour in bad if hour - HOUR not in bad):
@@ -809,10 +831,14 @@ class BruteForce(Tables):
     def stream_change_verification(self):
         for change in (change for change in self.changes() if change["change_kind"] != "delete"):
             waits = ((row, row["fetched_at"] - change["changed_at"]) for row in self.history(change))
-            good = [(row, wait) for row, wait in waits if row["outcome"] not in FAILED and 0 * HOUR <= wait <= 24 * HOUR]
+            good = [
+                (row, wait) for row, wait in waits if row["outcome"] not in FAILED and 0 * HOUR <= wait <= 24 * HOUR
+            ]
             if is_valid(change) and good:
                 response, wait = good[0]
-                yield response | change | verdict(change, response["answer"]) | {"wait_seconds": wait // timedelta(seconds=1)}
+                yield response | change | verdict(change, response["answer"]) | {
+                    "wait_seconds": wait // timedelta(seconds=1)
+                }
             else:
                 remarks = "Not verified" if is_valid(change) else INVALID
                 yield change | {"response_id": None, "wait_seconds": None, "expiry": None, "remarks": remarks}

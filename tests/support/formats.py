@@ -185,8 +185,12 @@ def read_html(page):
     rows = next(filter(None, (list(table.find({"tr"}, {"table"})) for table in container.find({"table"}))), None)
     if rows is None:
         return Answer("no_table")
-    header, *cells = [[" ".join("".join(cell.texts()).split()) for cell in row.find({"td", "th"}, {"table"})] for row in rows]
+    header, *cells = [
+        [" ".join("".join(cell.texts()).split()) for cell in row.find({"td", "th"}, {"table"})] for row in rows
+    ]
     headings = ("VL Type", "Status", "Expiry Date")
     named = [dict(reversed(list(zip(header, row + [""] * len(header))))) for row in cells]
-    licences = [Licence(*(None if row.get(name) in NULL_MARKS else row.get(name) for name in headings)) for row in named]
+    licences = [
+        Licence(*(None if row.get(name) in NULL_MARKS else row.get(name) for name in headings)) for row in named
+    ]
     return Answer("ok", tuple(licences), tuple(name for name in headings if name not in header))

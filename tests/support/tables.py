@@ -70,7 +70,9 @@ def assert_same_rows(frame, expected):
 
 
 def assert_same_records(found, expected, columns):
-    actual, wanted = (Counter(tuple(_comparable(row[name]) for name in columns) for row in rows) for rows in (found, expected))
+    actual, wanted = (
+        Counter(tuple(_comparable(row[name]) for name in columns) for row in rows) for rows in (found, expected)
+    )
     unexpected, missing = list(actual - wanted), list(wanted - actual)
     assert not unexpected and not missing, (
         f"{columns}\n{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"

@@ -74,7 +74,6 @@ def test_lapse_risks_rank_and_add_up_on_the_held_out_month(spark, datasets, data
     assert {row["row_id"]: row["lapsed"] for row in rows} == lapses_in_june(tables)
     lapsed, kept = (sorted(row["risk"] for row in rows if row["lapsed"] is outcome) for outcome in (True, False))
     wins = sum(bisect_left(kept, risk) + bisect_right(kept, risk) for risk in lapsed) / 2
-    print("AUC", wins / len(lapsed) / len(kept), len(lapsed), sum(lapsed) + sum(kept))
     assert wins / len(lapsed) / len(kept) >= 0.83 - 0.6 / sqrt(len(lapsed))
     assert abs(sum(lapsed) + sum(kept) - len(lapsed)) <= len(lapsed) / 4 + 4 * sqrt(len(lapsed))
 

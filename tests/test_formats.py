@@ -53,7 +53,9 @@ def jumbles(pieces, count, longest):
 
 def test_identity_numbers_are_tested_as_they_stand(spark):
     valid = ["S0000001A", "G0000000Z", "T1234567B\n", "F٠١٢٣٤٥٦C"]
-    invalid = ["M0000001A", "s0000001a", "S000001A", " S0000001A", "S0000001A\r", "S0000001A\n\n", "S000000²A", "", None]
+    invalid = [
+        "M0000001A", "s0000001a", "S000001A", " S0000001A", "S0000001A\r", "S0000001A\n\n", "S000000²A", "", None
+    ]
     assert evaluate(spark, nric_is_valid, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 
@@ -76,7 +78,9 @@ def test_damaged_dates(spark):
 
 
 def test_any_text_survives_as_a_literal(spark):
-    texts = [*NAMES, *jumbles(["'", "\\", "$", "{", "}", "${spark.master}", "%", "_", "u", "0041", "--", '"', "`"], 300, 6)]
+    texts = [
+        *NAMES, *jumbles(["'", "\\", "$", "{", "}", "${spark.master}", "%", "_", "u", "0041", "--", '"', "`"], 300, 6)
+    ]
     assert spark.range(1).selectExpr(f"array({', '.join(map(literal, texts))})").first()[0] == texts
 
 
@@ -102,12 +106,16 @@ def test_huge_and_deeply_nested_answers_do_not_fail_the_job(spark):
     licence = '{"type":"x","status":"Valid","expiryDate":""}'
     many = '{"status":{"statusCode":1},"vlInfos":[' + ",".join([licence] * 50_000) + "]}"
     bodies = [many, many + " ", answer_body(expiry='"' * 500_000), '{"a":' * 50_000 + "}"]
-    parsed = parse_responses(texts_frame(spark, bodies, "body")).selectExpr("outcome", "array_size(licences)", skeleton("body"))
+    parsed = parse_responses(texts_frame(spark, bodies, "body")).selectExpr(
+        "outcome", "array_size(licences)", skeleton("body")
+    )
     assert [row[:2] for row in parsed.collect()] == [("ok", 50_000), ("ok", 50_000), ("ok", 1), ("error", None)]
 
 
 def test_random_text_reads_as_the_csv_rules_say(spark):
-    texts = jumbles(["a", "b", " ", ",", ",", '"', '""', "\n", "\n", "\r", "\r\n", "\\", "\N{BYTE ORDER MARK}"], 20_000, 12)
+    texts = jumbles(
+        ["a", "b", " ", ",", ",", '"', '""', "\n", "\n", "\r", "\r\n", "\\", "\N{BYTE ORDER MARK}"], 20_000, 12
+    )
     for row in parse_csv_files(texts_frame(spark, texts), "text").collect():
         found = None
         if row.problem is None:
@@ -117,7 +125,9 @@ def test_random_text_reads_as_the_csv_rules_say(spark):
 
 
 def test_huge_csv_files_are_read_whole(spark):
-    texts = ["a\n" + "1\n" * 300_000, 'a\n"' + '""\n' * 300_000 + '"', ",".join(['"a"'] * 100_000), 'a\n"' + "x\n" * 300_000]
+    texts = [
+        "a\n" + "1\n" * 300_000, 'a\n"' + '""\n' * 300_000 + '"', ",".join(['"a"'] * 100_000), 'a\n"' + "x\n" * 300_000
+    ]
     parsed = parse_csv_files(texts_frame(spark, texts), "text").selectExpr("size(header)", "size(records)", "problem")
     assert parsed.collect() == [(1, 300_000, None), (1, 1, None), (100_000, 0, None), (1, 0, "ends inside quotes")]
 
@@ -129,7 +139,9 @@ def test_any_text_survives_being_stored_as_csv(spark, tmp_path):
     sealed.write(rows, len(texts))
     assert_same_rows(sealed.read(rows.schema, keep_null_marks=True), rows_of(rows))
     plain.write(rows)
-    nulled = [{name: None if value in formats.NULL_MARKS else value for name, value in row.items()} for row in rows_of(rows)]
+    nulled = [
+        {name: None if value in formats.NULL_MARKS else value for name, value in row.items()} for row in rows_of(rows)
+    ]
     assert_same_rows(plain.read(rows.schema), nulled)
     assert_same_rows(sealed.read(rows.schema), nulled)
 
@@ -186,7 +198,11 @@ def test_only_a_text_directly_in_the_container_means_loading():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(page=st.sampled_from([page for page in ODD_PAGES if page]), at=st.integers(0, 400), junk=st.text("<>/!-='\"&#;tdr 9"))
+@given(
+    page=st.sampled_from([page for page in ODD_PAGES if page]),
+    at=st.integers(0, 400),
+    junk=st.text("<>/!-='\"&#;tdr 9"),
+)
 def test_no_page_makes_the_reader_fail(page, at, junk):
     for broken in (page[:at], page[:at] + junk + page[at:], page[:at] + "&#" + "9" * 5000 + page[at:]):
         assert read_page(broken).outcome in ("no_container", "loading", "no_record", "no_table", "ok")

@@ -55,7 +55,9 @@ def test_a_placeholder_on_a_third_of_the_roster_is_split_among_tasks(as_if_large
     for part in range(4):
         numbers = range(part * 3000, (part + 1) * 3000)
         nrics = {number: f"S{number if number % 3 else 0:07}A" for number in numbers}
-        add_rows(tmp_path, "drivers", [account(row_id=number * 2654435761, nric=nric) for number, nric in nrics.items()])
+        add_rows(
+            tmp_path, "drivers", [account(row_id=number * 2654435761, nric=nric) for number, nric in nrics.items()]
+        )
         add_rows(tmp_path, "registry_responses", [response(number, nric=nric) for number, nric in nrics.items()])
     checked = checked_roster(as_if_large, str(tmp_path)).select("row_id", "remarks")
     assert "SortMergeJoin(skew=true)" in executed_plan(checked)

@@ -43,8 +43,12 @@ def test_a_failing_extract_is_reported_and_does_not_stop_the_others(spark, tmp_p
         return parameterized_extract(spark, data_dir, folder=tmp_path, extracts=extracts, queries=queries)
 
     assert run().select("extract_name", "row_id").collect() == [("all", 1)]
-    statuses = {row["extract_name"]: (row["status"], bool(row["error"])) for row in read_rows(tmp_path / "extract_status")}
-    assert statuses == dict.fromkeys(["unknown", "unbound", "crashing"], ("failed", True)) | {"all": ("completed", False)}
+    statuses = {
+        row["extract_name"]: (row["status"], bool(row["error"])) for row in read_rows(tmp_path / "extract_status")
+    }
+    assert statuses == dict.fromkeys(
+        ["unknown", "unbound", "crashing"], ("failed", True)
+    ) | {"all": ("completed", False)}
 
     add_rows(data_dir, "drivers", [account(row_id=2)])
     assert run().count() == 2
@@ -143,12 +147,16 @@ def options_for(*argv):
 def test_keyword_parameters_become_command_line_options():
     assert options_for("extract_roster", "in", "--folder", "out") == {"folder": "out", "encrypt": False}
     assert options_for("extract_roster", "in", "--folder", "out", "--encrypt")["encrypt"]
-    assert options_for("monthly_run", "in", "--folder", "out", "--run-date", "2026-01-31")["run_date"] == date(2026, 1, 31)
+    assert options_for(
+        "monthly_run", "in", "--folder", "out", "--run-date", "2026-01-31"
+    )["run_date"] == date(2026, 1, 31)
     streamed = options_for("stream_retry_bursts", "in", "--folder", "out", "--poll-seconds", "60")
     assert streamed["schedule"] == Schedule(poll_seconds=60)
 
 
-@pytest.mark.parametrize("argv", [("monthly_run", "in"), ("validate_roster", "in"), ("compliance_check_shard", "in", "--folder", "out")])
+@pytest.mark.parametrize(
+    "argv", [("monthly_run", "in"), ("validate_roster", "in"), ("compliance_check_shard", "in", "--folder", "out")]
+)
 def test_a_command_must_say_where_its_result_goes_and_which_shard_it_means(argv):
     with pytest.raises(SystemExit):
         options_for(*argv)

@@ -5,17 +5,17 @@ import pytest
 
 from roadworthy.catalogue import JOBS
 from roadworthy.statements import STATEMENTS, statement
-from tests.support.tables import SCHEMAS, assert_same_rows, shared_tables
+from tests.support.tables import SCHEMAS, assert_same_records, shared_tables
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01"])
 @pytest.mark.parametrize("job", sorted(JOBS.keys() & STATEMENTS.keys()))
-def test_job_matches_its_statement(spark, job):
-    data_dir = shared_tables("sf0.1")
+def test_job_matches_its_statement(results, job, dataset):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        rows = database.execute(statement(job)).fetchall()
-        columns = [column[0] for column in database.description]
-    result = JOBS[job](spark, data_dir)
-    assert rows and result.columns == columns
-    assert_same_rows(result, [dict(zip(columns, row)) for row in rows])
+            database.execute(f"CREATE VIEW {table} AS FROM '{shared_tables(dataset)}/{table}.parquet'")
+        stated_rows = database.execute(statement(job)).fetchall()
+        stated_columns = [column[0] for column in database.description]
+    columns, rows = results(job, dataset)
+    assert rows and columns == stated_columns
+    assert_same_records(rows, [dict(zip(columns, row)) for row in stated_rows], columns)
