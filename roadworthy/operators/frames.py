@@ -73,6 +73,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggr
     return aggregate(rows, keys, _latest=winner, **aggregates).selectExpr(*keys, "_latest.*", *aggregates)
 
 
+def only_keys_of(reduced: DataFrame, wanted: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Of a table just reduced by ``keys``, the rows whose key ``wanted`` has, or all rows if that is None.
+
+    Catalyst moves this join ahead of the reduction if the wanted side is small enough to broadcast.
+    """
+    return reduced if wanted is None else reduced.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", only_where: str | None = None
 ) -> DataFrame:

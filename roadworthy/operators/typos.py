@@ -29,7 +29,8 @@ def one_typo_apart(
     asked = typed.selectExpr(*within, text, f"explode(sequence(1, length({text}) + 1)) AS _at").selectExpr(
         *within, text, f"inline({origins})"
     )
-    pairs = balanced_join(filed, asked, [*within, "_gap", "_rest"]).where(f"{text} <> {candidate}")
+    # Spark's size estimates overlook how far both sides were exploded, so it must not pick one to broadcast.
+    pairs = balanced_join(filed, asked.hint("merge"), [*within, "_gap", "_rest"]).where(f"{text} <> {candidate}")
     return pairs.select(*within, text, candidate).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Jobs on the encrypted archive of past runs."""
+"""Jobs on the encrypted archive of past runs: its table or, given an ``archive_folder``, the files in that tree."""
 
 from datetime import date
 
@@ -10,16 +10,16 @@ from roadworthy.operators.shards import SHARD_COUNT
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE, configured_key
 from roadworthy.sources.archive import (
-    IS_ROSTER,
     IS_SHARD,
+    ROSTER_PATH,
     RUN_NAME,
     SHARD_COLUMNS,
     SHARD_NUMBER,
+    SHARD_PATH,
     find_shards,
     read_archive,
 )
 from roadworthy.sources.report import collate
-from roadworthy.sources.tables import read_table
 from roadworthy.sources.workspace import job_folder
 
 _RECORD_KEY = ["driver_id", "nric", "birth"]
@@ -31,27 +31,29 @@ def collate_report(
     *,
     folder: str | None = None,
     run_date: date = RUN_DATE,
-    shard_folder: str | None = None,
+    archive_folder: str | None = None,
 ) -> DataFrame:
     """Decrypt all result shards and merge them by column name into the plain CSV report of the run date.
 
-    The shards are those of the archive or, with ``shard_folder``, those at any depth under that folder. Finding
-    none is an error, so that a wrong path never passes for a clean report. Returns the report's records.
+    Finding no shard is an error, so that a wrong path never passes for a clean report. Returns the report's records.
     """
-    shards = find_shards(spark, shard_folder) if shard_folder else read_archive(spark, data_dir, IS_SHARD)
+    shards = find_shards(spark, data_dir, archive_folder)
     if shards.isEmpty():
-        raise FileNotFoundError(f"No result shards in {shard_folder or data_dir}")
+        raise FileNotFoundError(f"No result shards in {archive_folder or data_dir}")
     folder = job_folder(spark, folder, "collate_report")
     report = collate(shards, folder, run_date, configured_key(spark), SHARD_COLUMNS)
     return report.select("file_path", "record_no", *SHARD_COLUMNS, "report_date")
 
 
-def archive_reconciliation(spark: SparkSession, data_dir: str, *, shard_count: int = SHARD_COUNT) -> DataFrame:
+def archive_reconciliation(
+    spark: SparkSession, data_dir: str, *, shard_count: int = SHARD_COUNT, archive_folder: str | None = None
+) -> DataFrame:
     """Audit each archived run: which shards are missing, and whether they hold each roster record exactly once.
 
     Only files that open and can be read count. Records are compared by account, identity number and birth date.
     """
-    files = parse_sealed_csv_files(read_archive(spark, data_dir, f"{IS_ROSTER} OR {IS_SHARD}"), configured_key(spark))
+    sealed = read_archive(spark, data_dir, archive_folder, f"{ROSTER_PATH}|{SHARD_PATH}")
+    files = parse_sealed_csv_files(sealed, configured_key(spark))
     described = files.selectExpr(
         f"{RUN_NAME} AS run_name", f"{IS_SHARD} AS is_shard", f"{SHARD_NUMBER} AS shard", "header", "records", "problem"
     )
@@ -70,18 +72,18 @@ def archive_reconciliation(spark: SparkSession, data_dir: str, *, shard_count: i
         "extra_records": "sum(greatest(in_shards - in_roster, 0))",
     }
     audits = aggregate(tallies, ["run_name"], shard_files="sum(shard_files)", shards="collect_set(shard)", **counts)
-    runs = read_table(spark, data_dir, "sealed_files").selectExpr(f"{RUN_NAME} AS run_name").distinct()
+    runs = read_archive(spark, data_dir, archive_folder).selectExpr(f"{RUN_NAME} AS run_name").distinct()
     missing = f"sort_array(array_except(sequence(0, {shard_count - 1}), coalesce(shards, array())))"
     every_run = runs.join(audits, "run_name", "left").fillna(0)
     return every_run.selectExpr("run_name", "shard_files", f"{missing} AS missing_shards", *counts)
 
 
-def archive_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_flag_history(spark: SparkSession, data_dir: str, *, archive_folder: str | None = None) -> DataFrame:
     """Show in how many archived runs each person was checked and flagged, and what for most recently.
 
     A failed lookup is no flag. People who were never flagged are left out.
     """
-    files = parse_sealed_csv_files(read_archive(spark, data_dir, IS_SHARD), configured_key(spark))
+    files = parse_sealed_csv_files(read_archive(spark, data_dir, archive_folder, SHARD_PATH), configured_key(spark))
     records = csv_records(derive(files, run_name=RUN_NAME), ["nric", "remarks"]).where("nric IS NOT NULL")
     by_run = aggregate(
         records,

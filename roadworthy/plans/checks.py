@@ -1,6 +1,11 @@
-"""The licence check as it is run: from a roster and the registry's answers to stored, sealed results."""
+"""The licence check as it is run: from a roster and the registry's answers to stored, sealed results.
+
+With ``from_snapshot``, a check takes its roster from the sealed snapshot that ``extract_roster`` left in the
+same folder. Shards that are checked at different times then all belong to one roster.
+"""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from itertools import batched
 
@@ -20,14 +25,14 @@ from roadworthy.operators.sealing import seal
 from roadworthy.operators.shards import SHARD_COUNT, plan_shards
 from roadworthy.operators.verdict import check
 from roadworthy.plans.inputs import portal_answers, registry_answers
-from roadworthy.plans.roster import extract_roster
+from roadworthy.plans.roster import extract_roster, sealed_snapshot
 from roadworthy.policy import PORTAL, STANDARD, TRIAL, Policy
 from roadworthy.settings import RUN_DATE, configured_key
-from roadworthy.sources.archive import IS_ROSTER, read_archive
+from roadworthy.sources.archive import ROSTER_PATH, read_archive
 from roadworthy.sources.files import ROWS_PER_SEALED_FILE, PlainCsv
 from roadworthy.sources.report import write_report
 from roadworthy.sources.shard_store import ShardStore
-from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
+from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, SCHEMAS, read_table
 from roadworthy.sources.workspace import checkpointed, job_folder, quarantine, store_table
 
 RESULT_COLUMNS = ("row_id", *ROSTER_COLUMNS, "expiry", "remarks")
@@ -36,7 +41,7 @@ RESULT_COLUMNS = ("row_id", *ROSTER_COLUMNS, "expiry", "remarks")
 PORTAL_SOURCE = "LTA"
 PORTAL_RESULT_COLUMNS = ("row_id", *ROSTER_COLUMNS[:7], "expiry", "source", "remarks", *ROSTER_COLUMNS[7:])
 
-_PROGRESS_SCHEMA = "row_id bigint, shard int, attempt int, driver_id bigint, expiry string, remarks string"
+_STORED_SCHEMA = f"{SCHEMAS['drivers']}, expiry string, source string, remarks string, shard int, attempt int"
 
 
 def compliance_check(
@@ -46,6 +51,7 @@ def compliance_check(
     folder: str | None = None,
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
+    from_snapshot: bool = False,
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Check every roster row against the registry's latest JSON answer, and store the result as sealed shards.
@@ -53,12 +59,12 @@ def compliance_check(
     Returns the stored rows: the roster with the registry's ``expiry`` and the ``remarks`` that say why a row
     fails, null if it passes. A failed or malformed lookup marks only its own row, as ``Error``.
     """
-    roster = read_table(spark, data_dir, "drivers")
-    answers = registry_answers(spark, data_dir)
-    result = check(roster, answers, policy).select(*RESULT_COLUMNS)
-    store = _shard_store(spark, folder, "compliance_check", run_date)
-    store.write(result, plan_shards(roster, shard_count))
-    return store.read(result.schema)
+    folder = job_folder(spark, folder, "compliance_check")
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
+        checked = check(roster, registry_answers(spark, data_dir), policy)
+        store.write(checked.select(*RESULT_COLUMNS), plan_shards(roster, shard_count))
+    return store.read(_typed(*RESULT_COLUMNS))
 
 
 def compliance_check_html(
@@ -68,6 +74,7 @@ def compliance_check_html(
     folder: str | None = None,
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
+    from_snapshot: bool = False,
     policy: Policy = PORTAL,
 ) -> DataFrame:
     """Check every roster row against its latest saved portal page, and store the result as sealed shards.
@@ -75,12 +82,11 @@ def compliance_check_html(
     This is the check to run when the JSON service is not available. A missing or broken page marks only its
     own row.
     """
-    roster = read_table(spark, data_dir, "drivers")
-    answers = portal_answers(spark, data_dir)
-    result = derive(check(roster, answers, policy), source=f"'{PORTAL_SOURCE}'").select(*PORTAL_RESULT_COLUMNS)
-    store = _shard_store(spark, folder, "compliance_check_html", run_date)
-    store.write(result, plan_shards(roster, shard_count))
-    return store.read(result.schema)
+    folder = job_folder(spark, folder, "compliance_check_html")
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
+        store.write(_portal_results(roster, portal_answers(spark, data_dir), policy), plan_shards(roster, shard_count))
+    return store.read(_typed(*PORTAL_RESULT_COLUMNS))
 
 
 def compliance_check_shard(
@@ -91,18 +97,25 @@ def compliance_check_shard(
     folder: str | None = None,
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
+    from_snapshot: bool = False,
+    portal: bool = False,
 ) -> DataFrame:
-    """Check or redo one shard of the roster, leaving the stored results of all others as they are."""
-    roster = read_table(spark, data_dir, "drivers")
-    plan = plan_shards(roster, shard_count)
-    rows = plan.select(roster, [shard])
-    answers = registry_answers(spark, data_dir, wanted=rows)
-    result = check(rows, answers).select(*RESULT_COLUMNS)
-    store = _shard_store(spark, folder, "compliance_check_shard", run_date)
-    store.write_shard(result, plan, shard)
-    return store.read(result.schema, shard).selectExpr(
-        "row_id", f"'{store.month_label}' AS month_label", f"{shard} AS shard", "driver_id", "expiry", "remarks"
-    )
+    """Check or redo one shard of the roster, leaving the stored results of all others as they are.
+
+    The shard is one of ``compliance_check`` or, with ``portal``, one of ``compliance_check_html``.
+    """
+    folder = job_folder(spark, folder, "compliance_check_shard")
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
+        plan = plan_shards(roster, shard_count)
+        rows = plan.select(roster, [shard])
+        if portal:
+            result = _portal_results(rows, portal_answers(spark, data_dir, wanted=rows), PORTAL)
+        else:
+            result = check(rows, registry_answers(spark, data_dir, wanted=rows)).select(*RESULT_COLUMNS)
+        store.write_shard(result, plan, shard)
+    stored = store.read(_typed("row_id", "shard", "driver_id", "expiry", "remarks"), shard)
+    return stored.selectExpr("row_id", f"'{store.month_label}' AS month_label", "* EXCEPT (row_id)")
 
 
 def resumable_check(
@@ -112,6 +125,7 @@ def resumable_check(
     folder: str | None = None,
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
+    from_snapshot: bool = False,
     shards_per_commit: int = 20,
     shards: Iterable[int] | None = None,
 ) -> DataFrame:
@@ -121,19 +135,20 @@ def resumable_check(
     alone and replaces whatever the others hold. If the roster has since grown or shrunk, it starts over.
     ``shards`` limits an attempt to some of them. Returns all stored rows with the ``attempt`` that wrote them.
     """
-    store = _shard_store(spark, folder, "resumable_check", run_date)
-    roster = read_table(spark, data_dir, "drivers")
-    plan = plan_shards(roster, shard_count)
-    finished = store.finished_shards(plan)
-    if pending := sorted(set(range(shard_count) if shards is None else shards) - finished):
-        attempt = store.begin_attempt(plan)
-        with cached(registry_answers(spark, data_dir, wanted=plan.select(roster, pending))) as answers:
-            for group in batched(pending, shards_per_commit):
-                result = check(plan.select(roster, group), answers).selectExpr(*RESULT_COLUMNS, f"{attempt} AS attempt")
-                store.write(result, plan, group, keep_others=bool(finished))
-                store.mark_finished(plan, group)
-                finished.update(group)
-    return store.read(StructType.fromDDL(_PROGRESS_SCHEMA))
+    folder = job_folder(spark, folder, "resumable_check")
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
+        plan = plan_shards(roster, shard_count)
+        finished = store.finished_shards(plan)
+        if pending := sorted(set(range(shard_count) if shards is None else shards) - finished):
+            columns = (*RESULT_COLUMNS, f"{store.begin_attempt(plan)} AS attempt")
+            with cached(registry_answers(spark, data_dir, wanted=plan.select(roster, pending))) as answers:
+                for group in batched(pending, shards_per_commit):
+                    result = check(plan.select(roster, group), answers).selectExpr(*columns)
+                    store.write(result, plan, group, keep_others=bool(finished))
+                    store.mark_finished(plan, group)
+                    finished.update(group)
+    return store.read(_typed("row_id", "shard", "attempt", "driver_id", "expiry", "remarks"))
 
 
 def monthly_run(
@@ -151,13 +166,10 @@ def monthly_run(
     three outputs. Returns the report.
     """
     folder = job_folder(spark, folder, "monthly_run")
-    store = _shard_store(spark, folder, "monthly_run", run_date)
-    answers = registry_answers(spark, data_dir)
-    with cached(extract_roster(spark, data_dir, folder=folder, encrypt=True)) as snapshot:
-        plan = plan_shards(snapshot, shard_count)
-        result = check(snapshot, answers).select(*RESULT_COLUMNS)
-        store.write(result, plan)
-    return write_report(store.read(plan.label(result).schema), folder, run_date)
+    extract_roster(spark, data_dir, folder=folder, encrypt=True)
+    compliance_check(spark, data_dir, folder=folder, run_date=run_date, shard_count=shard_count, from_snapshot=True)
+    shards = ShardStore(spark, folder, run_date, configured_key(spark))
+    return write_report(shards.read(_typed(*RESULT_COLUMNS, "shard")), folder, run_date)
 
 
 def compliance_check_sample(
@@ -176,7 +188,9 @@ def compliance_check_sample(
     return result
 
 
-def compliance_check_sealed(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def compliance_check_sealed(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, archive_folder: str | None = None
+) -> DataFrame:
     """Check every sealed roster in the archive against the registry's latest answers, storing no plaintext.
 
     Each roster's result goes to the table ``sealed_results`` as sealed CSV, in parts if it is long. Rosters
@@ -186,7 +200,8 @@ def compliance_check_sealed(spark: SparkSession, data_dir: str, *, folder: str |
     key = configured_key(spark)
     columns = [*ROSTER_COLUMNS, "expiry", "remarks"]
     answers = registry_answers(spark, data_dir)
-    files = parse_sealed_csv_files(read_archive(spark, data_dir, IS_ROSTER).drop("modified_at"), key)
+    sealed = read_archive(spark, data_dir, archive_folder, ROSTER_PATH)
+    files = parse_sealed_csv_files(sealed.drop("modified_at"), key)
     with cached(require_integers(files, ["car_type"])) as rosters:
         checked = check(csv_records(rosters, ROSTER_COLUMNS, integers=["car_type"], header_rows=True), answers)
         before_part = f"coalesce((record_no - 1) DIV {ROWS_PER_SEALED_FILE}, 0) * {ROWS_PER_SEALED_FILE}"
@@ -200,5 +215,20 @@ def compliance_check_sealed(spark: SparkSession, data_dir: str, *, folder: str |
     )
 
 
-def _shard_store(spark: SparkSession, folder: str | None, job: str, run_date: date) -> ShardStore:
-    return ShardStore(spark, job_folder(spark, folder, job), run_date, configured_key(spark))
+def _roster_to_check(
+    spark: SparkSession, data_dir: str, folder: str, from_snapshot: bool
+) -> AbstractContextManager[DataFrame]:
+    """Planning the shards takes several passes, so a snapshot is kept decrypted for the length of the check."""
+    if from_snapshot:
+        return cached(sealed_snapshot(spark, folder).read(_typed("row_id", *ROSTER_COLUMNS)))
+    return nullcontext(read_table(spark, data_dir, "drivers"))
+
+
+def _portal_results(roster: DataFrame, answers: DataFrame, policy: Policy) -> DataFrame:
+    return derive(check(roster, answers, policy), source=f"'{PORTAL_SOURCE}'").select(*PORTAL_RESULT_COLUMNS)
+
+
+def _typed(*columns: str) -> StructType:
+    """The schema under which to read these columns of a stored snapshot or shard."""
+    known = StructType.fromDDL(_STORED_SCHEMA)
+    return StructType([known[column] for column in columns])

@@ -1,4 +1,7 @@
-"""Jobs that seal, open and re-key personal data."""
+"""Jobs that seal, open and re-key personal data.
+
+Files come from the input tables, or from a ``csv_folder`` or ``archive_folder`` if one is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,7 @@ from roadworthy.operators.sealing import SEALED_AT, seal, try_unseal, unseal, un
 from roadworthy.settings import configured_key
 from roadworthy.sources.archive import read_archive
 from roadworthy.sources.tables import ROSTER_COLUMNS, ROSTER_SCHEMA, read_table
+from roadworthy.sources.uploads import read_uploads
 from roadworthy.sources.workspace import job_folder, store_table
 
 _PLAIN_BYTES = "CAST(length(content) AS bigint) AS plain_bytes"
@@ -27,10 +31,12 @@ def encrypt_records(spark: SparkSession, data_dir: str, *, folder: str | None =
     return opened.select("row_id", "token", "record.*")
 
 
-def encrypt_files(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def encrypt_files(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Store every uploaded roster file as one token, and return the size and digest of what each opens to."""
     key = configured_key(spark)
-    files = spread(read_table(spark, data_dir, "roster_files").where("csv_text IS NOT NULL"), "file_id")
+    files = read_uploads(spark, data_dir, csv_folder).where("csv_text IS NOT NULL")
     sealed = seal(files, "csv_text", key).select("file_id", "token")
     stored = store_table(sealed, job_folder(spark, folder, "encrypt_files"), "sealed_uploads")
     return unseal(stored, key).selectExpr(
@@ -38,18 +44,22 @@ def encrypt_files(spark: SparkSession, data_dir: str, *, folder: str | None = No
     )
 
 
-def decrypt_files(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def decrypt_files(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, archive_folder: str | None = None
+) -> DataFrame:
     """Decrypt the archive into the table ``decrypted_files``, and report each file as ok, malformed or rejected.
 
     A rejected file is well-formed, but altered or sealed with another key.
     """
-    opened = try_unseal(read_archive(spark, data_dir), configured_key(spark))
+    opened = try_unseal(read_archive(spark, data_dir, archive_folder), configured_key(spark))
     files = opened.selectExpr("file_path", "seal_outcome AS outcome", f"{SEALED_AT} AS sealed_at", "content")
     stored = store_table(files, job_folder(spark, folder, "decrypt_files"), "decrypted_files")
     return stored.selectExpr("file_path", "outcome", "sealed_at", _PLAIN_BYTES, _PLAIN_SHA256)
 
 
-def rotate_file_key(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def rotate_file_key(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, archive_folder: str | None = None
+) -> DataFrame:
     """Seal the archive anew with the next key, keeping each file's sealing time and storing no plaintext.
 
     Files under the old or the current key are re-encrypted and those already under the next key are copied, so
@@ -58,7 +68,7 @@ def rotate_file_key(spark: SparkSession, data_dir: str, *, folder: str | None =
     """
     folder = job_folder(spark, folder, "rotate_file_key")
     keys = {generation: configured_key(spark, generation) for generation in ("current", "old", "next")}
-    opened = unseal_with_any(read_archive(spark, data_dir), keys)
+    opened = unseal_with_any(read_archive(spark, data_dir, archive_folder), keys)
     outdated = "IF(opened_with <> 'next', content, NULL)"
     resealed = seal(opened, outdated, keys["next"], into="fresh", seconds="sealed_seconds")
     outcomes = resealed.selectExpr("file_path", "modified_at", "coalesce(fresh, token) AS token", "opened_with")

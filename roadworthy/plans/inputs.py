@@ -15,9 +15,9 @@ def registry_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | Non
     return latest_answers(spread(read_table(spark, data_dir, "registry_responses"), *IDENTITY), wanted)
 
 
-def portal_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer on each identity's latest saved page."""
-    return latest_page_answers(spread(read_table(spark, data_dir, "portal_pages"), *IDENTITY))
+def portal_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The answer on each identity's latest saved page, optionally only for the identities in ``wanted``."""
+    return latest_page_answers(spread(read_table(spark, data_dir, "portal_pages"), *IDENTITY), wanted)
 
 
 def checked_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def fetch_registry_responses(
     *,
     folder: str | None = None,
     fresh_from: date | None = None,
+    retry_failed: bool = False,
     lookups_per_commit: int = 100_000,
     transport: Transport | None = None,
     pace: Pace = Pace(),
@@ -32,12 +33,14 @@ def fetch_registry_responses(
 
     Lookups are appended to the table ``registry_responses`` in the job's folder, a group at a time. An identity
     that is already logged there, on or after ``fresh_from`` if that is given, is not asked again, so a stopped
-    run carries on where it was. Returns the log.
+    run carries on where it was. With ``retry_failed``, only a readable answer counts as logged. Returns the log.
     """
     folder = job_folder(spark, folder, "fetch_registry_responses")
     transport = transport or configured_transport(spark)
     logged = _fetched_log(spark, folder)
     done = logged.where(f"fetched_at >= {literal(midnight(fresh_from))}") if fresh_from else logged
+    if retry_failed:
+        done = classify_responses(done).where(f"NOT {FAILED}")
     wanted = read_table(spark, data_dir, "drivers").where(identity_is_valid()).select(*IDENTITY).distinct()
     with cached(wanted.join(done.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")) as pending:
         groups = ceil(pending.count() / lookups_per_commit)

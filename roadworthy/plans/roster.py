@@ -39,6 +39,11 @@ ROUTINE_EXTRACTS = tuple(
 _PROFILED_FIELDS = ["nric", "birth", "vl_expiry_date"]
 
 
+def sealed_snapshot(spark: SparkSession, folder: str) -> SealedCsv:
+    """Where a run keeps its sealed copy of the roster."""
+    return SealedCsv(spark, folder, "sealed_roster", configured_key(spark))
+
+
 def extract_roster(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, encrypt: bool = False
 ) -> DataFrame:
@@ -49,7 +54,7 @@ def extract_roster(
     folder = job_folder(spark, folder, "extract_roster")
     roster = run_saved_query(spark, data_dir, WHOLE_ROSTER)
     if encrypt:
-        snapshot = SealedCsv(spark, folder, "sealed_roster", configured_key(spark))
+        snapshot = sealed_snapshot(spark, folder)
         snapshot.write(roster, roster.count())
     else:
         snapshot = PlainCsv(spark, folder, "roster")

@@ -14,21 +14,25 @@ from roadworthy.sources.tables import ROSTER_COLUMNS, read_table
 
 SHARD_COLUMNS = (*ROSTER_COLUMNS, "expiry", "source", "remarks")
 
-_ARCHIVED_SHARD_PATH = r"(?:\A|/)licence_check[^/]*\.csv\z"
+ROSTER_PATH = r"(?:\A|/)drivers\.csv\z"
+SHARD_PATH = r"(?:\A|/)licence_check[^/]*\.csv\z"
 _SHARD_NUMBER = r"_([0-9]+)\.csv\z"
 
 # Expressions over a table of files.
 RUN_NAME = "substring_index(file_path, '/', 1)"
-IS_ROSTER = "substring_index(file_path, '/', -1) = 'drivers.csv'"
-IS_SHARD = f"file_path RLIKE {literal(_ARCHIVED_SHARD_PATH)}"
+IS_SHARD = f"file_path RLIKE {literal(SHARD_PATH)}"
 SHARD_NUMBER = f"try_cast(regexp_extract(file_path, {literal(_SHARD_NUMBER)}, 1) AS int)"
 
 
-def read_archive(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    """The archive's files that meet the condition, ready to be decrypted in parallel."""
-    return spread(read_table(spark, data_dir, "sealed_files").where(condition), "file_path")
+def read_archive(spark: SparkSession, data_dir: str, archive_folder: str | None, path_pattern: str = "") -> DataFrame:
+    """The sealed files whose path matches a pattern, from the table or else from any depth of a folder."""
+    if archive_folder is not None:
+        return as_tokens(read_files(spark, archive_folder, path_pattern))
+    files = read_table(spark, data_dir, "sealed_files")
+    return spread(files.where(f"file_path RLIKE {literal(path_pattern)}"), "file_path")
 
 
-def find_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The sealed shards in a folder tree: those named as in the archive and those that a check stored."""
-    return as_tokens(read_files(spark, folder, f"{_ARCHIVED_SHARD_PATH}|{STORED_SHARD_PATH}"))
+def find_shards(spark: SparkSession, data_dir: str, archive_folder: str | None) -> DataFrame:
+    """The sealed result shards. In a folder, those that a check has stored there count too."""
+    pattern = SHARD_PATH if archive_folder is None else f"{SHARD_PATH}|{STORED_SHARD_PATH}"
+    return read_archive(spark, data_dir, archive_folder, pattern)

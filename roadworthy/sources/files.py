@@ -56,7 +56,7 @@ def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empt
 
 def as_tokens(files: DataFrame) -> DataFrame:
     """Files that hold one ``token`` each, with or without a final line break."""
-    return files.selectExpr("file_path", r"trim(TRAILING '\r\n' FROM CAST(content AS string)) AS token")
+    return files.selectExpr("* EXCEPT (content)", r"trim(TRAILING '\r\n' FROM CAST(content AS string)) AS token")
 
 
 class PlainCsv:

@@ -96,6 +96,10 @@ def test_failures_are_retried_and_logged_and_the_log_feeds_the_check(spark, tmp_
     verdicts = checked_roster(spark, str(tmp_path)).select("row_id", "remarks").collect()
     assert dict(verdicts) == {0: None, 1: "Revoked", 2: "Error", 3: "Error"}
 
+    fetch_registry_responses(spark, str(tmp_path), folder=tmp_path, transport=always_valid(), retry_failed=True)
+    verdicts = checked_roster(spark, str(tmp_path)).select("row_id", "remarks").collect()
+    assert dict(verdicts) == {0: None, 1: "Revoked", 2: None, 3: None}
+
 
 def test_requests_keep_to_the_rate_and_stale_identities_are_asked_again(spark, tmp_path):
     add_rows(tmp_path, "drivers", [account(row_id=number, nric=f"S000000{number}A") for number in range(6)])
