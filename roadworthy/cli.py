@@ -7,14 +7,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import fields, is_dataclass
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args
 
 from roadworthy.catalogue import JOBS
 from roadworthy.session import build_session
+from roadworthy.sources.registry import Pace
+from roadworthy.streaming.runner import Schedule
 
+_OPTION_GROUPS = (Pace, Schedule)
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 # These decide what is written or replaced, so a command never leaves them to a default.
@@ -51,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         result.add_argument("--output", help="a new folder to write the returned rows to, as Parquet")
         result.add_argument("--show", type=int, metavar="N", help="print the first N returned rows")
         for parameter in _options(job):
-            if is_dataclass(parameter.annotation):
+            if parameter.annotation in _OPTION_GROUPS:
                 for field in fields(parameter.annotation):
                     _add_option(command, field.name, field.type, field.default)
             else:
@@ -64,7 +67,7 @@ def job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, objec
     given = vars(arguments)
     options = {}
     for parameter in _options(job):
-        if is_dataclass(group := parameter.annotation):
+        if (group := parameter.annotation) in _OPTION_GROUPS:
             options[parameter.name] = group(**{field.name: given[field.name] for field in fields(group)})
         elif parameter.name in given:
             options[parameter.name] = given[parameter.name]

@@ -54,8 +54,8 @@ def require_integers(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     bad_value = f"NOT {csv_text.is_null_mark(value)} AND {csv_text.whole_number(value)} IS NULL"
     for column in columns:
         problem = f"IF(exists(records, record -> {bad_value}), {literal(f'{column} is not an integer')}, NULL)"
-        tested = derive_once(derive(parsed, _place=_place(column)), _problem=f"coalesce(problem, {problem})")
-        parsed = tested.selectExpr("* EXCEPT (problem, _problem, _place)", "_problem AS problem")
+        placed = derive(parsed, _place=_place(column))
+        parsed = derive_once(placed, problem=f"coalesce(problem, {problem})").drop("_place")
     return parsed
 
 

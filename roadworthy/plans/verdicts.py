@@ -84,16 +84,14 @@ def policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     policies = rules.selectExpr("collect_set(policy_name)").scalar()
     standard = checked_roster(spark, data_dir).withColumn("policies", policies)
-    cases = (
-        standard.selectExpr(
-            "* EXCEPT (policies, valid_expiries, expiry, remarks)",
-            "struct(expiry, remarks) AS standard",
-            "explode(policies) AS policy_name",
-        )
-        .join(by_class, ["policy_name", "type", "car_type"], "left")
-        .join(by_type, ["policy_name", "type"], "left")
-        .join(rankings, "policy_name", "left")
+    cases = standard.selectExpr(
+        "* EXCEPT (policies, expiry, remarks)",
+        "struct(expiry, remarks) AS standard",
+        "explode(policies) AS policy_name",
     )
+    cases = balanced_join(cases, by_class, ["policy_name", "type", "car_type"], "left")
+    cases = balanced_join(cases, by_type, ["policy_name", "type"], "left")
+    cases = balanced_join(cases, rankings, ["policy_name"], "left")
     return judge(cases, types="coalesce(class_types, other_types)", ranking="ranking").selectExpr(
         "policy_name", "row_id", "expiry", "remarks", "struct(expiry, remarks) <> standard AS differs"
     )

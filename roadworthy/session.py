@@ -1,12 +1,10 @@
 """A Spark session suited to these jobs. They also run in a session that the caller has made."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "roadworthy",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on a dominant identity rely on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
@@ -27,7 +25,10 @@ DEFAULTS = {
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the given properties, filling in defaults where the cluster has set none."""
-    conf = SparkConf().setAll(list((overrides or {}).items()))
+    given = list((overrides or {}).items())
+    # A SparkConf sees what spark-submit and spark-defaults.conf have set only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for name, value in DEFAULTS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from inspect import signature
 from io import BytesIO
 from math import inf
 from types import SimpleNamespace
@@ -148,6 +149,15 @@ def options_for(*argv):
     return cli.job_options(JOBS[arguments.job], arguments)
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_every_job_can_be_called_from_the_command_line(job):
+    required = {"folder": "out", "shard": "0", "cutoff": "2026-01-01", "retain_from": "2026-01-01"}
+    parameters = signature(JOBS[job]).parameters
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in required.items() if name in parameters]
+    for name, value in options_for(job, "in", "--show=1", *flags).items():
+        assert name in (*required, "run_date") or value == parameters[name].default
+
+
 def test_keyword_parameters_become_command_line_options():
     assert options_for("extract_roster", "in", "--folder", "out") == {"folder": "out", "encrypt": False}
     assert options_for("extract_roster", "in", "--folder", "out", "--encrypt")["encrypt"]
