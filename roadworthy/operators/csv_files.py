@@ -1,6 +1,6 @@
 """Parses a table of CSV files, one file per row, each by its own header.
 
-Spark's CSV reader aligns the files of a folder by position and judges record by record. Uploads and archived
+Spark's CSV reader aligns the files of a folder by position and accepts record by record. Uploads and archived
 shards differ in column order, and a damaged file must be refused as a whole, so they are parsed here.
 """
 

@@ -70,7 +70,7 @@ def attach_answers(roster: DataFrame, answers: DataFrame, policy: Policy = STAND
     return balanced_join(validated, answers, IDENTITY, "left", only_where="identity_valid")
 
 
-def judge(
+def decide(
     rows: DataFrame, policy: Policy = STANDARD, *, types: str | None = None, ranking: str | None = None
 ) -> DataFrame:
     """Add ``expiry`` and ``remarks`` to rows that carry their answer, and the ``valid_expiries`` behind them.
@@ -96,16 +96,16 @@ def judge(
             THEN {first_ranked_status("_eligible.licence_status", ranking or text_array(policy.ranked_statuses))}
         WHEN array_contains({absent}, 'expiry') THEN '{Remark.UNREADABLE_TABLE}' END"""
     expiry = f"array_max(array_except(valid_expiries, {text_array(policy.ignored_expiries)}))"
-    judged = derive_once(valid, expiry=expiry, remarks=remarks).drop("_types", "_eligible")
-    return reconcile_expiry(judged) if policy.reconciles_expiry else judged
+    decided = derive_once(valid, expiry=expiry, remarks=remarks).drop("_types", "_eligible")
+    return reconcile_expiry(decided) if policy.reconciles_expiry else decided
 
 
-def reconcile_expiry(judged: DataFrame) -> DataFrame:
+def reconcile_expiry(decided: DataFrame) -> DataFrame:
     """Flag licensed rows unless ``expiry`` and ``vl_expiry_date`` are both present and the same text."""
     mismatch = f"IF(expiry = vl_expiry_date, NULL, '{Remark.MISMATCHED_EXPIRY}')"
-    return derive(judged, remarks=f"coalesce(remarks, {mismatch})")
+    return derive(decided, remarks=f"coalesce(remarks, {mismatch})")
 
 
 def check(roster: DataFrame, answers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Give every roster row its verdict. The result also holds the columns of the answer used."""
-    return judge(attach_answers(roster, answers, policy), policy)
+    return decide(attach_answers(roster, answers, policy), policy)

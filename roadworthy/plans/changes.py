@@ -126,6 +126,7 @@ def incremental_recheck(
     """Load a verdict table with what was stored before the cut-off, update it with the rest, and show the effect.
 
     The result equals a full check of the current accounts, although the update rechecks only the touched ones.
+    A folder takes these two loads once; later ones are made with ``VerdictTable.load``.
     """
     table = VerdictTable(spark, job_folder(spark, folder, "incremental_recheck"))
     changes, responses = (read_table(spark, data_dir, name) for name in ("roster_changes", "registry_responses"))

@@ -166,10 +166,11 @@ def monthly_run(
     three outputs. Returns the report.
     """
     folder = job_folder(spark, folder, "monthly_run")
-    extract_roster(spark, data_dir, folder=folder, encrypt=True)
-    compliance_check(spark, data_dir, folder=folder, run_date=run_date, shard_count=shard_count, from_snapshot=True)
-    shards = ShardStore(spark, folder, run_date, configured_key(spark))
-    return write_report(shards.read(_typed(*RESULT_COLUMNS, "shard")), folder, run_date)
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with cached(extract_roster(spark, data_dir, folder=folder, encrypt=True)) as snapshot:
+        checked = check(snapshot, registry_answers(spark, data_dir))
+        store.write(checked.select(*RESULT_COLUMNS), plan_shards(snapshot, shard_count))
+    return write_report(store.read(_typed(*RESULT_COLUMNS, "shard")), folder, run_date)
 
 
 def compliance_check_sample(

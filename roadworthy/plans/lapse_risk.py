@@ -14,7 +14,7 @@ from roadworthy.plans.months import BY_ROW_AND_MONTH, HISTORY_MONTHS, LICENSED,
 from roadworthy.policy import ADVERSE_STATUSES, BUS_CAR_TYPE
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.tables import read_table
-from roadworthy.sources.workspace import checkpointed, job_folder
+from roadworthy.sources.workspace import checkpointed, job_folder, next_run_path
 
 LAPSED_VERDICTS = (*ADVERSE_STATUSES, "Expired")
 
@@ -46,13 +46,13 @@ def lapse_risk_model(
     """Give each row that was licensed last month its ``risk`` of lapsing in the month of the run date.
 
     The model is trained on the earlier months, saved as ``lapse_model`` and loaded again for scoring. Risks rest
-    only on what was known before the month began; ``lapsed`` tells what then happened, so that they can be judged.
+    only on what was known before the month began; ``lapsed`` tells what then happened, so that they can be tested.
     """
     roster, responses = (read_table(spark, data_dir, name) for name in ("drivers", "registry_responses"))
     examples = checkpointed(lapse_examples(monthly_verdicts(roster, responses, months_up_to(run_date, months))))
     last_month = literal(month_start(run_date, -1))
-    path = f"{job_folder(spark, folder, 'lapse_risk_model')}/lapse_model"
-    train_lapse_model(examples.where(f"check_month < {last_month}")).write().overwrite().save(path)
+    path = next_run_path(spark, job_folder(spark, folder, "lapse_risk_model"), "lapse_model")
+    train_lapse_model(examples.where(f"check_month < {last_month}")).save(path)
 
     due = examples.where(f"check_month = {last_month}").withColumn("features", array_to_vector("facts"))
     scored = LogisticRegressionModel.load(path).transform(due)

@@ -11,7 +11,7 @@ from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.sql import EARLIER_ROWS, literal, literals
 from roadworthy.operators.frames import aggregate, collect_bounded, derive, latest
 from roadworthy.operators.responses import RESPONSE_ORDER, parse_responses
-from roadworthy.operators.verdict import attach_answers, judge
+from roadworthy.operators.verdict import attach_answers, decide
 from roadworthy.policy import RANKED_STATUSES, UNRECONCILED, Remark
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.tables import read_table
@@ -44,7 +44,7 @@ def monthly_verdicts(roster: DataFrame, responses: DataFrame, months: list[date]
         f"inline(transform({on_roster}, month -> struct(month AS check_month, {standing_answer} AS answer)))",
     )
     answered = by_month.selectExpr("* EXCEPT (answer)", "answer.response_id", "answer.outcome", "answer.licences")
-    return derive(judge(answered, UNRECONCILED), verdict=f"coalesce(remarks, '{LICENSED}')")
+    return derive(decide(answered, UNRECONCILED), verdict=f"coalesce(remarks, '{LICENSED}')")
 
 
 def monthly_verdict_backfill(

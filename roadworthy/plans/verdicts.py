@@ -11,8 +11,8 @@ from roadworthy.operators.verdict import (
     VERDICT,
     attach_answers,
     check,
+    decide,
     is_licensed,
-    judge,
     lookup_failed,
     qualifying_types,
 )
@@ -51,7 +51,7 @@ def licence_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = registry_answers(spark, data_dir).selectExpr(
         "*", "true AS identity_valid", f"stack({len(SERVICES)}, {services}) AS (service, type, car_type)"
     )
-    return judge(asked, UNRECONCILED).select(*IDENTITY, "service", "response_id", "remarks", "expiry")
+    return decide(asked, UNRECONCILED).select(*IDENTITY, "service", "response_id", "remarks", "expiry")
 
 
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = balanced_join(cases, by_class, ["policy_name", "type", "car_type"], "left")
     cases = balanced_join(cases, by_type, ["policy_name", "type"], "left")
     cases = balanced_join(cases, rankings, ["policy_name"], "left")
-    return judge(cases, types="coalesce(class_types, other_types)", ranking="ranking").selectExpr(
+    return decide(cases, types="coalesce(class_types, other_types)", ranking="ranking").selectExpr(
         "policy_name", "row_id", "expiry", "remarks", "struct(expiry, remarks) <> standard AS differs"
     )
 

@@ -25,26 +25,28 @@ def job_folder(spark: SparkSession, folder: str | None, job: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the workspace, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(workspace(rows.sparkSession))
+    context, shared = rows.sparkSession.sparkContext, workspace(rows.sparkSession)
+    if shared not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(shared)
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> None:
-    """Write the rows as the Parquet table ``name`` in a job's folder, in place of an earlier version."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+def next_run_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A new place for the output ``name`` in a job's folder: ``<name>/run=1``, then ``run=2`` and so on."""
+    earlier = [int(path.rpartition("=")[2]) for path in find_paths(spark, f"{folder}/{name}", "run=[0-9]*")]
+    return f"{folder}/{name}/run={max(earlier, default=0) + 1}"
 
 
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """``write_table``, and the rows as read from there."""
-    write_table(rows, folder, name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(f"{folder}/{name}"))
+    """Write the rows as this run's Parquet table ``name``, beside those of earlier runs, and read them back."""
+    path = next_run_path(rows.sparkSession, folder, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(path))
 
 
 def quarantine(rows: DataFrame, folder: str) -> None:
-    """Set aside what a job refused, as the table ``quarantine`` in its folder, for someone to look at."""
-    write_table(rows, folder, "quarantine")
+    """Set aside what a job refused, as this run's table ``quarantine``, for someone to look at."""
+    rows.write.parquet(next_run_path(rows.sparkSession, folder, "quarantine"))
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -10,8 +10,8 @@ from roadworthy.sources.archive import IS_SHARD, RUN_NAME, SHARD_COLUMNS, SHARD_
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import CHECKED_COLUMNS, stream_table
 from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters
-from roadworthy.sources.workspace import job_folder, write_table
-from roadworthy.streaming.runner import Schedule, run_stream
+from roadworthy.sources.workspace import job_folder
+from roadworthy.streaming.runner import Schedule, append_batch, run_stream
 
 
 def stream_shard_collation(
@@ -42,8 +42,8 @@ def stream_shard_collation(
     def store_batch(shards: DataFrame, batch: int) -> None:
         opened = parse_sealed_csv_files(spread(shards, "file_path"), key)
         with cached(derive(opened, run_name=RUN_NAME, shard=f"IF({ACCEPTED}, {SHARD_NUMBER}, NULL)")) as files:
-            write_table(csv_records(files, SHARD_COLUMNS), folder, f"report/batch={batch}")
-            write_table(files.where(REJECTED).select("file_path", "problem"), folder, f"quarantine/batch={batch}")
+            append_batch(csv_records(files, SHARD_COLUMNS), folder, "report", batch)
+            append_batch(files.where(REJECTED).select("file_path", "problem"), folder, "quarantine", batch)
             first_good = per_shard("min(IF(shard = {shard}, modified_at, NULL))")
             landed = aggregate(files, ["run_name"], done_at=first_good, **counts)
             totals = aggregate(
@@ -90,7 +90,7 @@ def stream_roster_uploads(
             rosters.merge(accounts, version=batch)
             accepted = files.where(ACCEPTED).select("channel", *UPLOAD_ORDER)
             channels.merge(latest(channels.with_stored(accepted), ["channel"], UPLOAD_ORDER), version=batch)
-            write_table(files.where(REJECTED).drop("header", "records"), folder, f"quarantine/batch={batch}")
+            append_batch(files.where(REJECTED).drop("header", "records"), folder, "quarantine", batch)
 
     run_stream(stream_table(spark, data_dir, "roster_files", schedule.files_per_batch), folder, store_batch, schedule)
     newest = channels.read().selectExpr("channel", "file_id AS newest_file_id")

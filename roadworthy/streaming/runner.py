@@ -41,3 +41,8 @@ def run_stream(
         query.stop()
     if not find_paths(stream.sparkSession, folder, "checkpoint/commits/*"):
         store_batch(no_rows(stream.sparkSession, stream.schema), 0)
+
+
+def append_batch(rows: DataFrame, folder: str, name: str, batch: int) -> None:
+    """Add a batch to the Parquet table ``name``. A batch that is passed again takes its own place."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch}")

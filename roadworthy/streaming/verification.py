@@ -10,7 +10,7 @@ from roadworthy.functions.sql import names
 from roadworthy.operators.frames import balanced_join, cached, derive, union_by_name
 from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, latest_responses, parse_responses
 from roadworthy.operators.timeline import NextKnown, along_timeline
-from roadworthy.operators.verdict import check, judge
+from roadworthy.operators.verdict import check, decide
 from roadworthy.policy import Remark
 from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
@@ -32,7 +32,7 @@ def stream_compliance_check(
     """Keep every roster row's verdict current, in the table ``verdicts``, as the registry's answers stream in.
 
     The stream's state is each identity's latest response, so a late one never replaces a newer one. After each
-    batch only the rows of the identities in it are judged and written. The roster is taken to be fixed.
+    batch only the rows of the identities in it are checked and written. The roster is taken to be fixed.
     """
     folder = job_folder(spark, folder, "stream_compliance_check")
     roster = read_table(spark, data_dir, "drivers")
@@ -54,7 +54,7 @@ def stream_compliance_check(
 def stream_change_verification(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Match each sign-up or account edit with the first good answer fetched within a day of it, and judge it.
+    """Match each sign-up or account edit with the first good answer fetched within a day of it, and check it.
 
     A change without such an answer reads ``Not verified`` until one arrives. Either side may come late, so both
     are logged by week; a batch looks again only at the changes that its rows could affect.
@@ -89,7 +89,7 @@ def stream_change_verification(
 
 
 def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Judge each distinct change by the first good response to its identity within the verification period.
+    """Check each distinct change against the first good response to its identity within the verification period.
 
     Changes and responses are put on one timeline, on which a change takes the next response. A range join
     would pair every change of a placeholder identity with every response of that day.
@@ -108,7 +108,7 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     validated = derive(matched.where("change_id IS NOT NULL").drop("response_id"), identity_valid=identity_is_valid())
     longest_wait = VERIFICATION_PERIOD // timedelta(microseconds=1)
     in_time = derive(validated, next=f"IF(identity_valid AND {wait} <= {longest_wait}, next, NULL)")
-    return judge(in_time.selectExpr("*", "next.*")).selectExpr(
+    return decide(in_time.selectExpr("*", "next.*")).selectExpr(
         "change_id",
         "driver_id",
         "response_id",

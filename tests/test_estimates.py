@@ -86,4 +86,4 @@ def test_lapse_risks_ignore_the_future_and_the_rosters_own_expiry(spark, awkward
     assert {row["row_id"]: row["lapsed"] for row in rows} == lapses_in_june(awkward)
     assert {row["row_id"]: row["risk"] for row in rows} == {row["row_id"]: row["risk"] for row in blinded}
     assert all(0 < row["risk"] < 1 for row in rows)
-    assert (tmp_path / "lapse_model/metadata").is_dir()
+    assert (tmp_path / "lapse_model/run=1/metadata").is_dir()

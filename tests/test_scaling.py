@@ -12,7 +12,8 @@ from roadworthy.operators.shards import plan_shards
 from roadworthy.plans.inputs import checked_roster
 from roadworthy.sources.tables import read_table
 from tests.support.examples import account, response
-from tests.support.tables import add_rows, assert_same_rows
+from tests.support.rules import TDVL
+from tests.support.tables import assert_same_rows, write_tables
 
 JOIN_HEAVY_JOBS = [
     "registry_lookup_join",
@@ -51,17 +52,29 @@ def as_if_large(spark):
     return session
 
 
-def test_a_placeholder_on_a_third_of_the_roster_is_split_among_tasks(as_if_large, tmp_path):
+@pytest.fixture(scope="module")
+def skewed_tables(tmp_path_factory):
+    """A roster and a log of which a third carry the placeholder identity."""
+    data_dir = tmp_path_factory.mktemp("skewed")
     for part in range(4):
-        numbers = range(part * 3000, (part + 1) * 3000)
-        nrics = {number: f"S{number if number % 3 else 0:07}A" for number in numbers}
-        add_rows(
-            tmp_path, "drivers", [account(row_id=number * 2654435761, nric=nric) for number, nric in nrics.items()]
+        nrics = {number: f"S{number if number % 3 else 0:07}A" for number in range(part * 3000, (part + 1) * 3000)}
+        roster = [account(row_id=number * 2654435761, nric=nric) for number, nric in nrics.items()]
+        responses = [response(number, nric=nric) for number, nric in nrics.items()]
+        rules = [{"policy_name": "p", "driver_type": "TAXI", "car_type": 1001, "licence_type": TDVL}]
+        ranks = [{"policy_name": "p", "licence_status": "Revoked", "status_rank": 1}]
+        write_tables(
+            data_dir, drivers=roster, registry_responses=responses, eligibility_rules=rules, status_ranks=ranks
         )
-        add_rows(tmp_path, "registry_responses", [response(number, nric=nric) for number, nric in nrics.items()])
-    checked = checked_roster(as_if_large, str(tmp_path)).select("row_id", "remarks")
-    assert "SortMergeJoin(skew=true)" in executed_plan(checked)
-    assert checked.where("remarks IS NULL").count() == 12_000
+    return str(data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "skewed_joins"), [("drivers_with_valid_licence", 1), ("registry_lookup_join", 1), ("policy_check", 4)]
+)
+def test_joins_on_a_dominant_key_are_split_among_tasks(as_if_large, skewed_tables, job, skewed_joins):
+    result = JOBS[job](as_if_large, skewed_tables)
+    assert executed_plan(result).count("SortMergeJoin(skew=true)") == skewed_joins
+    assert result.count() == 12_000
 
 
 def test_the_check_stays_in_the_jvm_prunes_its_scans_and_parses_once(as_if_large, awkward):

@@ -90,7 +90,7 @@ def test_sealed_records_are_stored_without_plaintext_and_come_back_exactly(spark
     for row in rows:
         fields = {name: row[name] for name in ROSTER} | {"joined_on": row["joined_on"] and row["joined_on"].isoformat()}
         assert loads(open_token(row["token"])) == {name: value for name, value in fields.items() if value is not None}
-    stored = read_rows(tmp_path / "sealed_records")
+    stored = read_rows(tmp_path / "sealed_records/run=1")
     assert list(stored[0]) == ["row_id", "token"]
     assert_same_records(stored, rows, ["row_id", "token"])
 
@@ -104,7 +104,7 @@ def test_sealed_uploads_open_to_their_exact_bytes(spark, awkward, tmp_path):
         content = plain[row["file_id"]]
         assert row["token_length"] == len(make_token(content))
         assert (row["plain_bytes"], row["plain_sha256"]) == (len(content), sha256(content).hexdigest())
-    assert list(read_rows(tmp_path / "sealed_uploads")[0]) == ["file_id", "token"]
+    assert list(read_rows(tmp_path / "sealed_uploads/run=1")[0]) == ["file_id", "token"]
 
 
 def test_decryption_stores_each_file_that_opens(spark, awkward, tmp_path):

@@ -20,7 +20,7 @@ from roadworthy.plans.roster import parameterized_extract
 from roadworthy.sources import registry
 from roadworthy.sources.registry import Pace, configured_transport
 from roadworthy.sources.saved_queries import SAVED_QUERIES, WHOLE_ROSTER, Extract
-from roadworthy.sources.workspace import checkpointed, job_folder, workspace
+from roadworthy.sources.workspace import checkpointed, job_folder, store_table, workspace
 from roadworthy.streaming.runner import Schedule
 from tests.support.brute_force import who
 from tests.support.examples import account, answer_body
@@ -137,6 +137,14 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_stored_table_leaves_earlier_runs_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table/notes.txt").write_text("kept")
+    first, second = (store_table(spark.range(rows), tmp_path, "table") for rows in (3, 5))
+    assert (first.count(), second.count()) == (3, 5)
+    assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["notes.txt", "run=1", "run=2"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from random import Random
@@ -33,8 +36,8 @@ def deliveries(tables, data_dir, parts, shuffle=True):
         rows = Random(name).sample(tables.table(name), len(tables.table(name)))
         if not shuffle:
             late = rows[: len(rows) // 10]
-            time = next(column for column in rows[0] if column.endswith("_at"))
-            rows = sorted(rows[len(late) :], key=lambda row: row[time]) + late
+            timestamp = next(column for column in rows[0] if column.endswith("_at"))
+            rows = sorted(rows[len(late) :], key=lambda row: row[timestamp]) + late
         ordered[name] = rows
     for part in range(parts):
         for name, rows in ordered.items():
@@ -161,6 +164,29 @@ def test_a_batch_writes_only_the_verdicts_it_affects(spark, tmp_path):
     assert [row["row_id"] for row in read_rows(tmp_path / "verdicts/table_version=2")] == [1]
 
 
+def test_a_polling_stream_takes_in_a_file_however_old_its_modification_time(spark, tmp_path):
+    def wait_for_batch(number):
+        while not (tmp_path / f"checkpoint/commits/{number}").exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    deadline = time.monotonic() + 120
+    add_rows(tmp_path, "registry_responses", [response(1)])
+    add_rows(tmp_path / "elsewhere", "registry_responses", [response(2)])
+    [old_file] = (tmp_path / "elsewhere").glob("*/*.parquet")
+    os.utime(old_file, (10**9, 10**9))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_response_ingest, spark, tmp_path, folder=tmp_path, schedule=Schedule(poll_seconds=1))
+        try:
+            wait_for_batch(0)
+            (tmp_path / "registry_responses.parquet/old.parquet").hardlink_to(old_file)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row["response_id"] for row in rows_of(job.result())) == [1, 2]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, job):
     add_rows(tmp_path, "drivers", [])
