@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from roadworthy.operators.frames import no_rows
 from roadworthy.sources.workspace import find_paths
 
+_STORED_BATCHES = "*/{table_version=*,*/batch=*}"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -29,6 +31,10 @@ def run_stream(
     Batches are numbered from 1. A stream that has no files yet is given an empty batch 0, so that its tables
     exist.
     """
+    spark = stream.sparkSession
+    # Numbering would start again, and batches would be skipped as already stored or replace earlier ones.
+    if not find_paths(spark, folder, "checkpoint") and find_paths(spark, folder, _STORED_BATCHES):
+        raise FileExistsError(f"{folder} holds stored batches, but not the checkpoint that they belong to")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     if schedule.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -39,8 +45,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not find_paths(stream.sparkSession, folder, "checkpoint/commits/*"):
-        store_batch(no_rows(stream.sparkSession, stream.schema), 0)
+    if not find_paths(spark, folder, "checkpoint/commits/*"):
+        store_batch(no_rows(spark, stream.schema), 0)
 
 
 def append_batch(rows: DataFrame, folder: str, name: str, batch: int) -> None:

@@ -193,3 +193,10 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, job):
     for table in STREAMED_TABLES:
         (tmp_path / f"{table}.parquet").mkdir()
     assert JOBS[job](spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("stored", ["verdicts/table_version=3", "landed/fetch_date=2026-06-01/batch=3"])
+def test_a_stream_refuses_tables_whose_checkpoint_is_missing(spark, awkward, tmp_path, stored):
+    (tmp_path / stored).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        stream_response_ingest(spark, awkward.data_dir, folder=tmp_path)
