@@ -17,6 +17,9 @@ from roadworthy.functions.sql import literal, names, quoted
 # Up to this many splits, a key with a third of the rows is no more for one task than a split already was.
 _FEW_SPLITS = 3
 
+# The size of a Bloom filter in 64-bit words. With 20 million wanted keys it lets 1% of the others through.
+_BLOOM_WORDS = 1 << 22
+
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
@@ -81,6 +84,21 @@ def only_keys_of(reduced: DataFrame, wanted: DataFrame | None, keys: Sequence[st
     return reduced if wanted is None else reduced.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, keep every row whose key ``wanted`` has, and few others. The keys' types must agree.
+
+    The wanted keys set bits in a Bloom filter, which is broadcast. It has at most ``_BLOOM_WORDS`` rows however
+    many keys there are; too many only make it let more rows through. Follow it with an exact join.
+    """
+    digest = f"xxhash64({names(keys)})"
+    word = f"pmod({digest}, {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({digest}, {shift}) & 63 AS int))" for shift in (32, 38, 44, 50))
+    marks = wanted.selectExpr(f"{word} AS word", f"{bits} AS bits")
+    bloom = aggregate(marks, ["word"], bits="bit_or(bits)").toDF("_bloom_word", "_bloom_bits")
+    passes = f"_bloom_word = {word} AND (_bloom_bits | {bits}) = _bloom_bits"
+    return rows.join(F.broadcast(bloom), F.expr(passes), "left_semi")
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", only_where: str | None = None
 ) -> DataFrame:
