@@ -45,38 +45,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``, the ``distance`` in edges and the nearest ``source``.
 
-    ``sources`` has a ``node`` and its label, ``source``; of several equally near, the least label wins. The
-    edges must be distinct. Distances spread outward from the nodes that have just improved, until none does.
+    ``sources`` has a ``node`` and its label, ``source``; of several equally near, the least label wins. Distances
+    spread outward from the nodes that have just improved. A node that is no farther than all of those is settled:
+    it leaves the loop with its routes, and is not written again.
     """
     routes = _with_shortcuts(_both_ways(edges).selectExpr("*", "1L AS length"))
-    best = checkpointed(sources.selectExpr("node", "0L AS distance", "source", "true AS improved"))
-    while not (frontier := best.where("improved")).isEmpty():
-        offers = balanced_join(routes, frontier, ["node"]).selectExpr(
+    reached = checkpointed(sources.selectExpr("node", "0L AS distance", "source", "true AS improved"))
+    finished = []
+    while (nearest := reached.where("improved").selectExpr("min(distance)").first()[0]) is not None:
+        settled = reached.where(f"distance <= {nearest}")
+        finished.append(settled)
+        onward = balanced_join(routes, settled.selectExpr("node AS neighbour"), ["neighbour"], "left_anti")
+        offers = balanced_join(onward, reached.where("improved"), ["node"]).selectExpr(
             "neighbour AS node", "distance + length AS distance", "source", "improved"
         )
-        known = best.selectExpr("node", "distance", "source", "false AS improved")
+        known = reached.where(f"distance > {nearest}").selectExpr("node", "distance", "source", "false AS improved")
         choice = aggregate(known.unionByName(offers), ["node"], chosen="min(struct(distance, source, improved))")
-        best = checkpointed(choice.select("node", "chosen.*"))
-    return best.drop("improved")
+        reached = checkpointed(choice.select("node", "chosen.*"))
+        routes = checkpointed(balanced_join(onward, settled, ["node"], "left_anti"))
+    return union_by_name([*finished, reached]).drop("improved")
 
 
 def _with_shortcuts(routes: DataFrame) -> DataFrame:
-    """Add routes that skip 2, 4, 8... edges of a chain, by bridging the nodes that have exactly two routes."""
-    levels = [checkpointed(routes)]
+    """Add routes that skip 2, 4, 8... edges of a chain, by bridging the nodes that have exactly two neighbours.
+
+    Parallel routes are merged on every level, so a chain of several strands shortens like a single one.
+    """
+    levels = [checkpointed(_shortest(routes))]
     # Around a ring the bridging would never end, and no shortest path is longer than the graph has edges.
     for _ in range(levels[0].count().bit_length()):
         end = "struct(neighbour, length)"
         ends = aggregate(levels[-1], ["node"], routes="count(*)", one=f"min({end})", other=f"max({end})")
-        bridges = ends.where("routes = 2 AND one.neighbour <> other.neighbour").selectExpr(
+        bridges = ends.where("routes = 2").selectExpr(
             "one.neighbour AS node", "other.neighbour AS neighbour", "one.length + other.length AS length"
         )
-        level = checkpointed(_both_ways(bridges))
+        level = checkpointed(_shortest(_both_ways(bridges)))
         if level.isEmpty():
             break
         levels.append(level)
     return union_by_name(levels)
 
 
+def _shortest(routes: DataFrame) -> DataFrame:
+    return aggregate(routes, ["node", "neighbour"], length="min(length)")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     directions = "array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour))"
     return edges.selectExpr(f"inline({directions})", "* EXCEPT (node, neighbour)")

@@ -17,6 +17,8 @@ from roadworthy.functions.dates import DAY_SECONDS, time_slot
 from roadworthy.functions.sql import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, names
 from roadworthy.operators.frames import derive, shuffle_partitions
 
+_SHORTEST_SLICE_SECONDS = 300
+
 
 class Measure(Protocol):
     """A window function in three steps. ``_first`` and ``_last`` mark the rows at a slice's ends."""
@@ -121,9 +123,9 @@ def along_timeline(
 
     ``order`` starts with a timestamp, in which null comes first, and must order a key's rows without ties.
     By default a day has as many slices as a shuffle has partitions, so that even a key whose events all fall
-    on one day is shared among all tasks.
+    on one day is shared among many tasks. It has at most 288, so one task gets at most 576 rows per key and day.
     """
-    slice_seconds = slice_seconds or ceil(DAY_SECONDS / shuffle_partitions(events))
+    slice_seconds = slice_seconds or max(ceil(DAY_SECONDS / shuffle_partitions(events)), _SHORTEST_SLICE_SECONDS)
     in_slice = f"PARTITION BY {names([*keys, '_slice'])} ORDER BY {names(order)}"
     at_ends = f"PARTITION BY {names([*keys, '_inner_slice'])} ORDER BY {names(order)}"
     carried = {name: f"_carried_{name}" for name in measures}

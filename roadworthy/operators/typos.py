@@ -1,10 +1,13 @@
-"""Finds texts that are one typing error apart, with an equi-join that yields true matches only."""
+"""Finds texts that are one typing error apart, with an equi-join whose cost is linear in their length."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadworthy.operators.frames import balanced_join
+from roadworthy.operators.frames import balanced_join, derive_once
+
+# A text is cut into at most this many blocks. In an identity number, each is a single character.
+_BLOCKS = 16
 
 
 def one_typo_apart(
@@ -13,26 +16,42 @@ def one_typo_apart(
     """Pair ``typed[text]`` with each other ``intended[candidate]`` that agrees with it in the ``within`` columns
     and differs by one inserted, deleted or replaced character or one swap of neighbours. Each pair comes once.
 
-    An intended text is filed whole, under gap 0, and once without each character, under that character's
-    position. A typed text asks for exactly the entries that one error could have come from. So however many
-    texts share their ``within`` columns, no pair is ever compared and thrown away.
+    One error leaves all but one block of the intended text as it was, unless it swaps across a boundary. So an
+    intended text is filed under a hash of what surrounds each block, and whole. A typed text asks for those hashes
+    at the three lengths that it could have had, and for itself with each boundary swapped back. The few pairs that
+    meet are then compared exactly.
     """
-    filed = intended.selectExpr(*within, candidate, f"explode(sequence(0, length({candidate}))) AS _gap").selectExpr(
-        "*", f"IF(_gap = 0, {candidate}, {_without(candidate, '_gap')}) AS _rest"
-    )
-    swapped = f"overlay({text} PLACING reverse(substr({text}, _at, 2)) FROM _at FOR 2)"
-    origins = f"""array(
-        struct(0 AS _gap, {_without(text, "_at")} AS _rest),
-        struct(0 AS _gap, {swapped} AS _rest),
-        struct(_at AS _gap, {_without(text, "_at")} AS _rest),
-        struct(_at AS _gap, {text} AS _rest))"""
-    asked = typed.selectExpr(*within, text, f"explode(sequence(1, length({text}) + 1)) AS _at").selectExpr(
-        *within, text, f"inline({origins})"
-    )
+    own_keys = f"array_append({_around_blocks(candidate, f'length({candidate})')}, xxhash64({candidate}))"
+    filed = intended.selectExpr(*within, candidate, f"explode({own_keys}) AS _key")
+
+    size = f"length({text})"
+    swapped = f"overlay({text} PLACING reverse(substr({text}, at, 2)) FROM at FOR 2)"
+    swaps = f"transform(array_remove({_block_starts(size)}, 0), at -> xxhash64({swapped}))"
+    lengths = (size, f"({size} + 1)", f"greatest({size} - 1, 0)")
+    wanted_keys = f"concat({swaps}, {', '.join(_around_blocks(text, length) for length in lengths)})"
+    asked = typed.selectExpr(*within, text, f"explode({wanted_keys}) AS _key")
+
     # Spark's size estimates overlook how far both sides were exploded, so it must not pick one to broadcast.
-    pairs = balanced_join(filed, asked.hint("merge"), [*within, "_gap", "_rest"]).where(f"{text} <> {candidate}")
-    return pairs.select(*within, text, candidate).distinct()
+    pairs = balanced_join(filed, asked.hint("merge"), [*within, "_key"]).where(f"{text} <> {candidate}")
+    alike = f"zip_with(split({text}, ''), split({candidate}, ''), (one, other) -> one <=> other)"
+    compared = derive_once(pairs.select(*within, text, candidate).distinct(), _at=f"array_position({alike}, false)")
+
+    def rests_agree(skipped: int, other_skipped: int) -> str:
+        return f"substr({text}, _at + {skipped}) = substr({candidate}, _at + {other_skipped})"
+
+    is_swap = f"substr({text}, _at, 2) = reverse(substr({candidate}, _at, 2)) AND {rests_agree(2, 2)}"
+    return compared.where(" OR ".join([rests_agree(1, 1), rests_agree(1, 0), rests_agree(0, 1), is_swap])).drop("_at")
+
+
+def _block_width(length: str) -> str:
+    return f"CAST({length} DIV {_BLOCKS} + 1 AS int)"
+
+
+def _block_starts(length: str) -> str:
+    return f"sequence(0, greatest({length} - 1, 0), {_block_width(length)})"
 
 
-def _without(text: str, position: str) -> str:
-    return f"overlay({text} PLACING '' FROM {position} FOR 1)"
+def _around_blocks(text: str, length: str) -> str:
+    """For each block of a text of this length, a hash of as much of ``text`` as would stand before and after it."""
+    after = f"right({text}, {length} - at - {_block_width(length)})"
+    return f"transform({_block_starts(length)}, at -> xxhash64({length}, at, left({text}, at), {after}))"
