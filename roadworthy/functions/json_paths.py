@@ -1,10 +1,17 @@
 """Lists the members of a JSON document whose names and depth are not known in advance."""
 
 import json
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from hashlib import sha256
 
 from roadworthy.functions.sql import literal
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_CONTAINERS = {"{": dict, "[": list}
+_CLOSERS = {dict: "}", list: "]"}
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 _STRING_CONTENT = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
 _NAME_OR_VALUE = rf'("{_STRING_CONTENT}"(?=\s*+:))|("){_STRING_CONTENT}(")|([1-9])[0-9]++'
@@ -18,22 +25,70 @@ def skeleton(document: str) -> str:
     return f"regexp_replace({document}, {literal(_NAME_OR_VALUE)}, '$1$2$3$4')"
 
 
-def typed_paths(document: str | None) -> list[tuple[str, str]]:
-    """The distinct paths, like ``vlInfos[].type``, and types of all values in a well-formed JSON object."""
+def typed_paths(document: str | None) -> Iterator[tuple[str, str]]:
+    """The distinct paths, like ``vlInfos[].type``, and types of all values in a well-formed JSON object.
+
+    A deep document's paths are together far longer than it is, so they are made one at a time.
+    """
     try:
-        root = json.loads(document or "", parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    found = set()
-    pending = list(root.items()) if isinstance(root, dict) else []
+        root = _read(document or "")
+    except ValueError:
+        return
+    seen = set()
+    pending = [(name, [value]) for name, value in root.items()] if isinstance(root, dict) else []
     while pending:
-        path, value = pending.pop()
-        found.add((path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]))
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", item) for item in value)
-    return sorted(found)
+        path, values = pending.pop()
+        encoded, below = path.encode(errors="replace"), defaultdict(list)
+        # A name may hold a dot, so different members can have one path.
+        digest = sha256(encoded).digest()
+        for value in values:
+            if (digest, type(value)) not in seen:
+                seen.add((digest, type(value)))
+                yield encoded.decode(), _JSON_TYPES[type(value)]
+            if isinstance(value, dict):
+                for name, member in value.items():
+                    below[f".{name}"].append(member)
+            elif isinstance(value, list):
+                below["[]"].extend(value)
+        pending.extend((path + step, members) for step, members in below.items())
+
+
+def _read(document: str) -> object:
+    """``json.loads`` without recursion, and so for any depth. The standard decoder reads all but the containers."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+    def after(mark: str, at: int) -> int:
+        if not document.startswith(mark, at):
+            raise ValueError(f"Expected {mark} at {at}")
+        return _SPACE.match(document, at + len(mark)).end()
+
+    top, at = [], after("", 0)
+    unclosed = [top]
+    while True:
+        parent = unclosed[-1]
+        if isinstance(parent, dict):
+            after('"', at)
+            name, at = decoder.raw_decode(document, at)
+            at = after(":", after("", at))
+        container = _CONTAINERS.get(document[at : at + 1])
+        value, at = (container(), at + 1) if container else decoder.raw_decode(document, at)
+        at = after("", at)
+        if isinstance(parent, dict):
+            parent[name] = value
+        else:
+            parent.append(value)
+        if container:
+            unclosed.append(value)
+            if not document.startswith(_CLOSERS[container], at):
+                continue
+        while len(unclosed) > 1 and not document.startswith(",", at):
+            at = after(_CLOSERS[type(unclosed.pop())], at)
+        if len(unclosed) > 1:
+            at = after(",", at)
+        elif at < len(document):
+            raise ValueError(f"Unexpected text at {at}")
+        else:
+            return top[0]
 
 
 def _refuse(constant: str) -> None:

@@ -49,7 +49,9 @@ def mapped(expression: str, mapping: Mapping[str, Value]) -> str:
 
 
 def quoted(column: str) -> str:
-    """A column name that stays one identifier, whatever characters it has."""
+    """A column name as one identifier. Spark would replace "${name}" in it with a setting, so that is refused."""
+    if "${" in column:
+        raise ValueError("A column name with ${ cannot be written in SQL text")
     return "`" + column.replace("`", "``") + "`"
 
 

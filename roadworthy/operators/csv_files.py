@@ -2,20 +2,26 @@
 
 Spark's CSV reader aligns the files of a folder by position and accepts record by record. Uploads and archived
 shards differ in column order, and a damaged file must be refused as a whole, so they are parsed here.
+
+Headings are data. They enter SQL text only as literals, and become column names only through ``toDF``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadworthy.functions import csv_text
-from roadworthy.functions.sql import literal, quoted
-from roadworthy.operators.frames import aggregate, collect_bounded, derive, derive_once
+from roadworthy.functions.sql import literal, quoted, text_array
+from roadworthy.operators.frames import aggregate, column_named, derive, derive_once, distinct_names
 from roadworthy.operators.sealing import Key, try_unseal
 
 ACCEPTED = "problem IS NULL"
 REJECTED = "problem IS NOT NULL"
-MAX_COLUMNS = 10_000
+
+# So many headings get a column of their own. The fields under any others go into a map, by heading.
+NAMED_COLUMNS = 200
+OTHER_COLUMNS = "other_columns"
 
 _PARSED_COLUMNS = ("header", "records", "problem")
 _COMMON_TYPES = {("integer",): "bigint", ("float",): "double", ("float", "integer"): "double", ("boolean",): "boolean"}
@@ -66,28 +72,34 @@ def csv_records(
     integers: Sequence[str] = (),
     keep_null_marks: bool = False,
     header_rows: bool = False,
+    others: bool = False,
 ) -> DataFrame:
     """One row per record of the accepted files, with ``record_no``, from 1, and the named columns.
 
     Columns are found by header name, the first of a repeated name; a mapping gives them other names in the
     result. Absent columns, missing fields and null marks are null. With ``header_rows``, every file also gives
-    one row of nulls, ``record_no`` included, so that even a file without records is seen.
+    one row of nulls, ``record_no`` included, so that even a file without records is seen. With ``others``, the map
+    ``other_columns`` holds the fields under all of the file's further headings, in text order.
     """
     headings = columns if isinstance(columns, Mapping) else {column: column for column in columns}
-    file_columns = [quoted(column) for column in parsed.columns if column not in _PARSED_COLUMNS]
-    placed = derive(parsed.where(ACCEPTED), _places=f"array({', '.join(map(_place, headings))})")
+    kept = [column for column in parsed.columns if column not in _PARSED_COLUMNS]
+    places = f"CAST(array({', '.join(map(_place, headings))}) AS array<int>)"
+    accepted = parsed.where(ACCEPTED)
+    placed = derive(_with_other_places(accepted, headings) if others else accepted, _places=places)
     listed = "concat(array(NULL), records)" if header_rows else "records"
-    record_no = "nullif(_index + 0L, 0)" if header_rows else "_index + 1L"
-    exploded = placed.selectExpr(*file_columns, "_places", f"posexplode({listed}) AS (_index, _record)")
-    values = []
+    exploded = placed.selectExpr("* EXCEPT (header, records, problem)", f"posexplode({listed}) AS (_index, _record)")
+
+    def text(place: str) -> str:
+        value = f"get(_record, {place})"
+        return value if keep_null_marks else csv_text.null_if_marked(value)
+
+    values = {"record_no": "nullif(_index + 0L, 0)" if header_rows else "_index + 1L"}
     for number, (heading, name) in enumerate(headings.items()):
-        value = f"get(_record, _places[{number}])"
-        if heading in integers:
-            value = csv_text.whole_number(value)
-        elif not keep_null_marks:
-            value = csv_text.null_if_marked(value)
-        values.append(f"{value} AS {quoted(name)}")
-    return exploded.selectExpr(*file_columns, f"{record_no} AS record_no", *values)
+        place = f"_places[{number}]"
+        values[name] = csv_text.whole_number(f"get(_record, {place})") if heading in integers else text(place)
+    if others:
+        values[OTHER_COLUMNS] = f"map_from_arrays(_others.name, transform(_others.place, place -> {text('place')}))"
+    return exploded.selectExpr(*map(quoted, kept), *values.values()).toDF(*kept, *values)
 
 
 def infer_columns(parsed: DataFrame) -> DataFrame:
@@ -103,44 +115,60 @@ def infer_columns(parsed: DataFrame) -> DataFrame:
     return parsed.where(ACCEPTED).selectExpr("* EXCEPT (header, records, problem)", f"inline({described})")
 
 
-def all_columns(parsed: DataFrame, first: Sequence[str] = ()) -> dict[str, str]:
-    """A column name for each heading in ``first`` and then for every other that an accepted file has.
+def all_columns(parsed: DataFrame, first: Sequence[str] = ()) -> tuple[dict[str, str], bool]:
+    """A column name for each heading in ``first`` and for the others that accepted files have, and whether any
+    heading is left over for ``other_columns``.
 
-    Underscores are appended to a name that is empty or that Spark, which ignores case, could take for another.
+    The ``NAMED_COLUMNS`` headings that most files have are named, in the order in which they tend to stand.
     """
     places = parsed.where(ACCEPTED).selectExpr("posexplode(header) AS (place, heading)")
-    found = collect_bounded(aggregate(places, ["heading"], place="avg(place)"), MAX_COLUMNS, "different headings")
-    taken = {"", "record_no", *parsed.columns} - set(_PARSED_COLUMNS)
-    columns = {}
-    for heading in dict.fromkeys([*first, *(row.heading for row in sorted(found, key=lambda row: row[::-1]))]):
-        name = heading
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns[heading] = name
-    return columns
+    further = places.where(f"NOT array_contains({text_array(first)}, heading)")
+    usage = aggregate(further, ["heading"], place="avg(place)", uses="count(*)")
+    found = usage.orderBy(F.desc("uses"), "place", "heading").limit(NAMED_COLUMNS + 1).collect()
+    named = [row.heading for row in sorted(found[:NAMED_COLUMNS], key=lambda row: (row.place, row.heading))]
+    taken = {"record_no", "report_date", OTHER_COLUMNS, *parsed.columns} - set(_PARSED_COLUMNS)
+    return distinct_names([*first, *named], taken), len(found) > NAMED_COLUMNS
 
 
 def inferred_records(parsed: DataFrame) -> DataFrame:
-    """The accepted files' records under all their columns, each of the narrowest type that fits it in every file."""
-    columns = all_columns(parsed)
-    seen = infer_columns(parsed).where("inferred_type <> 'empty'")
+    """The accepted files' records under ``all_columns``, each of the narrowest type that fits it in every file."""
+    columns, left_over = all_columns(parsed)
+    named = text_array(columns)
+    firsts = derive(parsed, _firsts=f"transform({named}, name -> array_position(header, name))")
+    seen = infer_columns(firsts).where("inferred_type <> 'empty' AND array_contains(_firsts, column_no)")
     casts = {}
     for heading, kinds in aggregate(seen, ["column_name"], kinds="sort_array(collect_set(inferred_type))").collect():
-        casts[columns[heading]] = f"CAST({quoted(columns[heading])} AS {_COMMON_TYPES.get(tuple(kinds), 'string')})"
-    return derive(csv_records(parsed, columns), **casts)
+        casts[columns[heading]] = column_named(columns[heading]).cast(_COMMON_TYPES.get(tuple(kinds), "string"))
+    return csv_records(parsed, columns, others=left_over).withColumns(casts)
 
 
-def format_csv_files(rows: DataFrame, files: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def format_csv_files(
+    rows: DataFrame, files: Sequence[str], order: str, columns: Sequence[str], *, others: bool = False
+) -> DataFrame:
     """One ``csv_text`` with a header per value of ``files``, which the caller chooses so as to bound its size.
 
-    Records are sorted by ``order``. A row in which that is null is no record; it only makes its file exist.
+    Records are sorted by ``order``. A row in which that is null is no record; it only makes its file exist. With
+    ``others``, the entries of ``other_columns`` follow the columns; a file's rows must all have the same keys.
     """
-    header = ", ".join(csv_text.csv_field(literal(column)) for column in columns)
-    record = ", ".join(csv_text.csv_field(f"CAST({quoted(column)} AS string)") for column in columns)
-    lines = derive(rows, _line=rf"IF({order} IS NULL, '', concat_ws(',', {record}) || '\n')")
+    header = [csv_text.csv_field(literal(column)) for column in columns]
+    record = [csv_text.csv_field(f"_field_{number}") for number in range(len(columns))]
+    fields = [column_named(column).cast("string").alias(f"_field_{number}") for number, column in enumerate(columns)]
+    if others:
+        header.append(f"transform(first(map_keys({OTHER_COLUMNS})), name -> {csv_text.csv_field('name')})")
+        record.append(f"transform(map_values({OTHER_COLUMNS}), value -> {csv_text.csv_field('value')})")
+        fields.append(F.col(OTHER_COLUMNS))
+    line = rf"IF({order} IS NULL, '', concat_ws(',', {', '.join(record)}) || '\n')"
+    lines = derive(rows.select(*files, order, *fields), _line=line)
     body = f"array_join(sort_array(collect_list(struct({order}, _line)))._line, '')"
-    return aggregate(lines, files, csv_text=rf"concat_ws(',', {header}) || '\n' || {body}")
+    return aggregate(lines, files, csv_text=rf"concat_ws(',', {', '.join(header)}) || '\n' || {body}")
+
+
+def _with_other_places(parsed: DataFrame, headings: Iterable[str]) -> DataFrame:
+    """Add ``_others``: the ``name`` and first ``place`` of every other heading. Sorting keeps a wide file cheap."""
+    listed = derive_once(parsed, _others="sort_array(transform(header, (name, place) -> struct(name, place)))")
+    is_first = "other.name IS DISTINCT FROM get(_others, at - 1).name"
+    is_named = f"array_contains({text_array(headings)}, other.name)"
+    return derive_once(listed, _others=f"filter(_others, (other, at) -> {is_first} AND NOT {is_named})")
 
 
 def _place(heading: str) -> str:

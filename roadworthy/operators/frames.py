@@ -4,19 +4,17 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadworthy.functions.sql import literal, names, quoted
 
-# Up to this many splits, a key with a third of the rows is no more for one task than a split already was.
-_FEW_SPLITS = 3
-
 # The size of a Bloom filter in 64-bit words. With 20 million wanted keys it lets 1% of the others through.
 _BLOOM_WORDS = 1 << 22
 
@@ -54,11 +52,45 @@ def derive_in_python(
     return rows.withColumn(name, call_on_batch.asNondeterministic()(argument))
 
 
-def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, cast to its types."""
-    return rows.selectExpr(
-        *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    )
+def explode_in_python(rows: DataFrame, function: Callable, argument: str, fields: Sequence[str]) -> DataFrame:
+    """Replace a column with one row for each tuple of texts that a Python function yields for its value.
+
+    Rows are sent on a few at a time, so a value may yield more than would fit in memory.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+    def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, rest = batch[argument].to_pylist(), batch.drop_columns(argument)
+            yielded = ((row, *texts) for row, value in enumerate(values) for texts in function(value))
+            for some in batched(yielded, 256):
+                origins, *added = map(pa.array, zip(*some))
+                yield pa.record_batch([*rest.take(origins).columns, *added], [*rest.schema.names, *fields])
+
+    schema = StructType([*rows.drop(argument).schema, *(StructField(name, StringType()) for name in fields)])
+    return rows.mapInArrow(on_batches, schema)
+
+
+def by_position(rows: DataFrame) -> DataFrame:
+    """The rows with their columns named ``c0``, ``c1`` and so on, so that names from data stay out of SQL text."""
+    return rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name. Unlike SQL text, it is safe for names that come from data."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each wanted one. Underscores are appended while it is empty or, ignoring case, taken."""
+    taken, chosen = {"", *(name.lower() for name in taken)}, {}
+    for original in dict.fromkeys(wanted):
+        name = original
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        chosen[original] = name
+    return chosen
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **expressions: str) -> DataFrame:
@@ -76,12 +108,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggr
     return aggregate(rows, keys, _latest=winner, **aggregates).selectExpr(*keys, "_latest.*", *aggregates)
 
 
-def only_keys_of(reduced: DataFrame, wanted: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Of a table just reduced by ``keys``, the rows whose key ``wanted`` has, or all rows if that is None.
-
-    Catalyst moves this join ahead of the reduction if the wanted side is small enough to broadcast.
-    """
-    return reduced if wanted is None else reduced.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+def latest_of(rows: DataFrame, wanted: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest`` for the keys that ``wanted`` has, or for all if that is None. Few other rows are shuffled."""
+    if wanted is None:
+        return latest(rows, keys, order)
+    reduced = latest(probably_in(rows, wanted, keys), keys, order)
+    return reduced.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def probably_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,15 +163,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan of very few splits among all cores, by these keys, ahead of costly per-row work.
-
-    Any larger table is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2) else scan
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by nature, failing rather than filling memory if it is not."""
     collected = rows.limit(limit + 1).collect()

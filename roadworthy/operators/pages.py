@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from roadworthy.functions import markup
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.operators.frames import derive_in_python, latest, only_keys_of
+from roadworthy.operators.frames import derive_in_python, latest_of
 
 PAGE_ORDER = ("fetched_at", "capture_id")
 
@@ -29,4 +29,4 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def latest_page_answers(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The last page saved for each identity, or for each in ``wanted``, parsed. Other pages are never parsed."""
-    return parse_pages(only_keys_of(latest(pages.where(HAS_IDENTITY), IDENTITY, PAGE_ORDER), wanted, IDENTITY))
+    return parse_pages(latest_of(pages.where(HAS_IDENTITY), wanted, IDENTITY, PAGE_ORDER))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from roadworthy.functions import json_answers
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import derive, derive_once, latest, only_keys_of
+from roadworthy.operators.frames import derive, derive_once, latest, latest_of
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 FAILED = "outcome IN ('error', 'bad_list')"
@@ -51,7 +51,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def latest_responses(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The last response to each identity, unparsed, optionally only for the identities in ``wanted``."""
     rows = responses.where(HAS_IDENTITY).select(*IDENTITY, *RESPONSE_ORDER, "body")
-    return only_keys_of(latest(rows, IDENTITY, RESPONSE_ORDER), wanted, IDENTITY)
+    return latest_of(rows, wanted, IDENTITY, RESPONSE_ORDER)
 
 
 def latest_answers(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:

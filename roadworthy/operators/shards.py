@@ -1,12 +1,14 @@
 """Numbers a roster in file order and cuts it into contiguous shards, without sorting it in one task."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from math import inf
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadworthy.functions.sql import literals
 from roadworthy.operators.frames import derive, shuffle_partitions
@@ -52,6 +54,12 @@ class ShardPlan:
     shard_count: int
     row_count: int
     first_row_ids: tuple[int, ...]
+    content_hash: int = 0
+
+    def tied_to(self, roster: DataFrame) -> Self:
+        """The plan with a hash of all the roster's values, whatever their order, so that any edit makes it another."""
+        row_hash = F.xxhash64(F.to_json(F.struct("*")))
+        return replace(self, content_hash=roster.agg(F.bit_xor(row_hash)).first()[0] or 0)
 
     @property
     def shard_size(self) -> int:

@@ -9,16 +9,7 @@ from roadworthy.operators.frames import aggregate, derive
 from roadworthy.operators.shards import SHARD_COUNT
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE, configured_key
-from roadworthy.sources.archive import (
-    IS_SHARD,
-    ROSTER_PATH,
-    RUN_NAME,
-    SHARD_COLUMNS,
-    SHARD_NUMBER,
-    SHARD_PATH,
-    find_shards,
-    read_archive,
-)
+from roadworthy.sources.archive import SHARD_COLUMNS, read_runs, run_names
 from roadworthy.sources.report import collate
 from roadworthy.sources.workspace import job_folder
 
@@ -37,7 +28,7 @@ def collate_report(
 
     Finding no shard is an error, so that a wrong path never passes for a clean report. Returns the report's records.
     """
-    shards = find_shards(spark, data_dir, archive_folder)
+    shards = read_runs(spark, data_dir, archive_folder, rosters=False)
     if shards.isEmpty():
         raise FileNotFoundError(f"No result shards in {archive_folder or data_dir}")
     folder = job_folder(spark, folder, "collate_report")
@@ -52,12 +43,8 @@ def archive_reconciliation(
 
     Only files that open and can be read count. Records are compared by account, identity number and birth date.
     """
-    sealed = read_archive(spark, data_dir, archive_folder, f"{ROSTER_PATH}|{SHARD_PATH}")
-    files = parse_sealed_csv_files(sealed, configured_key(spark))
-    described = files.selectExpr(
-        f"{RUN_NAME} AS run_name", f"{IS_SHARD} AS is_shard", f"{SHARD_NUMBER} AS shard", "header", "records", "problem"
-    )
-    rows = csv_records(described, _RECORD_KEY, header_rows=True)
+    sealed = read_runs(spark, data_dir, archive_folder).select("run_name", "is_shard", "shard", "token")
+    rows = csv_records(parse_sealed_csv_files(sealed, configured_key(spark)), _RECORD_KEY, header_rows=True)
     tallies = aggregate(
         derive(rows, shard=f"IF(record_no IS NULL AND is_shard AND shard < {shard_count}, shard, NULL)"),
         ["run_name", "shard", *_RECORD_KEY],
@@ -72,9 +59,8 @@ def archive_reconciliation(
         "extra_records": "sum(greatest(in_shards - in_roster, 0))",
     }
     audits = aggregate(tallies, ["run_name"], shard_files="sum(shard_files)", shards="collect_set(shard)", **counts)
-    runs = read_archive(spark, data_dir, archive_folder).selectExpr(f"{RUN_NAME} AS run_name").distinct()
     missing = f"sort_array(array_except(sequence(0, {shard_count - 1}), coalesce(shards, array())))"
-    every_run = runs.join(audits, "run_name", "left").fillna(0)
+    every_run = run_names(spark, data_dir, archive_folder).join(audits, "run_name", "left").fillna(0)
     return every_run.selectExpr("run_name", "shard_files", f"{missing} AS missing_shards", *counts)
 
 
@@ -83,8 +69,8 @@ def archive_flag_history(spark: SparkSession, data_dir: str, *, archive_folder:
 
     A failed lookup is no flag. People who were never flagged are left out.
     """
-    files = parse_sealed_csv_files(read_archive(spark, data_dir, archive_folder, SHARD_PATH), configured_key(spark))
-    records = csv_records(derive(files, run_name=RUN_NAME), ["nric", "remarks"]).where("nric IS NOT NULL")
+    files = parse_sealed_csv_files(read_runs(spark, data_dir, archive_folder, rosters=False), configured_key(spark))
+    records = csv_records(files, ["nric", "remarks"]).where("nric IS NOT NULL")
     by_run = aggregate(
         records,
         ["nric", "run_name"],

@@ -2,15 +2,18 @@
 
 With ``from_snapshot``, a check takes its roster from the sealed snapshot that ``extract_roster`` left in the
 same folder. Shards that are checked at different times then all belong to one roster.
+
+Whatever further columns a roster has are carried into the snapshot, the shards and the report, as text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadworthy.operators.csv_files import (
     REJECTED,
@@ -19,7 +22,7 @@ from roadworthy.operators.csv_files import (
     parse_sealed_csv_files,
     require_integers,
 )
-from roadworthy.operators.frames import cached, derive
+from roadworthy.operators.frames import cached, column_named, derive
 from roadworthy.operators.sampling import first_rows
 from roadworthy.operators.sealing import seal
 from roadworthy.operators.shards import SHARD_COUNT, plan_shards
@@ -28,19 +31,18 @@ from roadworthy.plans.inputs import portal_answers, registry_answers
 from roadworthy.plans.roster import extract_roster, sealed_snapshot
 from roadworthy.policy import PORTAL, STANDARD, TRIAL, Policy
 from roadworthy.settings import RUN_DATE, configured_key
-from roadworthy.sources.archive import ROSTER_PATH, read_archive
+from roadworthy.sources.archive import read_runs
 from roadworthy.sources.files import ROWS_PER_SEALED_FILE, PlainCsv
 from roadworthy.sources.report import write_report
+from roadworthy.sources.saved_queries import WHOLE_ROSTER, run_saved_query
 from roadworthy.sources.shard_store import ShardStore
-from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, SCHEMAS, read_table
+from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, SCHEMAS, read_roster
 from roadworthy.sources.workspace import checkpointed, job_folder, quarantine, store_table
 
-RESULT_COLUMNS = ("row_id", *ROSTER_COLUMNS, "expiry", "remarks")
-
-# Portal results name the licensing authority as their source, right after the roster's own expiry.
+# Portal results name the licensing authority as their source.
 PORTAL_SOURCE = "LTA"
-PORTAL_RESULT_COLUMNS = ("row_id", *ROSTER_COLUMNS[:7], "expiry", "source", "remarks", *ROSTER_COLUMNS[7:])
 
+_DECLARED_COLUMNS = ("row_id", *ROSTER_COLUMNS)
 _STORED_SCHEMA = f"{SCHEMAS['drivers']}, expiry string, source string, remarks string, shard int, attempt int"
 
 
@@ -62,9 +64,9 @@ def compliance_check(
     folder = job_folder(spark, folder, "compliance_check")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        checked = check(roster, registry_answers(spark, data_dir), policy)
-        store.write(checked.select(*RESULT_COLUMNS), plan_shards(roster, shard_count))
-    return store.read(_typed(*RESULT_COLUMNS))
+        results = check_results(roster, registry_answers(spark, data_dir), policy)
+        store.write(results, plan_shards(roster, shard_count))
+    return store.read(results.schema)
 
 
 def compliance_check_html(
@@ -85,8 +87,9 @@ def compliance_check_html(
     folder = job_folder(spark, folder, "compliance_check_html")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        store.write(_portal_results(roster, portal_answers(spark, data_dir), policy), plan_shards(roster, shard_count))
-    return store.read(_typed(*PORTAL_RESULT_COLUMNS))
+        results = _portal_results(roster, portal_answers(spark, data_dir), policy)
+        store.write(results, plan_shards(roster, shard_count))
+    return store.read(results.schema)
 
 
 def compliance_check_shard(
@@ -112,7 +115,7 @@ def compliance_check_shard(
         if portal:
             result = _portal_results(rows, portal_answers(spark, data_dir, wanted=rows), PORTAL)
         else:
-            result = check(rows, registry_answers(spark, data_dir, wanted=rows)).select(*RESULT_COLUMNS)
+            result = check_results(rows, registry_answers(spark, data_dir, wanted=rows))
         store.write_shard(result, plan, shard)
     stored = store.read(_typed("row_id", "shard", "driver_id", "expiry", "remarks"), shard)
     return stored.selectExpr("row_id", f"'{store.month_label}' AS month_label", "* EXCEPT (row_id)")
@@ -132,19 +135,19 @@ def resumable_check(
     """Run the check a few shards at a time, so that after a stop only the unfinished shards are done again.
 
     Started again on the same folder, it learns from the stored markers which shards are finished, leaves those
-    alone and replaces whatever the others hold. If the roster has since grown or shrunk, it starts over.
+    alone and replaces whatever the others hold. If the roster has since changed in any way, it starts over.
     ``shards`` limits an attempt to some of them. Returns all stored rows with the ``attempt`` that wrote them.
     """
     folder = job_folder(spark, folder, "resumable_check")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        plan = plan_shards(roster, shard_count)
+        plan = plan_shards(roster, shard_count).tied_to(roster)
         finished = store.finished_shards(plan)
         if pending := sorted(set(range(shard_count) if shards is None else shards) - finished):
-            columns = (*RESULT_COLUMNS, f"{store.begin_attempt(plan)} AS attempt")
+            attempt = store.begin_attempt(plan)
             with cached(registry_answers(spark, data_dir, wanted=plan.select(roster, pending))) as answers:
                 for group in batched(pending, shards_per_commit):
-                    result = check(plan.select(roster, group), answers).selectExpr(*columns)
+                    result = derive(check_results(plan.select(roster, group), answers), attempt=str(attempt))
                     store.write(result, plan, group, keep_others=bool(finished))
                     store.mark_finished(plan, group)
                     finished.update(group)
@@ -158,19 +161,36 @@ def monthly_run(
     folder: str | None = None,
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
+    answers_through: date | None = None,
 ) -> DataFrame:
     """The whole month's work: seal a roster snapshot, check it into sealed shards and collate the report.
 
-    Each stage reads what the one before it stored, and only the report is stored in plaintext. A file that
-    does not open fails the run rather than thinning the report. Running again for the same date replaces all
-    three outputs. Returns the report.
+    Snapshot and shards go to a subfolder named after the run date, so the folder grows into an archive of runs.
+    Running again for the same date replaces that date's three outputs and no others. ``answers_through`` leaves out
+    the answers fetched after that UTC day, to make up a run that was missed. Returns the report.
     """
+    answers = registry_answers(spark, data_dir, through=answers_through)
+    roster = run_saved_query(spark, data_dir, WHOLE_ROSTER)
     folder = job_folder(spark, folder, "monthly_run")
-    store = ShardStore(spark, folder, run_date, configured_key(spark))
-    with cached(extract_roster(spark, data_dir, folder=folder, encrypt=True)) as snapshot:
-        checked = check(snapshot, registry_answers(spark, data_dir))
-        store.write(checked.select(*RESULT_COLUMNS), plan_shards(snapshot, shard_count))
-    return write_report(store.read(_typed(*RESULT_COLUMNS, "shard")), folder, run_date)
+    return run_stages(roster, lambda snapshot: check_results(snapshot, answers), folder, run_date, shard_count)
+
+
+def run_stages(
+    roster: DataFrame, results_of: Callable[[DataFrame], DataFrame], folder: str, run_date: date, shard_count: int
+) -> DataFrame:
+    """Take a roster through snapshot, check and report. ``results_of`` checks the snapshot's rows.
+
+    Each stage reads what the one before it stored, and only the report is stored in plaintext. A file that
+    does not open fails the run rather than thinning the report.
+    """
+    spark, run_folder = roster.sparkSession, f"{folder}/{run_date:%Y_%m_%d}"
+    stored_roster = sealed_snapshot(spark, run_folder)
+    store = ShardStore(spark, run_folder, run_date, configured_key(spark))
+    stored_roster.write(roster, roster.count())
+    with cached(stored_roster.read(roster.schema)) as snapshot:
+        results = results_of(snapshot)
+        store.write(results, plan_shards(snapshot, shard_count))
+    return write_report(store.read(derive(results, shard="0").schema), folder, run_date)
 
 
 def compliance_check_sample(
@@ -182,9 +202,9 @@ def compliance_check_sample(
     """
     folder = job_folder(spark, folder, "compliance_check_sample")
     extract_roster(spark, data_dir, folder=folder)
-    sample = first_rows(read_table(spark, data_dir, "drivers"), sample_rows)
+    sample = first_rows(read_roster(spark, data_dir), sample_rows)
     answers = registry_answers(spark, data_dir, wanted=sample)
-    result = checkpointed(check(sample, answers, TRIAL).select(*RESULT_COLUMNS).withColumnRenamed("remarks", "remark"))
+    result = checkpointed(check_results(sample, answers, TRIAL).withColumnRenamed("remarks", "remark"))
     PlainCsv(spark, folder, "checked_sample").write(result)
     return result
 
@@ -194,20 +214,22 @@ def compliance_check_sealed(
 ) -> DataFrame:
     """Check every sealed roster in the archive against the registry's latest answers, storing no plaintext.
 
-    Each roster's result goes to the table ``sealed_results`` as sealed CSV, in parts if it is long. Rosters
-    that do not open, cannot be read or have a bad car type are quarantined. Returns the stored records.
+    Each roster's result, with all its columns, goes to the table ``sealed_results`` as sealed CSV, in parts if it
+    is long. Rosters that do not open, cannot be read or have a bad car type are quarantined. Returns the stored
+    records.
     """
     folder = job_folder(spark, folder, "compliance_check_sealed")
     key = configured_key(spark)
     columns = [*ROSTER_COLUMNS, "expiry", "remarks"]
     answers = registry_answers(spark, data_dir)
-    sealed = read_archive(spark, data_dir, archive_folder, ROSTER_PATH)
-    files = parse_sealed_csv_files(sealed.drop("modified_at"), key)
+    sealed = read_runs(spark, data_dir, archive_folder, shards=False)
+    files = parse_sealed_csv_files(sealed.select("file_path", "token"), key)
     with cached(require_integers(files, ["car_type"])) as rosters:
-        checked = check(csv_records(rosters, ROSTER_COLUMNS, integers=["car_type"], header_rows=True), answers)
+        rows = csv_records(rosters, columns, integers=["car_type"], header_rows=True, others=True)
+        checked = check(rows.drop("expiry", "remarks"), answers)
         before_part = f"coalesce((record_no - 1) DIV {ROWS_PER_SEALED_FILE}, 0) * {ROWS_PER_SEALED_FILE}"
         parted = derive(checked, records_before=before_part)
-        parts = format_csv_files(parted, ["file_path", "records_before"], "record_no", columns)
+        parts = format_csv_files(parted, ["file_path", "records_before"], "record_no", columns, others=True)
         stored = store_table(seal(parts, "csv_text", key).drop("csv_text"), folder, "sealed_results")
         quarantine(rosters.where(REJECTED).select("file_path", "problem"), folder)
     records = csv_records(parse_sealed_csv_files(stored, key), columns, integers=["car_type"], keep_null_marks=True)
@@ -216,20 +238,31 @@ def compliance_check_sealed(
     )
 
 
+def check_results(roster: DataFrame, answers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """All of the roster's columns, whatever they are called, followed by ``expiry`` and ``remarks``."""
+    extras = F.struct(*(column_named(name) for name in roster.columns if name not in _DECLARED_COLUMNS))
+    checked = check(roster.select(*_DECLARED_COLUMNS, extras.alias("extras")), answers, policy)
+    return checked.select(*_DECLARED_COLUMNS, "extras.*", "expiry", "remarks")
+
+
 def _roster_to_check(
     spark: SparkSession, data_dir: str, folder: str, from_snapshot: bool
 ) -> AbstractContextManager[DataFrame]:
     """Planning the shards takes several passes, so a snapshot is kept decrypted for the length of the check."""
     if from_snapshot:
-        return cached(sealed_snapshot(spark, folder).read(_typed("row_id", *ROSTER_COLUMNS)))
-    return nullcontext(read_table(spark, data_dir, "drivers"))
+        snapshot = sealed_snapshot(spark, folder)
+        return cached(snapshot.read(_typed(*snapshot.columns())))
+    return nullcontext(read_roster(spark, data_dir))
 
 
 def _portal_results(roster: DataFrame, answers: DataFrame, policy: Policy) -> DataFrame:
-    return derive(check(roster, answers, policy), source=f"'{PORTAL_SOURCE}'").select(*PORTAL_RESULT_COLUMNS)
+    """``check_results`` with a ``source``, and with the results right after the roster's own expiry."""
+    results = derive(check_results(roster, answers, policy), source=f"'{PORTAL_SOURCE}'")
+    columns, place = list(map(column_named, roster.columns)), roster.columns.index("vl_expiry_date") + 1
+    return results.select(*columns[:place], "expiry", "source", "remarks", *columns[place:])
 
 
 def _typed(*columns: str) -> StructType:
-    """The schema under which to read these columns of a stored snapshot or shard."""
-    known = StructType.fromDDL(_STORED_SCHEMA)
-    return StructType([known[column] for column in columns])
+    """The schema under which to read these columns of a stored snapshot or shard. Unknown ones are text."""
+    known = {field.name: field for field in StructType.fromDDL(_STORED_SCHEMA)}
+    return StructType([known.get(column) or StructField(column, StringType()) for column in columns])

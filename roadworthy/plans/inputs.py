@@ -1,33 +1,40 @@
 """The starting points that many jobs share."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.identity import IDENTITY
-from roadworthy.operators.frames import spread
+from roadworthy.functions.dates import midnight
+from roadworthy.functions.sql import literal
 from roadworthy.operators.pages import latest_page_answers, parse_pages
 from roadworthy.operators.responses import classify_responses, latest_answers
 from roadworthy.operators.verdict import check
-from roadworthy.sources.tables import read_table
+from roadworthy.sources.tables import read_roster, read_table
 
 
-def registry_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
-    """Each identity's latest JSON answer, optionally only for the identities in ``wanted``."""
-    return latest_answers(spread(read_table(spark, data_dir, "registry_responses"), *IDENTITY), wanted)
+def registry_answers(
+    spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, through: date | None = None
+) -> DataFrame:
+    """Each identity's latest JSON answer, optionally only for the identities in ``wanted`` or up to a UTC day."""
+    log = read_table(spark, data_dir, "registry_responses")
+    if through is not None:
+        log = log.where(f"fetched_at < {literal(midnight(through + timedelta(days=1)))}")
+    return latest_answers(log, wanted)
 
 
 def portal_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
     """The answer on each identity's latest saved page, optionally only for the identities in ``wanted``."""
-    return latest_page_answers(spread(read_table(spark, data_dir, "portal_pages"), *IDENTITY), wanted)
+    return latest_page_answers(read_table(spark, data_dir, "portal_pages"), wanted)
 
 
 def checked_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row with its latest JSON answer and its verdict under the standard policy."""
-    return check(read_table(spark, data_dir, "drivers"), registry_answers(spark, data_dir))
+    return check(read_roster(spark, data_dir, extra_columns=False), registry_answers(spark, data_dir))
 
 
 def whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log, for jobs that parse every body."""
-    return spread(read_table(spark, data_dir, "registry_responses"), "response_id")
+    return read_table(spark, data_dir, "registry_responses")
 
 
 def distinct_outcomes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -37,4 +44,4 @@ def distinct_outcomes(spark: SparkSession, data_dir: str, *columns: str) -> Data
 
 def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved page, parsed, copies included."""
-    return parse_pages(spread(read_table(spark, data_dir, "portal_pages"), "capture_id"))
+    return parse_pages(read_table(spark, data_dir, "portal_pages"))

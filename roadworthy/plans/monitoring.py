@@ -1,13 +1,12 @@
 """Jobs that watch the registry and our use of it: outages, drift, volume and speed."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot, utc_date, utc_month
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, birth_is_valid
 from roadworthy.functions.json_paths import skeleton, typed_paths
 from roadworthy.functions.sql import literals, names
-from roadworthy.operators.frames import aggregate, balanced_join, derive, derive_in_python
+from roadworthy.operators.frames import aggregate, balanced_join, derive, explode_in_python
 from roadworthy.operators.responses import flatten_licences, parse_responses
 from roadworthy.operators.timeline import RunningCount, along_timeline
 from roadworthy.plans.inputs import distinct_outcomes, parsed_pages, whole_log
@@ -71,8 +70,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         responses="count(*)",
         first_seen_at="min(fetched_at)",
     )
-    paths_type = pa.list_(pa.struct({"member_path": pa.string(), "json_type": pa.string()}))
-    members = derive_in_python(skeletons, "paths", typed_paths, "skeleton", paths_type).selectExpr("*", "inline(paths)")
+    members = explode_in_python(skeletons, typed_paths, "skeleton", ["member_path", "json_type"])
     return aggregate(
         members,
         ["fetch_month", "member_path", "json_type"],

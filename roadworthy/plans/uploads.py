@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.csv_text import whole_number
 from roadworthy.functions.sql import names
-from roadworthy.operators.csv_files import (
-    ACCEPTED,
-    REJECTED,
-    csv_records,
-    infer_columns,
-    inferred_records,
-    parse_csv_files,
-)
+from roadworthy.operators.csv_files import REJECTED, csv_records, infer_columns, inferred_records, parse_csv_files
 from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
 from roadworthy.operators.timeline import Next, Previous, along_timeline
 from roadworthy.operators.verdict import check
@@ -49,7 +42,8 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | N
 def csv_load_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """Load every readable upload with no declared schema: all columns that any file has, under inferred types.
 
-    This is the way to the columns that depots add of their own accord.
+    This is the way to the columns that depots add of their own accord. If those are very many, the rarest are in
+    the map ``other_columns``, as text.
     """
     files = read_uploads(spark, data_dir, csv_folder).select("file_id", "csv_text")
     return inferred_records(checkpointed(parse_csv_files(files, "csv_text")))
@@ -66,7 +60,8 @@ def depot_check(spark: SparkSession, data_dir: str, *, csv_folder: str | None =
     """Check the people whom each depot says it has on the road, and compare them with the central roster.
 
     The monthly check sees only the central roster. ``on_roster`` tells whether it has covered a record: ``same``
-    if the account has a row with these very details, ``differs`` if only with others, else ``unknown``.
+    if the account has a row with these very details, ``differs`` if only with others, else ``unknown``. Accounts are
+    compared as numbers, since spreadsheets write account 7 as ``7.0`` or ``007``.
     """
     details = f"struct({names(CHECKED_COLUMNS)}) AS details"
     records = latest_snapshot_scan(spark, data_dir, csv_folder=csv_folder)
@@ -86,9 +81,11 @@ def roster_snapshot_diff(spark: SparkSession, data_dir: str, *, csv_folder: str
 
     An account's last record in a file counts, and only the columns that a verdict depends on are compared.
     """
-    accepted = parse_rosters(read_uploads(spark, data_dir, csv_folder)).where(ACCEPTED)
-    files = along_timeline(accepted, ["channel"], UPLOAD_ORDER, earlier=Previous("file_id"), later=Next("file_id"))
-    records = csv_records(files, ["driver_id", *CHECKED_COLUMNS], integers=["car_type"])
+    uploads = parse_rosters(read_uploads(spark, data_dir, csv_folder))
+    rows = checkpointed(csv_records(uploads, ["driver_id", *CHECKED_COLUMNS], integers=["car_type"], header_rows=True))
+    accepted = rows.where("record_no IS NULL").select("channel", *UPLOAD_ORDER)
+    links = along_timeline(accepted, ["channel"], UPLOAD_ORDER, earlier=Previous("file_id"), later=Next("file_id"))
+    records = balanced_join(rows, links.select("file_id", "earlier", "later"), ["file_id"])
     # A record is the new side of its own file's comparison and the old side of the next file's.
     sides = records.where("driver_id IS NOT NULL").selectExpr(
         "channel",

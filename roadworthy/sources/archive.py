@@ -1,26 +1,35 @@
 """The encrypted archive of past runs: how its files are named, found and opened.
 
 A path's first segment is the run. A run holds its roster, ``drivers.csv``, and its result shards at any
-depth, named like ``licence_check_Mar_7.csv``.
+depth, named like ``licence_check_Mar_7.csv``. In a folder, the snapshots and shards that this library's checks
+have stored count too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadworthy.functions.sql import literal
-from roadworthy.operators.frames import spread
+from roadworthy.operators.frames import derive
 from roadworthy.sources.files import as_tokens, read_files
-from roadworthy.sources.shard_store import STORED_SHARD_PATH
 from roadworthy.sources.tables import ROSTER_COLUMNS, read_table
 
 SHARD_COLUMNS = (*ROSTER_COLUMNS, "expiry", "source", "remarks")
 
-ROSTER_PATH = r"(?:\A|/)drivers\.csv\z"
-SHARD_PATH = r"(?:\A|/)licence_check[^/]*\.csv\z"
+_ROSTER_PATH = r"(?:\A|/)drivers\.csv\z"
+_SHARD_PATH = r"(?:\A|/)licence_check[^/]*\.csv\z"
 _SHARD_NUMBER = r"_([0-9]+)\.csv\z"
+_STORED_ROSTER_PATH = r"(?:\A|/)sealed_roster/part-[^/]*\z"
+_STORED_SHARD_PATH = r"(?:\A|/month=\w+/|\Amonth=\w+/)shard=([0-9]+)/part-[^/]*\z"
+
+# What else jobs leave in their folder, which belongs to no run.
+_JOB_OUTPUT = r"\A(?:report/report_date=|roster/part-|[^/]*/run=[0-9]+/)|(?:\A|/)_(?:staged|replaced)/"
+
+# A snapshot or shard that is not inside a run's folder, and the shard's month if its path has one.
+_LOOSE_PATH = r"\A(?:sealed_roster/|(?:(?:shards/)?month=(\w+)/)?shard=)"
 
 # Expressions over a table of files.
 RUN_NAME = "substring_index(file_path, '/', 1)"
-IS_SHARD = f"file_path RLIKE {literal(SHARD_PATH)}"
+IS_SHARD = f"file_path RLIKE {literal(_SHARD_PATH)}"
 SHARD_NUMBER = f"try_cast(regexp_extract(file_path, {literal(_SHARD_NUMBER)}, 1) AS int)"
 
 
@@ -28,11 +37,41 @@ def read_archive(spark: SparkSession, data_dir: str, archive_folder: str | None,
     """The sealed files whose path matches a pattern, from the table or else from any depth of a folder."""
     if archive_folder is not None:
         return as_tokens(read_files(spark, archive_folder, path_pattern))
-    files = read_table(spark, data_dir, "sealed_files")
-    return spread(files.where(f"file_path RLIKE {literal(path_pattern)}"), "file_path")
+    return read_table(spark, data_dir, "sealed_files").where(f"file_path RLIKE {literal(path_pattern)}")
+
+
+def read_runs(
+    spark: SparkSession, data_dir: str, archive_folder: str | None, *, rosters: bool = True, shards: bool = True
+) -> DataFrame:
+    """The runs' sealed rosters, shards or both, each with its ``run_name``, ``is_shard`` and its ``shard`` number."""
+    in_folder = archive_folder is not None
+    roster_path = f"{_ROSTER_PATH}|{_STORED_ROSTER_PATH}" if in_folder else _ROSTER_PATH
+    shard_path = f"{_SHARD_PATH}|{_STORED_SHARD_PATH}" if in_folder else _SHARD_PATH
+    files = read_archive(spark, data_dir, archive_folder, "|".join([roster_path] * rosters + [shard_path] * shards))
+    stored_number = f"try_cast(regexp_extract(file_path, {literal(_STORED_SHARD_PATH)}, 1) AS int)"
+    return derive(
+        _with_run_names(files, in_folder),
+        is_shard=f"file_path RLIKE {literal(shard_path)}",
+        shard=f"coalesce({SHARD_NUMBER}, {stored_number})",
+    )
+
+
+def run_names(spark: SparkSession, data_dir: str, archive_folder: str | None) -> DataFrame:
+    """The ``run_name`` of every run that has any file at all."""
+    files = read_archive(spark, data_dir, archive_folder)
+    if archive_folder is not None:
+        named = literal(f"{_ROSTER_PATH}|{_SHARD_PATH}")
+        files = files.where(f"file_path RLIKE {named} OR NOT file_path RLIKE {literal(_JOB_OUTPUT)}")
+    return _with_run_names(files, archive_folder is not None).select("run_name").distinct()
 
 
-def find_shards(spark: SparkSession, data_dir: str, archive_folder: str | None) -> DataFrame:
-    """The sealed result shards. In a folder, those that a check has stored there count too."""
-    pattern = SHARD_PATH if archive_folder is None else f"{SHARD_PATH}|{STORED_SHARD_PATH}"
-    return read_archive(spark, data_dir, archive_folder, pattern)
+def _with_run_names(files: DataFrame, in_folder: bool) -> DataFrame:
+    """A check that ran step by step left its files directly in its folder. There each month is a run, and the one
+    snapshot belongs to the month that was written last."""
+    if not in_folder:
+        return derive(files, run_name=RUN_NAME)
+    month = f"nullif(regexp_extract(file_path, {literal(_LOOSE_PATH)}, 1), '')"
+    last_month = files.where(f"{month} IS NOT NULL").selectExpr(f"max_by({month}, struct(modified_at, file_path))")
+    loose = F.coalesce(F.expr(month), last_month.scalar(), F.lit(""))
+    is_loose = F.col("file_path").rlike(_LOOSE_PATH)
+    return files.withColumn("run_name", F.when(is_loose, loose).otherwise(F.expr(RUN_NAME)))

@@ -1,18 +1,18 @@
 """Folders of CSV files, plain or sealed."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from roadworthy.functions.csv_text import null_if_marked
-from roadworthy.functions.sql import literal, literals, quoted
+from roadworthy.functions.sql import literal, literals
 from roadworthy.operators.csv_files import csv_records, format_csv_files, parse_sealed_csv_files
-from roadworthy.operators.frames import cast_columns, derive, union_by_name
+from roadworthy.operators.frames import by_position, derive, union_by_name
 from roadworthy.operators.sealing import Key, seal
-from roadworthy.sources.workspace import glob_escaped, qualified
+from roadworthy.sources.workspace import glob_escaped, has_paths, qualified, replacing
 
 # A token is sealed and opened in one piece, so a large table is stored as many files of about this many rows.
 ROWS_PER_SEALED_FILE = 50_000
@@ -33,27 +33,39 @@ _DIALECT = {
 }
 
 
-def read_files(spark: SparkSession, folder: str, path_pattern: str, *, skip_empty: bool = False) -> DataFrame:
-    """One row per file, at any depth, whose path matches a regular expression. Other files are not opened.
+def read_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
+    """One row per file, in any folder at any depth, whose path matches a regular expression. No other is opened.
 
-    The columns are ``file_path``, relative to the folder, ``modified_at`` and the bytes as ``content``. As
-    everywhere in Spark, names that start with a dot or an underscore are hidden.
+    The columns are ``file_path``, relative to the folder, ``modified_at`` and the bytes as ``content``. A file
+    whose own name starts with a dot or an underscore is a marker or a checksum to Spark, and is never read.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(folder))
-    root = qualified(spark, folder)
+    # Spark does not descend into folders with such names, but it reads them if they are given as starting points.
+    depths = takewhile(lambda depth: has_paths(spark, folder, "*/" * depth + "*/*"), count())
+    hidden = [pattern for depth in depths if has_paths(spark, folder, (pattern := "*/" * depth + "[._]*") + "/*")]
+    scan = _scan(spark, [glob_escaped(folder), *(f"{glob_escaped(folder)}/{pattern}" for pattern in hidden)])
+    start = len(qualified(spark, folder)) + 2
     files = scan.where(f"_metadata.file_path RLIKE {literal(path_pattern)}").selectExpr(
-        f"substr(path, {len(root) + 2}) AS file_path", "modificationTime AS modified_at", "content"
+        f"substr(path, {start}) AS file_path", "modificationTime AS modified_at", "content"
     )
-    if skip_empty:
-        return files
     # Spark lists a file of no length but yields no row for it, which would hide a failed upload.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    path = "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B'))"
-    matching = listed.where(f"uri RLIKE {literal(path_pattern)}")
-    expected = matching.selectExpr(f"substr({path}, {len(root) + 2}) AS file_path")
+    path = "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B'))"
+    matching = _listed_files(scan).where(f"value RLIKE {literal(path_pattern)}")
+    expected = matching.selectExpr(f"substr({path}, {start}) AS file_path")
     return union_by_name([files, derive(expected.join(files, "file_path", "left_anti"), content="X''")])
 
 
+def _scan(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The listing that Spark already holds for a scan, as a table of URIs that never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings), spark)
+
+
 def as_tokens(files: DataFrame) -> DataFrame:
     """Files that hold one ``token`` each, with or without a final line break."""
     return files.selectExpr("* EXCEPT (content)", r"trim(TRAILING '\r\n' FROM CAST(content AS string)) AS token")
@@ -67,20 +79,23 @@ class PlainCsv:
         self._path = f"{folder}/{name}"
 
     def write(self, rows: DataFrame) -> None:
-        """Store the rows in place of an earlier version."""
-        rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PLAIN_FILE).csv(self._path)
+        """Store the rows in place of an earlier version, which stays as it is if the writing fails."""
+        with replacing(self._spark, self._path) as staged:
+            rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PLAIN_FILE).csv(staged)
 
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows. Null marks are null; another header or a bad value fails the job."""
         reader = self._spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        rows = reader.schema(schema).csv(glob_escaped(self._path))
-        return derive(rows, **{name: null_if_marked(quoted(name)) for name, kind in rows.dtypes if kind == "string"})
+        rows = by_position(reader.schema(schema).csv(glob_escaped(self._path)))
+        values = (null_if_marked(name) if kind == "string" else name for name, kind in rows.dtypes)
+        return rows.selectExpr(*values).toDF(*schema.names)
 
 
 class SealedCsv:
     """A table kept as CSV files that each have a header and are sealed as one token.
 
-    Rows are encrypted before anything is written, so no plaintext ever reaches the folder.
+    Rows are encrypted before anything is written, so no plaintext ever reaches the folder. A write that fails
+    leaves the earlier version as it is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, key: Key) -> None:
@@ -92,7 +107,8 @@ class SealedCsv:
         """Store about ``row_count`` rows, in enough files for every core, in place of an earlier version."""
         cores = self._spark.sparkContext.defaultParallelism
         files = max(ceil(row_count / ROWS_PER_SEALED_FILE), min(cores, row_count // _FEWEST_ROWS_PER_SEALED_FILE), 1)
-        self._writer(rows, "NULL AS row_id", f"pmod(xxhash64(row_id), {files})", files).text(self._path)
+        with replacing(self._spark, self._path) as staged:
+            self._writer(rows, "NULL AS row_id", f"pmod(xxhash64(row_id), {files})", files).text(staged)
 
     def write_partitions(
         self, rows: DataFrame, column: str, numbers: Sequence[int], rows_each: int, *, keep_others: bool
@@ -105,18 +121,31 @@ class SealedCsv:
         file_number = f"{column} * {files_each}L + pmod(xxhash64(row_id), {files_each})"
         blanks = f"explode(array({literals(numbers)})) AS {column}"
         writer = self._writer(rows, blanks, file_number, files_each * len(numbers), column).partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").text(self._path)
+        if keep_others:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._path)
+        else:
+            with replacing(self._spark, self._path) as staged:
+                writer.text(staged)
+
+    def columns(self) -> list[str]:
+        """The stored columns. All files have the same, so only one is opened."""
+        return self._opened().where("problem IS NULL").select("header").first().header
 
     def read(self, schema: StructType, *, keep_null_marks: bool = False) -> DataFrame:
         """The stored rows, by column name. A file that does not open fails the job.
 
         With ``keep_null_marks`` every value comes back exactly as it was written, empty texts included.
         """
-        files = read_files(self._spark, self._path, r"/part-[^/]*\z", skip_empty=True)
-        trusted = parse_sealed_csv_files(as_tokens(files), self._key).selectExpr(
-            "header", "records", "IF(problem IS NULL, problem, raise_error(file_path || ': ' || problem)) AS problem"
+        places = {name: f"c{number}" for number, name in enumerate(schema.names)}
+        records = csv_records(self._opened(), places, keep_null_marks=keep_null_marks)
+        typed = (f"CAST({places[field.name]} AS {field.dataType.simpleString()})" for field in schema)
+        return records.selectExpr(*typed).toDF(*schema.names)
+
+    def _opened(self) -> DataFrame:
+        files = _scan(self._spark, [glob_escaped(self._path)]).where("startswith(_metadata.file_name, 'part-')")
+        return parse_sealed_csv_files(as_tokens(files.select("path", "content")), self._key).selectExpr(
+            "header", "records", "IF(problem IS NULL, problem, raise_error(path || ': ' || problem)) AS problem"
         )
-        return cast_columns(csv_records(trusted, schema.names, keep_null_marks=keep_null_marks), schema)
 
     def _writer(self, rows: DataFrame, blanks: str, file_number: str, files: int, *kept: str) -> DataFrameWriter:
         """``blanks`` selects rows without a ``row_id``, which give even an empty folder a file with a header."""
@@ -127,4 +156,4 @@ class SealedCsv:
         dealt = numbered.repartitionById(tasks, "_task")
         texts = format_csv_files(dealt, ["_task", "_file", *kept], "row_id", rows.columns)
         tokens = seal(texts, "csv_text", self._key).select(*kept, "token")
-        return tokens.write.mode("overwrite").option("maxRecordsPerFile", 1)
+        return tokens.write.option("maxRecordsPerFile", 1)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from roadworthy.operators.csv_files import REJECTED, all_columns, csv_records, parse_sealed_csv_files
+from roadworthy.operators.csv_files import OTHER_COLUMNS, REJECTED, all_columns, csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import cached, derive
 from roadworthy.operators.sealing import Key
 from roadworthy.sources.files import PlainCsv
@@ -23,9 +23,13 @@ def write_report(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
 def collate(shards: DataFrame, folder: str, run_date: date, key: Key, columns: Sequence[str]) -> DataFrame:
     """Merge sealed shards of any layout into a report, quarantining those that do not open or cannot be read.
 
-    Each record has its ``file_path`` and ``record_no``, the given columns, and any others that a shard has.
+    Each record has its ``file_path`` and ``record_no``, the given columns, and any others that a shard has. If
+    those are very many, the rarest are in ``other_columns``, as a JSON object.
     """
     with cached(parse_sealed_csv_files(shards.select("file_path", "token"), key)) as files:
-        records = csv_records(files, all_columns(files, first=columns))
+        named, left_over = all_columns(files, first=columns)
+        records = csv_records(files, named, others=left_over)
+        if left_over:
+            records = derive(records, **{OTHER_COLUMNS: f"to_json({OTHER_COLUMNS})"})
         quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
         return write_report(records, folder, run_date)

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.sources.tables import read_table
+from roadworthy.sources.tables import read_roster, read_table
 from roadworthy.sources.workspace import store_table
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,11 @@ def run_saved_query(
     if query_id not in queries:
         raise LookupError(f"There is no saved query {query_id}")
     text = queries[query_id]
-    tables = {name: read_table(spark, data_dir, name) for _, name, _, _ in Formatter().parse(text) if name}
+    tables = {
+        name: read_roster(spark, data_dir) if name == "drivers" else read_table(spark, data_dir, name)
+        for _, name, _, _ in Formatter().parse(text)
+        if name
+    }
     return spark.sql(text, args=dict(parameters or {}), **tables)
 
 

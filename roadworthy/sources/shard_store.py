@@ -14,8 +14,6 @@ from roadworthy.operators.shards import ShardPlan
 from roadworthy.sources.files import SealedCsv
 from roadworthy.sources.workspace import find_paths, write_marker
 
-STORED_SHARD_PATH = r"/month=\w+/shard=[0-9]+/part-[^/]*\z"
-
 # Spelled out because strftime would follow the machine's language.
 _MONTH_LABELS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
@@ -63,7 +61,7 @@ class ShardStore:
         return attempt
 
     def _run_id(self, plan: ShardPlan) -> str:
-        """Shards of another date, or of a roster that was cut differently, must not pass for this run's."""
+        """Shards of another date, or of another roster, must not pass for this run's."""
         return f"{self._run_date}_{sha256(repr(astuple(plan)).encode()).hexdigest()[:12]}"
 
     def _shard(self, shard: int) -> SealedCsv:

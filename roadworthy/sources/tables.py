@@ -1,7 +1,9 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadworthy.operators.frames import column_named, distinct_names
 from roadworthy.sources.workspace import glob_escaped
 
 ROSTER_TYPES = {
@@ -21,6 +23,10 @@ ROSTER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ROSTER_TYPES.items(
 # The roster columns on which a verdict depends.
 CHECKED_COLUMNS = ("nric", "birth", "type", "car_type", "vl_expiry_date")
 
+# The columns that checks and their writers add, and that a roster's own must give way to.
+_ADDED_COLUMNS = ("expiry", "source", "remark", "remarks", "shard", "attempt", "report_date", "copy_kind")
+_WRITER_COLUMNS = ("_file", "_task")
+
 SCHEMAS = {
     "drivers": f"row_id bigint, {ROSTER_SCHEMA}",
     "registry_responses": (
@@ -43,6 +49,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{glob_escaped(data_dir)}/{name}.parquet")
 
 
+def read_roster(spark: SparkSession, data_dir: str, *, extra_columns: bool = True) -> DataFrame:
+    """The roster under its declared columns, followed by whatever others it has, as text.
+
+    Underscores are appended to the name of another column that a check would add too. A roster without a column
+    that verdicts depend on is refused, since reading that as null would change them without a word.
+    """
+    stored = spark.read.parquet(f"{glob_escaped(data_dir)}/drivers.parquet")
+    present, declared = {name.lower() for name in stored.columns}, {"row_id": "bigint", **ROSTER_TYPES}
+    if missing := [name for name in ("row_id", *CHECKED_COLUMNS) if name not in present]:
+        raise ValueError(f"The roster has no column {', '.join(missing)}")
+    others = [name for name in stored.columns if extra_columns and name.lower() not in declared]
+    renamed = distinct_names(others, [*declared, *_ADDED_COLUMNS, *_WRITER_COLUMNS])
+    typed = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in declared.items())
+    as_text = (column_named(name).cast("string").alias(new_name) for name, new_name in renamed.items())
+    return stored.select(*map(F.expr, typed), *as_text)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that it has and gains, under its declared schema."""
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

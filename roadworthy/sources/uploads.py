@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.operators.csv_files import parse_csv_files, require_integers
-from roadworthy.operators.frames import spread
 from roadworthy.sources.files import read_files
 from roadworthy.sources.tables import read_table
 
@@ -17,7 +16,7 @@ def read_uploads(spark: SparkSession, data_dir: str, csv_folder: str | None = No
     as uploaded when it was last modified. A file of no length has no time, and so is never the newest.
     """
     if csv_folder is None:
-        return spread(read_table(spark, data_dir, "roster_files").drop("file_name"), "file_id")
+        return read_table(spark, data_dir, "roster_files").drop("file_name")
     return read_files(spark, csv_folder, r"\.csv\z").selectExpr(
         "file_path AS file_id",
         "regexp_extract(file_path, '^([^/]*)/', 1) AS channel",

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -55,12 +57,50 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def has_paths(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything under a folder matches a glob pattern. The matches stay in the JVM."""
+    path, file_system = _locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    return bool(file_system.globStatus(path))
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a new folder to write to, which takes the place of ``location`` only once the writing has succeeded.
+
+    What was there moves to ``_replaced`` beside it, and a failed attempt stays in ``_staged``. Nothing is deleted;
+    both are left for the storage's retention rules.
+    """
+    parent, _, name = location.rpartition("/")
+    staged, replaced = (f"{parent}/{place}/{name}-{uuid4().hex}" for place in ("_staged", "_replaced"))
+    yield staged
+    target, file_system = _locate(spark, location)
+    moves = [(location, replaced)] if file_system.exists(target) else []
+    for move in (*moves, (staged, location)):
+        source, destination = (_locate(spark, end)[0] for end in move)
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(source, destination)):
+            raise OSError(f"Could not move {move[0]} to {move[1]}")
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file whose existence records that something is complete."""
     path, file_system = _locate(spark, location)
     file_system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a small text file."""
+    path, file_system = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text that ``write_note`` stored."""
+    path, file_system = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute path with its scheme, as file scans report it."""
     path, file_system = _locate(spark, location)

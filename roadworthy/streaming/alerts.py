@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import utc_week
 from roadworthy.functions.identity import IDENTITY
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, spread
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
 from roadworthy.operators.responses import RESPONSE_ORDER
 from roadworthy.operators.standings import observed_standings, standing_changes
 from roadworthy.operators.timeline import Previous, along_timeline
@@ -37,7 +37,7 @@ def stream_licence_alerts(
     alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY)
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        pairs = timelines.insert(observed_standings(spread(responses, "response_id")), batch)
+        pairs = timelines.insert(observed_standings(responses), batch)
         raised, withdrawn = _lost_licences(pairs), None
         if alerts.exists:
             withdrawn = alerts.read().join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.operators.csv_files import ACCEPTED, REJECTED, csv_records, parse_sealed_csv_files
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, spread
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
 from roadworthy.operators.shards import SHARD_COUNT
 from roadworthy.settings import configured_key
 from roadworthy.sources.archive import IS_SHARD, RUN_NAME, SHARD_COLUMNS, SHARD_NUMBER
@@ -24,8 +24,8 @@ def stream_shard_collation(
 ) -> DataFrame:
     """Append each sealed shard's records to the table ``report`` as it lands, and track when a run is complete.
 
-    Shards that do not open or cannot be read are quarantined. Returns each run's progress; ``completed_at`` is
-    the time by which every shard number had a good file.
+    A shard's further columns are kept in the map ``other_columns``. Shards that do not open or cannot be read are
+    quarantined. Returns each run's progress; ``completed_at`` is the time by which every shard number had a good file.
     """
     folder = job_folder(spark, folder, "stream_shard_collation")
     key = configured_key(spark)
@@ -40,9 +40,9 @@ def stream_shard_collation(
         return f"array({', '.join(expression.format(shard=shard) for shard in range(shard_count))})"
 
     def store_batch(shards: DataFrame, batch: int) -> None:
-        opened = parse_sealed_csv_files(spread(shards, "file_path"), key)
+        opened = parse_sealed_csv_files(shards, key)
         with cached(derive(opened, run_name=RUN_NAME, shard=f"IF({ACCEPTED}, {SHARD_NUMBER}, NULL)")) as files:
-            append_batch(csv_records(files, SHARD_COLUMNS), folder, "report", batch)
+            append_batch(csv_records(files, SHARD_COLUMNS, others=True), folder, "report", batch)
             append_batch(files.where(REJECTED).select("file_path", "problem"), folder, "quarantine", batch)
             first_good = per_shard("min(IF(shard = {shard}, modified_at, NULL))")
             landed = aggregate(files, ["run_name"], done_at=first_good, **counts)
@@ -78,7 +78,7 @@ def stream_roster_uploads(
     channels = KeyedTable(spark, folder, "latest_uploads", ["channel"])
 
     def store_batch(uploads: DataFrame, batch: int) -> None:
-        with cached(parse_rosters(spread(uploads, "file_id"))) as files:
+        with cached(parse_rosters(uploads)) as files:
             records = csv_records(files.drop("file_name"), ["driver_id", *CHECKED_COLUMNS], integers=["car_type"])
             sightings = derive(records.where("driver_id IS NOT NULL"), first_seen_at="uploaded_at")
             accounts = latest(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import utc_date, utc_month
 from roadworthy.functions.identity import IDENTITY
-from roadworthy.operators.frames import cached, spread
+from roadworthy.operators.frames import cached
 from roadworthy.operators.responses import FAILED, parse_responses
 from roadworthy.policy import VALID
 from roadworthy.sources.dated_log import DatedLog
@@ -43,7 +43,7 @@ def stream_response_ingest(
 
 
 def _summaries(responses: DataFrame) -> DataFrame:
-    summaries = parse_responses(spread(responses, "response_id")).selectExpr(
+    summaries = parse_responses(responses).selectExpr(
         "response_id",
         *IDENTITY,
         "fetched_at",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import time_slot, utc_week, weeks_around
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, spread
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive
 from roadworthy.operators.responses import classify_responses
 from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
@@ -103,7 +103,7 @@ def _for_each_batch_of_lookups(
     seen = DatedLog(spark, folder, "seen_lookups", _LOOKUP_SCHEMA, utc_week("fetched_at"))
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        lookups = classify_responses(spread(responses, "response_id")).select(*seen.columns).distinct()
+        lookups = classify_responses(responses).select(*seen.columns).distinct()
         possible_copies = seen.read_dates(seen.dates_shared_with(responses), batch)
         seen.append(lookups.join(possible_copies, "response_id", "left_anti"), batch)
         nearby_weeks = weeks_around(seen.stored_dates(batch), before=1, after=1)

@@ -463,7 +463,8 @@ class BruteForce(Tables):
     def csv_load_inferred(self):
         readers = {}
         for name, columns in grouped(self.csv_scan_inferred(), "column_name").items():
-            kinds = set(values(columns, "inferred_type")) - {"empty"}
+            loaded = [repeats[0] for repeats in grouped(columns, "file_id").values()]
+            kinds = set(values(loaded, "inferred_type")) - {"empty"}
             readers[name] = int if kinds == {"integer"} else float if kinds <= {"integer", "float"} else str
             if kinds == {"boolean"}:
                 readers[name] = lambda text: text.lower() == "true"
@@ -474,9 +475,10 @@ class BruteForce(Tables):
                 }
 
     def depot_check(self):
-        central = grouped(self.table("drivers"), lambda row: str(row["driver_id"]))
+        central = grouped(self.table("drivers"), "driver_id")
         for record in self.latest_snapshot_scan():
-            rows = central.get(record["driver_id"], [])
+            number = re.fullmatch(r" *([+-]?[0-9]+)(\.0*)? *", record["driver_id"] or "")
+            rows = central.get(int(number[1]), []) if number else []
             same = any(all(row[name] == record[name] for name in CHECKED) for row in rows)
             yield self.check(record) | {"on_roster": "same" if same else "differs" if rows else "unknown"}
 

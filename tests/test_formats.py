@@ -3,6 +3,7 @@
 All texts here are made up, and many are corrupted on purpose.
 """
 
+import json
 import os
 from datetime import date
 from random import Random
@@ -20,12 +21,13 @@ from roadworthy.functions.sql import literal
 from roadworthy.operators.csv_files import parse_csv_files
 from roadworthy.operators.responses import parse_responses
 from roadworthy.operators.sealing import Key
+from roadworthy.plans.monitoring import payload_schema_drift
 from roadworthy.plans.uploads import csv_scan_typed, latest_snapshot_scan
 from roadworthy.sources.files import PlainCsv, SealedCsv
 from tests.support import formats
 from tests.support.awkward import NAMES, ODD_BODIES, ODD_DATES, ODD_PAGES
-from tests.support.examples import answer_body
-from tests.support.tables import assert_same_rows, read_rows, rows_of
+from tests.support.examples import answer_body, response
+from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
 
 
 def texts_frame(spark, texts, column="text"):
@@ -99,7 +101,27 @@ def test_damaged_answers_read_as_a_strict_parser_reads_them(spark, damaged_bodie
 
 def test_a_skeleton_has_the_paths_of_its_document(spark, damaged_bodies):
     for body, bare in zip(damaged_bodies, evaluate(spark, skeleton, damaged_bodies)):
-        assert typed_paths(bare) == typed_paths(body), body
+        assert sorted(typed_paths(bare)) == sorted(typed_paths(body)), body
+
+
+def test_exactly_the_well_formed_objects_have_paths(damaged_bodies):
+    def has_members(body):
+        try:
+            return isinstance(root := json.loads(body or "", parse_constant=int), dict) and bool(root)
+        except ValueError:
+            return False
+
+    pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', "1", " ", "null"]
+    for body in [*damaged_bodies, *(f'{{"a":{jumble}}}' for jumble in jumbles(pieces, 20_000, 7))]:
+        assert any(typed_paths(body)) == has_members(body), body
+
+
+def test_a_very_deep_answer_has_all_its_paths_in_the_drift_report(spark, tmp_path):
+    depth = 12_000
+    body = '{"shallow":true,"a":' + "[" * depth + "]" * depth + "}"
+    drift = payload_schema_drift(spark, write_tables(tmp_path, registry_responses=[response(body=body)]))
+    summary = drift.selectExpr("count(*)", "max(length(member_path))", "count_if(member_path = 'shallow')")
+    assert tuple(summary.first()) == (depth + 1, 2 * depth - 1, 1)
 
 
 def test_huge_and_deeply_nested_answers_do_not_fail_the_job(spark):

@@ -7,9 +7,8 @@ from io import StringIO
 import pytest
 
 from roadworthy.catalogue import JOBS
-from roadworthy.operators.frames import spread
 from roadworthy.operators.shards import plan_shards
-from roadworthy.plans.inputs import checked_roster
+from roadworthy.plans.inputs import checked_roster, portal_answers, registry_answers
 from roadworthy.sources.tables import read_table
 from tests.support.examples import account, response
 from tests.support.rules import TDVL
@@ -101,8 +100,29 @@ def test_one_shard_is_selected_at_the_scan(as_if_large, awkward):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(row_id.*LessThan\(row_id", plan)
 
 
-def test_only_scans_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(wide, "id") is wide
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+@pytest.mark.parametrize("answers", [registry_answers, portal_answers])
+def test_even_a_log_of_one_file_is_reduced_before_its_only_shuffle(as_if_large, awkward, answers):
+    [source] = re.findall(r"Exchange .*\n(.*)", executed_plan(answers(as_if_large, awkward.data_dir)))
+    assert "partial_max_by" in source
+
+
+def shuffled_rows(node, column):
+    """The rows that an executed plan has sent through the shuffles that carry this column."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan() if name.endswith("QueryStageExec") else node.executedPlan(), column)
+    carries = name == "ShuffleExchangeExec" and column in node.schema().catalogString()
+    own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+    return own + sum(shuffled_rows(node.children().apply(at), column) for at in range(node.children().size()))
+
+
+def test_one_shard_shuffles_only_its_own_share_of_the_log(as_if_large, skewed_tables):
+    roster = read_table(as_if_large, skewed_tables, "drivers")
+    answers = registry_answers(as_if_large, skewed_tables, wanted=plan_shards(roster).select(roster, [7]))
+    assert len(answers.collect()) == 201
+    assert 201 <= shuffled_rows(answers._jdf.queryExecution().executedPlan(), "body") < 12_000 / 40
+
+
+def test_comparing_snapshots_shuffles_no_parsed_file(as_if_large, awkward):
+    differences = JOBS["roster_snapshot_diff"](as_if_large, awkward.data_dir)
+    assert "records#" not in executed_plan(differences)
