@@ -1,7 +1,6 @@
 """Dates written as text, and UTC periods that do not depend on the session's time zone."""
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from roadworthy.functions.sql import literal
 
@@ -42,13 +41,13 @@ def time_slot(timestamp: str, seconds: int) -> str:
     return f"floor(unix_seconds({timestamp}) / {seconds})"
 
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(CAST({time_slot(timestamp, DAY_SECONDS)} AS int))"
+def utc_day_number(timestamp: str) -> str:
+    """The timestamp's UTC day, counted from the epoch."""
+    return f"CAST({time_slot(timestamp, DAY_SECONDS)} AS int)"
 
 
-def utc_week(timestamp: str) -> str:
-    """The Monday of the timestamp's UTC week."""
-    return f"trunc({utc_date(timestamp)}, 'week')"
+def utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date({utc_day_number(timestamp)})"
 
 
 def utc_month(timestamp: str) -> str:
@@ -67,11 +66,6 @@ def months_up_to(day: date, count: int) -> list[date]:
     return [month_start(day, offset) for offset in range(1 - count, 1)]
 
 
-def weeks_around(weeks: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
-    """These weeks, each with so many weeks before and after it."""
-    return {week + timedelta(weeks=offset) for week in weeks for offset in range(-before, after + 1)}
-
-
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time(), UTC)

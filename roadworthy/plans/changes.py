@@ -60,6 +60,12 @@ def roster_history(spark: SparkSession, data_dir: str, *, folder: str | None = N
 
     A change that leaves the account as it was makes no version. The table is ``account_history``.
     """
+    folder = job_folder(spark, folder, "roster_history")
+    return store_table(account_versions(spark, data_dir), folder, "account_history")
+
+
+def account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which an account has existed, ``valid_from`` one change and ``valid_to`` the next."""
     changes = changed_accounts(read_table(spark, data_dir, "roster_changes")).dropDuplicates(["change_id"])
     states = starting_accounts(read_table(spark, data_dir, "drivers")).unionByName(changes).selectExpr(
         "driver_id", *CHANGE_ORDER, f"IF(deleted, NULL, struct({names(ROSTER_COLUMNS[1:])})) AS state"
@@ -72,7 +78,7 @@ def roster_history(spark: SparkSession, data_dir: str, *, folder: str | None = N
         version_no=RunningCount("state IS NOT NULL"),
         valid_to=Next("changed_at"),
     )
-    history = versions.where("state IS NOT NULL").selectExpr(
+    return versions.where("state IS NOT NULL").selectExpr(
         "driver_id",
         "CAST(version_no AS int) AS version_no",
         "state.*",
@@ -80,7 +86,6 @@ def roster_history(spark: SparkSession, data_dir: str, *, folder: str | None = N
         "changed_at AS valid_from",
         "valid_to",
     )
-    return store_table(history, job_folder(spark, folder, "roster_history"), "account_history")
 
 
 class VerdictTable:
@@ -96,15 +101,19 @@ class VerdictTable:
         self._answers = KeyedTable(spark, folder, "latest_answers", IDENTITY)
         self._verdicts = KeyedTable(spark, folder, "account_verdicts", ["driver_id"])
 
+    @property
+    def last_load(self) -> int:
+        return self._verdicts.version
+
     def load(self, number: int, states: DataFrame, responses: DataFrame) -> None:
         """Bring in new account states and responses, rechecking only the accounts that they touch.
 
         A load that is complete is skipped, and one that was stopped is finished.
         """
-        if self._verdicts.version >= number:
+        if self.last_load >= number:
             return
         answers = self._answers.with_stored(latest_answers(responses))
-        self._answers.merge(latest(answers, IDENTITY, RESPONSE_ORDER), version=number)
+        self._answers.merge(latest(answers, IDENTITY, RESPONSE_ORDER))
 
         states = states.select(*self._STATE)
         if self._verdicts.exists:
@@ -126,14 +135,15 @@ def incremental_recheck(
     """Load a verdict table with what was stored before the cut-off, update it with the rest, and show the effect.
 
     The result equals a full check of the current accounts, although the update rechecks only the touched ones.
-    A folder takes these two loads once; later ones are made with ``VerdictTable.load``.
+    Run again on the same folder, it makes one more load of whatever has been stored since the cut-off, which can
+    move forward from run to run. The effect is always that since the first load.
     """
     table = VerdictTable(spark, job_folder(spark, folder, "incremental_recheck"))
     changes, responses = (read_table(spark, data_dir, name) for name in ("roster_changes", "registry_responses"))
     early = f"stored_at < {literal(midnight(cutoff))}"
     start = starting_accounts(read_table(spark, data_dir, "drivers"))
     table.load(1, union_by_name([start, changed_accounts(changes.where(early))]), responses.where(early))
-    table.load(2, changed_accounts(changes.where(f"NOT {early}")), responses.where(f"NOT {early}"))
+    table.load(table.last_load + 1, changed_accounts(changes.where(f"NOT {early}")), responses.where(f"NOT {early}"))
 
     before = table.read(after_load=1).selectExpr("driver_id", "struct(expiry, remarks) AS previous")
     effect = """CASE

@@ -28,32 +28,23 @@ class DatedLog:
         writer = dated.hint("rebalance", self._date_column).write.partitionBy(self._date_column, "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
-    def stored_dates(self, batch: int | None = None) -> set[date]:
-        """The dates that have rows, from any batch or from one."""
-        pattern = f"{self._date_column}=*" + ("" if batch is None else f"/batch={batch}")
-        folders = find_paths(self._spark, self._path, pattern)
-        return {date.fromisoformat(folder.rpartition(f"{self._date_column}=")[2][:10]) for folder in folders}
-
     def dates_shared_with(self, rows: DataFrame) -> set[date]:
         """The stored dates on which some of these rows fall. The calendar bounds what is collected."""
-        stored = self.stored_dates()
+        folders = find_paths(self._spark, self._path, f"{self._date_column}=*")
+        stored = {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
         return stored and stored.intersection(day for [day] in rows.selectExpr(self._dated_by).distinct().collect())
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._read([self._path] if find_paths(self._spark, self._path, "") else [])
-
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._read(find_paths(self._spark, self._path, f"{self._date_column}=*/batch={batch}"))
+        return self._read([self._path] if find_paths(self._spark, self._path, "") else []).drop("batch")
 
     def read_dates(self, dates: Iterable[date], before_batch: int) -> DataFrame:
-        """The rows of these dates that earlier batches stored."""
-        pattern = f"{self._date_column}={{{','.join(map(str, dates))}}}/batch=*"
-        folders = find_paths(self._spark, self._path, pattern)
-        return self._read([folder for folder in folders if int(folder.rpartition("=")[2]) < before_batch])
+        """The rows that earlier batches stored under these dates, which must have some."""
+        folders = [f"{self._path}/{self._date_column}={day}" for day in sorted(dates)]
+        return self._read(folders).where(f"batch < {before_batch}").drop("batch")
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._empty
+            return self._empty.selectExpr("*", "0 AS batch")
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._path)
-        return reader.parquet(*map(glob_escaped, folders)).drop("batch")
+        return reader.parquet(*map(glob_escaped, folders))

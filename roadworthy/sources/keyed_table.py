@@ -1,114 +1,161 @@
-"""Upserts on plain Parquet that a stop cannot leave half done.
+"""Upserts on plain Parquet that a stop cannot leave half done, and that cost what they touch.
 
-Every write goes to a new numbered folder and counts only once its marker exists, so readers see the earlier
-table until then. A merge writes just the changed rows, and now and then the whole table, to keep reads short.
+A table is cut into parts, by a hash or by day. Every write goes to a new numbered folder and counts only once its
+marker exists, so readers see the earlier table until then. A merge writes just the changed rows, and rewrites only
+the parts that have had many merges. A note in the folder lists the versions that each part then consists of.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadworthy.operators.frames import derive, latest, union_by_name
-from roadworthy.sources.workspace import find_paths, glob_escaped, write_marker
+from roadworthy.functions.dates import utc_day_number
+from roadworthy.functions.sql import names
+from roadworthy.operators.frames import derive, latest, no_rows, shuffle_partitions, union_by_name
+from roadworthy.sources.workspace import find_paths, glob_escaped, read_note, write_marker, write_note
 
 MERGES_PER_REWRITE = 16
 
-_WHOLE, _CHANGES = "_WHOLE", "_CHANGES"
+_NOTE, _MARKER = "_parts.json", "_COMPLETE"
 
 
 class KeyedTable:
     """A stored table with one row per non-null key and one writer at a time.
 
+    A row's part is the UTC day of the timestamp ``dated_by``, or else a hash of the columns ``hashed_by``, which
+    are the keys by default. Those columns must never change for a key. A hashed table keeps as many parts as a
+    shuffle had partitions when it was first written.
+
     Writes may name their version, such as the number of a load or stream batch. A version that has already
     been written is skipped, which makes it safe to repeat a load after a stop. An object sees the table as it
     first found it, and its own writes since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        keys: Sequence[str],
+        *,
+        hashed_by: Sequence[str] | None = None,
+        dated_by: str | None = None,
+    ) -> None:
         self._spark = spark
         self._path = f"{folder}/{name}"
         self._keys = list(keys)
-        self._schema: StructType | None = None
+        self._hashed_by = hashed_by or keys
+        self._dated_by = dated_by
 
-    @property
+    @cached_property
     def version(self) -> int:
         """The last complete version, or -1 if nothing has been written."""
-        return max(self._markers, default=-1)
+        return max(self._complete_versions(), default=-1)
 
     @property
     def exists(self) -> bool:
         return self.version >= 0
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        whole, *merges = self._versions_in_use(as_of)
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(glob_escaped(self._folder(whole)))
-        self._schema = rows.schema
-        if not merges:
-            return rows
-        reader = self._spark.read.schema(derive(rows, _deleted="false").schema).option("basePath", self._path)
-        changes = reader.parquet(*(glob_escaped(self._folder(version)) for version in merges))
-        return self._apply(rows, changes if len(merges) == 1 else latest(changes, self._keys, ["table_version"]))
+    def read(self, parts: Iterable[int] | None = None, *, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version, of all parts or of some. No other part is opened."""
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
+        note = self._note if as_of is None else self._note_of(max(v for v in self._complete_versions() if v <= as_of))
+        wanted = note["parts"].keys() if parts is None else note["parts"].keys() & set(parts)
+        schema = StructType.fromJson(note["schema"])
+        rows = self._scan(schema, [(note["parts"][part][0], part) for part in wanted])
+        if merges := [(version, part) for part in wanted for version in note["parts"][part][1:]]:
+            rows = self._apply(rows, latest(self._scan(schema, merges), self._keys, ["table_version"]))
+        return rows.where("NOT _deleted").select(*schema.names).drop("_deleted")
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which these rows belong. Their number, or the calendar, bounds what is collected."""
+        return {part for [part] in rows.selectExpr(self._part).distinct().collect()}
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """The rows followed by the stored rows with the same keys, ready to be reduced to one per key."""
         if not self.exists:
             return rows
-        stored = self.read().join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
+        stored = self.read(self.parts_of(rows)).join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
         return rows.unionByName(stored.select(*rows.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows, _WHOLE, version)
-        self._schema = rows.schema
+        self._write(self._placed(rows), version, kept={})
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
-        """Insert or update ``upserts`` and remove the keys in ``deletes``. No key may be in both."""
-        if not self.exists:
-            self.replace(upserts, version)
-            return
-        changes = derive(upserts, _deleted="false")
+        """Insert or update ``upserts`` and remove ``deletes``, which need only the columns that give key and part.
+
+        No key may be in both.
+        """
+        changes = self._placed(upserts)
         if deletes is not None:
-            changes = union_by_name([changes, derive(deletes.select(*self._keys), _deleted="true")])
-        if len(self._versions_in_use()) < MERGES_PER_REWRITE:
-            self._write(changes, _CHANGES, version)
-        else:
-            self.replace(self._apply(self.read(), changes), version)
+            removed = self._placed(deletes).selectExpr(*self._keys, "part", "true AS _deleted")
+            changes = union_by_name([changes, removed])
+        stored = self._note["parts"]
+        due = [part for part, versions in stored.items() if len(versions) >= MERGES_PER_REWRITE]
+        if due:
+            changes = self._apply(self._placed(self.read(due)), changes)
+        self._write(changes, version, kept={part: stored[part] for part in stored.keys() - due})
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use. They are left for the storage's retention rules."""
-        oldest_in_use = self._versions_in_use()[0]
-        return [self._folder(version) for version in sorted(self._markers) if version < oldest_in_use]
+        in_use = self._note["parts"]
+        written = ((version, part) for version in self._complete_versions() for part in self._parts_in(version))
+        return [self._folder(version, part) for version, part in written if version not in in_use.get(part, ())]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
-        return untouched.unionByName(changes.where("NOT _deleted").select(*rows.columns))
-
-    def _write(self, rows: DataFrame, marker: str, version: int | None) -> None:
-        written = self.version
-        version = written + 1 if version is None else version
-        if version > written:
-            rows.write.mode("overwrite").parquet(self._folder(version))
-            write_marker(self._spark, f"{self._folder(version)}/{marker}")
-            self._markers[version] = marker
+    @property
+    def _part(self) -> str:
+        if self._dated_by:
+            return utc_day_number(self._dated_by)
+        return f"CAST(pmod(xxhash64({names(self._hashed_by)}), {self._note['hashes']}) AS int)"
 
     @cached_property
-    def _markers(self) -> dict[int, str]:
-        paths = find_paths(self._spark, self._path, f"table_version=*/{{{_WHOLE},{_CHANGES}}}")
-        matches = (re.search(r"=(\d+)/(\w+)$", path) for path in paths)
-        return {int(match[1]): match[2] for match in matches}
-
-    def _versions_in_use(self, as_of: int | None = None) -> list[int]:
-        """The last whole version, followed by the merges since."""
-        markers = {version: kind for version, kind in self._markers.items() if as_of is None or version <= as_of}
-        if not markers:
-            raise FileNotFoundError(f"No table has been written to {self._path}")
-        last_whole = max(version for version, marker in markers.items() if marker == _WHOLE)
-        return sorted(version for version in markers if version >= last_whole)
+    def _note(self) -> dict:
+        if self.exists:
+            return self._note_of(self.version)
+        return {"hashes": shuffle_partitions(self._spark.range(0)), "parts": {}}
+
+    def _note_of(self, version: int) -> dict:
+        note = json.loads(read_note(self._spark, f"{self._folder(version)}/{_NOTE}"))
+        return note | {"parts": {int(part): versions for part, versions in note["parts"].items()}}
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, _deleted="false", part=self._part)
 
-    def _folder(self, version: int) -> str:
-        return f"{self._path}/table_version={version}"
+    def _scan(self, schema: StructType, places: list[tuple[int, int]]) -> DataFrame:
+        labelled = StructType([*schema, *StructType.fromDDL("table_version bigint, part int")])
+        if not places:
+            return no_rows(self._spark, labelled)
+        reader = self._spark.read.schema(labelled).option("basePath", self._path)
+        return reader.parquet(*(glob_escaped(self._folder(*place)) for place in sorted(places)))
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, self._keys, "left_anti").select(*rows.columns).unionByName(changes)
+
+    def _write(self, rows: DataFrame, version: int | None, kept: dict[int, list[int]]) -> None:
+        version = self.version + 1 if version is None else version
+        if version <= self.version:
+            return
+        # Rebalancing gives a quiet part one file and splits a busy one among tasks.
+        writer = rows.hint("rebalance", "part").write.partitionBy("part").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._folder(version))
+        parts = kept | {part: [*kept.get(part, ()), version] for part in self._parts_in(version)}
+        note = self._note | {"parts": parts, "schema": rows.drop("part").schema.jsonValue()}
+        write_note(self._spark, f"{self._folder(version)}/{_NOTE}", json.dumps(note))
+        write_marker(self._spark, f"{self._folder(version)}/{_MARKER}")
+        self.version, self._note = version, note
+
+    def _complete_versions(self) -> list[int]:
+        paths = find_paths(self._spark, self._path, f"table_version=*/{_MARKER}")
+        return sorted(int(re.search(r"=(\d+)/\w+$", path)[1]) for path in paths)
+
+    def _parts_in(self, version: int) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in find_paths(self._spark, self._folder(version), "part=*")]
+
+    def _folder(self, version: int, part: int | None = None) -> str:
+        return f"{self._path}/table_version={version}" + ("" if part is None else f"/part={part}")

@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
-Lookups arrive days late and more than once, and none may be dropped, which rules out watermarks. So the state
-store holds only what is bounded by the number of people, and what grows with every event is kept in tables
-laid out by date, of which a batch reads just the dates it touches.
+Lookups arrive days late and more than once, and none may be dropped, which rules out watermarks. State is kept
+in tables that are cut into parts, by day or by a hash of the person, and a batch opens only the parts it touches.
 
 Every write is tied to its batch number and can be repeated. A job that is started again on the same ``folder``
 carries on where it stopped, and its result depends on neither arrival order nor batch boundaries.

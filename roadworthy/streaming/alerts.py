@@ -1,18 +1,15 @@
 """Raises an alert when a licence that was valid at the previous lookup no longer is."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import utc_week
+from roadworthy.functions.dates import utc_day_number
 from roadworthy.functions.identity import IDENTITY
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, probably_in
 from roadworthy.operators.responses import RESPONSE_ORDER
 from roadworthy.operators.standings import observed_standings, standing_changes
 from roadworthy.operators.timeline import Previous, along_timeline
 from roadworthy.policy import VALID
-from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import stream_table
 from roadworthy.sources.workspace import job_folder
@@ -20,8 +17,6 @@ from roadworthy.streaming.runner import Schedule, run_stream
 
 _ALERT_KEY = ["response_id", "licence_type"]
 _OBSERVATION = (*IDENTITY, *RESPONSE_ORDER, "standings")
-_ANSWER_SCHEMA = "fetched_at timestamp, response_id bigint, standings map<string, string>"
-_PAIR_SCHEMA = f"nric string, birth string, {_ANSWER_SCHEMA}, previous struct<{_ANSWER_SCHEMA}>, week date"
 
 
 def stream_licence_alerts(
@@ -34,14 +29,18 @@ def stream_licence_alerts(
     """
     folder = job_folder(spark, folder, "stream_licence_alerts")
     timelines = _Timelines(spark, folder)
-    alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY)
+    alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY, hashed_by=IDENTITY)
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        pairs = timelines.insert(observed_standings(responses), batch)
-        raised, withdrawn = _lost_licences(pairs), None
-        if alerts.exists:
-            withdrawn = alerts.read().join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")
-        alerts.merge(raised, deletes=withdrawn, version=batch)
+        with cached(observed_standings(responses)) as new, cached(timelines.pairs_with(new)) as pairs:
+            raised, withdrawn = _lost_licences(pairs), None
+            if alerts.exists:
+                redone = alerts.read(alerts.parts_of(new)).join(pairs, "response_id", "left_semi")
+                withdrawn = redone.join(raised, _ALERT_KEY, "left_anti")
+            # Each table is written before those that it was computed from, so that a repeated batch finds them as
+            # they were.
+            alerts.merge(raised, deletes=withdrawn, version=batch)
+            timelines.store(new, pairs, batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     run_stream(log, folder, store_batch, schedule)
@@ -52,32 +51,33 @@ class _Timelines:
     """Everyone's observations, stored so that a batch finds the neighbours of its own without reading them all.
 
     One table has each person's latest. The other has every pair of consecutive ones, filed under the later
-    one's week. Whatever stood at some time is thus either the latest, or the earlier half of a pair that is
-    filed under that time's week or a later one.
+    one's day. Whatever stood at some time is thus either the latest, or the earlier half of a pair that is filed
+    between that time and the latest. Only a late observation needs the pairs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._latest = KeyedTable(spark, folder, "latest_observations", IDENTITY)
-        self._pairs = DatedLog(spark, folder, "observation_pairs", _PAIR_SCHEMA, utc_week("fetched_at"))
-
-    def insert(self, observations: DataFrame, batch: int) -> DataFrame:
-        """Store a batch, and return its observations and those that follow them, each with its ``previous``."""
-        if self._latest.version < batch:
-            with cached(observations) as new:
-                previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
-                events = self._with_neighbours(new, batch)
-                timeline = along_timeline(events, IDENTITY, RESPONSE_ORDER, previous=previous)
-                self._pairs.append(timeline.where("previous IS NOT NULL"), batch)
-                self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
-        return self._pairs.read_batch(batch)
-
-    def _with_neighbours(self, new: DataFrame, batch: int) -> DataFrame:
+        self._pairs = KeyedTable(spark, folder, "observation_pairs", ["response_id"], dated_by="fetched_at")
+
+    def pairs_with(self, new: DataFrame) -> DataFrame:
+        """The new observations and the stored ones that follow them, each with its ``previous``."""
+        previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
+        timeline = along_timeline(self._with_neighbours(new), IDENTITY, RESPONSE_ORDER, previous=previous)
+        return timeline.where("previous IS NOT NULL")
+
+    def store(self, new: DataFrame, pairs: DataFrame, batch: int) -> None:
+        self._pairs.merge(pairs, version=batch)
+        self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
+
+    def _with_neighbours(self, new: DataFrame) -> DataFrame:
         if not self._latest.exists:
             return new
-        [first_week] = new.selectExpr(f"min({utc_week('fetched_at')})").first()
-        weeks = [week for week in self._pairs.stored_dates() if week >= (first_week or date.max)]
-        superseded = self._pairs.read_dates(weeks, batch).select(*IDENTITY, "previous.*")
-        neighbours = _neighbours(new, self._latest.read().unionByName(superseded))
+        stored = self._latest.read(self._latest.parts_of(new))
+        ends = balanced_join(new, stored.selectExpr(*IDENTITY, "fetched_at AS latest_at"), IDENTITY)
+        days = f"explode(sequence({utc_day_number('fetched_at')}, {utc_day_number('latest_at')}))"
+        late_days = [day for [day] in ends.where("fetched_at <= latest_at").selectExpr(days).distinct().collect()]
+        superseded = self._pairs.read(late_days).select(*IDENTITY, "previous.*")
+        neighbours = _neighbours(new, probably_in(stored.unionByName(superseded), new, IDENTITY))
         return new.unionByName(neighbours).dropDuplicates(["response_id"])
 
 

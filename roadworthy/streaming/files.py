@@ -74,7 +74,7 @@ def stream_roster_uploads(
     """
     folder = job_folder(spark, folder, "stream_roster_uploads")
     account = ["channel", "driver_id"]
-    rosters = KeyedTable(spark, folder, "depot_rosters", account)
+    rosters = KeyedTable(spark, folder, "depot_rosters", account, hashed_by=["channel"])
     channels = KeyedTable(spark, folder, "latest_uploads", ["channel"])
 
     def store_batch(uploads: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadworthy.operators.frames import no_rows
-from roadworthy.sources.workspace import find_paths
+from roadworthy.sources.workspace import has_paths
 
 _STORED_BATCHES = "*/{table_version=*,*/batch=*}"
 
@@ -33,7 +33,7 @@ def run_stream(
     """
     spark = stream.sparkSession
     # Numbering would start again, and batches would be skipped as already stored or replace earlier ones.
-    if not find_paths(spark, folder, "checkpoint") and find_paths(spark, folder, _STORED_BATCHES):
+    if not has_paths(spark, folder, "checkpoint") and has_paths(spark, folder, _STORED_BATCHES):
         raise FileExistsError(f"{folder} holds stored batches, but not the checkpoint that they belong to")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     if schedule.poll_seconds is None:
@@ -45,7 +45,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not find_paths(spark, folder, "checkpoint/commits/*"):
+    if not has_paths(spark, folder, "checkpoint/commits/*"):
         store_batch(no_rows(spark, stream.schema), 0)
 
 

@@ -4,12 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import time_slot, utc_week, weeks_around
+from roadworthy.functions.dates import time_slot, utc_day_number
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
 from roadworthy.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, probably_in
 from roadworthy.operators.responses import classify_responses
-from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import stream_table
 from roadworthy.sources.workspace import job_folder
@@ -18,9 +17,7 @@ from roadworthy.streaming.runner import Schedule, run_stream
 BURST_GAP_SECONDS = 600
 
 _BURST_KEY = [*IDENTITY, "started_at"]
-_LOOKUP_SCHEMA = (
-    "response_id bigint, nric string, birth string, fetched_at timestamp, latency_ms int, outcome string, week date"
-)
+_LOOKUP_COLUMNS = ("response_id", *IDENTITY, "fetched_at", "latency_ms", "outcome")
 _WINDOW_SUMS = {
     "lookups": "count(*)",
     "errors": "count_if(outcome = 'error')",
@@ -40,7 +37,7 @@ def stream_lookup_health(
     folder = job_folder(spark, folder, "stream_lookup_health")
     windows = KeyedTable(spark, folder, "health_windows", ["window_start"])
 
-    def add_lookups(new: DataFrame, earlier: DataFrame, batch: int) -> None:
+    def add_lookups(new: DataFrame, seen: KeyedTable, batch: int) -> None:
         windowed = derive(new, window_start="window(fetched_at, '1 hour', '15 minutes').start")
         added = aggregate(windowed, ["window_start"], max_latency_ms="max(latency_ms)", **_WINDOW_SUMS)
         totals = aggregate(
@@ -71,14 +68,17 @@ def stream_retry_bursts(
     Bursts show retry storms and wasted requests. A late response may start or extend one, or join two.
     """
     folder = job_folder(spark, folder, "stream_retry_bursts")
-    bursts = KeyedTable(spark, folder, "bursts", _BURST_KEY)
+    bursts = KeyedTable(spark, folder, "bursts", _BURST_KEY, hashed_by=IDENTITY)
 
-    def add_lookups(new: DataFrame, earlier: DataFrame, batch: int) -> None:
+    def add_lookups(new: DataFrame, seen: KeyedTable, batch: int) -> None:
         pieces = _burst_pieces(new)
-        if not bursts.exists:
+        if not seen.exists:
             bursts.replace(_joined_up(pieces), version=batch)
             return
-        reopened = _within_reach(bursts.read(), pieces)
+        reopened = _within_reach(probably_in(bursts.read(bursts.parts_of(new)), new, IDENTITY), pieces)
+        reach = (utc_day_number(f"fetched_at {sign} INTERVAL {BURST_GAP_SECONDS} SECONDS") for sign in "-+")
+        days = [day for [day] in new.selectExpr(f"explode(array({', '.join(reach)}))").distinct().collect()]
+        earlier = probably_in(seen.read(days), new, IDENTITY)
         known = _with_lone_lookups(reopened, _within_reach(_burst_pieces(earlier), pieces))
         with cached(_joined_up(pieces.unionByName(known))) as joined:
             bursts.merge(joined, deletes=reopened.join(joined, _BURST_KEY, "left_anti"), version=batch)
@@ -94,20 +94,22 @@ def _for_each_batch_of_lookups(
     data_dir: str,
     folder: str,
     schedule: Schedule,
-    add_lookups: Callable[[DataFrame, DataFrame, int], None],
+    add_lookups: Callable[[DataFrame, KeyedTable, int], None],
 ) -> None:
-    """Stream the log, passing on each batch's new lookups and the earlier ones of the weeks around them.
+    """Stream the log, passing on each batch's new lookups and the table of the earlier ones, which is cut by day.
 
-    Copies of a response share their week, so that is where a batch looks for them.
+    Copies of a response share their day, so that is where a batch looks for them. The new lookups are stored last,
+    so a batch that is repeated after a stop finds the same ones new.
     """
-    seen = DatedLog(spark, folder, "seen_lookups", _LOOKUP_SCHEMA, utc_week("fetched_at"))
+    seen = KeyedTable(spark, folder, "seen_lookups", ["response_id"], dated_by="fetched_at")
 
     def store_batch(responses: DataFrame, batch: int) -> None:
-        lookups = classify_responses(responses).select(*seen.columns).distinct()
-        possible_copies = seen.read_dates(seen.dates_shared_with(responses), batch)
-        seen.append(lookups.join(possible_copies, "response_id", "left_anti"), batch)
-        nearby_weeks = weeks_around(seen.stored_dates(batch), before=1, after=1)
-        add_lookups(seen.read_batch(batch), seen.read_dates(nearby_weeks, batch), batch)
+        lookups = classify_responses(responses).select(*_LOOKUP_COLUMNS).distinct()
+        if seen.exists:
+            lookups = lookups.join(seen.read(seen.parts_of(responses)), "response_id", "left_anti")
+        with cached(lookups) as new:
+            add_lookups(new, seen, batch)
+            seen.merge(new, version=batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     run_stream(log, folder, store_batch, schedule)

@@ -4,26 +4,23 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.dates import utc_date, utc_week, weeks_around
+from roadworthy.functions.dates import utc_date
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, identity_is_valid
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import balanced_join, cached, derive, union_by_name
-from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, latest_responses, parse_responses
+from roadworthy.operators.frames import balanced_join, cached, derive, probably_in, union_by_name
+from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, latest_answers, parse_responses
 from roadworthy.operators.timeline import NextKnown, along_timeline
 from roadworthy.operators.verdict import check, decide
 from roadworthy.policy import Remark
-from roadworthy.sources.dated_log import DatedLog
 from roadworthy.sources.keyed_table import KeyedTable
-from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_TYPES, read_table, stream_table
+from roadworthy.sources.tables import CHECKED_COLUMNS, read_roster, stream_table
 from roadworthy.sources.workspace import job_folder
 from roadworthy.streaming.runner import Schedule, run_stream
 
 VERIFICATION_PERIOD = timedelta(days=1)
 
-_VERDICT_COLUMNS = ("row_id", "driver_id", "response_id", "fetched_at AS checked_at", "expiry", "remarks")
-_CHECKED_SCHEMA = ", ".join(f"{column} {ROSTER_TYPES[column]}" for column in CHECKED_COLUMNS)
-_CHANGE_SCHEMA = f"change_id bigint, driver_id bigint, changed_at timestamp, {_CHECKED_SCHEMA}, week date"
-_RESPONSE_SCHEMA = "response_id bigint, nric string, birth string, fetched_at timestamp, body string, week date"
+_ROW_COLUMNS = ("row_id", "driver_id", *CHECKED_COLUMNS)
+_CHANGE_COLUMNS = ("change_id", "driver_id", "changed_at", *CHECKED_COLUMNS)
 
 
 def stream_compliance_check(
@@ -31,24 +28,27 @@ def stream_compliance_check(
 ) -> DataFrame:
     """Keep every roster row's verdict current, in the table ``verdicts``, as the registry's answers stream in.
 
-    The stream's state is each identity's latest response, so a late one never replaces a newer one. After each
-    batch only the rows of the identities in it are checked and written. The roster is taken to be fixed.
+    The first batch checks the whole roster, which is taken to be fixed. Later ones open only the parts of the table
+    that hold their identities. A verdict notes the response that it rests on, so a late one never replaces it.
     """
     folder = job_folder(spark, folder, "stream_compliance_check")
-    roster = read_table(spark, data_dir, "drivers")
-    verdicts = KeyedTable(spark, folder, "verdicts", ["row_id"])
-
-    def store_batch(newest: DataFrame, batch: int) -> None:
-        # Spark commits a batch's state only if all of it is read, even when its verdicts are already stored.
-        with cached(parse_responses(newest).drop("body")) as answers:
-            answers.count()
-            checked = check(roster, answers)
-            affected = checked.where("response_id IS NOT NULL") if verdicts.exists else checked
-            verdicts.merge(affected.selectExpr(*_VERDICT_COLUMNS), version=batch)
-
-    responses = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
-    run_stream(latest_responses(responses), folder, store_batch, schedule, output_mode="update")
-    return verdicts.read()
+    verdicts = KeyedTable(spark, folder, "verdicts", ["row_id"], hashed_by=IDENTITY)
+
+    def store_batch(responses: DataFrame, batch: int) -> None:
+        answers, place = latest_answers(responses), f"struct({names(RESPONSE_ORDER)})"
+        if verdicts.exists:
+            stored = probably_in(verdicts.read(verdicts.parts_of(responses)), responses, IDENTITY)
+            rechecked = check(stored.selectExpr(*_ROW_COLUMNS, f"{place} AS rested_on"), answers)
+            checked = rechecked.where(f"response_id IS NOT NULL AND {place} > rested_on")
+        else:
+            checked = check(read_roster(spark, data_dir, extra_columns=False), answers)
+        verdicts.merge(checked.select(*_ROW_COLUMNS, *RESPONSE_ORDER, "expiry", "remarks"), version=batch)
+
+    log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
+    run_stream(log, folder, store_batch, schedule)
+    return verdicts.read().selectExpr(
+        "row_id", "driver_id", "response_id", "fetched_at AS checked_at", "expiry", "remarks"
+    )
 
 
 def stream_change_verification(
@@ -57,39 +57,41 @@ def stream_change_verification(
     """Match each sign-up or account edit with the first good answer fetched within a day of it, and check it.
 
     A change without such an answer reads ``Not verified`` until one arrives. Either side may come late, so both
-    are logged by week; a batch looks again only at the changes that its rows could affect.
+    are stored by day, the answers parsed. A batch opens only the days that its rows can affect.
     """
     folder = job_folder(spark, folder, "stream_change_verification")
-    change_log = DatedLog(spark, folder, "changes", _CHANGE_SCHEMA, utc_week("changed_at"))
-    response_log = DatedLog(spark, folder, "responses", _RESPONSE_SCHEMA, utc_week("fetched_at"))
-    results = KeyedTable(spark, folder, "verifications", ["change_id"])
+    answers = KeyedTable(spark, folder, "good_answers", ["response_id"], dated_by="fetched_at")
+    results = KeyedTable(spark, folder, "verifications", ["change_id"], dated_by="changed_at")
+    reach = range(VERIFICATION_PERIOD.days + 1)
 
     def store_batch(events: DataFrame, batch: int) -> None:
-        change_log.append(events.where("change_id IS NOT NULL"), batch)
-        response_log.append(events.where("response_id IS NOT NULL"), batch)
-
-        # The verification period reaches at most into the next week.
-        answered_weeks = weeks_around(response_log.stored_dates(batch), before=1) & change_log.stored_dates()
-        asked = response_log.read_batch(batch).select(*IDENTITY).distinct()
-        reopened = balanced_join(change_log.read_dates(answered_weeks, batch), asked, IDENTITY, "left_semi")
-        due = change_log.read_batch(batch).unionByName(reopened).distinct()
-        weeks = weeks_around(change_log.stored_dates(batch) | answered_weeks, after=1)
-        results.merge(verify_changes(due, response_log.read_dates(weeks, batch + 1)), version=batch)
+        lookups = events.where("response_id IS NOT NULL")
+        good = parse_responses(lookups).where(f"NOT {FAILED}").select(*IDENTITY, *RESPONSE_ORDER, "outcome", "licences")
+        answers.merge(good.distinct(), version=batch)
+
+        touched = events.where("change_id IS NOT NULL").select(*_CHANGE_COLUMNS)
+        if results.exists:
+            earlier = results.read({day - back for day in answers.parts_of(lookups) for back in reach})
+            reopened = balanced_join(earlier, lookups.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+            touched = touched.unionByName(reopened.select(*_CHANGE_COLUMNS))
+        with cached(touched.distinct()) as due:
+            nearby = answers.read({day + ahead for day in results.parts_of(due) for ahead in reach})
+            results.merge(verify_changes(due, nearby), version=batch)
 
     changes = stream_table(spark, data_dir, "roster_changes", schedule.files_per_batch)
     responses = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     both = union_by_name(
         [
-            changes.where("change_kind <> 'delete'").select("change_id", "driver_id", "changed_at", *CHECKED_COLUMNS),
+            changes.where("change_kind <> 'delete'").select(*_CHANGE_COLUMNS),
             responses.where(HAS_IDENTITY).select(*IDENTITY, *RESPONSE_ORDER, "body"),
         ]
     )
     run_stream(both, folder, store_batch, schedule)
-    return results.read()
+    return results.read().select("change_id", "driver_id", "response_id", "wait_seconds", "expiry", "remarks")
 
 
-def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Check each distinct change against the first good response to its identity within the verification period.
+def verify_changes(changes: DataFrame, good_answers: DataFrame) -> DataFrame:
+    """Check each distinct change against the first of these answers to its identity within a day.
 
     Changes and responses are put on one timeline, on which a change takes the next response. A range join
     would pair every change of a placeholder identity with every response of that day.
@@ -97,11 +99,11 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     first_day = utc_date("changed_at")
     days = f"sequence({first_day}, {first_day} + {VERIFICATION_PERIOD.days})"
     due = changes.selectExpr(*IDENTITY, f"explode({days}) AS day")
-    wanted = balanced_join(derive(responses, day=utc_date("fetched_at")), due.distinct(), due.columns, "left_semi")
-    answers = parse_responses(wanted).where(f"NOT {FAILED}").selectExpr(
+    wanted = balanced_join(derive(good_answers, day=utc_date("fetched_at")), due.distinct(), due.columns, "left_semi")
+    answers = wanted.selectExpr(
         *IDENTITY, "fetched_at AS at", "response_id", f"struct({names(RESPONSE_ORDER)}, outcome, licences) AS answer"
     )
-    events = union_by_name([derive(changes, at="changed_at"), answers.dropDuplicates(["response_id"])])
+    events = union_by_name([derive(changes, at="changed_at"), answers])
     # At the same instant a change comes first, because its response_id is null.
     matched = along_timeline(events, IDENTITY, ["at", "response_id", "change_id"], next=NextKnown("answer"))
     wait = "(unix_micros(next.fetched_at) - unix_micros(changed_at))"
@@ -109,8 +111,7 @@ def verify_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
     longest_wait = VERIFICATION_PERIOD // timedelta(microseconds=1)
     in_time = derive(validated, next=f"IF(identity_valid AND {wait} <= {longest_wait}, next, NULL)")
     return decide(in_time.selectExpr("*", "next.*")).selectExpr(
-        "change_id",
-        "driver_id",
+        *_CHANGE_COLUMNS,
         "response_id",
         f"{wait} DIV 1000000 AS wait_seconds",
         "expiry",

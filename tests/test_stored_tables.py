@@ -1,7 +1,10 @@
 """Stored tables survive stops, repeats and late input."""
 
+from collections import Counter
 from datetime import UTC, date, datetime
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +17,7 @@ from roadworthy.plans.response_log import compact_response_log
 from roadworthy.sources import keyed_table
 from roadworthy.sources.keyed_table import KeyedTable
 from tests.support.examples import account, answer_body, response
-from tests.support.tables import assert_same_records, assert_same_rows, read_rows, rows_of, write_tables
+from tests.support.tables import add_rows, assert_same_records, assert_same_rows, read_rows, rows_of, write_tables
 
 
 def stop_before_marking(monkeypatch, folder_name):
@@ -43,7 +46,20 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
         history.append(sorted(expected.items()))
         assert sorted(table.read().collect()) == history[-1]
     assert sorted(table.read(as_of=4).collect()) == history[4]
-    assert table.superseded_folders() == [f"{tmp_path}/table/table_version={version}" for version in range(6)]
+    in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert set(map(Path, table.superseded_folders())) == set(tmp_path.glob("table/*/part=*")) - in_use != set()
+    assert max(Counter(folder.name for folder in in_use).values()) <= 3
+
+
+def test_merges_rewrite_only_the_parts_that_they_keep_touching(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_PER_REWRITE", 2)
+    table = KeyedTable(spark, tmp_path, "table", ["id"])
+    table.replace(spark.range(100).selectExpr("id", "0 AS value"))
+    for value in (1, 2):
+        table.merge(spark.sql(f"SELECT 7L AS id, {value} AS value"))
+    assert [len(list(tmp_path.glob(f"table/table_version={version}/part=*"))) for version in range(3)] == [8, 1, 1]
+    assert len(table.read().inputFiles()) == 8
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 0) | {7: 2}
 
 
 def test_a_version_is_written_once_and_a_failed_write_does_not_count(spark, tmp_path):
@@ -92,6 +108,12 @@ def test_a_load_rechecks_only_the_accounts_it_touches(spark, tmp_path):
     assert {row["driver_id"]: row["effect"] for row in result} == {1: "kept", 2: "updated", 3: "kept", 4: "kept"}
     assert sorted(row["driver_id"] for row in read_rows(tmp_path / "account_verdicts/table_version=2")) == [2, 3]
 
+    latest = datetime(2026, 6, 25, tzinfo=UTC)
+    add_rows(data_dir, "registry_responses", [response(10, latest, answer_body("Suspended"), nric="S0000004A")])
+    result = rows_of(incremental_recheck(spark, data_dir, folder=tmp_path, cutoff=latest.date()))
+    assert {row["driver_id"]: row["remarks"] for row in result} == {1: None, 2: "Revoked", 3: None, 4: "Suspended"}
+    assert [row["driver_id"] for row in read_rows(tmp_path / "account_verdicts/table_version=3")] == [4]
+
 
 def test_corrections_are_logged_and_a_second_run_finds_none(spark, awkward, tmp_path):
     expiry_writeback(spark, awkward.data_dir, folder=tmp_path)

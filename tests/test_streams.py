@@ -4,9 +4,10 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from itertools import count, dropwhile
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -129,7 +130,7 @@ def test_a_late_answer_moves_an_alert_and_another_adds_one(spark, tmp_path):
     assert alerts_after(seen(5, "Valid"), seen(2, "Valid")) == [(3, "Suspended", 2), (6, "Revoked", 5)]
 
 
-def test_a_late_lookup_joins_two_bursts_across_a_week_boundary(spark, tmp_path):
+def test_a_late_lookup_joins_two_bursts_across_midnight(spark, tmp_path):
     def bursts_after(*minutes):
         lookups = [response(minute, SUNDAY_NIGHT + timedelta(minutes=minute), None) for minute in minutes]
         add_rows(tmp_path / "data", "registry_responses", lookups)
@@ -164,6 +165,35 @@ def test_a_batch_writes_only_the_verdicts_it_affects(spark, tmp_path):
     assert [row["row_id"] for row in read_rows(tmp_path / "verdicts/table_version=2")] == [1]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_compliance_check,
+        stream_change_verification,
+        stream_licence_alerts,
+        stream_retry_bursts,
+        stream_roster_uploads,
+    ],
+)
+def test_a_batch_of_one_row_opens_only_its_own_parts_of_the_history(spark, awkward, tmp_path, monkeypatch, job):
+    list(deliveries(awkward, tmp_path / "data", parts=1))
+    job(spark, str(tmp_path / "data"), folder=tmp_path / "job")
+    later = datetime(2026, 7, 1, 12, tzinfo=UTC)
+    add_rows(tmp_path / "data", "registry_responses", [response(10**6, later)])
+    upload = {"file_id": 10**6, "channel": "north", "file_name": "a.csv", "csv_text": "driver_id\n1\n"}
+    add_rows(tmp_path / "data", "roster_files", [upload | {"uploaded_at": later}])
+
+    asked, read = [], keyed_table.KeyedTable.read
+    monkeypatch.setattr(
+        keyed_table.KeyedTable, "read", lambda table, parts=None: asked.append(parts) or read(table, parts)
+    )
+    job(spark, str(tmp_path / "data"), folder=tmp_path / "job")
+    # The job's result reads whole tables, but only after the batch is done.
+    by_the_batch = list(dropwhile(lambda parts: parts is None, reversed(asked)))
+    assert by_the_batch and all(parts is not None and len(parts) <= 3 for parts in by_the_batch)
+    assert not any("body" in pq.read_schema(file).names for file in (tmp_path / "job").rglob("*.parquet"))
+
+
 def test_a_polling_stream_takes_in_a_file_however_old_its_modification_time(spark, tmp_path):
     def wait_for_batch(number):
         while not (tmp_path / f"checkpoint/commits/{number}").exists():
