@@ -14,7 +14,7 @@ from math import e, log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadworthy.llm.page_tree import CONTAINERS, Element, read_page
+from roadworthy.llm.page_tree import BLOCKS, CONTAINERS, Element, read_page
 from roadworthy.llm.tasks import per_text
 
 # Elements that show no prose, and elements, ARIA roles and words in class names and ids that mark furniture.
@@ -50,6 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is the content's blocks in page order, with all white space as single spaces. It is empty for a page
     that is null, empty or nothing but furniture. Of equally dense parts, the first is the heart of the content.
+    Pages may have any length and depth, other columns are ignored, and an empty table gives no rows.
     """
     text = per_text(lambda html: main_text(html.decode(errors="replace")), pa.string(), "html")
     return pages.select("page_id", "url", text.alias("text"))
@@ -109,7 +110,8 @@ def _is_unseen(element: Element) -> bool:
 
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.tag} & _FURNITURE_TAGS
-    if given := element.attributes:
+    # Within running text, a class like "comment" only styles the article's own words.
+    if (given := element.attributes) and (element.tag in BLOCKS or _holds_paragraphs(element.parent)):
         # A heading's id is usually made from its own words, and says nothing about its purpose.
         names = f"{given.get('class') or ''} {'' if re.fullmatch('h[1-6]', element.tag) else given.get('id') or ''}"
         marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & _FURNITURE_WORDS
@@ -129,46 +131,60 @@ def _measure(elements: list[Element]) -> dict[Element, _Measures]:
         above.link_chars += own.link_chars
         above.link_tags += own.link_tags + (element.tag == "a")
 
+    for element in elements[1:]:
+        own = measures[element]
+        is_menu = element.tag in _LISTS and own.link_tags > 1 and own.link_chars > _MENU_LINK_SHARE * own.chars
+        if is_menu or element.parent not in measures:
+            del measures[element]
+
     body = measures[elements[0]]
     # Without any links the logarithm's base would be 1, so a page counts as having a few.
     link_share = max(body.link_chars / max(body.chars, 1), 0.05)
-    for element in reversed(elements):
-        own = measures[element]
+    for element, own in reversed(measures.items()):
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
         below = [measures[child] for child in element.children if child in measures]
         # Text that stands directly in a container is a paragraph without a tag.
         loose = element.own_chars if _holds_paragraphs(element) else 0
         own.density_sum = sum(child.density for child in below) + composite_density(loose, 0, 0, 0, link_share)
         own.peak = max([*(child.peak for child in below), element], key=lambda peak: measures[peak].density_sum)
-
-    for element in elements[1:]:
-        own = measures[element]
-        is_menu = element.tag in _LISTS and own.link_tags > 1 and own.link_chars > _MENU_LINK_SHARE * own.chars
-        if is_menu or element.parent not in measures:
-            del measures[element]
     return measures
 
 
 def _content(body: Element, measures: dict[Element, _Measures]) -> list[Element]:
-    """The subtrees that make up the content. An ``article`` around the heart is all of it."""
-    if measures[body].peak not in measures or not measures[measures[body].peak].density_sum:
-        return []
-    path = _path_to_body(measures[body].peak)
+    """The subtrees that make up the content.
+
+    If an ``article`` or ``main`` element has the main heading, the heart is looked for there. An ``article`` around
+    the heart is all of the content.
+    """
+    headings = [element for element in measures if element.tag == "h1" and not measures[element].link_chars]
+    around_title = _path_to_body(headings[-1]) if headings else []
+    scope = next((element for element in reversed(around_title) if element.tag in ("article", "main")), body)
+    if not measures[measures[scope].peak].density_sum:
+        return [scope] if measures[scope].chars > measures[scope].link_chars else []
+    path = _path_to_body(measures[scope].peak)
     if article := next((element for element in path if element.tag == "article"), None):
         return [article]
     threshold = min(measures[element].density for element in path)
     heart = next(filter(_holds_paragraphs, path))
-    parts, waiting = [heart], [next((element for element in path if element.tag == "main"), body)]
+    parts = [heart, *_title_above(heart, headings)]
+    waiting = [next((element for element in path if element.tag == "main"), body)]
     while waiting:
         element = waiting.pop()
         if element is not heart and element in measures and measures[element].density >= threshold:
-            own = measures[element]
-            has_peak = own.peak in measures and _holds_paragraphs(own.peak) and measures[own.peak].density_sum
-            parts.append(own.peak if has_peak or own.peak is path[0] else element)
+            peak = measures[element].peak
+            is_part = peak is path[0] or _holds_paragraphs(peak) and measures[peak].density_sum
+            parts.append(peak if is_part else element)
             waiting.extend(element.children)
     return parts
 
 
+def _title_above(heart: Element, headings: list[Element]) -> list[Element]:
+    """A main heading just before the heart. It is too short to be dense, but belongs to the article."""
+    if heart.parent is None or any(heading.first >= heart.first for heading in headings):
+        return []
+    return [heading for heading in headings[-1:] if heading.first >= heart.parent.first]
+
+
 def _path_to_body(element: Element) -> list[Element]:
     path = [element]
     while path[-1].parent is not None:

@@ -7,8 +7,8 @@ from html.parser import HTMLParser
 
 # Element names, by how the HTML standard treats them.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address summary".split())
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section td".split())
-BLOCKS = PARAGRAPHS | CONTAINERS | frozenset("dl figure hgroup menu ol table tbody tfoot th thead tr ul".split())
+CONTAINERS = frozenset("article aside center details dialog div footer form header main nav section td".split())
+BLOCKS = PARAGRAPHS | CONTAINERS | frozenset("dl fieldset figure menu ol table tbody tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
 

@@ -79,8 +79,8 @@ def duplicate_groups(docs, width, percent):
                 merged = group[one] | group[other]
                 group.update(dict.fromkeys(merged, merged))
     return [
-        {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(members), "kept": doc_id == min(members)}
-        for doc_id, members in group.items()
+        {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": min(ids), "kept": doc_id == min(ids)}
+        for doc_id, ids in group.items()
     ]
 
 
@@ -112,7 +112,11 @@ def without_common_lines(docs, documents):
 
 def core_licences(text):
     found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    phrases = {
+        "cc-by": ["cc", "by"],
+        "gpl": ["general", "public", "license"],
+        "reserved": ["all", "rights", "reserved"],
+    }
     places = [
         (start, label)
         for start in range(len(found))
