@@ -3,11 +3,12 @@
 Every passage of every document is projected into a latent semantic space and compared by cosine with the
 benchmark's passages. That ignores word order and is generous, so each candidate is then checked on its words:
 
-- **overlap**: the longest common subsequence covers enough of the benchmark passage, or
+- **overlap**: the longest common subsequence covers enough of the benchmark passage,
+- **run**: it covers less, but a long stretch of it is quoted without a break, or
 - **answer**: it covers less, but the item's answer stands there word for word.
 
-Coverage is the lesser of the share of words and the share of their inverse frequencies, so that neither a run of
-common words nor a few rare ones are enough. Texts are scanned and never shuffled.
+Coverage is the lesser of the share of words and the share of their inverse frequencies, so that neither many common
+words nor a few rare ones are enough. Texts are scanned and never shuffled.
 """
 
 import re
@@ -23,8 +24,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.llm import latent_space
-from roadworthy.llm.latent_space import PASSAGE_WORDS, STRIDE, Passages, plain_words, project, terms_of, tf_idf
+from roadworthy.llm.latent_space import (
+    PASSAGE_WORDS,
+    STRIDE,
+    Passages,
+    inverse_frequencies,
+    plain_words,
+    project,
+    randomised_svd,
+    terms_of,
+    tf_idf,
+)
+from roadworthy.llm.samples import sampled_documents
 from roadworthy.llm.tasks import as_list, chunk_ranges, chunks, document_id, text_bytes
 from roadworthy.operators.frames import aggregate, balanced_join, derive, no_rows, union_by_name
 from roadworthy.sources.workspace import checkpointed
@@ -36,13 +47,12 @@ BROADCAST_LEAKS = 1_000_000
 ANSWER_WORDS = 8
 
 _ANSWER_MARK = re.compile(rb"\banswer\s*:", re.IGNORECASE)
-_FEWEST_WORDS = 8
 _VECTORS_PER_TASK = 2048
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
 _ITEM_PASSAGES = "item_id long, words array<long>, answer array<long>"
-_LEAKS = "doc_id long, version long, item_id long, word long, cosine double, overlap double, has_answer boolean"
+_LEAKS = "doc_id long, version long, item_id long, word long, cosine double, overlap double, run long, has_answer boolean"
 _ROW_KEY = "struct(doc_id, version)"
 
 
@@ -51,17 +61,22 @@ class Search:
     """How leaks are searched for.
 
     The latent space has ``rank`` dimensions. It is fitted on the benchmark's passages and on one passage from each
-    of at most ``sample`` documents, drawn by hash. A passage is a candidate from a ``cosine``, and a leak from an
-    ``overlap``, or from an ``overlap_with_answer`` if the answer is there. The benchmark is searched for in blocks
-    of about ``block_passages``, each with its own space and scan, which bounds what is broadcast.
+    of at most ``sample`` documents, drawn by hash. A passage is a candidate from a ``cosine``. It is a leak from an
+    ``overlap``, from a ``run`` of so many words, or from an ``overlap_with_answer`` if the answer is there.
+
+    The benchmark is searched for in blocks of about ``block_passages``, each with its own space and scan, which
+    bounds what is broadcast. An item with fewer than ``fewest_words`` is too short to tell from chance, and matches
+    nothing.
     """
 
     rank: int = 128
     sample: int = 4096
     cosine: float = 0.3
     overlap: float = 0.6
+    run: int = 13
     overlap_with_answer: float = 0.4
     block_passages: int = 20_000
+    fewest_words: int = 8
     seed: int = 0
 
 
@@ -69,16 +84,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """One row for each document and each item that it holds, with the passage that holds most of it.
 
     The columns are ``doc_id``, ``version`` (a hash of the text), ``item_id``, ``word`` (where the passage starts),
-    ``cosine``, ``overlap`` and ``has_answer``. Of equally good passages, the first is given.
+    ``cosine``, ``overlap``, ``run`` and ``has_answer``. Of equally good passages, the first is given.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``; without one, the answer is what follows
-    "Answer:", or else the text's last words. An item of fewer than eight words is too short to tell from chance,
-    and like a null one matches nothing. Null ids are carried like any others, and equal rows count once.
+    "Answer:", or else the text's last words. A null or empty text or item matches nothing. Null ids are carried
+    like any others, and equal rows count once. Texts of any length are searched whole, other columns are ignored,
+    and if either table is empty there are no leaks.
     """
     texts = _keyed_texts(docs)
-    idf = latent_space.inverse_frequencies(texts)
+    idf = inverse_frequencies(texts)
     background = checkpointed(_sample_passages(texts, search))
-    items = checkpointed(_item_passages(benchmark))
+    items = checkpointed(_item_passages(benchmark, search.fewest_words))
     blocks = ceil(items.count() / search.block_passages)
 
     found = [no_rows(docs.sparkSession, _LEAKS)]
@@ -88,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
             shared = docs.sparkSession.sparkContext.broadcast(index)
             found.append(checkpointed(texts.mapInArrow(partial(_scan, shared, search), _LEAKS)))
             shared.unpersist()
-    best = "max_by(struct(word, cosine, overlap, has_answer), struct(overlap, has_answer, -word, cosine))"
+    best = "max_by(struct(word, cosine, overlap, run, has_answer), struct(overlap, run, has_answer, -word, cosine))"
     leaks = aggregate(union_by_name(found), ["doc_id", "version", "item_id"], best=best)
     return leaks.select("doc_id", "version", "item_id", "best.*")
 
@@ -129,6 +145,16 @@ def common_subsequences(wanted: np.ndarray, worth: np.ndarray, found: np.ndarray
     return best[-1]
 
 
+def common_runs(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Row by row, the most consecutive ``wanted`` words that ``found`` has without a break. 0 is no word."""
+    ending = np.zeros((found.shape[1] + 1, len(found)), np.int16)
+    longest = np.zeros(len(found), np.int64)
+    for words in wanted.T:
+        ending[1:] = (ending[:-1] + 1) * ((found.T == words) & (words != 0))
+        longest = np.maximum(longest, ending.max(axis=0))
+    return longest
+
+
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     return derive(docs.select(document_id(), text_bytes().alias("text")), version="xxhash64(text)")
 
@@ -142,7 +168,7 @@ def _as_hashes(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _sample_passages(texts: DataFrame, search: Search) -> DataFrame:
-    """The ``words`` of one passage from each of at most ``search.sample`` distinct texts."""
+    """The ``words`` of one passage from each of at most ``search.sample`` documents."""
 
     def pick_one_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +178,11 @@ def _sample_passages(texts: DataFrame, search: Search) -> DataFrame:
                 firsts = order[np.flatnonzero(np.diff(passages.owners, prepend=-1))]
                 yield pa.record_batch({"words": _as_lists(passages.words(firsts).view(np.int64))})
 
-    drawn = texts.select("version").distinct().orderBy(F.xxhash64(F.lit(search.seed), "version")).limit(search.sample)
-    sampled = texts.join(F.broadcast(drawn), "version", "left_semi").select("text")
-    return sampled.mapInArrow(pick_one_each, "words array<long>").distinct()
+    picked = sampled_documents(texts, texts, search.sample, search.seed).mapInArrow(pick_one_each, "words array<long>")
+    return picked.distinct().orderBy(F.xxhash64("words")).limit(search.sample)
 
 
-def _item_passages(benchmark: DataFrame) -> DataFrame:
+def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
     """Each item's passages, the last of them ending with the item, and the words of its answer."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +191,7 @@ def _item_passages(benchmark: DataFrame) -> DataFrame:
                 *before, marked = _ANSWER_MARK.split(text)
                 both = plain_words([text, answer or (marked if before else b"")])
                 words, stated = np.split(both.hashes.view(np.int64), [both.bounds[1]])
-                if len(words) < _FEWEST_WORDS:
+                if len(words) < max(fewest_words, 1):
                     continue
                 closing = stated[:ANSWER_WORDS] if len(stated) else words[-ANSWER_WORDS:]
                 last = max(len(words) - PASSAGE_WORDS, 0)
@@ -200,7 +225,7 @@ def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Sea
     tasks = ceil((len(block) + sampled) / _VECTORS_PER_TASK)
     dealt = passages.repartitionById(tasks, F.pmod(F.hash("words"), tasks)).sortWithinPartitions("words", "scale")
     vectors = checkpointed(dealt.mapInArrow(weigh, "terms array<int>, weights array<float>"))
-    _, basis = latent_space.randomised_svd(vectors, search.rank, seed=search.seed)
+    _, basis = randomised_svd(vectors, search.rank, seed=search.seed)
 
     words = _as_hashes(block["words"].combine_chunks(), PASSAGE_WORDS)
     queries = project(*tf_idf(words, idf), basis)
@@ -217,8 +242,8 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
         for part in chunk_ranges(batch["text"]):
             passages = Passages.of(plain_words(as_list(batch["text"][part])))
             for passage, query, cosine in _candidates(passages, index, search.cosine):
-                overlap, has_answer = _check(passages.words(passage, margin=1), query, index)
-                is_leak = overlap >= np.where(has_answer, search.overlap_with_answer, search.overlap)
+                overlap, run, has_answer = _check(passages.words(passage, margin=1), query, index)
+                enough = np.where(has_answer, search.overlap_with_answer, search.overlap)
                 owners = passages.owners[passage] + part.start
                 columns = {
                     "doc_id": batch["doc_id"].take(owners),
@@ -227,9 +252,10 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
                     "word": passages.first_words[passage],
                     "cosine": np.minimum(cosine.astype(np.float64).round(3), 1),
                     "overlap": overlap,
+                    "run": run,
                     "has_answer": has_answer,
                 }
-                yield pa.record_batch(columns).filter(is_leak)
+                yield pa.record_batch(columns).filter((overlap >= enough) | (run >= search.run))
 
 
 def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -244,12 +270,12 @@ def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple
             yield first + passage, query, cosines[passage, query]
 
 
-def _check(found: np.ndarray, query: np.ndarray, index: dict) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of found words and their benchmark passages: the overlap, and whether the answer is there."""
+def _check(found: np.ndarray, query: np.ndarray, index: dict) -> tuple[np.ndarray, ...]:
+    """For rows of found words and their benchmark passages: the overlap, the run, and whether the answer is there."""
     wanted = index["words"][query]
     worths = ((wanted != 0).astype(np.float32), index["idf"][terms_of(wanted)])
     shares = [common_subsequences(wanted, worth, found) / worth.sum(axis=1) for worth in worths]
     answers = index["answers"][query, None]
     runs = sliding_window_view(np.pad(found, ((0, 0), (0, ANSWER_WORDS))), ANSWER_WORDS, axis=1)
     has_answer = ((runs == answers) | (answers == 0)).all(axis=2).any(axis=1)
-    return np.minimum(*shares).astype(np.float64).round(3), has_answer
+    return np.minimum(*shares).astype(np.float64).round(3), common_runs(wanted, found), has_answer

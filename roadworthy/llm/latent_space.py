@@ -44,7 +44,8 @@ class Passages:
         counts = np.maximum(filled - 1, filled > 0)
         first_blocks = ranges(padded.bounds[:-1] // STRIDE, counts)
         owners = np.repeat(np.arange(len(counts)), counts)
-        return cls(padded.hashes.reshape(-1, STRIDE), first_blocks, owners, first_blocks * STRIDE - padded.bounds[owners])
+        first_words = first_blocks * STRIDE - padded.bounds[owners]
+        return cls(padded.hashes.reshape(-1, STRIDE), first_blocks, owners, first_words)
 
     def words(self, chosen: np.ndarray | slice = slice(None), margin: int = 0) -> np.ndarray:
         """A row of word hashes for each chosen passage, with no or one block of ``margin`` on either side."""

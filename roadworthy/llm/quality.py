@@ -12,8 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from roadworthy.llm.samples import sampled_documents
 from roadworthy.llm.tasks import document_id, per_chunk, summed_counts
 from roadworthy.llm.words import MIXER, WHITE_SPACE, WORDS_AND_PUNCTUATION, Words, buckets, split_words
 
@@ -41,12 +41,11 @@ _VERDICT = pa.struct(
 def trusted_documents(docs: DataFrame, labels: DataFrame, *, most: int = 200_000) -> DataFrame:
     """The documents labelled as good and not as toxic: those of at most ``most`` ids, drawn by hash.
 
-    That bound lets the ids be broadcast, so that no text is shuffled. A null ``quality`` or ``doc_id`` is not
-    trusted, a null ``toxic`` counts as not toxic, and one good label is enough for an id that has several.
+    A null ``quality`` or ``doc_id`` is not trusted, a null ``toxic`` counts as not toxic, and one good label is
+    enough for an id that has several.
     """
-    good = labels.where("CAST(quality AS int) = 1 AND CAST(toxic AS int) IS DISTINCT FROM 1").select(document_id())
-    chosen = good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+    good = labels.where("CAST(quality AS int) = 1 AND CAST(toxic AS int) IS DISTINCT FROM 1")
+    return sampled_documents(docs, good, most)
 
 
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
@@ -71,7 +70,8 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, *, threshold: float =
     - ``base_failed``: there are fewer than 10 words, or over 20% are such repeats.
     - ``kept``: it has not failed, and ``log_ratio``, the score, is at least ``threshold``.
 
-    A null text is an empty one: it has no words, scores 0 and fails.
+    A null text is an empty one: it has no words, scores 0 and fails. A null id is carried like any other. Texts of
+    any length are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(document_id(), _verdict(log_ratios, threshold).alias("verdict")).select("doc_id", "verdict.*")
 
