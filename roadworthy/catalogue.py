@@ -1,6 +1,7 @@
 """Every job by name."""
 
 from roadworthy.plans import (
+    account_timeline,
     answers,
     archive,
     audits,
@@ -13,6 +14,8 @@ from roadworthy.plans import (
     licences,
     monitoring,
     months,
+    passthrough,
+    privacy,
     response_log,
     roster,
     uploads,
@@ -38,6 +41,7 @@ JOBS = {
         checks.compliance_check_sample,
         checks.compliance_check_sealed,
         checks.resumable_check,
+        passthrough.passthrough_run,
         answers.registry_lookup_join,
         answers.classify_response,
         answers.json_licence_extract,
@@ -69,6 +73,7 @@ JOBS = {
         changes.roster_upsert,
         changes.roster_history,
         changes.incremental_recheck,
+        account_timeline.account_verdict_timeline,
         identities.duplicate_identities,
         identities.identity_repairs,
         identities.near_identity_matches,
@@ -87,6 +92,9 @@ JOBS = {
         archive.collate_report,
         archive.archive_reconciliation,
         archive.archive_flag_history,
+        archive.audit_stored_runs,
+        privacy.erase_closed_accounts,
+        privacy.pseudonymised_report,
         monitoring.registry_outages,
         monitoring.payload_schema_drift,
         monitoring.unknown_registry_values,

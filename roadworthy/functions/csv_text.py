@@ -33,7 +33,8 @@ NULL_MARKS = (
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:{_QUOTED}|(?!")){_UNQUOTED}'
-_LINE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+((?>{_FIELD})(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_EMPTY_LINES = r"(?:\r?\n)*+"
+_LINE = rf"\G(?:\A\uFEFF)?+{_EMPTY_LINES}((?>{_FIELD})(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_PART = r'\A"([^"]*+(?:""[^"]*+)*+)"'
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -47,6 +48,16 @@ def csv_lines(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_LINE)}, 1)"
 
 
+def without_records(text: str, numbers: str) -> str:
+    """A readable file less the records with these ascending numbers, each with its line end. All else stays."""
+    marks = f"""flatten(transform({numbers}, (number, at) ->
+        array_append(array_repeat(false, CAST(number - coalesce(get({numbers}, at - 1), -1) - 1 AS int)), true)))"""
+    # A match of a record begins with the empty lines before it.
+    empty_lines = f"regexp_extract(piece, {literal(_EMPTY_LINES)}, 0)"
+    pieces = f"regexp_extract_all({text}, {literal(_LINE)}, 0)"
+    return f"array_join(zip_with({pieces}, {marks}, (piece, erased) -> IF(erased, {empty_lines}, piece)), '')"
+
+
 def ends_inside_quotes(lines: str) -> str:
     """Whether ``csv_lines`` stopped early, which it does only at a quote that is never closed."""
     return f"(try_element_at({lines}, -1) IS DISTINCT FROM '')"

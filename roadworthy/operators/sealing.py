@@ -5,6 +5,7 @@ AES-128-CBC ciphertext, and an HMAC-SHA256 of all that (32 bytes).
 """
 
 import base64
+import hashlib
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -110,19 +111,27 @@ def unseal(rows: DataFrame, key: Key) -> DataFrame:
     return try_unseal(rows, key).where(f"IF(seal_outcome = 'ok', true, {failure})").drop("seal_outcome")
 
 
+def with_pseudonyms(rows: DataFrame, secret: bytes, /, **texts: str) -> DataFrame:
+    """Add a column for each text expression: its HMAC-SHA256 under the secret, in hexadecimal. Null stays null."""
+    digests = {name: _signature(f"CAST({text} AS binary)", "_keys[0]") for name, text in texts.items()}
+    keyed = _with_secrets(rows, [_pads(secret)])
+    return derive(keyed, **{name: f"lower(hex({digest}))" for name, digest in digests.items()}).drop("_keys")
+
+
 def _with_keys(rows: DataFrame, keys: list[Key]) -> DataFrame:
+    return _with_secrets(rows, [_pads(key.material[:16]) | {"cipher": key.material[16:]} for key in keys])
+
+
+def _with_secrets(rows: DataFrame, parts: list[dict[str, bytes]]) -> DataFrame:
     """Hand the keys to the executors as data. As literals they would show in query plans and event logs."""
-    parts = [
-        {
-            "inner": bytes(byte ^ 0x36 for byte in key.material[:16].ljust(64, b"\0")),
-            "outer": bytes(byte ^ 0x5C for byte in key.material[:16].ljust(64, b"\0")),
-            "cipher": key.material[16:],
-        }
-        for key in keys
-    ]
     return rows.withColumn("_keys", rows.sparkSession.createDataFrame(pa.table({"keys": [parts]})).scalar())
 
 
+def _pads(secret: bytes) -> dict[str, bytes]:
+    block = (secret if len(secret) <= 64 else hashlib.sha256(secret).digest()).ljust(64, b"\0")
+    return {"inner": bytes(byte ^ 0x36 for byte in block), "outer": bytes(byte ^ 0x5C for byte in block)}
+
+
 def _signature(message: str, key: str) -> str:
     """HMAC-SHA256 (RFC 2104), given the key's inner and outer pads."""
     return f"unhex(sha2(concat({key}.outer, unhex(sha2(concat({key}.inner, {message}), 256))), 256))"

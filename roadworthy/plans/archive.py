@@ -4,17 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.operators.csv_files import csv_records, parse_sealed_csv_files
-from roadworthy.operators.frames import aggregate, derive
-from roadworthy.operators.shards import SHARD_COUNT
+from roadworthy.functions.sql import literal
+from roadworthy.operators.csv_files import REJECTED, csv_records, parse_sealed_csv_files
+from roadworthy.operators.frames import aggregate, balanced_join, cached, collect_bounded, derive, union_by_name
+from roadworthy.operators.shards import SHARD_COUNT, plan_shards
+from roadworthy.operators.verdict import check
+from roadworthy.plans.inputs import registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE, configured_key
 from roadworthy.sources.archive import SHARD_COLUMNS, read_runs, run_names
 from roadworthy.sources.report import collate
-from roadworthy.sources.workspace import job_folder
+from roadworthy.sources.tables import CHECKED_COLUMNS
+from roadworthy.sources.workspace import job_folder, quarantine, store_table
 
 _RECORD_KEY = ["driver_id", "nric", "birth"]
 
+# A run is named after its date, so this is one for every day of a century.
+_MOST_RUNS = 36_525
+
 
 def collate_report(
     spark: SparkSession,
@@ -84,3 +91,52 @@ def archive_flag_history(spark: SparkSession, data_dir: str, *, archive_folder:
         last_remarks="max(flag).remarks",
         last_run="max_by(run_name, flag)",
     ).where("runs_flagged > 0")
+
+
+def audit_stored_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    archive_folder: str | None = None,
+    shard_count: int = SHARD_COUNT,
+) -> DataFrame:
+    """Audit the runs that ``monthly_run`` has archived, from their sealed files and the registry's answers alone.
+
+    Each record of each snapshot is ``lost`` if no shard of its run holds it, ``confirmed`` if checking it today
+    gives the stored result, and otherwise ``outdated``. ``runs_flagged`` tells in how many runs the person was
+    flagged. The findings go to the table ``run_audit`` and each run's totals to ``reconciliation``. Files that do
+    not open are quarantined, and the archive is left as it is.
+    """
+    folder = job_folder(spark, folder, "audit_stored_runs")
+    totals = archive_reconciliation(spark, data_dir, shard_count=shard_count, archive_folder=archive_folder)
+    runs = collect_bounded(store_table(totals, folder, "reconciliation").select("run_name"), _MOST_RUNS, "runs")
+    sealed = read_runs(spark, data_dir, archive_folder).select("file_path", "run_name", "is_shard", "token")
+    files = parse_sealed_csv_files(sealed, configured_key(spark))
+    quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
+
+    shards = files.where("is_shard")
+    results = csv_records(shards, ["row_id", "expiry", "remarks"], integers=["row_id"], keep_null_marks=True)
+    stored = aggregate(results, ["run_name", "row_id"], stored="max(struct(expiry, remarks))")
+    flags = archive_flag_history(spark, data_dir, archive_folder=archive_folder).select("nric", "runs_flagged")
+    rosters = csv_records(files.where("NOT is_shard"), ["row_id", *CHECKED_COLUMNS], integers=["row_id", "car_type"])
+    with cached(rosters.where("row_id IS NOT NULL").select("run_name", "row_id", *CHECKED_COLUMNS)) as records:
+        snapshots = [records.where(f"run_name = {literal(run.run_name)}") for run in runs] or [records]
+        placed = union_by_name(plan_shards(snapshot, shard_count).label(snapshot) for snapshot in snapshots)
+        rechecked = check(placed.join(stored, ["run_name", "row_id"], "left"), registry_answers(spark, data_dir))
+        finding = """CASE
+            WHEN stored IS NULL THEN 'lost'
+            WHEN stored = struct(expiry, remarks) THEN 'confirmed'
+            ELSE 'outdated' END"""
+        findings = balanced_join(rechecked, flags, ["nric"], "left").selectExpr(
+            "run_name AS report_date",
+            "row_id",
+            "shard",
+            "stored.expiry AS stored_expiry",
+            "stored.remarks AS stored_remarks",
+            "expiry",
+            "remarks",
+            f"{finding} AS finding",
+            "coalesce(runs_flagged, 0) AS runs_flagged",
+        )
+        return store_table(findings, folder, "run_audit")

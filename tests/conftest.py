@@ -7,7 +7,7 @@ import pytest
 from roadworthy.catalogue import JOBS
 from roadworthy.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.brute_force import BruteForce
+from tests.support.brute_force import PSEUDONYM_SECRET, BruteForce
 from tests.support.fernet import KEYS
 from tests.support.tables import rows_of, shared_tables, write_tables
 
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
             # Far from UTC and not on the hour, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.roadworthy.secret.pseudonym": PSEUDONYM_SECRET,
             **keys,
         }
     )

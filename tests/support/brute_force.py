@@ -1,5 +1,6 @@
 """What each job should return, worked out with loops over the whole tables in memory."""
 
+import hmac
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
@@ -37,6 +38,9 @@ CHECKED = ["nric", "birth", "type", "car_type", "vl_expiry_date"]
 NO_RESPONSE = {"response_id": None, "fetched_at": None, "body": None, "answer": None}
 HOUR = timedelta(hours=1)
 
+# Made up for the tests.
+PSEUDONYM_SECRET = "invented pseudonym key"
+
 who = itemgetter("nric", "birth")
 
 
@@ -641,6 +645,108 @@ class BruteForce(Tables):
                     "version_no": number, "valid_from": event["changed_at"], "valid_to": following["changed_at"]
                 }
 
+    def account_verdict_timeline(self):
+        start, end = datetime(2026, 6, 1, tzinfo=UTC), datetime(2026, 7, 1, tzinfo=UTC)
+
+        def state(versions, at):
+            for version in versions:
+                if (version["valid_from"] or at) <= at < (version["valid_to"] or end):
+                    good = self.latest(version, lambda row: row["fetched_at"] <= at and row["outcome"] not in FAILED)
+                    remarks = verdict(version, good["answer"])["remarks"] or "Passed"
+                    return "Placeholder" if version["nric"] == "S0000000A" else remarks, version["valid_from"]
+            return None, None
+
+        for account, versions in grouped(self.roster_history(), "driver_id").items():
+            times = values(versions, "valid_from") + values(versions, "valid_to")
+            times += [row["fetched_at"] for person in identities(versions) for row in self.timelines().get(person, ())]
+            states = [(at, *state(versions, at)) for at in sorted({start, *(at for at in times if start < at < end)})]
+            turns = [(None, None, None), *(next(run) for _, run in groupby(states, itemgetter(1))), (end, None, None)]
+            for (_, before, _), (at, found, since), (until, _, _) in zip(turns, turns[1:], turns[2:]):
+                cause = "opening" if at == start else "joined" if not before else "edit" if since == at else "lookup"
+                if found:
+                    yield {"driver_id": account, "started_at": at, "ended_at": until, "verdict": found, "cause": cause}
+
+    def passthrough_run(self):
+        for file in self.uploads():
+            header, _ = formats.read_csv(file["csv_text"]) or ([], [])
+            if file["rows"] is not None and {"nric", "birth", "vl_expiry_date"} <= set(header):
+                extras = sorted(set(header) - {*ROSTER, "expiry", "remarks"})
+                for record, fields in zip(file["rows"], formats.read_csv(file["csv_text"])[1]):
+                    answer = self.latest(record)["answer"] if "type" in header else None
+                    yield file | record | verdict(record, answer) | {
+                        "missing_columns": sorted(set(ROSTER) - set(header)),
+                        "extra_columns": extras,
+                        "extra_values": [fields[header.index(name)] for name in extras],
+                    }
+
+    def pseudonymised_report(self):
+        def pseudonym(text):
+            return hmac.digest(PSEUDONYM_SECRET.encode(), text.encode(), "sha256").hex()
+
+        traits = ["type", "car_type", "birth_year", "joined_year"]
+        left = [
+            row | {
+                "row_key": pseudonym(str(row["row_id"])),
+                "person_key": pseudonym(row["nric"]) if nric_ok(row["nric"]) else None,
+                "verdict": row["remarks"] or "Passed",
+                "birth_year": int(row["birth"][-4:]) if birth_ok(row["birth"]) else None,
+                "joined_year": row["joined_on"] and row["joined_on"].year,
+            }
+            for row in self.compliance_check()
+        ]
+        for shown in range(4, -1, -1):
+            groups, left = grouped(left, lambda row: tuple(row[trait] for trait in traits[:shown])).values(), []
+            for rows in groups:
+                if shown and len(set(values(rows, "person_key"))) < 5:
+                    left += rows
+                else:
+                    yield from (row | dict.fromkeys(traits[shown:]) | {"traits_shown": shown} for row in rows)
+
+    def erased_archive(self):
+        """What erasing closed accounts makes of each file, and the ``key`` and ``content`` that it then has."""
+        last = {change["driver_id"]: change["change_kind"] for change in self.changes()}
+        closed = {str(account) for account, kind in last.items() if kind == "delete"}
+        for file in self.table("sealed_files"):
+            opened = ((key, fernet.open_token(file["token"], key)) for key in fernet.KEYS.values())
+            key, content = next((pair for pair in opened if pair[1] is not None), (None, None))
+            if formats.read_csv(content, spans := []) is None:
+                unknown = dict.fromkeys(["erased_records", "kept_records", "plain_sha256"])
+                yield file | unknown | {"outcome": "unchecked"}
+                continue
+            records, text = formats.named_records(content, ["driver_id"]), list(content.decode())
+            erased = [spans[record["record_no"]] for record in records if record["driver_id"] in closed]
+            for span in erased:
+                del text[slice(*span)]
+            yield file | {
+                "outcome": "rewritten" if erased else "clean",
+                "erased_records": len(erased),
+                "kept_records": len(records) - len(erased),
+                "plain_sha256": sha256("".join(text).encode()).hexdigest(),
+                "key": key,
+                "content": "".join(text).encode(),
+            }
+
+    def audit_after_losing_a_shard(self):
+        """The audit of a run on 31 May that has lost shard 7, and of one on 30 June."""
+        now = self.monthly_run()
+        may = [
+            row | verdict(row, self.latest(row, lambda response: response["fetched_at"].date() < MONTHS[5])["answer"])
+            for row in now
+            if row["shard"] != 7
+        ]
+        runs = {"2026_05_31": may, "2026_06_30": now}
+        flags = ([row for row in rows if row["remarks"] not in (None, "Error")] for rows in runs.values())
+        flagged = [set(values(rows, "nric")) for rows in flags]
+        for name, rows in runs.items():
+            stored = {row["row_id"]: (row["expiry"], row["remarks"]) for row in rows}
+            for row in now:
+                result, today = stored.get(row["row_id"]), (row["expiry"], row["remarks"])
+                yield row | dict(zip(("stored_expiry", "stored_remarks"), result or (None, None))) | {
+                    "report_date": name,
+                    "finding": "lost" if not result else "confirmed" if result == today else "outdated",
+                    "runs_flagged": sum(row["nric"] in people for people in flagged),
+                }
+
     def incremental_recheck(self):
         def early(row):
             return row["stored_at"].date() < date(2026, 6, 15)

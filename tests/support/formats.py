@@ -52,8 +52,8 @@ def readable(text):
     return next(filter(None, readings), None)
 
 
-def read_csv(content):
-    """The header and the records, or None if the file is unreadable."""
+def read_csv(content, spans=None):
+    """The header and the records, or None if the file is unreadable. ``spans`` gets where each lies, from the end."""
     try:
         text = content.decode() if isinstance(content, bytes) else content
     except UnicodeDecodeError:
@@ -79,9 +79,11 @@ def read_csv(content):
             else:
                 row[-1] += text[at]
             at += 1
-        if at > start:
+        end, at = at, at + (2 if text.startswith("\r\n", at) else 1)
+        if end > start:
             rows.append(row)
-        at += 2 if text.startswith("\r\n", at) else 1
+            if spans is not None:
+                spans.append((start - len(text), min(at - len(text), 0) or None))
     if not rows or any(len(row) > len(rows[0]) for row in rows):
         return None
     padded = [row + [""] * (len(rows[0]) - len(row)) for row in rows[1:]]

@@ -134,6 +134,11 @@ def test_huge_and_deeply_nested_answers_do_not_fail_the_job(spark):
     assert [row[:2] for row in parsed.collect()] == [("ok", 50_000), ("ok", 50_000), ("ok", 1), ("error", None)]
 
 
+def test_an_answer_nested_deeper_than_sparks_parser_allows_is_an_error(spark):
+    bodies = [answer_body()[:-1] + ',"a":' + "[" * depth + "]" * depth + "}" for depth in (600, 1200)]
+    assert [row.outcome for row in parse_responses(texts_frame(spark, bodies, "body")).collect()] == ["ok", "error"]
+
+
 def test_random_text_reads_as_the_csv_rules_say(spark):
     texts = jumbles(
         ["a", "b", " ", ",", ",", '"', '""', "\n", "\n", "\r", "\r\n", "\\", "\N{BYTE ORDER MARK}"], 20_000, 12
