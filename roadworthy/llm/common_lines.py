@@ -69,7 +69,8 @@ def drop_common_lines(
     ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds, and blank ones always stay. A null text is an empty one, which is one blank line. Rows
-    with a null or repeated id are cleaned like any others.
+    with a null or repeated id are cleaned like any others. Texts of any length are cleaned whole, other columns are
+    ignored, and an empty table gives no rows.
 
     An index of up to ``broadcast_bytes`` is sent to the documents, which are then not shuffled. For a larger one,
     the documents send their hashes to the shards. The result is the same.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from roadworthy.operators.frames import aggregate, balanced_join
+from roadworthy.operators.frames import aggregate, balanced_join, derive
 from roadworthy.sources.workspace import checkpointed
 
 
@@ -39,4 +39,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace each value of the column that is a ``node`` of ``parents`` with its ``parent``."""
     joined = balanced_join(rows, parents.selectExpr(f"node AS {column}", "parent AS _new"), [column], "left")
-    return joined.selectExpr(*(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return derive(joined, **{column: f"coalesce(_new, {column})"}).select(*rows.columns)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.functions.sql import ROWS_SO_FAR, literal, literals
+from roadworthy.functions.sql import ROWS_SO_FAR, literal, literals, names
 from roadworthy.operators.frames import aggregate, derive
 from roadworthy.sources.workspace import checkpointed
 
@@ -34,6 +34,7 @@ def _assignment(keys: str, value: str) -> str:
 
 _NEW_WORD = "(?<![A-Za-z0-9])"
 _SCHEMES = "https?|s?ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb|rediss?|amqps?"
+_FORTY_OF_BASE64 = "(?<![A-Za-z0-9+/_.%-])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # Of spans that start together, the kind listed first comes first.
@@ -44,7 +45,7 @@ KINDS = (
     Kind("private_key", SECRET, "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Kind("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
     Kind("short_secret", SECRET, _NEW_WORD + _assignment("pwd|pass|pin|key|auth", r"""[^\s"',;]{4,}"""), weak=True),
-    Kind("blob", SECRET, "(?<![A-Za-z0-9+/_.%-])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", weak=True),
+    Kind("blob", SECRET, _FORTY_OF_BASE64, weak=True),
     Kind(
         "user",
         IDENTIFIER,
@@ -70,6 +71,7 @@ def find_credentials(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     secret. Weak kinds are listed only if linked. Spans are sorted by start and then as in ``KINDS``.
 
     A null or empty text has no spans. Rows with a null or repeated ``doc_id`` each get the spans of their own text.
+    A text may have any length and any number of parts, other columns are ignored, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("The reach must be at least 1")
@@ -114,7 +116,8 @@ def _matches(number: int, kind: Kind) -> str:
     counts = f"length(regexp_extract(piece.hit, {pattern}, 1)) >= {kind.shortest}" if kind.shortest else "true"
     pieces = f"zip_with(regexp_extract_all(text, {pattern}, 0), split(text, {pattern}), (hit, gap) -> struct(hit, gap))"
     return f"""transform(filter({pieces}, piece -> piece.hit IS NOT NULL), (piece, place) -> named_struct(
-        'number', {number}, 'place', place, 'gap', length(piece.gap), 'width', length(piece.hit), 'counts', {counts}))"""
+        'number', {number}, 'place', place, 'gap', length(piece.gap), 'width', length(piece.hit),
+        'counts', {counts}))"""
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
@@ -131,12 +134,12 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
         low=f"greatest(min(start) - {reach}, 0)",
         high=f"max(end) + {reach}",
     )
-    cells = f"explode(sequence({{}} DIV {reach}, {{}} DIV {reach})) AS cell"
-    offered = merged.selectExpr(*_SCOPE, "NOT is_secret AS is_secret", "low", "high", cells.format("low", "high"))
-    # A text's hash decides its parts, so a null id may join as any number.
-    keyed = [
-        derive(side, owner="coalesce(doc_id, 0)")
-        for side in (sided.selectExpr("*", cells.format("start", "end")), offered)
-    ]
-    met = keyed[0].join(keyed[1].drop("doc_id"), ["owner", "text_hash", "scope", "is_secret", "cell"], "left")
+
+    def by_cell(intervals: DataFrame, side: str, low: str, high: str) -> DataFrame:
+        touching = derive(intervals, cell=f"explode(sequence({low} DIV {reach}, {high} DIV {reach}))")
+        # Inside a struct, a null id joins like any other.
+        return derive(touching, cell=f"struct({names(_SCOPE)}, {side} AS side, cell)")
+
+    offered = by_cell(merged, "NOT is_secret", "low", "high").select("cell", "low", "high")
+    met = by_cell(sided, "is_secret", "start", "end").join(offered, "cell", "left")
     return aggregate(met, parts.columns, linked="coalesce(bool_or(low <= end AND start <= high), false)")

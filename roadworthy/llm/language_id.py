@@ -64,6 +64,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's probability, averaged over all bytes. A text that is null or has no letter gets
     ``und`` and 0, as does every text if the model knows no language. A tie goes to the first language by name.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     predicted = per_chunk(partial(_predict, model), _PREDICTION)
     return docs.select(document_id(), predicted.alias("predicted")).select("doc_id", "predicted.*")

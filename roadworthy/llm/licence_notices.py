@@ -70,7 +70,8 @@ def find_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     - ``restriction``: the heaviest among them, from 0 (none stated, or public domain) to 1 (all rights reserved).
       A phrase inside a longer one, or inside a tag's expression, does not count on its own.
 
-    A null text is an empty one: it has no words and no findings.
+    A null text is an empty one: it has no words and no findings. A null id is carried like any other. Texts of any
+    length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     automaton = ahocorasick.Automaton()
     for phrase, label in {**phrases, _TAG: None}.items():

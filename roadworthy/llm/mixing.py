@@ -56,7 +56,8 @@ def replicate(
 
     A row's count comes from a hash of the seed, its ``doc_id`` and its ``text``, null or not, so a task that runs
     again gives the same rows. Equal rows draw the same count, and their copies stand side by side. Rows of a source
-    that ``rates`` lacks get no copies.
+    that ``rates`` lacks get no copies. Columns of any name and texts of any length are carried whole, and an empty
+    table gives no rows.
     """
     tables = checkpointed(_poisson_tables(rates))
     drawn = docs.select(

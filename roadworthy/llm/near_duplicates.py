@@ -58,7 +58,9 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     Words lie between ASCII white space, and A to Z count as lower case. A text with too few words has one shingle.
     A null text or one without words has none and is linked with nothing. Rows that share an id are one document;
-    if their texts differ, the one with the greatest hash counts. Rows with a null id are left out.
+    if their texts differ, the one with the greatest hash counts. Rows with a null id are left out. A pair exactly
+    at the similarity is linked. Texts of any length count whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.select(document_id(), text_bytes().alias("text")).where("doc_id IS NOT NULL")
     texts = derive(texts, version="xxhash64(text)")
@@ -159,8 +161,8 @@ def _too_original(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 sets = shingle_sets(as_list(batch["text"][part]), likeness.shingle_words)
                 sizes = np.array([len(shingles) for shingles in sets])
                 shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-                doc_id, size = (np.repeat(values, sizes)[first] for values in (batch["doc_id"][part].to_numpy(), sizes))
-                yield pa.record_batch({"shingle": shingles.view(np.int64), "n": holders, "doc_id": doc_id, "size": size})
+                owners = (np.repeat(values, sizes)[first] for values in (batch["doc_id"][part].to_numpy(), sizes))
+                yield pa.record_batch([shingles.view(np.int64), holders, *owners], ["shingle", "n", "doc_id", "size"])
 
     listed = texts.mapInArrow(list_shingles, "shingle long, n long, doc_id long, size long")
     private = aggregate(listed, ["shingle"], n="sum(n)", doc_id="min(doc_id)", size="min(size)").where("n = 1")

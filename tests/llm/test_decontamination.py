@@ -82,7 +82,7 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     questions = [prose(f"question {number}", 28) for number in range(2)]
     rows = [(0, questions[0], "forty two"), (1, f"{questions[1]} Answer: blue whale", None)]
     items = spark.createDataFrame(rows, "item_id long, text string, answer string")
-    turned = [" ".join(words[14:] + words[:14]) for words in map(str.split, questions)]
+    turned = [" ".join(words[7:14] + words[:7] + words[21:] + words[14:21]) for words in map(str.split, questions)]
     texts = [f"{turned[0]} so forty two", f"{turned[0]} so forty", f"{turned[1]} a blue whale", f"{turned[1]} a whale"]
     leaks = find_leaks(documents(spark, [*texts, *(prose(seed, 200) for seed in range(50))]), items)
     assert sorted(leaks.select("doc_id", "item_id", "has_answer").collect()) == [(0, 0, True), (2, 1, True)]
