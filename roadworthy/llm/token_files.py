@@ -59,8 +59,8 @@ def write_tokens(
     keyed = docs.select(document_id(), text_bytes().alias("text"), *(k.alias(f"key_{n}") for n, k in enumerate(keys)))
     key_names = keyed.columns[2:]
     ordered = keyed.repartitionByRange(*key_names).sortWithinPartitions(*key_names).select("doc_id", "text")
-    definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
-    frames = ordered.mapInArrow(partial(_encode_shard, definition, end_id), _FRAMES)
+    shared = spark.sparkContext.broadcast({"definition": tokenizer_definition(tokenizer_file)})
+    frames = ordered.mapInArrow(partial(_encode_shard, shared, end_id), _FRAMES)
     frames.write.options(**_CONTAINER).parquet(f"{folder}/frames")
 
     totals = aggregate(_read(spark, folder, "frames", _FRAMES), ["shard"], n_tokens="sum(n_tokens)")
@@ -85,8 +85,11 @@ def _read(spark: SparkSession, folder: str, table: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{glob_escaped(folder)}/{table}")
 
 
-def _encode_shard(definition: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, offset = Encoder(definition.value), 0
+def _encode_shard(shared: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder has seen.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    encoder, offset = shared.value["encoder"], 0
     for batch in batches:
         for part in chunk_ranges(batch["text"]):
             ids, bounds = encoder.encode(as_list(batch["text"][part]))

@@ -1,21 +1,25 @@
 """Turns texts into token ids with the ``tokenizers`` library, asking it only once about each distinct word."""
 
 import os
-from array import array
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, models, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from roadworthy.llm.tasks import as_list
-from roadworthy.llm.words import BY_SPACE, bounds_of, ranges
+from roadworthy.llm.words import WHITE_SPACE, bounds_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# At most this many pieces of at most this length are remembered, which takes under 100 MB.
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 500_000, 32
-_PIECES_AT_ONCE = 1000
+# Pieces are remembered up to this length in all. That is a million words, and with their ids about 50 MB.
+_REMEMBERED_BYTES = 12 << 20
+_PIECES_AT_ONCE = 256
+
+# For every byte: 1 for white space, 2 for a comma or full stop, and otherwise 0.
+_STARTS_PIECE = bytes((byte in WHITE_SPACE) + 2 * (byte in b",.") for byte in range(256))
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -26,8 +30,9 @@ def tokenizer_definition(path: str | None = None) -> str:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
-    A plain byte-level tokenizer never merges across the start of white space. Texts are cut there into pieces,
-    most of which have been seen before. Any other kind of tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the start of white space, or a letter with a comma or full
+    stop. Texts are cut there into pieces, most of which have been seen before. Any other kind of tokenizer is
+    given whole texts. Bytes that are not UTF-8 are read as U+FFFD.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,59 +41,97 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._token_sizes = _token_sizes(self._tokenizer)
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids, self._known_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
-        joined = b"".join(texts)
-        text_bounds = bounds_of(np.array([len(text) for text in texts]))
-        is_cut = np.zeros(len(joined) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[2:-1] = _starts_of_white_space(joined)
+        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
+        if self._token_sizes is None:
+            each = [self._ids(text) for text in texts]
+            return np.fromiter(chain.from_iterable(each), np.uint32), bounds_of(_lengths(each))
+
+        joined, text_bounds = b"".join(texts), bounds_of(_lengths(texts))
+        is_cut = _safe_cuts(joined)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        encoded = self._encode_pieces(as_list(pieces.dictionary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        used = pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(sizes)[used], sizes[used])]
-        return ids, bounds_of(sizes[used])[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids, as packed 32-bit numbers."""
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _PIECES_AT_ONCE):
-            places = missing[start : start + _PIECES_AT_ONCE]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, found in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", found.ids).tobytes()
-            if len(self._known) < _REMEMBERED_PIECES:
-                self._known.update((pieces[at], encoded[at]) for at in places if len(pieces[at]) <= _REMEMBERED_BYTES)
-        return encoded
-
-
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+        used = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
+        starts = self._known_bounds[used]
+        sizes = self._known_bounds[used + 1] - starts
+        return self._known_ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece among the known ones, to which the new ones are added."""
+        while self._known.total_values_length > _REMEMBERED_BYTES:
+            # The pieces that were met first are the frequent ones.
+            kept = len(self._known) * 3 // 4
+            self._known, self._known_bounds = self._known[:kept], self._known_bounds[: kept + 1]
+            self._known_ids = self._known_ids[: self._known_bounds[-1]]
+        matches = pc.index_in(self._known, value_set=pieces)
+        places = np.full(len(pieces), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        is_new = places < 0
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
+        self._learn(pieces.filter(is_new))
+        return places
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """A call costs more than a word, so pieces go in together wherever the tokenizer will part them again."""
+        joined, bounds = b"".join(as_list(pieces)), bounds_of(pc.binary_length(pieces).to_numpy())
+        ends_call = ~_safe_cuts(joined)[bounds]
+        ends_call[::_PIECES_AT_ONCE] = True
+        calls = (self._ids(joined[start:stop]) for start, stop in pairwise(bounds[ends_call].tolist()))
+        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+        ends = len(self._known_ids) + np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
+        self._known = pa.concat_arrays([self._known, pieces])
+        self._known_ids, self._known_bounds = np.append(self._known_ids, ids), np.append(self._known_bounds, ends)
+
+
+def _lengths(items: list) -> np.ndarray:
+    return np.fromiter(map(len, items), np.int64, len(items))
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if this is a plain byte-level tokenizer; otherwise None."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    is_plain = (
         tokenizer.normalizer is None
-        and isinstance(tokenizer.model, models.BPE)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and all(map(_is_never_cut, tokenizer.get_added_tokens_decoder().values()))
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = _lengths(list(vocabulary))
+    return sizes
+
+
+def _is_never_cut(token: AddedToken) -> bool:
+    is_literal = token.content.isascii() and not (token.lstrip or token.rstrip or token.single_word)
+    return is_literal and not any(token.content.encode().translate(_STARTS_PIECE))
 
 
-def _starts_of_white_space(text: bytes) -> np.ndarray:
-    """From the third byte on: is it ASCII white space after a character that is surely not white space?
+def _safe_cuts(text: bytes) -> np.ndarray:
+    """For each offset up to the text's length, whether no token can span it. The ends do not count.
 
-    Those characters are visible ASCII and U+00C0 to U+07FF, whose first byte is 0xC3 to 0xDF.
+    White space must follow a character that is surely not white space: visible ASCII, or U+00C0 to U+07FF, whose
+    first byte is 0xC3 to 0xDF. Punctuation must follow an ASCII letter.
     """
-    codes = np.frombuffer(text, np.uint8)
+    codes, starts = np.frombuffer(text, np.uint8), np.frombuffer(text.translate(_STARTS_PIECE), np.uint8)[2:]
     before, lead = codes[1:-1], codes[:-2]
-    after_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF) & (before >= 0x80))
-    return after_visible & (np.frombuffer(text.translate(BY_SPACE), np.uint8)[2:] == 0)
+    after_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(text) + 1, bool)
+    is_cut[2:-1] = (after_visible & (starts == 1)) | (after_letter & (starts == 2))
+    return is_cut
