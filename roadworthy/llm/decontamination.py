@@ -242,7 +242,10 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
         for part in chunk_ranges(batch["text"]):
             passages = Passages.of(plain_words(as_list(batch["text"][part])))
             for passage, query, cosine in _candidates(passages, index, search.cosine):
-                overlap, run, has_answer = _check(passages.words(passage, margin=1), query, index)
+                found = passages.words(passage, margin=1)
+                hopeful = _could_leak(found, query, index, search)
+                passage, query, cosine = passage[hopeful], query[hopeful], cosine[hopeful]
+                overlap, run, has_answer = _check(found[hopeful], query, index)
                 enough = np.where(has_answer, search.overlap_with_answer, search.overlap)
                 owners = passages.owners[passage] + part.start
                 columns = {
@@ -270,6 +273,18 @@ def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple
             yield first + passage, query, cosines[passage, query]
 
 
+def _could_leak(found: np.ndarray, query: np.ndarray, index: dict, search: Search) -> np.ndarray:
+    """Whether a candidate would pass if order did not matter. This is cheap, few do, and every leak does."""
+    wanted, present = terms_of(index["words"][query]).T.copy(), False
+    for terms in terms_of(found).T.copy():
+        present |= wanted == terms
+    worth = index["idf"][wanted]
+    share = (worth * present).sum(axis=0) / worth.sum(axis=0)
+    runs = sliding_window_view(present & (wanted != 0), min(search.run, PASSAGE_WORDS), axis=0)
+    # Overlaps are rounded to three places before they are compared.
+    return (share + 0.001 >= min(search.overlap, search.overlap_with_answer)) | runs.all(axis=2).any(axis=0)
+
+
 def _check(found: np.ndarray, query: np.ndarray, index: dict) -> tuple[np.ndarray, ...]:
     """For rows of found words and their benchmark passages: the overlap, the run, and whether the answer is there."""
     wanted = index["words"][query]
