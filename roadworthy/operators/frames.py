@@ -83,12 +83,12 @@ def column_named(name: str) -> Column:
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """A column name for each wanted one. Underscores are appended while it is empty or, ignoring case, taken."""
-    taken, chosen = {"", *(name.lower() for name in taken)}, {}
+    taken, chosen = {"", *(name.upper().lower() for name in taken)}, {}
     for original in dict.fromkeys(wanted):
         name = original
-        while name.lower() in taken:
+        while name.upper().lower() in taken:
             name += "_"
-        taken.add(name.lower())
+        taken.add(name.upper().lower())
         chosen[original] = name
     return chosen
 

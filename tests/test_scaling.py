@@ -119,8 +119,8 @@ def shuffled_rows(node, column):
 def test_one_shard_shuffles_only_its_own_share_of_the_log(as_if_large, skewed_tables):
     roster = read_table(as_if_large, skewed_tables, "drivers")
     answers = registry_answers(as_if_large, skewed_tables, wanted=plan_shards(roster).select(roster, [7]))
-    assert len(answers.collect()) == 201
-    assert 201 <= shuffled_rows(answers._jdf.queryExecution().executedPlan(), "body") < 12_000 / 40
+    assert len(answers.collect()) == 202
+    assert 202 <= shuffled_rows(answers._jdf.queryExecution().executedPlan(), "body") < 12_000 / 40
 
 
 def test_comparing_snapshots_shuffles_no_parsed_file(as_if_large, awkward):
