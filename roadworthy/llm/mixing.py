@@ -11,7 +11,7 @@ from math import isfinite
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.functions.sql import ALL_ROWS, ROWS_SO_FAR
+from roadworthy.functions.sql import ALL_ROWS, ROWS_SO_FAR, literal
 from roadworthy.operators.frames import aggregate, balanced_join, derive, shuffle_partitions
 from roadworthy.sources.workspace import checkpointed
 
@@ -38,8 +38,9 @@ def source_rates(
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", exponent))
     else:
-        listed = [(source, float(weight)) for source, weight in weights.items()]
-        given = docs.sparkSession.createDataFrame(listed, "named string, weight double")
+        listed = ", ".join(f"struct({literal(source)}, {float(weight)}D)" for source, weight in weights.items())
+        typed = f"CAST(array({listed}) AS array<struct<named: string, weight: double>>)"
+        given = docs.sparkSession.range(1).selectExpr(f"inline({typed})")
         weighted = sizes.join(given, F.expr("source <=> named"), "left").fillna({"weight": 0.0})
     corpus_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
