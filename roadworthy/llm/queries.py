@@ -16,6 +16,7 @@ from roadworthy.llm.main_text import extract_main_text
 from roadworthy.llm.mixing import replicate, source_rates
 from roadworthy.llm.near_duplicates import Likeness, near_duplicate_groups
 from roadworthy.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from roadworthy.llm.tasks import prefer_small_batches
 from roadworthy.llm.token_files import read_tokens, write_tokens
 from roadworthy.operators.frames import derive
 from roadworthy.sources.workspace import glob_escaped, job_folder
@@ -25,7 +26,8 @@ _CORE_KINDS = ("assign", "access", "hex")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
+    """A table of the data folder, with whatever columns it has. The session is readied for its long rows."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{glob_escaped(data_dir)}/{name}.parquet")
 
 

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -19,6 +19,17 @@ CHUNK_BYTES = 1 << 21
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python about a chunk at a time, unless the session has chosen a size itself.
+
+    Spark's own 64 MB is held several times over by every task, and outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(CHUNK_BYTES * 7 // 8))
+
 
 def text_bytes(column: str = "text") -> Column:
     """The column's text as bytes; empty if it is null."""
