@@ -26,13 +26,16 @@ from roadworthy.llm.components import relabel, smallest_reachable, tree_tops
 from roadworthy.llm.lsh_forest import plant, prefix_neighbours, signatures, trees_needed
 from roadworthy.llm.shingles import merging_links, shingle_sets
 from roadworthy.llm.tasks import as_list, chunk_ranges, document_id, per_chunk, text_bytes
-from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, probably_in
+from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, probably_in, shuffle_partitions
 from roadworthy.sources.workspace import checkpointed
 
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "set_hash": pa.binary(), "roots": pa.list_(pa.int64()), "paths": pa.list_(pa.int64())}
 )
 
+# Where probes are few, copying them is cheap, and tiles are made up to this many times smaller to share out the work.
+_FINEST_SPLIT = 64
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -40,7 +43,7 @@ class Likeness:
 
     They are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is ``similarity`` or
     more. ``miss_rate`` is the chance of overlooking a pair at exactly that similarity; more similar pairs are far
-    safer. One task compares about twice ``tile_shingles`` shingles at a time.
+    safer. One task compares at most about twice ``tile_shingles`` shingles at a time.
     """
 
     shingle_words: int = 5
@@ -109,11 +112,12 @@ def _sketch(likeness: Likeness, texts: list[bytes]) -> dict[str, list]:
 def _leader_tiles(forest: DataFrame, likeness: Likeness) -> DataFrame:
     """Tiles in which a leader is the probe and some of its followers are the rest."""
     followers = checkpointed(prefix_neighbours(forest))
-    leaders = aggregate(followers, ["leader"], blocks=f"ceil(sum(n_shingles) / {likeness.tile_shingles})")
+    blocks = f"least(count(*), ceil(sum(n_shingles) / {likeness.tile_shingles / _FINEST_SPLIT}D))"
+    leaders = derive(aggregate(followers, ["leader"], blocks=blocks), first_tile="shiftright(xxhash64(leader), 1)")
     members = balanced_join(followers, leaders, ["leader"]).selectExpr(
-        "doc_id", "doc_id AS label", "false AS is_probe", "array(xxhash64(leader, pmod(xxhash64(doc_id), blocks)))"
+        "doc_id", "doc_id AS label", "false AS is_probe", "array(first_tile + pmod(xxhash64(doc_id), blocks))"
     )
-    every_block = "transform(sequence(0L, blocks - 1), block -> xxhash64(leader, block)) AS tiles"
+    every_block = "sequence(first_tile, first_tile + blocks - 1) AS tiles"
     return leaders.selectExpr("leader AS doc_id", "leader AS label", "true AS is_probe", every_block).union(members)
 
 
@@ -133,16 +137,19 @@ def _root_tiles(labelled: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     placed = balanced_join(hopeful.selectExpr("*", "explode(pivots.doc_id) AS pivot"), hubs, ["pivot"])
     members = checkpointed(placed.select("hub", "doc_id", "label", "n_shingles").distinct())
 
+    probe_size = "(sum(size) - max(size))"
+    block_size = f"least(greatest({probe_size}, {likeness.tile_shingles / _FINEST_SPLIT}D), {likeness.tile_shingles})"
     shapes = aggregate(
         aggregate(members, ["hub", "label"], size="sum(n_shingles)"),
         ["hub"],
         largest="max_by(label, struct(size, label))",
-        probe_blocks=f"ceil((sum(size) - max(size)) / {likeness.tile_shingles})",
-        blocks=f"ceil(sum(size) / {likeness.tile_shingles})",
+        probe_blocks=f"ceil({probe_size} / {likeness.tile_shingles})",
+        blocks=f"ceil(sum(size) / {block_size})",
     )
-    dealt = derive(balanced_join(members, shapes.where("probe_blocks > 0"), ["hub"]), draw="xxhash64(doc_id)")
-    as_probe = "transform(sequence(0L, blocks - 1), block -> xxhash64(hub, pmod(draw, probe_blocks), block))"
-    as_member = "transform(sequence(0L, probe_blocks - 1), block -> xxhash64(hub, block, pmod(draw, blocks)))"
+    shaped = balanced_join(members, shapes.where("probe_blocks > 0"), ["hub"])
+    dealt = derive(shaped, draw="xxhash64(doc_id)", first_tile="shiftright(xxhash64(hub), 1)")
+    as_probe = "transform(sequence(0L, blocks - 1), block -> first_tile + pmod(draw, probe_blocks) * blocks + block)"
+    as_member = "transform(sequence(0L, probe_blocks - 1), block -> first_tile + block * blocks + pmod(draw, blocks))"
     roles = dealt.selectExpr("*", "explode(IF(label = largest, array(false), array(false, true))) AS is_probe")
     # A probe is compared with the other probes of its tile too, so it need not be there twice.
     tiles = f"IF(is_probe, {as_probe}, IF(label = largest, {as_member}, array_except({as_member}, {as_probe})))"
@@ -181,7 +188,9 @@ def _compare(requests: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     requests = checkpointed(requests)
     filled = requests.join(_texts_of(requests, texts), "doc_id")
     tiled = filled.selectExpr("explode(tiles) AS tile", "doc_id", "label", "is_probe", "text")
-    together = tiled.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    # A family's tiles have consecutive numbers, so this deals them to different tasks.
+    tasks = shuffle_partitions(tiled)
+    together = tiled.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int")).sortWithinPartitions("tile")
     return together.mapInArrow(partial(_compare_tiles, likeness), "node long, parent long")
 
 
