@@ -52,7 +52,9 @@ _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
 _ITEM_PASSAGES = "item_id long, words array<long>, answer array<long>"
-_LEAKS = "doc_id long, version long, item_id long, word long, cosine double, overlap double, run long, has_answer boolean"
+_LEAKS = (
+    "doc_id long, version long, item_id long, word long, cosine double, overlap double, run long, has_answer boolean"
+)
 _ROW_KEY = "struct(doc_id, version)"
 
 
