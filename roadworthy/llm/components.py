@@ -1,42 +1,69 @@
-"""Connected components of the star-shaped graphs that copies make, which hooking flattens in a step or two."""
+"""Connected components of the star-shaped graphs that copies make, which hooking flattens in a step or two.
+
+These graphs are far smaller than their corpus and shrink with every step, so each step is sized by its own rows.
+"""
+
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadworthy.operators.frames import aggregate, balanced_join, derive
 from roadworthy.sources.workspace import checkpointed
 
+# A table of links is broadcast up to this many rows, and joined by a shuffle beyond it.
+BROADCAST_LINKS = 500_000
 
-def tree_tops(parents: DataFrame) -> DataFrame:
-    """Given each ``node``'s one ``parent`` in a forest, make the top of its tree its parent.
+_LINKS_PER_TASK = 50_000
 
-    Every step doubles how far a node looks, and nodes that have arrived look no further.
-    """
-    current = checkpointed(parents.selectExpr("node", "parent", "true AS moving"))
-    while not current.where("moving").isEmpty():
-        above = current.selectExpr("node AS parent", "parent AS higher", "moving AS higher_moving")
-        jumped = balanced_join(current, above, ["parent"], "left").selectExpr(
-            "node", "coalesce(higher, parent) AS parent", "coalesce(higher_moving, false) AS moving"
-        )
-        current = checkpointed(jumped)
-    return current.drop("moving")
 
+@dataclass(frozen=True)
+class Links:
+    """A stored table of links from ``node`` to ``parent``, and their number."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Links":
+        stored = checkpointed(rows)
+        count = stored.count()
+        return cls(stored.coalesce(max(ceil(count / _LINKS_PER_TASK), 1)), count)
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Given links between ``node`` and ``parent``, make each node's parent the smallest node that it can reach.
+    def relabel(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each value of the column that is a node with its parent, of which it must have only one."""
+        return derive(self.attach(rows, column), **{column: f"coalesce(link.parent, {column})"}).select(*rows.columns)
 
-    The smallest node of a component has no row.
+    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``link``, a struct of the link whose node is the column's value; null if there is none."""
+        lookup = self.rows.select(F.col("node").alias(column), F.struct("*").alias("link"))
+        if self.count <= BROADCAST_LINKS:
+            return rows.join(F.broadcast(lookup), column, "left")
+        return balanced_join(rows, lookup, [column], "left")
+
+
+def tree_tops(parents: DataFrame) -> Links:
+    """Given each ``node``'s one ``parent`` in a forest, link it to the top of its tree.
+
+    Every step doubles how far a node looks. A node has arrived once its parent has, or has no parent.
     """
-    links = checkpointed(links.where("node <> parent"))
-    parents = links.limit(0)
-    while not links.isEmpty():
-        downward = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-        hooks = tree_tops(aggregate(downward, ["node"], parent="min(parent)"))
-        parents = relabel(parents, "parent", hooks).unionByName(hooks)
-        links = checkpointed(relabel(relabel(links, "node", hooks), "parent", hooks).where("node <> parent").distinct())
-    return parents
+    current = Links.of(parents.selectExpr("node", "parent", "true AS moving"))
+    while not current.rows.where("moving").isEmpty():
+        jumped = current.attach(current.rows, "parent").selectExpr(
+            "node", "coalesce(link.parent, parent) AS parent", "coalesce(link.moving, false) AS moving"
+        )
+        current = Links.of(jumped)
+    return Links(current.rows.drop("moving"), current.count)
 
 
-def relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace each value of the column that is a ``node`` of ``parents`` with its ``parent``."""
-    joined = balanced_join(rows, parents.selectExpr(f"node AS {column}", "parent AS _new"), [column], "left")
-    return derive(joined, **{column: f"coalesce(_new, {column})"}).select(*rows.columns)
+def smallest_reachable(edges: DataFrame) -> Links:
+    """Given edges between ``node`` and ``parent``, link each node to the smallest that it can reach, if any other."""
+    links = Links.of(edges.where("node <> parent"))
+    found = Links(links.rows.limit(0), 0)
+    while links.count:
+        downward = links.rows.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
+        hooks = tree_tops(aggregate(downward, ["node"], parent="min(parent)"))
+        found = Links.of(hooks.relabel(found.rows, "parent").unionByName(hooks.rows))
+        links = Links.of(hooks.relabel(hooks.relabel(links.rows, "node"), "parent").where("node <> parent").distinct())
+    return found

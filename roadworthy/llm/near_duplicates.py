@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.llm.components import relabel, smallest_reachable, tree_tops
+from roadworthy.llm.components import Links, smallest_reachable, tree_tops
 from roadworthy.llm.lsh_forest import plant, prefix_neighbours, signatures, trees_needed
 from roadworthy.llm.shingles import merging_links, shingle_sets
 from roadworthy.llm.tasks import as_list, chunk_ranges, document_id, per_chunk, text_bytes
@@ -75,14 +75,17 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     originals = checkpointed(aggregate(filled, ["set_hash"], doc_id="min(doc_id)", **same_for_all))
     forest = plant(originals)
     families = tree_tops(_compare(_leader_tiles(forest, likeness), texts, likeness))
-    labelled = relabel(derive(forest, label="doc_id"), "label", families)
+    labelled = families.relabel(derive(forest, label="doc_id"), "label")
     merges = smallest_reachable(_compare(_root_tiles(labelled, texts, likeness), texts, likeness))
 
-    copies = balanced_join(sketches, originals.selectExpr("set_hash", "doc_id AS label"), ["set_hash"], "left")
-    copies = copies.selectExpr("doc_id", "n_shingles", "coalesce(label, doc_id) AS label")
-    members = checkpointed(relabel(relabel(copies, "label", families), "label", merges))
-    grouped = balanced_join(members, aggregate(members, ["label"], component_id="min(doc_id)"), ["label"])
-    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    # An original has the smallest id among its copies, so a component's smallest id is that of a linked original.
+    linked = merges.relabel(families.rows, "parent").unionByName(merges.rows)
+    smallest = aggregate(linked, ["parent"], smallest="min(node)").where("smallest < parent").toDF("node", "parent")
+    members = balanced_join(sketches, originals.selectExpr("set_hash", "doc_id AS original"), ["set_hash"], "left")
+    members = members.selectExpr("doc_id", "n_shingles", "coalesce(original, doc_id) AS component_id")
+    for step in (families, merges, Links.of(smallest)):
+        members = step.relabel(members, "component_id")
+    return derive(members, kept="doc_id = component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

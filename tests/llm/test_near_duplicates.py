@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from roadworthy.llm import near_duplicates
+from roadworthy.llm import components, near_duplicates
 from roadworthy.llm.components import smallest_reachable
 from roadworthy.llm.lsh_forest import ROOT_DEPTH, prefix_neighbours, signatures, trees_needed
 from roadworthy.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
@@ -81,10 +81,13 @@ def test_a_document_follows_the_more_central_one_with_the_longest_common_prefix(
     assert dict(leaders.collect()) == {2: 1, 3: 2, 4: 1}
 
 
-def test_every_node_of_a_shuffled_chain_reaches_the_smallest(spark):
+@pytest.mark.parametrize("broadcast_links", [0, 1000])
+def test_every_node_of_a_shuffled_chain_reaches_the_smallest_by_either_join(spark, monkeypatch, broadcast_links):
+    monkeypatch.setattr(components, "BROADCAST_LINKS", broadcast_links)
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 40)
     nodes = Random(4).sample(range(200), 200)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (300, 301), (302, 302)], "node long, parent long")
-    assert dict(smallest_reachable(links).collect()) == dict.fromkeys(range(1, 200), 0) | {301: 300}
+    assert dict(smallest_reachable(links).rows.collect()) == dict.fromkeys(range(1, 200), 0) | {301: 300}
 
 
 def test_one_whole_row_of_each_group_stays_and_so_do_rows_without_an_id(spark):
