@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from roadworthy.llm.families import FULL_WEIGHT, LargeFamilies, find_large_families
 from roadworthy.llm.samples import sampled_documents
 from roadworthy.llm.tasks import document_id, per_chunk, summed_counts
 from roadworthy.llm.words import MIXER, WHITE_SPACE, WORDS_AND_PUNCTUATION, Words, buckets, split_words
@@ -31,6 +32,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 # Added to every bucket on both sides, so that a bucket seen only a few times says little either way.
 _PRIOR_COUNT = 2
 
+# A word brings two n-grams, so the copies of one text add at most about an eighth to an average bucket.
+_WORDS_PER_COPY = 4 * _BUCKETS
+
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = pa.struct(
@@ -51,9 +55,11 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, *, most: int = 200_000
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
     """For every bucket, the log of its probability in the trusted texts over that in all of the corpus.
 
+    On both sides, the members of a very large family of exact or edited copies share a limited weight. A clean text
+    therefore does not turn into junk by being copied, and does not lower the others' scores by being trusted often.
     If either table has no words, all are 0, and only the counting rules reject documents.
     """
-    counts = [summed_counts(docs, _bucket_counts, _BUCKETS) for docs in (trusted, corpus)]
+    counts = [_weighted_counts(docs) for docs in (trusted, corpus)]
     # Both sides are scaled to the smaller, so that the prior weighs the same in each.
     evidence = min(side.sum() for side in counts)
     target, raw = (side * (evidence / max(side.sum(), 1)) + _PRIOR_COUNT for side in counts)
@@ -90,8 +96,17 @@ def _ngrams(texts: list[bytes]) -> tuple[Words, Words]:
     return tokens, tokens.windows(2)
 
 
-def _bucket_counts(texts: list[bytes]) -> np.ndarray:
-    return sum(np.bincount(buckets(grams.hashes, _BUCKET_BITS), minlength=_BUCKETS) for grams in _ngrams(texts))
+def _weighted_counts(docs: DataFrame) -> np.ndarray:
+    families = find_large_families(docs, _WORDS_PER_COPY)
+    return summed_counts(docs, partial(_bucket_counts, families), _BUCKETS) / FULL_WEIGHT
+
+
+def _bucket_counts(families: LargeFamilies, texts: list[bytes]) -> np.ndarray:
+    tokens, pairs = _ngrams(texts)
+    weights, counts = families.weigh(tokens), np.zeros(_BUCKETS)
+    for grams in (tokens, pairs):
+        counts += np.bincount(buckets(grams.hashes, _BUCKET_BITS), np.repeat(weights, grams.counts), _BUCKETS)
+    return counts.astype(np.int64)
 
 
 def _scores(log_ratios: np.ndarray, texts: list[bytes]) -> np.ndarray:

@@ -1,10 +1,14 @@
 """The counts are exact, and the likelihood ratio tells junk from prose that it has not been shown."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
+from roadworthy.llm.families import FULL_WEIGHT, find_large_families
 from roadworthy.llm.quality import fit_log_ratios, judge_quality, keep_good_documents, trusted_documents
 from roadworthy.llm.queries import document_quality, read_corpus_table
+from roadworthy.llm.words import WORDS_AND_PUNCTUATION, split_words
 from tests.llm import plain
 from tests.llm.corpora import awkward_documents, documents, prose
 from tests.support.tables import assert_same_rows, rows_of
@@ -39,6 +43,40 @@ def test_a_score_depends_on_neither_length_nor_partitioning(spark):
     assert judged[2].log_ratio == pytest.approx(judged[1].log_ratio, abs=0.01)
 
 
+def edited_copies(text, copies, edits):
+    for copy in range(copies):
+        words = text.split()
+        for place in Random(copy).sample(range(len(words)), edits):
+            words[place] = prose(f"{copy} {place}", 1)
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("edits", [0, 4])
+@pytest.mark.parametrize("crowded", ["corpus", "trusted", "both"])
+def test_a_dominant_family_of_copies_changes_no_verdict(spark, edits, crowded):
+    clean = [prose(seed, 200) for seed in range(600)]
+    junk = [" ### ".join(prose(f"junk {seed}", 100).split()) for seed in range(20)]
+    family = list(edited_copies(prose("much copied", 200), 600, edits))
+    trusted = documents(spark, clean[:300] + (family if crowded != "corpus" else []))
+    corpus = documents(spark, clean + junk + (family if crowded != "trusted" else []))
+    judged = sorted(judge_quality(documents(spark, junk + clean + family), fit_log_ratios(trusted, corpus)).collect())
+    assert [row.kept for row in judged] == [False] * len(junk) + [True] * len(clean + family)
+
+
+def test_junk_stays_junk_however_often_it_is_copied(spark):
+    clean, junk = [prose(seed, 200) for seed in range(300)], " ### ".join(prose("junk", 200).split())
+    corpus = documents(spark, clean + [junk] * 300)
+    kept = keep_good_documents(corpus, fit_log_ratios(documents(spark, clean[:150]), corpus))
+    assert sorted(row.text for row in kept.collect()) == sorted(clean)
+
+
+def test_only_the_members_of_a_large_family_lose_weight(spark):
+    texts = [prose("often", 50)] * 80 + [prose("seldom", 50)] * 10 + [prose(seed, 50) for seed in range(10)]
+    families = find_large_families(documents(spark, texts + [None, ""] * 50), words_per_copy=500)
+    words = split_words([text.encode() for text in [*texts, ""]], WORDS_AND_PUNCTUATION)
+    assert families.weigh(words).tolist() == [FULL_WEIGHT // 8] * 80 + [FULL_WEIGHT] * 21
+
+
 def test_odd_rows_are_counted_and_filtered_with_their_columns(spark):
     at_the_limits = [prose(1, 9), prose(2, 10), *(f"{prose(3, 5)} {prose(4, rest)} {prose(3, 5)}" for rest in (39, 40))]
     docs = awkward_documents(spark, at_the_limits)
