@@ -15,7 +15,7 @@ from roadworthy.operators.verdict import attach_answers, decide
 from roadworthy.policy import RANKED_STATUSES, UNRECONCILED, Remark
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.tables import read_table
-from roadworthy.sources.workspace import glob_escaped, job_folder
+from roadworthy.sources.workspace import glob_escaped, job_folder, replacing_partitions
 
 LICENSED = "Licensed"
 HISTORY_MONTHS = 6
@@ -62,8 +62,8 @@ def monthly_verdict_backfill(
     path = f"{job_folder(spark, folder, 'monthly_verdict_backfill')}/monthly_verdicts"
     history = _history(spark, data_dir, run_date, months)
     verdicts = history.select("row_id", "check_month", "response_id", "verdict", "expiry")
-    writer = verdicts.write.partitionBy("check_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    with replacing_partitions(spark, path) as staged:
+        verdicts.write.partitionBy("check_month").parquet(staged)
     stored = spark.read.schema(verdicts.schema).parquet(glob_escaped(path)).select(*verdicts.columns)
     return stored.where(f"check_month IN ({literals(months_up_to(run_date, months))})")
 

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.operators.frames import no_rows
-from roadworthy.sources.workspace import find_paths, glob_escaped
+from roadworthy.sources.workspace import find_paths, finish_replacing, glob_escaped, replacing_partitions
+
+BATCHES_PER_DATE = 16
 
 
 class DatedLog:
@@ -22,11 +24,18 @@ class DatedLog:
         *self.columns, self._date_column = self._empty.columns
         self._dated_by = dated_by
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch. Rebalancing gives a quiet date one file and splits a busy one among tasks."""
-        dated = rows.selectExpr(*self.columns, f"{self._dated_by} AS {self._date_column}", f"{batch} AS batch")
-        writer = dated.hint("rebalance", self._date_column).write.partitionBy(self._date_column, "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+    def append_new(self, rows: DataFrame, key: str, batch: int) -> None:
+        """Store the rows whose key no earlier batch has stored under the same date.
+
+        Of these dates, any that has gathered ``BATCHES_PER_DATE`` folders is first rewritten as one, so that
+        listings stay short however long the stream runs.
+        """
+        finish_replacing(self._spark, self._path)
+        dates = self.dates_shared_with(rows)
+        batches = {day: find_paths(self._spark, self._folder(day), "batch=*") for day in dates}
+        if crowded := [day for day in dates if len(batches[day]) >= BATCHES_PER_DATE]:
+            self._write(self.read_dates(crowded, batch), batch - 1, depth=1)
+        self._write(rows.join(self.read_dates(dates, batch), key, "left_anti"), batch, depth=2)
 
     def dates_shared_with(self, rows: DataFrame) -> set[date]:
         """The stored dates on which some of these rows fall. The calendar bounds what is collected."""
@@ -40,8 +49,17 @@ class DatedLog:
 
     def read_dates(self, dates: Iterable[date], before_batch: int) -> DataFrame:
         """The rows that earlier batches stored under these dates, which must have some."""
-        folders = [f"{self._path}/{self._date_column}={day}" for day in sorted(dates)]
-        return self._read(folders).where(f"batch < {before_batch}").drop("batch")
+        return self._read([self._folder(day) for day in sorted(dates)]).where(f"batch < {before_batch}").drop("batch")
+
+    def _write(self, rows: DataFrame, batch: int, depth: int) -> None:
+        """Replace whole dates at depth 1, or only this batch's folders at depth 2."""
+        dated = rows.selectExpr(*self.columns, f"{self._dated_by} AS {self._date_column}", f"{batch} AS batch")
+        with replacing_partitions(self._spark, self._path, depth) as staged:
+            # Rebalancing gives a quiet date one file and splits a busy one among tasks.
+            dated.hint("rebalance", self._date_column).write.partitionBy(self._date_column, "batch").parquet(staged)
+
+    def _folder(self, day: date) -> str:
+        return f"{self._path}/{self._date_column}={day}"
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:

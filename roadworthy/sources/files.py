@@ -12,7 +12,7 @@ from roadworthy.functions.sql import literal, literals
 from roadworthy.operators.csv_files import csv_records, format_csv_files, parse_sealed_csv_files
 from roadworthy.operators.frames import by_position, derive, union_by_name
 from roadworthy.operators.sealing import Key, seal
-from roadworthy.sources.workspace import glob_escaped, has_paths, qualified, replacing
+from roadworthy.sources.workspace import glob_escaped, has_paths, qualified, replacing, replacing_partitions
 
 # A token is sealed and opened in one piece, so a large table is stored as many files of about this many rows.
 ROWS_PER_SEALED_FILE = 50_000
@@ -121,11 +121,8 @@ class SealedCsv:
         file_number = f"{column} * {files_each}L + pmod(xxhash64(row_id), {files_each})"
         blanks = f"explode(array({literals(numbers)})) AS {column}"
         writer = self._writer(rows, blanks, file_number, files_each * len(numbers), column).partitionBy(column)
-        if keep_others:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._path)
-        else:
-            with replacing(self._spark, self._path) as staged:
-                writer.text(staged)
+        with (replacing_partitions if keep_others else replacing)(self._spark, self._path) as staged:
+            writer.text(staged)
 
     def columns(self) -> list[str]:
         """The stored columns. All files have the same, so only one is opened."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from roadworthy.functions.dates import utc_day_number
 from roadworthy.functions.sql import names
 from roadworthy.operators.frames import derive, latest, no_rows, shuffle_partitions, union_by_name
-from roadworthy.sources.workspace import find_paths, glob_escaped, read_note, write_marker, write_note
+from roadworthy.sources.workspace import find_paths, glob_escaped, read_note, set_aside, write_marker, write_note
 
 MERGES_PER_REWRITE = 16
 
@@ -141,9 +141,9 @@ class KeyedTable:
         version = self.version + 1 if version is None else version
         if version <= self.version:
             return
+        set_aside(self._spark, self._folder(version))
         # Rebalancing gives a quiet part one file and splits a busy one among tasks.
-        writer = rows.hint("rebalance", "part").write.partitionBy("part").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder(version))
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(self._folder(version))
         parts = kept | {part: [*kept.get(part, ()), version] for part in self._parts_in(version)}
         note = self._note | {"parts": parts, "schema": rows.drop("part").schema.jsonValue()}
         write_note(self._spark, f"{self._folder(version)}/{_NOTE}", json.dumps(note))

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_READY = "ready"
+
 
 def workspace(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -71,14 +73,33 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     both are left for the storage's retention rules.
     """
     parent, _, name = location.rpartition("/")
-    staged, replaced = (f"{parent}/{place}/{name}-{uuid4().hex}" for place in ("_staged", "_replaced"))
+    finish_replacing(spark, parent, glob_escaped(name))
+    staged = _beside(location, "_staged", uuid4().hex)
+    yield staged
+    _publish(spark, staged, location)
+
+
+@contextmanager
+def replacing_partitions(spark: SparkSession, table: str, depth: int = 1) -> Iterator[str]:
+    """Like ``replacing``, for each partition that is written, ``depth`` columns deep. The table's others stay."""
+    staged = _beside(table, "_staged", uuid4().hex)
     yield staged
-    target, file_system = _locate(spark, location)
-    moves = [(location, replaced)] if file_system.exists(target) else []
-    for move in (*moves, (staged, location)):
-        source, destination = (_locate(spark, end)[0] for end in move)
-        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(source, destination)):
-            raise OSError(f"Could not move {move[0]} to {move[1]}")
+    path, file_system = _locate(spark, table)
+    file_system.mkdirs(path)
+    for written in find_paths(spark, staged, "/".join(["*=*"] * depth)):
+        _publish(spark, written, "/".join([table, *written.split("/")[-depth:]]))
+
+
+def finish_replacing(spark: SparkSession, folder: str, pattern: str = "*") -> None:
+    """Complete the replacements of a folder's entries that a stop cut short after their writing had succeeded."""
+    for ready in find_paths(spark, folder, f"_staged/{pattern}-{_READY}"):
+        _swap_in(spark, f"{folder}/{ready.rpartition('/')[2].removesuffix(f'-{_READY}')}")
+
+
+def set_aside(spark: SparkSession, location: str) -> None:
+    """Make room by moving whatever is at the location to ``_replaced`` beside it."""
+    if _exists(spark, location):
+        _move(spark, location, _beside(location, "_replaced", uuid4().hex))
 
 
 def write_marker(spark: SparkSession, location: str) -> None:
@@ -112,6 +133,39 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def _publish(spark: SparkSession, staged: str, location: str) -> None:
+    """The new version first takes a name that says it is complete, so that a stop at any step can be recovered."""
+    ready = _beside(location, "_staged", _READY)
+    if _exists(spark, ready):
+        _swap_in(spark, location)
+    if _exists(spark, location):
+        _move(spark, staged, ready)
+        _swap_in(spark, location)
+    else:
+        _move(spark, staged, location)
+
+
+def _swap_in(spark: SparkSession, location: str) -> None:
+    set_aside(spark, location)
+    _move(spark, _beside(location, "_staged", _READY), location)
+
+
+def _beside(location: str, place: str, suffix: str) -> str:
+    parent, _, name = location.rpartition("/")
+    return f"{parent}/{place}/{name}-{suffix}"
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path, file_system = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    (old, file_system), (new, _) = _locate(spark, source), _locate(spark, destination)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop path and its file system, which PySpark offers only through the JVM."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

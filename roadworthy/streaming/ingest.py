@@ -31,9 +31,8 @@ def stream_response_ingest(
 
     def store_batch(responses: DataFrame, batch: int) -> None:
         with cached(_summaries(responses)) as summaries:
-            for log, rows in ((landed, summaries.where(f"NOT {FAILED}")), (quarantine, summaries.where(FAILED))):
-                earlier = log.read_dates(log.dates_shared_with(rows), batch)
-                log.append(rows.join(earlier, "response_id", "left_anti"), batch)
+            landed.append_new(summaries.where(f"NOT {FAILED}"), "response_id", batch)
+            quarantine.append_new(summaries.where(FAILED), "response_id", batch)
 
     arrivals = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
     run_stream(arrivals, folder, store_batch, schedule)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadworthy.operators.frames import no_rows
-from roadworthy.sources.workspace import has_paths
+from roadworthy.sources.workspace import has_paths, replacing
 
 _STORED_BATCHES = "*/{table_version=*,*/batch=*}"
 
@@ -51,4 +51,5 @@ def run_stream(
 
 def append_batch(rows: DataFrame, folder: str, name: str, batch: int) -> None:
     """Add a batch to the Parquet table ``name``. A batch that is passed again takes its own place."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch}")
+    with replacing(rows.sparkSession, f"{folder}/{name}/batch={batch}") as staged:
+        rows.write.parquet(staged)

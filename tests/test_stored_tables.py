@@ -132,7 +132,9 @@ def test_the_compacted_log_gives_the_same_verdicts(spark, awkward, tmp_path):
 
 def test_redoing_one_month_leaves_the_others_untouched(spark, awkward, tmp_path):
     monthly_verdict_backfill(spark, awkward.data_dir, folder=tmp_path)
-    before = set(tmp_path.rglob("*.parquet"))
+    in_use = "monthly_verdicts/check_month=*/*.parquet"
+    before = set(tmp_path.glob(in_use))
     march = monthly_verdict_backfill(spark, awkward.data_dir, folder=tmp_path, run_date=date(2026, 3, 31), months=1)
     assert_same_rows(march, [row for row in awkward.monthly_verdict_backfill() if row["check_month"].month == 3])
-    assert {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))} == {"check_month=2026-03-01"}
+    assert {path.parent.name for path in before ^ set(tmp_path.glob(in_use))} == {"check_month=2026-03-01"}
+    assert {path.name for path in before} < {path.name for path in tmp_path.rglob("*.parquet")}

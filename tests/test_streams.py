@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from roadworthy.catalogue import JOBS
-from roadworthy.sources import keyed_table
+from roadworthy.sources import dated_log, keyed_table
 from roadworthy.streaming.alerts import stream_licence_alerts
 from roadworthy.streaming.files import stream_roster_uploads, stream_shard_collation
 from roadworthy.streaming.ingest import stream_response_ingest
@@ -49,6 +50,7 @@ def deliveries(tables, data_dir, parts, shuffle=True):
 @pytest.mark.parametrize("job", STREAMS)
 def test_arrival_order_and_batch_boundaries_do_not_matter(spark, awkward, tmp_path, monkeypatch, job):
     monkeypatch.setattr(keyed_table, "MERGES_PER_REWRITE", 3)
+    monkeypatch.setattr(dated_log, "BATCHES_PER_DATE", 3)
     list(deliveries(awkward, tmp_path / "data", parts=4))
     result = JOBS[job](spark, str(tmp_path / "data"), folder=tmp_path / "job", schedule=Schedule(files_per_batch=1))
     assert len(list((tmp_path / "job/checkpoint/commits").glob("[0-9]"))) == 4
@@ -70,8 +72,9 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, awkward, tmp_pa
     def stopping_once(step):
         def wrapper(owner, path):
             step(owner, path)
-            if path not in stopped_after:
-                stopped_after.add(path)
+            destination = re.sub(r"-[0-9a-f]{32}$", "", path)
+            if destination not in stopped_after:
+                stopped_after.add(destination)
                 raise RuntimeError("stopped on purpose")
 
         return wrapper
