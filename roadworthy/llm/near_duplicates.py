@@ -131,12 +131,14 @@ def _root_tiles(labelled: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     tree. The hub is the most central document that the root's own most central one shares a root with.
     """
     ranked = derive(labelled, rank="struct(-centrality AS order, doc_id)")
-    roots = aggregate(ranked, ["root"], pivot="min(rank)", mixed="min(label) <> max(label)").where("mixed")
-    entries = balanced_join(ranked, roots, ["root"])
-    unsettled = checkpointed(aggregate(entries, ["doc_id", "label", "n_shingles"], pivots="collect_set(pivot)"))
+    roots = aggregate(ranked, ["root"], pivot="min(rank)", shortest="min(n_shingles)", mixed="min(label) <> max(label)")
+    entries = balanced_join(ranked, roots.where("mixed"), ["root"])
+    unsettled = checkpointed(
+        aggregate(entries, ["doc_id", "label", "n_shingles"], pivots="collect_set(pivot)", shortest="min(shortest)")
+    )
 
     hubs = unsettled.selectExpr("doc_id AS pivot", "array_min(pivots).doc_id AS hub")
-    hopeful = unsettled.join(_too_original(_texts_of(unsettled, texts), likeness), "doc_id", "left_anti")
+    hopeful = _within_reach(unsettled, _texts_of(unsettled, texts), likeness)
     placed = balanced_join(hopeful.selectExpr("*", "explode(pivots.doc_id) AS pivot"), hubs, ["pivot"])
     members = checkpointed(placed.select("hub", "doc_id", "label", "n_shingles").distinct())
 
@@ -159,26 +161,27 @@ def _root_tiles(labelled: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     return roles.selectExpr("doc_id", "label", "is_probe", f"{tiles} AS tiles")
 
 
-def _too_original(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``doc_id`` of the texts that have so many shingles to themselves that no other can be similar enough.
+def _within_reach(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The candidates, less those that have so many shingles to themselves that no other can be similar enough.
 
-    This clears, in linear time, the crowds that gather under a root merely because they share a passage.
+    At best a partner has all the other shingles, and beyond those only what it needs to be as long as the
+    ``shortest`` text under the candidate's roots. This clears, in linear time, the crowds that gather under a root
+    merely because they share a passage or fill in the same form.
     """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunk_ranges(batch["text"]):
                 sets = shingle_sets(as_list(batch["text"][part]), likeness.shingle_words)
-                sizes = np.array([len(shingles) for shingles in sets])
                 shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-                owners = (np.repeat(values, sizes)[first] for values in (batch["doc_id"][part].to_numpy(), sizes))
-                yield pa.record_batch([shingles.view(np.int64), holders, *owners], ["shingle", "n", "doc_id", "size"])
-
-    listed = texts.mapInArrow(list_shingles, "shingle long, n long, doc_id long, size long")
-    private = aggregate(listed, ["shingle"], n="sum(n)", doc_id="min(doc_id)", size="min(size)").where("n = 1")
-    needed = _as_fraction(likeness.similarity)
-    counted = aggregate(private, ["doc_id", "size"], own="count(*)")
-    return counted.where(f"{needed.denominator} * (size - own) < {needed.numerator} * size").select("doc_id")
+                owners = np.repeat(batch["doc_id"][part].to_numpy(), [len(own) for own in sets])[first]
+                yield pa.record_batch([shingles.view(np.int64), holders, owners], ["shingle", "n", "doc_id"])
+
+    listed = texts.mapInArrow(list_shingles, "shingle long, n long, doc_id long")
+    private = aggregate(listed, ["shingle"], n="sum(n)", doc_id="min(doc_id)").where("n = 1")
+    counted = candidates.join(aggregate(private, ["doc_id"], own="count(*)"), "doc_id", "left").fillna({"own": 0})
+    needed, smallest_union = _as_fraction(likeness.similarity), "greatest(n_shingles, own + shortest)"
+    return counted.where(f"{needed.denominator} * (n_shingles - own) >= {needed.numerator} * {smallest_union}")
 
 
 def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:

@@ -49,14 +49,20 @@ def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, sample_dir, sample_
     assert_same_rows(duplicate_groups(spark, sample_dir), plain.duplicate_groups(sample_docs, 3, 85))
 
 
-def test_a_huge_family_and_a_common_passage_cost_few_small_comparisons(spark, monkeypatch):
-    tiles, compare = [], near_duplicates._compare
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of texts in each tile that the test has had compared."""
+    sizes, compare = [], near_duplicates._compare
 
     def noting_tiles(requests, *rest):
-        tiles.extend(size for _, size in requests.selectExpr("explode(tiles)").groupBy("col").count().collect())
+        sizes.extend(size for _, size in requests.selectExpr("explode(tiles)").groupBy("col").count().collect())
         return compare(requests, *rest)
 
     monkeypatch.setattr(near_duplicates, "_compare", noting_tiles)
+    return sizes
+
+
+def test_a_huge_family_and_a_common_passage_cost_few_small_comparisons(spark, tiles):
     random = Random(1)
     family = [edited(prose("family", 200), 1, random) for _ in range(3000)]
     sharing = [f"{prose('passage', 130)} {prose(seed, 70)}" for seed in range(3000)]
@@ -65,6 +71,28 @@ def test_a_huge_family_and_a_common_passage_cost_few_small_comparisons(spark, mo
     assert sum(tiles) < 2 * 6000 and max(tiles) < 200
 
 
+def filled_form(number, blanks):
+    """One text of 200 words, with values of its own in so many evenly spaced places."""
+    words = prose("form", 200).split()
+    for blank in range(blanks):
+        words[10 + 20 * blank] = f"value{number}"
+    return " ".join(words)
+
+
+def test_a_crowd_that_falls_just_short_is_not_compared_pair_by_pair(spark, tiles):
+    forms = [filled_form(number, 6) for number in range(3000)]
+    groups = near_duplicate_groups(documents(spark, forms), Likeness(tile_shingles=20_000))
+    assert groups.where("kept").count() == 3000
+    assert sum(tiles) < 2 * 3000
+
+
+@pytest.mark.parametrize("shorter", [[], [188, 170, 150]])
+def test_ruling_out_near_misses_loses_no_link_to_a_shorter_or_plainer_text(spark, shorter):
+    forms = [filled_form(number, 3 + number % 6) for number in range(120)]
+    docs = documents(spark, forms + [" ".join(filled_form(-1, 1).split()[:length]) for length in shorter])
+    assert_same_rows(near_duplicate_groups(docs), plain.duplicate_groups(rows_of(docs), 5, 80))
+
+
 def test_roots_are_shared_as_often_as_the_similarity_predicts():
     random = np.random.default_rng(3)
     hashes = random.integers(2**64, size=(2000, 100), dtype=np.uint64)
