@@ -78,6 +78,22 @@ def test_a_long_enough_quotation_from_an_item_is_a_leak(spark):
     assert sorted(leaks.collect()) == [(number, number) for number in range(40)]
 
 
+def test_the_cosine_search_finds_nearly_all_that_checking_every_passage_does(spark, sample_dir, sample_docs):
+    items, random = [item["text"] for item in read_rows(f"{sample_dir}/benchmark.parquet")], Random(0)
+    starts = [random.randrange(max(len(item.split()) - 12, 1)) for item in items]
+    quotes = [" ".join(item.split()[start : start + 13]) for item, start in zip(items, starts)]
+    words = " ".join(doc["text"] for doc in sample_docs).split()
+    texts = [
+        " ".join([*random.sample(words, random.randrange(40)), leak, *random.sample(words, 20)])
+        for leak in quotes + [reworded(item, 4) for item in items]
+    ]
+    found, all_leaks = (
+        set(find_leaks(documents(spark, texts), benchmark(spark, items), search).select("doc_id", "item_id").collect())
+        for search in (Search(), Search(cosine=-np.inf))
+    )
+    assert found <= all_leaks and len(found) >= 0.9 * len(all_leaks) >= 0.8 * len(texts)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     questions = [prose(f"question {number}", 28) for number in range(2)]
     rows = [(0, questions[0], "forty two"), (1, f"{questions[1]} Answer: blue whale", None)]
