@@ -5,7 +5,7 @@ benchmark's passages. That ignores word order and is generous, so each candidate
 
 - **overlap**: the longest common subsequence covers enough of the benchmark passage,
 - **run**: it covers less, but a long stretch of it is quoted without a break, or
-- **answer**: it covers less, but the item's answer stands there word for word.
+- **answer**: it covers less, but the item's whole answer stands there word for word.
 
 Coverage is the lesser of the share of words and the share of their inverse frequencies, so that neither many common
 words nor a few rare ones are enough. Texts are scanned and never shuffled.
@@ -29,6 +29,7 @@ from roadworthy.llm.latent_space import (
     STRIDE,
     Passages,
     inverse_frequencies,
+    phrase_digest,
     plain_words,
     project,
     randomised_svd,
@@ -43,15 +44,15 @@ from roadworthy.sources.workspace import checkpointed
 # The keys of leaking documents are broadcast up to this many, and joined beyond it.
 BROADCAST_LEAKS = 1_000_000
 
-# An answer is compared by at most this many of its first words. An item that states none is taken to end with it.
-ANSWER_WORDS = 8
+# An item that states no answer is taken to end with one of this many words.
+CLOSING_WORDS = 8
 
 _ANSWER_MARK = re.compile(rb"\banswer\s*:", re.IGNORECASE)
 _VECTORS_PER_TASK = 2048
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
-_ITEM_PASSAGES = "item_id long, words array<long>, answer array<long>"
+_ITEM_PASSAGES = "item_id long, words array<long>, answer_length long, answer_digest long"
 _LEAKS = (
     "doc_id long, version long, item_id long, word long, cosine double, overlap double, run long, has_answer boolean"
 )
@@ -195,13 +196,18 @@ def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
                 words, stated = np.split(both.hashes.view(np.int64), [both.bounds[1]])
                 if len(words) < max(fewest_words, 1):
                     continue
-                closing = stated[:ANSWER_WORDS] if len(stated) else words[-ANSWER_WORDS:]
+                closing = (stated if len(stated) else words[-CLOSING_WORDS:]).view(np.uint64)
                 last = max(len(words) - PASSAGE_WORDS, 0)
                 windows = sliding_window_view(np.pad(words, (0, PASSAGE_WORDS)), PASSAGE_WORDS)
                 rows = windows[[*range(0, last, STRIDE), last]]
-                answers = np.tile(np.pad(closing, (0, ANSWER_WORDS - len(closing))), (len(rows), 1))
-                ids = pa.array([item_id] * len(rows), pa.int64())
-                yield pa.record_batch({"item_id": ids, "words": _as_lists(rows), "answer": _as_lists(answers)})
+                yield pa.record_batch(
+                    {
+                        "item_id": pa.array([item_id] * len(rows), pa.int64()),
+                        "words": _as_lists(rows),
+                        "answer_length": np.full(len(rows), len(closing)),
+                        "answer_digest": np.full(len(rows), phrase_digest(closing)).view(np.int64),
+                    }
+                )
 
     answer = text_bytes("answer") if "answer" in benchmark.columns else F.lit(b"")
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"), answer.alias("answer"))
@@ -233,9 +239,15 @@ def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Sea
     queries = project(*tf_idf(words, idf), basis)
     # The space keeps only part of a passage's length. This scale gives a copy of it the cosine 1 all the same.
     queries /= np.maximum((queries * queries).sum(axis=1, keepdims=True), np.float32(1e-9))
-    answers = _as_hashes(block["answer"].combine_chunks(), ANSWER_WORDS)
-    item_ids = block["item_id"].combine_chunks()
-    return {"idf": idf, "basis": basis, "queries": queries, "words": words, "answers": answers, "item_ids": item_ids}
+    return {
+        "idf": idf,
+        "basis": basis,
+        "queries": queries,
+        "words": words,
+        "answer_lengths": block["answer_length"].to_numpy(),
+        "answer_digests": block["answer_digest"].to_numpy().view(np.uint64),
+        "item_ids": block["item_id"].combine_chunks(),
+    }
 
 
 def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +259,9 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
                 found = passages.words(passage, margin=1)
                 hopeful = _could_leak(found, query, index, search)
                 passage, query, cosine = passage[hopeful], query[hopeful], cosine[hopeful]
-                overlap, run, has_answer = _check(found[hopeful], query, index)
+                overlap, run = _check(found[hopeful], query, index)
+                answers = index["answer_lengths"][query], index["answer_digests"][query]
+                has_answer = passages.hold_phrases(passage, *answers)
                 enough = np.where(has_answer, search.overlap_with_answer, search.overlap)
                 owners = passages.owners[passage] + part.start
                 columns = {
@@ -287,12 +301,9 @@ def _could_leak(found: np.ndarray, query: np.ndarray, index: dict, search: Searc
     return (share + 0.001 >= min(search.overlap, search.overlap_with_answer)) | runs.all(axis=2).any(axis=0)
 
 
-def _check(found: np.ndarray, query: np.ndarray, index: dict) -> tuple[np.ndarray, ...]:
-    """For rows of found words and their benchmark passages: the overlap, the run, and whether the answer is there."""
+def _check(found: np.ndarray, query: np.ndarray, index: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The overlap and the run, for rows of found words and their benchmark passages."""
     wanted = index["words"][query]
     worths = ((wanted != 0).astype(np.float32), index["idf"][terms_of(wanted)])
     shares = [common_subsequences(wanted, worth, found) / worth.sum(axis=1) for worth in worths]
-    answers = index["answers"][query, None]
-    runs = sliding_window_view(np.pad(found, ((0, 0), (0, ANSWER_WORDS))), ANSWER_WORDS, axis=1)
-    has_answer = ((runs == answers) | (answers == 0)).all(axis=2).any(axis=1)
-    return np.minimum(*shares).astype(np.float64).round(3), common_runs(wanted, found), has_answer
+    return np.minimum(*shares).astype(np.float64).round(3), common_runs(wanted, found)

@@ -3,9 +3,11 @@
 A text is cut into blocks of ``STRIDE`` words, and a passage is two consecutive blocks, so passages overlap by half.
 """
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from roadworthy.llm.tasks import summed_counts
-from roadworthy.llm.words import LETTERS_AND_DIGITS, Words, buckets, ranges, split_words
+from roadworthy.llm.words import LETTERS_AND_DIGITS, MIXER, Words, buckets, ranges, split_words
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -26,6 +28,11 @@ _OVERSAMPLING = 16
 _TERMS_PER_BAND = 1024
 _PASSAGES_AT_ONCE = 64
 
+# The Unicode blocks of spaces, punctuation and symbols, and those of kana and ideographs, which no spaces part.
+_SIGNS = "\x80-\xbf\xd7\xf7 -⯿⸀-⹿　-〿﻿�"
+_UNSPACED = "぀-ヿ㐀-鿿"
+_NO_PART_OF_A_WORD = re.compile(f"[{_SIGNS}{_UNSPACED}]")
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -52,10 +59,33 @@ class Passages:
         wanted = self.first_blocks[chosen, None] + np.arange(-margin, 2 + margin)
         return self.blocks[wanted].reshape(len(wanted), (2 + 2 * margin) * STRIDE)
 
+    def hold_phrases(self, chosen: np.ndarray, lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """For each chosen passage, whether a phrase of so many words and with this ``phrase_digest`` starts in it or
+        within a block of it. The phrase may run on to the end of the text, at no further cost.
+        """
+        sums, powers = self._running_digests
+        nearby = self.first_blocks[chosen, None] * STRIDE + np.arange(-STRIDE, PASSAGE_WORDS + STRIDE)
+        starts = np.clip(nearby, 0, self.blocks.size - 1)
+        stops = np.minimum(starts + lengths[:, None], self.blocks.size)
+        return (sums[stops] - sums[starts] == digests[:, None] * powers[starts]).any(axis=1)
+
+    @cached_property
+    def _running_digests(self) -> tuple[np.ndarray, np.ndarray]:
+        powers = _powers(self.blocks.size)
+        return np.insert(np.cumsum(self.blocks.ravel() * powers), 0, 0), powers
+
+
+def phrase_digest(hashes: np.ndarray) -> np.uint64:
+    """A polynomial hash of a sequence of word hashes."""
+    return (hashes * _powers(len(hashes))).sum()
+
 
 def plain_words(texts: list[bytes]) -> Words:
-    """The texts' runs of letters and digits, in lower case, so that layout and punctuation do not matter."""
-    folded = [text if text.isascii() else text.decode(errors="replace").casefold().encode() for text in texts]
+    """The texts' runs of letters and digits, so that case, layout, punctuation and typesetting do not matter.
+
+    Ligatures and wide or decomposed letters count as their plain forms, and every kana or ideograph is a word.
+    """
+    folded = [text if text.isascii() else _without_typesetting(text) for text in texts]
     return split_words(folded, LETTERS_AND_DIGITS, fold_case=True)
 
 
@@ -112,6 +142,23 @@ def randomised_svd(
     return np.sqrt(squares[:rank]), basis @ axes[:, :rank].astype(np.float32)
 
 
+def _powers(count: int) -> np.ndarray:
+    factors = np.full(count, MIXER)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+def _without_typesetting(text: bytes) -> bytes:
+    def set_apart(match: re.Match) -> str:
+        if match[0].isalnum():
+            return f" {match[0]} "
+        # Soft hyphens and other invisible marks stand inside words.
+        return "" if unicodedata.category(match[0]) == "Cf" else " "
+
+    folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+    return _NO_PART_OF_A_WORD.sub(set_apart, folded).encode()
+
+
 def _is_first(terms: np.ndarray) -> np.ndarray:
     first = np.ones(terms.shape, bool)
     first[:, 1:] = terms[:, 1:] != terms[:, :-1]

@@ -1,5 +1,6 @@
 """Benchmark items are found word for word and reworded, and clean documents are left alone."""
 
+import unicodedata
 from functools import cache
 from random import Random
 
@@ -104,6 +105,38 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert sorted(leaks.select("doc_id", "item_id", "has_answer").collect()) == [(0, 0, True), (2, 1, True)]
 
 
+def test_a_long_answer_counts_only_if_all_of_it_is_there(spark):
+    question, answer = prose("question 0", 28), prose("answer", 150).split()
+    items = spark.createDataFrame([(0, question, " ".join(answer))], "item_id long, text string, answer string")
+    words = question.split()
+    turned = words[7:14] + words[:7] + words[21:] + words[14:21]
+    endings = [answer, [*answer[:-1], "other"], [*answer[:-2], answer[-1], answer[-2]], answer[:20]]
+    texts = [" ".join(turned + ending) for ending in endings] + [" ".join(answer[20:])]
+    leaks = find_leaks(documents(spark, [*texts, *(prose(seed, 200) for seed in range(50))]), items)
+    assert leaks.select("doc_id", "has_answer").collect() == [(0, True)]
+
+
+def test_typesetting_and_scripts_without_spaces_hide_no_leak(spark):
+    def ideographs(seed, length):
+        return "".join(chr(code) for code in Random(seed).sample(range(0x4E00, 0x6000), length))
+
+    settings = [
+        lambda item: item.replace(" ", "\N{NO-BREAK SPACE}"),
+        lambda item: item.replace(" ", "”—“"),
+        lambda item: item.replace("a", "a\N{SOFT HYPHEN}").replace("u", "\N{ZERO WIDTH JOINER}u"),
+        lambda item: item.translate({code: code + 0xFEE0 for code in range(ord("a"), ord("z") + 1)}),
+        lambda item: unicodedata.normalize("NFD", item),
+    ]
+    items = [prose(f"item {number}", 30).replace("e", "é").replace("i", "ï") for number in range(len(settings))]
+    texts = [hidden(number, typeset(item)) for number, (item, typeset) in enumerate(zip(items, settings))]
+    items.append(ideographs("item", 40))
+    texts.append(f"{ideographs('before', 70)}{items[-1][:15]}，{items[-1][15:]}{ideographs('after', 70)}")
+    clean = [text(seed, 200) for seed in range(30) for text in (prose, ideographs)]
+    leaks = find_leaks(documents(spark, texts + clean), benchmark(spark, items))
+    expected = [(number, number, 1.0) for number in range(len(items))]
+    assert sorted(leaks.select("doc_id", "item_id", "overlap").collect()) == expected
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     last_words = " ".join(prose("very long", 150_000).split()[-20:])
     leaked = [prose("reused id", 30), prose("no id", 30), last_words]
