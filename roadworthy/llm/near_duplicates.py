@@ -29,6 +29,9 @@ from roadworthy.llm.tasks import as_list, chunk_ranges, document_id, per_chunk,
 from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, probably_in, shuffle_partitions
 from roadworthy.sources.workspace import checkpointed
 
+# The ids of rows to drop are broadcast up to this many, and joined by a shuffle beyond it.
+BROADCAST_IDS = 2_000_000
+
 _SKETCH = pa.struct(
     {"n_shingles": pa.int64(), "set_hash": pa.binary(), "roots": pa.list_(pa.int64()), "paths": pa.list_(pa.int64())}
 )
@@ -92,13 +95,24 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """One row, with all its columns, for each document that ``near_duplicate_groups`` keeps.
 
     Of several rows with the same id and text, the one with the greatest hash of all columns stays. Rows with a null
-    id cannot be compared, and all stay.
+    id cannot be compared, and all stay. Only rows whose id repeats are ranked; the others just pass a filter.
     """
-    kept = near_duplicate_groups(docs, likeness).where("kept")
     rows = docs.select(document_id(), F.xxhash64(text_bytes()).alias("version"), F.struct("*").alias("document"))
-    named = derive(rows.where("doc_id IS NOT NULL"), tie="xxhash64(CAST(document AS string))")
-    chosen = latest(named, ["doc_id"], ["version", "tie"]).join(kept, "doc_id", "left_semi")
-    return chosen.select("document.*").union(docs.where(F.col("doc_id").isNull()))
+    repeated = aggregate(rows, ["doc_id"], n_rows="count(*)").where("n_rows > 1")
+    groups = near_duplicate_groups(docs, likeness).join(repeated, "doc_id", "left")
+    losing_rows = checkpointed(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+
+    untouched = _join_ids(rows, losing_rows, "left_anti")
+    rivals = _join_ids(rows, losing_rows.where("kept"), "left_semi")
+    chosen = latest(derive(rivals, tie="xxhash64(CAST(document AS string))"), ["doc_id"], ["version", "tie"])
+    return untouched.select("document.*").union(chosen.select("document.*"))
+
+
+def _join_ids(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    ids = stored.select("doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), "doc_id", how)
+    return balanced_join(rows, ids, ["doc_id"], how)
 
 
 def _sketch(likeness: Likeness, texts: list[bytes]) -> dict[str, list]:

@@ -118,7 +118,9 @@ def test_every_node_of_a_shuffled_chain_reaches_the_smallest_by_either_join(spar
     assert dict(smallest_reachable(links).rows.collect()) == dict.fromkeys(range(1, 200), 0) | {301: 300}
 
 
-def test_one_whole_row_of_each_group_stays_and_so_do_rows_without_an_id(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_one_whole_row_of_each_group_stays_and_so_do_rows_without_an_id(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", broadcast_ids)
     docs = awkward_documents(spark, [prose("least", 30), "ONE", prose("no id", 30)])
     kept = drop_near_duplicates(docs)
     rows, given = rows_of(kept), rows_of(docs)
