@@ -1,7 +1,8 @@
 """Finds the documents that hold a benchmark item, word for word or reworded.
 
 Every passage of every document is projected into a latent semantic space and compared by cosine with the
-benchmark's passages. That ignores word order and is generous, so each candidate is then checked on its words:
+benchmark's passages. A passage that quotes a long run of an item, or all of a shorter item, is a candidate whatever
+its cosine. The cosine ignores word order and is generous, so each candidate is then checked on its words:
 
 - **overlap**: the longest common subsequence covers enough of the benchmark passage,
 - **run**: it covers less, but a long stretch of it is quoted without a break, or
@@ -36,6 +37,7 @@ from roadworthy.llm.latent_space import (
     terms_of,
     tf_idf,
 )
+from roadworthy.llm.quotations import Quotations
 from roadworthy.llm.samples import sampled_documents
 from roadworthy.llm.tasks import as_list, chunk_ranges, chunks, document_id, text_bytes
 from roadworthy.operators.frames import aggregate, balanced_join, derive, no_rows, union_by_name
@@ -64,8 +66,9 @@ class Search:
     """How leaks are searched for.
 
     The latent space has ``rank`` dimensions. It is fitted on the benchmark's passages and on one passage from each
-    of at most ``sample`` documents, drawn by hash. A passage is a candidate from a ``cosine``. It is a leak from an
-    ``overlap``, from a ``run`` of so many words, or from an ``overlap_with_answer`` if the answer is there.
+    of at most ``sample`` documents, drawn by hash. A passage is a candidate from a ``cosine``, or if it quotes a
+    ``run`` of so many words or a whole shorter item. It is a leak from an ``overlap``, from such a run, or from an
+    ``overlap_with_answer`` if the answer is there.
 
     The benchmark is searched for in blocks of about ``block_passages``, each with its own space and scan, which
     bounds what is broadcast. An item with fewer than ``fewest_words`` is too short to tell from chance, and matches
@@ -244,6 +247,7 @@ def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Sea
         "basis": basis,
         "queries": queries,
         "words": words,
+        "quotations": Quotations.of(words, search.run),
         "answer_lengths": block["answer_length"].to_numpy(),
         "answer_digests": block["answer_digest"].to_numpy().view(np.uint64),
         "item_ids": block["item_id"].combine_chunks(),
@@ -278,12 +282,19 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
 
 
 def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """The passages and benchmark passages whose cosine is at least ``least``, with it, a bounded number at a time."""
+    """Pairs of a passage and a benchmark passage, with their cosine, a bounded number at a time.
+
+    A pair is given if its cosine is at least ``least``, or if the one quotes the other.
+    """
+    holders, runs = index["quotations"].find(passages)
     step = max(_COSINES_AT_ONCE // len(index["queries"]), 1)
     latent = project(*tf_idf(passages.words(), index["idf"]), index["basis"])
     for first in range(0, len(latent), step):
         cosines = latent[first : first + step] @ index["queries"].T
-        hits = np.flatnonzero(cosines >= least)
+        admitted = cosines >= least
+        here = slice(*np.searchsorted(holders, [first, first + step]))
+        admitted[index["quotations"].with_sources(holders[here] - first, runs[here])] = True
+        hits = np.flatnonzero(admitted)
         for start in range(0, len(hits), _CANDIDATES_AT_ONCE):
             passage, query = np.divmod(hits[start : start + _CANDIDATES_AT_ONCE], cosines.shape[1])
             yield first + passage, query, cosines[passage, query]

@@ -103,13 +103,13 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def tf_idf(hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of word hashes as sparse vectors of length 1: their terms, and a weight to add for each occurrence."""
+    """Rows of word hashes as sparse vectors of length 1: their terms, and a weight to add for each occurrence.
+
+    Only a term's first occurrence has a weight, so that a repeated word cannot drown the words beside it.
+    """
     terms = np.sort(terms_of(hashes), axis=1)
-    places = np.arange(terms.shape[1], dtype=np.int8)
-    earlier = places - np.maximum.accumulate(places * _is_first(terms), axis=1)
-    weights = idf[terms]
-    # The odd numbers up to 2n - 1 add up to the square of a term's frequency n.
-    lengths = np.sqrt(np.einsum("ij,ij->i", weights * (2 * earlier + 1), weights))
+    weights = idf[terms] * _is_first(terms)
+    lengths = np.sqrt(np.einsum("ij,ij->i", weights, weights))
     return terms, weights / np.maximum(lengths, np.float32(1e-9))[:, None]
 
 

@@ -79,6 +79,29 @@ def test_a_long_enough_quotation_from_an_item_is_a_leak(spark):
     assert sorted(leaks.collect()) == [(number, number) for number in range(40)]
 
 
+@pytest.mark.parametrize("search", [Search(), Search(cosine=np.inf)], ids=["with cosines", "without"])
+def test_every_verbatim_leak_is_found_in_repetitive_and_ordinary_text(spark, search):
+    items, random = [prose(f"item {number}", 8 + number % 50) for number in range(300)], Random(0)
+    texts, expected = [], set()
+    for number, words in enumerate(map(str.split, items)):
+        start = random.randrange(max(len(words) - 12, 1))
+        for quote in (" ".join(words), " ".join(words[start : start + 13])):
+            # The keyword spam is made up for this test.
+            for text in (f"{'eran ' * random.randrange(60)}{quote}{' eran' * (number % 40)}", hidden(number, quote)):
+                expected.add((len(texts), number))
+                texts.append(text)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), search).select("doc_id", "item_id").collect()
+    assert len(leaks) == len(expected) and set(leaks) == expected
+
+
+def test_a_shared_run_leaks_all_its_items_but_not_across_texts(spark):
+    shared = prose("shared", 13).split()
+    items = [" ".join([*shared, prose(f"item {number}", 30)]) for number in range(3)]
+    texts = [" ".join(shared), " ".join([prose("lead", 10), *shared[:6]]), " ".join(shared[6:])]
+    leaks = find_leaks(documents(spark, texts).coalesce(1), benchmark(spark, items), Search(cosine=np.inf))
+    assert sorted(leaks.select("doc_id", "item_id", "run").collect()) == [(0, number, 13) for number in range(3)]
+
+
 def test_the_cosine_search_finds_nearly_all_that_checking_every_passage_does(spark, sample_dir, sample_docs):
     items, random = [item["text"] for item in read_rows(f"{sample_dir}/benchmark.parquet")], Random(0)
     starts = [random.randrange(max(len(item.split()) - 12, 1)) for item in items]
