@@ -71,8 +71,9 @@ class Search:
     ``overlap_with_answer`` if the answer is there.
 
     The benchmark is searched for in blocks of about ``block_passages``, each with its own space and scan, which
-    bounds what is broadcast. An item with fewer than ``fewest_words`` is too short to tell from chance, and matches
-    nothing.
+    bounds what is broadcast. A text with fewer than ``fewest_words`` is too short to tell a rewording from chance.
+    It leaks where all of it stands word for word, with its answer nearby. If it has enough words together with its
+    answer, the two are also searched for as one item.
     """
 
     rank: int = 128
@@ -189,7 +190,10 @@ def _sample_passages(texts: DataFrame, search: Search) -> DataFrame:
 
 
 def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
-    """Each item's passages, the last of them ending with the item, and the words of its answer."""
+    """Each item's passages, the last of them ending with the item, and the words of its answer.
+
+    A short question has a passage of its own, and those of question and answer together if they are not short.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,12 +201,13 @@ def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
                 *before, marked = _ANSWER_MARK.split(text)
                 both = plain_words([text, answer or (marked if before else b"")])
                 words, stated = np.split(both.hashes.view(np.int64), [both.bounds[1]])
-                if len(words) < max(fewest_words, 1):
+                forms = [words] if len(words) else []
+                if answer and len(words) < fewest_words <= len(both.hashes):
+                    forms.append(both.hashes.view(np.int64))
+                if not forms:
                     continue
                 closing = (stated if len(stated) else words[-CLOSING_WORDS:]).view(np.uint64)
-                last = max(len(words) - PASSAGE_WORDS, 0)
-                windows = sliding_window_view(np.pad(words, (0, PASSAGE_WORDS)), PASSAGE_WORDS)
-                rows = windows[[*range(0, last, STRIDE), last]]
+                rows = np.concatenate([_cut_passages(form) for form in forms])
                 yield pa.record_batch(
                     {
                         "item_id": pa.array([item_id] * len(rows), pa.int64()),
@@ -217,6 +222,12 @@ def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
     return items.mapInArrow(cut, _ITEM_PASSAGES).distinct()
 
 
+def _cut_passages(words: np.ndarray) -> np.ndarray:
+    last = max(len(words) - PASSAGE_WORDS, 0)
+    windows = sliding_window_view(np.pad(words, (0, PASSAGE_WORDS)), PASSAGE_WORDS)
+    return windows[[*range(0, last, STRIDE), last]]
+
+
 def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Search) -> dict[str, object] | None:
     """The latent space for one block of the benchmark, and the block's passages in it; None for an empty block."""
 
@@ -267,6 +278,9 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
                 answers = index["answer_lengths"][query], index["answer_digests"][query]
                 has_answer = passages.hold_phrases(passage, *answers)
                 enough = np.where(has_answer, search.overlap_with_answer, search.overlap)
+                lengths = np.count_nonzero(index["words"][query], axis=1)
+                is_short = lengths < min(search.fewest_words, PASSAGE_WORDS)
+                leaking = np.where(is_short, (run == lengths) & has_answer, (overlap >= enough) | (run >= search.run))
                 owners = passages.owners[passage] + part.start
                 columns = {
                     "doc_id": batch["doc_id"].take(owners),
@@ -278,7 +292,7 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
                     "run": run,
                     "has_answer": has_answer,
                 }
-                yield pa.record_batch(columns).filter((overlap >= enough) | (run >= search.run))
+                yield pa.record_batch(columns).filter(leaking)
 
 
 def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple[np.ndarray, ...]]:

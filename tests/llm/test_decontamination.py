@@ -139,6 +139,23 @@ def test_a_long_answer_counts_only_if_all_of_it_is_there(spark):
     assert leaks.select("doc_id", "has_answer").collect() == [(0, True)]
 
 
+def test_short_items_are_found_whole_and_with_their_answers(spark):
+    # The questions and answers are made up for this test.
+    question, answer = "which ferry leaves the north pier first", prose("answer", 20)
+    rows = [(0, question, answer), (1, "who tamed zebras", "aunt mirabel"), (2, "seven green lanterns hum", None)]
+    items = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    leaked = {
+        f"{question} {answer}": 0,
+        reworded(f"{question} {answer}", 5): 0,
+        "who tamed zebras aunt mirabel": 1,
+        "Who tamed zebras? It was Aunt Mirabel.": 1,
+        "Seven green lanterns hum!": 2,
+    }
+    clean = [question, "who tamed zebras", "aunt mirabel", "seven green lanterns", "seven green old lanterns hum"]
+    docs = documents(spark, [hidden(number, text) for number, text in enumerate([*leaked, *clean, *[""] * 30])])
+    assert sorted(find_leaks(docs, items).select("doc_id", "item_id").collect()) == list(enumerate(leaked.values()))
+
+
 def test_typesetting_and_scripts_without_spaces_hide_no_leak(spark):
     def ideographs(seed, length):
         return "".join(chr(code) for code in Random(seed).sample(range(0x4E00, 0x6000), length))
@@ -165,7 +182,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = [prose("reused id", 30), prose("no id", 30), last_words]
     docs = awkward_documents(spark)
     leaks = find_leaks(docs, benchmark(spark, [*leaked, last_words, None, "", "two words"]))
-    expected = [doc | {"contaminated": any(item in (doc["text"] or "") for item in leaked)} for doc in rows_of(docs)]
+    quotes = [*leaked, "Two WORDS"]
+    expected = [doc | {"contaminated": any(item in (doc["text"] or "") for item in quotes)} for doc in rows_of(docs)]
     assert_same_rows(flag_contaminated(docs, leaks).select("doc_id", "contaminated"), expected)
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns
