@@ -8,6 +8,8 @@ can be just as dense as the article.
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from math import e, log
 
@@ -59,7 +61,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, texts = read_page(html.removeprefix("\ufeff"))
-    measures = _measure(_without_furniture(elements))
+    measures = _without_closing_note(_measure(_without_furniture(elements)))
     shown = bytearray(len(texts))
     for part in _content(elements[0], measures):
         stop = len(texts) if part.stop is None else part.stop
@@ -150,24 +152,36 @@ def _measure(elements: list[Element]) -> dict[Element, _Measures]:
     return measures
 
 
-def _content(body: Element, measures: dict[Element, _Measures]) -> list[Element]:
+def _without_closing_note(measures: dict[Element, _Measures]) -> dict[Element, _Measures]:
+    """The measures without a disclaimer or comment that the markup does not name.
+
+    That is a single paragraph outside any ``article`` or ``main``, if it is the only text after the last story.
+    """
+    stories = _stories(measures)
+    if not stories or stories[-1].stop is None:
+        return measures
+    after = [element for element in measures if element.first >= stories[-1].stop and measures[element].chars]
+    note = next((element for element in after if element.tag == "p"), None)
+    if note is None or measures[note].chars != sum(element.own_chars for element in after):
+        return measures
+    if any(element.tag in ("article", "main") or element.own_chars for element in _path_to_body(note.parent)):
+        return measures
+    inside = _enclosing(measures, {note})
+    return _measure([element for element in measures if element not in inside])
+
+
+def _content(body: Element, measures: dict[Element, _Measures]) -> set[Element]:
     """The subtrees that make up the content.
 
-    If an ``article`` or ``main`` element has the main heading, the heart is looked for there. An ``article`` around
-    the heart is all of the content.
+    Density chooses among all of the body, and markup only adds to its choice: the heart's title, every story, and
+    the rest of an ``article`` of which a part is chosen.
     """
-    headings = [element for element in measures if element.tag == "h1" and not measures[element].link_chars]
-    around_title = _path_to_body(headings[-1]) if headings else []
-    scope = next((element for element in reversed(around_title) if element.tag in ("article", "main")), body)
-    if not measures[measures[scope].peak].density_sum:
-        return [scope] if measures[scope].chars > measures[scope].link_chars else []
-    path = _path_to_body(measures[scope].peak)
-    if article := next((element for element in path if element.tag == "article"), None):
-        return [article]
+    if not measures[measures[body].peak].density_sum:
+        return {body} if measures[body].chars > measures[body].link_chars else set()
+    path = _path_to_body(measures[body].peak)
     threshold = min(measures[element].density for element in path)
     heart = next(filter(_holds_paragraphs, path))
-    parts = [heart, *_title_above(heart, headings)]
-    waiting = [next((element for element in path if element.tag == "main"), body)]
+    parts, waiting = [heart], [body]
     while waiting:
         element = waiting.pop()
         if element is not heart and element in measures and measures[element].density >= threshold:
@@ -175,14 +189,50 @@ def _content(body: Element, measures: dict[Element, _Measures]) -> list[Element]
             is_part = peak is path[0] or _holds_paragraphs(peak) and measures[peak].density_sum
             parts.append(peak if is_part else element)
             waiting.extend(element.children)
-    return parts
+    articles = _enclosing(measures, _tagged(measures, "article"))
+    title = _title(articles.get(heart, heart), measures)
+    return {articles.get(part, part) for part in (*parts, *title, *_stories(measures))}
+
 
+def _title(heart: Element, measures: dict[Element, _Measures]) -> list[Element]:
+    """The main heading of a heart that has none. It is too short to be dense, but belongs to the article.
 
-def _title_above(heart: Element, headings: list[Element]) -> list[Element]:
-    """A main heading just before the heart. It is too short to be dense, but belongs to the article."""
-    if heart.parent is None or any(heading.first >= heart.first for heading in headings):
+    It is the last one before the heart, or else the first one after. An ``article`` or ``main`` element that sets it
+    apart from the heart is taken with it.
+    """
+    headings = _main_headings(measures)
+    if not headings or not _enclosing(measures, {heart}).keys().isdisjoint(headings):
         return []
-    return [heading for heading in headings[-1:] if heading.first >= heart.parent.first]
+    heading = next((heading for heading in reversed(headings) if heading.first < heart.first), headings[0])
+    around = next((element for element in _path_to_body(heading) if element.tag in ("article", "main")), None)
+    if around:
+        return [heading if around in _path_to_body(heart) else around]
+    return [heading] if heart.parent.first <= heading.first < heart.first else []
+
+
+def _stories(measures: dict[Element, _Measures]) -> list[Element]:
+    """The ``article`` elements that have a main heading and, unlike a teaser, several paragraphs."""
+    articles = _enclosing(measures, _tagged(measures, "article"))
+    prose = (element for element in _tagged(measures, "p") if measures[element].chars > measures[element].link_chars)
+    paragraphs = Counter(articles[element] for element in prose if element in articles)
+    return [articles[heading] for heading in _main_headings(measures) if paragraphs[articles.get(heading)] > 1]
+
+
+def _main_headings(measures: dict[Element, _Measures]) -> list[Element]:
+    return [element for element in measures if element.tag == "h1" and not measures[element].link_chars]
+
+
+def _tagged(elements: Iterable[Element], tag: str) -> set[Element]:
+    return {element for element in elements if element.tag == tag}
+
+
+def _enclosing(elements: Iterable[Element], roots: set[Element]) -> dict[Element, Element]:
+    """For each element that is one of the roots or inside one, the nearest. The elements are in page order."""
+    nearest = {}
+    for element in elements:
+        if root := element if element in roots else nearest.get(element.parent):
+            nearest[element] = root
+    return nearest
 
 
 def _path_to_body(element: Element) -> list[Element]:

@@ -18,6 +18,7 @@ STORY, EXPECTED = f"<h1>The title</h1>{BODY}", " ".join(["The title", *PARAGRAPH
 LINKS = "".join(f'<a href="/{word}">{word}</a> | ' for word in prose("links", 12).split())
 REMARKS = "".join(f'<div><a href="/u">reader</a><span>{prose(seed, 7)}</span></div>' for seed in "abcde")
 LONG = prose("not the article", 400)
+TEASER = "<article><h1>Next</h1><p>teaser</p></article>"
 
 LAYOUTS = {
     "nameless": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{REMARKS}</div></div><div>(c) {LINKS}</div>",
@@ -30,6 +31,13 @@ LAYOUTS = {
     f"<div>{BODY}</div><footer>Filed under news</footer></article>",
     "longer comments": f'<div>{STORY}</div><section id="readerComments"><article><p>{LONG}</p></article></section>',
     "longer nameless text": f"<article>{STORY}</article><div><p>{LONG}</p></div>",
+    "trailing teaser": f"<article>{STORY}</article>{TEASER}",
+    "teasers around a plain story": f"{TEASER}<div>{STORY}</div>{TEASER}",
+    "sibling articles": f"<article><h1>The title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</article>"
+    f"<article><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</article>",
+    "continued outside the article": f"<article><h1>The title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</article>"
+    f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>",
+    "only the title in an article": f"<article><h1>The title</h1></article><div><div>{BODY}</div></div>",
     "styled words": f'<div><h1>The <span class="comment">title</span></h1>{BODY}</div>',
     "furniture": f'<div class="cookie-notice">{LONG}</div><aside>{LONG}</aside><main>{STORY}<form>{LONG}</form>'
     f'<div class="ad">{LONG}</div><ul>{LINKS.replace("|", "")}</ul></main><div role="contentinfo">{LONG}</div>',
@@ -50,6 +58,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_the_threshold_decides_which_further_articles_are_content():
+    page = f"<article>{STORY}</article><article>{REMARKS}</article><article><p>{prose('more', 100)}</p></article>"
+    assert main_text(page) == f"{EXPECTED} {prose('more', 100)}"
+
+
+def test_a_story_is_kept_beside_denser_text():
+    assert main_text(f"<div><h1>Site</h1><p>{LONG}</p></div><article>{STORY}</article>") == f"Site {LONG} {EXPECTED}"
+
+
 def test_references_are_decoded_and_only_blocks_and_breaks_separate_words():
     page = '<article><p> a&amp;b &#233;&#x1F695;\n\t<b>c</b><a href="/">d</a><br>e<p>f<ul><li>g<li>h</ul>i &lt;p&gt;'
     assert main_text(page) == "a&b é🚕 cd e f g h i <p>"
