@@ -2,7 +2,7 @@
 
 A credential has up to three parts: who logs in, with which secret, and where. Some patterns are telling enough to
 be reported wherever they occur. Others, such as a user name or a host, are harmless alone, and are reported only
-if a complementary part stands near them in the same scope. A scope is a paragraph or a ``[section]``.
+if a complementary part stands in the same scope. A scope is a paragraph or a ``[section]``.
 """
 
 from dataclasses import dataclass
@@ -36,13 +36,17 @@ _NEW_WORD = "(?<![A-Za-z0-9])"
 _SCHEMES = "https?|s?ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb|rediss?|amqps?"
 _FORTY_OF_BASE64 = "(?<![A-Za-z0-9+/_.%-])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_KEY_LINE = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
+# The body stops at the next five hyphens, so a key that is cut off is only its first line and swallows no other.
+_WHOLE_KEY = f"{_KEY_LINE.format('BEGIN')}(?:(?:[^-]++|-(?!----))*+{_KEY_LINE.format('END')})?"
+_PRIVATE_KEY = Kind("private_key", SECRET, _WHOLE_KEY)
 
 # Of spans that start together, the kind listed first comes first.
 KINDS = (
     Kind("assign", SECRET, _assignment("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"), shortest=6),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, "(?<![0-9a-f])[0-9a-f]{24,}"),
-    Kind("private_key", SECRET, "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    _PRIVATE_KEY,
     Kind("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
     Kind("short_secret", SECRET, _NEW_WORD + _assignment("pwd|pass|pin|key|auth", r"""[^\s"',;]{4,}"""), weak=True),
     Kind("blob", SECRET, _FORTY_OF_BASE64, weak=True),
@@ -62,22 +66,24 @@ _SCOPE = ["doc_id", "text_hash", "scope"]
 _SPAN_TYPE = "array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean>>"
 
 
-def find_credentials(docs: DataFrame, *, reach: int = 200) -> DataFrame:
+def find_credentials(docs: DataFrame, *, reach: int | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, from the whole of its ``text``.
 
     A span is a whole match, leftmost and not overlapping others of its kind: ``kind``, ``role``, ``start`` and
-    ``end`` in code points, the end exclusive, and ``linked``. That is true if a complementary part of the same
-    scope lies within ``reach`` characters: a secret for an identifier or endpoint, and either of those for a
-    secret. Weak kinds are listed only if linked. Spans are sorted by start and then as in ``KINDS``.
+    ``end`` in code points, the end exclusive, and ``linked``. That is true if a complementary part lies anywhere in
+    the same scope, or within ``reach`` characters if that is given: a secret for an identifier or endpoint, and
+    either of those for a secret. Weak kinds are listed only if linked. A private key runs to its END line, and no
+    scope ends inside it. Spans are sorted by start and then as in ``KINDS``.
 
     A null or empty text has no spans. Rows with a null or repeated ``doc_id`` each get the spans of their own text.
     A text may have any length and any number of parts, other columns are ignored, and an empty table gives no rows.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("The reach must be at least 1")
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
     texts = derive(texts, text_hash="xxhash64(text)")
-    parts = _link(checkpointed(_parts(texts)), reach).where("linked OR NOT weak")
+    parts = checkpointed(_parts(texts))
+    parts = (_link_in_scope(parts) if reach is None else _link_in_reach(parts, reach)).where("linked OR NOT weak")
     ordered = "sort_array(collect_list(struct(start, number, struct(kind, role, start, end, linked) AS span)))"
     found = aggregate(parts, ["doc_id", "text_hash"], spans=f"{ordered}.span").toDF("found_id", "found_hash", "spans")
     joined = texts.join(found, F.expr("doc_id <=> found_id AND text_hash = found_hash"), "left")
@@ -94,9 +100,12 @@ def _parts(texts: DataFrame) -> DataFrame:
     )
     in_text = "PARTITION BY doc_id, text_hash"
     ended = derive(found.distinct(), end=f"sum(gap + width) OVER ({in_text}, number ORDER BY place {ROWS_SO_FAR})")
-    breaks = f"count_if(number = {len(KINDS)}) OVER ({in_text} ORDER BY end - width, number {ROWS_SO_FAR})"
+    so_far = f"OVER ({in_text} ORDER BY start, number {ROWS_SO_FAR})"
+    in_key = f"start < max(IF(number = {KINDS.index(_PRIVATE_KEY)}, end, 0)) {so_far}"
+    placed = derive(derive(ended, start="end - width"), in_key=in_key)
+    breaks = f"count_if(number = {len(KINDS)} AND NOT in_key) {so_far}"
     return (
-        derive(ended, scope=breaks)
+        derive(placed, scope=breaks)
         .where(f"counts AND number < {len(KINDS)}")
         .selectExpr(
             *_SCOPE,
@@ -104,7 +113,7 @@ def _parts(texts: DataFrame) -> DataFrame:
             f"array({literals(kind.name for kind in KINDS)})[number] AS kind",
             f"array({literals(kind.role for kind in KINDS)})[number] AS role",
             f"number IN ({literals(number for number, kind in enumerate(KINDS) if kind.weak)}) AS weak",
-            "end - width AS start",
+            "start",
             "end",
         )
     )
@@ -120,7 +129,13 @@ def _matches(number: int, kind: Kind) -> str:
         'counts', {counts}))"""
 
 
-def _link(parts: DataFrame, reach: int) -> DataFrame:
+def _link_in_scope(parts: DataFrame) -> DataFrame:
+    """Add ``linked``: whether the part's scope has both a secret and a part that is none. This needs no pairs."""
+    is_secret, scope = f"role = {literal(SECRET)}", f"OVER (PARTITION BY {names(_SCOPE)})"
+    return derive(parts, linked=f"bool_or({is_secret}) {scope} AND NOT bool_and({is_secret}) {scope}")
+
+
+def _link_in_reach(parts: DataFrame, reach: int) -> DataFrame:
     """Add ``linked``, by an interval join that never pairs all parts of a scope.
 
     A scope is cut into cells of ``reach`` characters. The surroundings of all parts of one side that start in a
