@@ -18,6 +18,7 @@ from roadworthy.operators.verdict import check
 from roadworthy.settings import RUN_DATE
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
+from roadworthy.sources.whole_table import WholeTable
 from roadworthy.sources.workspace import job_folder, quarantine, store_table
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -45,13 +46,14 @@ def roster_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = No
     The first run on a folder starts the table from the roster and quarantines the rows that name no account.
     """
     folder = job_folder(spark, folder, "roster_upsert")
-    accounts = KeyedTable(spark, folder, "accounts", ["driver_id"])
+    accounts = WholeTable(spark, folder, "accounts", ["driver_id"])
     if not accounts.exists:
         roster = read_table(spark, data_dir, "drivers")
         quarantine(roster.where("driver_id IS NULL"), folder)
         accounts.replace(starting_accounts(roster))
     changes = changed_accounts(read_table(spark, data_dir, "roster_changes"))
-    accounts.merge(latest(accounts.with_stored(changes), ["driver_id"], CHANGE_ORDER))
+    touched = accounts.read().join(changes.select("driver_id").distinct(), "driver_id", "left_semi")
+    accounts.merge(latest(changes.unionByName(touched), ["driver_id"], CHANGE_ORDER))
     return accounts.read().where("NOT deleted").selectExpr(*ROSTER_COLUMNS, "change_id AS last_change_id")
 
 

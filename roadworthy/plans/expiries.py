@@ -11,8 +11,8 @@ from roadworthy.operators.verdict import LATEST_VALID_DATE, check, is_licensed
 from roadworthy.plans.inputs import checked_roster, registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE
-from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import ROSTER_COLUMNS, read_table
+from roadworthy.sources.whole_table import WholeTable
 from roadworthy.sources.workspace import job_folder, store_table
 
 _MISMATCHED = f"remarks = '{Remark.MISMATCHED_EXPIRY}'"
@@ -74,8 +74,9 @@ def expiry_writeback(spark: SparkSession, data_dir: str, *, folder: str | None =
     old and the new value, under ``corrections``, before they are merged. Returns the updated roster.
     """
     folder = job_folder(spark, folder, "expiry_writeback")
-    roster = KeyedTable(spark, folder, "corrected_roster", ["row_id"])
-    roster.replace(read_table(spark, data_dir, "drivers"), version=0)
+    roster = WholeTable(spark, folder, "corrected_roster", ["row_id"])
+    if not roster.exists:
+        roster.replace(read_table(spark, data_dir, "drivers"))
     checked = check(roster.read(), registry_answers(spark, data_dir))
     wrong = checked.where(f"{_MISMATCHED} AND expiry IS NOT NULL")
     righted = wrong.selectExpr(
@@ -84,7 +85,7 @@ def expiry_writeback(spark: SparkSession, data_dir: str, *, folder: str | None =
 
     version = roster.version + 1
     log = store_table(righted, folder, f"corrections/roster_version={version}")
-    roster.merge(log.select("row_id", *ROSTER_COLUMNS), version=version)
+    roster.merge(log.select("row_id", *ROSTER_COLUMNS))
     updated = roster.read().join(log.select("row_id", "previous_expiry_date", "response_id"), "row_id", "left")
     return updated.selectExpr(
         "row_id",

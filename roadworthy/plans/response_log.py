@@ -12,9 +12,9 @@ from roadworthy.operators.frames import aggregate, balanced_join, cached, derive
 from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, classify_responses, latest_and_last_good
 from roadworthy.plans.inputs import whole_log
 from roadworthy.settings import RUN_DATE
-from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.registry import Pace, Transport, configured_transport, look_up
 from roadworthy.sources.tables import SCHEMAS, read_table
+from roadworthy.sources.whole_table import WholeTable
 from roadworthy.sources.workspace import checkpointed, find_paths, job_folder, store_table
 
 
@@ -100,7 +100,7 @@ def compact_response_log(
         f"on_roster OR last_fetched_at >= {literal(midnight(retain_from))}"
     )
     columns = read_table(spark, data_dir, "registry_responses").columns
-    table = KeyedTable(spark, job_folder(spark, folder, "compact_response_log"), "compacted_log", ["response_id"])
+    table = WholeTable(spark, job_folder(spark, folder, "compact_response_log"), "compacted_log", ["response_id"])
     table.replace(retained.select(*columns, "kept_as"))
     return table.read()
 

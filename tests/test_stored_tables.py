@@ -14,8 +14,9 @@ from roadworthy.plans.expiries import expiry_writeback
 from roadworthy.plans.inputs import checked_roster
 from roadworthy.plans.months import monthly_verdict_backfill
 from roadworthy.plans.response_log import compact_response_log
-from roadworthy.sources import keyed_table
+from roadworthy.sources import keyed_table, whole_table
 from roadworthy.sources.keyed_table import KeyedTable
+from roadworthy.sources.whole_table import WholeTable
 from tests.support.examples import account, answer_body, response
 from tests.support.tables import add_rows, assert_same_records, assert_same_rows, read_rows, rows_of, write_tables
 
@@ -29,7 +30,8 @@ def stop_before_marking(monkeypatch, folder_name):
             raise RuntimeError("stopped on purpose")
         write_marker(spark, location)
 
-    monkeypatch.setattr(keyed_table, "write_marker", marker_or_stop)
+    for module in (keyed_table, whole_table):
+        monkeypatch.setattr(module, "write_marker", marker_or_stop)
     return pytest.raises(RuntimeError, match="on purpose")
 
 
@@ -73,6 +75,28 @@ def test_a_version_is_written_once_and_a_failed_write_does_not_count(spark, tmp_
     assert (table.version, table.read().count()) == (5, 3)
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (roster_upsert, "accounts/table_version=1"),
+        (expiry_writeback, "corrected_roster/table_version=1"),
+        (compact_response_log, "compacted_log/table_version=0"),
+    ],
+)
+def test_a_batch_job_leaves_its_whole_table_in_one_plain_folder(spark, awkward, tmp_path, job, stored):
+    returned = job(spark, awkward.data_dir, folder=tmp_path).count()
+    assert not any(path.is_dir() or path.suffix == ".json" for path in (tmp_path / stored).iterdir())
+    assert sum(not row.get("deleted") for row in read_rows(tmp_path / stored)) == returned
+
+
+def test_a_table_written_in_parts_is_continued_whole(spark, tmp_path):
+    for start in (0, 2):
+        KeyedTable(spark, tmp_path, "table", ["id"]).merge(spark.range(start, start + 2).selectExpr("id", "0 AS value"))
+    WholeTable(spark, tmp_path, "table", ["id"]).merge(spark.range(3, 5).selectExpr("id", "1 AS value"))
+    rows = WholeTable(spark, tmp_path, "table", ["id"]).read().collect()
+    assert sorted(rows) == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)]
+
+
 def test_changes_merged_late_twice_or_after_a_stop_give_the_same_roster(spark, awkward, tmp_path, monkeypatch):
     changes, folder = awkward.changes(), tmp_path / "job"
     newer_half = write_tables(tmp_path / "data", drivers=awkward.table("drivers"), roster_changes=changes[150:])
@@ -80,7 +104,7 @@ def test_changes_merged_late_twice_or_after_a_stop_give_the_same_roster(spark, a
 
     with monkeypatch.context() as patch, stop_before_marking(patch, "accounts"):
         roster_upsert(spark, awkward.data_dir, folder=folder)
-    stored = KeyedTable(spark, folder, "accounts", ["driver_id"]).read().where("NOT deleted")
+    stored = WholeTable(spark, folder, "accounts", ["driver_id"]).read().where("NOT deleted")
     assert_same_rows(stored.selectExpr("driver_id", "nric", "change_id AS last_change_id"), halfway)
 
     assert_same_rows(roster_upsert(spark, awkward.data_dir, folder=folder), awkward.roster_upsert())
