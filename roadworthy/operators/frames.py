@@ -1,13 +1,11 @@
 """General DataFrame idioms that the other operators share."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -41,8 +39,6 @@ def derive_in_python(
     rows: DataFrame, name: str, function: Callable, argument: str, result_type: pa.DataType
 ) -> DataFrame:
     """Add a column by calling a plain Python function on another, with values passed in Arrow batches."""
-    # The function's module travels with the tasks, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
     @F.arrow_udf(from_arrow_type(result_type))
     def call_on_batch(values: pa.Array) -> pa.Array:
@@ -57,7 +53,6 @@ def explode_in_python(rows: DataFrame, function: Callable, argument: str, fields
 
     Rows are sent on a few at a time, so a value may yield more than would fit in memory.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
     def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
