@@ -1,8 +1 @@
 """Prepares a text corpus for training language models. Nothing else in the library depends on this package."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

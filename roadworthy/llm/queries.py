@@ -1,12 +1,16 @@
 """Each corpus operator applied to the whole of its table, as a function of a session and the data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
+``<table>.parquet``.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.sql import literal, literals
+from roadworthy.llm.collocations import find_collocations, strongest_collocations
 from roadworthy.llm.common_lines import build_line_index, drop_common_lines
 from roadworthy.llm.credentials import find_credentials
 from roadworthy.llm.decontamination import find_leaks, flag_contaminated
@@ -18,7 +22,9 @@ from roadworthy.llm.near_duplicates import Likeness, near_duplicate_groups
 from roadworthy.llm.quality import fit_log_ratios, judge_quality, trusted_documents
 from roadworthy.llm.tasks import prefer_small_batches
 from roadworthy.llm.token_files import read_tokens, write_tokens
-from roadworthy.operators.frames import derive
+from roadworthy.llm.vector_codes import compress_vectors
+from roadworthy.llm.web_archives import find_revisits, normalise_archives, read_index, read_records, write_archives
+from roadworthy.operators.frames import aggregate, balanced_join, derive
 from roadworthy.sources.workspace import glob_escaped, job_folder
 
 _HELD_OUT = "coalesce(crc32(CAST(CAST(doc_id AS string) AS binary)) % 3 = 1, false)"
@@ -109,3 +115,34 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(labels, ',') AS labels",
         "restriction AS score",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases. A phrase occurs ``a`` times among its language's ``n`` words, and the
+    two parts at its weakest cut ``l`` and ``r`` times."""
+    ranked = strongest_collocations(find_collocations(read_corpus_table(spark, data_dir, "documents")), 2000)
+    counts = ("occurrences AS a", "left_occurrences AS l", "right_occurrences AS r", "language_words AS n")
+    return ranked.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, with its error, that of its whole label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), carried=("vec_id", "label"))
+    # Inside a struct, a null label joins like any other.
+    codes = compressed.codes.selectExpr("row.vec_id", "struct(row.label) AS label", "lower(hex(code)) AS code", "error")
+    by_label = aggregate(codes, ["label"], label_error="try_sum(error)")
+    digest = sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    return balanced_join(codes, by_label, ["label"]).selectExpr(
+        "vec_id", "code", "error", "label_error", f"{literal(digest)} AS codebooks_sha256"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable with each payload kept once, and say what they hold for each."""
+    folder = job_folder(spark, folder, "web_archives")
+    written = write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/streams")
+    normalised = normalise_archives(written, f"{folder}/seekable", revisits=find_revisits(written))
+    if damaged := normalised.where("problem IS NOT NULL").first():
+        raise OSError(f"{damaged.source}: {damaged.problem}")
+    records = read_records(read_index(spark, f"{folder}/seekable"), with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

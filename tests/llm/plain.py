@@ -5,10 +5,12 @@ import os
 import re
 import struct
 import zlib
+from base64 import b32encode
 from collections import Counter, defaultdict
 from functools import cache
 from html import unescape
-from itertools import combinations
+from itertools import batched, combinations
+from math import floor
 from string import ascii_lowercase, ascii_uppercase
 
 from tokenizers import Tokenizer
@@ -136,3 +138,73 @@ def article(html):
     """The article of a sample page, all of which mark it with an element of that name."""
     inner = re.search("<article>(.*)</article>", html or "", re.S)
     return " ".join(unescape(re.sub("<[^>]*>", " ", inner[1])).split()) if inner else ""
+
+
+def phrase_counts(rows, longest):
+    """The occurrences of every phrase by language, and under the empty phrase those of all words."""
+    counts = Counter()
+    for row in rows:
+        lang = "und" if row["lang"] is None else row["lang"]
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(row["text"])):
+            found = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(found)):
+                counts.update((lang, found[start:end]) for end in range(start, min(start + longest, len(found)) + 1))
+    return counts
+
+
+def collocations(rows, support=30, each=2000):
+    counts = phrase_counts(rows, 4)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= support}
+    nested = {
+        (lang, longer[start:end])
+        for (lang, longer), count in candidates.items()
+        for start, end in combinations(range(len(longer) + 1), 2)
+        if end - start < len(longer) and 100 * count >= 80 * counts[lang, longer[start:end]]
+    }
+    by_language = defaultdict(list)
+    for lang, phrase in candidates.keys() - nested:
+        whole = counts[lang, phrase]
+        sides = [(counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in range(1, len(phrase))]
+        left, right = min(sides, key=lambda parts: 2_000_000 * whole // sum(parts))
+        numbers = {"a": whole, "l": left, "r": right, "n": counts[lang, ()]}
+        score = 2_000_000 * whole // (left + right)
+        by_language[lang].append({"lang": lang, "phrase": " ".join(phrase), "score": score, **numbers})
+    for found in by_language.values():
+        found.sort(key=lambda row: (-row["score"], -row["a"], row["phrase"].encode()))
+    return [row | {"rank": rank} for found in by_language.values() for rank, row in enumerate(found[:each], 1)]
+
+
+def product_codes(rows, parts=16, entries=64, rounds=2):
+    """The rows with their ``code`` and ``error``, and the codebooks. The rows come usable and in order."""
+    width = len(rows[0]["embedding"]) // parts
+    cut = [list(batched((floor(256 * x) for x in row["embedding"]), width)) for row in rows]
+    books = [[vector[part] for vector in cut[:entries]] for part in range(parts)]
+
+    def nearest(piece, book):
+        return min((sum((x - y) ** 2 for x, y in zip(piece, entry)), index) for index, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for part, book in enumerate(books):
+            members = defaultdict(list)
+            for vector in cut:
+                members[nearest(vector[part], book)[1]].append(vector[part])
+            for index, pieces in members.items():
+                book[index] = tuple(sum(values) // len(pieces) for values in zip(*pieces))
+    found = (zip(*map(nearest, vector, books)) for vector in cut)
+    return [row | {"code": bytes(code), "error": sum(errors)} for row, (errors, code) in zip(rows, found)], books
+
+
+def archived_pages(rows, fewest_bytes=0):
+    firsts = {}
+    for row in sorted(rows, key=lambda row: (row["page_id"] is None, row["page_id"])):
+        payload = (row["html"] or "").encode()
+        is_copy = len(payload) >= fewest_bytes and payload in firsts
+        yield {
+            "page_id": row["page_id"],
+            "payload": None if is_copy else payload,
+            "payload_bytes": len(payload),
+            "payload_digest": b32encode(hashlib.sha1(payload).digest()).decode(),
+            "record_type": "revisit" if is_copy else "response",
+            "refers_to": firsts[payload] if is_copy else None,
+        }
+        firsts.setdefault(payload, row["page_id"])
