@@ -9,6 +9,7 @@ import re
 from typing import NamedTuple
 
 from roadworthy.functions.csv_text import NULL_MARKS
+from roadworthy.functions.table_grid import Cell, columns_under
 
 # What the portal puts on a page: the answer's container, its two messages and the table's headings.
 CONTAINER_ID = "license-results"
@@ -19,6 +20,10 @@ HEADINGS = {"licence_type": "VL Type", "licence_status": "Status", "expiry": "Ex
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
 
+# The HTML standard's limits.
+_LONGEST_SPANS = {"rowspan": 65534, "colspan": 1000}
+_LEADING_NUMBER = re.compile(r"\s*+\+?0*+([1-9][0-9]{0,5})", re.ASCII)
+
 # Comments, scripts, styles and declarations match as a whole and have no name, so tags in them stay unseen.
 _TAG = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -35,10 +40,15 @@ class PageAnswer(NamedTuple):
     outcome: str
     licences: list[tuple[str | None, ...]] | None = None
     absent_fields: list[str] | None = None
+    spanned_fields: list[int] | None = None
+
 
+def read_page(page: str | None, spans: bool = False) -> PageAnswer:
+    """Classify a page and, if it has a table, list its licences and the fields it has no column for.
 
-def read_page(page: str | None) -> PageAnswer:
-    """Classify a page and, if it has a table, list its licences and the fields it has no column for."""
+    With ``spans``, a cell fills all the rows and columns that it spans, and each licence comes with the number of its
+    fields that it has from a cell further up or further left.
+    """
     content = _container_content(page or "")
     if content is None:
         return PageAnswer("no_container")
@@ -50,10 +60,11 @@ def read_page(page: str | None) -> PageAnswer:
     table = _first_table(content)
     if not table:
         return PageAnswer("no_table")
-    header, *rows = table
-    places = [header.index(heading) if heading in header else None for heading in HEADINGS.values()]
-    licences = [tuple(_cell_value(row, place) for place in places) for row in rows]
-    return PageAnswer("ok", licences, [field for field, place in zip(HEADINGS, places) if place is None])
+    cells = [[Cell(text, *_spans(attributes)) if spans else Cell(text) for text, attributes in row] for row in table]
+    places, rows = columns_under(cells, list(HEADINGS.values()))
+    licences = [tuple(None if text in NULL_MARKS else text for text, _ in row) for row in rows]
+    spanned = [sum(inherited for _, inherited in row) for row in rows] if spans else None
+    return PageAnswer("ok", licences, [field for field, place in zip(HEADINGS, places) if place is None], spanned)
 
 
 def _container_content(page: str) -> str | None:
@@ -66,18 +77,24 @@ def _container_content(page: str) -> str | None:
             depth += -1 if tag["closing"] else 1
             if depth < 0:
                 return page[start : tag.start()]
-        elif not tag["closing"] and _element_id(tag["attributes"]) == CONTAINER_ID:
+        elif not tag["closing"] and _attribute(tag["attributes"], "id") == CONTAINER_ID:
             start = tag.end()
     return None if start is None else page[start:]
 
 
-def _element_id(attributes: str) -> str | None:
+def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "id":
+        if name.lower() == wanted:
             return _decoded("".join(spellings))
     return None
 
 
+def _spans(attributes: str) -> list[int]:
+    """A cell's rows and columns. As in browsers, a span is its leading digits, 1 if it has none, and has a limit."""
+    numbers = (_LEADING_NUMBER.match(_attribute(attributes, name) or "") for name in _LONGEST_SPANS)
+    return [min(int(number[1]), most) if number else 1 for number, most in zip(numbers, _LONGEST_SPANS.values())]
+
+
 def _direct_texts(content: str) -> list[str]:
     """The texts that lie in no element of their own."""
     texts, open_elements, cursor = [], [], 0
@@ -96,30 +113,30 @@ def _direct_texts(content: str) -> list[str]:
     return [_decoded(text) for text in texts]
 
 
-def _first_table(content: str) -> list[list[str]]:
-    """The cell texts of the first table that has a row. End tags of cells and rows may be left out."""
-    rows: list[list[str]] = []
-    depth, row, cell_start = 0, None, None
+def _first_table(content: str) -> list[list[tuple[str, str]]]:
+    """Each cell's text and attributes in the first table with a row. End tags of cells and rows may be left out."""
+    rows: list[list[tuple[str, str]]] = []
+    depth, row, cell = 0, None, None
     for tag in _TAG.finditer(content):
         name, closing = (tag["name"] or "").lower(), tag["closing"]
         if name == "table" and not closing:
             depth = depth + 1 if rows else 1
             continue
         if depth == 1 and name in _TABLE_PARTS:
-            if cell_start is not None:
-                row.append(_cell_text(content[cell_start : tag.start()]))
+            if cell is not None:
+                row.append((_cell_text(content[cell.end() : tag.start()]), cell["attributes"]))
             is_cell = name in ("td", "th")
             if not is_cell:
                 row = None
             if row is None and not closing and (is_cell or name == "tr"):
                 rows.append(row := [])
-            cell_start = tag.end() if is_cell and not closing else None
+            cell = tag if is_cell and not closing else None
         if name == "table" and depth:
             depth -= 1
             if rows and not depth:
                 return rows
-    if cell_start is not None:
-        row.append(_cell_text(content[cell_start:]))
+    if cell is not None:
+        row.append((_cell_text(content[cell.end() :]), cell["attributes"]))
     return rows
 
 
@@ -133,9 +150,3 @@ def _decoded(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         return text
-
-
-def _cell_value(row: list[str], place: int | None) -> str | None:
-    if place is None or place >= len(row) or row[place] in NULL_MARKS:
-        return None
-    return row[place]

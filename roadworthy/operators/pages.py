@@ -3,12 +3,16 @@
 A page's ``outcome`` is ``no_container`` (not an answer page), ``loading``, ``no_record``, ``no_table`` or ``ok``.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadworthy.functions import markup
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY
-from roadworthy.operators.frames import derive_in_python, latest_of
+from roadworthy.operators.frames import derive, derive_in_python, latest_of
+from roadworthy.operators.responses import flatten_licences
 
 PAGE_ORDER = ("fetched_at", "capture_id")
 
@@ -17,16 +21,31 @@ _ANSWER_TYPE = pa.struct(
         "outcome": pa.string(),
         "licences": pa.list_(pa.struct(dict.fromkeys(markup.HEADINGS, pa.string()))),
         "absent_fields": pa.list_(pa.string()),
+        "spanned_fields": pa.list_(pa.int32()),
     }
 )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` with ``outcome``, ``licences`` and ``absent_fields``. No page makes this fail."""
-    answered = derive_in_python(pages, "_answer", markup.read_page, "html", _ANSWER_TYPE)
-    return answered.selectExpr("* EXCEPT (html, _answer)", "_answer.*")
+def parse_pages(pages: DataFrame, *, spans: bool = False) -> DataFrame:
+    """Replace ``html`` with ``outcome``, ``licences`` and ``absent_fields``. No page makes this fail.
+
+    With ``spans``, cells fill the rows and columns that they span, and ``spanned_fields`` has a count for each licence.
+    """
+    answered = derive_in_python(pages, "_answer", partial(markup.read_page, spans=spans), "html", _ANSWER_TYPE)
+    parsed = answered.selectExpr("* EXCEPT (html, _answer)", "_answer.*")
+    return parsed if spans else parsed.drop("spanned_fields")
 
 
-def latest_page_answers(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def latest_page_answers(pages: DataFrame, wanted: DataFrame | None = None, *, spans: bool = False) -> DataFrame:
     """The last page saved for each identity, or for each in ``wanted``, parsed. Other pages are never parsed."""
-    return parse_pages(latest_of(pages.where(HAS_IDENTITY), wanted, IDENTITY, PAGE_ORDER))
+    return parse_pages(latest_of(pages.where(HAS_IDENTITY), wanted, IDENTITY, PAGE_ORDER), spans=spans)
+
+
+def spanned_licences(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every licence of every page, read with spans, with its ``licence_no`` and its number of ``spanned_fields``.
+
+    Rows with the same ``key`` are copies of one page. They are dropped after parsing, so no page is shuffled.
+    """
+    answers = parse_pages(pages.select(*key, "html"), spans=True).where("outcome = 'ok'")
+    listed = flatten_licences(answers.select(*key, "licences", "spanned_fields").dropDuplicates(list(key)))
+    return derive(listed, spanned_fields="element_at(spanned_fields, licence_no)")
