@@ -10,8 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadworthy.functions.sql import literals
-from roadworthy.operators.frames import derive, shuffle_partitions
+from roadworthy.functions.sql import ALL_ROWS, EARLIER_ROWS, literals
+from roadworthy.operators.frames import aggregate, derive, shuffle_partitions
+from roadworthy.operators.selection import values_at_ranks
 
 SHARD_COUNT = 40
 
@@ -29,13 +30,9 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     Quantiles cut the ids into ranges of about equal size, wherever their gaps lie. Each range is numbered
     by itself, starting from the exact number of rows in the ranges before it.
     """
-    ranges = max(2, shuffle_partitions(rows))
-    cuts = rows.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.1 / ranges)
-    splits = [-inf, *sorted(set(cuts or [0.0])), inf]
-    ranged = Bucketizer(splits=splits, inputCol="row_id", outputCol="_range").transform(rows)
-
+    ranged, ranges = _in_ranges(rows)
     sizes = dict(ranged.groupBy("_range").count().collect())
-    *starts, total = accumulate((sizes.get(index, 0) for index in range(len(splits) - 1)), initial=0)
+    *starts, total = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=0)
     start = f"CAST(array({literals(starts)})[CAST(_range AS int)] AS bigint)"
     position = f"{start} + row_number() OVER (PARTITION BY _range ORDER BY row_id) - 1"
     return derive(ranged, row_position=position).drop("_range"), total
@@ -47,6 +44,20 @@ def with_shards(rows: DataFrame, shard_count: int = SHARD_COUNT) -> DataFrame:
     return derive(numbered, shard=f"CAST(row_position DIV {shard_size(total, shard_count)} AS int)")
 
 
+def with_shards_by(rows: DataFrame, roster: str, shard_count: int = SHARD_COUNT) -> DataFrame:
+    """Add ``shard`` to the rows of any number of rosters at once, which the column ``roster`` tells apart."""
+    ranged, _ = _in_ranges(rows)
+    over_ranges = f"sum(size) OVER (PARTITION BY {roster} ORDER BY _range {{}})".format
+    offsets = derive(
+        aggregate(ranged, [roster, "_range"], size="count(*)"),
+        _start=f"coalesce({over_ranges(EARLIER_ROWS)}, 0)",
+        _shard_size=f"{over_ranges(ALL_ROWS)} DIV {shard_count} + 1",
+    )
+    position = f"_start + row_number() OVER (PARTITION BY {roster}, _range ORDER BY row_id) - 1"
+    placed = ranged.join(offsets.drop("size"), [roster, "_range"])
+    return derive(placed, shard=f"CAST(({position}) DIV _shard_size AS int)").drop("_range", "_start", "_shard_size")
+
+
 @dataclass(frozen=True)
 class ShardPlan:
     """Where each shard begins. With it, a row's shard follows from its ``row_id`` alone, with no shuffle."""
@@ -56,6 +67,11 @@ class ShardPlan:
     first_row_ids: tuple[int, ...]
     content_hash: int = 0
 
+    @classmethod
+    def of_numbered(cls, row_count: int, shard_count: int = SHARD_COUNT) -> Self:
+        """The plan for rows whose ids count from 1 without gaps."""
+        return cls(shard_count, row_count, tuple(range(1, row_count + 1, shard_size(row_count, shard_count))))
+
     def tied_to(self, roster: DataFrame) -> Self:
         """The plan with a hash of all the roster's values, whatever their order, so that any edit makes it another."""
         row_hash = F.xxhash64(F.to_json(F.struct("*")))
@@ -82,7 +98,16 @@ class ShardPlan:
 
 
 def plan_shards(roster: DataFrame, shard_count: int = SHARD_COUNT) -> ShardPlan:
-    """Find the shards' boundaries from the ``row_id`` column alone, collecting one id per shard."""
-    numbered, total = number_rows(roster.select("row_id"))
-    firsts = numbered.where(f"row_position % {shard_size(total, shard_count)} = 0").collect()
-    return ShardPlan(shard_count, total, tuple(sorted(row.row_id for row in firsts)))
+    """Find the shards' boundaries from the ``row_id`` column alone, which is counted in bins and never sorted."""
+    firsts, total = values_at_ranks(
+        roster, "row_id", lambda total: range(0, total, shard_size(total, shard_count)), distinct=True
+    )
+    return ShardPlan(shard_count, total, tuple(firsts))
+
+
+def _in_ranges(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``_range``, which ascends with ``row_id`` and takes about as many rows each, and return their number too."""
+    ranges = max(2, shuffle_partitions(rows))
+    cuts = rows.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.1 / ranges)
+    splits = [-inf, *sorted(set(cuts or [0.0])), inf]
+    return Bucketizer(splits=splits, inputCol="row_id", outputCol="_range").transform(rows), len(splits) - 1
