@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.identity import birth_is_valid, identity_is_valid, nric_is_valid, text_shape
-from roadworthy.functions.sql import literal
+from roadworthy.functions.sql import text_array
 from roadworthy.operators.frames import aggregate, derive, union_by_name
 from roadworthy.operators.shards import SHARD_COUNT, with_shards
 from roadworthy.policy import Remark
@@ -80,28 +80,25 @@ def parameterized_extract(
 ) -> DataFrame:
     """Run a batch of saved queries afresh, and return the rows of those that complete by ``extract_name``.
 
-    The table ``extract_status`` tells which completed and why the others failed. The job itself fails only
-    if none completes.
+    Extracts of the same query read its tables once between them. The table ``extract_status`` tells which completed
+    and why the others failed. The job itself fails only if none completes.
     """
     folder = job_folder(spark, folder, "parameterized_extract")
-    results = run_extracts(spark, data_dir, folder, extracts, queries)
+    outcomes = run_extracts(spark, data_dir, folder, extracts, queries)
+    errors = dict(sorted((number, outcome.error) for outcome in outcomes for number in outcome.numbers))
     statuses = pa.table(
         {
-            "extract_no": pa.array(range(len(results)), pa.int32()),
-            "extract_name": pa.array([result.extract.name for result in results], pa.string()),
-            "status": pa.array(["failed" if result.error else "completed" for result in results], pa.string()),
-            "error": pa.array([result.error for result in results], pa.string()),
+            "extract_no": pa.array(list(errors), pa.int32()),
+            "extract_name": pa.array([extract.name for extract in extracts], pa.string()),
+            "status": pa.array(["failed" if error else "completed" for error in errors.values()], pa.string()),
+            "error": pa.array(list(errors.values()), pa.string()),
         }
     )
     store_table(spark.createDataFrame(statuses), folder, "extract_status")
-    completed = [
-        rows.selectExpr(f"{literal(extract.name)} AS extract_name", "*")
-        for extract, rows, error in results
-        if not error
-    ]
-    if not completed:
+    if not (completed := [outcome.rows for outcome in outcomes if not outcome.error]):
         raise RuntimeError(f"No extract completed; see {folder}/extract_status")
-    return union_by_name(completed)
+    name = f"{text_array(extract.name for extract in extracts)}[extract_no] AS extract_name"
+    return union_by_name(completed).selectExpr(name, "* EXCEPT (extract_no)")
 
 
 def validate_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Saved, parameterised queries over the input tables."""
 
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import batched
 from string import Formatter
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadworthy.sources.tables import read_roster, read_table
-from roadworthy.sources.workspace import store_table
+from roadworthy.sources.workspace import glob_escaped, next_run_path, replacing_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +31,15 @@ SAVED_QUERIES = {
         WHERE type = :driver_type AND joined_on >= :first_date AND joined_on < :end_date""",
 }
 
-_CONCURRENT_EXTRACTS = 4
+# So many sets of parameters are broadcast to one scan.
+SETS_PER_SCAN = 1_000
+
+_CONCURRENT_SCANS = 4
+
+# Texts, quoted names and comments match as a whole, so that only a colon outside them starts a parameter.
+_PARAMETER = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?<![:\w)\]`]):([A-Za-z_]\w*)""", re.DOTALL
+)
 
 
 @dataclass(frozen=True)
@@ -39,10 +51,10 @@ class Extract:
     parameters: Mapping[str, object] = field(default_factory=dict)
 
 
-class ExtractResult(NamedTuple):
-    """The stored rows of an extract that completed, or why it failed."""
+class Outcome(NamedTuple):
+    """Extracts that ran together, by number, and their stored rows with an ``extract_no``, or why they failed."""
 
-    extract: Extract
+    numbers: Sequence[int]
     rows: DataFrame | None = None
     error: str | None = None
 
@@ -55,15 +67,25 @@ def run_saved_query(
     queries: Mapping[int, str] = SAVED_QUERIES,
 ) -> DataFrame:
     """The query's result on the tables as they are now. Parameters are bound as values, never as query text."""
-    if query_id not in queries:
-        raise LookupError(f"There is no saved query {query_id}")
-    text = queries[query_id]
-    tables = {
-        name: read_roster(spark, data_dir) if name == "drivers" else read_table(spark, data_dir, name)
-        for _, name, _, _ in Formatter().parse(text)
-        if name
-    }
-    return spark.sql(text, args=dict(parameters or {}), **tables)
+    text = _text_of(query_id, queries)
+    return spark.sql(text, args=dict(parameters or {}), **_tables_of(spark, data_dir, text))
+
+
+def run_for_each(spark: SparkSession, data_dir: str, text: str, sets: Mapping[int, Mapping[str, object]]) -> DataFrame:
+    """A query's results for several numbered sets of the same parameters, from one scan, each with its ``extract_no``.
+
+    The sets become a small table and the query a lateral subquery on it, which Spark turns into a broadcast join.
+    """
+    if len(sets) > SETS_PER_SCAN:
+        raise ValueError(f"At most {SETS_PER_SCAN} sets of parameters can share a scan")
+    rows = (
+        F.struct(*(F.lit(value).alias(name) for name, value in sorted({**values, "extract_no": number}.items())))
+        for number, values in sets.items()
+    )
+    given = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))))
+    correlated = _PARAMETER.sub(lambda found: f"_given.{found[1]}" if found[1] else found[0], text)
+    shared = f"SELECT _given.extract_no, _found.* FROM {{_sets}} AS _given JOIN LATERAL ({correlated}\n) AS _found"
+    return spark.sql(shared, _sets=given, **_tables_of(spark, data_dir, text))
 
 
 def run_extracts(
@@ -72,18 +94,54 @@ def run_extracts(
     folder: str,
     extracts: Sequence[Extract],
     queries: Mapping[int, str] = SAVED_QUERIES,
-) -> list[ExtractResult]:
-    """Run extracts side by side and store each result. One that fails does not stop the others."""
-
-    def run(number: int, extract: Extract) -> ExtractResult:
+) -> list[Outcome]:
+    """Run extracts and store their rows in ``extracts/run=N/extract_no=K``. One that fails does not stop the others.
+
+    Extracts of one query with the same kinds of parameters share a scan. If that fails, they are run again in halves,
+    until the one to blame stands alone.
+    """
+    table = next_run_path(spark, folder, "extracts")
+
+    def rows_of(numbers: Sequence[int]) -> DataFrame:
+        first = extracts[numbers[0]]
+        if len(numbers) > 1:
+            sets = {number: extracts[number].parameters for number in numbers}
+            return run_for_each(spark, data_dir, _text_of(first.query_id, queries), sets)
+        rows = run_saved_query(spark, data_dir, first.query_id, first.parameters, queries)
+        return rows.selectExpr(f"{numbers[0]} AS extract_no", "*")
+
+    def run(numbers: Sequence[int]) -> list[Outcome]:
         try:
-            rows = run_saved_query(spark, data_dir, extract.query_id, extract.parameters, queries)
-            stored = store_table(rows, folder, f"extracts/extract_no={number}")
-        except (LookupError, PySparkException, Py4JJavaError) as error:
-            logger.warning("Extract %s failed", extract.name)
-            return ExtractResult(extract, error=str(error).strip().splitlines()[0])
-        logger.info("Extract %s completed", extract.name)
-        return ExtractResult(extract, stored)
-
-    with ThreadPoolExecutor(_CONCURRENT_EXTRACTS) as pool:
-        return list(pool.map(run, range(len(extracts)), extracts))
+            rows = rows_of(numbers)
+            with replacing_partitions(spark, table) as staged:
+                rows.write.partitionBy("extract_no").parquet(staged)
+        except (LookupError, PySparkException, Py4JError) as error:
+            if half := len(numbers) // 2:
+                return run(numbers[:half]) + run(numbers[half:])
+            logger.warning("Extract %s failed", extracts[numbers[0]].name)
+            return [Outcome(numbers, error=str(error).strip().splitlines()[0])]
+        logger.info("Extracts completed: %s", ", ".join(extracts[number].name for number in numbers))
+        stored = spark.read.schema(rows.schema).parquet(glob_escaped(table))
+        return [Outcome(numbers, stored.where(F.col("extract_no").isin(*numbers)))]
+
+    alike = defaultdict(list)
+    for number, extract in enumerate(extracts):
+        kinds = frozenset((name, type(value)) for name, value in extract.parameters.items())
+        alike[extract.query_id, kinds].append(number)
+    with ThreadPoolExecutor(_CONCURRENT_SCANS) as pool:
+        scans = (some for numbers in alike.values() for some in batched(numbers, SETS_PER_SCAN))
+        return [outcome for outcomes in pool.map(run, scans) for outcome in outcomes]
+
+
+def _text_of(query_id: int, queries: Mapping[int, str]) -> str:
+    if query_id not in queries:
+        raise LookupError(f"There is no saved query {query_id}")
+    return queries[query_id]
+
+
+def _tables_of(spark: SparkSession, data_dir: str, text: str) -> dict[str, DataFrame]:
+    return {
+        name: read_roster(spark, data_dir) if name == "drivers" else read_table(spark, data_dir, name)
+        for _, name, _, _ in Formatter().parse(text)
+        if name
+    }

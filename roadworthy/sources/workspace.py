@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _READY = "ready"
 
+# The start of a path in a new version that waits to be swapped in. The two groups make up the place that it will take.
+WAITING_PATH = rf"(?s)\A((?:.*/)?)_staged/([^/]*)-{_READY}(?![^/])"
+
 
 def workspace(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -48,6 +51,13 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(path))
 
 
+def replace_table(rows: DataFrame, location: str) -> DataFrame:
+    """Write the rows as a Parquet table in place of an earlier one, and read them back."""
+    with replacing(rows.sparkSession, location) as staged:
+        rows.write.parquet(staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(location))
+
+
 def quarantine(rows: DataFrame, folder: str) -> None:
     """Set aside what a job refused, as this run's table ``quarantine``, for someone to look at."""
     rows.write.parquet(next_run_path(rows.sparkSession, folder, "quarantine"))
@@ -84,12 +94,23 @@ def replacing_partitions(spark: SparkSession, table: str, depth: int = 1) -> Ite
     """Like ``replacing``, for each partition that is written, ``depth`` columns deep. The table's others stay."""
     staged = _beside(table, "_staged", uuid4().hex)
     yield staged
-    path, file_system = _locate(spark, table)
-    file_system.mkdirs(path)
+    make_folder(spark, table)
     for written in find_paths(spark, staged, "/".join(["*=*"] * depth)):
         _publish(spark, written, "/".join([table, *written.split("/")[-depth:]]))
 
 
+def current_version(spark: SparkSession, location: str) -> str:
+    """Where to read what was stored at a location. In the middle of a swap, that is where the new version waits."""
+    ready = _beside(location, "_staged", _READY)
+    return ready if not _exists(spark, location) and _exists(spark, ready) else location
+
+
+def waiting_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The new versions of those entries of a folder that are missing from it because they are being swapped."""
+    ready = find_paths(spark, folder, f"_staged/*-{_READY}")
+    return [path for path in ready if not _exists(spark, re.sub(WAITING_PATH, r"\1\2", path))]
+
+
 def finish_replacing(spark: SparkSession, folder: str, pattern: str = "*") -> None:
     """Complete the replacements of a folder's entries that a stop cut short after their writing had succeeded."""
     for ready in find_paths(spark, folder, f"_staged/{pattern}-{_READY}"):
@@ -102,6 +123,30 @@ def set_aside(spark: SparkSession, location: str) -> None:
         _move(spark, location, _beside(location, "_replaced", uuid4().hex))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder in the workspace for the length of one step, and remove it again with what it then holds."""
+    location = qualified(spark, job_folder(spark, None, "scratch"))
+    make_folder(spark, location)
+    try:
+        yield location
+    finally:
+        path, file_system = _locate(spark, location)
+        file_system.delete(path, True)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    path, file_system = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
+def file_size(spark: SparkSession, location: str) -> int:
+    """A file's number of bytes."""
+    path, file_system = _locate(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file whose existence records that something is complete."""
     path, file_system = _locate(spark, location)
