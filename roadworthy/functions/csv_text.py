@@ -4,6 +4,8 @@ Commas separate fields and LF or CRLF ends a record. A field that starts with a
 line breaks and doubled quotes. Any other quote is plain, as are backslashes, and nothing is trimmed.
 """
 
+from collections.abc import Iterable
+
 from roadworthy.functions.sql import literal, literals
 
 # The texts that stand for a missing value in roster files and portal tables: pandas' default markers.
@@ -81,6 +83,21 @@ def csv_field(text: str) -> str:
     return f"""IF({text} RLIKE {needs_quotes}, '"' || replace({text}, '"', '""') || '"', coalesce({text}, ''))"""
 
 
+def bare_field(text: str) -> str:
+    """``csv_field`` as other tools write it, with nothing at all for an empty text."""
+    return csv_field(f"nullif({text}, '')")
+
+
+def visible_line(line: str) -> str:
+    """A line whose only field is empty would be skipped by readers, so that field is quoted."""
+    return f"""IF({line} = '', '""', {line})"""
+
+
+def header_line(headings: Iterable[str]) -> str:
+    """Headings as a line of bare fields. Unlike the other functions here, this takes and gives plain texts."""
+    return ",".join('"' + name.replace('"', '""') + '"' if set(name) & set('",\r\n') else name for name in headings)
+
+
 def is_null_mark(text: str) -> str:
     return f"{text} IN ({literals(NULL_MARKS)})"
 

@@ -30,6 +30,7 @@ _ZERO = r"\A(?:false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\z"
 _EMPTY = rf"{_ZERO}|\A(?:_|\[\s*\]|\{{\s*\}})\z"
 
 _ENVELOPE_TYPE = "items array<struct<_status: string, _vlInfos: string, sentinel: boolean>>, broken string"
+_SENTINEL = '{"sentinel":true}'
 _STRICT_JSON = ("allowSingleQuotes", "false", "allowNonNumericNumbers", "false", "columnNameOfCorruptRecord", "broken")
 
 
@@ -52,10 +53,18 @@ def parse_envelope(body: str) -> str:
     ``from_json`` also ignores whatever follows the first value. So the body is parsed as the first item of a
     list, whose second item is found in its place only if nothing else stands in between.
     """
-    marked = f"""regexp_replace({body}, {literal(_JSON_STRING)}, '"_$1')"""
-    listed = f"""concat('{{"items":[', {marked}, ',{{"sentinel":true}}]}}')"""
-    parsed = f"from_json({listed}, '{_ENVELOPE_TYPE}', map({literals(_STRICT_JSON)}))"
-    return f"IF({body} RLIKE {literal(_BRACED)}, {parsed}, NULL)"
+    return f"IF({is_braced(body)}, {_parse_as_item(body, _ENVELOPE_TYPE)}, NULL)"
+
+
+def is_braced(body: str) -> str:
+    """Whether the body, if it is one well-formed value, is an object."""
+    return f"{body} RLIKE {literal(_BRACED)}"
+
+
+def is_one_value(body: str) -> str:
+    """Whether the body is exactly one well-formed JSON value of any type, with at most white space around it."""
+    parsed = _parse_as_item(body, "items array<string>, broken string")
+    return f"exists(array({parsed}), list -> list.broken IS NULL AND get(list.items, 1) <=> '{_SENTINEL}')"
 
 
 def parse_list(envelope: str) -> str:
@@ -81,3 +90,9 @@ def parsed_outcome(body: str, envelope: str, items: str) -> str:
 def parsed_licences(items: str) -> str:
     texts = (f"IF(startswith(item._{name}, '_'), substr(item._{name}, 2), NULL)" for name in LICENCE_MEMBERS.values())
     return f"CAST(transform({items}, item -> struct({', '.join(texts)})) AS {_LICENCES_TYPE})"
+
+
+def _parse_as_item(body: str, list_type: str) -> str:
+    marked = f"""regexp_replace({body}, {literal(_JSON_STRING)}, '"_$1')"""
+    listed = f"""concat('{{"items":[', {marked}, ',{_SENTINEL}]}}')"""
+    return f"from_json({listed}, '{list_type}', map({literals(_STRICT_JSON)}))"

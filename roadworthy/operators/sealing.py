@@ -18,7 +18,7 @@ from roadworthy.functions.sql import literal
 from roadworthy.operators.frames import derive, derive_once
 
 _BASE64 = r"\A[A-Za-z0-9_-]*+={0,2}\z"
-_HEADER_BYTES, _BLOCK_BYTES, _SIGNATURE_BYTES = 9, 16, 32
+HEADER_BYTES, BLOCK_BYTES, SIGNATURE_BYTES = 9, 16, 32
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 # A token's time is any 64-bit number, of which only some are timestamps.
@@ -53,7 +53,7 @@ def seal(
 ) -> DataFrame:
     """Add a token that holds the ``content`` expression, text or bytes, under a fresh IV. Null stays null."""
     signed = derive_once(
-        _with_keys(rows, [key]),
+        with_keys(rows, [key]),
         _signed=f"""concat(X'80', unhex(lpad(hex({seconds}), 16, '0')),
             aes_encrypt({content}, _keys[0].cipher, 'CBC', 'PKCS'))""",
     )
@@ -69,20 +69,20 @@ def unseal_with_any(rows: DataFrame, keys: Mapping[str, Key], key_column: str =
     open, the key's name as ``key_column``, ``sealed_seconds`` and the bytes as ``content``.
     """
     decoded = derive(
-        _with_keys(rows, list(keys.values())),
+        with_keys(rows, list(keys.values())),
         _raw=f"""IF(octet_length(token) % 4 = 0 AND token RLIKE {literal(_BASE64)},
             unbase64(replace(replace(token, '-', '+'), '_', '/')), NULL)""",
     )
-    cipher_bytes = f"(length(_raw) - {_HEADER_BYTES + _BLOCK_BYTES + _SIGNATURE_BYTES})"
+    cipher_bytes = f"(length(_raw) - {HEADER_BYTES + BLOCK_BYTES + SIGNATURE_BYTES})"
     framed = derive(
         decoded,
-        _signed=f"""IF(substr(_raw, 1, 1) = X'80' AND {cipher_bytes} > 0 AND {cipher_bytes} % {_BLOCK_BYTES} = 0,
-            substr(_raw, 1, length(_raw) - {_SIGNATURE_BYTES}), NULL)""",
+        _signed=f"""IF(substr(_raw, 1, 1) = X'80' AND {cipher_bytes} > 0 AND {cipher_bytes} % {BLOCK_BYTES} = 0,
+            substr(_raw, 1, length(_raw) - {SIGNATURE_BYTES}), NULL)""",
     )
     attempts = " ".join(
-        f"""WHEN substr(_raw, -{_SIGNATURE_BYTES}) = {_signature("_signed", f"_keys[{place}]")} THEN struct(
+        f"""WHEN substr(_raw, -{SIGNATURE_BYTES}) = {_signature("_signed", f"_keys[{place}]")} THEN struct(
             {literal(name)} AS name,
-            try_aes_decrypt(substr(_signed, {_HEADER_BYTES + 1}), _keys[{place}].cipher, 'CBC', 'PKCS') AS content)"""
+            try_aes_decrypt(substr(_signed, {HEADER_BYTES + 1}), _keys[{place}].cipher, 'CBC', 'PKCS') AS content)"""
         for place, name in enumerate(keys)
     )
     tried = derive_once(
@@ -118,7 +118,8 @@ def with_pseudonyms(rows: DataFrame, secret: bytes, /, **texts: str) -> DataFram
     return derive(keyed, **{name: f"lower(hex({digest}))" for name, digest in digests.items()}).drop("_keys")
 
 
-def _with_keys(rows: DataFrame, keys: list[Key]) -> DataFrame:
+def with_keys(rows: DataFrame, keys: list[Key]) -> DataFrame:
+    """Add ``_keys``, with each key's ``cipher`` half and the HMAC pads of its signing half."""
     return _with_secrets(rows, [_pads(key.material[:16]) | {"cipher": key.material[16:]} for key in keys])
 
 
