@@ -6,7 +6,7 @@ from roadworthy.functions.csv_text import without_records
 from roadworthy.functions.dates import registry_date
 from roadworthy.functions.identity import nric_is_valid
 from roadworthy.operators.csv_files import REJECTED, csv_records, parse_csv_files
-from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, union_by_name
+from roadworthy.operators.frames import aggregate, balanced_join, derive, derive_once, latest, union_by_name
 from roadworthy.operators.sealing import Key, seal, unseal_with_any, with_pseudonyms
 from roadworthy.operators.verdict import VERDICT
 from roadworthy.plans.changes import CHANGE_ORDER
@@ -31,30 +31,36 @@ def erase_closed_accounts(
 ) -> DataFrame:
     """Erase the records of deleted accounts from a copy of the archive, rewriting only the files that hold any.
 
-    The copy is the table ``erased_archive``; a later run on the same folder continues from it and adds new files.
-    A rewritten file keeps its key and every other byte, and no plaintext is stored or shuffled. Files that cannot
-    be read may still hold such records, so they are listed in ``unchecked_files``. Returns each file's ``outcome``.
+    The copy is the table ``erased_archive``. A later run on the same folder continues from it for the files that are
+    still the same in the archive, starts afresh on those that have changed, and drops those that are gone. A rewritten
+    file keeps its key and every other byte, and no plaintext is stored or shuffled. Files that cannot be read may
+    still hold such records, so they are listed in ``unchecked_files``. Returns each file's ``outcome``.
 
-    The table's earlier versions still hold the old tokens. Erasure is complete once the returned tokens have taken
-    the place of the archive, and this folder has been removed.
+    Records are erased before anything is stored. Only the copy's earlier versions can hold an account that was closed
+    after they were written, and erasure is complete once those and the archive itself have been retired.
     """
     folder = job_folder(spark, folder, "erase_closed_accounts")
     keys = {generation: configured_key(spark, generation) for generation in ("current", "old", "next")}
     copy = KeyedTable(spark, folder, "erased_archive", ["file_path"])
-    arrived = read_archive(spark, data_dir, archive_folder)
-    copy.merge(arrived.join(copy.read(), "file_path", "left_anti") if copy.exists else arrived)
+    arrived = derive(read_archive(spark, data_dir, archive_folder), source_sha256="sha2(token, 256)")
+    copied = union_by_name([arrived.limit(0), copy.read()]) if copy.exists else arrived.limit(0)
+    earlier = copied.selectExpr("file_path", "source_sha256", "token AS erased_token")
+    files = derive(arrived.join(earlier, ["file_path", "source_sha256"], "left"), token="coalesce(erased_token, token)")
 
     changes = read_table(spark, data_dir, "roster_changes").select("driver_id", "change_kind", *CHANGE_ORDER)
     closed = latest(changes, ["driver_id"], CHANGE_ORDER).where("change_kind = 'delete'")
-    findings = checkpointed(_records_to_erase(copy.read(), closed, keys))
+    findings = checkpointed(_records_to_erase(files, closed, keys))
     store_table(findings.where(REJECTED).select("file_path", "problem"), folder, "unchecked_files")
 
-    due = unseal_with_any(copy.read().join(findings.where("size(erased) > 0"), "file_path"), keys)
-    rewritten = derive(due, content=without_records("CAST(content AS string)", "erased"))
+    due = unseal_with_any(files.join(findings, "file_path").where("size(erased) > 0 OR erased_token IS NULL"), keys)
+    rewritten = derive_once(
+        due, content=f"IF(size(erased) > 0, {without_records('CAST(content AS string)', 'erased')}, NULL)"
+    )
     for name, key in keys.items():
         rewritten = seal(rewritten, f"IF(opened_with = '{name}', content, NULL)", key, into=f"under_{name}")
-    new_token = f"coalesce({', '.join(f'under_{name}' for name in keys)})"
-    copy.merge(rewritten.selectExpr("file_path", "modified_at", f"{new_token} AS token"))
+    new_token = f"coalesce({', '.join(f'under_{name}' for name in keys)}, token) AS token"
+    gone = copied.join(arrived, "file_path", "left_anti")
+    copy.merge(rewritten.selectExpr("file_path", "modified_at", new_token, "source_sha256"), gone)
 
     return unseal_with_any(copy.read().join(findings, "file_path"), keys).selectExpr(
         "file_path",

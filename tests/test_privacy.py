@@ -56,3 +56,18 @@ def test_the_export_holds_the_returned_columns_and_not_the_secret(spark, awkward
     export = pseudonymised_report(spark, awkward.data_dir, folder=tmp_path)
     assert list(read_rows(tmp_path / "export/run=1")[0]) == export.columns
     assert not any(PSEUDONYM_SECRET.encode() in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+
+
+def test_a_rerun_follows_the_archive_and_no_unerased_token_is_ever_stored(spark, tmp_path):
+    def erase(name, **tokens):
+        files = [{"file_path": path, "modified_at": NOON, "token": token} for path, token in tokens.items()]
+        closed = [{"change_id": 1, "driver_id": 7, "change_kind": "delete", "changed_at": NOON, "stored_at": NOON}]
+        data_dir = write_tables(tmp_path / name, sealed_files=files, roster_changes=closed)
+        return dict(erase_closed_accounts(spark, data_dir, folder=tmp_path).select("file_path", "outcome").collect())
+
+    token = make_token(b"driver_id\n7\n8\n")
+    first = erase("first", same=token, repaired=token[:-8], removed=token)
+    assert first == {"same": "rewritten", "repaired": "unchecked", "removed": "rewritten"}
+    assert erase("second", same=token, repaired=token) == {"same": "clean", "repaired": "rewritten"}
+    stored = (row["token"] for path in tmp_path.glob("erased_archive/**/*.parquet") for row in read_rows(path))
+    assert {open_token(token) for token in stored if token} == {b"driver_id\n8\n", None}
