@@ -16,12 +16,14 @@ from roadworthy.plans import (
     months,
     passthrough,
     privacy,
+    repair,
     response_log,
     roster,
+    single_file,
     uploads,
     verdicts,
 )
-from roadworthy.streaming import alerts, files, ingest, traffic, verification
+from roadworthy.streaming import alerts, files, indexed_check, ingest, traffic, verification
 
 JOBS = {
     job.__name__: job
@@ -41,6 +43,10 @@ JOBS = {
         checks.compliance_check_sample,
         checks.compliance_check_sealed,
         checks.resumable_check,
+        checks.run_error_counts,
+        indexed_check.compliance_check_indexed,
+        single_file.large_sealed_roster,
+        single_file.check_roster_file,
         passthrough.passthrough_run,
         answers.registry_lookup_join,
         answers.classify_response,
@@ -82,6 +88,7 @@ JOBS = {
         uploads.csv_scan_typed,
         uploads.csv_scan_inferred,
         uploads.csv_load_inferred,
+        uploads.uploads_union_report,
         uploads.latest_snapshot_scan,
         uploads.depot_check,
         uploads.roster_snapshot_diff,
@@ -93,6 +100,8 @@ JOBS = {
         archive.archive_reconciliation,
         archive.archive_flag_history,
         archive.audit_stored_runs,
+        archive.import_archive_folder,
+        repair.repair_archived_runs,
         privacy.erase_closed_accounts,
         privacy.pseudonymised_report,
         monitoring.registry_outages,

@@ -14,10 +14,11 @@ from typing import get_args
 
 from roadworthy.catalogue import JOBS
 from roadworthy.session import build_session
+from roadworthy.sources.large_file import Cutting
 from roadworthy.sources.registry import Pace
 from roadworthy.streaming.runner import Schedule
 
-_OPTION_GROUPS = (Pace, Schedule)
+_OPTION_GROUPS = (Cutting, Pace, Schedule)
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 # These decide what is written or replaced, so a command never leaves them to a default.

@@ -6,25 +6,23 @@ shards differ in column order, and a damaged file must be refused as a whole, so
 Headings are data. They enter SQL text only as literals, and become column names only through ``toDF``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions import csv_text
 from roadworthy.functions.sql import literal, quoted, text_array
-from roadworthy.operators.frames import aggregate, column_named, derive, derive_once, distinct_names
+from roadworthy.operators.frames import aggregate, column_named, derive, derive_once
 from roadworthy.operators.sealing import Key, try_unseal
 
 ACCEPTED = "problem IS NULL"
 REJECTED = "problem IS NOT NULL"
 
-# So many headings get a column of their own. The fields under any others go into a map, by heading.
-NAMED_COLUMNS = 200
+# The map, by heading, of a record's fields that have no column of their own.
 OTHER_COLUMNS = "other_columns"
 
 _PARSED_COLUMNS = ("header", "records", "problem")
-_COMMON_TYPES = {("integer",): "bigint", ("float",): "double", ("float", "integer"): "double", ("boolean",): "boolean"}
 
 
 def parse_csv_files(files: DataFrame, content: str) -> DataFrame:
@@ -60,7 +58,7 @@ def require_integers(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     bad_value = f"NOT {csv_text.is_null_mark(value)} AND {csv_text.whole_number(value)} IS NULL"
     for column in columns:
         problem = f"IF(exists(records, record -> {bad_value}), {literal(f'{column} is not an integer')}, NULL)"
-        placed = derive(parsed, _place=_place(column))
+        placed = derive(parsed, _place=place_of(column))
         parsed = derive_once(placed, problem=f"coalesce(problem, {problem})").drop("_place")
     return parsed
 
@@ -73,19 +71,23 @@ def csv_records(
     keep_null_marks: bool = False,
     header_rows: bool = False,
     others: bool = False,
+    namesakes: bool = False,
 ) -> DataFrame:
     """One row per record of the accepted files, with ``record_no``, from 1, and the named columns.
 
     Columns are found by header name, the first of a repeated name; a mapping gives them other names in the
     result. Absent columns, missing fields and null marks are null. With ``header_rows``, every file also gives
     one row of nulls, ``record_no`` included, so that even a file without records is seen. With ``others``, the map
-    ``other_columns`` holds the fields under all of the file's further headings, in text order.
+    ``other_columns`` holds the fields under all of the file's further headings, in text order; with ``namesakes``
+    that includes a second column that is headed like a named one.
     """
     headings = columns if isinstance(columns, Mapping) else {column: column for column in columns}
     kept = [column for column in parsed.columns if column not in _PARSED_COLUMNS]
-    places = f"CAST(array({', '.join(map(_place, headings))}) AS array<int>)"
-    accepted = parsed.where(ACCEPTED)
-    placed = derive(_with_other_places(accepted, headings) if others else accepted, _places=places)
+    places = f"CAST(array({', '.join(map(place_of, headings))}) AS array<int>)"
+    placed = derive(parsed.where(ACCEPTED), _places=places)
+    if others:
+        named = "array_contains(_places, place)" if namesakes else f"array_contains({text_array(headings)}, name)"
+        placed = with_first_places(placed, f"NOT {named}")
     listed = "concat(array(NULL), records)" if header_rows else "records"
     exploded = placed.selectExpr("* EXCEPT (header, records, problem)", f"posexplode({listed}) AS (_index, _record)")
 
@@ -98,12 +100,15 @@ def csv_records(
         place = f"_places[{number}]"
         values[name] = csv_text.whole_number(f"get(_record, {place})") if heading in integers else text(place)
     if others:
-        values[OTHER_COLUMNS] = f"map_from_arrays(_others.name, transform(_others.place, place -> {text('place')}))"
+        values[OTHER_COLUMNS] = f"map_from_arrays(_firsts.name, transform(_firsts.place, place -> {text('place')}))"
     return exploded.selectExpr(*map(quoted, kept), *values.values()).toDF(*kept, *values)
 
 
-def infer_columns(parsed: DataFrame) -> DataFrame:
-    """One row per header field of the accepted files, with its inferred type and its number of nulls."""
+def infer_columns(parsed: DataFrame, *, with_repeats: bool = True) -> DataFrame:
+    """One row per header field of the accepted files, with its inferred type and its number of nulls.
+
+    Without repeats, only the first column of each heading is described.
+    """
     filled = f"""transform(header, (name, place) ->
         filter(transform(records, record -> get(record, place)), value -> NOT {csv_text.is_null_mark("value")}))"""
     described = f"""transform({filled}, (filled, place) -> struct(
@@ -112,34 +117,11 @@ def infer_columns(parsed: DataFrame) -> DataFrame:
         {csv_text.inferred_type("filled")} AS inferred_type,
         CAST(size(records) AS bigint) AS records,
         CAST(size(records) - size(filled) AS bigint) AS null_fields))"""
-    return parsed.where(ACCEPTED).selectExpr("* EXCEPT (header, records, problem)", f"inline({described})")
-
-
-def all_columns(parsed: DataFrame, first: Sequence[str] = ()) -> tuple[dict[str, str], bool]:
-    """A column name for each heading in ``first`` and for the others that accepted files have, and whether any
-    heading is left over for ``other_columns``.
-
-    The ``NAMED_COLUMNS`` headings that most files have are named, in the order in which they tend to stand.
-    """
-    places = parsed.where(ACCEPTED).selectExpr("posexplode(header) AS (place, heading)")
-    further = places.where(f"NOT array_contains({text_array(first)}, heading)")
-    usage = aggregate(further, ["heading"], place="avg(place)", uses="count(*)")
-    found = usage.orderBy(F.desc("uses"), "place", "heading").limit(NAMED_COLUMNS + 1).collect()
-    named = [row.heading for row in sorted(found[:NAMED_COLUMNS], key=lambda row: (row.place, row.heading))]
-    taken = {"record_no", "report_date", OTHER_COLUMNS, *parsed.columns} - set(_PARSED_COLUMNS)
-    return distinct_names([*first, *named], taken), len(found) > NAMED_COLUMNS
-
-
-def inferred_records(parsed: DataFrame) -> DataFrame:
-    """The accepted files' records under ``all_columns``, each of the narrowest type that fits it in every file."""
-    columns, left_over = all_columns(parsed)
-    named = text_array(columns)
-    firsts = derive(parsed, _firsts=f"transform({named}, name -> array_position(header, name))")
-    seen = infer_columns(firsts).where("inferred_type <> 'empty' AND array_contains(_firsts, column_no)")
-    casts = {}
-    for heading, kinds in aggregate(seen, ["column_name"], kinds="sort_array(collect_set(inferred_type))").collect():
-        casts[columns[heading]] = column_named(columns[heading]).cast(_COMMON_TYPES.get(tuple(kinds), "string"))
-    return csv_records(parsed, columns, others=left_over).withColumns(casts)
+    if with_repeats:
+        return parsed.where(ACCEPTED).selectExpr("* EXCEPT (header, records, problem)", f"inline({described})")
+    every = derive_once(with_first_places(parsed.where(ACCEPTED)), _all=described)
+    firsts = "inline(transform(_firsts, column -> _all[column.place]))"
+    return every.selectExpr("* EXCEPT (header, records, problem, _firsts, _all)", firsts)
 
 
 def format_csv_files(
@@ -163,14 +145,17 @@ def format_csv_files(
     return aggregate(lines, files, csv_text=rf"concat_ws(',', {', '.join(header)}) || '\n' || {body}")
 
 
-def _with_other_places(parsed: DataFrame, headings: Iterable[str]) -> DataFrame:
-    """Add ``_others``: the ``name`` and first ``place`` of every other heading. Sorting keeps a wide file cheap."""
-    listed = derive_once(parsed, _others="sort_array(transform(header, (name, place) -> struct(name, place)))")
-    is_first = "other.name IS DISTINCT FROM get(_others, at - 1).name"
-    is_named = f"array_contains({text_array(headings)}, other.name)"
-    return derive_once(listed, _others=f"filter(_others, (other, at) -> {is_first} AND NOT {is_named})")
+def with_first_places(parsed: DataFrame, among: str = "true") -> DataFrame:
+    """Add ``_firsts``: the ``name`` and first ``place`` of every heading, in text order.
+
+    ``among`` is a condition on those two, for the columns that count. Sorting keeps a wide file cheap.
+    """
+    columns = f"array_compact(transform(header, (name, place) -> IF({among}, struct(name, place), NULL)))"
+    listed = derive_once(parsed, _firsts=f"sort_array({columns})")
+    is_first = "column.name IS DISTINCT FROM get(_firsts, at - 1).name"
+    return derive_once(listed, _firsts=f"filter(_firsts, (column, at) -> {is_first})")
 
 
-def _place(heading: str) -> str:
+def place_of(heading: str) -> str:
     """The column's index in the file's records, or -1, at which ``get`` finds null."""
     return f"CAST(array_position(header, {literal(heading)}) - 1 AS int)"

@@ -4,23 +4,42 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.functions.sql import literal
 from roadworthy.operators.csv_files import REJECTED, csv_records, parse_sealed_csv_files
-from roadworthy.operators.frames import aggregate, balanced_join, cached, collect_bounded, derive, union_by_name
-from roadworthy.operators.shards import SHARD_COUNT, plan_shards
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive
+from roadworthy.operators.shards import SHARD_COUNT, with_shards_by
 from roadworthy.operators.verdict import check
 from roadworthy.plans.inputs import registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE, configured_key
-from roadworthy.sources.archive import SHARD_COLUMNS, read_runs, run_names
+from roadworthy.sources.archive import IS_SHARD, RECORD_KEY, SHARD_COLUMNS, read_runs, run_names
+from roadworthy.sources.file_tree import list_tree, with_contents
 from roadworthy.sources.report import collate
 from roadworthy.sources.tables import CHECKED_COLUMNS
-from roadworthy.sources.workspace import job_folder, quarantine, store_table
+from roadworthy.sources.workspace import job_folder, qualified, quarantine, replace_table, store_table
 
-_RECORD_KEY = ["driver_id", "nric", "birth"]
 
-# A run is named after its date, so this is one for every day of a century.
-_MOST_RUNS = 36_525
+def import_archive_folder(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
+    """Import a tree of run files, given in place of the data folder, into one table with a manifest.
+
+    Every file counts, whatever its name, depth or length, and none is changed or decrypted. The executors do the
+    listing, so the tree may have any number of files. The job's folder gets ``sealed_files.parquet``, which makes it a
+    data folder for the archive jobs, and ``manifest.parquet``, with each file's length and SHA-256, which is returned.
+    Running again replaces both.
+    """
+    folder = job_folder(spark, folder, "import_archive_folder")
+    if f"{qualified(spark, folder)}/".startswith(f"{qualified(spark, root)}/"):
+        raise ValueError("The imported tables need a folder outside the tree")
+    listed = list_tree(spark, root).where("NOT is_folder").select("file_path", "modified_at")
+    files = with_contents(listed, root).selectExpr(
+        "file_path",
+        "modified_at",
+        "make_valid_utf8(CAST(content AS string)) AS token",
+        "CAST(length(content) AS bigint) AS file_bytes",
+        "sha2(content, 256) AS file_sha256",
+    )
+    imported = replace_table(files, f"{folder}/sealed_files.parquet")
+    manifest = imported.selectExpr("file_path", "file_bytes", "file_sha256", f"{IS_SHARD} AS is_shard")
+    return replace_table(manifest, f"{folder}/manifest.parquet")
 
 
 def collate_report(
@@ -50,25 +69,8 @@ def archive_reconciliation(
 
     Only files that open and can be read count. Records are compared by account, identity number and birth date.
     """
-    sealed = read_runs(spark, data_dir, archive_folder).select("run_name", "is_shard", "shard", "token")
-    rows = csv_records(parse_sealed_csv_files(sealed, configured_key(spark)), _RECORD_KEY, header_rows=True)
-    tallies = aggregate(
-        derive(rows, shard=f"IF(record_no IS NULL AND is_shard AND shard < {shard_count}, shard, NULL)"),
-        ["run_name", "shard", *_RECORD_KEY],
-        in_roster="count(record_no) FILTER (WHERE NOT is_shard)",
-        in_shards="count(record_no) FILTER (WHERE is_shard)",
-        shard_files="count_if(is_shard AND record_no IS NULL)",
-    )
-    counts = {
-        "roster_records": "sum(in_roster)",
-        "shard_records": "sum(in_shards)",
-        "lost_records": "sum(greatest(in_roster - in_shards, 0))",
-        "extra_records": "sum(greatest(in_shards - in_roster, 0))",
-    }
-    audits = aggregate(tallies, ["run_name"], shard_files="sum(shard_files)", shards="collect_set(shard)", **counts)
-    missing = f"sort_array(array_except(sequence(0, {shard_count - 1}), coalesce(shards, array())))"
-    every_run = run_names(spark, data_dir, archive_folder).join(audits, "run_name", "left").fillna(0)
-    return every_run.selectExpr("run_name", "shard_files", f"{missing} AS missing_shards", *counts)
+    files = parse_sealed_csv_files(read_runs(spark, data_dir, archive_folder), configured_key(spark))
+    return _reconciled(files, run_names(spark, data_dir, archive_folder), shard_count)
 
 
 def archive_flag_history(spark: SparkSession, data_dir: str, *, archive_folder: str | None = None) -> DataFrame:
@@ -76,21 +78,8 @@ def archive_flag_history(spark: SparkSession, data_dir: str, *, archive_folder:
 
     A failed lookup is no flag. People who were never flagged are left out.
     """
-    files = parse_sealed_csv_files(read_runs(spark, data_dir, archive_folder, rosters=False), configured_key(spark))
-    records = csv_records(files, ["nric", "remarks"]).where("nric IS NOT NULL")
-    by_run = aggregate(
-        records,
-        ["nric", "run_name"],
-        flag=f"max(struct(modified_at, file_path, record_no, remarks)) FILTER (WHERE remarks <> '{Remark.ERROR}')",
-    )
-    return aggregate(
-        by_run,
-        ["nric"],
-        runs_checked="count(*)",
-        runs_flagged="count(flag)",
-        last_remarks="max(flag).remarks",
-        last_run="max_by(run_name, flag)",
-    ).where("runs_flagged > 0")
+    shards = read_runs(spark, data_dir, archive_folder, rosters=False)
+    return _flag_history(parse_sealed_csv_files(shards, configured_key(spark)))
 
 
 def audit_stored_runs(
@@ -106,23 +95,21 @@ def audit_stored_runs(
     Each record of each snapshot is ``lost`` if no shard of its run holds it, ``confirmed`` if checking it today
     gives the stored result, and otherwise ``outdated``. ``runs_flagged`` tells in how many runs the person was
     flagged. The findings go to the table ``run_audit`` and each run's totals to ``reconciliation``. Files that do
-    not open are quarantined, and the archive is left as it is.
+    not open are quarantined, and the archive is left as it is. It is decrypted once, and all runs are audited together.
     """
     folder = job_folder(spark, folder, "audit_stored_runs")
-    totals = archive_reconciliation(spark, data_dir, shard_count=shard_count, archive_folder=archive_folder)
-    runs = collect_bounded(store_table(totals, folder, "reconciliation").select("run_name"), _MOST_RUNS, "runs")
-    sealed = read_runs(spark, data_dir, archive_folder).select("file_path", "run_name", "is_shard", "token")
-    files = parse_sealed_csv_files(sealed, configured_key(spark))
-    quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
-
-    shards = files.where("is_shard")
-    results = csv_records(shards, ["row_id", "expiry", "remarks"], integers=["row_id"], keep_null_marks=True)
-    stored = aggregate(results, ["run_name", "row_id"], stored="max(struct(expiry, remarks))")
-    flags = archive_flag_history(spark, data_dir, archive_folder=archive_folder).select("nric", "runs_flagged")
-    rosters = csv_records(files.where("NOT is_shard"), ["row_id", *CHECKED_COLUMNS], integers=["row_id", "car_type"])
-    with cached(rosters.where("row_id IS NOT NULL").select("run_name", "row_id", *CHECKED_COLUMNS)) as records:
-        snapshots = [records.where(f"run_name = {literal(run.run_name)}") for run in runs] or [records]
-        placed = union_by_name(plan_shards(snapshot, shard_count).label(snapshot) for snapshot in snapshots)
+    with cached(parse_sealed_csv_files(read_runs(spark, data_dir, archive_folder), configured_key(spark))) as files:
+        quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
+        totals = _reconciled(files, run_names(spark, data_dir, archive_folder), shard_count)
+        store_table(totals, folder, "reconciliation")
+
+        shards, snapshots = files.where("is_shard"), files.where("NOT is_shard")
+        results = csv_records(shards, ["row_id", "expiry", "remarks"], integers=["row_id"], keep_null_marks=True)
+        stored = aggregate(results, ["run_name", "row_id"], stored="max(struct(expiry, remarks))")
+        flags = _flag_history(shards).select("nric", "runs_flagged")
+        rosters = csv_records(snapshots, ["row_id", *CHECKED_COLUMNS], integers=["row_id", "car_type"])
+        records = rosters.where("row_id IS NOT NULL").select("run_name", "row_id", *CHECKED_COLUMNS)
+        placed = with_shards_by(records, "run_name", shard_count)
         rechecked = check(placed.join(stored, ["run_name", "row_id"], "left"), registry_answers(spark, data_dir))
         finding = """CASE
             WHEN stored IS NULL THEN 'lost'
@@ -140,3 +127,41 @@ def audit_stored_runs(
             "coalesce(runs_flagged, 0) AS runs_flagged",
         )
         return store_table(findings, folder, "run_audit")
+
+
+def _reconciled(files: DataFrame, runs: DataFrame, shard_count: int) -> DataFrame:
+    rows = csv_records(files, RECORD_KEY, header_rows=True)
+    tallies = aggregate(
+        derive(rows, shard=f"IF(record_no IS NULL AND is_shard AND shard < {shard_count}, shard, NULL)"),
+        ["run_name", "shard", *RECORD_KEY],
+        in_roster="count(record_no) FILTER (WHERE NOT is_shard)",
+        in_shards="count(record_no) FILTER (WHERE is_shard)",
+        shard_files="count_if(is_shard AND record_no IS NULL)",
+    )
+    counts = {
+        "roster_records": "sum(in_roster)",
+        "shard_records": "sum(in_shards)",
+        "lost_records": "sum(greatest(in_roster - in_shards, 0))",
+        "extra_records": "sum(greatest(in_shards - in_roster, 0))",
+    }
+    audits = aggregate(tallies, ["run_name"], shard_files="sum(shard_files)", shards="collect_set(shard)", **counts)
+    missing = f"sort_array(array_except(sequence(0, {shard_count - 1}), coalesce(shards, array())))"
+    every_run = runs.join(audits, "run_name", "left").fillna(0)
+    return every_run.selectExpr("run_name", "shard_files", f"{missing} AS missing_shards", *counts)
+
+
+def _flag_history(shards: DataFrame) -> DataFrame:
+    records = csv_records(shards, ["nric", "remarks"]).where("nric IS NOT NULL")
+    by_run = aggregate(
+        records,
+        ["nric", "run_name"],
+        flag=f"max(struct(modified_at, file_path, record_no, remarks)) FILTER (WHERE remarks <> '{Remark.ERROR}')",
+    )
+    return aggregate(
+        by_run,
+        ["nric"],
+        runs_checked="count(*)",
+        runs_flagged="count(flag)",
+        last_remarks="max(flag).remarks",
+        last_run="max_by(run_name, flag)",
+    ).where("runs_flagged > 0")

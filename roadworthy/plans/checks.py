@@ -6,8 +6,8 @@ same folder. Shards that are checked at different times then all belong to one r
 Whatever further columns a roster has are carried into the snapshot, the shards and the report, as text.
 """
 
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date
 from itertools import batched
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from roadworthy.functions.sql import literal
 from roadworthy.operators.csv_files import (
     REJECTED,
     csv_records,
@@ -22,12 +23,13 @@ from roadworthy.operators.csv_files import (
     parse_sealed_csv_files,
     require_integers,
 )
+from roadworthy.operators.error_causes import CAUSE, diagnosed_answers
 from roadworthy.operators.frames import cached, column_named, derive
 from roadworthy.operators.sampling import first_rows
 from roadworthy.operators.sealing import seal
 from roadworthy.operators.shards import SHARD_COUNT, plan_shards
 from roadworthy.operators.verdict import check
-from roadworthy.plans.inputs import portal_answers, registry_answers
+from roadworthy.plans.inputs import log_through, portal_answers, registry_answers, whole_log
 from roadworthy.plans.roster import extract_roster, sealed_snapshot
 from roadworthy.policy import PORTAL, STANDARD, TRIAL, Policy
 from roadworthy.settings import RUN_DATE, configured_key
@@ -59,14 +61,29 @@ def compliance_check(
     """Check every roster row against the registry's latest JSON answer, and store the result as sealed shards.
 
     Returns the stored rows: the roster with the registry's ``expiry`` and the ``remarks`` that say why a row
-    fails, null if it passes. A failed or malformed lookup marks only its own row, as ``Error``.
+    fails, null if it passes. A failed or malformed lookup marks only its own row, as ``Error``. How many rows could not
+    be checked, and why, is stored with the shards; see ``run_error_counts``.
     """
     folder = job_folder(spark, folder, "compliance_check")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        results = check_results(roster, registry_answers(spark, data_dir), policy)
-        store.write(results, plan_shards(roster, shard_count))
-    return store.read(results.schema)
+        results = check_results(roster, diagnosed_answers(whole_log(spark, data_dir)), policy, _cause=CAUSE)
+        store.write_counted(results, plan_shards(roster, shard_count))
+    return store.read(results.drop("_cause").schema)
+
+
+def run_error_counts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Run ``compliance_check`` and show how many rows it could not check, to tell bad data from registry trouble.
+
+    Every cause has a row, with its number of ``roster_rows`` and their ``first_row_id``. The counts are taken while the
+    shards are written, at no further scan. They describe that run, and redoing a single shard does not change them.
+    """
+    folder = job_folder(spark, folder, "run_error_counts")
+    compliance_check(spark, data_dir, folder=folder, run_date=run_date)
+    counts = ShardStore(spark, folder, run_date, configured_key(spark)).error_counts()
+    return counts.selectExpr(f"{literal(run_date)} AS run_date", "*")
 
 
 def compliance_check_html(
@@ -77,17 +94,18 @@ def compliance_check_html(
     run_date: date = RUN_DATE,
     shard_count: int = SHARD_COUNT,
     from_snapshot: bool = False,
+    spans: bool = False,
     policy: Policy = PORTAL,
 ) -> DataFrame:
     """Check every roster row against its latest saved portal page, and store the result as sealed shards.
 
     This is the check to run when the JSON service is not available. A missing or broken page marks only its
-    own row.
+    own row. With ``spans``, a table's merged cells count for every row and column that they cover.
     """
     folder = job_folder(spark, folder, "compliance_check_html")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        results = _portal_results(roster, portal_answers(spark, data_dir), policy)
+        results = _portal_results(roster, portal_answers(spark, data_dir, spans=spans), policy)
         store.write(results, plan_shards(roster, shard_count))
     return store.read(results.schema)
 
@@ -102,6 +120,7 @@ def compliance_check_shard(
     shard_count: int = SHARD_COUNT,
     from_snapshot: bool = False,
     portal: bool = False,
+    spans: bool = False,
 ) -> DataFrame:
     """Check or redo one shard of the roster, leaving the stored results of all others as they are.
 
@@ -113,7 +132,7 @@ def compliance_check_shard(
         plan = plan_shards(roster, shard_count)
         rows = plan.select(roster, [shard])
         if portal:
-            result = _portal_results(rows, portal_answers(spark, data_dir, wanted=rows), PORTAL)
+            result = _portal_results(rows, portal_answers(spark, data_dir, wanted=rows, spans=spans), PORTAL)
         else:
             result = check_results(rows, registry_answers(spark, data_dir, wanted=rows))
         store.write_shard(result, plan, shard)
@@ -168,29 +187,27 @@ def monthly_run(
     Snapshot and shards go to a subfolder named after the run date, so the folder grows into an archive of runs.
     Running again for the same date replaces that date's three outputs and no others. ``answers_through`` leaves out
     the answers fetched after that UTC day, to make up a run that was missed. Returns the report.
+
+    Each stage reads what the one before it stored, and only the report is stored in plaintext. A file that does not
+    open fails the run rather than thinning the report.
     """
-    answers = registry_answers(spark, data_dir, through=answers_through)
+    answers = diagnosed_answers(log_through(spark, data_dir, answers_through))
     roster = run_saved_query(spark, data_dir, WHOLE_ROSTER)
     folder = job_folder(spark, folder, "monthly_run")
-    return run_stages(roster, lambda snapshot: check_results(snapshot, answers), folder, run_date, shard_count)
+    with monthly_stages(roster, folder, run_date) as (snapshot, store):
+        results = check_results(snapshot, answers, _cause=CAUSE)
+        store.write_counted(results, plan_shards(snapshot, shard_count))
+    return write_report(store.read(derive(results.drop("_cause"), shard="0").schema), folder, run_date)
 
 
-def run_stages(
-    roster: DataFrame, results_of: Callable[[DataFrame], DataFrame], folder: str, run_date: date, shard_count: int
-) -> DataFrame:
-    """Take a roster through snapshot, check and report. ``results_of`` checks the snapshot's rows.
-
-    Each stage reads what the one before it stored, and only the report is stored in plaintext. A file that
-    does not open fails the run rather than thinning the report.
-    """
+@contextmanager
+def monthly_stages(roster: DataFrame, folder: str, run_date: date) -> Iterator[tuple[DataFrame, ShardStore]]:
+    """Seal a snapshot in the run date's subfolder, and give its rows as read back and the place for their shards."""
     spark, run_folder = roster.sparkSession, f"{folder}/{run_date:%Y_%m_%d}"
     stored_roster = sealed_snapshot(spark, run_folder)
-    store = ShardStore(spark, run_folder, run_date, configured_key(spark))
     stored_roster.write(roster, roster.count())
     with cached(stored_roster.read(roster.schema)) as snapshot:
-        results = results_of(snapshot)
-        store.write(results, plan_shards(snapshot, shard_count))
-    return write_report(store.read(derive(results, shard="0").schema), folder, run_date)
+        yield snapshot, ShardStore(spark, run_folder, run_date, configured_key(spark))
 
 
 def compliance_check_sample(
@@ -238,11 +255,19 @@ def compliance_check_sealed(
     )
 
 
-def check_results(roster: DataFrame, answers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """All of the roster's columns, whatever they are called, followed by ``expiry`` and ``remarks``."""
+def check_results(roster: DataFrame, answers: DataFrame, policy: Policy = STANDARD, **further: str) -> DataFrame:
+    """All of the roster's columns, whatever they are called, followed by ``expiry`` and ``remarks``.
+
+    ``further`` columns are expressions over the checked rows, which have the columns of their answers too.
+    """
+    return results_of(roster, lambda rows: check(rows, answers, policy), **further)
+
+
+def results_of(roster: DataFrame, checking: Callable[[DataFrame], DataFrame], **further: str) -> DataFrame:
+    """``check_results`` for any way of checking, from which the roster's own further columns are kept out of sight."""
     extras = F.struct(*(column_named(name) for name in roster.columns if name not in _DECLARED_COLUMNS))
-    checked = check(roster.select(*_DECLARED_COLUMNS, extras.alias("extras")), answers, policy)
-    return checked.select(*_DECLARED_COLUMNS, "extras.*", "expiry", "remarks")
+    checked = derive(checking(roster.select(*_DECLARED_COLUMNS, extras.alias("extras"))), **further)
+    return checked.select(*_DECLARED_COLUMNS, "extras.*", "expiry", "remarks", *further)
 
 
 def _roster_to_check(

@@ -12,19 +12,22 @@ from roadworthy.operators.verdict import check
 from roadworthy.sources.tables import read_roster, read_table
 
 
-def registry_answers(
-    spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, through: date | None = None
-) -> DataFrame:
-    """Each identity's latest JSON answer, optionally only for the identities in ``wanted`` or up to a UTC day."""
-    log = read_table(spark, data_dir, "registry_responses")
-    if through is not None:
-        log = log.where(f"fetched_at < {literal(midnight(through + timedelta(days=1)))}")
-    return latest_answers(log, wanted)
+def registry_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Each identity's latest JSON answer, optionally only for the identities in ``wanted``."""
+    return latest_answers(whole_log(spark, data_dir), wanted)
+
 
+def log_through(spark: SparkSession, data_dir: str, last_day: date | None) -> DataFrame:
+    """The responses that were fetched up to the end of a UTC day, or all of them."""
+    log = whole_log(spark, data_dir)
+    return log if last_day is None else log.where(f"fetched_at < {literal(midnight(last_day + timedelta(days=1)))}")
 
-def portal_answers(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+
+def portal_answers(
+    spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, *, spans: bool = False
+) -> DataFrame:
     """The answer on each identity's latest saved page, optionally only for the identities in ``wanted``."""
-    return latest_page_answers(read_table(spark, data_dir, "portal_pages"), wanted)
+    return latest_page_answers(read_table(spark, data_dir, "portal_pages"), wanted, spans=spans)
 
 
 def checked_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadworthy.functions.csv_text import null_if_marked
 from roadworthy.functions.identity import identity_is_valid
 from roadworthy.functions.sql import text_array
-from roadworthy.operators.csv_files import ACCEPTED, OTHER_COLUMNS, REJECTED, csv_records
-from roadworthy.operators.frames import balanced_join, cached, derive
-from roadworthy.operators.shards import SHARD_COUNT, number_rows
-from roadworthy.plans.checks import check_results, run_stages
+from roadworthy.operators.csv_files import ACCEPTED, OTHER_COLUMNS, REJECTED, csv_records, place_of, with_first_places
+from roadworthy.operators.frames import balanced_join, cached, derive, derive_once
+from roadworthy.operators.headings import aligned_lines, united_header
+from roadworthy.operators.shards import SHARD_COUNT, number_rows, plan_shards
+from roadworthy.plans.checks import check_results, monthly_stages
 from roadworthy.plans.inputs import registry_answers
 from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE
+from roadworthy.sources.report import dated_report
 from roadworthy.sources.tables import ROSTER_COLUMNS
 from roadworthy.sources.uploads import parse_rosters, read_uploads
 from roadworthy.sources.workspace import job_folder, quarantine
 
 _INDISPENSABLE = ("nric", "birth", "vl_expiry_date")
-_LISTS = ("missing_columns", "extra_columns", "extra_values")
 
 
 def passthrough_run(
@@ -31,18 +33,12 @@ def passthrough_run(
 ) -> DataFrame:
     """Take all uploads together through snapshot, check and report, carrying every extra column along.
 
-    Files differ in their columns, so each record names the ``extra_columns`` of its file, has its ``extra_values``
-    in that order, and lists the roster's ``missing_columns``. In the stored CSV files these are JSON lists. A file
-    without an identity or an expiry on record is quarantined, and one without driver types gives ``Error``.
-    Returns the report.
+    In every stored file an extra column is a real one, under its own name, after the columns that all records have.
+    The report has those of all uploads, so each record also lists the ``extra_columns`` that its own file had, and the
+    roster's ``missing_columns``. A file without an identity or an expiry on record is quarantined, and one without
+    driver types gives ``Error``. Returns the report, with each record's ``extra_values``.
     """
     folder = job_folder(spark, folder, "passthrough_run")
-    answers = registry_answers(spark, data_dir)
-
-    def results_of(snapshot: DataFrame) -> DataFrame:
-        untyped = f"array_contains({_read_list('missing_columns')}, 'type') AND {identity_is_valid()}"
-        return derive(check_results(snapshot, answers), remarks=f"IF({untyped}, '{Remark.ERROR}', remarks)")
-
     lacking = f"get(array_except({text_array(_INDISPENSABLE)}, header), 0)"
     parsed = derive(
         parse_rosters(read_uploads(spark, data_dir).select("file_id", "csv_text")),
@@ -51,9 +47,17 @@ def passthrough_run(
     )
     with cached(parsed) as files:
         quarantine(files.where(REJECTED).select("file_id", "problem"), folder)
-        report = run_stages(_as_one_roster(files), results_of, folder, run_date, shard_count)
-    lists = (f"{_read_list(name)} AS {name}" for name in _LISTS)
-    return report.selectExpr("file_id", "record_no", "driver_id", "expiry", "remarks", *lists)
+        with monthly_stages(_as_one_roster(files), folder, run_date) as (snapshot, store):
+            untyped = f"array_contains({_read_list('missing_columns')}, 'type') AND {identity_is_valid()}"
+            checked = check_results(snapshot, registry_answers(spark, data_dir))
+            results = derive(checked, remarks=f"IF({untyped}, '{Remark.ERROR}', remarks)")
+            store.write(results, plan_shards(snapshot, shard_count))
+
+    report, common = dated_report(spark, folder, run_date), [*results.drop(OTHER_COLUMNS).columns, "shard"]
+    with cached(store.parsed_files()) as shards:
+        extras = sorted(united_header(shards, [], after=len(common)))
+        report.write_lines([*common, *extras], aligned_lines(shards, extras, after=len(common)))
+    return _with_extra_values(report.parsed_files(), len(common))
 
 
 def _as_one_roster(files: DataFrame) -> DataFrame:
@@ -67,7 +71,26 @@ def _as_one_roster(files: DataFrame) -> DataFrame:
         "record_no",
         "to_json(missing_columns) AS missing_columns",
         f"to_json(map_keys({OTHER_COLUMNS})) AS extra_columns",
-        f"to_json(map_values({OTHER_COLUMNS})) AS extra_values",
+        OTHER_COLUMNS,
+    )
+
+
+def _with_extra_values(report: DataFrame, common_count: int) -> DataFrame:
+    """The report's records, each with the fields that stand under the extra columns of its own upload."""
+    read = ("file_id", "record_no", "driver_id", "expiry", "remarks", "missing_columns", "extra_columns")
+    placed = derive(with_first_places(report, f"place >= {common_count}"), **{name: place_of(name) for name in read})
+    records = placed.where(ACCEPTED).selectExpr("_firsts", *read, "explode(records) AS fields")
+    named = derive(records, **{name: null_if_marked(f"get(fields, {name})") for name in read})
+    listed = derive_once(named, **{name: _read_list(name) for name in ("missing_columns", "extra_columns")})
+    # Both lists are in text order. Pairing them as maps takes one pass, however many headings there are.
+    own = "map_from_arrays(extra_columns, extra_columns)"
+    paired = f"map_zip_with({own}, map_from_entries(_firsts), (name, own, place) -> struct(own, place))"
+    places = f"sort_array(filter(map_values({paired}), pair -> pair.own IS NOT NULL)).place"
+    return listed.selectExpr(
+        "CAST(file_id AS bigint)",
+        "CAST(record_no AS bigint)",
+        *read[2:],
+        f"transform({places}, place -> {null_if_marked('get(fields, place)')}) AS extra_values",
     )
 
 

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.csv_text import whole_number
 from roadworthy.functions.sql import names
-from roadworthy.operators.csv_files import REJECTED, csv_records, infer_columns, inferred_records, parse_csv_files
+from roadworthy.operators.csv_files import REJECTED, csv_records, infer_columns, parse_csv_files
 from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest
+from roadworthy.operators.headings import aligned_lines, heading_types, typed_records, united_header
 from roadworthy.operators.timeline import Next, Previous, along_timeline
 from roadworthy.operators.verdict import check
 from roadworthy.plans.inputs import registry_answers
+from roadworthy.sources.large_csv import LargeCsv, write_lines
+from roadworthy.sources.large_file import Cutting, LargeFile
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_table
 from roadworthy.sources.uploads import UPLOAD_ORDER, parse_rosters, read_uploads
 from roadworthy.sources.workspace import checkpointed, job_folder, quarantine, store_table
 
+_FILE = ("file_id", "csv_text")
+
 
 def csv_scan_typed(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, csv_folder: str | None = None
@@ -39,14 +44,40 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | N
     return infer_columns(parse_csv_files(files, "csv_text"))
 
 
-def csv_load_inferred(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
-    """Load every readable upload with no declared schema: all columns that any file has, under inferred types.
+def csv_load_inferred(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
+    """Load every readable upload with no declared schema: each record with all its fields, under inferred types.
 
-    This is the way to the columns that depots add of their own accord. If those are very many, the rarest are in
-    the map ``other_columns``, as text.
+    This is the way to the columns that depots add of their own accord. A ``record`` is a VARIANT object with a member
+    for each heading of its file, of the narrowest type that fits that heading in all files. The table
+    ``heading_types`` lists those, and ``operators.headings.with_members`` makes columns of any of them.
     """
-    files = read_uploads(spark, data_dir, csv_folder).select("file_id", "csv_text")
-    return inferred_records(checkpointed(parse_csv_files(files, "csv_text")))
+    files = checkpointed(parse_csv_files(read_uploads(spark, data_dir, csv_folder).select(*_FILE), "csv_text"))
+    types = store_table(heading_types(files), job_folder(spark, folder, "csv_load_inferred"), "heading_types")
+    return typed_records(files, types)
+
+
+def uploads_union_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    csv_folder: str | None = None,
+    cutting: Cutting = Cutting(),
+) -> DataFrame:
+    """Merge all readable uploads into the one plain file ``uploads.csv``, with a column for every heading of any.
+
+    Files follow each other by id, and headings by first appearance, however many there are. Unreadable files are
+    quarantined with the reason, and running again replaces the report. Returns its lines, the header as number 0.
+    """
+    folder = job_folder(spark, folder, "uploads_union_report")
+    report = LargeFile(spark, f"{folder}/uploads.csv", cutting)
+    with cached(parse_csv_files(read_uploads(spark, data_dir, csv_folder).select(*_FILE), "csv_text")) as files:
+        quarantine(files.where(REJECTED).select("file_id", "problem"), folder)
+        header = united_header(files, ["file_id"])
+        write_lines(report, header, aligned_lines(files, header), ["file_id", "record_no"])
+    return LargeCsv(report, verbatim=True).lines().selectExpr("line_no", "line AS csv_line")
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from roadworthy.functions.sql import literal
 from roadworthy.operators.frames import derive
-from roadworthy.sources.files import as_tokens, read_files
+from roadworthy.sources.files import as_tokens, find_files, read_files
 from roadworthy.sources.tables import ROSTER_COLUMNS, read_table
 
 SHARD_COLUMNS = (*ROSTER_COLUMNS, "expiry", "source", "remarks")
 
+# What tells one record of an archived run from another.
+RECORD_KEY = ("driver_id", "nric", "birth")
+
 _ROSTER_PATH = r"(?:\A|/)drivers\.csv\z"
 _SHARD_PATH = r"(?:\A|/)licence_check[^/]*\.csv\z"
 _SHARD_NUMBER = r"_([0-9]+)\.csv\z"
@@ -58,10 +61,11 @@ def read_runs(
 
 def run_names(spark: SparkSession, data_dir: str, archive_folder: str | None) -> DataFrame:
     """The ``run_name`` of every run that has any file at all."""
-    files = read_archive(spark, data_dir, archive_folder)
-    if archive_folder is not None:
-        named = literal(f"{_ROSTER_PATH}|{_SHARD_PATH}")
-        files = files.where(f"file_path RLIKE {named} OR NOT file_path RLIKE {literal(_JOB_OUTPUT)}")
+    if archive_folder is None:
+        files = read_table(spark, data_dir, "sealed_files")
+    else:
+        named, output = literal(f"{_ROSTER_PATH}|{_SHARD_PATH}"), literal(_JOB_OUTPUT)
+        files = find_files(spark, archive_folder, "").where(f"file_path RLIKE {named} OR NOT file_path RLIKE {output}")
     return _with_run_names(files, archive_folder is not None).select("run_name").distinct()
 
 

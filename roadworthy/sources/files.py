@@ -1,18 +1,40 @@
 """Folders of CSV files, plain or sealed."""
 
-from collections.abc import Sequence
-from itertools import count, takewhile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched
 from math import ceil
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from roadworthy.functions.csv_text import null_if_marked
+from roadworthy.functions.csv_text import header_line, null_if_marked, visible_line
 from roadworthy.functions.sql import literal, literals
-from roadworthy.operators.csv_files import csv_records, format_csv_files, parse_sealed_csv_files
+from roadworthy.operators.csv_files import (
+    OTHER_COLUMNS,
+    csv_records,
+    format_csv_files,
+    parse_csv_files,
+    parse_sealed_csv_files,
+)
 from roadworthy.operators.frames import by_position, derive, union_by_name
 from roadworthy.operators.sealing import Key, seal
-from roadworthy.sources.workspace import glob_escaped, has_paths, qualified, replacing, replacing_partitions
+from roadworthy.sources.file_tree import list_tree, with_contents
+from roadworthy.sources.storage import creating
+from roadworthy.sources.workspace import (
+    WAITING_PATH,
+    current_version,
+    glob_escaped,
+    qualified,
+    replacing,
+    replacing_partitions,
+    waiting_entries,
+    write_note,
+)
+
+Watcher = Callable[[DataFrame], DataFrame]
 
 # A token is sealed and opened in one piece, so a large table is stored as many files of about this many rows.
 ROWS_PER_SEALED_FILE = 50_000
@@ -22,6 +44,11 @@ _SEALED_FILES_PER_TASK = 16
 # Files with quoted line breaks cannot be split, so their size sets the parallelism of whoever reads them.
 _ROWS_PER_PLAIN_FILE = 1_000_000
 
+# A file under a header of any width is parsed in one piece, so it holds about this many fields.
+_FIELDS_PER_WIDE_FILE = 1_000_000
+
+_MARKER_PATH = r"(?:\A|/)(?:_SUCCESS|_COMPLETE|_(?:FINISHED|ERROR_COUNTS)_[^/]*|\.[^/]*\.(?:crc|draft))\z"
+
 # Spark's defaults would escape quotes with backslashes and trim values.
 _DIALECT = {
     "header": True,
@@ -33,37 +60,31 @@ _DIALECT = {
 }
 
 
-def read_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
-    """One row per file, in any folder at any depth, whose path matches a regular expression. No other is opened.
+def find_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
+    """One row per file, of any name and at any depth, whose whole path matches a regular expression.
 
-    The columns are ``file_path``, relative to the folder, ``modified_at`` and the bytes as ``content``. A file
-    whose own name starts with a dot or an underscore is a marker or a checksum to Spark, and is never read.
+    The columns are ``file_path``, relative to the folder, ``modified_at``, and the ``stored_path``. That differs only
+    for a file of a version that is being swapped in. Markers and checksums that writers leave are not listed.
     """
-    # Spark does not descend into folders with such names, but it reads them if they are given as starting points.
-    depths = takewhile(lambda depth: has_paths(spark, folder, "*/" * depth + "*/*"), count())
-    hidden = [pattern for depth in depths if has_paths(spark, folder, (pattern := "*/" * depth + "[._]*") + "/*")]
-    scan = _scan(spark, [glob_escaped(folder), *(f"{glob_escaped(folder)}/{pattern}" for pattern in hidden)])
-    start = len(qualified(spark, folder)) + 2
-    files = scan.where(f"_metadata.file_path RLIKE {literal(path_pattern)}").selectExpr(
-        f"substr(path, {start}) AS file_path", "modificationTime AS modified_at", "content"
+    tree = list_tree(spark, folder)
+    files = tree.where(f"NOT is_folder AND NOT file_path RLIKE {literal(_MARKER_PATH)}")
+    waiting = literal(WAITING_PATH)
+    place = f"regexp_extract(file_path, {waiting}, 1) || regexp_extract(file_path, {waiting}, 2)"
+    unplaced = derive(files.where(f"file_path RLIKE {waiting}"), place=place).join(
+        tree.selectExpr("file_path AS place"), "place", "left_anti"
+    )
+    return (
+        files.where(f"NOT file_path RLIKE {waiting}")
+        .unionByName(unplaced.drop("place"))
+        .selectExpr(f"regexp_replace(file_path, {waiting}, '$1$2')", "modified_at", "file_path")
+        .toDF("file_path", "modified_at", "stored_path")
+        .where(f"{literal(qualified(spark, folder))} || '/' || file_path RLIKE {literal(path_pattern)}")
     )
-    # Spark lists a file of no length but yields no row for it, which would hide a failed upload.
-    path = "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B'))"
-    matching = _listed_files(scan).where(f"value RLIKE {literal(path_pattern)}")
-    expected = matching.selectExpr(f"substr({path}, {start}) AS file_path")
-    return union_by_name([files, derive(expected.join(files, "file_path", "left_anti"), content="X''")])
-
-
-def _scan(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
 
 
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The listing that Spark already holds for a scan, as a table of URIs that never leaves the JVM."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings), spark)
+def read_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``content`` of what ``find_files`` finds. No other file is opened."""
+    return with_contents(find_files(spark, folder, path_pattern), folder, "stored_path").drop("stored_path")
 
 
 def as_tokens(files: DataFrame) -> DataFrame:
@@ -86,16 +107,36 @@ class PlainCsv:
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows. Null marks are null; another header or a bad value fails the job."""
         reader = self._spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        rows = by_position(reader.schema(schema).csv(glob_escaped(self._path)))
+        rows = by_position(reader.schema(schema).csv(glob_escaped(current_version(self._spark, self._path))))
         values = (null_if_marked(name) if kind == "string" else name for name, kind in rows.dtypes)
         return rows.selectExpr(*values).toDF(*schema.names)
 
+    def write_lines(self, header: Sequence[str], lines: DataFrame) -> None:
+        """``write`` for rows that are already a ``line`` of CSV each, under a header that need not suit a schema."""
+        first_line, rows_per_file = header_line(header), max(_FIELDS_PER_WIDE_FILE // len(header), 1)
+
+        def write_parts(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own_lines = (line for batch in batches for line in batch.column(0).to_pylist())
+            for number, some in enumerate(batched(own_lines, rows_per_file)):
+                with creating(f"{folder}/part-{TaskContext.get().partitionId():05}-{number:05}.csv") as file:
+                    file.write("\n".join([first_line, *some, ""]).encode())
+                yield pa.record_batch({"part": [number]})
+
+        with replacing(self._spark, qualified(self._spark, self._path)) as staged:
+            if not lines.selectExpr(visible_line("line")).mapInArrow(partial(write_parts, staged), "part long").count():
+                write_note(self._spark, f"{staged}/part-00000.csv", f"{first_line}\n")
+
+    def parsed_files(self) -> DataFrame:
+        """What ``write_lines`` stored, as ``parse_csv_files`` gives it. An unreadable file fails the job."""
+        return _all_accepted(parse_csv_files(_part_files(self._spark, self._path), "content"))
+
 
 class SealedCsv:
     """A table kept as CSV files that each have a header and are sealed as one token.
 
     Rows are encrypted before anything is written, so no plaintext ever reaches the folder. A write that fails
-    leaves the earlier version as it is.
+    leaves the earlier version as it is. If the rows have the map ``other_columns``, its entries are stored as further
+    columns, and rows with different headings go to different files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, key: Key) -> None:
@@ -111,46 +152,79 @@ class SealedCsv:
             self._writer(rows, "NULL AS row_id", f"pmod(xxhash64(row_id), {files})", files).text(staged)
 
     def write_partitions(
-        self, rows: DataFrame, column: str, numbers: Sequence[int], rows_each: int, *, keep_others: bool
+        self,
+        rows: DataFrame,
+        column: str,
+        numbers: Sequence[int],
+        rows_each: int,
+        *,
+        keep_others: bool,
+        watch: Watcher | None = None,
     ) -> None:
         """Store a folder for each of these values of ``column``, of which none has more than ``rows_each`` rows.
 
-        With ``keep_others``, stored partitions with other numbers stay as they are.
+        With ``keep_others``, stored partitions with other numbers stay as they are. ``watch`` is applied to the rows
+        after their last shuffle, and columns that it drops are not stored.
         """
         files_each = max(ceil(rows_each / ROWS_PER_SEALED_FILE), 1)
         file_number = f"{column} * {files_each}L + pmod(xxhash64(row_id), {files_each})"
         blanks = f"explode(array({literals(numbers)})) AS {column}"
-        writer = self._writer(rows, blanks, file_number, files_each * len(numbers), column).partitionBy(column)
+        writer = self._writer(rows, blanks, file_number, files_each * len(numbers), column, watch=watch)
         with (replacing_partitions if keep_others else replacing)(self._spark, self._path) as staged:
-            writer.text(staged)
+            writer.partitionBy(column).text(staged)
 
     def columns(self) -> list[str]:
         """The stored columns. All files have the same, so only one is opened."""
-        return self._opened().where("problem IS NULL").select("header").first().header
+        return self.parsed_files().where("problem IS NULL").select("header").first().header
 
     def read(self, schema: StructType, *, keep_null_marks: bool = False) -> DataFrame:
         """The stored rows, by column name. A file that does not open fails the job.
 
         With ``keep_null_marks`` every value comes back exactly as it was written, empty texts included.
         """
-        places = {name: f"c{number}" for number, name in enumerate(schema.names)}
-        records = csv_records(self._opened(), places, keep_null_marks=keep_null_marks)
-        typed = (f"CAST({places[field.name]} AS {field.dataType.simpleString()})" for field in schema)
+        others = _has_other_columns(schema)
+        fields = [field for field in schema if not (others and field.name == OTHER_COLUMNS)]
+        places = {field.name: f"c{number}" for number, field in enumerate(fields)}
+        files = self.parsed_files()
+        records = csv_records(files, places, keep_null_marks=keep_null_marks, others=others, namesakes=True)
+        typed = (f"CAST({places.get(field.name, field.name)} AS {field.dataType.simpleString()})" for field in schema)
         return records.selectExpr(*typed).toDF(*schema.names)
 
-    def _opened(self) -> DataFrame:
-        files = _scan(self._spark, [glob_escaped(self._path)]).where("startswith(_metadata.file_name, 'part-')")
-        return parse_sealed_csv_files(as_tokens(files.select("path", "content")), self._key).selectExpr(
-            "header", "records", "IF(problem IS NULL, problem, raise_error(path || ': ' || problem)) AS problem"
-        )
+    def parsed_files(self) -> DataFrame:
+        """The stored files, as ``parse_csv_files`` gives them. One that does not open fails the job."""
+        return _all_accepted(parse_sealed_csv_files(as_tokens(_part_files(self._spark, self._path)), self._key))
 
-    def _writer(self, rows: DataFrame, blanks: str, file_number: str, files: int, *kept: str) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, blanks: str, file_number: str, files: int, *kept: str, watch: Watcher | None = None
+    ) -> DataFrameWriter:
         """``blanks`` selects rows without a ``row_id``, which give even an empty folder a file with a header."""
         padded = union_by_name([rows, self._spark.sql(f"SELECT {blanks}")])
         tasks = max(min(files, self._spark.sparkContext.defaultParallelism), files // _SEALED_FILES_PER_TASK)
         # Files are dealt out to the tasks in turn. Hashing so few keys would leave some tasks with several.
         numbered = derive(padded, _file=file_number, _task=f"CAST(({file_number}) % {tasks} AS int)")
         dealt = numbered.repartitionById(tasks, "_task")
-        texts = format_csv_files(dealt, ["_task", "_file", *kept], "row_id", rows.columns)
+        watched = watch(dealt) if watch else dealt
+        keys, columns = ["_task", "_file", *kept], [column for column in rows.columns if column in watched.columns]
+        if others := _has_other_columns(rows.schema):
+            watched, keys = derive(watched, _layout=f"map_keys({OTHER_COLUMNS})"), [*keys, "_layout"]
+            columns.remove(OTHER_COLUMNS)
+        texts = format_csv_files(watched, keys, "row_id", columns, others=others)
         tokens = seal(texts, "csv_text", self._key).select(*kept, "token")
         return tokens.write.option("maxRecordsPerFile", 1)
+
+
+def _has_other_columns(schema: StructType) -> bool:
+    return OTHER_COLUMNS in schema.names and isinstance(schema[OTHER_COLUMNS].dataType, MapType)
+
+
+def _part_files(spark: SparkSession, location: str) -> DataFrame:
+    """A stored table's files, whole even while it or one of its partitions is being swapped."""
+    current = current_version(spark, location)
+    roots = [glob_escaped(root) for root in (current, *waiting_entries(spark, current))]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(roots)
+    return files.where("startswith(_metadata.file_name, 'part-')").select("path", "content")
+
+
+def _all_accepted(parsed: DataFrame) -> DataFrame:
+    failing = "IF(problem IS NULL, problem, raise_error(path || ': ' || problem)) AS problem"
+    return parsed.selectExpr("header", "records", failing)

@@ -3,33 +3,42 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from roadworthy.operators.csv_files import OTHER_COLUMNS, REJECTED, all_columns, csv_records, parse_sealed_csv_files
+from roadworthy.functions.csv_text import bare_field
+from roadworthy.operators.csv_files import REJECTED, csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import cached, derive
+from roadworthy.operators.headings import aligned_lines, united_header
 from roadworthy.operators.sealing import Key
 from roadworthy.sources.files import PlainCsv
 from roadworthy.sources.workspace import quarantine
 
 
+def dated_report(spark: SparkSession, folder: str, run_date: date) -> PlainCsv:
+    """Where a folder keeps the report of a run date."""
+    return PlainCsv(spark, folder, f"report/report_date={run_date:%Y_%m_%d}")
+
+
 def write_report(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
     """Store the rows as the report of the run date, in place of an earlier one, and read it back."""
-    label = f"{run_date:%Y_%m_%d}"
-    report = PlainCsv(rows.sparkSession, folder, f"report/report_date={label}")
+    report = dated_report(rows.sparkSession, folder, run_date)
     report.write(rows)
-    return derive(report.read(rows.schema), report_date=f"'{label}'")
+    return derive(report.read(rows.schema), report_date=f"'{run_date:%Y_%m_%d}'")
 
 
 def collate(shards: DataFrame, folder: str, run_date: date, key: Key, columns: Sequence[str]) -> DataFrame:
     """Merge sealed shards of any layout into a report, quarantining those that do not open or cannot be read.
 
-    Each record has its ``file_path`` and ``record_no``, the given columns, and any others that a shard has. If
-    those are very many, the rarest are in ``other_columns``, as a JSON object.
+    Each record has its ``file_path`` and ``record_no`` and the given columns, which are read back. After those, every
+    other heading of any shard is a column under its own name, however many there are.
     """
+    report = dated_report(shards.sparkSession, folder, run_date)
     with cached(parse_sealed_csv_files(shards.select("file_path", "token"), key)) as files:
-        named, left_over = all_columns(files, first=columns)
-        records = csv_records(files, named, others=left_over)
-        if left_over:
-            records = derive(records, **{OTHER_COLUMNS: f"to_json({OTHER_COLUMNS})"})
         quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
-        return write_report(records, folder, run_date)
+        header = united_header(files, ["file_path"], first=columns)
+        lines = derive(aligned_lines(files, header), line=f"concat_ws(',', {bare_field('file_path')}, record_no, line)")
+        report.write_lines(["file_path", "record_no", *header], lines)
+    read = {"file_path": "file_path", "record_no": "number"} | {column: column for column in columns}
+    return csv_records(report.parsed_files(), read).selectExpr(
+        "file_path", "CAST(number AS bigint) AS record_no", *columns, f"'{run_date:%Y_%m_%d}' AS report_date"
+    )

@@ -1,22 +1,34 @@
 """Where a check keeps its results: ``shards/month=Jun/shard=7/``, each shard a folder of sealed CSV files."""
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple
 from datetime import date
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadworthy.operators.error_causes import CauseTally
 from roadworthy.operators.sealing import Key
 from roadworthy.operators.shards import ShardPlan
 from roadworthy.sources.files import SealedCsv
-from roadworthy.sources.workspace import find_paths, write_marker
+from roadworthy.sources.workspace import (
+    current_version,
+    find_paths,
+    finish_replacing,
+    read_note,
+    write_marker,
+    write_note,
+)
 
 # Spelled out because strftime would follow the machine's language.
 _MONTH_LABELS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
+_COUNTS = pa.schema({"cause": pa.string(), "roster_rows": pa.int64(), "first_row_id": pa.int64()})
+
 
 class ShardStore:
     """One month's shards in a job's folder. Other months are never touched."""
@@ -28,6 +40,7 @@ class ShardStore:
         self._key = key
         self._month = SealedCsv(spark, f"{folder}/shards", f"month={self.month_label}", key)
         self._attempts = f"{folder}/shards/_attempts"
+        self._counts = f"{self.path}/_ERROR_COUNTS_{run_date}"
         self._run_date = run_date
 
     def write(
@@ -35,10 +48,28 @@ class ShardStore:
     ) -> None:
         """Store the rows of all shards, or of some, in place of the whole month or, with ``keep_others``, of those."""
         numbers = range(plan.shard_count) if shards is None else shards
+        self._finish_swapping()
         self._month.write_partitions(plan.label(rows), "shard", numbers, plan.shard_size, keep_others=keep_others)
 
+    def write_counted(self, rows: DataFrame, plan: ShardPlan) -> None:
+        """``write`` for all shards, from rows with a ``_cause``. Only the counts of those are stored with them."""
+        tally, numbers = CauseTally(), range(plan.shard_count)
+        labelled = plan.label(rows)
+        self._month.write_partitions(labelled, "shard", numbers, plan.shard_size, keep_others=False, watch=tally.watch)
+        write_note(self._spark, self._counts, json.dumps(tally.counts(plan.row_count)))
+
+    def error_counts(self) -> DataFrame:
+        """The counts that were stored with this date's run: ``cause``, ``roster_rows`` and ``first_row_id``."""
+        counts = json.loads(read_note(self._spark, self._counts))
+        return self._spark.createDataFrame(pa.Table.from_pylist(counts, _COUNTS))
+
+    def parsed_files(self) -> DataFrame:
+        """The files of all shards, as ``parse_csv_files`` gives them."""
+        return self._month.parsed_files()
+
     def write_shard(self, rows: DataFrame, plan: ShardPlan, shard: int) -> None:
         """Replace one shard. Different shards can be written at the same time."""
+        self._finish_swapping()
         self._shard(shard).write(plan.label(rows), plan.shard_size)
 
     def read(self, schema: StructType, shard: int | None = None) -> DataFrame:
@@ -65,4 +96,8 @@ class ShardStore:
         return f"{self._run_date}_{sha256(repr(astuple(plan)).encode()).hexdigest()[:12]}"
 
     def _shard(self, shard: int) -> SealedCsv:
-        return SealedCsv(self._spark, self.path, f"shard={shard}", self._key)
+        return SealedCsv(self._spark, current_version(self._spark, self.path), f"shard={shard}", self._key)
+
+    def _finish_swapping(self) -> None:
+        """A shard that is written into a month that a stop has left half swapped would hide all its others."""
+        finish_replacing(self._spark, *self.path.rsplit("/", 1))

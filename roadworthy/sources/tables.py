@@ -25,7 +25,7 @@ CHECKED_COLUMNS = ("nric", "birth", "type", "car_type", "vl_expiry_date")
 
 # The columns that checks and their writers add, and that a roster's own must give way to.
 _ADDED_COLUMNS = ("expiry", "source", "remark", "remarks", "shard", "attempt", "report_date", "copy_kind")
-_WRITER_COLUMNS = ("_file", "_task")
+_WRITER_COLUMNS = ("_file", "_task", "_cause")
 
 SCHEMAS = {
     "drivers": f"row_id bigint, {ROSTER_SCHEMA}",

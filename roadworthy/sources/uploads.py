@@ -13,7 +13,7 @@ def read_uploads(spark: SparkSession, data_dir: str, csv_folder: str | None = No
     """One row per upload, with ``file_id``, ``channel``, ``uploaded_at`` and ``csv_text``.
 
     In a landing folder, a ``.csv`` file's id is its path, its channel is the path's first folder, and it counts
-    as uploaded when it was last modified. A file of no length has no time, and so is never the newest.
+    as uploaded when it was last modified.
     """
     if csv_folder is None:
         return read_table(spark, data_dir, "roster_files").drop("file_name")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
 from hashlib import sha256
-from itertools import groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
@@ -245,6 +245,56 @@ class BruteForce(Tables):
             for record in formats.named_records(file["content"], ROSTER, typed=True) or ():
                 yield file | self.check(record)
 
+    def compliance_check_indexed(self):
+        return self.compliance_check()
+
+    def roster_lines(self):
+        rows = sorted(self.table("drivers"), key=itemgetter("row_id"))
+        return [f"{formats.csv_line(fields)}\n".encode() for fields in [ROSTER, *map(itemgetter(*ROSTER), rows)]]
+
+    def large_sealed_roster(self):
+        lines = self.roster_lines()
+        *offsets, size = accumulate(map(len, lines))
+        sealed = {"token_length": ceil((57 + (size // 16 + 1) * 16) / 3) * 4}
+        records = formats.named_records(b"".join(lines), ROSTER, typed=True)
+        return [self.check(record) | sealed | {"byte_offset": offset} for record, offset in zip(records, offsets)]
+
+    def run_error_counts(self):
+        def cause(row):
+            if not is_valid(row):
+                return "invalid_birth" if nric_ok(row["nric"]) else "invalid_nric"
+            if row["remarks"] != "Error":
+                return "none"
+            if (response := self.latest(row)) is NO_RESPONSE:
+                return "no_response"
+            return formats.body_fault(response["body"]) if response["outcome"] == "error" else "bad_list"
+
+        by_cause = grouped(self.compliance_check(), cause)
+        errors = ["no_response", "no_body", "not_json", "not_object", "bad_status", "bad_list"]
+        for name in ["invalid_nric", "invalid_birth", "none", *errors]:
+            ids = values(by_cause.get(name, []), "row_id")
+            yield {"run_date": RUN_DATE, "cause": name, "roster_rows": len(ids), "first_row_id": min(ids, default=None)}
+
+    def repair_archived_runs(self):
+        listing = itemgetter("driver_id", "nric", "birth")
+
+        def sound_rows(copy, share):
+            content = copy["content"] or fernet.open_token(copy["token"], fernet.KEYS["old"])
+            header, _ = formats.read_csv(content) or ([], [])
+            rows = formats.named_records(content, [*ROSTER, "expiry", "remarks"])
+            is_sound = {"expiry", "remarks"} <= set(header) and list(map(listing, rows)) == list(map(listing, share))
+            return [row | {"source_path": copy["file_path"]} for row in rows] if is_sound else None
+
+        for run, files in grouped(self.archive(), "run_name").items():
+            content = next((file["content"] for file in files if file["file_path"] == f"{run}/drivers.csv"), None)
+            roster = formats.named_records(content, ROSTER, typed=True) or []
+            newest_first = sorted(files, key=itemgetter("modified_at", "file_path"), reverse=True)
+            for shard, share in enumerate(batched(roster, len(roster) // 40 + 1)):
+                copies = (file for file in newest_first if file["is_shard"] and file["number"] == shard)
+                kept = next(filter(None, (sound_rows(copy, share) for copy in copies)), None)
+                for record, row in zip(share, kept or (self.check(record) | {"source_path": None} for record in share)):
+                    yield row | {"run_name": run, "shard": shard, "record_no": record["record_no"]}
+
     def monthly_run(self):
         return [self.check(row) | {"report_date": "2026_06_30"} for row in self.extract_roster()]
 
@@ -473,10 +523,18 @@ class BruteForce(Tables):
             if kinds == {"boolean"}:
                 readers[name] = lambda text: text.lower() == "true"
         for file in self.uploads():
-            for record in formats.named_records(file["csv_text"], readers) or ():
-                yield file | record | {
-                    name or "_": record[name] and read(record[name]) for name, read in readers.items()
-                }
+            header, _ = formats.read_csv(file["csv_text"]) or ([], [])
+            for record in formats.named_records(file["csv_text"], header) or ():
+                members = {name: record[name] and readers[name](record[name]) for name in header}
+                yield file | {"record_no": record["record_no"], "record": members}
+
+    def uploads_union_report(self):
+        files = sorted(self.table("roster_files"), key=itemgetter("file_id"))
+        tables = [table for file in files if (table := formats.read_csv(file["csv_text"]))]
+        headings = list(dict.fromkeys(name for header, _ in tables for name in header))
+        records = [dict(zip(header[::-1], row[::-1])) for header, rows in tables for row in rows]
+        lines = [headings, *(map(record.get, headings) for record in records)] if tables else []
+        return [{"line_no": number, "csv_line": formats.csv_line(line)} for number, line in enumerate(lines)]
 
     def depot_check(self):
         central = grouped(self.table("drivers"), "driver_id")

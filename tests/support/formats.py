@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import cache
 from html.parser import HTMLParser
+from itertools import count, product
 from typing import NamedTuple
 
 NULL_MARKS = {"", "#N/A N/A", *"NA N/A n/a <NA> #NA #N/A NULL null None NaN nan -NaN -nan".split()}
@@ -106,10 +107,24 @@ def named_records(content, columns, typed=False):
     return records
 
 
+def csv_line(fields):
+    texts = ["" if field is None else str(field) for field in fields]
+    written = ('"' + text.replace('"', '""') + '"' if re.search('[",\r\n]', text) else text for text in texts)
+    return ",".join(written) or '""'
+
+
 def is_integer(text):
     return bool(re.fullmatch(r" *[+-]?[0-9]+ *", text)) and -(2**63) <= int(text) < 2**63
 
 
+def body_fault(body):
+    """Why a body whose outcome is an error has it."""
+    try:
+        return "bad_status" if isinstance(json.loads(body or "", parse_constant=int), dict) else "not_object"
+    except ValueError:
+        return "not_json" if body else "no_body"
+
+
 def json_object(body):
     try:
         value = json.loads(body or "", parse_constant=int)
@@ -196,3 +211,16 @@ def read_html(page):
         Licence(*(None if row.get(name) in NULL_MARKS else row.get(name) for name in headings)) for row in named
     ]
     return Answer("ok", tuple(licences), tuple(name for name in headings if name not in header))
+
+
+def filled_grid(table):
+    """For rows of (text, rowspan, colspan): each covered place's text, and whether its cell starts elsewhere."""
+    grid = {}
+    for row, cells in enumerate(table):
+        for text, rows, columns in cells:
+            left = next(column for column in count() if (row, column) not in grid)
+            for place in product(range(row, row + rows), range(left, left + columns)):
+                if place in grid:
+                    return None
+                grid[place] = (text, place != (row, left))
+    return grid

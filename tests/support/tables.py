@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import VariantVal
 
 _TEXT, _LONG, _INT, _TIME = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us", "UTC")
 _ROSTER = {
@@ -61,7 +62,10 @@ def read_rows(path):
 
 
 def rows_of(frame):
-    return frame.toArrow().to_pylist()
+    rows = frame.toArrow().to_pylist()
+    for name in (name for name, kind in frame.dtypes if kind == "variant"):
+        rows = [row | {name: VariantVal(**row[name]).toPython()} for row in rows]
+    return rows
 
 
 def assert_same_rows(frame, expected):
@@ -84,4 +88,6 @@ def _comparable(value):
         return float(f"{value:.10g}")
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
+    if isinstance(value, dict):
+        return frozenset((name, type(member), _comparable(member)) for name, member in value.items())
     return tuple(value) if isinstance(value, list) else value

@@ -1,18 +1,21 @@
 """A CSV heading is data: it is never evaluated, and however many there are, no field is lost."""
 
-import json
 from datetime import UTC, datetime
 
 import pytest
 
 from roadworthy.functions.sql import quoted
+from roadworthy.operators.headings import with_members
 from roadworthy.plans.archive import collate_report
-from roadworthy.plans.uploads import csv_load_inferred, depot_check
+from roadworthy.plans.passthrough import passthrough_run
+from roadworthy.plans.uploads import csv_load_inferred, depot_check, uploads_union_report
+from roadworthy.sources import files
+from roadworthy.sources.large_file import Cutting
 from roadworthy.streaming.files import stream_shard_collation
 from tests.support import formats
 from tests.support.examples import account
-from tests.support.fernet import make_token
-from tests.support.tables import read_rows, rows_of, write_tables
+from tests.support.fernet import make_token, open_token
+from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
 
 NOON = datetime(2026, 6, 1, 12, tzinfo=UTC)
 
@@ -47,30 +50,95 @@ def hostile(tmp_path_factory):
 
 
 def assert_all_fields_kept(records):
-    """Each record must have exactly its file's fields, in columns of their own or in ``other_columns``."""
-    found = [
-        {name: value for name, value in (record | dict(record["other_columns"])).items() if str(value).startswith("v")}
-        for record in records
-    ]
+    """Each record must have exactly its file's fields, under their own headings."""
+    found = [{name: value for name, value in record.items() if str(value).startswith("v")} for record in records]
     assert sorted(found, key=len) == [fields_of(HOSTILE), fields_of(WIDE)]
 
 
+def records_in(contents):
+    tables = map(formats.read_csv, contents)
+    return [dict(zip(header, record)) for header, records in tables for record in records]
+
+
 def test_loading_keeps_every_heading_verbatim(spark, hostile):
-    loaded = csv_load_inferred(spark, hostile)
-    assert set(HOSTILE) < set(loaded.columns)
-    assert_all_fields_kept(rows_of(loaded))
+    loaded = with_members(csv_load_inferred(spark, hostile), dict.fromkeys(HOSTILE, "string"))
+    rows = sorted(rows_of(loaded), key=lambda row: row["file_id"])
+    assert_all_fields_kept(row["record"] for row in rows)
+    assert rows[0] == rows[0] | fields_of(HOSTILE)
+
+
+@pytest.mark.parametrize("width", [5, 5_000])
+def test_every_heading_is_typed_and_no_upload_displaces_another(spark, tmp_path, width):
+    junk = ",".join(f"junk{number}" for number in range(width))
+    texts = ["nric,car_type,Car_Type,ok\nA,3001,1,TRUE\n", f"{junk},{junk}\n", f"{junk},Car_Type\n{'7,' * width}2.5\n"]
+    loaded = csv_load_inferred(spark, tables_with(tmp_path, *texts), folder=tmp_path)
+    expected = [
+        {"record": {"nric": "A", "car_type": 3001, "Car_Type": 1.0, "ok": True}},
+        {"record": dict.fromkeys(junk.split(","), 7) | {"Car_Type": 2.5}},
+    ]
+    assert_same_rows(loaded.select("record"), expected)
+    types = {row["heading"]: (row["data_type"], row["files"]) for row in read_rows(tmp_path / "heading_types")}
+    assert (len(types), types["Car_Type"], types["junk4"]) == (width + 4, ("double", 2), ("bigint", 2))
 
 
 def test_the_report_keeps_every_heading_verbatim(spark, hostile, tmp_path):
     assert len(collate_report(spark, hostile, folder=tmp_path).collect()) == 2
+    assert_all_fields_kept(records_in(path.read_bytes() for path in tmp_path.glob("report/report_date=*/*.csv")))
+
+
+def test_every_file_of_a_long_report_has_the_whole_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_FIELDS_PER_WIDE_FILE", 50)
+    data_dir = tables_with(tmp_path, "nric,file_path\n" + "".join(f"{number},own\n" for number in range(10)))
+    report = collate_report(spark, data_dir, folder=tmp_path).select("file_path", "record_no", "nric")
+    assert sorted(report.collect()) == [("run/licence_check_Jun_0.csv", at + 1, str(at)) for at in range(10)]
     tables = [formats.read_csv(path.read_bytes()) for path in tmp_path.glob("report/report_date=*/*.csv")]
-    records = [dict(zip(header, record)) for header, records in tables for record in records]
-    assert_all_fields_kept(record | {"other_columns": json.loads(record["other_columns"])} for record in records)
+    assert sorted(len(records) for _, records in tables if records) == [1, 3, 3, 3]
+    assert {(header[-1], record[-1]) for header, records in tables for record in records} == {("file_path", "own")}
 
 
 def test_the_streamed_report_keeps_every_heading_verbatim(spark, hostile, tmp_path):
     stream_shard_collation(spark, hostile, folder=tmp_path)
-    assert_all_fields_kept(read_rows(tmp_path / "report"))
+    assert_all_fields_kept(dict(row["other_columns"]) for row in read_rows(tmp_path / "report"))
+
+
+def test_the_merged_uploads_keep_every_heading_verbatim(spark, hostile, tmp_path):
+    lines = sorted(uploads_union_report(spark, hostile, folder=tmp_path, cutting=Cutting(30_000, 4096)).collect())
+    stored = (tmp_path / "uploads.csv").read_bytes()
+    assert stored.decode() == "".join(f"{line}\n" for _, line in lines)
+    assert_all_fields_kept(records_in([stored]))
+
+
+@pytest.mark.parametrize(
+    "texts, merged",
+    [
+        (["b,NA,b\n1,2,3\nNA\n", 'x,"\n', '"a\r\n",,B\n"4,",5,6\n'], 'b,NA,"a\r\n",,B\n1,2,,,\n,,,,\n,,"4,",5,6\n'),
+        (['""\nNULL\nx\n'], '""\n""\nx\n'),
+        (["\ufeff\ufeffa\n"], "\ufeffa\n"),
+    ],
+)
+def test_merging_again_replaces_the_one_file(spark, tmp_path, texts, merged):
+    (tmp_path / "uploads.csv").write_text("earlier\n")
+    lines = sorted(uploads_union_report(spark, tables_with(tmp_path / "data", *texts), folder=tmp_path).collect())
+    assert (tmp_path / "uploads.csv").read_bytes().decode() == merged == "".join(f"{line}\n" for _, line in lines)
+    assert [row["problem"] for row in read_rows(tmp_path / "quarantine")] == ["ends inside quotes"] * (len(texts) > 1)
+
+
+def test_extra_columns_are_real_columns_in_snapshot_shards_and_report(spark, tmp_path):
+    texts = [f"nric,birth,vl_expiry_date,{csv_with(headings)}".replace("\nv", "\n,,,v") for headings in (HOSTILE, WIDE)]
+    report = rows_of(passthrough_run(spark, tables_with(tmp_path / "data", *texts), folder=tmp_path, shard_count=2))
+    assert_all_fields_kept(dict(zip(row["extra_columns"], row["extra_values"])) for row in report)
+    for stage in ("sealed_roster", "shards"):
+        tokens = (path.read_text().strip() for path in tmp_path.glob(f"2026_06_30/{stage}/**/part-*"))
+        assert_all_fields_kept(records_in(map(open_token, tokens)))
+    assert_all_fields_kept(records_in(path.read_bytes() for path in tmp_path.glob("report/report_date=*/*.csv")))
+
+
+def test_an_extra_column_may_be_named_like_one_that_the_run_adds(spark, tmp_path):
+    extras = ["", "extra_columns", "file_id", "other_columns", "record_no", "row_id", "shard"]
+    data_dir = tables_with(tmp_path, csv_with(["nric", "birth", "vl_expiry_date", *extras]))
+    row = passthrough_run(spark, data_dir, shard_count=1).first()
+    assert (row.file_id, row.record_no, row.extra_columns) == (0, 1, extras)
+    assert row.extra_values == [f"v{number}" for number in range(3, 10)]
 
 
 def test_a_name_that_spark_would_expand_never_becomes_sql():
@@ -79,8 +147,8 @@ def test_a_name_that_spark_would_expand_never_becomes_sql():
 
 
 def test_a_repeated_heading_is_typed_by_the_column_that_is_loaded(spark, tmp_path):
-    loaded = csv_load_inferred(spark, tables_with(tmp_path, "a,a\n1,x\n2,y\n")).select("a")
-    assert (loaded.dtypes, sorted(loaded.collect())) == ([("a", "bigint")], [(1,), (2,)])
+    loaded = csv_load_inferred(spark, tables_with(tmp_path, "a,a\n1,x\n2,y\n")).select("record")
+    assert_same_rows(loaded, [{"record": {"a": 1}}, {"record": {"a": 2}}])
 
 
 def test_a_depots_account_is_matched_as_a_number(spark, tmp_path):

@@ -1,8 +1,6 @@
 """The physical plans have the properties that large inputs depend on."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
@@ -11,6 +9,7 @@ from roadworthy.operators.shards import plan_shards
 from roadworthy.plans.inputs import checked_roster, portal_answers, registry_answers
 from roadworthy.sources.tables import read_table
 from tests.support.examples import account, response
+from tests.support.plans import executed_plan
 from tests.support.rules import TDVL
 from tests.support.tables import assert_same_rows, write_tables
 
@@ -32,13 +31,6 @@ JOIN_HEAVY_JOBS = [
 ]
 
 
-def executed_plan(frame):
-    frame.collect()
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(scope="module")
 def as_if_large(spark):
     """A session in which nothing is small enough to broadcast and a few kilobytes make a partition skewed."""
