@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadworthy.llm import warc_records
 from roadworthy.llm.tasks import CHUNK_BYTES, as_list, text_bytes
 from roadworthy.llm.warc_records import Record
-from roadworthy.operators.frames import aggregate, balanced_join, no_rows, shuffle_partitions
+from roadworthy.operators.frames import aggregate, balanced_join, derive, no_rows, shuffle_partitions
 from roadworthy.sources.storage import creating, open_file
 from roadworthy.sources.workspace import glob_escaped, qualified
 
@@ -100,13 +100,14 @@ def normalise_archives(
     copies = no_rows(spark, _REVISITS) if revisits is None else revisits
     orders = sources.unionByName(copies.withColumnRenamed("archive", "source"), allowMissingColumns=True)
     # A few small rows stand for a whole file's work, so Spark must not merge the partitions for being small.
-    by_source = orders.repartition(shuffle_partitions(orders), "source").groupBy("source")
+    tasks = shuffle_partitions(orders)
+    dealt = derive(orders, task=f"pmod(hash(source), {tasks})").repartitionById(tasks, "task")
     target = qualified(spark, folder)
 
     def normalise(own_orders: pa.Table) -> pa.Table:
         return _normalise(target, level, own_orders)
 
-    return _commit(by_source.applyInArrow(normalise, from_arrow_schema(_NORMALISED)), folder)
+    return _commit(dealt.groupBy("task", "source").applyInArrow(normalise, from_arrow_schema(_NORMALISED)), folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
