@@ -13,12 +13,16 @@ ABSENT = "Absent"
 
 def observed_standings(responses: DataFrame) -> DataFrame:
     """One row per distinct usable response, with ``standings``: each listed licence type's best status."""
+    return standings_of(responses).dropDuplicates(["response_id"])
+
+
+def standings_of(responses: DataFrame) -> DataFrame:
+    """``observed_standings`` with a row for every copy of a response, which needs no shuffle."""
     statuses = "filter(licences, licence -> licence.licence_type = listed).licence_status"
     standing = first_ranked_status(statuses, text_array([VALID, *RANKED_STATUSES]))
     entries = f"transform(array_distinct(array_compact(licences.licence_type)), listed -> struct(listed, {standing}))"
     usable = parse_responses(responses.where(HAS_IDENTITY)).where("outcome = 'ok'")
-    observed = usable.selectExpr(*IDENTITY, *RESPONSE_ORDER, f"map_from_entries({entries}) AS standings")
-    return observed.dropDuplicates(["response_id"])
+    return usable.selectExpr(*IDENTITY, *RESPONSE_ORDER, f"map_from_entries({entries}) AS standings")
 
 
 def standing_changes(observations: DataFrame) -> DataFrame:

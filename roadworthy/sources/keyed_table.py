@@ -60,6 +60,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.version >= 0
 
+    @property
+    def parts(self) -> list[int]:
+        """The parts that have been written to."""
+        return sorted(self._note["parts"])
+
     def read(self, parts: Iterable[int] | None = None, *, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version, of all parts or of some. No other part is opened."""
         if not self.exists:

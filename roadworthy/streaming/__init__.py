@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-Lookups arrive days late and more than once, and none may be dropped, which rules out watermarks. State is kept
-in tables that are cut into parts, by day or by a hash of the person, and a batch opens only the parts it touches.
+Lookups arrive days late and more than once, and none may be dropped, which rules out watermarks. What must be known
+about each person is in Spark's state store. Histories are in tables that are cut by day, of which a batch opens only
+the days that its rows can affect.
 
 Every write is tied to its batch number and can be repeated. A job that is started again on the same ``folder``
 carries on where it stopped, and its result depends on neither arrival order nor batch boundaries.

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.dates import utc_day_number
 from roadworthy.functions.identity import IDENTITY
 from roadworthy.functions.sql import names
-from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, latest, probably_in
+from roadworthy.operators.frames import aggregate, balanced_join, cached, derive, probably_in
 from roadworthy.operators.responses import RESPONSE_ORDER
-from roadworthy.operators.standings import observed_standings, standing_changes
+from roadworthy.operators.standings import standing_changes, standings_of
 from roadworthy.operators.timeline import Previous, along_timeline
 from roadworthy.policy import VALID
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import stream_table
 from roadworthy.sources.workspace import job_folder
-from roadworthy.streaming.runner import Schedule, run_stream
+from roadworthy.streaming.runner import Schedule, run_stateful_stream
+from roadworthy.streaming.state import previous_latest
 
 _ALERT_KEY = ["response_id", "licence_type"]
 _OBSERVATION = (*IDENTITY, *RESPONSE_ORDER, "standings")
@@ -28,57 +29,43 @@ def stream_licence_alerts(
     that the following answer raised.
     """
     folder = job_folder(spark, folder, "stream_licence_alerts")
-    timelines = _Timelines(spark, folder)
-    alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY, hashed_by=IDENTITY)
+    all_pairs = KeyedTable(spark, folder, "observation_pairs", ["response_id"], dated_by="fetched_at")
+    alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY, dated_by="detected_at")
 
-    def store_batch(responses: DataFrame, batch: int) -> None:
-        with cached(observed_standings(responses)) as new, cached(timelines.pairs_with(new)) as pairs:
+    def store_batch(observations: DataFrame, batch: int) -> None:
+        new, latest = (observations.where(f"is_new = {is_new}").drop("is_new") for is_new in (True, False))
+        with cached(_pairs_with(new, latest, all_pairs)) as pairs:
             raised, withdrawn = _lost_licences(pairs), None
             if alerts.exists:
-                redone = alerts.read(alerts.parts_of(new)).join(pairs, "response_id", "left_semi")
-                withdrawn = redone.join(raised, _ALERT_KEY, "left_anti")
-            # Each table is written before those that it was computed from, so that a repeated batch finds them as
-            # they were.
+                redone = alerts.read(alerts.parts_of(derive(pairs, detected_at="fetched_at")))
+                withdrawn = redone.join(pairs, "response_id", "left_semi").join(raised, _ALERT_KEY, "left_anti")
+            # The alerts are written before the pairs that they were computed from, so that a repeated batch finds
+            # those as they were.
             alerts.merge(raised, deletes=withdrawn, version=batch)
-            timelines.store(new, pairs, batch)
+            all_pairs.merge(pairs, version=batch)
 
-    log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
-    run_stream(log, folder, store_batch, schedule)
+    observed = standings_of(stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch))
+    both = derive(observed, is_new="true").unionByName(derive(previous_latest(observed, ["standings"]), is_new="false"))
+    run_stateful_stream(both, folder, store_batch, schedule)
     return alerts.read()
 
 
-class _Timelines:
-    """Everyone's observations, stored so that a batch finds the neighbours of its own without reading them all.
+def _pairs_with(new: DataFrame, latest: DataFrame, all_pairs: KeyedTable) -> DataFrame:
+    """The new observations and the stored ones that follow them, each with its ``previous``.
 
-    One table has each person's latest. The other has every pair of consecutive ones, filed under the later
-    one's day. Whatever stood at some time is thus either the latest, or the earlier half of a pair that is filed
-    between that time and the latest. Only a late observation needs the pairs.
+    ``latest`` is what the state store had for the same people. The table has every pair of consecutive observations,
+    filed under the later one's day. Whatever stood at some time is thus either the latest, or the earlier half of a
+    pair that is filed between that time and the latest. Only a late observation needs the table.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._latest = KeyedTable(spark, folder, "latest_observations", IDENTITY)
-        self._pairs = KeyedTable(spark, folder, "observation_pairs", ["response_id"], dated_by="fetched_at")
-
-    def pairs_with(self, new: DataFrame) -> DataFrame:
-        """The new observations and the stored ones that follow them, each with its ``previous``."""
-        previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
-        timeline = along_timeline(self._with_neighbours(new), IDENTITY, RESPONSE_ORDER, previous=previous)
-        return timeline.where("previous IS NOT NULL")
-
-    def store(self, new: DataFrame, pairs: DataFrame, batch: int) -> None:
-        self._pairs.merge(pairs, version=batch)
-        self._latest.merge(latest(self._latest.with_stored(new), IDENTITY, RESPONSE_ORDER), version=batch)
-
-    def _with_neighbours(self, new: DataFrame) -> DataFrame:
-        if not self._latest.exists:
-            return new
-        stored = self._latest.read(self._latest.parts_of(new))
-        ends = balanced_join(new, stored.selectExpr(*IDENTITY, "fetched_at AS latest_at"), IDENTITY)
+    if all_pairs.exists:
+        ends = balanced_join(new, latest.selectExpr(*IDENTITY, "fetched_at AS latest_at"), IDENTITY)
         days = f"explode(sequence({utc_day_number('fetched_at')}, {utc_day_number('latest_at')}))"
         late_days = [day for [day] in ends.where("fetched_at <= latest_at").selectExpr(days).distinct().collect()]
-        superseded = self._pairs.read(late_days).select(*IDENTITY, "previous.*")
-        neighbours = _neighbours(new, probably_in(stored.unionByName(superseded), new, IDENTITY))
-        return new.unionByName(neighbours).dropDuplicates(["response_id"])
+        superseded = probably_in(all_pairs.read(late_days).select(*IDENTITY, "previous.*"), new, IDENTITY)
+        new = new.unionByName(_neighbours(new, latest.unionByName(superseded)))
+    previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
+    timeline = along_timeline(new.dropDuplicates(["response_id"]), IDENTITY, RESPONSE_ORDER, previous=previous)
+    return timeline.where("previous IS NOT NULL")
 
 
 def _neighbours(new: DataFrame, stored: DataFrame) -> DataFrame:

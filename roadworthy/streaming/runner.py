@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from roadworthy.operators.frames import no_rows
+from roadworthy.operators.frames import cached, no_rows
 from roadworthy.sources.workspace import has_paths, replacing
 
 _STORED_BATCHES = "*/{table_version=*,*/batch=*}"
@@ -49,6 +49,20 @@ def run_stream(
         store_batch(no_rows(spark, stream.schema), 0)
 
 
+def run_stateful_stream(
+    stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None], schedule: Schedule
+) -> None:
+    """``run_stream`` for a stream that keeps state and gives what has changed."""
+
+    def store_whole(changes: DataFrame, batch: int) -> None:
+        # Computing a batch is what commits its state, so that is done once and in full, whatever the job reads.
+        with cached(changes):
+            changes.count()
+            store_batch(changes, batch)
+
+    run_stream(stream, folder, store_whole, schedule, "update")
+
+
 def append_batch(rows: DataFrame, folder: str, name: str, batch: int) -> None:
     """Add a batch to the Parquet table ``name``. A batch that is passed again takes its own place."""
     with replacing(rows.sparkSession, f"{folder}/{name}/batch={batch}") as staged:

@@ -1,7 +1,5 @@
 """Watches the flow of lookups as it happens: its health over time, and bursts of repeated requests."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.dates import time_slot, utc_day_number
@@ -12,11 +10,12 @@ from roadworthy.operators.responses import classify_responses
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import stream_table
 from roadworthy.sources.workspace import job_folder
-from roadworthy.streaming.runner import Schedule, run_stream
+from roadworthy.streaming.runner import Schedule, run_stateful_stream, run_stream
+from roadworthy.streaming.state import first_arrivals_nearby
 
 BURST_GAP_SECONDS = 600
 
-_BURST_KEY = [*IDENTITY, "started_at"]
+_BURST_KEY = [*IDENTITY, "started_at", "ended_at"]
 _LOOKUP_COLUMNS = ("response_id", *IDENTITY, "fetched_at", "latency_ms", "outcome")
 _WINDOW_SUMS = {
     "lookups": "count(*)",
@@ -36,8 +35,9 @@ def stream_lookup_health(
     """
     folder = job_folder(spark, folder, "stream_lookup_health")
     windows = KeyedTable(spark, folder, "health_windows", ["window_start"])
+    seen = KeyedTable(spark, folder, "seen_lookups", ["response_id"], dated_by="fetched_at")
 
-    def add_lookups(new: DataFrame, seen: KeyedTable, batch: int) -> None:
+    def add_lookups(new: DataFrame, batch: int) -> None:
         windowed = derive(new, window_start="window(fetched_at, '1 hour', '15 minutes').start")
         added = aggregate(windowed, ["window_start"], max_latency_ms="max(latency_ms)", **_WINDOW_SUMS)
         totals = aggregate(
@@ -48,7 +48,18 @@ def stream_lookup_health(
         )
         windows.merge(totals, version=batch)
 
-    _for_each_batch_of_lookups(spark, data_dir, folder, schedule, add_lookups)
+    def store_batch(responses: DataFrame, batch: int) -> None:
+        lookups = classify_responses(responses).select(*_LOOKUP_COLUMNS).distinct()
+        # Copies of a response share their day, so that is where a batch looks for them.
+        if seen.exists:
+            lookups = lookups.join(seen.read(seen.parts_of(responses)), "response_id", "left_anti")
+        # The new lookups are stored last, so a batch that is repeated after a stop finds the same ones new.
+        with cached(lookups) as new:
+            add_lookups(new, batch)
+            seen.merge(new, version=batch)
+
+    log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
+    run_stream(log, folder, store_batch, schedule)
     return windows.read().selectExpr(
         "window_start",
         "lookups",
@@ -65,54 +76,35 @@ def stream_retry_bursts(
 ) -> DataFrame:
     """Keep the table ``bursts``: two or more lookups of one person, each at most ten minutes after the last.
 
-    Bursts show retry storms and wasted requests. A late response may start or extend one, or join two.
+    Bursts show retry storms and wasted requests. A late response may start or extend one, or join two. The state store
+    tells which lookups are new and which earlier ones stood alone near them. Bursts are filed under the day on which
+    they end, so a batch opens only the days since its earliest new lookup.
     """
     folder = job_folder(spark, folder, "stream_retry_bursts")
-    bursts = KeyedTable(spark, folder, "bursts", _BURST_KEY, hashed_by=IDENTITY)
+    bursts = KeyedTable(spark, folder, "bursts", _BURST_KEY, dated_by="ended_at")
 
-    def add_lookups(new: DataFrame, seen: KeyedTable, batch: int) -> None:
+    def store_batch(lookups: DataFrame, batch: int) -> None:
+        new = lookups.where("is_new")
         pieces = _burst_pieces(new)
-        if not seen.exists:
+        if not bursts.exists:
             bursts.replace(_joined_up(pieces), version=batch)
             return
-        reopened = _within_reach(probably_in(bursts.read(bursts.parts_of(new)), new, IDENTITY), pieces)
-        reach = (utc_day_number(f"fetched_at {sign} INTERVAL {BURST_GAP_SECONDS} SECONDS") for sign in "-+")
-        days = [day for [day] in new.selectExpr(f"explode(array({', '.join(reach)}))").distinct().collect()]
-        earlier = probably_in(seen.read(days), new, IDENTITY)
+        [first_day] = new.selectExpr(utc_day_number(f"min(fetched_at) - INTERVAL {BURST_GAP_SECONDS} SECONDS")).first()
+        recent = bursts.read([day for day in bursts.parts if first_day is not None and day >= first_day])
+        reopened = _within_reach(probably_in(recent, new, IDENTITY), pieces)
+        # Two lookups in one slot make a burst, so one that has stood alone so far was the first to arrive in its slot.
+        earlier = lookups.where("NOT is_new").join(new, "response_id", "left_anti")
         known = _with_lone_lookups(reopened, _within_reach(_burst_pieces(earlier), pieces))
         with cached(_joined_up(pieces.unionByName(known))) as joined:
-            bursts.merge(joined, deletes=reopened.join(joined, _BURST_KEY, "left_anti"), version=batch)
-
-    _for_each_batch_of_lookups(spark, data_dir, folder, schedule, add_lookups)
-    return bursts.read().selectExpr(
-        *_BURST_KEY, "last.fetched_at AS ended_at", "lookups", "errors", "last.outcome AS last_outcome"
-    )
-
-
-def _for_each_batch_of_lookups(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    schedule: Schedule,
-    add_lookups: Callable[[DataFrame, KeyedTable, int], None],
-) -> None:
-    """Stream the log, passing on each batch's new lookups and the table of the earlier ones, which is cut by day.
-
-    Copies of a response share their day, so that is where a batch looks for them. The new lookups are stored last,
-    so a batch that is repeated after a stop finds the same ones new.
-    """
-    seen = KeyedTable(spark, folder, "seen_lookups", ["response_id"], dated_by="fetched_at")
-
-    def store_batch(responses: DataFrame, batch: int) -> None:
-        lookups = classify_responses(responses).select(*_LOOKUP_COLUMNS).distinct()
-        if seen.exists:
-            lookups = lookups.join(seen.read(seen.parts_of(responses)), "response_id", "left_anti")
-        with cached(lookups) as new:
-            add_lookups(new, seen, batch)
-            seen.merge(new, version=batch)
+            outgrown = derive(reopened, ended_at="last.fetched_at").join(joined, _BURST_KEY, "left_anti")
+            bursts.merge(joined, deletes=outgrown, version=batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
-    run_stream(log, folder, store_batch, schedule)
+    arriving = classify_responses(log.where(HAS_IDENTITY)).select(*_LOOKUP_COLUMNS).drop("latency_ms")
+    nearby = first_arrivals_nearby(arriving, time_slot("fetched_at", BURST_GAP_SECONDS))
+    both = derive(arriving.dropDuplicates(["response_id"]), is_new="true").unionByName(derive(nearby, is_new="false"))
+    run_stateful_stream(both, folder, store_batch, schedule)
+    return bursts.read().selectExpr(*_BURST_KEY, "lookups", "errors", "last.outcome AS last_outcome")
 
 
 def _burst_pieces(lookups: DataFrame) -> DataFrame:
@@ -155,6 +147,7 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
         derive(marked, run=f"count_if(follows_gap) OVER ({in_order} {ROWS_SO_FAR})"),
         [*IDENTITY, "run"],
         started_at="min(started_at)",
+        ended_at="max(last.fetched_at)",
         last="max(last)",
         lookups="sum(lookups)",
         errors="sum(errors)",

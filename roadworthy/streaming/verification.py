@@ -8,14 +8,15 @@ from roadworthy.functions.dates import utc_date
 from roadworthy.functions.identity import HAS_IDENTITY, IDENTITY, identity_is_valid
 from roadworthy.functions.sql import names
 from roadworthy.operators.frames import balanced_join, cached, derive, probably_in, union_by_name
-from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, latest_answers, parse_responses
+from roadworthy.operators.responses import FAILED, RESPONSE_ORDER, parse_responses
 from roadworthy.operators.timeline import NextKnown, along_timeline
 from roadworthy.operators.verdict import check, decide
 from roadworthy.policy import Remark
 from roadworthy.sources.keyed_table import KeyedTable
 from roadworthy.sources.tables import CHECKED_COLUMNS, read_roster, stream_table
 from roadworthy.sources.workspace import job_folder
-from roadworthy.streaming.runner import Schedule, run_stream
+from roadworthy.streaming.runner import Schedule, run_stateful_stream, run_stream
+from roadworthy.streaming.state import newer_responses
 
 VERIFICATION_PERIOD = timedelta(days=1)
 
@@ -28,24 +29,24 @@ def stream_compliance_check(
 ) -> DataFrame:
     """Keep every roster row's verdict current, in the table ``verdicts``, as the registry's answers stream in.
 
-    The first batch checks the whole roster, which is taken to be fixed. Later ones open only the parts of the table
-    that hold their identities. A verdict notes the response that it rests on, so a late one never replaces it.
+    The first batch checks the whole roster, which is taken to be fixed. Each identity's latest response is kept in the
+    state store, so a later batch reads neither the log's past nor the table, and a late response changes nothing. It
+    writes only the verdicts that rest on a newer response.
     """
     folder = job_folder(spark, folder, "stream_compliance_check")
-    verdicts = KeyedTable(spark, folder, "verdicts", ["row_id"], hashed_by=IDENTITY)
+    verdicts = KeyedTable(spark, folder, "verdicts", ["row_id"])
+    roster = read_roster(spark, data_dir, extra_columns=False).select(*_ROW_COLUMNS)
 
-    def store_batch(responses: DataFrame, batch: int) -> None:
-        answers, place = latest_answers(responses), f"struct({names(RESPONSE_ORDER)})"
+    def store_batch(newer: DataFrame, batch: int) -> None:
+        answers = parse_responses(newer).drop("body")
         if verdicts.exists:
-            stored = probably_in(verdicts.read(verdicts.parts_of(responses)), responses, IDENTITY)
-            rechecked = check(stored.selectExpr(*_ROW_COLUMNS, f"{place} AS rested_on"), answers)
-            checked = rechecked.where(f"response_id IS NOT NULL AND {place} > rested_on")
+            checked = check(probably_in(roster, newer, IDENTITY), answers).where("response_id IS NOT NULL")
         else:
-            checked = check(read_roster(spark, data_dir, extra_columns=False), answers)
+            checked = check(roster, answers)
         verdicts.merge(checked.select(*_ROW_COLUMNS, *RESPONSE_ORDER, "expiry", "remarks"), version=batch)
 
     log = stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch)
-    run_stream(log, folder, store_batch, schedule)
+    run_stateful_stream(newer_responses(log), folder, store_batch, schedule)
     return verdicts.read().selectExpr(
         "row_id", "driver_id", "response_id", "fetched_at AS checked_at", "expiry", "remarks"
     )

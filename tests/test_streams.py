@@ -193,7 +193,8 @@ def test_a_batch_of_one_row_opens_only_its_own_parts_of_the_history(spark, awkwa
     job(spark, str(tmp_path / "data"), folder=tmp_path / "job")
     # The job's result reads whole tables, but only after the batch is done.
     by_the_batch = list(dropwhile(lambda parts: parts is None, reversed(asked)))
-    assert by_the_batch and all(parts is not None and len(parts) <= 3 for parts in by_the_batch)
+    assert bool(by_the_batch) == (job is not stream_compliance_check)
+    assert all(parts is not None and len(parts) <= 3 for parts in by_the_batch)
     assert not any("body" in pq.read_schema(file).names for file in (tmp_path / "job").rglob("*.parquet"))
 
 
