@@ -37,6 +37,12 @@ def open_file(location: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def map_file(location: str) -> pa.NativeFile:
+    """``open_file``, through memory where the file system is mounted, so that a machine's tasks share its pages."""
+    file_system, path = _locate(location)
+    return pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file(path)
+
+
 @contextmanager
 def creating(location: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that takes its name only once it is complete, so a lost task leaves no half of it."""
