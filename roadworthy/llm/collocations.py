@@ -4,12 +4,16 @@ A phrase is as firm as its weakest cut into two parts, and a cut scores the Dice
 millionths: a million if neither ever occurs without the other.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from roadworthy.llm.frequent_phrases import SHARD_BYTES, frequent_phrases
 from roadworthy.operators.frames import aggregate, balanced_join, derive, shuffle_partitions
 from roadworthy.sources.workspace import checkpointed
 
+_HEATS_MERGED = 32
+
 
 def find_collocations(
     docs: DataFrame, *, support: int = 30, longest: int = 4, nested_percent: int = 80, shard_bytes: int = SHARD_BYTES
@@ -55,9 +59,13 @@ def score_phrases(counts: DataFrame, nested_percent: int) -> DataFrame:
 def strongest_collocations(scored: DataFrame, each: int) -> DataFrame:
     """Each language's first ``each`` rows with their ``rank``: by score, by occurrences, then by the phrase's bytes.
 
-    A language is ranked in as many heats as there are shuffle partitions, and only their winners meet.
+    A language is first ranked in as many heats as there are shuffle partitions. Only their winners go on, from 32
+    heats at a time, so no task ranks more than 32 times ``each`` of them, however large the language is.
     """
     place = "row_number() OVER (PARTITION BY {} ORDER BY score DESC, occurrences DESC, phrase)".format
-    heat = f"pmod(xxhash64(phrase), {shuffle_partitions(scored)})"
-    winners = derive(scored, rank=place(f"lang, {heat}")).where(f"rank <= {each}")
-    return derive(winners, rank=f"CAST({place('lang')} AS bigint)").where(f"rank <= {each}")
+    heats = shuffle_partitions(scored)
+    winners = derive(scored, heat=f"pmod(xxhash64(phrase), {heats})")
+    while heats > 1:
+        winners = derive(winners, rank=place("lang, heat")).where(f"rank <= {each}")
+        winners, heats = derive(winners, heat=f"heat DIV {_HEATS_MERGED}"), ceil(heats / _HEATS_MERGED)
+    return derive(winners, rank=f"CAST({place('lang')} AS bigint)").where(f"rank <= {each}").drop("heat")
