@@ -3,70 +3,104 @@
 Words and runs of punctuation are hashed, singly and in pairs, into buckets. The trusted texts and the whole
 corpus each give a multinomial over those buckets, and a document's score is its log-likelihood ratio between the
 two, per n-gram (the importance weight of Xie and others, "Data selection for language models via importance
-resampling"). Ordinary text scores about 0, and junk that the trusted texts lack scores far below.
+resampling"). There are far more buckets than the trusted texts have words, so a word that they lack falls into an
+empty one, and costs. The threshold is set by trusted texts that were held out of the counting.
 """
 
+from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roadworthy.llm.families import FULL_WEIGHT, LargeFamilies, find_large_families
 from roadworthy.llm.samples import sampled_documents
-from roadworthy.llm.tasks import document_id, per_chunk, summed_counts
+from roadworthy.llm.tasks import document_id, per_chunk, summed_counts, text_bytes
 from roadworthy.llm.words import MIXER, WHITE_SPACE, WORDS_AND_PUNCTUATION, Words, buckets, split_words
-
-# In nats per n-gram: a document goes if its average n-gram is 1.65 times likelier in the corpus than in trusted text.
-THRESHOLD = -0.5
+from roadworthy.sources.workspace import checkpointed
 
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
-_BUCKET_BITS = 14
-_BUCKETS = 1 << _BUCKET_BITS
+# Single words have so many buckets, and pairs as many again.
+BUCKET_BITS = 21
+
+# The trusted distribution is smoothed with this share of the corpus's, for single words and for pairs. An n-gram that
+# the trusted texts lack therefore costs the logarithm of its share, however large the corpus is. New pairs are common
+# in any text, and new words are not.
+CORPUS_SHARES = (0.01, 0.5)
+
+_HELD_OUT_ONE_IN = 5
 
-# Added to every bucket on both sides, so that a bucket seen only a few times says little either way.
-_PRIOR_COUNT = 2
+# The threshold lies this far along the way from the held-out texts' first decile to the score of random n-grams.
+_MARGIN = 0.2
 
-# A word brings two n-grams, so the copies of one text add at most about an eighth to an average bucket.
-_WORDS_PER_COPY = 4 * _BUCKETS
+# The copies of one text add at most what a word that occurs once in so many would.
+_WORDS_PER_COPY = 1 << 21
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_SCORE = pa.struct({"score": pa.float64()})
 _VERDICT = pa.struct(
     dict.fromkeys(_COUNTS, pa.int64()) | {"base_failed": pa.bool_(), "kept": pa.bool_(), "log_ratio": pa.float64()}
 )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, *, most: int = 200_000) -> DataFrame:
+@dataclass(frozen=True)
+class QualityModel:
+    """The ``log_ratios`` of the buckets, and the least score with which a document is kept."""
+
+    log_ratios: np.ndarray
+    threshold: float
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame, *, most: int = 20_000) -> DataFrame:
     """The documents labelled as good and not as toxic: those of at most ``most`` ids, drawn by hash.
 
     A null ``quality`` or ``doc_id`` is not trusted, a null ``toxic`` counts as not toxic, and one good label is
-    enough for an id that has several.
+    enough for an id that has several. Ten times as many documents would fill the buckets that tell new words.
     """
     good = labels.where("CAST(quality AS int) = 1 AND CAST(toxic AS int) IS DISTINCT FROM 1")
     return sampled_documents(docs, good, most)
 
 
+def fit_quality_model(trusted: DataFrame, corpus: DataFrame) -> QualityModel:
+    """Fit the ratios on four fifths of the trusted texts, chosen by a hash of each, and the threshold on the rest.
+
+    Members of large families of copies have no say in the threshold. If no text is left to set it, only the counting
+    rules reject documents.
+    """
+    texts = checkpointed(trusted.select(text_bytes().alias("text")))
+    is_held_out = F.pmod(F.xxhash64("text"), _HELD_OUT_ONE_IN) == 0
+    log_ratios = fit_log_ratios(texts.where(~is_held_out), corpus)
+    scored = per_chunk(partial(_typical_scores, log_ratios, find_large_families(texts, _WORDS_PER_COPY)), _SCORE)
+    [decile] = texts.where(is_held_out).select(scored["score"].alias("score")).agg(F.percentile("score", 0.1)).first()
+    return QualityModel(log_ratios, -inf if decile is None else decile + _MARGIN * (float(log_ratios.mean()) - decile))
+
+
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
-    """For every bucket, the log of its probability in the trusted texts over that in all of the corpus.
+    """For the buckets of words and of pairs, the log of their smoothed probability in the trusted texts over that in
+    all of the corpus.
 
     On both sides, the members of a very large family of exact or edited copies share a limited weight. A clean text
     therefore does not turn into junk by being copied, and does not lower the others' scores by being trusted often.
-    If either table has no words, all are 0, and only the counting rules reject documents.
+    If either table has no words, all are 0.
     """
-    counts = [_weighted_counts(docs) for docs in (trusted, corpus)]
-    # Both sides are scaled to the smaller, so that the prior weighs the same in each.
-    evidence = min(side.sum() for side in counts)
-    target, raw = (side * (evidence / max(side.sum(), 1)) + _PRIOR_COUNT for side in counts)
-    return np.log(target / raw)
+    target, raw = (_weighted_counts(docs) for docs in (trusted, corpus))
+    if not (target.any() and raw.any()):
+        return np.zeros_like(raw)
+    shares = np.array(CORPUS_SHARES, np.float32)[:, None]
+    ratios = target / np.maximum(raw, 1) * np.float32(raw.sum(dtype=float) / target.sum(dtype=float))
+    return np.log((1 - shares) * ratios + shares)
 
 
-def judge_quality(docs: DataFrame, log_ratios: np.ndarray, *, threshold: float = THRESHOLD) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row for every row, repeated or not: ``doc_id`` and these measures of its ``text``.
 
     - ``n_words``, ``word_chars``: the words between ASCII white space, and their code points.
@@ -74,21 +108,21 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, *, threshold: float =
     - ``n_dup_lines``: the lines that have a word and equal an earlier line.
     - ``n_repeat_words``: the words inside any run of five that the text holds twice or more.
     - ``base_failed``: there are fewer than 10 words, or over 20% are such repeats.
-    - ``kept``: it has not failed, and ``log_ratio``, the score, is at least ``threshold``.
+    - ``kept``: it has not failed, and ``log_ratio``, the score, is at least the model's threshold.
 
     A null text is an empty one: it has no words, scores 0 and fails. A null id is carried like any other. Texts of
     any length are measured whole, other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select(document_id(), _verdict(log_ratios, threshold).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select(document_id(), _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_good_documents(docs: DataFrame, log_ratios: np.ndarray, *, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns and without a shuffle."""
-    return docs.where(_verdict(log_ratios, threshold)["kept"])
+    return docs.where(_verdict(model)["kept"])
 
 
-def _verdict(log_ratios: np.ndarray, threshold: float) -> Column:
-    return per_chunk(partial(_judge, log_ratios, threshold), _VERDICT)
+def _verdict(model: QualityModel) -> Column:
+    return per_chunk(partial(_judge, model), _VERDICT)
 
 
 def _ngrams(texts: list[bytes]) -> tuple[Words, Words]:
@@ -98,30 +132,36 @@ def _ngrams(texts: list[bytes]) -> tuple[Words, Words]:
 
 def _weighted_counts(docs: DataFrame) -> np.ndarray:
     families = find_large_families(docs, _WORDS_PER_COPY)
-    return summed_counts(docs, partial(_bucket_counts, families), _BUCKETS) / FULL_WEIGHT
+    counts = summed_counts(docs, partial(_add_to_buckets, families), 2 << BUCKET_BITS)
+    return counts.astype(np.float32).reshape(2, -1) / FULL_WEIGHT
 
 
-def _bucket_counts(families: LargeFamilies, texts: list[bytes]) -> np.ndarray:
-    tokens, pairs = _ngrams(texts)
-    weights, counts = families.weigh(tokens), np.zeros(_BUCKETS)
-    for grams in (tokens, pairs):
-        counts += np.bincount(buckets(grams.hashes, _BUCKET_BITS), np.repeat(weights, grams.counts), _BUCKETS)
-    return counts.astype(np.int64)
+def _add_to_buckets(families: LargeFamilies, counts: np.ndarray, texts: list[bytes]) -> None:
+    ngrams = _ngrams(texts)
+    weights = families.weigh(ngrams[0])
+    for own_counts, grams in zip(counts.reshape(2, -1), ngrams):
+        np.add.at(own_counts, buckets(grams.hashes, BUCKET_BITS), np.repeat(weights, grams.counts))
 
 
-def _scores(log_ratios: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    total, length = np.zeros(len(texts)), np.zeros(len(texts))
-    for grams in _ngrams(texts):
-        total += np.bincount(grams.owners, log_ratios[buckets(grams.hashes, _BUCKET_BITS)], len(texts))
-        length += grams.counts
+def _scores(log_ratios: np.ndarray, ngrams: tuple[Words, Words]) -> np.ndarray:
+    total = length = 0
+    for own_ratios, grams in zip(log_ratios, ngrams):
+        total = total + np.bincount(grams.owners, own_ratios[buckets(grams.hashes, BUCKET_BITS)], len(grams.counts))
+        length = length + grams.counts
     return total / np.maximum(length, 1)
 
 
-def _judge(log_ratios: np.ndarray, threshold: float, texts: list[bytes]) -> dict[str, object]:
+def _typical_scores(log_ratios: np.ndarray, families: LargeFamilies, texts: list[bytes]) -> dict[str, object]:
+    ngrams = _ngrams(texts)
+    is_odd = (ngrams[0].counts < FEWEST_WORDS) | (families.weigh(ngrams[0]) < FULL_WEIGHT)
+    return {"score": np.ma.masked_array(_scores(log_ratios, ngrams), is_odd)}
+
+
+def _judge(model: QualityModel, texts: list[bytes]) -> dict[str, object]:
     words = split_words(texts)
     repeated = _repeated_words(words)
     failed = (words.counts < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words.counts)
-    scores = _scores(log_ratios, texts)
+    scores = _scores(model.log_ratios, _ngrams(texts))
     return {
         "n_words": words.counts,
         "word_chars": [len(text.translate(None, WHITE_SPACE + _CONTINUATION_BYTES)) for text in texts],
@@ -129,7 +169,7 @@ def _judge(log_ratios: np.ndarray, threshold: float, texts: list[bytes]) -> dict
         "n_dup_lines": [_repeated_lines(text) for text in texts],
         "n_repeat_words": repeated,
         "base_failed": failed,
-        "kept": ~failed & (scores >= threshold),
+        "kept": ~failed & (scores >= model.threshold),
         "log_ratio": scores,
     }
 

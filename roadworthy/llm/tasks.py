@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from roadworthy.operators.frames import shuffle_partitions
+
 # Working arrays are some thirty times the size of their texts, so this bounds a task's memory.
 CHUNK_BYTES = 1 << 21
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_BAND_SLOTS = 1 << 16
+_BANDS = "start long, counts binary"
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -73,24 +78,41 @@ def per_text(function: Callable[[bytes], object], result_type: pa.DataType, colu
     return _computed(lambda texts: pa.array([function(text) for text in texts], result_type), result_type, column)
 
 
-def summed_counts(docs: DataFrame, count: Callable[[list[bytes]], np.ndarray], slots: int) -> np.ndarray:
-    """Add up, over all texts, the vector of ``slots`` counts that ``count`` gives for some of them.
+def summed_counts(docs: DataFrame, add: Callable[[np.ndarray, list[bytes]], None], slots: int) -> np.ndarray:
+    """A vector of ``slots`` counts over all texts, to which ``add`` adds those of some of them.
 
-    Every task sends one number per slot, and only the ``slots`` totals are collected.
+    Tasks send their vectors in compressed bands, which are added up as they stream in, first in as many lanes as there
+    are shuffle partitions. Only the totals are collected.
     """
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros(slots, np.int64)
+        counts = np.zeros(slots, np.int64)
         for batch in batches:
             for texts in chunks(batch.column(0)):
-                partial += count(texts)
-        used = np.flatnonzero(partial)
-        yield pa.record_batch({"slot": used, "n": partial[used]})
+                add(counts, texts)
+        return _in_bands(counts)
+
+    def add_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_bands(_total(batches, slots))
+
+    bands = docs.select(text_bytes().alias("text")).mapInArrow(count_partition, _BANDS)
+    if (lanes := shuffle_partitions(docs) * _BAND_SLOTS // max(slots, _BAND_SLOTS)) > 1:
+        bands = bands.repartition("start", F.pmod(F.crc32("counts"), lanes)).mapInArrow(add_bands, _BANDS)
+    return _total(bands.repartition("start").mapInArrow(add_bands, _BANDS).toArrow().to_batches(), slots)
+
+
+def _in_bands(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(counts), _BAND_SLOTS):
+        if (band := counts[start : start + _BAND_SLOTS]).any():
+            yield pa.record_batch({"start": [start], "counts": [pa.compress(band, "zstd", asbytes=True)]})
+
 
-    partials = docs.select(text_bytes().alias("text")).mapInArrow(count_partition, "slot long, n long")
-    found = partials.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+def _total(bands: Iterable[pa.RecordBatch], slots: int) -> np.ndarray:
     totals = np.zeros(slots, np.int64)
-    totals[found["slot"].to_numpy()] = found["n"].to_numpy()
+    for batch in bands:
+        for start, packed in zip(batch["start"].to_pylist(), batch["counts"]):
+            band = totals[start : start + _BAND_SLOTS]
+            band += np.frombuffer(pa.decompress(packed.as_buffer(), band.nbytes, "zstd"), np.int64)
     return totals
 
 

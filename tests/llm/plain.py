@@ -9,8 +9,8 @@ from base64 import b32encode
 from collections import Counter, defaultdict
 from functools import cache
 from html import unescape
-from itertools import batched, combinations
-from math import floor
+from itertools import accumulate, batched, combinations, pairwise
+from math import floor, log
 from string import ascii_lowercase, ascii_uppercase
 
 from tokenizers import Tokenizer
@@ -208,3 +208,56 @@ def archived_pages(rows, fewest_bytes=0):
             "refers_to": firsts[payload] if is_copy else None,
         }
         firsts.setdefault(payload, row["page_id"])
+
+
+def log_ratios(trusted, corpus, texts):
+    def ngrams(text):
+        tokens = re.findall(r"[A-Za-z0-9]+|[^A-Za-z0-9\s]+", text)
+        return [*zip(tokens), *pairwise(tokens)]
+
+    target, raw = (Counter(gram for text in side for gram in ngrams(text)) for side in (trusted, corpus))
+    for grams in map(ngrams, texts):
+        shares = [0.01 if len(gram) == 1 else 0.5 for gram in grams]
+        ratios = [(target[gram] / target.total()) / (max(raw[gram], 1) / raw.total()) for gram in grams]
+        yield sum(log((1 - share) * ratio + share) for share, ratio in zip(shares, ratios)) / max(len(grams), 1)
+
+
+def densest_text(body, density):
+    """The content of a page of nameless boxes, given as nested lists whose leaves are paragraphs: (text, link text)."""
+
+    def totals(node):
+        """Characters, tags, link characters and link tags."""
+        if isinstance(node, tuple):
+            return len("".join(node)), bool(node[1]), len(node[1]), bool(node[1])
+        chars, tags, link_chars, link_tags = map(sum, zip(*map(totals, node)))
+        return chars, tags + len(node), link_chars, link_tags
+
+    def of(node):
+        return density(*totals(node), max(totals(body)[2] / totals(body)[0], 0.05))
+
+    def summed(node):
+        return sum(map(of, node)) if isinstance(node, list) else 0
+
+    def paths(node):
+        return [[node], *([node, *path] for child in node if isinstance(child, list) for path in paths(child))]
+
+    has_paragraphs = any(isinstance(child, tuple) for child in body)
+    path = max(paths(body)[not has_paragraphs :], key=lambda path: summed(path[-1]))
+
+    def chosen(node, inside):
+        if not inside and of(node) < min(map(of, path)):
+            return []
+        if isinstance(node, tuple):
+            return ["".join(node)]
+        is_part = not any(node is step for step in path) and max(map(summed, node)) < summed(node)
+        return [text for child in node for text in chosen(child, inside or is_part or node is path[-1])]
+
+    return " ".join(chosen(body, False))
+
+
+def holds_most_of(text, item, share=0.6):
+    """Whether the text has this share of the item's words in their order."""
+    wanted, best = words(item), [0] * (len(words(item)) + 1)
+    for word in words(text):
+        best = list(accumulate([0, *(max(b, a + (word == w)) for (a, b), w in zip(pairwise(best), wanted))], max))
+    return best[-1] >= share * len(wanted)

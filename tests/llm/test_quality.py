@@ -1,12 +1,21 @@
 """The counts are exact, and the likelihood ratio tells junk from prose that it has not been shown."""
 
+from itertools import count, islice
 from random import Random
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pytest
 
 from roadworthy.llm.families import FULL_WEIGHT, find_large_families
-from roadworthy.llm.quality import fit_log_ratios, judge_quality, keep_good_documents, trusted_documents
+from roadworthy.llm.quality import (
+    QualityModel,
+    fit_log_ratios,
+    fit_quality_model,
+    judge_quality,
+    keep_good_documents,
+    trusted_documents,
+)
 from roadworthy.llm.queries import document_quality, read_corpus_table
 from roadworthy.llm.words import WORDS_AND_PUNCTUATION, split_words
 from tests.llm import plain
@@ -24,8 +33,8 @@ def test_the_sample_corpus_is_counted_exactly(spark, sample_dir, sample_docs):
 
 def test_held_out_labels_agree_with_the_verdict(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    log_ratios = fit_log_ratios(trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
-    judged = rows_of(judge_quality(docs, log_ratios).join(labels.where("doc_id % 2 = 1"), "doc_id"))
+    model = fit_quality_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")), docs)
+    judged = rows_of(judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id"))
     assert not any(row["kept"] for row in judged if row["base_failed"])
     by_method = [row for row in judged if not row["base_failed"]]
     assert all(row["kept"] for row in by_method if row["quality"])
@@ -36,13 +45,36 @@ def test_a_score_depends_on_neither_length_nor_partitioning(spark):
     good, junk = prose("good", 200), " ### ".join(prose("junk", 200).split())
     trusted = documents(spark, [prose(seed, 300) for seed in range(20)])
     corpus = trusted.union(documents(spark, [junk] * 5))
-    log_ratios = fit_log_ratios(trusted, corpus)
-    assert np.array_equal(log_ratios, fit_log_ratios(trusted.repartition(3), corpus.repartition(7)))
-    judged = sorted(judge_quality(documents(spark, [good, junk, " ".join([junk] * 10)]), log_ratios).collect())
+    model = fit_quality_model(trusted, corpus)
+    again = fit_quality_model(trusted.repartition(3), corpus.repartition(7))
+    assert np.array_equal(model.log_ratios, again.log_ratios) and model.threshold == again.threshold
+    judged = sorted(judge_quality(documents(spark, [good, junk, " ".join([junk] * 10)]), model).collect())
     assert [row.kept for row in judged[:2]] == [True, False] and not judged[1].base_failed
     assert judged[2].log_ratio == pytest.approx(judged[1].log_ratio, abs=0.01)
 
 
+def test_gibberish_goes_and_unseen_good_documents_stay_in_every_language(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    # Made-up junk, of which hardly a word occurs twice.
+    random = Random(0)
+    words = ("".join(random.choices(ascii_lowercase + digits, k=random.randint(2, 9))) for _ in count())
+    junk = [" ".join(islice(words, random.randint(12, 300))) for _ in range(100)]
+    corpus = docs.unionByName(documents(spark, junk, doc_id=[-1] * 100), allowMissingColumns=True)
+    model = fit_quality_model(trusted_documents(docs, labels.where("doc_id % 3 > 0")), corpus)
+    judged = judge_quality(corpus, model).where("NOT base_failed").cache()
+    assert judged.where("doc_id = -1").groupBy("kept").count().collect() == [(False, 100)]
+    unseen = judged.join(labels.where("doc_id % 3 = 0 AND quality = 1"), "doc_id").join(docs, "doc_id")
+    assert dict(unseen.groupBy("lang").agg({"kept": "min"}).collect()) == dict.fromkeys(["de", "en", "es", "fr"], True)
+
+
+def test_the_score_is_the_log_ratio_that_plain_counters_give(spark):
+    corpus = [f"{prose(seed, 15)}, {prose(-seed, 5)}!?" for seed in range(1, 12)] + ["### " * 12, "one", ""]
+    model = QualityModel(fit_log_ratios(documents(spark, corpus[:6]), documents(spark, corpus)), 0)
+    judged = sorted(judge_quality(documents(spark, [*corpus, "never seen"]), model).collect())
+    expected = plain.log_ratios(corpus[:6], corpus, [*corpus, "never seen"])
+    assert [row.log_ratio for row in judged] == pytest.approx(list(expected), abs=1e-5)
+
+
 def edited_copies(text, copies, edits):
     for copy in range(copies):
         words = text.split()
@@ -59,14 +91,15 @@ def test_a_dominant_family_of_copies_changes_no_verdict(spark, edits, crowded):
     family = list(edited_copies(prose("much copied", 200), 600, edits))
     trusted = documents(spark, clean[:300] + (family if crowded != "corpus" else []))
     corpus = documents(spark, clean + junk + (family if crowded != "trusted" else []))
-    judged = sorted(judge_quality(documents(spark, junk + clean + family), fit_log_ratios(trusted, corpus)).collect())
+    model = fit_quality_model(trusted, corpus)
+    judged = sorted(judge_quality(documents(spark, junk + clean + family), model).collect())
     assert [row.kept for row in judged] == [False] * len(junk) + [True] * len(clean + family)
 
 
 def test_junk_stays_junk_however_often_it_is_copied(spark):
     clean, junk = [prose(seed, 200) for seed in range(300)], " ### ".join(prose("junk", 200).split())
     corpus = documents(spark, clean + [junk] * 300)
-    kept = keep_good_documents(corpus, fit_log_ratios(documents(spark, clean[:150]), corpus))
+    kept = keep_good_documents(corpus, fit_quality_model(documents(spark, clean[:150]), corpus))
     assert sorted(row.text for row in kept.collect()) == sorted(clean)
 
 
@@ -80,11 +113,11 @@ def test_only_the_members_of_a_large_family_lose_weight(spark):
 def test_odd_rows_are_counted_and_filtered_with_their_columns(spark):
     at_the_limits = [prose(1, 9), prose(2, 10), *(f"{prose(3, 5)} {prose(4, rest)} {prose(3, 5)}" for rest in (39, 40))]
     docs = awkward_documents(spark, at_the_limits)
-    log_ratios = fit_log_ratios(docs.limit(0), docs)
+    model = fit_quality_model(docs.limit(0), docs)
     expected = counted(rows_of(docs))
     verdicts = [doc | {"kept": not doc["base_failed"], "log_ratio": 0.0} for doc in expected]
-    assert_same_rows(judge_quality(docs, log_ratios), verdicts)
-    kept = keep_good_documents(docs, log_ratios)
+    assert_same_rows(judge_quality(docs, model), verdicts)
+    kept = keep_good_documents(docs, model)
     assert kept.columns == docs.columns
     assert_same_rows(kept, [doc for doc in expected if not doc["base_failed"]])
 
@@ -98,4 +131,4 @@ def test_a_bounded_number_of_good_and_harmless_documents_is_trusted(spark):
 
 def test_an_empty_corpus_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert judge_quality(docs, fit_log_ratios(docs, docs)).collect() == []
+    assert judge_quality(docs, fit_quality_model(docs, docs)).collect() == []
