@@ -1,35 +1,39 @@
 """Finds the documents that hold a benchmark item, word for word or reworded.
 
-Every passage of every document is projected into a latent semantic space and compared by cosine with the
-benchmark's passages. A passage that quotes a long run of an item, or all of a shorter item, is a candidate whatever
-its cosine. The cosine ignores word order and is generous, so each candidate is then checked on its words:
+Every passage of every document is projected into a latent semantic space, where an inverted file finds the benchmark's
+passages at a small angle to it. A passage that quotes a long run of an item, or all of a shorter item, is a candidate
+whatever its cosine. The cosine ignores word order and is generous, so each candidate is then checked on its words:
 
 - **overlap**: the longest common subsequence covers enough of the benchmark passage,
 - **run**: it covers less, but a long stretch of it is quoted without a break, or
 - **answer**: it covers less, but the item's whole answer stands there word for word.
 
 Coverage is the lesser of the share of words and the share of their inverse frequencies, so that neither many common
-words nor a few rare ones are enough. Texts are scanned and never shuffled.
+words nor a few rare ones are enough. Whatever an item's length, the words that match must also be too unlikely to meet
+by chance anywhere in the corpus. Texts are scanned and never shuffled.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadworthy.llm.cosine_index import CosineIndex, unit_rows
 from roadworthy.llm.latent_space import (
     PASSAGE_WORDS,
     STRIDE,
     Passages,
-    inverse_frequencies,
+    Rarity,
     phrase_digest,
     plain_words,
     project,
@@ -50,11 +54,11 @@ BROADCAST_LEAKS = 1_000_000
 CLOSING_WORDS = 8
 
 _ANSWER_MARK = re.compile(rb"\banswer\s*:", re.IGNORECASE)
-_VECTORS_PER_TASK = 2048
-_COSINES_AT_ONCE = 1 << 20
+_VECTORS_PER_TASK = 4096
+_PAIRS_GATHERED = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
-_ITEM_PASSAGES = "item_id long, words array<long>, answer_length long, answer_digest long"
+_ITEM_PASSAGES = "item_id long, words array<long>, answer_length long, answer_digest long, answer_surprise double"
 _LEAKS = (
     "doc_id long, version long, item_id long, word long, cosine double, overlap double, run long, has_answer boolean"
 )
@@ -78,11 +82,11 @@ class Search:
 
     rank: int = 128
     sample: int = 4096
-    cosine: float = 0.3
+    cosine: float = 0.4
     overlap: float = 0.6
     run: int = 13
     overlap_with_answer: float = 0.4
-    block_passages: int = 20_000
+    block_passages: int = 100_000
     fewest_words: int = 8
     seed: int = 0
 
@@ -94,19 +98,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     ``cosine``, ``overlap``, ``run`` and ``has_answer``. Of equally good passages, the first is given.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``; without one, the answer is what follows
-    "Answer:", or else the text's last words. A null or empty text or item matches nothing. Null ids are carried
-    like any others, and equal rows count once. Texts of any length are searched whole, other columns are ignored,
-    and if either table is empty there are no leaks.
+    "Answer:", or else the text's last words. A null or empty text or item matches nothing, and neither does an item
+    that ``common_items`` lists. Null ids are carried like any others, and equal rows count once. Texts of any length
+    are searched whole, other columns are ignored, and if either table is empty there are no leaks.
     """
     texts = _keyed_texts(docs)
-    idf = inverse_frequencies(texts)
+    rarity = Rarity.of(texts)
     background = checkpointed(_sample_passages(texts, search))
-    items = checkpointed(_item_passages(benchmark, search.fewest_words))
+    items = checkpointed(_item_passages(benchmark, search.fewest_words, rarity))
     blocks = ceil(items.count() / search.block_passages)
 
     found = [no_rows(docs.sparkSession, _LEAKS)]
     for block in range(blocks):
-        index = _index(items.where(f"pmod(xxhash64(item_id, words), {blocks}) = {block}"), background, idf, search)
+        index = _index(items.where(f"pmod(xxhash64(item_id, words), {blocks}) = {block}"), background, rarity, search)
         if index:
             shared = docs.sparkSession.sparkContext.broadcast(index)
             found.append(checkpointed(texts.mapInArrow(partial(_scan, shared, search), _LEAKS)))
@@ -116,6 +120,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return leaks.select("doc_id", "version", "item_id", "best.*")
 
 
+def common_items(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+    """The ``item_id`` of every item with so few and such common words that finding them all would prove nothing."""
+    rarity = Rarity.of(docs)
+
+    @F.arrow_udf("double")
+    def surprise(words: pa.Array) -> pa.Array:
+        return pa.array(rarity.surprise(_as_hashes(words, PASSAGE_WORDS)))
+
+    passages = _item_passages(benchmark, search.fewest_words, rarity).withColumn("surprise", surprise("words"))
+    items = aggregate(passages, ["item_id"], surprise="max(surprise + answer_surprise)")
+    return items.where(F.col("surprise") < rarity.telling_surprise).select("item_id")
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the ``item_id`` and ``overlap`` of its fullest leak.
 
@@ -189,7 +206,7 @@ def _sample_passages(texts: DataFrame, search: Search) -> DataFrame:
     return picked.distinct().orderBy(F.xxhash64("words")).limit(search.sample)
 
 
-def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
+def _item_passages(benchmark: DataFrame, fewest_words: int, rarity: Rarity) -> DataFrame:
     """Each item's passages, the last of them ending with the item, and the words of its answer.
 
     A short question has a passage of its own, and those of question and answer together if they are not short.
@@ -214,6 +231,7 @@ def _item_passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
                         "words": _as_lists(rows),
                         "answer_length": np.full(len(rows), len(closing)),
                         "answer_digest": np.full(len(rows), phrase_digest(closing)).view(np.int64),
+                        "answer_surprise": np.full(len(rows), rarity.surprise(stated.view(np.uint64)) * bool(answer)),
                     }
                 )
 
@@ -228,12 +246,14 @@ def _cut_passages(words: np.ndarray) -> np.ndarray:
     return windows[[*range(0, last, STRIDE), last]]
 
 
-def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Search) -> dict[str, object] | None:
+def _index(items: DataFrame, background: DataFrame, rarity: Rarity, search: Search) -> dict[str, object] | None:
     """The latent space for one block of the benchmark, and the block's passages in it; None for an empty block."""
+    # With plain inverse frequencies, the common words of a large benchmark would take up all the dimensions.
+    emphasis = rarity.idf**2
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, weights = tf_idf(_as_hashes(batch["words"], PASSAGE_WORDS), idf)
+            terms, weights = tf_idf(_as_hashes(batch["words"], PASSAGE_WORDS), emphasis)
             weights = weights * batch["scale"].to_numpy()[:, None]
             yield pa.record_batch({"terms": _as_lists(terms), "weights": _as_lists(weights.astype(np.float32))})
 
@@ -247,16 +267,19 @@ def _index(items: DataFrame, background: DataFrame, idf: np.ndarray, search: Sea
     tasks = ceil((len(block) + sampled) / _VECTORS_PER_TASK)
     dealt = passages.repartitionById(tasks, F.pmod(F.hash("words"), tasks)).sortWithinPartitions("words", "scale")
     vectors = checkpointed(dealt.mapInArrow(weigh, "terms array<int>, weights array<float>"))
-    _, basis = randomised_svd(vectors, search.rank, seed=search.seed)
+    values, axes = randomised_svd(vectors, search.rank, seed=search.seed)
+    # No dimension weighs more than one passage, or those that tell languages apart would make most passages look alike.
+    basis = axes / np.maximum(values, 1).astype(np.float32)
 
     words = _as_hashes(block["words"].combine_chunks(), PASSAGE_WORDS)
-    queries = project(*tf_idf(words, idf), basis)
-    # The space keeps only part of a passage's length. This scale gives a copy of it the cosine 1 all the same.
-    queries /= np.maximum((queries * queries).sum(axis=1, keepdims=True), np.float32(1e-9))
     return {
-        "idf": idf,
+        "idf": rarity.idf,
+        "emphasis": emphasis,
         "basis": basis,
-        "queries": queries,
+        "latent": CosineIndex.of(unit_rows(project(*tf_idf(words, emphasis), basis)), search.seed),
+        "surprises": rarity.surprise(words),
+        "answer_surprises": block["answer_surprise"].to_numpy(),
+        "telling_surprise": rarity.telling_surprise,
         "words": words,
         "quotations": Quotations.of(words, search.run),
         "answer_lengths": block["answer_length"].to_numpy(),
@@ -281,6 +304,8 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
                 lengths = np.count_nonzero(index["words"][query], axis=1)
                 is_short = lengths < min(search.fewest_words, PASSAGE_WORDS)
                 leaking = np.where(is_short, (run == lengths) & has_answer, (overlap >= enough) | (run >= search.run))
+                surprise = np.maximum(overlap, run / lengths) * index["surprises"][query]
+                leaking &= surprise + has_answer * index["answer_surprises"][query] >= index["telling_surprise"]
                 owners = passages.owners[passage] + part.start
                 columns = {
                     "doc_id": batch["doc_id"].take(owners),
@@ -298,20 +323,27 @@ def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch])
 def _candidates(passages: Passages, index: dict, least: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of a passage and a benchmark passage, with their cosine, a bounded number at a time.
 
-    A pair is given if its cosine is at least ``least``, or if the one quotes the other.
+    A pair is given if the inverted file finds it with a cosine of at least ``least``, or if the one quotes the other.
     """
-    holders, runs = index["quotations"].find(passages)
-    step = max(_COSINES_AT_ONCE // len(index["queries"]), 1)
-    latent = project(*tf_idf(passages.words(), index["idf"]), index["basis"])
-    for first in range(0, len(latent), step):
-        cosines = latent[first : first + step] @ index["queries"].T
-        admitted = cosines >= least
-        here = slice(*np.searchsorted(holders, [first, first + step]))
-        admitted[index["quotations"].with_sources(holders[here] - first, runs[here])] = True
-        hits = np.flatnonzero(admitted)
+    latent, items = unit_rows(project(*tf_idf(passages.words(), index["emphasis"]), index["basis"])), index["latent"]
+    quoting = index["quotations"].with_sources(*index["quotations"].find(passages))
+    pairs = chain(quoting, items.search(latent, least))
+    for hits in _gathered(passage.astype(np.int64) * len(items.vectors) + query for passage, query in pairs):
         for start in range(0, len(hits), _CANDIDATES_AT_ONCE):
-            passage, query = np.divmod(hits[start : start + _CANDIDATES_AT_ONCE], cosines.shape[1])
-            yield first + passage, query, cosines[passage, query]
+            passage, query = np.divmod(hits[start : start + _CANDIDATES_AT_ONCE], len(items.vectors))
+            yield passage, query, np.einsum("ij,ij->i", latent[passage], items.vectors[query])
+
+
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The numbers of many small arrays in a few of bounded size, each without repeats."""
+    waiting, size = [], 0
+    for numbers in arrays:
+        waiting.append(numbers)
+        if (size := size + len(numbers)) >= _PAIRS_GATHERED:
+            yield pd.unique(np.concatenate(waiting))
+            waiting, size = [], 0
+    if waiting:
+        yield pd.unique(np.concatenate(waiting))
 
 
 def _could_leak(found: np.ndarray, query: np.ndarray, index: dict, search: Search) -> np.ndarray:

@@ -94,12 +94,29 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (buckets(hashes, _TERM_BITS) + (hashes != 0)).astype(np.int32)
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Each term's smoothed inverse frequency among all passages of all texts."""
-    counts = summed_counts(docs, _passages_per_term, TERMS)
-    weights = np.log((counts[0] + 1) / (counts + 1)) + 1
-    weights[0] = 0
-    return weights.astype(np.float32)
+@dataclass(frozen=True)
+class Rarity:
+    """Each term's smoothed inverse frequency, ``idf``, among the ``passages`` of a corpus."""
+
+    idf: np.ndarray
+    passages: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "Rarity":
+        """The rarity in all passages of all texts."""
+        counts = summed_counts(docs, _count_passages, TERMS)
+        weights = np.log((counts[0] + 1) / (counts + 1)) + 1
+        weights[0] = 0
+        return cls(weights.astype(np.float32), int(counts[0]))
+
+    def surprise(self, hashes: np.ndarray) -> np.ndarray:
+        """For each row of words, in nats, how unlikely they are to stand at a given place by chance."""
+        return (self.idf[terms_of(hashes)] + (hashes != 0) * (np.log(PASSAGE_WORDS) - 1)).sum(axis=-1)
+
+    @property
+    def telling_surprise(self) -> float:
+        """The surprise of words that a corpus of this size would hold by chance one time in a hundred."""
+        return float(np.log(100 * STRIDE * (self.passages + 1)))
 
 
 def tf_idf(hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,12 +182,11 @@ def _is_first(terms: np.ndarray) -> np.ndarray:
     return first
 
 
-def _passages_per_term(texts: list[bytes]) -> np.ndarray:
-    """How many passages have each term. Place 0 has the number of passages."""
+def _count_passages(totals: np.ndarray, texts: list[bytes]) -> None:
+    """Add how many passages have each term. Place 0 gets the number of passages."""
     terms = np.sort(terms_of(Passages.of(plain_words(texts)).words()), axis=1)
-    counts = np.bincount((terms * _is_first(terms)).ravel(), minlength=TERMS)
-    counts[0] = len(terms)
-    return counts
+    totals[1:] += np.bincount((terms * _is_first(terms)).ravel(), minlength=TERMS)[1:]
+    totals[0] += len(terms)
 
 
 def _leading_axes(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

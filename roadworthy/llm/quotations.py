@@ -1,5 +1,6 @@
 """An exact index of runs of words, which finds a quotation whatever stands around it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,7 @@ from roadworthy.llm.latent_space import STRIDE, Passages
 from roadworthy.llm.words import Words, bounds_of, buckets, ranges
 
 _FILTER_BITS = 22
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class Quotations:
             pairs.append(holders * len(self.hashes) + runs[known])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self.hashes))
 
-    def with_sources(self, holders: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each passage with all the indexed rows that have its run."""
+    def with_sources(self, holders: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair each passage with all the indexed rows that have its run, a bounded number at a time."""
         counts = self.bounds[runs + 1] - self.bounds[runs]
-        return np.repeat(holders, counts), self.sources[ranges(self.bounds[runs], counts)]
+        for some in np.split(np.arange(len(runs)), np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1):
+            yield np.repeat(holders[some], counts[some]), self.sources[ranges(self.bounds[runs[some]], counts[some])]

@@ -7,9 +7,18 @@ from random import Random
 import numpy as np
 import pytest
 
-from roadworthy.llm.decontamination import Search, common_subsequences, drop_contaminated, find_leaks, flag_contaminated
+from roadworthy.llm.cosine_index import CosineIndex, unit_rows
+from roadworthy.llm.decontamination import (
+    Search,
+    common_items,
+    common_subsequences,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from roadworthy.llm.latent_space import randomised_svd
-from roadworthy.llm.queries import contaminated_documents
+from roadworthy.llm.queries import contaminated_documents, read_corpus_table
+from tests.llm import plain
 from tests.llm.corpora import awkward_documents, documents, prose
 from tests.support.tables import assert_same_rows, read_rows, rows_of
 
@@ -118,6 +127,40 @@ def test_the_cosine_search_finds_nearly_all_that_checking_every_passage_does(spa
     assert found <= all_leaks and len(found) >= 0.9 * len(all_leaks) >= 0.8 * len(texts)
 
 
+def test_the_inverted_file_compares_few_pairs_and_finds_the_close_ones():
+    random = np.random.default_rng(0)
+    vectors = unit_rows(random.standard_normal((30_000, 128), np.float32))
+    wanted = unit_rows(vectors[:500] + unit_rows(random.standard_normal((500, 128), np.float32)))
+    index = CosineIndex.of(vectors, seed=1)
+    assert sum(len(rows) for rows, _ in index.search(wanted, -1)) < 0.12 * len(wanted) * len(vectors)
+    found = {pair for pairs in index.search(wanted, 0.6) for pair in zip(*pairs)}
+    close = set(zip(*np.nonzero(wanted @ vectors.T >= 0.6)))
+    assert found <= close and len(found) >= 0.9 * len(close) > 400
+
+
+def test_a_large_benchmark_has_nearly_all_the_paraphrases_that_a_plain_comparison_finds(spark):
+    items = [prose(f"item {number}", 15 + number % 45) for number in range(10_000)]
+    texts = [hidden(number, reworded(items[number], 3 + number % 3)) for number in range(300)]
+    expected = {(number, number) for number, text in enumerate(texts) if plain.holds_most_of(text, items[number])}
+    found = set(find_leaks(documents(spark, texts), benchmark(spark, items)).select("doc_id", "item_id").collect())
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 250
+
+
+def test_an_item_of_common_words_is_reported_and_drops_nothing(spark, sample_dir, sample_docs):
+    docs, rare = read_corpus_table(spark, sample_dir, "documents"), max(sample_docs, key=lambda doc: doc["n_chars"])
+    items = benchmark(spark, ["the", "of the", " ".join(rare["text"].split()[100:106])])
+    assert sorted(common_items(docs, items).collect()) == [(0,), (1,)]
+    assert {row.item_id for row in find_leaks(docs, items).collect()} == {2}
+
+
+def test_ties_go_to_the_first_passage_and_the_smallest_item(spark):
+    item = prose("item", 32)
+    docs = documents(spark, [f"{item} {prose('between', 96)} {item}"])
+    leaks = find_leaks(docs, benchmark(spark, [prose("other", 32), item, item])).cache()
+    assert sorted(leaks.select("item_id", "word").collect()) == [(1, 0), (2, 0)]
+    assert flag_contaminated(docs, leaks).collect() == [(0, True, 2, 1, 1.0)]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     questions = [prose(f"question {number}", 28) for number in range(2)]
     rows = [(0, questions[0], "forty two"), (1, f"{questions[1]} Answer: blue whale", None)]
