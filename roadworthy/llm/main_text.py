@@ -1,52 +1,68 @@
 """Extracts the article from a web page by composite text density.
 
-Every element gets a density: its characters per tag, lowered by its share of links. The element whose children's
-densities have the greatest sum is the heart of the content. The least density on the path from it to the body is
-the threshold that any further content must reach (Sun, Song and Liao, "DOM based content extraction via text
-density"). What the markup itself declares to be furniture is taken out first, as an advert or a reader's comment
-can be just as dense as the article.
+Every visible element gets a density: its characters per tag, lowered by its share of links. The element whose
+children's densities have the greatest sum is the heart of the content. The least density on the path from it to the
+body is the threshold that any further content must reach (Sun, Song and Liao, "DOM based content extraction via text
+density").
+
+An advert or a reader's comment can be just as dense as the article, so markup has a say too, but only after the whole
+page has been measured. Tags and roles that declare furniture are believed. A word in a class or an id merely raises a
+doubt, which counts only where the page's structure bears it out.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from enum import Enum
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadworthy.llm.page_tree import BLOCKS, CONTAINERS, Element, read_page
+from roadworthy.llm.page_tree import BLOCKS, CONTAINERS, PARAGRAPHS, Element, read_page
 from roadworthy.llm.tasks import per_text
 
 # Elements that show no prose, and elements, ARIA roles and words in class names and ids that mark furniture.
 _UNSEEN_TAGS = frozenset("script style title noscript template iframe svg canvas select button textarea".split())
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
+_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog".split())
 _FURNITURE_ROLES = frozenset("navigation menu banner contentinfo complementary search dialog alert".split())
-_COMMENT_WORDS = frozenset("comment comments replies discussion".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar widget related
-    share social cookie cookies consent notice banner popup modal newsletter subscribe signup login
+    share social cookie cookies consent notice banner popup modal newsletter subscribe signup login discussion
     ad ads advert adverts advertisement sponsor sponsored promo""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
+_TITLE_RANK = _HEADING_RANKS["h1"]
 _LISTS = frozenset("ul ol div table".split())
 _MENU_LINK_SHARE = 0.8
 
+# Paragraphs with fewer characters than a sentence or two are a byline or a caption rather than prose.
+_PROSE_CHARS = 80
+
+_Mark = Enum("_Mark", "NONE DOUBTED COMMENTS FURNITURE")
+
 
 @dataclass
 class _Measures:
-    """Totals over an element's subtree. ``peak`` is the element in it with the greatest ``density_sum``."""
+    """Totals over an element's subtree. ``heading`` and ``prose`` leave out the marked elements further down."""
 
     chars: int
-    peak: Element
+    mark: _Mark
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    heading: int = 0
+    prose: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
 
+_Page = dict[Element, _Measures]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row, repeated or not, from the whole of its ``html``.
 
@@ -60,14 +76,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    elements, texts = read_page(html.removeprefix("\ufeff"))
-    measures = _without_closing_note(_measure(_without_furniture(elements)))
-    shown = bytearray(len(texts))
-    for part in _content(elements[0], measures):
-        stop = len(texts) if part.stop is None else part.stop
-        shown[part.first : stop] = b"\1" * (stop - part.first)
-    kept = (text if wanted and element in measures else " " for (element, text), wanted in zip(texts, shown))
-    return " ".join("".join(kept).split())
+    elements, texts = read_page(html.removeprefix("﻿"))
+    shown = _content(_measure(_pruned(elements, _is_unseen)))
+    return " ".join("".join(text if element in shown else " " for element, text in texts).split())
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -79,129 +90,153 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """The elements that are neither furniture nor inside it.
-
-    Pages also wrap everything in a form, or in a class like "with-sidebar". What holds a main heading or an
-    article, and most of the page's text, is therefore not furniture, unless it is named as comments.
-    """
-    chars = {element: element.own_chars for element in elements}
-    headed = {element for element in elements if element.tag in ("h1", "main", "article")}
+def _measure(elements: list[Element]) -> _Page:
+    page = {element: _Measures(element.own_chars, _mark_of(element)) for element in elements}
+    in_article = _enclosing(elements, _tagged(elements, "article", "main"))
     for element in reversed(elements[1:]):
-        chars[element.parent] += 0 if element.tag in _UNSEEN_TAGS else chars[element]
-        if element in headed:
-            headed.add(element.parent)
-
-    in_article = {elements[0]: False}
-    for element in elements[1:]:
-        if element.parent not in in_article or _is_unseen(element):
-            continue
-        marks = _furniture_marks(element)
-        if in_article[element.parent] and element in headed:
-            marks -= {"header"}
-        may_wrap = element.tag not in _FURNITURE_TAGS - {"form"} and not marks & _COMMENT_WORDS
-        if not marks or may_wrap and element in headed and 2 * chars[element] > chars[elements[0]]:
-            in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
-    return list(in_article)
-
-
-def _is_unseen(element: Element) -> bool:
-    style = (element.attributes.get("style") or "").replace(" ", "").lower()
-    return element.tag in _UNSEEN_TAGS or "hidden" in element.attributes or "display:none" in style
-
-
-def _furniture_marks(element: Element) -> set[str]:
-    marks = {element.tag} & _FURNITURE_TAGS
-    # Within running text, a class like "comment" only styles the article's own words.
-    if (given := element.attributes) and (element.tag in BLOCKS or _holds_paragraphs(element.parent)):
-        # A heading's id is usually made from its own words, and says nothing about its purpose.
-        names = f"{given.get('class') or ''} {'' if re.fullmatch('h[1-6]', element.tag) else given.get('id') or ''}"
-        marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & _FURNITURE_WORDS
-        marks |= {given.get("role")} & _FURNITURE_ROLES
-    return marks
-
-
-def _measure(elements: list[Element]) -> dict[Element, _Measures]:
-    """The measures of these elements, less those of menus: lists that hold little but links."""
-    measures = {element: _Measures(element.own_chars, element) for element in elements}
-    for element in reversed(elements[1:]):
-        own, above = measures[element], measures[element.parent]
+        own, above = page[element], page[element.parent]
         if element.tag == "a":
             own.link_chars = own.chars
+        if element.tag == "p":
+            own.prose = own.chars - own.link_chars
+        if element.tag in _HEADING_RANKS and not own.link_chars:
+            own.heading = _HEADING_RANKS[element.tag]
+        if element.tag in _LISTS and own.link_tags > 1 and own.link_chars > _MENU_LINK_SHARE * own.chars:
+            own.mark = _Mark.FURNITURE
+        if element.tag == "header" and own.heading == _TITLE_RANK and element in in_article:
+            own.mark = _Mark.NONE
         above.chars += own.chars
         above.tags += own.tags + 1
         above.link_chars += own.link_chars
         above.link_tags += own.link_tags + (element.tag == "a")
+        if own.mark is _Mark.NONE:
+            above.heading, above.prose = max(above.heading, own.heading), above.prose + own.prose
 
-    for element in elements[1:]:
-        own = measures[element]
-        is_menu = element.tag in _LISTS and own.link_tags > 1 and own.link_chars > _MENU_LINK_SHARE * own.chars
-        if is_menu or element.parent not in measures:
-            del measures[element]
-
-    body = measures[elements[0]]
+    body = page[elements[0]]
     # Without any links the logarithm's base would be 1, so a page counts as having a few.
     link_share = max(body.link_chars / max(body.chars, 1), 0.05)
-    for element, own in reversed(measures.items()):
+    for element, own in page.items():
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
-        below = [measures[child] for child in element.children if child in measures]
         # Text that stands directly in a container is a paragraph without a tag.
-        loose = element.own_chars if _holds_paragraphs(element) else 0
-        own.density_sum = sum(child.density for child in below) + composite_density(loose, 0, 0, 0, link_share)
-        own.peak = max([*(child.peak for child in below), element], key=lambda peak: measures[peak].density_sum)
-    return measures
+        own.density_sum = composite_density(element.own_chars * _holds_paragraphs(element), 0, 0, 0, link_share)
+        if element.parent is not None:
+            page[element.parent].density_sum += own.density
+    return page
 
 
-def _without_closing_note(measures: dict[Element, _Measures]) -> dict[Element, _Measures]:
-    """The measures without a disclaimer or comment that the markup does not name.
+def _content(page: _Page) -> set[Element]:
+    """The elements whose own text is content.
 
-    That is a single paragraph outside any ``article`` or ``main``, if it is the only text after the last story.
+    Density selects the subtrees. Markup adds the heart's title, the rest of its story, and every other story.
     """
-    stories = _stories(measures)
-    if not stories or stories[-1].stop is None:
-        return measures
-    after = [element for element in measures if element.first >= stories[-1].stop and measures[element].chars]
-    note = next((element for element in after if element.tag == "p"), None)
-    if note is None or measures[note].chars != sum(element.own_chars for element in after):
-        return measures
-    if any(element.tag in ("article", "main") or element.own_chars for element in _path_to_body(note.parent)):
-        return measures
-    inside = _enclosing(measures, {note})
-    return _measure([element for element in measures if element not in inside])
-
-
-def _content(body: Element, measures: dict[Element, _Measures]) -> set[Element]:
-    """The subtrees that make up the content.
-
-    Density chooses among all of the body, and markup only adds to its choice: the heart's title, every story, and
-    the rest of an ``article`` of which a part is chosen.
+    path = _path_to_body(_peak(page))
+    heart, body = next(filter(_holds_paragraphs, path)), path[-1]
+    story = next(filter(_is_story, path), heart)
+    protected, in_story = set(path), _enclosing(page, {story})
+
+    def is_furniture(element: Element) -> bool:
+        is_spared = element in protected or element in in_story and _is_section(element, page)
+        return page[element].mark is not _Mark.NONE and not is_spared
+
+    usable = {element: page[element] for element in _pruned(page, is_furniture)}
+    if not page[path[0]].density_sum:
+        return set(usable) if page[body].chars > page[body].link_chars else set()
+    threshold = min(page[element].density for element in path)
+    dense = _pruned(usable, lambda element: page[element].density < threshold)
+    parts = [heart, *(element for element in dense if element not in protected and _is_part(element, heart, page))]
+    sections = (element for element in story.children if element.tag == "section" and story is not body)
+    articles = _enclosing(usable, _tagged(usable, "article"))
+    title = _title(articles.get(heart, heart), usable)
+    chosen = {articles.get(part, part) for part in (*parts, *sections, *title, *_stories(usable))}
+    return set(_enclosing(usable, chosen))
+
+
+def _peak(page: _Page) -> Element:
+    """The element with the greatest density sum outside declared furniture.
+
+    If its name is in doubt, it gives way to the greatest that is not, but only to one that is more like an article:
+    by having paragraphs where it has none, or a higher heading. Comments need a title of their own to hold out.
     """
-    if not measures[measures[body].peak].density_sum:
-        return {body} if measures[body].chars > measures[body].link_chars else set()
-    path = _path_to_body(measures[body].peak)
-    threshold = min(measures[element].density for element in path)
-    heart = next(filter(_holds_paragraphs, path))
-    parts, waiting = [heart], [body]
-    while waiting:
-        element = waiting.pop()
-        if element is not heart and element in measures and measures[element].density >= threshold:
-            peak = measures[element].peak
-            is_part = peak is path[0] or _holds_paragraphs(peak) and measures[peak].density_sum
-            parts.append(peak if is_part else element)
-            waiting.extend(element.children)
-    articles = _enclosing(measures, _tagged(measures, "article"))
-    title = _title(articles.get(heart, heart), measures)
-    return {articles.get(part, part) for part in (*parts, *title, *_stories(measures))}
-
-
-def _title(heart: Element, measures: dict[Element, _Measures]) -> list[Element]:
+    peak, rival = (
+        max(_pruned(page, lambda element: page[element].mark in barred), key=lambda element: _claim(element, page))
+        for barred in ({_Mark.FURNITURE}, set(_Mark) - {_Mark.NONE})
+    )
+    likeness = _likeness(peak, page)
+    if any(page[element].mark is _Mark.COMMENTS for element in _path_to_body(peak)) and likeness[1] < _TITLE_RANK:
+        return rival if page[rival].prose >= _PROSE_CHARS or _likeness(rival, page) > likeness else peak
+    return rival if _likeness(rival, page) > likeness else peak
+
+
+def _claim(element: Element, page: _Page) -> float:
+    """The density sum. A body that only frames containers has none, or furniture would add up to outweigh a story."""
+    is_frame = element.parent is None and not element.own_chars and any(map(_holds_paragraphs, element.children))
+    return 0.0 if is_frame and not _tagged(element.children, *PARAGRAPHS) else page[element].density_sum
+
+
+def _likeness(element: Element, page: _Page) -> tuple[bool, int]:
+    """Whether an element has paragraphs, and the rank of the highest heading in it or in the story around it."""
+    heading = page[element].heading
+    for around in _path_to_body(element):
+        if _is_story(around) or page[around].mark is not _Mark.NONE:
+            heading = max(heading, page[around].heading)
+            break
+    return page[element].prose > 0, heading
+
+
+def _is_part(element: Element, heart: Element, page: _Page) -> bool:
+    """Whether an element that reaches the threshold is content as a whole.
+
+    A container is if its own paragraphs have a greater sum than any container in it. A box with nothing but loose text
+    has no children to sum, and counts only on a page whose heart is written that way too.
+    """
+    if not _holds_paragraphs(element):
+        return True
+    children = [child for child in element.children if child in page]
+    if not _tagged(children, *BLOCKS):
+        return not _tagged(heart.children, *PARAGRAPHS - _HEADING_RANKS.keys())
+    return all(page[child].density_sum < page[element].density_sum for child in children)
+
+
+def _is_section(element: Element, page: _Page) -> bool:
+    """Whether a marked element in the story belongs to it: it holds the title, or prose under a heading of its own, or
+    more prose than what is around it. Comments do only if no other prose is there."""
+    own, around = page[element], page[element.parent]
+    if own.mark is _Mark.FURNITURE or own.mark is _Mark.COMMENTS and around.prose >= _PROSE_CHARS:
+        return False
+    return own.heading == _TITLE_RANK or own.prose >= _PROSE_CHARS and (own.heading > 0 or own.prose > around.prose)
+
+
+def _is_story(element: Element) -> bool:
+    return element.tag in ("article", "main") or bool(_tagged(element.children, "h1"))
+
+
+def _is_unseen(element: Element) -> bool:
+    style = (element.attributes.get("style") or "").replace(" ", "").lower()
+    return element.tag in _UNSEEN_TAGS or "hidden" in element.attributes or "display:none" in style
+
+
+def _mark_of(element: Element) -> _Mark:
+    given, words = element.attributes, set()
+    if element.tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES:
+        return _Mark.FURNITURE
+    # Within running text, a class like "comment" only styles the article's own words.
+    if given and (element.tag in BLOCKS or _holds_paragraphs(element.parent)):
+        # A heading's id is usually made from its own words, and says nothing about its purpose.
+        names = f"{given.get('class') or ''} {'' if element.tag in _HEADING_RANKS else given.get('id') or ''}"
+        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    if words & _COMMENT_WORDS:
+        return _Mark.COMMENTS
+    return _Mark.DOUBTED if words & _FURNITURE_WORDS or element.tag == "form" else _Mark.NONE
+
+
+def _title(heart: Element, page: _Page) -> list[Element]:
     """The main heading of a heart that has none. It is too short to be dense, but belongs to the article.
 
     It is the last one before the heart, or else the first one after. An ``article`` or ``main`` element that sets it
     apart from the heart is taken with it.
     """
-    headings = _main_headings(measures)
-    if not headings or not _enclosing(measures, {heart}).keys().isdisjoint(headings):
+    headings = _main_headings(page)
+    if not headings or not _enclosing(page, {heart}).keys().isdisjoint(headings):
         return []
     heading = next((heading for heading in reversed(headings) if heading.first < heart.first), headings[0])
     around = next((element for element in _path_to_body(heading) if element.tag in ("article", "main")), None)
@@ -210,20 +245,29 @@ def _title(heart: Element, measures: dict[Element, _Measures]) -> list[Element]:
     return [heading] if heart.parent.first <= heading.first < heart.first else []
 
 
-def _stories(measures: dict[Element, _Measures]) -> list[Element]:
+def _stories(page: _Page) -> list[Element]:
     """The ``article`` elements that have a main heading and, unlike a teaser, several paragraphs."""
-    articles = _enclosing(measures, _tagged(measures, "article"))
-    prose = (element for element in _tagged(measures, "p") if measures[element].chars > measures[element].link_chars)
+    articles = _enclosing(page, _tagged(page, "article"))
+    prose = (element for element in _tagged(page, "p") if page[element].chars > page[element].link_chars)
     paragraphs = Counter(articles[element] for element in prose if element in articles)
-    return [articles[heading] for heading in _main_headings(measures) if paragraphs[articles.get(heading)] > 1]
+    return [articles[heading] for heading in _main_headings(page) if paragraphs[articles.get(heading)] > 1]
+
 
+def _main_headings(page: _Page) -> list[Element]:
+    return [element for element in page if element.tag == "h1" and not page[element].link_chars]
 
-def _main_headings(measures: dict[Element, _Measures]) -> list[Element]:
-    return [element for element in measures if element.tag == "h1" and not measures[element].link_chars]
 
+def _tagged(elements: Iterable[Element], *tags: str) -> set[Element]:
+    return {element for element in elements if element.tag in tags}
 
-def _tagged(elements: Iterable[Element], tag: str) -> set[Element]:
-    return {element for element in elements if element.tag == tag}
+
+def _pruned(elements: Iterable[Element], goes: Callable[[Element], bool]) -> list[Element]:
+    """The elements, in page order, without those that go and all inside them. The body stays."""
+    kept = {}
+    for element in elements:
+        if element.parent is None or element.parent in kept and not goes(element):
+            kept[element] = None
+    return list(kept)
 
 
 def _enclosing(elements: Iterable[Element], roots: set[Element]) -> dict[Element, Element]:

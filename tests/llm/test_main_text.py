@@ -1,6 +1,8 @@
 """Articles are found by their density, whether or not the markup says what is what. All pages are made up."""
 
+from itertools import count
 from math import e, log
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -30,7 +32,12 @@ LAYOUTS = {
     "article with a header": f"<header><h1>Site</h1></header><article><header><h1>The title</h1></header>"
     f"<div>{BODY}</div><footer>Filed under news</footer></article>",
     "longer comments": f'<div>{STORY}</div><section id="readerComments"><article><p>{LONG}</p></article></section>',
-    "longer nameless text": f"<article>{STORY}</article><div><p>{LONG}</p></div>",
+    "article named for its comments": f'<div>{LINKS}</div><article class="post has-comments">{STORY}</article>',
+    "content named for its sidebar": f'<div class="content has-sidebar"><h2>The title</h2>{BODY}</div>'
+    f'<div class="sidebar"><h3>About</h3><p>{prose("about", 70)}</p></div><div><p>Printed in 2026</p></div>',
+    "body named for its buttons": f'<article><h1>The title</h1><div class="entry share-enabled">{BODY}</div></article>',
+    "comments in the article": f'<article>{STORY}<section id="comments"><h2>Said</h2><p>{LONG}</p></section></article>',
+    "longer sidebar": f'<div>{STORY}</div><div class="sidebar"><h3>About</h3><p>{LONG}</p></div>',
     "trailing teaser": f"<article>{STORY}</article>{TEASER}",
     "teasers around a plain story": f"{TEASER}<div>{STORY}</div>{TEASER}",
     "sibling articles": f"<article><h1>The title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</article>"
@@ -63,6 +70,56 @@ def test_the_threshold_decides_which_further_articles_are_content():
     assert main_text(page) == f"{EXPECTED} {prose('more', 100)}"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_sections_stay_whatever_their_ids_say(around):
+    names = ["introduction", "related-work", "social-impact", "discussion"]
+    sections = (f'<section id="{name}"><h2>{name}</h2><p>{text}</p></section>' for name, text in zip(names, PARAGRAPHS))
+    expected = " ".join(f"{name} {text}" for name, text in zip(names, PARAGRAPHS))
+    assert main_text(f"<{around}><h1>Title</h1>{''.join(sections)}</{around}>") == f"Title {expected}"
+
+
+@pytest.mark.parametrize("paragraphs", [1, 2])
+def test_nameless_text_after_the_article_goes_by_its_density_alone(paragraphs):
+    assert main_text(f"<article>{STORY}</article><div>{'<p>A short note.</p>' * paragraphs}</div>") == EXPECTED
+    dense = main_text(f"<article>{STORY}</article><div>{f'<p>{LONG}</p>' * paragraphs}</div>")
+    assert dense == " ".join([EXPECTED, *[LONG] * paragraphs])
+
+
+def test_of_equally_dense_parts_the_first_is_the_heart():
+    page = f'<div class="widget"><p>{"a" * 200}</p></div><div class="widget"><p>{"b" * 200}</p></div>'
+    assert main_text(page) == "a" * 200
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_selection_is_that_of_a_plain_recursion(seed):
+    random, numbers = Random(seed), count()
+
+    def tree(depth):
+        if depth and (depth > 3 or random.random() < 0.5):
+            return f"{next(numbers)}:{'x' * random.randint(10, random.choice([30, 900]))}", "y" * random.choice([0, 25])
+        return [tree(depth + 1) for _ in range(random.randint(1, 4))]
+
+    def markup(node):
+        if isinstance(node, tuple):
+            return f"<p>{node[0]}{node[1] and f'<a>{node[1]}</a>'}</p>"
+        return f"<div>{''.join(map(markup, node))}</div>"
+
+    for body in (tree(0) for _ in range(50)):
+        assert main_text("".join(map(markup, body))) == plain.densest_text(body, composite_density)
+
+
+def test_density_alone_finds_nearly_all_sample_articles_and_the_whole_body_is_none(sample_dir, monkeypatch):
+    def share_found():
+        pages = [page["html"] for page in read_rows(f"{sample_dir}/pages.parquet")]
+        return sum(main_text(page) == plain.article(page) for page in pages) / len(pages)
+
+    for marks in ("_FURNITURE_TAGS", "_FURNITURE_ROLES", "_FURNITURE_WORDS", "_COMMENT_WORDS"):
+        monkeypatch.setattr(f"roadworthy.llm.main_text.{marks}", frozenset())
+    assert share_found() > 0.9
+    monkeypatch.setattr("roadworthy.llm.main_text._content", set)
+    assert share_found() == 0
+
+
 def test_a_story_is_kept_beside_denser_text():
     assert main_text(f"<div><h1>Site</h1><p>{LONG}</p></div><article>{STORY}</article>") == f"Site {LONG} {EXPECTED}"
 
