@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.operators.frames import aggregate, balanced_join, derive
-from roadworthy.sources.workspace import checkpointed
+from roadworthy.sources.workspace import job_folder, store_table
 
 # A table of links is broadcast up to this many rows, and joined by a shuffle beyond it.
 BROADCAST_LINKS = 500_000
@@ -27,7 +27,8 @@ class Links:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Links":
-        stored = checkpointed(rows)
+        # A checkpoint would inherit its plan's estimated size, whose number of digits doubles with every self-join.
+        stored = store_table(rows, job_folder(rows.sparkSession, None, "links"), "links")
         count = stored.count()
         return cls(stored.coalesce(max(ceil(count / _LINKS_PER_TASK), 1)), count)
 

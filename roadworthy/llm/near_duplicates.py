@@ -4,7 +4,8 @@
 2. An LSH forest gives each of the rest its longest-common-prefix neighbour, and that one link is checked on the
    full sets. This joins most of a family of any size with one comparison per member.
 3. Wherever a root of the forest still holds several groups, the search widens to the whole root: every document
-   outside the largest group is compared exactly with all the others, in tiles of bounded size.
+   outside the largest group is compared exactly with all the others, in tiles of bounded size. A large crowd of
+   look-alikes is first cut into circles by a prefix filter; see ``crowds``.
 
 Every link is therefore true, and one is lost only if its documents share no root in any tree. No pairs are ever
 listed beyond those that join two groups.
@@ -23,11 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.llm.components import Links, smallest_reachable, tree_tops
+from roadworthy.llm.crowds import split_crowds
 from roadworthy.llm.lsh_forest import plant, prefix_neighbours, signatures, trees_needed
 from roadworthy.llm.shingles import merging_links, shingle_sets
 from roadworthy.llm.tasks import as_list, chunk_ranges, document_id, per_chunk, text_bytes
-from roadworthy.operators.frames import aggregate, balanced_join, derive, latest, probably_in, shuffle_partitions
-from roadworthy.sources.workspace import checkpointed
+from roadworthy.operators.frames import (
+    aggregate,
+    balanced_join,
+    derive,
+    latest,
+    latest_of,
+    probably_in,
+    shuffle_partitions,
+)
+from roadworthy.sources.workspace import checkpointed, job_folder, store_table
 
 # The ids of rows to drop are broadcast up to this many, and joined by a shuffle beyond it.
 BROADCAST_IDS = 2_000_000
@@ -77,6 +87,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     filled = sketches.where("n_shingles > 0")
     originals = checkpointed(aggregate(filled, ["set_hash"], doc_id="min(doc_id)", **same_for_all))
     forest = plant(originals)
+    texts = _stored_texts(forest.select("doc_id").distinct(), texts)
     families = tree_tops(_compare(_leader_tiles(forest, likeness), texts, likeness))
     labelled = families.relabel(derive(forest, label="doc_id"), "label")
     merges = smallest_reachable(_compare(_root_tiles(labelled, texts, likeness), texts, likeness))
@@ -152,9 +163,10 @@ def _root_tiles(labelled: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     )
 
     hubs = unsettled.selectExpr("doc_id AS pivot", "array_min(pivots).doc_id AS hub")
-    hopeful = _within_reach(unsettled, _texts_of(unsettled, texts), likeness)
+    hopeful = _within_reach(unsettled, probably_in(texts, unsettled, ["doc_id"]), likeness)
     placed = balanced_join(hopeful.selectExpr("*", "explode(pivots.doc_id) AS pivot"), hubs, ["pivot"])
-    members = checkpointed(placed.select("hub", "doc_id", "label", "n_shingles").distinct())
+    gathered = checkpointed(placed.select("hub", "doc_id", "label", "n_shingles", "shortest").distinct())
+    members = split_crowds(gathered, texts, likeness.shingle_words, _as_fraction(likeness.similarity))
 
     probe_size = "(sum(size) - max(size))"
     block_size = f"least(greatest({probe_size}, {likeness.tile_shingles / _FINEST_SPLIT}D), {likeness.tile_shingles})"
@@ -198,15 +210,16 @@ def _within_reach(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -
     return counted.where(f"{needed.denominator} * (n_shingles - own) >= {needed.numerator} * {smallest_union}")
 
 
-def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The one ``text`` of each wanted ``doc_id``, and of a few others. The rest are not shuffled."""
-    return latest(probably_in(texts, wanted, ["doc_id"]), ["doc_id"], ["version"]).select("doc_id", "text")
+def _stored_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The one ``text`` of each wanted ``doc_id``, stored so that no later step goes back to the whole corpus."""
+    found = latest_of(texts, wanted, ["doc_id"], ["version"]).select("doc_id", "text")
+    return store_table(found, job_folder(texts.sparkSession, None, "near_duplicates"), "candidates")
 
 
 def _compare(requests: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Bring each requested text to its ``tiles``, and return the links between labels as ``node`` and ``parent``."""
     requests = checkpointed(requests)
-    filled = requests.join(_texts_of(requests, texts), "doc_id")
+    filled = requests.join(probably_in(texts, requests, ["doc_id"]), "doc_id")
     tiled = filled.selectExpr("explode(tiles) AS tile", "doc_id", "label", "is_probe", "text")
     # A family's tiles have consecutive numbers, so this deals them to different tasks.
     tasks = shuffle_partitions(tiled)

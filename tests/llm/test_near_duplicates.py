@@ -1,5 +1,6 @@
 """The groups are exactly those that comparing all pairs gives."""
 
+from math import comb
 from random import Random
 
 import numpy as np
@@ -86,6 +87,21 @@ def test_a_crowd_that_falls_just_short_is_not_compared_pair_by_pair(spark, tiles
     assert sum(tiles) < 2 * 3000
 
 
+def test_forms_that_share_their_few_values_are_compared_only_in_small_circles(spark, tiles):
+    random, words = Random(5), prose("form", 200).split()
+    values = [[random.randrange(100) for _ in range(10)] for _ in range(2000)]
+    # A blank is in five shingles of 196, so forms are linked if at most four of their values differ.
+    values += [[value + (blank < 3 + number % 3) for blank, value in enumerate(values[number])] for number in range(90)]
+    forms = [
+        " ".join(f"value{filled[at // 20]}" if at % 20 == 10 else word for at, word in enumerate(words))
+        for filled in values
+    ]
+    linked = np.argwhere(np.tril((np.array(values)[:, None] != values).sum(axis=2) <= 4, -1))
+    dropped = near_duplicate_groups(documents(spark, forms)).where("NOT kept").select("doc_id", "component_id")
+    assert sorted(map(list, dropped.collect())) == linked.tolist() and len(linked) == 60
+    assert sum(comb(size, 2) for size in tiles) < 0.05 * comb(len(forms), 2)
+
+
 @pytest.mark.parametrize("shorter", [[], [188, 170, 150]])
 def test_ruling_out_near_misses_loses_no_link_to_a_shorter_or_plainer_text(spark, shorter):
     forms = [filled_form(number, 3 + number % 6) for number in range(120)]
