@@ -3,11 +3,12 @@
 A line's key is the line without ASCII white space at its ends and with A to Z in lower case. Keys are hashed to
 128 bits and counted once per document. The distinct hashes are dealt into shards, and in each a minimal perfect
 hash numbers them, which gives their places in an array of fingerprints and an array of counts: under 13 bytes a
-line. Documents look their lines up in those arrays, so no line's text is ever shuffled or joined.
+line. Each shard is a file in the shared folder. Documents look their lines up in those arrays where they are read,
+so no text is ever shuffled or joined, and no part of the index passes through the driver.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import compress, pairwise
 from math import ceil
@@ -15,82 +16,98 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.llm.perfect_hash import PerfectHash
-from roadworthy.llm.tasks import as_list, chunk_ranges, document_id, text_bytes
+from roadworthy.llm.tasks import as_list, chunk_ranges, chunks, document_id, text_bytes
 from roadworthy.llm.words import WHITE_SPACE, bounds_of
-from roadworthy.operators.frames import aggregate, balanced_join, derive
-from roadworthy.sources.workspace import checkpointed
+from roadworthy.operators.frames import derive
+from roadworthy.sources.storage import creating, map_file
+from roadworthy.sources.workspace import checkpointed, job_folder, qualified
 
-LINES_PER_SHARD = 250_000
-BROADCAST_BYTES = 128 << 20
+LINES_PER_SHARD = 1_000_000
 
-_PROBES_PER_TASK = 2_000_000
-_SHARDS = "shard long, load long, function binary, fingerprints binary, counts binary"
-_CLEANED = "doc_id long, text binary, n_lines long, n_dropped long"
+# Shards on a mounted file system are mapped, at no cost to a task. Of others it keeps this much between its chunks.
+_COPIED_BYTES = 256 << 20
 
-# One shard's perfect hash, fingerprints and counts.
-_Arrays = tuple[PerfectHash, np.ndarray, np.ndarray]
+_CLEANED = "doc_id long, text binary, n_lines long, n_dropped long"
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A table with a row of arrays per shard, for the lines that are in ``fewest_documents`` or more."""
+    """A folder with a file of arrays per shard, for the lines that are in ``fewest_documents`` or more."""
 
-    shards: DataFrame
+    folder: str
     shard_count: int
-    size_in_bytes: int
     fewest_documents: int
 
+    def location(self, shard: int) -> str:
+        return f"{self.folder}/shard-{shard}.arrow"
+
 
 def build_line_index(
     docs: DataFrame, *, fewest_documents: int = 2, lines_per_shard: int = LINES_PER_SHARD
 ) -> LineIndex:
-    """Count the lines of every ``text`` and index those that repeat. Every row counts as a document.
+    """Count the lines of every ``text`` and index those that repeat often enough. Every row counts as a document.
 
     Most lines occur once. They need no entry, because their fingerprints match none.
     """
+    spark = docs.sparkSession
     counted = _line_hashes(docs).groupBy("high", "low").count()
     repeated = checkpointed(counted.where(F.col("count") >= fewest_documents))
     shard_count = max(ceil(repeated.count() / lines_per_shard), 1)
+    index = LineIndex(qualified(spark, job_folder(spark, None, "line_index")), shard_count, fewest_documents)
+
+    def store(lines: pa.Table, shard: pa.Table) -> pa.Table:
+        _store_shard(lines, index.location(shard["id"][0].as_py()))
+        return shard
+
     dealt = derive(repeated, shard=f"pmod(low, {shard_count})").groupBy("shard")
-    shards = checkpointed(dealt.applyInArrow(_build_shard, _SHARDS))
-    size = shards.selectExpr("sum(length(function) + length(fingerprints) + length(counts))").first()[0]
-    return LineIndex(shards, shard_count, size or 0, fewest_documents)
+    dealt.cogroup(spark.range(shard_count).groupBy("id")).applyInArrow(store, "id long").count()
+    return index
 
 
-def drop_common_lines(
-    docs: DataFrame, index: LineIndex, *, documents: int = 10, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def drop_common_lines(docs: DataFrame, index: LineIndex, *, documents: int = 10) -> DataFrame:
     """For every row: ``doc_id``, its ``text`` without the lines found in ``documents`` or more, and the counts
     ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds, and blank ones always stay. A null text is an empty one, which is one blank line. Rows
     with a null or repeated id are cleaned like any others. Texts of any length are cleaned whole, other columns are
     ignored, and an empty table gives no rows.
-
-    An index of up to ``broadcast_bytes`` is sent to the documents, which are then not shuffled. For a larger one,
-    the documents send their hashes to the shards. The result is the same.
     """
     if documents < index.fewest_documents:
         raise ValueError(f"The index knows only lines found in {index.fewest_documents} documents or more")
     texts = docs.select(document_id(), text_bytes().alias("text"))
-    if index.size_in_bytes <= broadcast_bytes:
-        stored = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
-        shared = docs.sparkSession.sparkContext.broadcast(stored)
-        cleaned = texts.mapInArrow(partial(_clean_by_probing, shared, index.shard_count, documents), _CLEANED)
-    else:
-        answered = balanced_join(_with_owner(texts), _common_by_owner(texts, index, documents), ["owner"], "left")
-        cleaned = answered.mapInArrow(_clean_by_answers, _CLEANED)
-    return derive(cleaned, text="CAST(text AS string)")
+    return derive(texts.mapInArrow(partial(_clean, index, documents), _CLEANED), text="CAST(text AS string)")
+
 
+class _Prober:
+    """One task's way into an index. It opens a shard when a line first asks for it."""
 
-def _with_owner(texts: DataFrame) -> DataFrame:
-    """Add ``owner``, by which answers find their rows. Rows that share one only get each other's answers too."""
-    return derive(texts, owner="xxhash64(doc_id, text)")
+    def __init__(self, index: LineIndex) -> None:
+        self._index, self._kept, self._room = index, {}, _COPIED_BYTES
+
+    def counts(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The number of documents that have each line, or 0 for a line that is not indexed."""
+        found, homes = np.zeros(len(low), np.int64), low % self._index.shard_count
+        order = np.argsort(homes)
+        for own in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
+            *function, fingerprints, counts = self._arrays(int(homes[own[0]]))
+            slots = PerfectHash(*function).slots(high[own].view(np.uint64))
+            own, slots = own[slots >= 0], slots[slots >= 0]
+            found[own] = counts[slots] * (fingerprints[slots] == low[own])
+        return found
+
+    def _arrays(self, shard: int) -> list[np.ndarray]:
+        if shard in self._kept:
+            return self._kept[shard]
+        with map_file(self._index.location(shard)) as file:
+            arrays = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+            self._room -= 0 if isinstance(file, pa.MemoryMappedFile) else file.size()
+        if self._room >= 0:
+            self._kept[shard] = arrays
+        return arrays
 
 
 def _digests(text: bytes) -> list[bytes]:
@@ -104,101 +121,38 @@ def _halves(digests: Iterable[Iterable[bytes]]) -> tuple[np.ndarray, np.ndarray]
 
 
 def _line_hashes(docs: DataFrame) -> DataFrame:
-    """``owner``, ``high`` and ``low`` for every distinct key of every row, except the blank one."""
+    """``high`` and ``low`` for every distinct key of every row, except the blank one."""
 
     def hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blank = set(_digests(b""))
         for batch in batches:
-            for part in chunk_ranges(batch["text"]):
-                distinct = [set(_digests(text)) - blank for text in as_list(batch["text"][part])]
-                owners = np.repeat(batch["owner"][part].to_numpy(), [len(keys) for keys in distinct])
-                yield pa.record_batch([owners, *_halves(distinct)], ["owner", "high", "low"])
+            for texts in chunks(batch["text"]):
+                yield pa.record_batch(list(_halves(set(_digests(text)) - blank for text in texts)), ["high", "low"])
 
-    texts = _with_owner(docs.select(document_id(), text_bytes().alias("text")))
-    return texts.mapInArrow(hash_lines, "owner long, high long, low long")
+    return docs.select(text_bytes().alias("text")).mapInArrow(hash_lines, "high long, low long")
 
 
-def _build_shard(lines: pa.Table) -> pa.Table:
+def _store_shard(lines: pa.Table, location: str) -> None:
     # Sorting makes the outcome certain even if two lines of one shard should agree in all 64 bits of the key.
     high, low, count = (column.to_numpy() for column in lines.sort_by("low").select(["high", "low", "count"]))
     function = PerfectHash.build(high.view(np.uint64))
     slots = function.slots(high.view(np.uint64))
     fingerprints, counts = np.zeros(len(function), "<i8"), np.zeros(len(function), "<u4")
     fingerprints[slots], counts[slots] = low, np.minimum(count, 2**32 - 1)
-    stored = {"function": function.to_bytes(), "fingerprints": fingerprints.tobytes(), "counts": counts.tobytes()}
-    return pa.Table.from_pylist([{"shard": lines["shard"][0].as_py(), "load": int(count.sum()), **stored}])
-
-
-def _open_shard(stored: Mapping[str, bytes]) -> _Arrays:
-    function = PerfectHash.from_bytes(stored["function"])
-    return function, np.frombuffer(stored["fingerprints"], "<i8"), np.frombuffer(stored["counts"], "<u4")
-
-
-def _probe(arrays: _Arrays, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """The number of documents that have each line, or 0 for a line that is not indexed."""
-    function, fingerprints, counts = arrays
-    slots = function.slots(high.view(np.uint64))
-    return np.where((slots >= 0) & (fingerprints[slots] == low), counts[slots], 0)
-
-
-def _clean(batch: pa.RecordBatch, is_common: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.RecordBatch:
-    texts = as_list(batch["text"])
-    digests = [_digests(text) for text in texts]
-    bounds = bounds_of(np.array([len(lines) for lines in digests]))
-    dropped = is_common(*_halves(digests))
-    stays = (~dropped).tolist()
-    kept = [b"\n".join(compress(text.split(b"\n"), stays[a:b])) for text, (a, b) in zip(texts, pairwise(bounds))]
-    counts = {"n_lines": np.diff(bounds), "n_dropped": np.diff(bounds_of(dropped)[bounds])}
-    return pa.record_batch({"doc_id": batch["doc_id"], "text": kept, **counts})
-
-
-def _clean_by_probing(
-    shared: Broadcast, shard_count: int, documents: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    shards = {number: _open_shard(stored) for number, stored in shared.value.items()}
-
-    def is_common(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        common, homes = np.zeros(len(low), bool), low % shard_count
-        for number, arrays in shards.items():
-            own = np.flatnonzero(homes == number)
-            common[own] = _probe(arrays, high[own], low[own]) >= documents
-        return common
-
-    for batch in batches:
-        for part in chunk_ranges(batch["text"]):
-            yield _clean(batch[part], is_common)
-
-
-def _common_by_owner(texts: DataFrame, index: LineIndex, documents: int) -> DataFrame:
-    """Each ``owner``'s ``common`` lines, found by sending their hashes to the shards.
-
-    A shard is copied as often as its load needs, and owners are dealt among the copies, so that no task gets all
-    the probes for a line that most documents have.
-    """
-
-    def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        common = np.zeros(len(probes), bool)
-        for stored in shard.to_pylist():
-            common = _probe(_open_shard(stored), probes["high"].to_numpy(), probes["low"].to_numpy()) >= documents
-        return probes.select(["owner", "high", "low"]).filter(common)
-
-    lines = texts.selectExpr(r"sum(regexp_count(CAST(text AS string), '\n') + 1)").first()[0] or 0
-    expected = f"(load + {lines // index.shard_count}L)"
-    shards = derive(index.shards, copies=f"ceil({expected} / {_PROBES_PER_TASK})")
-    hashes = derive(_line_hashes(texts), shard=f"pmod(low, {index.shard_count})")
-    probes = derive(balanced_join(hashes, shards.select("shard", "copies"), ["shard"]), copy="pmod(owner, copies)")
-    arrays = ("function", "fingerprints", "counts")
-    copies = shards.selectExpr("shard AS home", *arrays, "explode(sequence(0L, copies - 1)) AS number")
-    paired = probes.drop("copies").groupBy("shard", "copy").cogroup(copies.groupBy("home", "number"))
-    found = paired.applyInArrow(answer, "owner long, high long, low long")
-    return aggregate(found, ["owner"], common="collect_set(struct(high, low))")
-
-
-def _clean_by_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def is_among(answers: pa.StructArray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        common = set(zip(*(half.to_pylist() for half in answers.flatten())))
-        return np.array([line in common for line in zip(high.tolist(), low.tolist())])
-
-    for batch in batches:
-        for part in chunk_ranges(batch["text"]):
-            yield _clean(batch[part], partial(is_among, batch["common"][part].flatten()))
+    arrays = asdict(function) | {"fingerprints": fingerprints, "counts": counts}
+    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
+    with creating(location) as file, pa.ipc.new_file(file, row.schema) as writer:
+        writer.write(row)
+
+
+def _clean(index: LineIndex, documents: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    prober = _Prober(index)
+    for rows in (batch[part] for batch in batches for part in chunk_ranges(batch["text"])):
+        texts = as_list(rows["text"])
+        digests = [_digests(text) for text in texts]
+        bounds = bounds_of(np.array([len(lines) for lines in digests]))
+        dropped = prober.counts(*_halves(digests)) >= documents
+        stays = (~dropped).tolist()
+        kept = [b"\n".join(compress(text.split(b"\n"), stays[a:b])) for text, (a, b) in zip(texts, pairwise(bounds))]
+        counts = {"n_lines": np.diff(bounds), "n_dropped": np.diff(bounds_of(dropped)[bounds])}
+        yield pa.record_batch({"doc_id": rows["doc_id"], "text": kept, **counts})
