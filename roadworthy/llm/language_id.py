@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,12 @@ from pyspark.sql import functions as F
 from roadworthy.llm import gru
 from roadworthy.llm.tasks import document_id, per_chunk
 from roadworthy.llm.words import bounds_of
-from roadworthy.operators.frames import collect_bounded
 
 UNDETERMINED = "und"
 ROW_BYTES = 128
-MAX_LANGUAGES = 256
 
 _ROWS_AT_ONCE = 1024
-_EXCERPT_CHARACTERS = 512
+_PROBABILITIES_AT_ONCE = 1 << 21
 _TRAINING_ROWS, _TRAINING_ROW_BYTES = 64, 64
 _LEARNING_RATE = 0.03
 
@@ -41,22 +40,22 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, *, examples_per_language: int = 1000, hidden: int = 16, steps: int = 300, seed: int = 0
+    labelled: DataFrame, *, examples: int = 4000, hidden: int = 16, steps: int = 300, seed: int = 0
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample; the same rows give the same model in any order.
 
-    The sample has one excerpt of 512 characters, from anywhere in the text, for each of at most
-    ``examples_per_language`` distinct texts per language. Rows with a null ``lang`` or without a letter are
-    ignored; if none is left, the model knows no language. More than ``MAX_LANGUAGES`` is an error.
+    The sample has at most ``examples`` distinct texts, shared equally among the languages, of which there may be as
+    many. The windows that the ``steps`` of training read are drawn from all over those texts. Many languages need more
+    steps and ``hidden`` units. Rows with a null ``lang`` or without a letter are ignored; if none is left, the model
+    knows no language.
     """
-    examples = _sample_examples(labelled, examples_per_language, seed)
-    languages = tuple(sorted({lang for lang, _ in examples}))
+    windows = _training_windows(labelled, examples, steps * _TRAINING_ROWS, seed)
+    languages, labels = np.unique(np.array([lang for lang, _ in windows], object), return_inverse=True)
     random = np.random.default_rng(seed)
     weights = gru.initial_weights(len(languages), hidden, random)
     if len(languages) > 1:
-        labels = np.array([languages.index(lang) for lang, _ in examples])
-        gru.train(weights, _batches([text for _, text in examples], labels, random), steps, _LEARNING_RATE)
-    return LanguageModel(languages, weights)
+        gru.train(weights, _batches([text for _, text in windows], labels, random), steps, _LEARNING_RATE)
+    return LanguageModel(tuple(languages), weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,33 +78,33 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(document_id(), labelled.alias("labelled")).select("doc_id", "labelled.*")
 
 
-def _sample_examples(labelled: DataFrame, each: int, seed: int) -> list[tuple[str, bytes]]:
+def _training_windows(labelled: DataFrame, examples: int, wanted: int, seed: int) -> list[tuple[str, bytes]]:
+    """About ``wanted`` windows with their language, and at least one from each text of the sample."""
     usable = labelled.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    shares = {lang: 2 * each / max(size, 1) for lang, size in collect_bounded(sizes, MAX_LANGUAGES, "languages")}
-    if not shares:
+    counted = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"))
+    sizes = counted.orderBy(F.desc("size"), "lang").limit(examples).toArrow()
+    if not len(sizes):
         return []
+    each = examples // len(sizes)
+    per_text = ceil(wanted / np.clip(sizes["size"].to_numpy(), 1, each).sum())
     # Thinning first leaves about twice the wanted number, so that no language is ranked whole.
-    share = F.create_map(*(F.lit(value) for entry in shares.items() for value in entry))[F.col("lang")]
-    start = f"1 + pmod(shiftright(draw, 32), greatest(length(text) - {_EXCERPT_CHARACTERS}, 0) + 1)"
-    thinned = drawn.where(F.pmod("draw", F.lit(1 << 32)) < share * (1 << 32)).selectExpr(
-        "lang", "draw", f"CAST(substr(text, CAST({start} AS int), {_EXCERPT_CHARACTERS}) AS binary) AS excerpt"
-    )
-    rank = "row_number() OVER (PARTITION BY lang ORDER BY draw, excerpt) AS rank"
-    chosen = thinned.distinct().selectExpr("*", rank).where(f"rank <= {each}")
-    return sorted((row.lang, bytes(row.excerpt)) for row in chosen.collect())
+    sized = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    thinned = sized.where(f"pmod(draw, {1 << 32}) / {1 << 32} * size < {2 * each}").distinct()
+    rank = "row_number() OVER (PARTITION BY lang ORDER BY draw, text) AS rank"
+    chosen = thinned.selectExpr("lang", "draw", "CAST(text AS binary) AS bytes", rank).where(f"rank <= {each}")
+    start = f"1 + pmod(xxhash64(draw, turn), greatest(length(bytes) - {_TRAINING_ROW_BYTES // 2}, 0) + 1)"
+    cut = f"transform(sequence(1, {per_text}), turn -> substr(bytes, CAST({start} AS int), {_TRAINING_ROW_BYTES}))"
+    return sorted((lang, bytes(text)) for lang, texts in chosen.selectExpr("lang", cut).collect() for text in texts)
 
 
-def _batches(texts: list[bytes], labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
-    slack = np.array([max(len(text) - _TRAINING_ROW_BYTES // 2, 0) for text in texts])
+def _batches(windows: list[bytes], labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+    rows, _ = _as_rows(windows, _TRAINING_ROW_BYTES)
     while True:
-        picks = random.integers(len(texts), size=_TRAINING_ROWS)
-        starts = random.integers(slack[picks] + 1)
-        rows = [texts[pick][start : start + _TRAINING_ROW_BYTES] for pick, start in zip(picks, starts)]
-        yield np.ascontiguousarray(_as_rows(rows, _TRAINING_ROW_BYTES)[0].T), labels[picks]
+        picks = random.integers(len(rows), size=_TRAINING_ROWS)
+        yield np.ascontiguousarray(rows[picks].T), labels[picks]
 
 
 def _as_rows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +115,9 @@ def _as_rows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_position(model: LanguageModel, rows: np.ndarray) -> Iterator[np.ndarray]:
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        yield gru.probabilities(model.weights, rows[start : start + _ROWS_AT_ONCE].T.astype(np.intp, order="C"))
+    step = min(_ROWS_AT_ONCE, ceil(_PROBABILITIES_AT_ONCE / ROW_BYTES / max(len(model.languages), 1)))
+    for start in range(0, len(rows), step):
+        yield gru.probabilities(model.weights, rows[start : start + step].T.astype(np.intp, order="C"))
 
 
 def _readable(model: LanguageModel, texts: list[bytes]) -> list[bytes]:
