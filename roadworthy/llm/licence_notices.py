@@ -7,6 +7,7 @@ case. A phrase is therefore found whatever punctuation, comment marks or line br
 import re
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import takewhile
 
 import ahocorasick
 import numpy as np
@@ -29,14 +30,6 @@ PHRASES = CORE_PHRASES | {
     "redistribution and use in source and binary forms": "bsd",
     "isc license": "isc",
     "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "lesser general public license": "lgpl",
@@ -44,6 +37,13 @@ PHRASES = CORE_PHRASES | {
     "free documentation license": "gfdl",
 }
 
+# The spellings of the conditions that may follow the name of a Creative Commons licence, in any order.
+CONDITIONS = {
+    **dict.fromkeys(("nc", "noncommercial", "non commercial"), "nc"),
+    **dict.fromkeys(("nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative works"), "nd"),
+    **dict.fromkeys(("sa", "sharealike", "share alike"), "sa"),
+}
+
 _TAG = "spdx license identifier"
 _AFTER_TAG = re.compile(rb"identifier[ \t]*:([-A-Za-z0-9.+:() \t]*)", re.IGNORECASE)
 _TO_WORDS = bytes(byte if LETTERS_AND_DIGITS[byte] else ord(" ") for byte in range(256)).lower()
@@ -66,7 +66,7 @@ def find_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     - ``notices``: every place of every phrase, overlapping or not, as ``word``, ``phrase`` and ``label``.
     - ``tags``: every ``SPDX-License-Identifier:``, as ``word``, ``expression`` and ``restriction``. The last is
       null for a malformed expression, which counts as an unknown licence.
-    - ``labels``: the families of both, distinct and sorted.
+    - ``labels``: the families of both, distinct and sorted. A Creative Commons name counts with its conditions too.
     - ``restriction``: the heaviest among them, from 0 (none stated, or public domain) to 1 (all rights reserved).
       A phrase inside a longer one, or inside a tag's expression, does not count on its own.
 
@@ -74,7 +74,7 @@ def find_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     automaton = ahocorasick.Automaton()
-    for phrase, label in {**phrases, _TAG: None}.items():
+    for phrase, label in {**CONDITIONS, **phrases, _TAG: None}.items():
         words = _words(phrase.encode())
         automaton.add_word(_spaced(words), (len(words), phrase, label))
     automaton.make_automaton()
@@ -105,10 +105,12 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
     matches = sorted(_matches(automaton, _spaced(words)), key=lambda match: (match[0], -match[1]))
     expressions = _expressions(text, [first for first, _, _, label in matches if label is None])
     notices, tags, labels, heaviest, covered_to = [], [], set(), 0.0, 0
-    for first, stop, phrase, label in matches:
+    conditions = {first: (stop, label) for first, stop, phrase, label in matches if phrase in CONDITIONS}
+    for first, stop, phrase, label in (match for match in matches if match[2] not in CONDITIONS):
         if label is not None:
             notices.append((first, phrase, label))
-            restriction, families = RESTRICTIONS.get(label), {label}
+            stop, narrowed = _with_conditions(stop, conditions, words) if label == "cc-by" else (stop, label)
+            restriction, families = RESTRICTIONS.get(narrowed), {label, narrowed}
         elif first in expressions:
             stop += len(_words(expressions[first].encode()))
             restriction, families = _value(expressions[first])
@@ -121,6 +123,18 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
     return len(words), notices, tags, sorted(labels), heaviest
 
 
+def _with_conditions(stop: int, conditions: dict[int, tuple[int, str]], words: list[bytes]) -> tuple[int, str]:
+    """Where the conditions after a Creative Commons name end, and the family that they make of it.
+
+    A version, which is at most two numbers, may stand before a condition.
+    """
+    found = set()
+    while (following := stop + len(list(takewhile(bytes.isdigit, words[stop : stop + 2])))) in conditions:
+        stop, condition = conditions[following]
+        found.add(condition)
+    return stop, "cc-by" + "-nc" * ("nc" in found) + ("-nd" if "nd" in found else "-sa" * ("sa" in found))
+
+
 def _expressions(text: bytes, tag_words: list[int]) -> dict[int, str]:
     """For each tag that a colon follows, by its first word: what stands after that, up to the next line or tag."""
     if not tag_words:

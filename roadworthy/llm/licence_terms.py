@@ -17,6 +17,23 @@ RESTRICTIONS = {
     "reserved": RESERVED,
 }
 
+# How the SPDX identifiers begin of the exceptions that let other software use a copyleft work.
+LINKING_EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "classpath-exception",
+    "ecos-exception",
+    "font-exception",
+    "freertos-exception",
+    "gcc-exception",
+    "gpl-3.0-linking-exception",
+    "libtool-exception",
+    "linux-syscall-note",
+    "openjdk-assembly-exception",
+    "u-boot-exception",
+    "wxwindows-exception",
+)
+
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 _FAMILY = re.compile(f"({'|'.join(sorted(RESTRICTIONS, key=len, reverse=True))})(?![a-z0-9])")
@@ -63,7 +80,8 @@ def evaluate(postfix: Sequence[str]) -> tuple[float, set[str]]:
     """The restriction that a reuser must accept, and the families named.
 
     OR offers a choice, so the lighter side counts; AND imposes both, so the heavier does. WITH adds an exception,
-    which weakens a copyleft licence. It joins two identifiers, and anything else raises ``ValueError``.
+    which weakens a copyleft licence only if it is one of ``LINKING_EXCEPTIONS``. It joins two identifiers, and anything
+    else raises ``ValueError``.
     """
     families = set()
 
@@ -82,7 +100,8 @@ def evaluate(postfix: Sequence[str]) -> tuple[float, set[str]]:
         if token != "with":
             stack.append((min if token == "or" else max)(restriction(left), restriction(right)))
         elif isinstance(left, str) and isinstance(right, str):
-            stack.append(WEAK_COPYLEFT if restriction(left) == COPYLEFT else restriction(left))
+            is_weakened = restriction(left) == COPYLEFT and right.startswith(LINKING_EXCEPTIONS)
+            stack.append(WEAK_COPYLEFT if is_weakened else restriction(left))
         else:
             raise ValueError("WITH needs one licence and one exception")
     return restriction(stack.pop()), families

@@ -16,6 +16,12 @@ FINDINGS = {
     "# Released under the\n# MIT License.": (["mit"], 0.2),
     "GNU Lesser General Public License": (["gpl", "lgpl"], 0.4),
     "CC-BY-NC 4.0": (["cc-by", "cc-by-nc"], 0.8),
+    "Creative Commons Attribution-NoDerivs 3.0": (["cc-by", "cc-by-nd"], 0.8),
+    "Creative Commons Attribution Non-Commercial 4.0": (["cc-by", "cc-by-nc"], 0.8),
+    "Creative Commons Attribution-Share Alike 3.0": (["cc-by", "cc-by-sa"], 0.6),
+    "CC BY 2.5 ShareAlike, non commercial": (["cc-by", "cc-by-nc-sa"], 0.8),
+    "CC BY 4.0, unlike the non-commercial one": (["cc-by"], 0.2),
+    "SPDX-License-Identifier: GPL-3.0-only WITH made-up-thing": (["gpl"], 0.6),
     "Apache License. All rights reserved.": (["apache", "reserved"], 1.0),
     "é /* SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) */": (["bsd", "gpl"], 0.2),
     "<!-- spdx-license-identifier: CC-BY-NC-4.0 or MIT -->": (["cc-by", "cc-by-nc", "mit"], 0.2),
@@ -40,6 +46,22 @@ def test_with_binds_before_and_and_that_before_or(expression, postfix, restricti
     assert evaluate(postfix.split())[0] == restriction
 
 
+def test_random_expressions_have_the_value_of_the_trees_that_they_were_written_from():
+    random = Random(0)
+    leaves = {"0BSD": 0.0, "MIT": 0.2, "GPL-2.0 WITH GCC-exception-2.0": 0.4, "GPL-2.0 WITH other": 0.6, "ours": 0.9}
+
+    def written(depth, inside_and=False):
+        if not depth or random.random() < 0.2:
+            return random.choice(list(leaves.items()))
+        is_and = random.random() < 0.5
+        texts, values = zip(*(written(depth - 1, is_and) for _ in range(random.randint(2, 3))))
+        text = (" AND " if is_and else " OR ").join(texts)
+        return f"({text})" if inside_and and not is_and else text, (max if is_and else min)(values)
+
+    for expression, value in (written(4) for _ in range(300)):
+        assert evaluate(to_postfix(expression))[0] == value
+
+
 @pytest.mark.parametrize("expression", ["", "()", "OR MIT", "MIT OR", "(MIT", "(A OR B) WITH C", "A WITH B WITH C"])
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
