@@ -8,7 +8,7 @@ source is ever ranked, sorted or gathered. Sizes are characters, and one more fo
 from collections.abc import Mapping
 from math import isfinite
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadworthy.functions.sql import ALL_ROWS, ROWS_SO_FAR, literal
@@ -64,7 +64,7 @@ def replicate(
     drawn = docs.select(
         F.struct("*").alias("document"),
         F.array(F.col("source").cast("string")).alias("source_key"),
-        F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("draw"),
+        _draw(seed),
     )
     if (tables.agg(F.sum(F.size("cumulative"))).first()[0] or 0) <= broadcast_entries:
         rated = drawn.join(F.broadcast(tables), "source_key")
@@ -73,11 +73,7 @@ def replicate(
 
     uniform = derive(rated, uniform=f"shiftrightunsigned(draw, 11) / {2**53}D")
     counted = derive(uniform, copies="fewest + size(filter(cumulative, reached -> reached <= uniform))")
-    runs = counted.selectExpr(
-        "document", "draw", "rate", "copies", f"explode(IF(copies > 0, sequence(0L, copies - 1, {_RUN}), NULL)) AS run"
-    )
-    copies = runs.selectExpr("*", f"explode(sequence(run, least(run + {_RUN}, copies) - 1)) AS copy")
-    keyed = copies.selectExpr("document", "copy", "copies", "rate", "xxhash64(draw, copy) AS shuffle_key")
+    keyed = _each_copy(counted).select("document", "copy", "copies", "rate", "shuffle_key")
     # The key is uniform, so equal ranges of it are a balanced sort that needs no sampling pass.
     partitions = shuffle_partitions(docs)
     partition = F.expr(f"CAST(shiftright((shiftright(shuffle_key, 32) + {2**31}) * {partitions}, 32) AS int)")
@@ -91,6 +87,27 @@ def mix_sources(
     return replicate(docs, source_rates(docs, weights, epochs=epochs), seed=seed).select("document.*")
 
 
+def with_shuffle_keys(mixture: DataFrame, *, seed: int = 0) -> DataFrame:
+    """Every row's ``doc_id`` and ``text`` with the ``shuffle_key`` that ``replicate`` gave it.
+
+    The key follows from those two and the copy's number, so a mixture's order can be restored however it was stored.
+    """
+    texts = mixture.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
+    counted = aggregate(texts, ["doc_id", "text"], copies="count(*)").select("*", _draw(seed))
+    return _each_copy(counted).select("doc_id", "text", "shuffle_key")
+
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("draw")
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row as its ``copies`` say, with the number of the ``copy`` and its ``shuffle_key``."""
+    runs = derive(counted, run=f"explode(IF(copies > 0, sequence(0L, copies - 1, {_RUN}), NULL))")
+    copies = derive(runs, copy=f"explode(sequence(run, least(run + {_RUN}, copies) - 1))")
+    return derive(copies, shuffle_key="xxhash64(draw, copy)")
+
+
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """For each source, the ``cumulative`` probabilities of the counts from ``fewest`` on.
 

@@ -1,7 +1,7 @@
 """Counts are Poisson, sources reach their weights, and the order is one repeatable shuffle."""
 
 from collections import Counter
-from math import exp, factorial
+from math import exp, factorial, sqrt
 
 import numpy as np
 import pytest
@@ -63,7 +63,7 @@ def test_the_order_is_one_global_shuffle_whatever_the_partitioning_or_the_join(s
 
 
 def test_odd_rows_are_repeated_whole(spark):
-    docs = awkward_documents(spark).where("coalesce(length(text), 0) < 1000")
+    docs = awkward_documents(spark)
     mixed = mix_sources(docs, epochs=40)
     assert mixed.columns == docs.columns and set(mixed.collect()) == set(docs.collect())
     assert mix_sources(docs, {"absent": 1}).collect() == mix_sources(documents(spark, []), {}).collect() == []
@@ -72,3 +72,16 @@ def test_odd_rows_are_repeated_whole(spark):
 def test_the_sample_mixture_is_about_one_epoch(spark, sample_dir, sample_docs):
     rows = rows_of(source_mixture(spark, sample_dir))
     assert len({(row["doc_id"], row["copy"]) for row in rows}) == len(rows) == pytest.approx(len(sample_docs), rel=0.1)
+
+
+def test_every_sample_document_has_the_copies_that_its_sources_rate_and_its_hash_give(spark, sample_dir, sample_docs):
+    sizes = Counter()
+    for doc in sample_docs:
+        sizes[doc["source"]] += len(doc["text"]) + 1
+    hashed = spark.read.parquet(f"{sample_dir}/documents.parquet").selectExpr("doc_id", "xxhash64(0, doc_id, text)")
+    draws, expected = dict(hashed.collect()), Counter()
+    for doc in sample_docs:
+        rate = sizes.total() / sum(map(sqrt, sizes.values())) / sqrt(sizes[doc["source"]])
+        cumulative = np.cumsum([exp(-rate) * rate**count / factorial(count) for count in range(60)])
+        expected[doc["doc_id"]] = np.searchsorted(cumulative, draws[doc["doc_id"]] % 2**64 / 2**64)
+    assert Counter(row["doc_id"] for row in rows_of(source_mixture(spark, sample_dir))) == expected
