@@ -2,7 +2,8 @@
 
 A credential has up to three parts: who logs in, with which secret, and where. Some patterns are telling enough to
 be reported wherever they occur. Others, such as a user name or a host, are harmless alone, and are reported only
-if a complementary part stands in the same scope. A scope is a paragraph or a ``[section]``.
+if a complementary part stands in the same scope, where an interval join pairs them up. A scope is a paragraph or a
+``[section]``.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from roadworthy.functions.sql import ROWS_SO_FAR, literal, literals, names
 from roadworthy.operators.frames import aggregate, derive
 from roadworthy.sources.workspace import checkpointed
 
-IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+IDENTIFIER, SECRET, ENDPOINT = ROLES = "identifier", "secret", "endpoint"
 
 
 @dataclass(frozen=True)
@@ -63,17 +64,20 @@ KINDS = (
 
 _SCOPE_BREAK = Kind("scope", "", r"\n(?=[ \t\r]*+\n|\[[^\]\n]++\][ \t\r]*+\n)")
 _SCOPE = ["doc_id", "text_hash", "scope"]
-_SPAN_TYPE = "array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean>>"
+_CELL_CHARACTERS = 256
+_SPAN_TYPE = """array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean,
+    identifier: bigint, secret: bigint, endpoint: bigint>>"""
 
 
 def find_credentials(docs: DataFrame, *, reach: int | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, from the whole of its ``text``.
 
-    A span is a whole match, leftmost and not overlapping others of its kind: ``kind``, ``role``, ``start`` and
-    ``end`` in code points, the end exclusive, and ``linked``. That is true if a complementary part lies anywhere in
-    the same scope, or within ``reach`` characters if that is given: a secret for an identifier or endpoint, and
-    either of those for a secret. Weak kinds are listed only if linked. A private key runs to its END line, and no
-    scope ends inside it. Spans are sorted by start and then as in ``KINDS``.
+    A span is a whole match, leftmost and not overlapping others of its kind: ``kind``, ``role``, and ``start`` and
+    ``end`` in code points, the end exclusive. A secret also has the starts of the nearest ``identifier`` and
+    ``endpoint`` in its scope, and either of those has that of the nearest ``secret``. Of equally near parts, the one
+    before it counts. They may be any distance away, unless a ``reach`` in characters is given. A span with such a
+    partner is ``linked``, and weak kinds are listed only then. A private key runs to its END line, and no scope ends
+    inside it. Spans are sorted by start and then as in ``KINDS``.
 
     A null or empty text has no spans. Rows with a null or repeated ``doc_id`` each get the spans of their own text.
     A text may have any length and any number of parts, other columns are ignored, and an empty table gives no rows.
@@ -83,8 +87,10 @@ def find_credentials(docs: DataFrame, *, reach: int | None = None) -> DataFrame:
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
     texts = derive(texts, text_hash="xxhash64(text)")
     parts = checkpointed(_parts(texts))
-    parts = (_link_in_scope(parts) if reach is None else _link_in_reach(parts, reach)).where("linked OR NOT weak")
-    ordered = "sort_array(collect_list(struct(start, number, struct(kind, role, start, end, linked) AS span)))"
+    paired = derive(_with_partners(parts, reach), linked=f"coalesce({names(ROLES)}) IS NOT NULL")
+    span = f"struct(kind, role, start, end, linked, {names(ROLES)})"
+    parts = paired.where("linked OR NOT weak")
+    ordered = f"sort_array(collect_list(struct(start, number, {span} AS span)))"
     found = aggregate(parts, ["doc_id", "text_hash"], spans=f"{ordered}.span").toDF("found_id", "found_hash", "spans")
     joined = texts.join(found, F.expr("doc_id <=> found_id AND text_hash = found_hash"), "left")
     return joined.selectExpr("doc_id", f"coalesce(spans, CAST(array() AS {_SPAN_TYPE})) AS spans")
@@ -129,32 +135,35 @@ def _matches(number: int, kind: Kind) -> str:
         'counts', {counts}))"""
 
 
-def _link_in_scope(parts: DataFrame) -> DataFrame:
-    """Add ``linked``: whether the part's scope has both a secret and a part that is none. This needs no pairs."""
-    is_secret, scope = f"role = {literal(SECRET)}", f"OVER (PARTITION BY {names(_SCOPE)})"
-    return derive(parts, linked=f"bool_or({is_secret}) {scope} AND NOT bool_and({is_secret}) {scope}")
+def _with_partners(parts: DataFrame, reach: int | None) -> DataFrame:
+    """Add, for each role, the start of the part that goes with this one, by an interval join within the scopes.
 
-
-def _link_in_reach(parts: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked``, by an interval join that never pairs all parts of a scope.
-
-    A scope is cut into cells of ``reach`` characters. The surroundings of all parts of one side that start in a
-    cell overlap, so they merge into one interval without loss, and a part meets only the few intervals that touch
-    its own cells.
+    The parts of one role cut their scope into intervals. Within each, only two of them can be the nearest: of those
+    that have started, the one that reaches furthest, and the next to start. A part falls into one interval of each
+    complementary role, and finds it by the cell of the text that it starts in, so no scope has all its parts paired.
     """
-    sided = derive(parts, is_secret=f"role = {literal(SECRET)}")
-    merged = aggregate(
-        derive(sided, home=f"start DIV {reach}"),
-        [*_SCOPE, "is_secret", "home"],
-        low=f"greatest(min(start) - {reach}, 0)",
-        high=f"max(end) + {reach}",
-    )
-
-    def by_cell(intervals: DataFrame, side: str, low: str, high: str) -> DataFrame:
-        touching = derive(intervals, cell=f"explode(sequence({low} DIV {reach}, {high} DIV {reach}))")
+    in_scope = f"PARTITION BY {names(_SCOPE)}"
+    in_role = f"{in_scope}, role ORDER BY start, number"
+    intervals = parts.selectExpr(
+        *_SCOPE,
+        "role AS offered",
+        f"max_by(struct(start, end), struct(end, -start)) OVER ({in_role} {ROWS_SO_FAR}) AS started",
+        f"lead(struct(start, end)) OVER ({in_role}) AS coming",
+        f"IF(row_number() OVER ({in_role}) = 1, min(start) OVER ({in_scope}), start) AS low",
+        f"coalesce(lead(start) OVER ({in_role}) - 1, max(start) OVER ({in_scope})) AS high",
+    ).where("low <= high")
+
+    def with_cell(rows: DataFrame, has_secret: str, number: str) -> DataFrame:
         # Inside a struct, a null id joins like any other.
-        return derive(touching, cell=f"struct({names(_SCOPE)}, {side} AS side, cell)")
-
-    offered = by_cell(merged, "NOT is_secret", "low", "high").select("cell", "low", "high")
-    met = by_cell(sided, "is_secret", "start", "end").join(offered, "cell", "left")
-    return aggregate(met, parts.columns, linked="coalesce(bool_or(low <= end AND start <= high), false)")
+        return derive(derive(rows, cell=number), cell=f"struct({names(_SCOPE)}, {has_secret} AS side, cell)")
+
+    cells = f"explode(sequence(low DIV {_CELL_CHARACTERS}, high DIV {_CELL_CHARACTERS}))"
+    offers = with_cell(intervals, f"offered = '{SECRET}'", cells).withColumnRenamed("cell", "offered_cell")
+    asking = with_cell(parts, f"role <> '{SECRET}'", f"start DIV {_CELL_CHARACTERS}")
+    met = asking.join(offers.drop(*_SCOPE), F.expr("cell = offered_cell AND start BETWEEN low AND high"), "left")
+
+    gap = "greatest({0}.start - end, start - {0}.end, 0)".format
+    nearest = f"IF(coming IS NOT NULL AND {gap('coming')} < {gap('started')}, coming, started)"
+    in_reach = "true" if reach is None else f"{gap('nearest')} <= {reach}"
+    partners = {role: f"min(IF(offered = '{role}' AND {in_reach}, nearest.start, NULL))" for role in ROLES}
+    return aggregate(derive(met, nearest=nearest), parts.columns, **partners)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.sql import literal, literals
 from roadworthy.llm.collocations import find_collocations, strongest_collocations
 from roadworthy.llm.common_lines import build_line_index, drop_common_lines
-from roadworthy.llm.credentials import find_credentials
+from roadworthy.llm.credentials import SECRET, find_credentials
 from roadworthy.llm.decontamination import find_leaks, flag_contaminated
 from roadworthy.llm.language_id import fit_language_model, identify_languages
 from roadworthy.llm.licence_notices import CORE_PHRASES, find_licences
 from roadworthy.llm.main_text import extract_main_text
 from roadworthy.llm.mixing import replicate, source_rates
 from roadworthy.llm.near_duplicates import Likeness, near_duplicate_groups
-from roadworthy.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from roadworthy.llm.quality import fit_quality_model, judge_quality, trusted_documents
 from roadworthy.llm.tasks import prefer_small_batches
 from roadworthy.llm.token_files import read_tokens, write_tokens
 from roadworthy.llm.vector_codes import compress_vectors
@@ -55,7 +55,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the counting rules and resemble the ones labelled good."""
     docs = read_corpus_table(spark, data_dir, "documents")
     trusted = trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"))
-    return judge_quality(docs, fit_log_ratios(trusted, docs))
+    return judge_quality(docs, fit_quality_model(trusted, docs))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,22 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's credentials as ``kind:start:end``, with counts and a digest of the three core kinds."""
+    """List every document's credentials as ``kind:start:end``, with counts and a digest of the three core kinds.
+
+    ``credentials`` says what belongs together: for each linked secret, the starts ``identifier:secret:endpoint``.
+    """
     found = find_credentials(read_corpus_table(spark, data_dir, "documents"))
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     core = f"filter(spans, span -> span.kind IN ({literals(_CORE_KINDS)}))"
     counts = (f"size(filter(spans, span -> span.kind = {literal(kind)})) + 0L AS n_{kind}" for kind in _CORE_KINDS)
+    secrets = f"filter(spans, span -> span.linked AND span.role = {literal(SECRET)})"
+    starts = "array_join(CAST(array(span.identifier, span.start, span.endpoint) AS array<string>), ':', '')"
     return found.selectExpr(
-        "doc_id", *counts, f"sha2({listed.format(core)}, 256) AS base_sha256", f"{listed.format('spans')} AS spans"
+        "doc_id",
+        *counts,
+        f"sha2({listed.format(core)}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+        f"array_join(transform({secrets}, span -> {starts}), ',') AS credentials",
     )
 
 
@@ -89,7 +98,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and give a digest of what is left of each document."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    cleaned = drop_common_lines(docs, build_line_index(docs), documents=10)
+    cleaned = drop_common_lines(docs, build_line_index(docs, fewest_documents=10), documents=10)
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 

@@ -52,7 +52,8 @@ def write_tokens(
     """Encode every whole ``text``, append ``end_id``, and store the ids in a new folder, ascending by ``order``.
 
     Every row is a document, repeated or not. A null text is an empty one, which has only the end id. Nulls sort
-    first, and ties go by a hash of the id and text. No rows make an empty store. An existing store is an error.
+    first, and ties go by a hash of the id and text. Other columns are ignored, whatever they are called. No rows make
+    an empty store, and an existing store is an error.
     """
     spark = docs.sparkSession
     keys = [F.col(key) if isinstance(key, str) else key for key in order] + [F.xxhash64(document_id(), text_bytes())]
