@@ -9,12 +9,11 @@ return rows of the documents with their columns unchanged, whatever those are ca
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadworthy.llm.decontamination import drop_contaminated, find_leaks
-from roadworthy.llm.mixing import mix_sources
+from roadworthy.llm.mixing import mix_sources, with_shuffle_keys
 from roadworthy.llm.near_duplicates import drop_near_duplicates
-from roadworthy.llm.quality import fit_log_ratios, keep_good_documents, trusted_documents
+from roadworthy.llm.quality import fit_quality_model, keep_good_documents, trusted_documents
 from roadworthy.llm.queries import read_corpus_table
 from roadworthy.llm.token_files import read_tokens, write_tokens
 from roadworthy.session import build_session
@@ -22,34 +21,46 @@ from roadworthy.sources.workspace import job_folder, next_run_path, store_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive, or unlike those that the data folder labels good."""
+    """Drop the documents that are null, empty, too short, repetitive, or unlike those that the data folder labels good.
+
+    A text of any length is judged whole and by itself, so repeated rows fare alike. A score at the threshold stays.
+    """
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return keep_good_documents(docs, fit_log_ratios(trusted_documents(labelled, labels), docs))
+    return keep_good_documents(docs, fit_quality_model(trusted_documents(labelled, labels), docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep one row of the smallest id. Null ids stay."""
+    """Of documents that share 80% or more of their five-word shingles, keep the one with the smallest id.
+
+    Texts of any length are compared whole. Of repeated rows one stays. Null ids, and null and empty texts, all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the benchmark. Null and empty texts stay."""
+    """Drop every row whose text, however long, holds an item of the benchmark, or several.
+
+    Repeated rows go or stay together, a null id is judged like any other, and null and empty texts stay.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source, null included, weighs the square root of its size."""
+    """Draw one shuffled epoch in which each source, null included, weighs the square root of its size.
+
+    Null, empty and very long texts are drawn like any others, and whole. Repeated rows draw the same count.
+    """
     return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    The stream has the order of the rows in their files, so the mixture's shuffle and its copies are kept.
+    The stream has the mixture's shuffled order, which is worked out from the rows and not from how they are stored.
+    Every repeated row has a place of its own. Texts of any length are encoded whole, and a null one as empty.
     """
     folder = job_folder(spark, folder, "tokens")
-    stored_order = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    write_tokens(docs, folder, order=stored_order)
+    write_tokens(with_shuffle_keys(docs), folder, order=["shuffle_key"])
     return read_tokens(spark, folder, with_ids=False)
 
 
