@@ -75,6 +75,14 @@ def one_typo(a, b):
     return len(at) == 1 or len(at) == 2 and at[1] == at[0] + 1 and (a[at[0]], a[at[1]]) == (b[at[1]], b[at[0]])
 
 
+def manifest_of(files):
+    return [
+        {"file_path": path, "file_bytes": len(content), "file_sha256": sha256(content).hexdigest()}
+        | {"is_shard": path.split("/")[-1].startswith("licence_check") and path.endswith(".csv")}
+        for path, content in files.items()
+    ]
+
+
 class Tables:
     """The input tables, and the intermediate results that several jobs share."""
 

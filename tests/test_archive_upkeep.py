@@ -2,7 +2,6 @@
 
 import os
 from datetime import UTC, datetime
-from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -12,6 +11,7 @@ from roadworthy.plans.repair import repair_archived_runs
 from roadworthy.plans.uploads import csv_scan_typed
 from roadworthy.sources.file_tree import list_tree
 from tests.support import formats
+from tests.support.brute_force import manifest_of
 from tests.support.fernet import KEYS, make_token, open_token
 from tests.support.tables import assert_same_records, assert_same_rows, read_rows, rows_of, write_tables
 
@@ -34,14 +34,6 @@ def lay_out(root, files):
     return str(root)
 
 
-def manifest_of(files):
-    return [
-        {"file_path": path, "file_bytes": len(content), "file_sha256": sha256(content).hexdigest()}
-        | {"is_shard": Path(path).name.startswith("licence_check") and path.endswith(".csv")}
-        for path, content in files.items()
-    ]
-
-
 @pytest.mark.parametrize("entries_per_turn", [1, 7, 2000])
 def test_the_listing_is_the_same_however_the_tasks_share_the_walk(spark, tmp_path, entries_per_turn):
     root = lay_out(tmp_path / "[root] 100%", ODD_FILES)
