@@ -1,5 +1,5 @@
 """Per-value logic.
 
-Apart from the readers of pages and of raw CSV bytes, these functions take and return Spark SQL expressions as text,
+Apart from those for pages and for streams of bytes, these functions take and return Spark SQL expressions as text,
 so they fit ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike and run in the JVM.
 """

@@ -44,6 +44,14 @@ class Key:
         """Read a key in the usual Fernet notation, URL-safe base64."""
         return cls(base64.urlsafe_b64decode(text))
 
+    @property
+    def signing(self) -> bytes:
+        return self.material[:16]
+
+    @property
+    def cipher(self) -> bytes:
+        return self.material[16:]
+
     def to_text(self) -> str:
         return base64.urlsafe_b64encode(self.material).decode()
 
@@ -53,7 +61,7 @@ def seal(
 ) -> DataFrame:
     """Add a token that holds the ``content`` expression, text or bytes, under a fresh IV. Null stays null."""
     signed = derive_once(
-        with_keys(rows, [key]),
+        _with_keys(rows, [key]),
         _signed=f"""concat(X'80', unhex(lpad(hex({seconds}), 16, '0')),
             aes_encrypt({content}, _keys[0].cipher, 'CBC', 'PKCS'))""",
     )
@@ -69,7 +77,7 @@ def unseal_with_any(rows: DataFrame, keys: Mapping[str, Key], key_column: str =
     open, the key's name as ``key_column``, ``sealed_seconds`` and the bytes as ``content``.
     """
     decoded = derive(
-        with_keys(rows, list(keys.values())),
+        _with_keys(rows, list(keys.values())),
         _raw=f"""IF(octet_length(token) % 4 = 0 AND token RLIKE {literal(_BASE64)},
             unbase64(replace(replace(token, '-', '+'), '_', '/')), NULL)""",
     )
@@ -118,9 +126,8 @@ def with_pseudonyms(rows: DataFrame, secret: bytes, /, **texts: str) -> DataFram
     return derive(keyed, **{name: f"lower(hex({digest}))" for name, digest in digests.items()}).drop("_keys")
 
 
-def with_keys(rows: DataFrame, keys: list[Key]) -> DataFrame:
-    """Add ``_keys``, with each key's ``cipher`` half and the HMAC pads of its signing half."""
-    return _with_secrets(rows, [_pads(key.material[:16]) | {"cipher": key.material[16:]} for key in keys])
+def _with_keys(rows: DataFrame, keys: list[Key]) -> DataFrame:
+    return _with_secrets(rows, [_pads(key.signing) | {"cipher": key.cipher} for key in keys])
 
 
 def _with_secrets(rows: DataFrame, parts: list[dict[str, bytes]]) -> DataFrame:

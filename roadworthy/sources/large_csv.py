@@ -13,7 +13,6 @@ from functools import cached_property, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadworthy.functions import csv_text
 from roadworthy.functions.csv_bytes import FIELD_START, FILLED, NOTHING, QUOTED, STATES, Survey, line_ends
@@ -56,9 +55,8 @@ class LargeCsv:
         self._mark = b"" if verbatim else _BYTE_ORDER_MARK
         size, step = file.content_bound, file.cutting.split_bytes
         splits = [{"start": start, "stop": min(start + step, size)} for start in range(0, size, step)]
-        content = file.read(pa.Table.from_pylist(splits, _SPLITS))
-        surveys = content.mapInArrow(partial(_survey, self._mark), from_arrow_schema(_SURVEYS)).toArrow()
-        self._splits, self.line_count = _chain(surveys, size)
+        surveys = file.map_stretches(pa.Table.from_pylist(splits, _SPLITS), partial(_survey, self._mark), _SURVEYS)
+        self._splits, self.line_count = _chain(surveys.toArrow(), size)
 
     @cached_property
     def header(self) -> list[str]:
@@ -98,8 +96,8 @@ class LargeCsv:
         return derive_once(split, _fields=fields).selectExpr(*values.values()).toDF(*values)
 
     def _lines_of(self, splits: list[dict]) -> DataFrame:
-        content = self._file.read(pa.Table.from_pylist(splits, _SPLITS))
-        lines = content.mapInArrow(partial(_cut_into_lines, self._mark), from_arrow_schema(_LINES))
+        cut = partial(_cut_into_lines, self._mark)
+        lines = self._file.map_stretches(pa.Table.from_pylist(splits, _SPLITS), cut, _LINES)
         return derive(lines, line=f"coalesce(try_validate_utf8(CAST(line AS string)), {_refusal('is not UTF-8')})")
 
 
@@ -108,21 +106,20 @@ def _refusal(fault: str) -> str:
     return f"raise_error('Record ' || line_no || ' ' || {literal(fault)})"
 
 
-def _pieces(mark: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for piece in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        if piece["offset"] == 0 and piece["content"].startswith(mark):
-            piece |= {"offset": len(mark), "content": piece["content"][len(mark) :]}
-        yield piece
+def _with_offsets(mark: bytes, offset: int, parts: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    for part in parts:
+        skipped = len(mark) if offset == 0 and part.startswith(mark) else 0
+        yield offset + skipped, part[skipped:]
+        offset += len(part)
 
 
-def _survey(mark: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    surveys, piece = [Survey(state) for state in STATES], None
-    for piece in _pieces(mark, batches):
+def _survey(mark: bytes, split: dict, parts: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    surveys = [Survey(state) for state in STATES]
+    for offset, content in _with_offsets(mark, split["start"], parts):
         for survey in surveys:
-            survey.read(piece["offset"], piece["content"])
-    if piece:
-        found = [{"start": piece["start"], "arrival": state, **asdict(surveys[state])} for state in STATES]
-        yield pa.RecordBatch.from_pylist(found, _SURVEYS)
+            survey.read(offset, content)
+    found = [split | asdict(surveys[state]) | {"arrival": state} for state in STATES]
+    yield pa.RecordBatch.from_pylist(found, _SURVEYS)
 
 
 def _chain(surveys: pa.Table, size: int) -> tuple[list[dict], int]:
@@ -142,20 +139,18 @@ def _chain(surveys: pa.Table, size: int) -> tuple[list[dict], int]:
     return [split for split in splits if split["start"] < split["stop"]], lines + (unfinished > NOTHING)
 
 
-def _cut_into_lines(mark: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of one split. A line that is not finished at the end of a piece waits for the next."""
-    state, waiting, line_no, line_start = FIELD_START, [], None, None
-    for piece in _pieces(mark, batches):
-        content, offsets, lines, cursor = piece["content"], [], [], 0
-        if line_no is None:
-            line_no, line_start = piece["first_line_no"], piece["offset"]
+def _cut_into_lines(mark: bytes, split: dict, parts: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    """The lines of one split. A line that is not finished at the end of a part waits for the next."""
+    state, waiting, line_no, line_start = FIELD_START, [], split["first_line_no"], None
+    for offset, content in _with_offsets(mark, split["start"], parts):
+        offsets, lines, cursor, line_start = [], [], 0, offset if line_start is None else line_start
         ends, state = line_ends(content, state)
         for end in ends.tolist():
             line = content[cursor:end] if cursor else b"".join([*waiting, content[:end]])
             if line := line.removesuffix(b"\r"):
                 offsets.append(line_start)
                 lines.append(line)
-            cursor, line_start = end + 1, piece["offset"] + end + 1
+            cursor, line_start = end + 1, offset + end + 1
         waiting = [content[cursor:]] if cursor else [*waiting, content]
         yield pa.record_batch([range(line_no, line_no + len(lines)), offsets, lines], schema=_LINES)
         line_no += len(lines)

@@ -1,22 +1,29 @@
 """One file of any size, of which many tasks write or read a stretch each."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadworthy.operators.frames import derive
 from roadworthy.sources.storage import creating, open_file
-from roadworthy.sources.workspace import current_version, file_size, qualified, replacing, scratch_folder
+from roadworthy.sources.workspace import current_version, qualified, replacing, scratch_folder
+
+# Turns a stream of bytes into another, a part at a time.
+Coder = Callable[[Iterable[bytes]], Iterable[bytes]]
+
+_PIECES = "task long, piece string, digest binary"
 
 
 @dataclass(frozen=True)
 class Cutting:
-    """A task takes about ``split_bytes`` of a file, of which it reads ``range_bytes`` at a time."""
+    """A reading task takes about ``split_bytes`` of a file, and any task holds ``range_bytes`` of it at a time."""
 
     split_bytes: int = 32 << 20
     range_bytes: int = 2 << 20
@@ -25,9 +32,21 @@ class Cutting:
         if self.range_bytes < 16 or self.range_bytes % 16 or self.split_bytes < 4:
             raise ValueError("A range must be a multiple of 16 bytes, and a split at least 4 bytes")
 
+    def ranges_of(self, stretch: dict) -> range:
+        """The numbers of the ranges that a stretch touches."""
+        return range(stretch["start"] // self.range_bytes, -(-stretch["stop"] // self.range_bytes))
+
+
+class Coding(NamedTuple):
+    """How content becomes a waiting piece, how that becomes content again, and how all content becomes the file."""
+
+    to_piece: Coder = iter
+    from_piece: Coder = iter
+    to_file: Coder = iter
+
 
 class LargeFile:
-    """A file whose content is stored as it is."""
+    """A file whose content is stored as it is. An object sees the file as it was when it first read from it."""
 
     def __init__(self, spark: SparkSession, location: str, cutting: Cutting = Cutting()) -> None:
         self.spark = spark
@@ -37,116 +56,94 @@ class LargeFile:
     def write(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Make the file hold every row's ``content``, by the unique ``order``, in place of an earlier version.
 
-        The tasks sort and write their own stretches as pieces. Only copying those into one file is left to a single
-        task, which holds a range at a time.
+        The tasks sort their own stretches and store them as pieces. Only streaming those into one file is left to a
+        single task.
         """
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("CAST(content AS binary)")
-        pieces = ordered.mapInArrow(partial(_gather, self.cutting.split_bytes), "name string, content binary")
+        coding = self._coding()
         with scratch_folder(self.spark) as scratch, replacing(self.spark, self.location) as staged:
-            self._assemble(pieces, scratch, staged)
+            stored = ordered.mapInArrow(partial(_store_piece, scratch, coding), _PIECES)
+            pieces = {piece: bytes(digest) for _, piece, digest in sorted(stored.collect())}
+            in_one_task(self.spark, partial(_join_pieces, pieces, staged, coding, self.cutting.range_bytes))
 
     @cached_property
     def content_bound(self) -> int:
         """A number of bytes that the content does not exceed."""
-        return file_size(self.spark, self._stored)
+        with open_file(self._stored) as file:
+            return file.size()
+
+    def map_stretches(
+        self,
+        stretches: pa.Table,
+        function: Callable[[dict, Iterator[bytes]], Iterable[pa.RecordBatch]],
+        schema: pa.Schema,
+    ) -> DataFrame:
+        """The rows that a function makes of each stretch, in a task of its own.
+
+        It is given the stretch's row, and the content from its ``start`` to its ``stop``, a range at a time.
+        """
+        location, cutting, read_ranges = self._stored, self.cutting, self._range_reader()
 
-    def read(self, stretches: pa.Table) -> DataFrame:
-        """The ``content`` of each stretch from ``start`` to ``stop``, in consecutive rows, each with its ``offset``.
+        def content_of(stretch: dict) -> Iterator[bytes]:
+            offset = cutting.ranges_of(stretch).start * cutting.range_bytes
+            with open_file(location) as file:
+                for part in read_ranges(file, cutting.ranges_of(stretch), stretch):
+                    yield part[max(stretch["start"] - offset, 0) : max(stretch["stop"] - offset, 0)]
+                    offset += len(part)
 
-        Every stretch is read by a task of its own, and its rows carry its other columns.
-        """
-        numbered = stretches.append_column("_task", pa.array(range(len(stretches)), pa.int32()))
-        dealt = self.spark.createDataFrame(self._with_proofs(numbered)).repartitionById(max(len(stretches), 1), "_task")
-        schema = stretches.schema.append(pa.field("_range", pa.int64())).append(pa.field("content", pa.binary()))
-        fetch = partial(_fetch_ranges, self._stored, self.cutting.range_bytes, self._range_reader(), schema)
-        ranges = self._decoded(dealt.mapInArrow(fetch, from_arrow_schema(schema)))
-        placed = derive(ranges, _first=f"_range * {self.cutting.range_bytes}")
-        length = f"CAST(least(stop, _first + {self.cutting.range_bytes}) - greatest(start, _first) AS int)"
-        cut = f"substr(content, CAST(greatest(start - _first, 0) AS int) + 1, {length})"
-        return derive(placed, offset="greatest(start, _first)", content=cut).drop("_range", "_first")
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+                yield from function(stretch, content_of(stretch))
+
+        tasks = self._with_proofs(stretches).append_column("task", pa.array(range(len(stretches)), pa.int32()))
+        dealt = self.spark.createDataFrame(tasks).repartitionById(max(len(tasks), 1), "task")
+        return dealt.mapInArrow(run, from_arrow_schema(schema))
 
     @cached_property
     def _stored(self) -> str:
         return current_version(self.spark, self.location)
 
-    def _assemble(self, pieces: DataFrame, scratch: str, destination: str) -> None:
-        locations, range_bytes = store_pieces(pieces, scratch), self.cutting.range_bytes
-
-        def join() -> list:
-            with creating(destination) as file:
-                for content in read_pieces(locations, range_bytes):
-                    file.write(content)
-            return []
-
-        in_one_task(self.spark, join)
+    def _coding(self) -> Coding:
+        return Coding()
 
     def _with_proofs(self, stretches: pa.Table) -> pa.Table:
+        """The stretches with whatever their tasks need in order to trust what they read."""
         return stretches
 
-    def _range_reader(self) -> Callable[[pa.NativeFile, int, dict], bytes]:
-        """A function of the open file, a range's number and the stretch that needs it, for tasks to call."""
-        range_bytes = self.cutting.range_bytes
-        return lambda file, number, stretch: file.read_at(range_bytes, number * range_bytes)
-
-    def _decoded(self, ranges: DataFrame) -> DataFrame:
-        return ranges
-
-
-def range_numbers(stretch: dict, range_bytes: int) -> range:
-    """The ranges that a stretch touches."""
-    return range(stretch["start"] // range_bytes, -(-stretch["stop"] // range_bytes))
-
-
-def store_pieces(pieces: DataFrame, folder: str) -> list[str]:
-    """Write each row's ``content`` to a file of its ``name``, and return their locations in the order of the names."""
-
-    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with creating(f"{folder}/{name}") as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["name"])
-
-    return sorted(f"{folder}/{name}" for [name] in pieces.mapInArrow(store, "name string").collect())
-
-
-def read_pieces(locations: Iterable[str], range_bytes: int, *, less: int = 0) -> Iterator[bytes]:
-    """The bytes of these files, a range at a time, without the last ``less`` of each."""
-    for location in locations:
-        with open_file(location) as file:
-            size = file.size() - less
-            yield from (file.read(min(range_bytes, size - start)) for start in range(0, size, range_bytes))
+    def _range_reader(self) -> Callable[[pa.NativeFile, range, dict], Iterable[bytes]]:
+        """A function for tasks to call, which gives the content of the ranges that a stretch touches."""
+        size = self.cutting.range_bytes
+        return lambda file, numbers, stretch: (file.read_at(size, number * size) for number in numbers)
 
 
-def in_one_task(spark: SparkSession, work: Callable[[], Iterable[bytes]]) -> list[bytes]:
+def in_one_task(spark: SparkSession, work: Callable[[], list[bytes] | None]) -> list[bytes]:
     """Have an executor do what cannot be shared, so that Spark starts it again if that executor is lost."""
 
     def run(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"result": pa.array(work(), pa.binary())})
+        yield pa.record_batch({"result": pa.array(work() or [], pa.binary())})
 
     return [bytes(result) for [result] in spark.range(1, numPartitions=1).mapInArrow(run, "result binary").collect()]
 
 
-def _gather(piece_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pieces() -> Iterator[bytes]:
-        pending = bytearray()
-        for batch in batches:
-            pending += b"".join(batch["content"].to_numpy(zero_copy_only=False))
-            while len(pending) >= piece_bytes:
-                yield bytes(pending[:piece_bytes])
-                del pending[:piece_bytes]
-        if pending:
-            yield bytes(pending)
-
-    for number, content in enumerate(pieces()):
-        yield pa.record_batch({"name": [f"{TaskContext.get().partitionId():09}-{number:09}"], "content": [content]})
-
-
-def _fetch_ranges(
-    location: str, range_bytes: int, read_range: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        with open_file(location) as file:
-            for number in range_numbers(stretch, range_bytes):
-                found = stretch | {"_range": number, "content": read_range(file, number, stretch)}
-                yield pa.RecordBatch.from_pylist([found], schema)
+def _store_piece(folder: str, coding: Coding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every attempt of a task writes a file of its own, and Spark reports only that of the one that counts."""
+    location, digest = f"{folder}/{uuid4().hex}", hashlib.sha256()
+    with creating(location) as file:
+        for part in coding.to_piece(b"".join(batch["content"].to_numpy(zero_copy_only=False)) for batch in batches):
+            digest.update(part)
+            file.write(part)
+    yield pa.record_batch({"task": [TaskContext.get().partitionId()], "piece": [location], "digest": [digest.digest()]})
+
+
+def _join_pieces(pieces: dict[str, bytes], destination: str, coding: Coding, range_bytes: int) -> None:
+    def read(location: str) -> Iterator[bytes]:
+        digest = hashlib.sha256()
+        with open_file(location) as piece:
+            while part := piece.read(range_bytes):
+                digest.update(part)
+                yield part
+        if digest.digest() != pieces[location]:
+            raise OSError(f"{location} has changed since it was written")
+
+    with creating(destination) as file:
+        file.writelines(coding.to_file(part for location in pieces for part in coding.from_piece(read(location))))

@@ -1,15 +1,16 @@
 """One file that holds one Fernet token of any size.
 
-The format leaves two things that cannot be done side by side. The signature is one HMAC over everything, so one task
-streams through the token to compute it. And CBC encryption needs the block before, so pieces are encrypted in turn.
-Decryption needs only the *stored* block before, so any task can decrypt any range. Nothing ever holds more than a
-piece in memory, and no plaintext is written anywhere.
+The format leaves two things that cannot be done side by side. The signature is one HMAC over everything, and CBC
+encryption needs the block before, so for each of those one task streams through the file. Decryption needs only the
+*stored* block before, so any task can decrypt any range. No task holds more than a range in memory, and no plaintext
+is written to a file.
 """
 
 import base64
 import binascii
 import hashlib
 import hmac
+import secrets
 import time
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
@@ -17,13 +18,12 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from roadworthy.operators.frames import derive
-from roadworthy.operators.sealing import BLOCK_BYTES, HEADER_BYTES, SIGNATURE_BYTES, Key, with_keys
-from roadworthy.sources.large_file import Cutting, LargeFile, in_one_task, range_numbers, read_pieces, store_pieces
-from roadworthy.sources.storage import creating, open_file
-from roadworthy.sources.workspace import glob_escaped
+from roadworthy.functions.aes_stream import cbc
+from roadworthy.operators.sealing import BLOCK_BYTES, HEADER_BYTES, SIGNATURE_BYTES, Key
+from roadworthy.sources.large_file import Coding, Cutting, LargeFile, in_one_task
+from roadworthy.sources.storage import open_file
 
 _VERSION = b"\x80"
 _DOES_NOT_OPEN = "The sealed file does not open: wrong key, or an altered or cut-off token"
@@ -31,9 +31,6 @@ _DOES_NOT_OPEN = "The sealed file does not open: wrong key, or an altered or cut
 # Swapping the two alphabets makes strict decoding refuse the characters that are not URL-safe.
 _FROM_URL_SAFE = bytes.maketrans(b"-_+/", b"+/-_")
 
-# The end of a padded CBC message: the block that holds the padding, and the one that it is chained to.
-_END_BYTES = 2 * BLOCK_BYTES
-
 
 class _Layout(NamedTuple):
     """A token's number of characters, and of bytes before its signature, and how it is cut into ranges."""
@@ -89,56 +86,38 @@ class LargeToken(LargeFile):
         return in_one_task(self.spark, partial(_authenticate, self._stored, self._layout, self._key))
 
     def _with_proofs(self, stretches: pa.Table) -> pa.Table:
-        touched = (range_numbers(stretch, self.cutting.range_bytes) for stretch in stretches.to_pylist())
+        touched = map(self.cutting.ranges_of, stretches.to_pylist())
         digests = [self._range_digests[numbers.start : numbers.stop] for numbers in touched]
         return stretches.append_column("digests", pa.array(digests, pa.list_(pa.binary())))
 
-    def _range_reader(self) -> Callable[[pa.NativeFile, int, dict], bytes]:
-        return partial(_read_signed_range, self._layout)
-
-    def _decoded(self, ranges: DataFrame) -> DataFrame:
-        # Spark decrypts only padded messages, so all ranges but the last get a block that decrypts to pure padding.
-        last_block = f"substr(content, -{BLOCK_BYTES})"
-        padding = f"substr(aes_encrypt(X'', _keys[0].cipher, 'CBC', 'PKCS', {last_block}), -{BLOCK_BYTES})"
-        padded = f"IF(_range = {self._layout.range_count - 1}, content, concat(content, {padding}))"
-        decrypted = f"aes_decrypt({padded}, _keys[0].cipher, 'CBC', 'PKCS')"
-        return derive(with_keys(ranges, [self._key]), content=decrypted).drop("_keys")
+    def _range_reader(self) -> Callable[[pa.NativeFile, range, dict], Iterable[bytes]]:
+        return partial(_decrypt_ranges, self._layout, self._key)
 
-    def _assemble(self, pieces: DataFrame, scratch: str, destination: str) -> None:
+    def _coding(self) -> Coding:
         # While they wait for their turn, the pieces are under a key that is never stored.
-        keys = [self._key, Key.generate()]
-        hidden = with_keys(pieces, keys).selectExpr("name", "aes_encrypt(content, _keys[1].cipher) AS content")
-        # The end of the message so far is itself a message, of the bytes that did not fill a block. The next piece
-        # takes those up and is chained to the same block, and its ciphertext replaces that end.
-        nothing = with_keys(self.spark.range(1), keys).selectExpr("aes_encrypt(X'', _keys[0].cipher, 'CBC', 'PKCS')")
-        end, chained = bytes(nothing.collect()[0][0]), []
-        for waiting in store_pieces(hidden, f"{scratch}/waiting"):
-            left_over = f"aes_decrypt(X'{end.hex()}', _keys[0].cipher, 'CBC', 'PKCS')"
-            content = f"concat({left_over}, aes_decrypt(content, _keys[1].cipher))"
-            piece = with_keys(self.spark.read.format("binaryFile").load(glob_escaped(waiting)), keys).selectExpr(
-                "_metadata.file_name AS name",
-                f"aes_encrypt({content}, _keys[0].cipher, 'CBC', 'PKCS', X'{end[:BLOCK_BYTES].hex()}') AS content",
-            )
-            chained += store_pieces(piece, f"{scratch}/chained")
-            with open_file(chained[-1]) as file:
-                end = file.read_at(_END_BYTES, file.size() - _END_BYTES)
-        in_one_task(self.spark, partial(_write_token, destination, chained, end, self._key, self.cutting.range_bytes))
-
-
-def _write_token(destination: str, pieces: list[str], end: bytes, key: Key, range_bytes: int) -> list[bytes]:
-    signature = _signer(key)
-
-    def parts() -> Iterator[bytes]:
-        header = _VERSION + int(time.time()).to_bytes(8)
-        for part in chain([header], read_pieces(pieces, range_bytes, less=_END_BYTES), [end]):
+        passing = Key.generate()
+        return Coding(partial(_encrypt, passing), partial(_decrypt, passing), partial(_seal, self._key))
+
+
+def _encrypt(key: Key, parts: Iterable[bytes]) -> Iterator[bytes]:
+    yield (iv := secrets.token_bytes(BLOCK_BYTES))
+    yield from cbc(key.cipher, iv, parts, encrypt=True)
+
+
+def _decrypt(key: Key, parts: Iterator[bytes], *, padded: bool = True) -> Iterator[bytes]:
+    first = next(parts)
+    return cbc(key.cipher, first[:BLOCK_BYTES], chain([first[BLOCK_BYTES:]], parts), encrypt=False, padded=padded)
+
+
+def _seal(key: Key, content: Iterable[bytes]) -> Iterator[bytes]:
+    def signed() -> Iterator[bytes]:
+        signature = _signer(key)
+        for part in chain([_VERSION + int(time.time()).to_bytes(8)], _encrypt(key, content)):
             signature.update(part)
             yield part
         yield signature.digest()
 
-    with creating(destination) as file:
-        for characters in _encode(parts()):
-            file.write(characters)
-    return []
+    return _encode(signed())
 
 
 def _authenticate(location: str, layout: _Layout, key: Key) -> list[bytes]:
@@ -155,15 +134,19 @@ def _authenticate(location: str, layout: _Layout, key: Key) -> list[bytes]:
     return digests
 
 
-def _read_signed_range(layout: _Layout, file: pa.NativeFile, number: int, stretch: dict) -> bytes:
-    content = layout.read_range(file, number)
-    if hashlib.sha256(content).digest() != stretch["digests"][number - stretch["start"] // layout.range_bytes]:
-        raise ValueError("The sealed file has changed since it was authenticated")
-    return content
+def _decrypt_ranges(layout: _Layout, key: Key, file: pa.NativeFile, numbers: range, stretch: dict) -> Iterator[bytes]:
+    def signed_ranges() -> Iterator[bytes]:
+        for number, digest in zip(numbers, stretch["digests"], strict=True):
+            content = layout.read_range(file, number)
+            if hashlib.sha256(content).digest() != digest:
+                raise ValueError("The sealed file has changed since it was authenticated")
+            yield content if number == numbers.start else content[BLOCK_BYTES:]
+
+    return _decrypt(key, signed_ranges(), padded=numbers.stop == layout.range_count)
 
 
 def _signer(key: Key) -> hmac.HMAC:
-    return hmac.new(key.material[:16], digestmod="sha256")
+    return hmac.new(key.signing, digestmod="sha256")
 
 
 def _decode(file: pa.NativeFile, start: int, stop: int) -> bytes:

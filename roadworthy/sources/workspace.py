@@ -141,12 +141,6 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """A file's number of bytes."""
-    path, file_system = _locate(spark, location)
-    return file_system.getFileStatus(path).getLen()
-
-
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file whose existence records that something is complete."""
     path, file_system = _locate(spark, location)
