@@ -210,7 +210,7 @@ def test_the_newest_file_of_each_channel_in_a_landing_folder_is_loaded(spark, tm
 
 def test_cells_and_rows_need_no_end_tags():
     page = '<div id="license-results"><table><tr><th>Status<th>VL Type<tr><td>Valid<td>A &amp; B<tr><td><td> C&nbsp; D'
-    assert read_page(page) == ("ok", [("A & B", "Valid", None), ("C D", None, None)], ["expiry"])
+    assert read_page(page) == ("ok", [("A & B", "Valid", None), ("C D", None, None)], ["expiry"], None)
 
 
 def test_only_a_text_directly_in_the_container_means_loading():
