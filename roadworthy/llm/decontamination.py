@@ -272,16 +272,18 @@ def _index(items: DataFrame, background: DataFrame, rarity: Rarity, search: Sear
     basis = axes / np.maximum(values, 1).astype(np.float32)
 
     words = _as_hashes(block["words"].combine_chunks(), PASSAGE_WORDS)
+    latent = CosineIndex.of(unit_rows(project(*tf_idf(words, emphasis), basis)), search.seed)
+    # A broadcast carries no classes with it, so the two indexes travel as their fields.
     return {
         "idf": rarity.idf,
         "emphasis": emphasis,
         "basis": basis,
-        "latent": CosineIndex.of(unit_rows(project(*tf_idf(words, emphasis), basis)), search.seed),
+        "latent": vars(latent),
         "surprises": rarity.surprise(words),
         "answer_surprises": block["answer_surprise"].to_numpy(),
         "telling_surprise": rarity.telling_surprise,
         "words": words,
-        "quotations": Quotations.of(words, search.run),
+        "quotations": vars(Quotations.of(words, search.run)),
         "answer_lengths": block["answer_length"].to_numpy(),
         "answer_digests": block["answer_digest"].to_numpy().view(np.uint64),
         "item_ids": block["item_id"].combine_chunks(),
@@ -289,7 +291,8 @@ def _index(items: DataFrame, background: DataFrame, rarity: Rarity, search: Sear
 
 
 def _scan(shared: Broadcast, search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = shared.value
+    fields = shared.value
+    index = fields | {"latent": CosineIndex(**fields["latent"]), "quotations": Quotations(**fields["quotations"])}
     for batch in batches:
         for part in chunk_ranges(batch["text"]):
             passages = Passages.of(plain_words(as_list(batch["text"][part])))
