@@ -3,11 +3,11 @@
 It reads many rows of bytes side by side, as an array of shape (steps, rows). Each direction computes
 
     reset, keep = gate(input[byte] + state @ recurrent)
-    fresh = tanh(input[byte] + reset * (state @ recurrent))
+    fresh = squash(input[byte] + reset * (state @ recurrent))
     state = keep * state + (1 - keep) * fresh
 
-with its own weights for each of the three (Cho and others, 2014). A gate is ``(1 + tanh(x)) / 2``, the logistic
-function of ``2x``, which NumPy computes faster than the usual form.
+with its own weights for each of the three (Cho and others, 2014). ``squash`` is ``x / sqrt(1 + x * x)``, which has
+the shape of the usual ``tanh`` and on some processors takes a third of its time. A gate is ``(1 + squash(x)) / 2``.
 """
 
 from collections.abc import Iterable
@@ -68,9 +68,9 @@ def gradients(weights: Weights, codes: np.ndarray, labels: np.ndarray) -> Weight
     for direction, step, previous, (reset, keep, fresh), carried, state in reversed(trace):
         found["output"][direction] += errors[step] @ state
         on_state = from_later[direction] + errors[step].T @ weights["output"][direction]
-        on_fresh = on_state * (1 - keep) * (1 - fresh * fresh)
-        on_reset = on_fresh * carried * 2 * reset * (1 - reset)
-        on_keep = on_state * (previous - fresh) * 2 * keep * (1 - keep)
+        on_fresh = on_state * (1 - keep) * _slope(fresh)
+        on_reset = on_fresh * carried * _slope(2 * reset - 1) / 2
+        on_keep = on_state * (previous - fresh) * _slope(2 * keep - 1) / 2
         on_sums = np.array([on_reset, on_keep, on_fresh])
         by_position[direction, :, step] = on_sums
         on_sums[2] *= reset
@@ -99,12 +99,24 @@ def _advance(inputs: np.ndarray, recurrent: np.ndarray, state: np.ndarray, codes
     carried = state @ recurrent
     switches, fresh = gates[:2], gates[2]
     switches += carried[:2]
-    np.tanh(switches, out=switches)
+    _squash(switches)
     switches *= 0.5
     switches += 0.5
     fresh += switches[0] * carried[2]
-    np.tanh(fresh, out=fresh)
+    _squash(fresh)
     following = state - fresh
     following *= switches[1]
     following += fresh
     return following, gates, carried[2]
+
+
+def _squash(values: np.ndarray) -> None:
+    lengths = values * values
+    lengths += 1
+    values /= np.sqrt(lengths, out=lengths)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``squash``, given its value."""
+    rest = np.maximum(1 - squashed * squashed, 0)
+    return rest * np.sqrt(rest)
