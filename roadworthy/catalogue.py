@@ -47,6 +47,8 @@ JOBS = {
         indexed_check.compliance_check_indexed,
         single_file.large_sealed_roster,
         single_file.check_roster_file,
+        single_file.check_roster_file_shard,
+        single_file.load_csv_file,
         passthrough.passthrough_run,
         answers.registry_lookup_join,
         answers.classify_response,
@@ -97,6 +99,7 @@ JOBS = {
         encryption.decrypt_files,
         encryption.rotate_file_key,
         archive.collate_report,
+        archive.collate_report_file,
         archive.archive_reconciliation,
         archive.archive_flag_history,
         archive.audit_stored_runs,

@@ -43,12 +43,19 @@ def typed_records(parsed: DataFrame, types: DataFrame) -> DataFrame:
     headers = with_first_places(accepted.select("_layout", "header").distinct())
     typed = balanced_join(headers.selectExpr("_layout", "inline(_firsts) AS (heading, place)"), types, ["heading"])
     layouts = aggregate(typed, ["_layout"], _firsts="collect_list(struct(heading, place, data_type))")
-    files = balanced_join(accepted, layouts, ["_layout"]).drop("_layout")
+    return _as_objects(balanced_join(accepted, layouts, ["_layout"]).drop("_layout"))
 
-    text = csv_text.null_if_marked("get(fields, column.place)")
-    casts = " ".join(f"WHEN '{kind}' THEN {text}::{kind}::variant" for kind in ("bigint", "double", "boolean"))
-    values = f"transform(_firsts, column -> CASE column.data_type {casts} ELSE {text}::variant END)"
-    return _one_per_record(files, "record", f"to_variant_object(map_from_arrays(_firsts.heading, {values}))")
+
+def typed_blocks(blocks: DataFrame, types: DataFrame) -> DataFrame:
+    """``typed_records`` for the blocks of one file, whose headings ``types`` lists and no others.
+
+    The types go to the tasks as one value of the header's size, so the blocks are read once and never shuffled.
+    """
+    in_text_order = types.selectExpr("sort_array(collect_list(struct(heading, data_type)))").scalar()
+    known = with_first_places(blocks).withColumn("_types", in_text_order)
+    column = "struct(typed.heading AS heading, first.place AS place, typed.data_type AS data_type)"
+    placed = derive_once(known, _firsts=f"zip_with(_firsts, _types, (first, typed) -> {column})")
+    return _as_objects(placed.drop("_types"))
 
 
 def with_members(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -69,6 +76,20 @@ def united_header(parsed: DataFrame, order: Sequence[str], first: Sequence[str]
     return list(dict.fromkeys([*first, *in_order]))
 
 
+def preceded_by(added: Sequence[str], header: Sequence[str]) -> list[str]:
+    """The header after the columns that a job adds, which take underscores while their name is one of its headings.
+
+    A reader takes a repeated name to mean its first column, so an added one would otherwise hide a file's own.
+    """
+    taken, chosen = set(header), []
+    for name in added:
+        while name in taken:
+            name += "_"
+        taken.add(name)
+        chosen.append(name)
+    return [*chosen, *header]
+
+
 def aligned_lines(parsed: DataFrame, header: Sequence[str], *, after: int = 0) -> DataFrame:
     """Every record of the accepted files, with its ``record_no``, as a ``line`` of CSV under a ``united_header``.
 
@@ -95,6 +116,14 @@ def aligned_lines(parsed: DataFrame, header: Sequence[str], *, after: int = 0) -
     return _one_per_record(spaced, "line", line).drop("_rest")
 
 
+def _as_objects(files: DataFrame) -> DataFrame:
+    """Every ``record`` of files whose ``_firsts`` give each member's ``heading``, ``place`` and ``data_type``."""
+    text = csv_text.null_if_marked("get(fields, column.place)")
+    casts = " ".join(f"WHEN '{kind}' THEN {text}::{kind}::variant" for kind in ("bigint", "double", "boolean"))
+    values = f"transform(_firsts, column -> CASE column.data_type {casts} ELSE {text}::variant END)"
+    return _one_per_record(files, "record", f"to_variant_object(map_from_arrays(_firsts.heading, {values}))")
+
+
 def _one_per_record(files: DataFrame, name: str, of_fields: str) -> DataFrame:
     """The files' own columns, and for each record its ``record_no`` and an expression of its ``fields``."""
     records = files.selectExpr("* EXCEPT (header, records, problem)", "posexplode(records) AS (_index, fields)")

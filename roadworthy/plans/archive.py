@@ -13,7 +13,8 @@ from roadworthy.policy import Remark
 from roadworthy.settings import RUN_DATE, configured_key
 from roadworthy.sources.archive import IS_SHARD, RECORD_KEY, SHARD_COLUMNS, read_runs, run_names
 from roadworthy.sources.file_tree import list_tree, with_contents
-from roadworthy.sources.report import collate
+from roadworthy.sources.large_file import Cutting
+from roadworthy.sources.report import collate, collate_into_file
 from roadworthy.sources.tables import CHECKED_COLUMNS
 from roadworthy.sources.workspace import job_folder, qualified, quarantine, replace_table, store_table
 
@@ -54,12 +55,27 @@ def collate_report(
 
     Finding no shard is an error, so that a wrong path never passes for a clean report. Returns the report's records.
     """
-    shards = read_runs(spark, data_dir, archive_folder, rosters=False)
-    if shards.isEmpty():
-        raise FileNotFoundError(f"No result shards in {archive_folder or data_dir}")
-    folder = job_folder(spark, folder, "collate_report")
-    report = collate(shards, folder, run_date, configured_key(spark), SHARD_COLUMNS)
-    return report.select("file_path", "record_no", *SHARD_COLUMNS, "report_date")
+    shards = _shards_to_collate(spark, data_dir, archive_folder)
+    return collate(shards, job_folder(spark, folder, "collate_report"), run_date, configured_key(spark), SHARD_COLUMNS)
+
+
+def collate_report_file(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    run_date: date = RUN_DATE,
+    archive_folder: str | None = None,
+    cutting: Cutting = Cutting(),
+) -> DataFrame:
+    """Collate all result shards into one plain CSV file, ``report_<date>.csv``, that can be sent on as it is.
+
+    It has the columns and records of ``collate_report``, under one header and ordered by shard path and record, so the
+    same shards always give the same bytes. That order costs a shuffle. Running again replaces the date's file.
+    """
+    shards = _shards_to_collate(spark, data_dir, archive_folder)
+    folder = job_folder(spark, folder, "collate_report_file")
+    return collate_into_file(shards, folder, run_date, configured_key(spark), SHARD_COLUMNS, cutting)
 
 
 def archive_reconciliation(
@@ -165,3 +181,10 @@ def _flag_history(shards: DataFrame) -> DataFrame:
         last_remarks="max(flag).remarks",
         last_run="max_by(run_name, flag)",
     ).where("runs_flagged > 0")
+
+
+def _shards_to_collate(spark: SparkSession, data_dir: str, archive_folder: str | None) -> DataFrame:
+    shards = read_runs(spark, data_dir, archive_folder, rosters=False)
+    if shards.isEmpty():
+        raise FileNotFoundError(f"No result shards in {archive_folder or data_dir}")
+    return shards

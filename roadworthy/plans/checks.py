@@ -105,7 +105,7 @@ def compliance_check_html(
     folder = job_folder(spark, folder, "compliance_check_html")
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     with _roster_to_check(spark, data_dir, folder, from_snapshot) as roster:
-        results = _portal_results(roster, portal_answers(spark, data_dir, spans=spans), policy)
+        results = portal_results(roster, portal_answers(spark, data_dir, spans=spans), policy)
         store.write(results, plan_shards(roster, shard_count))
     return store.read(results.schema)
 
@@ -132,7 +132,7 @@ def compliance_check_shard(
         plan = plan_shards(roster, shard_count)
         rows = plan.select(roster, [shard])
         if portal:
-            result = _portal_results(rows, portal_answers(spark, data_dir, wanted=rows, spans=spans), PORTAL)
+            result = portal_results(rows, portal_answers(spark, data_dir, wanted=rows, spans=spans), PORTAL)
         else:
             result = check_results(rows, registry_answers(spark, data_dir, wanted=rows))
         store.write_shard(result, plan, shard)
@@ -270,6 +270,13 @@ def results_of(roster: DataFrame, checking: Callable[[DataFrame], DataFrame], **
     return checked.select(*_DECLARED_COLUMNS, "extras.*", "expiry", "remarks", *further)
 
 
+def portal_results(roster: DataFrame, answers: DataFrame, policy: Policy) -> DataFrame:
+    """``check_results`` with a ``source``, and with the results right after the roster's own expiry."""
+    results = derive(check_results(roster, answers, policy), source=f"'{PORTAL_SOURCE}'")
+    columns, place = list(map(column_named, roster.columns)), roster.columns.index("vl_expiry_date") + 1
+    return results.select(*columns[:place], "expiry", "source", "remarks", *columns[place:])
+
+
 def _roster_to_check(
     spark: SparkSession, data_dir: str, folder: str, from_snapshot: bool
 ) -> AbstractContextManager[DataFrame]:
@@ -280,13 +287,6 @@ def _roster_to_check(
     return nullcontext(read_roster(spark, data_dir))
 
 
-def _portal_results(roster: DataFrame, answers: DataFrame, policy: Policy) -> DataFrame:
-    """``check_results`` with a ``source``, and with the results right after the roster's own expiry."""
-    results = derive(check_results(roster, answers, policy), source=f"'{PORTAL_SOURCE}'")
-    columns, place = list(map(column_named, roster.columns)), roster.columns.index("vl_expiry_date") + 1
-    return results.select(*columns[:place], "expiry", "source", "remarks", *columns[place:])
-
-
 def _typed(*columns: str) -> StructType:
     """The schema under which to read these columns of a stored snapshot or shard. Unknown ones are text."""
     known = {field.name: field for field in StructType.fromDDL(_STORED_SCHEMA)}

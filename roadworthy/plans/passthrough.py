@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.csv_text import null_if_marked
 from roadworthy.functions.identity import identity_is_valid
 from roadworthy.functions.sql import text_array
-from roadworthy.operators.csv_files import ACCEPTED, OTHER_COLUMNS, REJECTED, csv_records, place_of, with_first_places
+from roadworthy.operators.csv_files import ACCEPTED, OTHER_COLUMNS, REJECTED, csv_records, with_first_places
 from roadworthy.operators.frames import balanced_join, cached, derive, derive_once
-from roadworthy.operators.headings import aligned_lines, united_header
+from roadworthy.operators.headings import aligned_lines, preceded_by, united_header
 from roadworthy.operators.shards import SHARD_COUNT, number_rows, plan_shards
 from roadworthy.plans.checks import check_results, monthly_stages
 from roadworthy.plans.inputs import registry_answers
@@ -56,8 +56,8 @@ def passthrough_run(
     report, common = dated_report(spark, folder, run_date), [*results.drop(OTHER_COLUMNS).columns, "shard"]
     with cached(store.parsed_files()) as shards:
         extras = sorted(united_header(shards, [], after=len(common)))
-        report.write_lines([*common, *extras], aligned_lines(shards, extras, after=len(common)))
-    return _with_extra_values(report.parsed_files(), len(common))
+        report.write_lines(preceded_by(common, extras), aligned_lines(shards, extras, after=len(common)))
+    return _with_extra_values(report.parsed_files(), common)
 
 
 def _as_one_roster(files: DataFrame) -> DataFrame:
@@ -75,10 +75,11 @@ def _as_one_roster(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_extra_values(report: DataFrame, common_count: int) -> DataFrame:
+def _with_extra_values(report: DataFrame, common: list[str]) -> DataFrame:
     """The report's records, each with the fields that stand under the extra columns of its own upload."""
     read = ("file_id", "record_no", "driver_id", "expiry", "remarks", "missing_columns", "extra_columns")
-    placed = derive(with_first_places(report, f"place >= {common_count}"), **{name: place_of(name) for name in read})
+    common_places = {name: str(common.index(name)) for name in read}
+    placed = derive(with_first_places(report, f"place >= {len(common)}"), **common_places)
     records = placed.where(ACCEPTED).selectExpr("_firsts", *read, "explode(records) AS fields")
     named = derive(records, **{name: null_if_marked(f"get(fields, {name})") for name in read})
     listed = derive_once(named, **{name: _read_list(name) for name in ("missing_columns", "extra_columns")})

@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadworthy.functions.sql import literal
 from roadworthy.operators.csv_files import OTHER_COLUMNS
+from roadworthy.operators.frames import cached
+from roadworthy.operators.headings import heading_types, typed_blocks
 from roadworthy.operators.shards import SHARD_COUNT, ShardPlan
-from roadworthy.plans.checks import check_results
-from roadworthy.plans.inputs import registry_answers
+from roadworthy.plans.checks import check_results, portal_results
+from roadworthy.plans.inputs import portal_answers, registry_answers
+from roadworthy.policy import PORTAL
 from roadworthy.settings import RUN_DATE, configured_key
 from roadworthy.sources.large_csv import LargeCsv, write_csv
 from roadworthy.sources.large_file import Cutting, LargeFile
 from roadworthy.sources.large_token import LargeToken
 from roadworthy.sources.shard_store import ShardStore
 from roadworthy.sources.tables import CHECKED_COLUMNS, ROSTER_COLUMNS, read_roster
-from roadworthy.sources.workspace import job_folder
+from roadworthy.sources.workspace import job_folder, store_table
 
 ROSTER_FILE = "drivers.csv"
 
+_RESULT_COLUMNS = (*ROSTER_COLUMNS, "expiry", "remarks")
+
 
 def large_sealed_roster(
     spark: SparkSession,
@@ -59,18 +64,74 @@ def check_roster_file(
     folder = job_folder(spark, folder, "check_roster_file")
     file = _open(spark, roster_file or f"{folder}/{ROSTER_FILE}", plain, cutting)
     table = LargeCsv(file)
-    if missing := [column for column in CHECKED_COLUMNS if column not in table.header]:
-        raise ValueError(f"The roster has no column {', '.join(missing)}")
-    columns = [*ROSTER_COLUMNS, "expiry", "remarks"]
-    records = table.records(columns, integers=["car_type"], others=not set(table.header) <= set(columns))
-    roster = records.drop("expiry", "remarks").withColumnRenamed("record_no", "row_id")
-    results = check_results(roster, registry_answers(spark, data_dir))
+    results = check_results(_roster_in(table), registry_answers(spark, data_dir))
 
     store = ShardStore(spark, folder, run_date, configured_key(spark))
     store.write(results, ShardPlan.of_numbered(table.line_count - 1, shard_count))
     token_length = f"CAST({literal(None if plain else file.length)} AS bigint) AS token_length"
     stored = store.read(results.drop(OTHER_COLUMNS).schema)
-    return stored.selectExpr("row_id AS record_no", "byte_offset", *columns, token_length)
+    return stored.selectExpr("row_id AS record_no", "byte_offset", *_RESULT_COLUMNS, token_length)
+
+
+def check_roster_file_shard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shard: int = 7,
+    folder: str | None = None,
+    roster_file: str | None = None,
+    run_date: date = RUN_DATE,
+    shard_count: int = SHARD_COUNT,
+    portal: bool = False,
+    spans: bool = False,
+    plain: bool = False,
+    cutting: Cutting = Cutting(),
+) -> DataFrame:
+    """Check or redo one shard of ``check_roster_file``, leaving the stored results of all others as they are.
+
+    The whole token is authenticated and its records are counted, but only the shard's own stretch of it is parsed, and
+    only its people's answers are shuffled. So a bad record fails only its own shard. With ``portal``, the answers are
+    those of the saved pages. Returns the shard's records; there are none if the roster ends before it.
+    """
+    if not 0 <= shard < shard_count:
+        raise ValueError(f"Shards are numbered from 0 to {shard_count - 1}")
+    folder = job_folder(spark, folder, "check_roster_file_shard")
+    table = LargeCsv(_open(spark, roster_file or f"{folder}/{ROSTER_FILE}", plain, cutting))
+    plan = ShardPlan.of_numbered(max(table.line_count - 1, 0), shard_count)
+    store = ShardStore(spark, folder, run_date, configured_key(spark))
+    with cached(_roster_in(table, shard * plan.shard_size + 1, (shard + 1) * plan.shard_size)) as rows:
+        if portal:
+            results = portal_results(rows, portal_answers(spark, data_dir, wanted=rows, spans=spans), PORTAL)
+        else:
+            results = check_results(rows, registry_answers(spark, data_dir, wanted=rows))
+        store.write_shard(results, plan, shard)
+    stored = store.read(plan.label(results.drop(OTHER_COLUMNS)).schema, shard)
+    return stored.selectExpr("row_id AS record_no", "shard", "byte_offset", *_RESULT_COLUMNS)
+
+
+def load_csv_file(
+    spark: SparkSession, csv_file: str, *, folder: str | None = None, plain: bool = False, cutting: Cutting = Cutting()
+) -> DataFrame:
+    """Load one CSV file of any size and with any headings, given in place of the data folder, under inferred types.
+
+    This is ``csv_load_inferred`` for a file that no single task could hold. Every ``record`` is a VARIANT object, and
+    a member's type is the narrowest that fits its column in the whole file, not in a sample of it. The table
+    ``heading_types`` lists those. It is all that is stored, so no value of a sealed file is written in the clear. The
+    job fails, returning nothing, if the token does not open or the file is unreadable.
+    """
+    blocks = LargeCsv(_open(spark, csv_file, plain, cutting)).blocks()
+    folder = job_folder(spark, folder, "load_csv_file")
+    types = store_table(heading_types(blocks).drop("files"), folder, "heading_types")
+    return typed_blocks(blocks, types).selectExpr("records_before + record_no AS record_no", "record")
+
+
+def _roster_in(table: LargeCsv, first: int = 1, last: int | None = None) -> DataFrame:
+    """These records as roster rows, whose ``row_id`` is their number. The results of an earlier check are dropped."""
+    if missing := [column for column in CHECKED_COLUMNS if column not in table.header]:
+        raise ValueError(f"The roster has no column {', '.join(missing)}")
+    others = not set(table.header) <= set(_RESULT_COLUMNS)
+    records = table.records(_RESULT_COLUMNS, integers=["car_type"], others=others, first=first, last=last)
+    return records.drop("expiry", "remarks").withColumnRenamed("record_no", "row_id")
 
 
 def _open(spark: SparkSession, location: str, plain: bool, cutting: Cutting) -> LargeFile:

@@ -6,7 +6,7 @@ for each split, are chained. That gives each split's first line and that line's
 parse all splits at once.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property, partial
 
@@ -25,6 +25,7 @@ _BYTE_ORDER_MARK = "﻿".encode()
 _SPLITS = pa.schema(dict.fromkeys(["start", "stop", "first_line_no"], pa.int64()))
 _SURVEYS = pa.schema(dict.fromkeys(["start", "arrival", *asdict(Survey(FIELD_START))], pa.int64()))
 _LINES = pa.schema({"line_no": pa.int64(), "byte_offset": pa.int64(), "line": pa.binary()})
+_BLOCKS = pa.schema({"records_before": pa.int64(), "lines": pa.list_(pa.binary())})
 
 
 def write_csv(file: LargeFile, rows: DataFrame, columns: Sequence[str], order: str) -> None:
@@ -63,22 +64,56 @@ class LargeCsv:
         """The headings. A file without any is an error."""
         if not self.line_count:
             raise ValueError(f"{self._file.location}: no header")
-        first = self._lines_of([split for split in self._splits if split["first_line_no"] == 0][-1:])
-        [fields] = first.where("line_no = 0").selectExpr(csv_text.csv_fields("line")).first()
+        [fields] = self.lines(last=0).selectExpr(csv_text.csv_fields("line")).first()
         return [heading or "" for heading in fields]
 
-    def lines(self) -> DataFrame:
-        """Every ``line`` that is not empty, without its line end, with its ``byte_offset`` and ``line_no``, from 0."""
-        return self._lines_of(self._splits)
+    def lines(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """Every ``line`` that is not empty, without its line end, with its ``byte_offset`` and ``line_no``, from 0.
 
-    def records(self, columns: Sequence[str], *, integers: Sequence[str] = (), others: bool = False) -> DataFrame:
+        Splits without a line from ``first`` to ``last`` are neither read nor decrypted.
+        """
+        last = self.line_count - 1 if last is None else last
+        ends = [*(split["first_line_no"] for split in self._splits[1:]), self.line_count]
+        needed = [
+            split for split, end in zip(self._splits, ends) if max(split["first_line_no"], first) < min(end, last + 1)
+        ]
+        cut = partial(_cut_into_lines, self._mark)
+        lines = self._file.map_stretches(pa.Table.from_pylist(needed, _SPLITS), cut, _LINES)
+        return derive(lines.where(f"line_no BETWEEN {first} AND {last}"), line=_valid_text("line"))
+
+    def blocks(self) -> DataFrame:
+        """The file as many small ones, as ``parse_csv_files`` gives those, each with the number of ``records_before``.
+
+        This lets every operator on parsed files work on a large one, without a shuffle. A block holds the records that
+        end within one range of the file, and even a file without records has a block. Bytes that are not UTF-8 and a
+        record longer than the header fail the job.
+        """
+        splits = pa.Table.from_pylist(self._splits, _SPLITS)
+        blocks = self._file.map_stretches(splits, partial(_cut_into_blocks, self._mark), _BLOCKS)
+        number = "(records_before + at + 1)"
+        texts = f"transform(lines, (line, at) -> {_valid_text('line', number)})"
+        split = f"transform({texts}, line -> {csv_text.csv_fields('line')})"
+        records = f"transform({split}, (fields, at) -> {self._within_header('fields', number)})"
+        parsed = derive_once(blocks, header=text_array(self.header), records=records, problem="CAST(NULL AS string)")
+        return parsed.drop("lines")
+
+    def records(
+        self,
+        columns: Sequence[str] | Mapping[str, str],
+        *,
+        integers: Sequence[str] = (),
+        others: bool = False,
+        first: int = 1,
+        last: int | None = None,
+    ) -> DataFrame:
         """Every record's ``record_no``, from 1, its ``byte_offset``, and its fields as ``csv_records`` gives them.
 
-        Bytes that are not UTF-8, a record longer than the header and a bad integer fail the job.
+        Only the splits that hold the records from ``first`` to ``last`` are read. Bytes that are not UTF-8, a record
+        longer than the header and a bad integer fail the job if they are among those records.
         """
+        headings = columns if isinstance(columns, Mapping) else {column: column for column in columns}
         places = {heading: place for place, heading in reversed(list(enumerate(self.header)))}
-        split = derive_once(self.lines().where("line_no > 0"), _split=csv_text.csv_fields("line"))
-        fields = f"IF(size(_split) > {len(self.header)}, {_refusal('is longer than the header')}, _split)"
+        split = derive_once(self.lines(max(first, 1), last), _split=csv_text.csv_fields("line"))
 
         def value(column: str) -> str:
             text = csv_text.null_if_marked(f"get(_fields, {places.get(column, -1)})")
@@ -87,23 +122,26 @@ class LargeCsv:
             refusal = _refusal(f"has a {column} that is not an integer")
             return f"IF({text} IS NULL, NULL, coalesce({csv_text.whole_number(text)}, {refusal}))"
 
-        values = {"record_no": "line_no", "byte_offset": "byte_offset"} | {column: value(column) for column in columns}
+        values = {"record_no": "line_no", "byte_offset": "byte_offset"}
+        values |= {name: value(heading) for heading, name in headings.items()}
         if others:
             further = sorted(places.keys() - set(columns))
             at = f"CAST(array({literals(places[heading] for heading in further)}) AS array<int>)"
             texts = f"transform({at}, place -> {csv_text.null_if_marked('get(_fields, place)')})"
             values[OTHER_COLUMNS] = f"map_from_arrays({text_array(further)}, {texts})"
-        return derive_once(split, _fields=fields).selectExpr(*values.values()).toDF(*values)
+        return derive_once(split, _fields=self._within_header("_split")).selectExpr(*values.values()).toDF(*values)
 
-    def _lines_of(self, splits: list[dict]) -> DataFrame:
-        cut = partial(_cut_into_lines, self._mark)
-        lines = self._file.map_stretches(pa.Table.from_pylist(splits, _SPLITS), cut, _LINES)
-        return derive(lines, line=f"coalesce(try_validate_utf8(CAST(line AS string)), {_refusal('is not UTF-8')})")
+    def _within_header(self, fields: str, number: str = "line_no") -> str:
+        return f"IF(size({fields}) > {len(self.header)}, {_refusal('is longer than the header', number)}, {fields})"
+
+
+def _valid_text(line: str, number: str = "line_no") -> str:
+    return f"coalesce(try_validate_utf8(CAST({line} AS string)), {_refusal('is not UTF-8', number)})"
 
 
-def _refusal(fault: str) -> str:
+def _refusal(fault: str, number: str = "line_no") -> str:
     """The message names the record but shows none of its personal data."""
-    return f"raise_error('Record ' || line_no || ' ' || {literal(fault)})"
+    return f"raise_error('Record ' || {number} || ' ' || {literal(fault)})"
 
 
 def _with_offsets(mark: bytes, offset: int, parts: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
@@ -156,3 +194,10 @@ def _cut_into_lines(mark: bytes, split: dict, parts: Iterable[bytes]) -> Iterato
         line_no += len(lines)
     if any(waiting):
         yield pa.record_batch([[line_no], [line_start], [b"".join(waiting)]], schema=_LINES)
+
+
+def _cut_into_blocks(mark: bytes, split: dict, parts: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, _cut_into_lines(mark, split, parts)):
+        line_no = batch["line_no"][0].as_py()
+        lines = batch["line"] if line_no else batch["line"][1:]
+        yield pa.record_batch([[max(line_no - 1, 0)], pa.ListArray.from_arrays([0, len(lines)], lines)], schema=_BLOCKS)

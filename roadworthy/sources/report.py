@@ -1,6 +1,7 @@
 """The dated report: all shards of a run, decrypted and merged by column name into plain CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from roadworthy.functions.csv_text import bare_field
 from roadworthy.operators.csv_files import REJECTED, csv_records, parse_sealed_csv_files
 from roadworthy.operators.frames import cached, derive
-from roadworthy.operators.headings import aligned_lines, united_header
+from roadworthy.operators.headings import aligned_lines, preceded_by, united_header
 from roadworthy.operators.sealing import Key
 from roadworthy.sources.files import PlainCsv
+from roadworthy.sources.large_csv import LargeCsv, write_lines
+from roadworthy.sources.large_file import Cutting, LargeFile
 from roadworthy.sources.workspace import quarantine
 
+# The columns that say where in the archive a collated record comes from.
+_ORIGIN = ("file_path", "record_no")
+
 
 def dated_report(spark: SparkSession, folder: str, run_date: date) -> PlainCsv:
     """Where a folder keeps the report of a run date."""
@@ -30,15 +36,38 @@ def collate(shards: DataFrame, folder: str, run_date: date, key: Key, columns: S
     """Merge sealed shards of any layout into a report, quarantining those that do not open or cannot be read.
 
     Each record has its ``file_path`` and ``record_no`` and the given columns, which are read back. After those, every
-    other heading of any shard is a column under its own name, however many there are.
+    other heading of any shard is a column under its own name, however many there are. No name stands twice: the first
+    two give way to a shard's heading by taking underscores.
     """
     report = dated_report(shards.sparkSession, folder, run_date)
+    with _merged(shards, folder, key, columns) as (header, lines):
+        report.write_lines(header, lines)
+    read = dict(zip(header, ["file_path", "number", *columns]))
+    return _as_report(csv_records(report.parsed_files(), read), columns, run_date)
+
+
+def collate_into_file(
+    shards: DataFrame, folder: str, run_date: date, key: Key, columns: Sequence[str], cutting: Cutting = Cutting()
+) -> DataFrame:
+    """``collate`` into the one file ``report_<date>.csv``, ordered by the shards' paths and then by their records."""
+    report = LargeFile(shards.sparkSession, f"{folder}/report_{run_date:%Y_%m_%d}.csv", cutting)
+    with _merged(shards, folder, key, columns) as (header, lines):
+        write_lines(report, header, lines, _ORIGIN)
+    read = dict(zip(header, ["file_path", "number", *columns]))
+    return _as_report(LargeCsv(report, verbatim=True).records(read), columns, run_date)
+
+
+@contextmanager
+def _merged(shards: DataFrame, folder: str, key: Key, columns: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
+    """The report's header and every ``line`` under it. The shards are decrypted once for both and the quarantine."""
     with cached(parse_sealed_csv_files(shards.select("file_path", "token"), key)) as files:
         quarantine(files.where(REJECTED).select("file_path", "problem"), folder)
         header = united_header(files, ["file_path"], first=columns)
-        lines = derive(aligned_lines(files, header), line=f"concat_ws(',', {bare_field('file_path')}, record_no, line)")
-        report.write_lines(["file_path", "record_no", *header], lines)
-    read = {"file_path": "file_path", "record_no": "number"} | {column: column for column in columns}
-    return csv_records(report.parsed_files(), read).selectExpr(
+        line = f"concat_ws(',', {bare_field('file_path')}, record_no, line)"
+        yield preceded_by(_ORIGIN, header), derive(aligned_lines(files, header), line=line)
+
+
+def _as_report(stored: DataFrame, columns: Sequence[str], run_date: date) -> DataFrame:
+    return stored.selectExpr(
         "file_path", "CAST(number AS bigint) AS record_no", *columns, f"'{run_date:%Y_%m_%d}' AS report_date"
     )

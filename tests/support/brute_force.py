@@ -579,6 +579,9 @@ class BruteForce(Tables):
         shards = filter(itemgetter("is_shard"), self.archive())
         return [file | record | {"report_date": "2026_06_30"} for file in shards for record in file["rows"] or ()]
 
+    def collate_report_file(self):
+        return self.collate_report()
+
     def archive_reconciliation(self):
         record_key = itemgetter("driver_id", "nric", "birth")
         for run, files in grouped(self.archive(), "run_name").items():

@@ -107,6 +107,23 @@ def named_records(content, columns, typed=False):
     return records
 
 
+def typed_records(content):
+    """Each record's number and its members, every column read as the first type that fits all of its values."""
+    readers = {
+        is_integer: int,
+        re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII).fullmatch: float,
+        re.compile("true|false", re.ASCII | re.IGNORECASE).fullmatch: lambda text: text.lower() == "true",
+        bool: str,
+    }
+    header, rows = read_csv(content)
+    records = [{} for _ in rows]
+    for name, column in zip(header, zip(*rows)):
+        read = next(reader for fits, reader in readers.items() if all(map(fits, filter(None, column))))
+        for record, text in zip(records, column):
+            record.setdefault(name, text and read(text))
+    return [{"record_no": number, "record": record} for number, record in enumerate(records, 1)]
+
+
 def csv_line(fields):
     texts = ["" if field is None else str(field) for field in fields]
     written = ('"' + text.replace('"', '""') + '"' if re.search('[",\r\n]', text) else text for text in texts)

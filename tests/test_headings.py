@@ -6,7 +6,7 @@ import pytest
 
 from roadworthy.functions.sql import quoted
 from roadworthy.operators.headings import with_members
-from roadworthy.plans.archive import collate_report
+from roadworthy.plans.archive import collate_report, collate_report_file
 from roadworthy.plans.passthrough import passthrough_run
 from roadworthy.plans.uploads import csv_load_inferred, depot_check, uploads_union_report
 from roadworthy.sources import files
@@ -96,6 +96,34 @@ def test_every_file_of_a_long_report_has_the_whole_header(spark, tmp_path, monke
     assert {(header[-1], record[-1]) for header, records in tables for record in records} == {("file_path", "own")}
 
 
+def test_the_report_in_one_file_keeps_every_heading_verbatim(spark, hostile, tmp_path):
+    assert len(collate_report_file(spark, hostile, folder=tmp_path, cutting=Cutting(30_000, 4096)).collect()) == 2
+    assert_all_fields_kept(records_in([(tmp_path / "report_2026_06_30.csv").read_bytes()]))
+
+
+def test_the_report_in_one_file_is_in_order_and_replaces_that_of_its_date(spark, awkward, tmp_path):
+    for day in (29, 30):
+        (tmp_path / f"report_2026_06_{day}.csv").write_text("earlier\n")
+    collate_report_file(spark, awkward.data_dir, folder=tmp_path)
+    _, records = formats.read_csv((tmp_path / "report_2026_06_30.csv").read_bytes())
+    expected = sorted((row["file_path"], row["record_no"]) for row in awkward.collate_report())
+    assert [(path, int(number)) for path, number, *_ in records] == expected
+    assert (tmp_path / "report_2026_06_29.csv").read_text() == "earlier\n"
+
+
+@pytest.mark.parametrize(
+    "job, stored", [(collate_report, "report/report_date=*/*.csv"), (collate_report_file, "report_*.csv")]
+)
+def test_a_reports_own_columns_hide_no_heading_of_a_shard(spark, tmp_path, job, stored):
+    headings = ["file_path", "file_path_", "record_no", "nric"]
+    report = job(spark, tables_with(tmp_path, csv_with(headings)), folder=tmp_path)
+    origin = {"file_path__": "run/licence_check_Jun_0.csv", "record_no_": "1"}
+    assert report.select("file_path", "record_no", "nric").collect() == [(origin["file_path__"], 1, "v3")]
+    [(header, [record])] = (formats.read_csv(path.read_bytes()) for path in tmp_path.glob(stored))
+    assert len(set(header)) == len(header)
+    assert {name: value for name, value in zip(header, record) if value} == origin | fields_of(headings)
+
+
 def test_the_streamed_report_keeps_every_heading_verbatim(spark, hostile, tmp_path):
     stream_shard_collation(spark, hostile, folder=tmp_path)
     assert_all_fields_kept(dict(row["other_columns"]) for row in read_rows(tmp_path / "report"))
@@ -136,9 +164,11 @@ def test_extra_columns_are_real_columns_in_snapshot_shards_and_report(spark, tmp
 def test_an_extra_column_may_be_named_like_one_that_the_run_adds(spark, tmp_path):
     extras = ["", "extra_columns", "file_id", "other_columns", "record_no", "row_id", "shard"]
     data_dir = tables_with(tmp_path, csv_with(["nric", "birth", "vl_expiry_date", *extras]))
-    row = passthrough_run(spark, data_dir, shard_count=1).first()
+    row = passthrough_run(spark, data_dir, folder=tmp_path, shard_count=1).first()
     assert (row.file_id, row.record_no, row.extra_columns) == (0, 1, extras)
     assert row.extra_values == [f"v{number}" for number in range(3, 10)]
+    [(header, [record])] = (formats.read_csv(path.read_bytes()) for path in tmp_path.glob("report/report_date=*/*.csv"))
+    assert [record[header.index(name)] for name in extras] == row.extra_values
 
 
 def test_a_name_that_spark_would_expand_never_becomes_sql():
