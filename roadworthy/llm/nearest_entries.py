@@ -8,10 +8,12 @@ of its steps (the norm-of-sum bounds of Newling and Fleuret, "Fast k-means with
 Vectors have the shape (rows, parts, width), and the history of the codebooks (rounds, parts, entries, width).
 """
 
+from math import isqrt
 from typing import NamedTuple, Self
 
 import numpy as np
 
+# Greater distances are stored as this one. That is safe, as a part whose own entry is so far is always in doubt.
 _FAR = np.iinfo(np.int64).max
 
 # Bounds are compared in floating point. A call closer than this, such as a tie, is left to the exact scan.
@@ -36,6 +38,7 @@ class Bounds(NamedTuple):
 def assign(vectors: np.ndarray, known: Bounds, history: np.ndarray) -> tuple[Bounds, np.ndarray]:
     """The bounds under the newest codebooks, and which parts had to be scanned. Ties go to the lower index."""
     bounds, now = Bounds(*map(np.array, known)), len(history) - 1
+    vectors, history = _without_overflow(vectors, history)
     own_moves, other_moves = net_moves(history)
     each_part = np.arange(vectors.shape[1])
     rival_move = other_moves[bounds.other_stamps, each_part, bounds.codes]
@@ -45,8 +48,8 @@ def assign(vectors: np.ndarray, known: Bounds, history: np.ndarray) -> tuple[Bou
         return (furthest + rival_move) * _MARGIN >= np.sqrt(bounds.other)
 
     rows, parts = np.nonzero(in_doubt())
-    bounds.own[rows, parts] = squared_length(vectors[rows, parts] - history[now, parts, bounds.codes[rows, parts]])
-    bounds.own_stamps[rows, parts] = now
+    measured = squared_length(vectors[rows, parts] - history[now, parts, bounds.codes[rows, parts]])
+    bounds.own[rows, parts], bounds.own_stamps[rows, parts] = np.minimum(measured, _FAR), now
 
     scanned = in_doubt()
     for part in each_part:
@@ -57,9 +60,16 @@ def assign(vectors: np.ndarray, known: Bounds, history: np.ndarray) -> tuple[Bou
     return bounds, scanned
 
 
+def coding_errors(vectors: np.ndarray, codes: np.ndarray, codebooks: np.ndarray) -> np.ma.MaskedArray:
+    """Each row's squared distance from the entries of its codes, masked if that does not fit 64 bits."""
+    vectors, entries = _without_overflow(vectors, codebooks[np.arange(len(codebooks)), codes])
+    errors = squared_length(vectors - entries).sum(axis=1)
+    return np.ma.array(np.minimum(errors, _FAR).astype(np.int64), mask=errors > _FAR)
+
+
 def net_moves(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By round, part and entry: how far the entry now is from where it was, and the most that any other is."""
-    moves = np.sqrt(squared_length(history - history[-1]))
+    moves = np.sqrt(squared_length(history - history[-1]).astype(float))
     ranked = np.sort(np.pad(moves, ((0, 0), (0, 0), (1, 0))))
     greatest, second = ranked[..., -1:], ranked[..., -2:-1]
     return moves, np.where(moves == greatest, second, greatest)
@@ -70,10 +80,19 @@ def squared_length(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i", differences, differences)
 
 
+def _without_overflow(*arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The arrays as Python's slow but unbounded integers if a squared distance might pass 64 bits, else as they are."""
+    parts, width = arrays[0].shape[1:]
+    largest = isqrt(_FAR // (4 * parts * width))
+    if all(-largest <= array.min() and array.max() <= largest for array in arrays):
+        return arrays
+    return tuple(array.astype(object) for array in arrays)
+
+
 def _scan(parts: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest entry, and the squared distances to it and to the next, in whole numbers."""
     distances = squared_length(parts)[:, None] + squared_length(codebook) - 2 * parts @ codebook.T
     rows, nearest = np.arange(len(parts)), distances.argmin(axis=1)
-    least = distances[rows, nearest]
+    least = np.minimum(distances[rows, nearest], _FAR)
     distances[rows, nearest] = _FAR
     return nearest, least, distances.min(axis=1)

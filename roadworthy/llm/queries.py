@@ -139,7 +139,7 @@ def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), carried=("vec_id", "label"))
     # Inside a struct, a null label joins like any other.
     codes = compressed.codes.selectExpr("row.vec_id", "struct(row.label) AS label", "lower(hex(code)) AS code", "error")
-    by_label = aggregate(codes, ["label"], label_error="try_sum(error)")
+    by_label = aggregate(codes, ["label"], label_error="IF(count(error) = count(*), try_sum(error), NULL)")
     digest = sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
     return balanced_join(codes, by_label, ["label"]).selectExpr(
         "vec_id", "code", "error", "label_error", f"{literal(digest)} AS codebooks_sha256"

@@ -8,7 +8,6 @@ are partitioned. Between rounds the vectors are stored in the shared folder with
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadworthy.llm.nearest_entries import Bounds, assign, squared_length
+from roadworthy.llm.nearest_entries import Bounds, assign, coding_errors
 from roadworthy.operators.frames import aggregate, column_named, derive
 from roadworthy.sources.workspace import job_folder, store_table
 
@@ -73,8 +72,9 @@ def compress_vectors(
 
     A vector is left out if it is null, has a null or non-finite component, or is not of the corpus's length: the most
     common one that the parts divide, the shorter of equals. Repeated rows all count, other columns are ignored unless
-    ``carried``, and a table without vectors gives no codes and no entries. Components so large that a part's squared
-    distance might not fit 64 bits, beyond 2.9 million for 64 dimensions, are an error.
+    ``carried``, and a table without vectors gives no codes and no entries. Distances are exact for huge components too,
+    though slower to work out. A scaled component beyond 64 bits counts as the nearest within them, and an ``error``
+    beyond them is null.
     """
     spark = vectors.sparkSession
     finite = vectors.select(
@@ -110,22 +110,17 @@ def _assigned(state: DataFrame, history: np.ndarray) -> DataFrame:
 
 def _assign_batches(history: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, _, width = history[-1].shape
-    largest = isqrt(np.iinfo(np.int64).max // (4 * width))
     for batch in (whole.slice(at, _ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
         vectors = _as_matrix(batch["components"]).reshape(-1, parts, width)
-        if vectors.min() < -largest or vectors.max() > largest:
-            raise ValueError("A component is too large for exact distances; lower the scale")
         if "codes" in batch.column_names:
             known = Bounds(*(_as_matrix(batch[name]) for name in Bounds._fields))
         else:
             known = Bounds.unknown(len(batch), parts)
         bounds, scanned = assign(vectors, known, history)
-        errors = squared_length(vectors - history[-1, np.arange(parts), bounds.codes])
         yield pa.record_batch(
             {"row": batch["row"], "components": batch["components"]}
             | {name: _as_lists(values) for name, values in bounds._asdict().items()}
-            | {"error": pa.array(errors.sum(axis=1), mask=errors.sum(axis=1, dtype=float) >= 2.0**63)}
-            | {"scans": scanned.sum(axis=1)}
+            | {"error": pa.array(coding_errors(vectors, bounds.codes, history[-1])), "scans": scanned.sum(axis=1)}
         )
 
 
@@ -134,10 +129,12 @@ def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     width = codebooks.shape[2]
     values = state.selectExpr("codes", "posexplode(components) AS (dimension, value)")
     placed = derive(values, entry=f"codes[CAST(dimension DIV {width} AS int)]")
-    sums = aggregate(placed, ["dimension", "entry"], total="sum(value)", members="count(*)").toArrow()
-    dimension, entry, total, members = (column.to_numpy() for column in sums.columns)
+    # Summing the upper and lower halves apart keeps huge components from overflowing.
+    halves = {"upper": f"sum(value DIV {1 << 32})", "lower": f"sum(value % {1 << 32})"}
+    sums = aggregate(placed, ["dimension", "entry"], **halves, members="count(*)").toArrow()
+    dimension, entry, upper, lower, members = (column.to_numpy() for column in sums.columns)
     moved = codebooks.copy()
-    moved[dimension // width, entry, dimension % width] = total // members
+    moved[dimension // width, entry, dimension % width] = ((upper.astype(object) << 32) + lower) // members
     return moved
 
 
