@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,7 @@ PAGE_ID, REFERRED_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _LONGEST_LINE = 1 << 24
+_READ_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,12 @@ class Record:
         return self._fields.get(name.lower())
 
     def number(self, name: str) -> int | None:
-        value = self.field(name)
-        return int(value) if value else None
+        """A field's value if that is a 64-bit integer."""
+        return _integer(self.field(name) or "")
+
+    @property
+    def size(self) -> int:
+        return len(self.head) + len(self.block)
 
     @property
     def http_head(self) -> bytes:
@@ -52,8 +58,7 @@ class Record:
     @property
     def announced_length(self) -> int | None:
         """The content's length according to the HTTP headers, which a revisit keeps."""
-        length = _named_fields(self.http_head).get("content-length", "")
-        return int(length) if length.isdecimal() else None
+        return _stated_length(self.http_head)
 
     @cached_property
     def _fields(self) -> dict[str, str]:
@@ -97,12 +102,30 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         while lines[-1].strip(b"\r\n"):
             lines.append(stream.readline(_LONGEST_LINE))
         head = b"".join(lines)
-        length = _named_fields(head).get("content-length", "")
-        if not lines[-1] or not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+        length = _stated_length(head)
+        if not lines[-1] or length is None or len(block := _read_up_to(stream, length)) < length:
             raise ValueError("A record is cut off or has no length")
         yield Record(head, block)
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """A single read would reserve all the memory that a damaged head asks for."""
+    parts = []
+    while length and (part := stream.read(min(length, _READ_AT_ONCE))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
+def _stated_length(head: bytes) -> int | None:
+    length = _integer(_named_fields(head).get("content-length", ""))
+    return None if length is None or length < 0 else length
+
+
+def _integer(text: str) -> int | None:
+    return int(text) if re.fullmatch(r"-?[0-9]{1,40}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def _record(fields: dict[str, object], block: bytes) -> Record:
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return Record(f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode(), block)

@@ -13,11 +13,11 @@ import hashlib
 import io
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, repeat
+from operator import attrgetter, itemgetter
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadworthy.llm import warc_records
 from roadworthy.llm.tasks import CHUNK_BYTES, as_list, text_bytes
-from roadworthy.llm.warc_records import Record
+from roadworthy.llm.warc_records import RESPONSE, REVISIT, Record
 from roadworthy.operators.frames import aggregate, balanced_join, derive, no_rows, shuffle_partitions
 from roadworthy.sources.storage import creating, open_file
 from roadworthy.sources.workspace import glob_escaped, qualified
@@ -37,12 +37,17 @@ from roadworthy.sources.workspace import glob_escaped, qualified
 ARCHIVE_BYTES = 32 << 20
 INDEX_SUFFIX = ".index.jsonl"
 
+# What a fetched row counts for besides its payload, so that a batch of revisits is bounded too.
+_ROW_BYTES = 512
+
 _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _WRITTEN = pa.schema({"archive": _TEXT, "record_id": _TEXT, "page_id": _NUMBER, "size": _NUMBER, "sha256": pa.binary()})
 _REVISITS = "archive string, record_id string, original_id string, original_page_id long"
 _NORMALISED = pa.schema({"source": _TEXT, "archive": _TEXT, "records": _NUMBER, "problem": _TEXT})
-_ENTRY = "file string, offset long, length long, record_id string, record_type string, url string, digest string"
+_ENTRY = """file string, offset long, length long, record_id string, record_type string, url string, digest string,
+    page_id long, refers_to_record string"""
+_PAGE = pa.schema({"page_id": _NUMBER, "url": _TEXT, "payload": pa.binary()})
 _RECORD = pa.schema(
     {"page_id": _NUMBER, "url": _TEXT, "record_id": _TEXT, "record_type": _TEXT, "payload": pa.binary()}
     | {"payload_bytes": _NUMBER, "payload_digest": _TEXT, "refers_to_record": _TEXT, "refers_to": _NUMBER}
@@ -112,7 +117,7 @@ def normalise_archives(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a normalised folder: each record's ``archive``, ``offset`` and ``length``, with its
-    ``record_id``, ``record_type``, ``url`` and payload ``digest`` to select by."""
+    ``record_id``, ``record_type``, ``url``, payload ``digest``, ``page_id`` and ``refers_to_record`` to select by."""
     entries = spark.read.schema(_ENTRY).json(glob_escaped(folder), pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
     return entries.withColumn("archive", F.concat(F.lit(f"{qualified(spark, folder)}/"), "file")).drop("file")
 
@@ -129,6 +134,21 @@ def read_records(entries: DataFrame, *, with_payloads: bool = True) -> DataFrame
     return entries.select("archive", "offset", "length").mapInArrow(partial(_fetch, schema), from_arrow_schema(schema))
 
 
+def read_pages(entries: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and whole ``payload`` of the responses and revisits among these entries of an index.
+
+    A revisit gets the payload of the response that it refers to, in whichever archive of the ``index`` that lies, or
+    null if it is in none. Only index entries are joined. However many copies a page has, the tasks share them, and
+    each inflates the original once. Damage fails the job, as in ``read_records``.
+    """
+    place, is_response = "struct(archive, offset, length)", f"record_type = '{RESPONSE}'"
+    originals = aggregate(index.where(is_response), ["record_id"], place=f"min({place})")
+    revisits = entries.where(f"record_type = '{REVISIT}'").selectExpr("page_id", "url", "refers_to_record AS record_id")
+    followed = balanced_join(revisits, originals, ["record_id"], "left").drop("record_id").sortWithinPartitions("place")
+    pages = entries.where(is_response).selectExpr("page_id", "url", f"{place} AS place").unionByName(followed)
+    return pages.select("page_id", "url", "place.*").mapInArrow(_fetch_pages, from_arrow_schema(_PAGE))
+
+
 def _commit(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/archives")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{glob_escaped(folder)}/archives")
@@ -137,7 +157,7 @@ def _commit(rows: DataFrame, folder: str) -> DataFrame:
 def _write_partition(
     folder: str, date: str, archive_bytes: int, level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for records in _in_groups(_responses(date, batches), archive_bytes):
+    for records in _in_groups(_responses(date, batches), attrgetter("size"), archive_bytes):
         archive = f"{folder}/pages-{_short_hash(b''.join(record.head for record in records))}.warc.gz"
         with creating(archive) as file, gzip.GzipFile("", "wb", level, file, mtime=0) as stream:
             stream.writelines(map(bytes, records))
@@ -185,16 +205,30 @@ def _normalise(folder: str, level: int, orders: pa.Table) -> pa.Table:
 
 
 def _fetch(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def records() -> Iterator[Record]:
-        entries = (entry for batch in batches for entry in batch.to_pylist())
-        for location, places in groupby(entries, itemgetter("archive")):
-            with open_file(location) as archive:
-                for place in places:
-                    member = archive.read_at(place["length"], place["offset"])
-                    yield from warc_records.parse_records(io.BytesIO(gzip.decompress(member)))
+    return _as_batches((record for _, record in _with_records(batches)), schema)
+
+
+def _fetch_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _as_batches((entry | {"payload": record["payload"]} for entry, record in _with_records(batches)), _PAGE)
+
 
-    for some in _in_groups(records(), CHUNK_BYTES):
-        yield pa.RecordBatch.from_pylist([_described(record) for record in some], schema)
+def _with_records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, dict]]:
+    """Each entry and the record at its place, which neighbours share. Without a place there is no payload."""
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for location, in_archive in groupby(entries, itemgetter("archive")):
+        if location is None:
+            yield from zip(in_archive, repeat({"payload": None}))
+            continue
+        with open_file(location) as archive:
+            for (length, offset), at_place in groupby(in_archive, itemgetter("length", "offset")):
+                member = io.BytesIO(gzip.decompress(archive.read_at(length, offset)))
+                [record] = map(_described, warc_records.parse_records(member))
+                yield from zip(at_place, repeat(record))
+
+
+def _as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in _in_groups(rows, lambda row: len(row["payload"] or b"") + _ROW_BYTES, CHUNK_BYTES):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def _described(record: Record) -> dict[str, object]:
@@ -204,25 +238,28 @@ def _described(record: Record) -> dict[str, object]:
     if algorithm == "sha1" and len(stated) == 32 and digest != stated:
         raise ValueError(f"The payload of {record.field('WARC-Record-ID')} does not have its digest")
     return _names(record) | {
-        "page_id": record.number(warc_records.PAGE_ID),
         "payload": payload,
         "payload_bytes": record.announced_length if payload is None else len(payload),
         "payload_digest": digest,
-        "refers_to_record": record.field("WARC-Refers-To"),
         "refers_to": record.number(warc_records.REFERRED_PAGE_ID),
     }
 
 
-def _names(record: Record) -> dict[str, str | None]:
-    fields = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI"}
-    return {column: record.field(name) for column, name in fields.items()}
+def _names(record: Record) -> dict[str, object]:
+    return {
+        "record_id": record.field("WARC-Record-ID"),
+        "record_type": record.field("WARC-Type"),
+        "url": record.field("WARC-Target-URI"),
+        "page_id": record.number(warc_records.PAGE_ID),
+        "refers_to_record": record.field("WARC-Refers-To"),
+    }
 
 
-def _in_groups(records: Iterable[Record], most_bytes: int) -> Iterator[list[Record]]:
+def _in_groups[T](items: Iterable[T], size_of: Callable[[T], int], most_bytes: int) -> Iterator[list[T]]:
     group, size = [], 0
-    for record in records:
-        group.append(record)
-        size += len(record.head) + len(record.block)
+    for item in items:
+        group.append(item)
+        size += size_of(item)
         if size >= most_bytes:
             yield group
             group, size = [], 0

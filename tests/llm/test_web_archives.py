@@ -9,7 +9,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from roadworthy.llm.queries import archived_pages
-from roadworthy.llm.web_archives import find_revisits, normalise_archives, read_index, read_records, write_archives
+from roadworthy.llm.web_archives import (
+    find_revisits,
+    normalise_archives,
+    read_index,
+    read_pages,
+    read_records,
+    write_archives,
+)
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support.tables import assert_same_rows, read_rows, rows_of
@@ -74,6 +81,31 @@ def test_odd_pages_keep_their_payloads_once(spark, tmp_path, fewest_bytes):
     assert sorted(index.select("archive", "offset", "length").collect()) == sorted(places)
 
 
+def test_every_page_comes_back_whole_though_its_payload_is_stored_once(spark, tmp_path):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *["much copied"] * 200]
+    rows = [(at, f"http://example.com/{at}", text) for at, text in enumerate(texts)]
+    written = write_archives(pages_of(spark, rows).repartition(3), f"{tmp_path}/streams", archive_bytes=20_000)
+    normalise_archives(written, f"{tmp_path}/seekable", revisits=find_revisits(written))
+    index = read_index(spark, f"{tmp_path}/seekable")
+    expected = [{"page_id": at, "url": url, "payload": (text or "").encode()} for at, url, text in rows]
+    assert_same_rows(read_pages(index, index), expected)
+
+    last_copy = index.where(f"page_id = {len(rows) - 1} AND record_type = 'revisit'")
+    assert_same_rows(read_pages(last_copy, index), expected[-1:])
+    assert_same_rows(read_pages(last_copy, last_copy), [expected[-1] | {"payload": None}])
+
+
+@pytest.mark.parametrize("length", [b"1" + b"0" * 15, b"9" * 30, b"-1", b"many"])
+def test_an_absurd_length_is_damage_like_any_other(spark, tmp_path, length):
+    # Deliberately damaged for the test.
+    sound = foreign_record(b"resource", b"kept", b"WARC-Page-ID: seven\r\n")
+    content = gzip.compress(sound + b"WARC/1.0\r\nContent-Length: %s\r\n\r\nlost" % length)
+    [outcome] = normalise_files(spark, tmp_path, {"x.warc.gz": content}).values()
+    assert (outcome.records, outcome.problem) == (1, "A record is cut off or has no length")
+    kept = read_records(read_index(spark, str(tmp_path / "seekable")))
+    assert kept.select("page_id", "payload").collect() == [(None, b"kept")]
+
+
 def test_other_tools_records_keep_their_bytes_and_can_be_fetched_singly(spark, tmp_path):
     records = [
         foreign_record(b"warcinfo", b"software: other\r\n"),
