stream_licence_alerts: scan and parse each batch once

Symptom: Every batch of registry responses was read and its JSON parsed twice, once for the new observations and once for the state store.
Evidence: the profiler on 992,122 responses showed two stages that each scanned all of them, 2,003,065 rows read in all.
Fix: Both uses now share one shuffle by response_id, which replaces the later shuffle that removed copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4096 -> 2172 s, shuffle 2.18 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.89 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 15737 -> 9944 s, shuffle 13.04 -> 12.84 GB, spill 0.29 -> 0.00 GB, read 25.70 -> 20.50 GB, longest task 92 -> 44 s, peak JVM execution memory of a task 470 -> 210 MB; with hot keys, at 1 GB of input CPU 4418 -> 3546 s, shuffle 2.16 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 4.51 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -33,7 +33,7 @@ def stream_licence_alerts(
     alerts = KeyedTable(spark, folder, "alerts", _ALERT_KEY, dated_by="detected_at")
 
     def store_batch(observations: DataFrame, batch: int) -> None:
-        new, latest = (observations.where(f"is_new = {is_new}").drop("is_new") for is_new in (True, False))
+        new, latest = (observations.where(f"is_new = {is_new}").select(*_OBSERVATION) for is_new in (True, False))
         with cached(_pairs_with(new, latest, all_pairs)) as pairs:
             raised, withdrawn = _lost_licences(pairs), None
             if alerts.exists:
@@ -45,11 +45,20 @@ def stream_licence_alerts(
             all_pairs.merge(pairs, version=batch)
 
     observed = standings_of(stream_table(spark, data_dir, "registry_responses", schedule.files_per_batch))
-    both = derive(observed, is_new="true").unionByName(derive(previous_latest(observed, ["standings"]), is_new="false"))
+    # Both halves of the union read this one shuffle, so a batch's files are scanned and parsed once. The new rows
+    # come second because Spark keeps the aliases in a union's first half, and would not see the two as the same.
+    dealt = _by_response(observed)
+    remembered = _by_response(previous_latest(dealt, ["standings"]))
+    both = derive(remembered, is_new="false").unionByName(derive(dealt, is_new="true"))
     run_stateful_stream(both, folder, store_batch, schedule)
     return alerts.read()
 
 
+def _by_response(observations: DataFrame) -> DataFrame:
+    """Bring a response's copies together. A union of such tables stays so, and loses its copies without a shuffle."""
+    return observations.repartition("response_id")
+
+
 def _pairs_with(new: DataFrame, latest: DataFrame, all_pairs: KeyedTable) -> DataFrame:
     """The new observations and the stored ones that follow them, each with its ``previous``.
 
@@ -62,7 +71,7 @@ def _pairs_with(new: DataFrame, latest: DataFrame, all_pairs: KeyedTable) -> Dat
         days = f"explode(sequence({utc_day_number('fetched_at')}, {utc_day_number('latest_at')}))"
         late_days = [day for [day] in ends.where("fetched_at <= latest_at").selectExpr(days).distinct().collect()]
         superseded = probably_in(all_pairs.read(late_days).select(*IDENTITY, "previous.*"), new, IDENTITY)
-        new = new.unionByName(_neighbours(new, latest.unionByName(superseded)))
+        new = new.unionByName(_by_response(_neighbours(new, latest.unionByName(superseded))))
     previous = Previous(f"struct({names(RESPONSE_ORDER)}, standings)")
     timeline = along_timeline(new.dropDuplicates(["response_id"]), IDENTITY, RESPONSE_ORDER, previous=previous)
     return timeline.where("previous IS NOT NULL")

@@ -1,7 +1,8 @@
 """Shows how Spark has run a query."""
 
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import takewhile
 
 
 def executed_plan(frame):
@@ -9,3 +10,21 @@ def executed_plan(frame):
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def finished_stages(spark):
+    """Gives a list that afterwards holds Spark's counters of every stage that ran meanwhile, in any thread."""
+
+    def stages():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last, finished = next((stage.stageId() for stage in stages()), -1), []
+    yield finished
+    begun = takewhile(lambda stage: stage.stageId() > last, stages())
+    finished += (stage for stage in begun if stage.numCompleteTasks())

@@ -22,6 +22,7 @@ from roadworthy.streaming.runner import Schedule
 from roadworthy.streaming.traffic import stream_retry_bursts
 from roadworthy.streaming.verification import stream_change_verification, stream_compliance_check
 from tests.support.examples import PERSON, account, answer_body, response
+from tests.support.plans import finished_stages
 from tests.support.rules import FAILED
 from tests.support.tables import add_rows, assert_same_records, assert_same_rows, read_rows, rows_of, write_tables
 
@@ -133,6 +134,23 @@ def test_a_late_answer_moves_an_alert_and_another_adds_one(spark, tmp_path):
     assert alerts_after(seen(5, "Valid"), seen(2, "Valid")) == [(3, "Suspended", 2), (6, "Revoked", 5)]
 
 
+def test_alerts_read_a_batch_once_and_pass_over_copies_and_unusable_answers(spark, tmp_path):
+    def seen(number, body, **fields):
+        return response(number, SUNDAY_NIGHT + timedelta(seconds=number), body, **fields)
+
+    revoked = answer_body("Revoked")
+    log = [seen(number, answer_body()) for number in range(500)]
+    log += [seen(500, None), seen(501, ""), seen(502, answer_body(), nric=None), seen(503, revoked, nric=None)]
+    log += [seen(504, revoked, birth=None), seen(505, revoked)]
+    data_dir = write_tables(tmp_path / "data", registry_responses=log * 2)
+    with finished_stages(spark) as stages:
+        alerts = stream_licence_alerts(spark, data_dir, folder=tmp_path / "job")
+    assert [(row["response_id"], row["last_valid_at"]) for row in rows_of(alerts)] == [(505, log[499]["fetched_at"])]
+    assert sum(stage.inputRecords() >= len(log) for stage in stages) == 1
+    # One shuffle by response, and the timeline's two.
+    assert sum(stage.shuffleWriteRecords() >= 500 for stage in stages) == 3
+
+
 def test_a_late_lookup_joins_two_bursts_across_midnight(spark, tmp_path):
     def bursts_after(*minutes):
         lookups = [response(minute, SUNDAY_NIGHT + timedelta(minutes=minute), None) for minute in minutes]
