@@ -4,10 +4,12 @@ import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from random import Random
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 
+from roadworthy.operators.csv_files import csv_records
 from roadworthy.operators.error_causes import diagnosed_answers
 from roadworthy.operators.selection import values_at_ranks
 from roadworthy.plans.archive import audit_stored_runs
@@ -155,3 +157,34 @@ def test_an_audit_starts_no_more_jobs_for_more_runs(spark, tmp_path):
         return len(jobs)
 
     assert jobs_for(30) <= jobs_for(2) + 5
+
+
+def test_an_audit_splits_its_files_into_records_once_and_keeps_odd_ones_apart(spark, tmp_path):
+    # Made-up files with missing and repeated ids, null marks, no records, and deliberate damage.
+    contents = {
+        "drivers.csv": b"row_id,nric\n1,A\n1,A\n2,NA\n3,B\n4,C\n,D\n",
+        "licence_check_Jan_0.csv": b'row_id,nric,expiry,remarks\n1,A,,Invalid NRIC or DOB\n2,,,Revoked\n3,B,"",NA\n',
+        "licence_check_Jan_1.csv": b"row_id,nric,remarks\n4,C,Revoked\n5,E,Revoked,surplus\n",
+        "licence_check_Jan_2.csv": b"row_id\n",
+    }
+    tokens = {name: make_token(content) for name, content in contents.items()} | {"licence_check_Jan_3.csv": "torn"}
+    files = [
+        {"file_path": f"run/{name}", "modified_at": datetime.now(UTC), "token": token} for name, token in tokens.items()
+    ]
+    data_dir = write_tables(tmp_path / "data", sealed_files=files)
+    with patch("roadworthy.plans.archive.csv_records", wraps=csv_records) as splitting:
+        findings = audit_stored_runs(spark, data_dir, folder=tmp_path, shard_count=4)
+    assert sorted(findings.drop("report_date", "expiry", "remarks").collect()) == [
+        (1, 0, None, "Invalid NRIC or DOB", "confirmed", 1),
+        (1, 0, None, "Invalid NRIC or DOB", "confirmed", 1),
+        (2, 1, None, "Revoked", "outdated", 0),
+        (3, 1, "", "NA", "outdated", 0),
+        (4, 2, None, None, "lost", 0),
+    ]
+    [totals] = read_rows(tmp_path / "reconciliation")
+    assert totals == totals | {"shard_files": 2, "missing_shards": [1, 3], "lost_records": 3, "extra_records": 0}
+    assert sorted((row["file_path"], row["problem"]) for row in read_rows(tmp_path / "quarantine")) == [
+        ("run/licence_check_Jan_1.csv", "record longer than header"),
+        ("run/licence_check_Jan_3.csv", "token malformed"),
+    ]
+    assert splitting.call_count == 1
