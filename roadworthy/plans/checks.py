@@ -201,11 +201,16 @@ def monthly_run(
 
 
 @contextmanager
-def monthly_stages(roster: DataFrame, folder: str, run_date: date) -> Iterator[tuple[DataFrame, ShardStore]]:
-    """Seal a snapshot in the run date's subfolder, and give its rows as read back and the place for their shards."""
+def monthly_stages(
+    roster: DataFrame, folder: str, run_date: date, row_count: int | None = None
+) -> Iterator[tuple[DataFrame, ShardStore]]:
+    """Seal a snapshot in the run date's subfolder, and give its rows as read back and the place for their shards.
+
+    A caller that knows the ``row_count`` spares the pass that counts the roster.
+    """
     spark, run_folder = roster.sparkSession, f"{folder}/{run_date:%Y_%m_%d}"
     stored_roster = sealed_snapshot(spark, run_folder)
-    stored_roster.write(roster, roster.count())
+    stored_roster.write(roster, roster.count() if row_count is None else row_count)
     with cached(stored_roster.read(roster.schema)) as snapshot:
         yield snapshot, ShardStore(spark, run_folder, run_date, configured_key(spark))
 

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadworthy.functions.csv_text import null_if_marked
 from roadworthy.functions.identity import identity_is_valid
@@ -46,20 +47,27 @@ def passthrough_run(
         missing_columns=f"array_except({text_array(sorted(ROSTER_COLUMNS))}, header)",
     )
     with cached(parsed) as files:
-        quarantine(files.where(REJECTED).select("file_id", "problem"), folder)
-        with monthly_stages(_as_one_roster(files), folder, run_date) as (snapshot, store):
+        tally = Observation()
+        counted = files.observe(tally, F.expr(f"coalesce(sum(IF({ACCEPTED}, size(records), 0)), 0) AS records"))
+        quarantine(counted.where(REJECTED).select("file_id", "problem"), folder)
+        extras = _extra_headings(files)
+        with monthly_stages(_as_one_roster(files), folder, run_date, tally.get["records"]) as (snapshot, store):
             untyped = f"array_contains({_read_list('missing_columns')}, 'type') AND {identity_is_valid()}"
             checked = check_results(snapshot, registry_answers(spark, data_dir))
             results = derive(checked, remarks=f"IF({untyped}, '{Remark.ERROR}', remarks)")
             store.write(results, plan_shards(snapshot, shard_count))
 
     report, common = dated_report(spark, folder, run_date), [*results.drop(OTHER_COLUMNS).columns, "shard"]
-    with cached(store.parsed_files()) as shards:
-        extras = sorted(united_header(shards, [], after=len(common)))
-        report.write_lines(preceded_by(common, extras), aligned_lines(shards, extras, after=len(common)))
+    report.write_lines(preceded_by(common, extras), aligned_lines(store.parsed_files(), extras, after=len(common)))
     return _with_extra_values(report.parsed_files(), common)
 
 
+def _extra_headings(files: DataFrame) -> list[str]:
+    """The extra columns that the uploads' records carry, in text order. With these, one pass collates the shards."""
+    headings = united_header(files.where("size(records) > 0"), [])
+    return sorted(set(headings) - {*ROSTER_COLUMNS, "expiry", "remarks"})
+
+
 def _as_one_roster(files: DataFrame) -> DataFrame:
     """The accepted files' records, with a ``row_id`` that ascends by file and then by record."""
     numbered, _ = number_rows(files.where(ACCEPTED).selectExpr("file_id AS row_id"))

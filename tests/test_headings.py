@@ -11,11 +11,13 @@ from roadworthy.plans.passthrough import passthrough_run
 from roadworthy.plans.uploads import csv_load_inferred, depot_check, uploads_union_report
 from roadworthy.sources import files
 from roadworthy.sources.large_file import Cutting
+from roadworthy.sources.shard_store import ShardStore
 from roadworthy.streaming.files import stream_shard_collation
 from tests.support import formats
-from tests.support.examples import account
+from tests.support.examples import account, response
 from tests.support.fernet import make_token, open_token
-from tests.support.tables import assert_same_rows, read_rows, rows_of, write_tables
+from tests.support.plans import finished_stages
+from tests.support.tables import add_rows, assert_same_rows, read_rows, rows_of, write_tables
 
 NOON = datetime(2026, 6, 1, 12, tzinfo=UTC)
 
@@ -171,6 +173,39 @@ def test_an_extra_column_may_be_named_like_one_that_the_run_adds(spark, tmp_path
     assert [record[header.index(name)] for name in extras] == row.extra_values
 
 
+def test_a_run_builds_its_roster_once_and_reports_only_the_headings_that_have_records(spark, tmp_path):
+    # Made-up uploads: one posted twice, one without records, and three that are deliberately unusable.
+    texts = ["nric,birth,vl_expiry_date,remarks,zone,,zone\n" + ",,,old,a,NA,b\n" * 250] * 2
+    texts += ["nric,birth,vl_expiry_date,unused\n", "nric,refused\nA,b\n", 'nric,birth,vl_expiry_date,torn\n"']
+    data_dir = tables_with(tmp_path / "data", *texts, registry_responses=[response()])
+    add_rows(data_dir, "roster_files", [{"file_id": 5, "csv_text": None}])
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with finished_stages(spark) as stages:
+        report = passthrough_run(as_if_large, data_dir, folder=tmp_path, shard_count=2)
+    fields = {"remarks": "Invalid NRIC or DOB", "extra_columns": ["", "zone"], "extra_values": [None, "a"]}
+    expected = [fields | {"file_id": file, "record_no": number} for file in (0, 1) for number in range(1, 251)]
+    assert_same_rows(report.select("file_id", "record_no", *fields), expected)
+    headers = (formats.read_csv(path.read_bytes())[0] for path in tmp_path.glob("report/report_date=*/*.csv"))
+    assert {tuple(header[-3:]) for header in headers} == {("shard", "", "zone")}
+    assert sorted(row["file_id"] for row in read_rows(tmp_path / "quarantine")) == [3, 4, 5]
+    # The records travel to their numbers, to the snapshot, to their answers and to the shards.
+    assert sum(stage.shuffleWriteRecords() >= len(expected) for stage in stages) == 4
+
+
+def test_a_shard_that_does_not_open_fails_the_run_and_leaves_no_report(spark, tmp_path, monkeypatch):
+    def write_and_damage(store, *arguments, write=ShardStore.write):
+        write(store, *arguments)
+        # Made up, and deliberately no token.
+        (tmp_path / "2026_06_30/shards/month=Jun/shard=0/part-damaged").write_text("damaged")
+
+    monkeypatch.setattr(ShardStore, "write", write_and_damage)
+    data_dir = tables_with(tmp_path / "data", csv_with(["nric", "birth", "vl_expiry_date"]))
+    with pytest.raises(Exception, match="part-damaged: token malformed"):
+        passthrough_run(spark, data_dir, folder=tmp_path, shard_count=1)
+    assert not list(tmp_path.glob("report/report_date=*"))
+
+
 def test_a_name_that_spark_would_expand_never_becomes_sql():
     with pytest.raises(ValueError):
         quoted("${env:HOME}")
