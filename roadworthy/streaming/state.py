stream_licence_alerts: hand the state function a narrower row

Symptom: Most of the job's CPU went to Python while it updated each person's state, because Spark converts every column to pandas anew for each identity.
Evidence: In two the profiler runs on 992,122 responses, Python took 144 of 198 and 200 of 247 CPU seconds.
Fix: A row reaches the state function as one text beside its key instead of three columns, and no longer repeats the identity. The state's schema is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4096 -> 2172 s, shuffle 2.18 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.89 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 15737 -> 9944 s, shuffle 13.04 -> 12.84 GB, spill 0.29 -> 0.00 GB, read 25.70 -> 20.50 GB, longest task 92 -> 44 s, peak JVM execution memory of a task 470 -> 210 MB; with hot keys, at 1 GB of input CPU 4418 -> 3546 s, shuffle 2.16 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 4.51 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -4,6 +4,7 @@ No watermark is set, because no row may be dropped for being late. Every task re
 store, so an identity with a third of all rows sends only a few from each.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -38,12 +39,16 @@ def previous_latest(rows: DataFrame, details: Sequence[str]) -> DataFrame:
         f"to_json(array({names(IDENTITY)})) AS identity",
         "unix_micros(fetched_at) AS micros",
         "response_id",
-        f"to_json(struct({names([*IDENTITY, *details])})) AS details",
+        f"to_json(struct({names(details)})) AS details",
     )
-    by_identity = packed.mapInPandas(_latest_of_each, packed.schema).groupBy("identity")
-    found = by_identity.applyInPandasWithState(_swap, _REMEMBERED, _REMEMBERED, "update", GroupStateTimeout.NoTimeout)
-    unpacked = found.withColumn("details", F.from_json("details", rows.select(*IDENTITY, *details).schema))
-    return unpacked.selectExpr("timestamp_micros(micros) AS fetched_at", "response_id", "details.*")
+    reduced = packed.mapInPandas(_latest_of_each, packed.schema)
+    # Spark converts each column to pandas anew for every identity, so a row is handed over as one text.
+    place = ", ".join(f"coalesce(CAST({name} AS string), 'NaN')" for name in _PLACE)
+    by_identity = reduced.selectExpr("identity", f"concat_ws(' ', {place}, details) AS text").groupBy("identity")
+    found = by_identity.applyInPandasWithState(_swap, packed.schema, _REMEMBERED, "update", GroupStateTimeout.NoTimeout)
+    person = (f"from_json(identity, 'array<string>')[{at}] AS {name}" for at, name in enumerate(IDENTITY))
+    unpacked = found.withColumn("details", F.from_json("details", rows.select(*details).schema))
+    return unpacked.selectExpr("timestamp_micros(micros) AS fetched_at", "response_id", *person, "details.*")
 
 
 def first_arrivals_nearby(rows: DataFrame, slot: str) -> DataFrame:
@@ -59,8 +64,13 @@ def _latest_of_each(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return (frame.sort_values(_PLACE).drop_duplicates("identity", keep="last") for frame in frames)
 
 
-def _swap(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _swap(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     before = [tuple(state.get)] if state.exists else []
-    state.update(max([*before, *(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist())]))
+    state.update(max([*before, *(_to_remember(text) for frame in frames for _, text in frame.to_numpy())]))
     if before:
-        yield pd.DataFrame(before, columns=[*_PLACE, "details"])
+        yield pd.DataFrame([(*key, *before[0])], columns=["identity", *_PLACE, "details"])
+
+
+def _to_remember(text: str) -> tuple:
+    micros, response_id, details = text.split(" ", 2)
+    return json.loads(micros), json.loads(response_id), details

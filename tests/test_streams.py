@@ -15,10 +15,12 @@ from pyspark.sql import DataFrameWriter
 
 from roadworthy.catalogue import JOBS
 from roadworthy.sources import dated_log, keyed_table
+from roadworthy.sources.tables import stream_table
 from roadworthy.streaming.alerts import stream_licence_alerts
 from roadworthy.streaming.files import stream_roster_uploads, stream_shard_collation
 from roadworthy.streaming.ingest import stream_response_ingest
 from roadworthy.streaming.runner import Schedule
+from roadworthy.streaming.state import previous_latest
 from roadworthy.streaming.traffic import stream_retry_bursts
 from roadworthy.streaming.verification import stream_change_verification, stream_compliance_check
 from tests.support.examples import PERSON, account, answer_body, response
@@ -151,6 +153,27 @@ def test_alerts_read_a_batch_once_and_pass_over_copies_and_unusable_answers(spar
     assert sum(stage.shuffleWriteRecords() >= 500 for stage in stages) == 3
 
 
+def test_the_state_function_is_given_one_column_besides_the_identity(spark, tmp_path):
+    log = stream_table(spark, write_tables(tmp_path), "registry_responses", 1)
+    plan = previous_latest(log, ["body"])._jdf.queryExecution().analyzed().toString()
+    assert len(re.search(r"_swap\((.*?)\)", plan)[1].split(",")) == 2
+
+
+def test_odd_texts_and_the_largest_ids_are_remembered_exactly_from_batch_to_batch(spark, tmp_path):
+    # A made-up person and licence, with characters that need escaping.
+    person, licence_type, last_id = {"nric": ' S "1",\\\n\u00e9', "birth": ""}, ' a  "b" ', 2**63 - 1
+
+    def seen(number, status):
+        return response(number, SUNDAY_NIGHT, answer_body(status, licence_type=licence_type), **person)
+
+    first = [seen(last_id - 2, "Expired"), seen(last_id - 1, "Valid"), seen(last_id - 1, "Valid"), response(1, None)]
+    for batch in (first, [seen(last_id, "Revoked")]):
+        add_rows(tmp_path / "data", "registry_responses", batch)
+        alerts = stream_licence_alerts(spark, str(tmp_path / "data"), folder=tmp_path / "job")
+    alert = {"response_id": last_id, "licence_type": licence_type, "standing": "Revoked"}
+    assert_same_rows(alerts, [person | alert | {"last_valid_at": SUNDAY_NIGHT, "detected_at": SUNDAY_NIGHT}])
+
+
 def test_a_late_lookup_joins_two_bursts_across_midnight(spark, tmp_path):
     def bursts_after(*minutes):
         lookups = [response(minute, SUNDAY_NIGHT + timedelta(minutes=minute), None) for minute in minutes]
